@@ -17,16 +17,19 @@ MATCHES_PER_ERA = 20_000
 MATCH_ORDER = ("match_date", "match_id")
 
 
-def in_eras(matches: DataFrame, era_size: int = MATCHES_PER_ERA) -> DataFrame:
+def in_eras(
+    matches: DataFrame, era_size: int = MATCHES_PER_ERA, first_by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``era``, which rises with date and match id and changes about every ``era_size`` rows.
 
-    The cuts are sampled from the matches, so even one crowded date is split. The result is written
-    down because a second evaluation could sample other cuts.
+    With ``first_by``, those columns come before the date in the order. The cuts are sampled from
+    the matches, so even one crowded date is split. The result is written down because a second
+    evaluation could sample other cuts.
     """
     eras = math.ceil(matches.count() / era_size)
     if eras <= 1:
         return matches.withColumn("era", F.lit(0))
-    ranged = matches.repartitionByRange(eras, *MATCH_ORDER)
+    ranged = matches.repartitionByRange(eras, *first_by, *MATCH_ORDER)
     return materialize(ranged.withColumn("era", F.spark_partition_id()), "eras")
 
 

@@ -1,6 +1,7 @@
 """Build the warehouse from the match files, check it, and ship it."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -8,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.operators.quality import Thresholds, Validation, validate
 from creaseline.plans.intake import QUARANTINE, take_in
-from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, STAT_TABLES, Recipe, write_tables
+from creaseline.plans.tables import (
+    BASE_TABLES,
+    DIMENSIONS,
+    MATCH_TABLES,
+    STAT_TABLES,
+    Recipe,
+    write_tables,
+)
 from creaseline.sinks.exports import export_tables
 from creaseline.sinks.warehouse import Bucketing, Warehouse
 from creaseline.sources.match_files import open_match_files
@@ -21,6 +29,11 @@ def _log_progress(table: str) -> None:
     logger.info("Wrote %s", table)
 
 
+def _register(tables: Mapping[str, DataFrame]) -> None:
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+
+
 def load_tables(
     files: DataFrame,
     policies: Policies,
@@ -56,18 +69,23 @@ def load_tables(
             return written
 
         tables = write_tables({**recipes, **quarantine}, given, write)
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+    _register(tables)
     return {name: tables[name] for name in recipes}
 
 
-def build_stat_tables(base: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+def build_stat_tables(base: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Derive and publish the 16 statistics tables. ``base`` may be the warehouse itself."""
     with warehouse.release() as release:
         tables = write_tables(STAT_TABLES, base, release.write)
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return tables
+    _register(tables)
+
+
+def refresh_derived_tables(warehouse: Warehouse, policies: Policies) -> None:
+    """After merges, derive the three small dimensions and the statistics from the merged tables."""
+    given = ChainMap({"team_policy": policies.teams, "venue_policy": policies.venues}, warehouse)
+    with warehouse.release() as release:
+        tables = write_tables(DIMENSIONS | STAT_TABLES, given, release.write)
+    _register(tables)
 
 
 def export_if_valid(
@@ -92,7 +110,7 @@ def export_if_valid(
 class Rebuilt:
     """What a rebuild left: 26 tables, the checks, and the export's place if there is one."""
 
-    tables: dict[str, DataFrame]
+    warehouse: Warehouse
     validation: Validation
     export_path: str | None
 
@@ -118,4 +136,4 @@ def rebuild(
     tables = load_tables(files, policies, warehouse, recipes, strict=strict, buckets=buckets)
     export_path = f"{output_path}/export"
     validation = export_if_valid(tables, thresholds, tables, export_path)
-    return Rebuilt(tables, validation, None if validation.failed else export_path)
+    return Rebuilt(warehouse, validation, None if validation.failed else export_path)

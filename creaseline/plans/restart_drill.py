@@ -16,10 +16,10 @@ class _Stopped(Exception):
 
 @dataclass(frozen=True)
 class Drill:
-    """The base tables as published before the stop and after the restart."""
+    """The published tables' row counts between the stop and the restart, and after it."""
 
-    before: dict[str, DataFrame]
-    after: dict[str, DataFrame]
+    before: dict[str, int]
+    after: dict[str, int]
 
 
 def rehearse_restart(
@@ -39,9 +39,10 @@ def rehearse_restart(
         if table == stop_after:
             raise _Stopped
 
-    published = load_tables(earlier_files, policies, warehouse)
+    load_tables(earlier_files, policies, warehouse)
     with suppress(_Stopped):
         load_tables(all_files, policies, warehouse, on_written=stop)
     reopened = Warehouse(warehouse.spark, warehouse.root)
-    before = {name: reopened[name] for name in published}
-    return Drill(before, after=load_tables(all_files, policies, reopened))
+    before = reopened.row_counts()
+    load_tables(all_files, policies, reopened)
+    return Drill(before, after=reopened.row_counts())

@@ -36,14 +36,14 @@ MATCH_TABLES = {
     "appearances": Recipe(flatten.appearances, ["documents"]),
 }
 
-BASE_TABLES = {
-    **MATCH_TABLES,
-    "players": Recipe(people.players, ["documents"]),
+DIMENSIONS = {
     "seasons": Recipe(dimensions.seasons, ["matches"]),
     "teams": Recipe(dimensions.teams, ["matches", "team_policy"]),
     "venues": Recipe(dimensions.venues, ["matches", "venue_policy"]),
 }
 
+BASE_TABLES = {**MATCH_TABLES, "players": Recipe(people.players, ["documents"]), **DIMENSIONS}
+
 STAT_TABLES = {
     "appearances_career": Recipe(careers.appearances_career, ["appearances"]),
     "batting_innings": Recipe(batting.batting_innings, ["deliveries", "dismissals", "matches"]),

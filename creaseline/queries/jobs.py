@@ -1,8 +1,9 @@
 """Queries that run a whole batch job in a scratch folder and report on what it wrote."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from creaseline.operators import inventory, people
 from creaseline.plans import merges, rebuild
 from creaseline.plans.intake import take_in
 from creaseline.plans.restart_drill import rehearse_restart
-from creaseline.plans.tables import MATCH_TABLES
+from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, STAT_TABLES
 from creaseline.queries.validation import LEAGUE
 from creaseline.runtime.parallel import for_each
 from creaseline.runtime.scratch import scratch_folder
@@ -34,8 +35,15 @@ def _adopt(spark: SparkSession, tables: Mapping[str, DataFrame], bucketing: Buck
     return warehouse
 
 
-def _exported(spark: SparkSession, path: str | None, file_format: str) -> dict[str, DataFrame]:
-    return exports.read_export(spark, path, file_format) if path else {}
+def _size_report(
+    spark: SparkSession, names: Collection[str], **counts: Mapping[str, int]
+) -> DataFrame:
+    """One row per table with a column for each set of counts, null where a set lacks the table."""
+    columns = {
+        column: pa.array([sizes.get(name) for name in names], pa.int64())
+        for column, sizes in counts.items()
+    }
+    return spark.createDataFrame(pa.table({"table_name": list(names), **columns}))
 
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +55,19 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "rebuild")
     thresholds = LEAGUE.without_floors()
     built = rebuild.rebuild(spark, data.match_files_path, data.policies, thresholds, output)
-    return inventory.row_counts(
-        row_count=built.tables,
-        parquet_rows=_exported(spark, built.export_path, "parquet"),
-        csv_rows=_exported(spark, built.export_path, "csv"),
+
+    def count(place: str) -> dict[str, int]:
+        if place not in exports.FORMATS:
+            return built.warehouse.row_counts()
+        return exports.count_export(spark, built.export_path, place) if built.export_path else {}
+
+    sizes = for_each(spark, count, ["warehouse", *exports.FORMATS])
+    return _size_report(
+        spark,
+        BASE_TABLES | STAT_TABLES,
+        row_count=sizes["warehouse"],
+        parquet_rows=sizes["parquet"],
+        csv_rows=sizes["csv"],
     )
 
 
@@ -63,8 +80,9 @@ def load_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_stat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 16 statistics tables from the stored tables, and list their sizes."""
-    base = Dataset(spark, data_dir).base_tables()
-    return inventory.row_counts(row_count=rebuild.build_stat_tables(base, _new_warehouse(spark)))
+    warehouse = _new_warehouse(spark)
+    rebuild.build_stat_tables(Dataset(spark, data_dir).base_tables(), warehouse)
+    return _size_report(spark, STAT_TABLES, row_count=warehouse.row_counts())
 
 
 def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +105,9 @@ def gated_export(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tables, path = data.stored_tables(), scratch_folder(spark, "export")
     validation = rebuild.export_if_valid(data.base_tables(), LEAGUE.without_floors(), tables, path)
-    exported = _exported(spark, None if validation.failed else path, "parquet")
-    return inventory.row_counts(row_count=tables, exported_rows=exported).select(
+    sizes = dict(inventory.row_counts(tables).collect())
+    exported = {} if validation.failed else exports.count_export(spark, path, "parquet")
+    return _size_report(spark, tables, row_count=sizes, exported_rows=exported).select(
         "table_name",
         "row_count",
         F.lit(",".join(validation.failed)).alias("failed_checks"),
@@ -102,7 +121,7 @@ def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     files = data.match_files
     earlier = files.where(f"modified_at < TIMESTAMP '{DRILL_CUT_OFF}'")
     drill = rehearse_restart(earlier, files, data.policies, _new_warehouse(spark))
-    return inventory.row_counts(rows_before=drill.before, rows_after=drill.after)
+    return _size_report(spark, BASE_TABLES, rows_before=drill.before, rows_after=drill.after)
 
 
 def upsert_match_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,7 @@ GROUP BY ALL
 """
 
 VENUE_STATS = """
-SELECT venue_id, venue_name, city, count(DISTINCT match_id) AS matches,
+SELECT venue_id, venue_name, venue_policy.city, count(DISTINCT match_id) AS matches,
     round(sum(total_runs) FILTER (innings_no = 1) / count(*) FILTER (innings_no = 1) * 10) / 10
         AS avg_first_innings,
     max(total_runs) AS highest_total

@@ -89,4 +89,5 @@ def check_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "best_bowling": records.lb_best_bowling(spark, data_dir),
         "highest_totals": records.lb_highest_totals(spark, data_dir),
     }
-    return checks.known_records(Dataset(spark, data_dir).record_claims, boards)
+    verdicts = checks.known_records(Dataset(spark, data_dir).record_claims, boards)
+    return verdicts.withColumn("claim_id", verdicts["claim_id"].cast("string"))

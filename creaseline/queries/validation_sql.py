@@ -96,7 +96,7 @@ WITH boards(board, position, holder, figure) AS (
     FROM ({records_sql.LB_BEST_BOWLING})
     UNION ALL SELECT 'highest_totals', position, team, total_runs::VARCHAR
     FROM ({records_sql.LB_HIGHEST_TOTALS}))
-SELECT claim_id, count(position) AS hits, min(position) AS best_position,
+SELECT claim_id::VARCHAR AS claim_id, count(position) AS hits, min(position) AS best_position,
     CASE WHEN c.board IN ('most_runs', 'highest_scores', 'best_bowling', 'highest_totals') THEN
         if(best_position <= if(must_lead, 1, 100), 'confirmed', 'refuted')
     ELSE 'unknown_board' END AS verdict

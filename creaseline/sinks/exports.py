@@ -15,6 +15,7 @@ from pyspark.sql.types import AtomicType, DataType, StringType, StructField, Str
 from creaseline.errors import IncompleteExportError
 from creaseline.runtime.filesystem import Folder
 from creaseline.runtime.parallel import for_each
+from creaseline.sinks.counting import count_rows
 
 FORMATS = ("parquet", "csv")
 # Lists an export's formats and table schemas. It is blank while the export is being written.
@@ -85,15 +86,27 @@ def export_tables(
     folder.write_json(INDEX_FILE, {"formats": list(writers), "tables": schemas})
 
 
-def read_export(spark: SparkSession, path: str, file_format: str) -> dict[str, DataFrame]:
-    """Read one format of a finished export back, with the types that the tables had."""
-    folder = Folder(spark, path)
+def _finished_schemas(folder: Folder, file_format: str) -> dict[str, StructType]:
     index = folder.read_json(INDEX_FILE) if folder.exists(INDEX_FILE) else {"formats": []}
     if file_format not in index["formats"]:
         raise IncompleteExportError(f"{folder.path} holds no finished {file_format} export.")
+    return {name: StructType.fromJson(schema) for name, schema in index["tables"].items()}
 
-    def read(name: str) -> DataFrame:
-        schema = StructType.fromJson(index["tables"][name])
-        return _READERS[file_format](spark, f"{folder.path}/{file_format}/{name}", schema)
 
-    return for_each(spark, read, index["tables"])
+def read_export(spark: SparkSession, path: str, file_format: str) -> dict[str, DataFrame]:
+    """Read one format of a finished export back, with the types that the tables had."""
+    folder = Folder(spark, path)
+    return {
+        name: _READERS[file_format](spark, f"{folder.path}/{file_format}/{name}", schema)
+        for name, schema in _finished_schemas(folder, file_format).items()
+    }
+
+
+def count_export(spark: SparkSession, path: str, file_format: str) -> dict[str, int]:
+    """The number of data rows that can be read back from each table of a finished export."""
+    folder = Folder(spark, path)
+    names = _finished_schemas(folder, file_format)
+    reader = spark.read.format(file_format)
+    if file_format == "csv":
+        reader = reader.options(multiLine=True, **_CSV_DIALECT)
+    return count_rows(reader, {n: [f"{folder.path}/{file_format}/{n}"] for n in names}, depth=1)

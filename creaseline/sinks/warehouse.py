@@ -12,13 +12,15 @@ A warehouse has one writer at a time.
 import math
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creaseline.errors import ConfigurationError
 from creaseline.runtime.filesystem import Folder
+from creaseline.sinks.counting import count_rows
 
 ROWS_PER_BUCKET = 2_000_000
 FEWEST_BUCKETS = 4
@@ -47,15 +49,35 @@ class Bucketing:
         return set(rows.agg(F.collect_set(self.bucket())).first()[0])
 
 
+def _part_folder(part: int, copy: int) -> str:
+    return f"table_part={part}/table_copy={copy}"
+
+
 @dataclass(frozen=True)
-class _Layout:
+class Layout:
     """A table's schema and bucketing, and the current copy of each of its parts."""
 
     schema: StructType
     bucketing: Bucketing | None
     copies: dict[int, int]
 
+    def only(self, parts: Collection[int]) -> "Layout":
+        """The layout of some of the parts."""
+        return replace(self, copies={p: copy for p, copy in self.copies.items() if p in parts})
+
+    def folders(self, table_folder: str) -> list[str]:
+        """Where the current copies are."""
+        return [f"{table_folder}/{_part_folder(part, copy)}" for part, copy in self.copies.items()]
+
+    def read(self, spark: SparkSession, table_folder: str) -> DataFrame:
+        """The rows of the current copies."""
+        if not self.copies:
+            # The limit lets the planner see that there are no rows.
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*self.folders(table_folder))
+
     def to_json(self) -> dict:
+        """The form in which a release file holds the layout."""
         return {
             "schema": self.schema.jsonValue(),
             "bucketing": self.bucketing and asdict(self.bucketing),
@@ -63,160 +85,91 @@ class _Layout:
         }
 
     @classmethod
-    def from_json(cls, saved: dict) -> "_Layout":
+    def from_json(cls, saved: dict) -> "Layout":
+        """The inverse of ``to_json``."""
         bucketing = saved["bucketing"] and Bucketing(**saved["bucketing"])
         return cls(StructType.fromJson(saved["schema"]), bucketing, dict(saved["copies"]))
 
 
-def _part_folder(table_folder: str, part: int, copy: int) -> str:
-    return f"{table_folder}/table_part={part}/table_copy={copy}"
-
-
-def _read_parts(
-    spark: SparkSession, table_folder: str, schema: StructType, copies: Mapping[int, int]
-) -> DataFrame:
-    if not copies:
-        # The limit lets the planner see that there are no rows.
-        return spark.createDataFrame([], schema).limit(0)
-    folders = [_part_folder(table_folder, part, copy) for part, copy in copies.items()]
-    return spark.read.schema(schema).parquet(*folders)
-
-
-class Release:
-    """The tables written for a warehouse's next release. Each may be written once.
-
-    Every method returns the rows that it wrote, read back from their new files.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, published: Mapping[str, _Layout]):
-        self._spark = spark
-        self._root = root
-        self._published = published
-        self.layouts: dict[str, _Layout] = {}
-
-    def write(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> DataFrame:
-        """Create a table, or replace the whole of it."""
-        return self._store(name, rows, bucketing, kept={})
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without buckets as a new part, creating the table if need be."""
-        if name in self._published and self._published[name].bucketing:
-            raise ValueError(f"{name} has buckets; merge into it instead of appending.")
-        live = self._live_copies(name)
-        return self._store(name, rows, None, kept=live, part=max(live, default=-1) + 1)
-
-    def rewrite(
-        self, name: str, rows: DataFrame, bucketing: Bucketing, buckets: Collection[int]
-    ) -> DataFrame:
-        """Make ``rows`` the whole content of these buckets, creating the table if need be."""
-        if name in self._published and self._published[name].bucketing != bucketing:
-            raise ValueError(f"{name} was not written with {bucketing}.")
-        kept = {part: copy for part, copy in self._live_copies(name).items() if part not in buckets}
-        return self._store(name, rows, bucketing, kept)
-
-    def _live_copies(self, name: str) -> dict[int, int]:
-        return self._published[name].copies if name in self._published else {}
-
-    def _store(
-        self,
-        name: str,
-        rows: DataFrame,
-        bucketing: Bucketing | None,
-        kept: dict[int, int],
-        part: int = 0,
-    ) -> DataFrame:
-        if name in self.layouts:
-            raise ValueError(f"{name} was already written in this release.")
-        folder = f"{self._root}/{name}"
-        first_copy_in_use = {part for part, copy in self._live_copies(name).items() if copy == 0}
-        if bucketing:
-            parts = self._write_buckets(rows, folder, bucketing, first_copy_in_use)
-        else:
-            parts = [part]
-            idle = _part_folder(folder, part, int(part in first_copy_in_use))
-            rows.write.parquet(idle, mode="overwrite")
-        if not kept.keys().isdisjoint(parts):
-            raise ValueError(f"Rows for {name} fall outside the buckets being rewritten.")
-        written = {part: int(part in first_copy_in_use) for part in parts}
-        self.layouts[name] = _Layout(rows.schema, bucketing, kept | written)
-        return _read_parts(self._spark, folder, rows.schema, written)
-
-    @staticmethod
-    def _write_buckets(
-        rows: DataFrame, folder: str, bucketing: Bucketing, first_copy_in_use: set[int]
-    ) -> list[int]:
-        in_use = ", ".join(map(str, [-1, *first_copy_in_use]))
-        written = Observation()
-        (
-            rows.withColumn("table_part", bucketing.bucket())
-            .hint("rebalance", "table_part")
-            .observe(written, F.collect_set("table_part").alias("parts"))
-            .withColumn("table_copy", F.expr(f"int(table_part IN ({in_use}))"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(folder, mode="overwrite", partitionBy=["table_part", "table_copy"])
-        )
-        return list(written.get["parts"])
-
-
 class Warehouse(Mapping[str, DataFrame]):
-    """The tables under ``root`` by name, as of the latest release when it was opened."""
+    """The tables under ``root`` by name, as of the latest release that this object has seen."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.last_batch: int | None = None
+        self.layouts: dict[str, Layout] = {}
         self._releases = Folder(spark, f"{self.root}/_releases")
         self._number = 0
-        self._layouts: dict[str, _Layout] = {}
+        self._last_batch = -1
         latest = self._releases.last_name("*.json")
         if latest:
             self._load(int(latest.removesuffix(".json")))
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Open a warehouse that must already hold tables."""
+        warehouse = cls(spark, root)
+        if not warehouse:
+            raise ConfigurationError(f"No tables have been published in {root}.")
+        return warehouse
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self.buckets_of(name, self._layouts[name].copies)
+        return self.layouts[name].read(self.spark, f"{self.root}/{name}")
 
     def __contains__(self, name: object) -> bool:
-        return name in self._layouts
+        return name in self.layouts
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._layouts))
+        return iter(sorted(self.layouts))
 
     def __len__(self) -> int:
-        return len(self._layouts)
+        return len(self.layouts)
 
     def bucketing(self, name: str) -> Bucketing | None:
         """How the table is split, or None if it has no buckets or doesn't exist yet."""
-        return self._layouts[name].bucketing if name in self else None
+        return self.layouts[name].bucketing if name in self else None
 
     def buckets_of(self, name: str, buckets: Collection[int]) -> DataFrame:
         """Read only some of a table's buckets."""
-        layout = self._layouts[name]
-        copies = {part: copy for part, copy in layout.copies.items() if part in buckets}
-        return _read_parts(self.spark, f"{self.root}/{name}", layout.schema, copies)
+        return self.layouts[name].only(buckets).read(self.spark, f"{self.root}/{name}")
+
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows in each published table."""
+        folders = {name: table.folders(f"{self.root}/{name}") for name, table in self.layouts.items()}
+        return count_rows(self.spark.read.format("parquet"), folders, depth=3)
 
     def register(self) -> None:
         """Make every table queryable by its name in ``spark.sql``."""
         for name, rows in self.items():
             rows.createOrReplaceTempView(name)
 
+    def refresh(self) -> None:
+        """Catch up with the releases made since this object was opened."""
+        while self._releases.exists(self._file_name(self._number + 1)):
+            self._load(self._number + 1)
+
+    def has_applied(self, batch: int) -> bool:
+        """Whether a stream's batch is already in the tables."""
+        self.refresh()
+        return batch <= self._last_batch
+
     @contextmanager
-    def release(self, keep_others: bool = True, batch: int | None = None) -> Iterator[Release]:
+    def release(self, keep_others: bool = True, batch: int | None = None) -> Iterator["Release"]:
         """Publish the tables written in the block all at once, or none if it raises.
 
         Without ``keep_others`` they become the only tables. A stream passes its ``batch`` number,
-        which is saved with the tables so that it can recognise a batch it has already applied.
+        which is saved together with the tables.
         """
-        while self._releases.exists(self._file_name(self._number + 1)):
-            self._load(self._number + 1)
-        release = Release(self.spark, self.root, self._layouts)
+        self.refresh()
+        release = Release(self)
         yield release
-        layouts = (self._layouts if keep_others else {}) | release.layouts
-        last_batch = self.last_batch if batch is None else batch
+        layouts = (self.layouts if keep_others else {}) | release.layouts
+        last_batch = self._last_batch if batch is None else batch
         tables = {name: layout.to_json() for name, layout in layouts.items()}
         self._releases.add_json(
             self._file_name(self._number + 1), {"last_batch": last_batch, "tables": tables}
         )
-        self._number, self._layouts, self.last_batch = self._number + 1, layouts, last_batch
+        self._number, self.layouts, self._last_batch = self._number + 1, layouts, last_batch
 
     @staticmethod
     def _file_name(number: int) -> str:
@@ -224,5 +177,89 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def _load(self, number: int) -> None:
         saved = self._releases.read_json(self._file_name(number))
-        self._number, self.last_batch = number, saved["last_batch"]
-        self._layouts = {name: _Layout.from_json(table) for name, table in saved["tables"].items()}
+        self._number, self._last_batch = number, saved["last_batch"]
+        self.layouts = {name: Layout.from_json(table) for name, table in saved["tables"].items()}
+
+
+class Release:
+    """The tables written for a warehouse's next release. Each may be written once.
+
+    Every method returns the rows that it wrote, read back from their new files. Until the release
+    is complete, ``published`` goes on showing the tables as they were.
+    """
+
+    def __init__(self, published: Warehouse):
+        self.published = published
+        self.layouts: dict[str, Layout] = {}
+
+    def write(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> DataFrame:
+        """Create a table, or replace the whole of it."""
+        return self._store(name, rows, bucketing, kept={})
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without buckets as a new part, creating the table if need be."""
+        if self.published.bucketing(name):
+            raise ValueError(f"{name} has buckets; rewrite them instead of appending.")
+        live = self._live_copies(name)
+        return self._store(name, rows, None, kept=live, sole_part=max(live, default=-1) + 1)
+
+    def rewrite(
+        self, name: str, rows: DataFrame, bucketing: Bucketing, buckets: Collection[int]
+    ) -> DataFrame:
+        """Make ``rows`` the whole content of these buckets, creating the table if need be."""
+        if name in self.published and self.published.bucketing(name) != bucketing:
+            raise ValueError(f"{name} was not written with {bucketing}.")
+        kept = {part: copy for part, copy in self._live_copies(name).items() if part not in buckets}
+        return self._store(name, rows, bucketing, kept)
+
+    def _live_copies(self, name: str) -> dict[int, int]:
+        return self.published.layouts[name].copies if name in self.published else {}
+
+    def _store(
+        self,
+        name: str,
+        rows: DataFrame,
+        bucketing: Bucketing | None,
+        kept: dict[int, int],
+        sole_part: int = 0,
+    ) -> DataFrame:
+        if name in self.layouts:
+            raise ValueError(f"{name} was already written in this release.")
+        folder = f"{self.published.root}/{name}"
+        live = self._live_copies(name)
+        parts = set(range(bucketing.count)) - kept.keys() if bucketing else {sole_part}
+        idle = {part: int(live.get(part) == 0) for part in parts}
+        if bucketing:
+            written = _write_buckets(rows, folder, bucketing, idle)
+        else:
+            written = idle
+            rows.write.parquet(f"{folder}/{_part_folder(sole_part, idle[sole_part])}", "overwrite")
+        self.layouts[name] = Layout(rows.schema, bucketing, kept | written)
+        return self.layouts[name].only(written).read(self.published.spark, folder)
+
+
+def _write_buckets(
+    rows: DataFrame, table_folder: str, bucketing: Bucketing, idle: dict[int, int]
+) -> dict[int, int]:
+    """Write each row to the ``idle`` copy of its bucket, and return the copies that got any."""
+    folder = Folder(rows.sparkSession, table_folder)
+
+    def newest_files() -> dict[int, str | None]:
+        return {p: folder.last_name(f"{_part_folder(p, copy)}/part-*") for p, copy in idle.items()}
+
+    def going_to(copy: int) -> str:
+        return ", ".join(["-1", *(str(part) for part in idle if idle[part] == copy)])
+
+    copy_of_part = f"""CASE WHEN table_part IN ({going_to(0)}) THEN 0
+        WHEN table_part IN ({going_to(1)}) THEN 1
+        ELSE raise_error('A row falls outside the buckets being rewritten.') END"""
+    stale = newest_files()
+    (
+        rows.withColumn("table_part", bucketing.bucket())
+        .hint("rebalance", "table_part")
+        .withColumn("table_copy", F.expr(copy_of_part))
+        .write.option("partitionOverwriteMode", "dynamic")
+        .parquet(table_folder, "overwrite", partitionBy=["table_part", "table_copy"])
+    )
+    # Spark leaves the folder of a bucket without rows as it was, and never reuses a file name.
+    return {part: idle[part] for part, name in newest_files().items() if name != stale[part]}
