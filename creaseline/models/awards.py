@@ -1,11 +1,14 @@
 """Which performance earns the player-of-the-match award."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions import rules
 from creaseline.functions.rules import BALL_KEY
 from creaseline.models import training
+from creaseline.operators.batting import batter_scores
 
 _MEASURES = ("runs", "balls", "conceded", "bowled", "wickets", "fielded")
 # A rough worth in runs. It only has to show who stood out; the model learns the true weights.
@@ -26,48 +29,37 @@ def _performances(
     deliveries: DataFrame, dismissals: DataFrame, fielding_events: DataFrame
 ) -> DataFrame:
     """What everyone who batted or bowled did in each match."""
-    player = ["match_id", "player_id"]
+    batting = batter_scores(deliveries, F.expr("batting_team AS team"))
+    bowling = (
+        rules.regular_play(deliveries)
+        .groupBy("match_id", F.expr("bowler_id AS player_id"), F.expr("bowling_team AS team"))
+        .agg(
+            F.sum(rules.bowler_runs()).alias("conceded"),
+            F.count_if(rules.is_legal_ball()).alias("bowled"),
+        )
+    )
     wickets = (
         rules.regular_play(dismissals)
-        .groupBy("match_id", F.col("bowler_id").alias("player_id"))
-        .agg(F.count_distinct(*BALL_KEY).alias("wickets"))
+        .selectExpr(*BALL_KEY, "bowler_id AS player_id", "1L AS wickets")
+        .distinct()
     )
-    fielded = (
+    fielding = (
         rules.regular_play(fielding_events)
-        .groupBy("match_id", F.col("fielder_id").alias("player_id"))
+        .groupBy("match_id", F.expr("fielder_id AS player_id"))
         .agg(F.count("*").alias("fielded"))
     )
-    flags = {
-        "is_faced": rules.is_faced(),
-        "is_legal": rules.is_legal_ball(),
-        "charged": rules.bowler_runs(),
-    }
+    parts = [batting, bowling, wickets, fielding]
+    # This one shuffle by match also serves the join and the windows that follow.
     return (
-        rules.regular_play(deliveries)
-        .withColumns(flags)
-        .selectExpr(
-            "*",
-            """stack(2, batter_id, batting_team, true, bowler_id, bowling_team, false)
-                AS (player_id, team, is_batting)""",
-        )
-        .groupBy(*player, "team")
-        .agg(
-            F.bool_or("is_batting").alias("batted"),
-            F.expr("sum(if(is_batting, runs_batter, 0)) AS runs"),
-            F.expr("count_if(is_batting AND is_faced) AS balls"),
-            F.expr("sum(if(is_batting, 0, charged)) AS conceded"),
-            F.expr("count_if(NOT is_batting AND is_legal) AS bowled"),
-        )
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .repartition("match_id")
-        .groupBy(*player)
+        .groupBy("match_id", "player_id")
         .agg(
-            F.collect_set("team").alias("teams"),
-            F.bool_or("batted").alias("batted"),
-            *(F.sum(name).alias(name) for name in ("runs", "balls", "conceded", "bowled")),
+            F.max("team").alias("team"),
+            F.expr("count(runs) > 0 AS batted"),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _MEASURES),
         )
-        .join(wickets, player, "left")
-        .join(fielded, player, "left")
-        .fillna(0)
+        .where("team IS NOT NULL")
     )
 
 
@@ -93,7 +85,7 @@ def player_of_match(
             "player_id",
             "batted",
             *_MEASURES,
-            "array_contains(teams, victor) IS TRUE AS won",
+            "team <=> victor AS won",
             f"{_IMPACT} AS impact",
         )
         .withColumns(

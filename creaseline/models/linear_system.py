@@ -12,39 +12,36 @@ MOST_CYCLES = 100
 LINKS_PER_SHARD = 200_000
 
 
-def _sharded(nodes: DataFrame, links: DataFrame, shard_size: int) -> tuple[DataFrame, DataFrame]:
-    """Salt the links of hubs, and give every node a link to itself that carries its own columns."""
-    hubs = (
-        links.groupBy(F.col("source").alias("hub"))
-        .agg(F.expr(f"int(ceil(count(*) / {shard_size})) AS shards"))
-        .where("shards > 1")
-    )
-    salted = links.join(hubs, F.expr("source = hub"), "left").selectExpr(
-        "source", "pmod(hash(target), coalesce(shards, 1)) AS shard", "target", "weight"
-    )
-    loops = nodes.selectExpr("node", "0", "node", "NULL")
-    state = nodes.join(hubs, F.expr("node = hub"), "left").selectExpr(
+def _start(nodes: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Every value is 0, so the first correction, ``step0``, is the whole constant."""
+    return nodes.join(hubs, F.expr("node = hub"), "left").selectExpr(
         "node",
         "coalesce(shards, 1) AS shards",
         "double(diagonal) AS diagonal",
         "0D AS value",
         "constant / double(diagonal) AS step0",
     )
-    return state, materialize(salted.union(loops), "links")
 
 
-def _with_next_step(state: DataFrame, links: DataFrame, number: int) -> DataFrame:
-    """Pass the latest correction along the links. The state is used once, so plans stay linear."""
+def _routes(state: DataFrame, links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The links with those of hubs salted, and a loop at every node to carry its own columns."""
+    salted = links.join(hubs, F.expr("source = hub"), "left").selectExpr(
+        "source", "pmod(hash(target), coalesce(shards, 1)) AS shard", "target", "weight"
+    )
+    return salted.union(state.selectExpr("node", "0", "node", "NULL"))
+
+
+def _with_next_step(state: DataFrame, routes: DataFrame, number: int) -> DataFrame:
+    """Pass the latest correction along the routes. The state is used once, so plans stay linear."""
     own = {name: f"max(if(weight IS NULL, {name}, NULL))" for name in state.columns[1:]}
-    received = f"coalesce(sum(weight * step{number - 1}), 0)"
+    own[f"step{number}"] = f"coalesce(sum(weight * step{number - 1}), 0) / {own['diagonal']}"
+    fields = ", ".join(f"{value} AS {name}" for name, value in own.items())
     return (
         state.selectExpr("*", "explode(sequence(0, shards - 1)) AS copy")
-        .join(links, F.expr("node = source AND copy = shard"))
-        .groupBy(F.expr("target AS node"))
-        .agg(
-            *(F.expr(f"{carried} AS {name}") for name, carried in own.items()),
-            F.expr(f"{received} / {own['diagonal']} AS step{number}"),
-        )
+        .join(routes, F.expr("node = source AND copy = shard"))
+        .groupBy("target")
+        .agg(F.expr(f"({fields}) AS state"))
+        .selectExpr("target AS node", "state.*")
     )
 
 
@@ -86,13 +83,19 @@ def solve(
     It then applies the mix of them that leaves the least residual, which makes this restarted
     GMRES. Only the steps' inner products leave the executors.
     """
-    state, links = _sharded(nodes, links, shard_size)
+    hubs = (
+        links.groupBy(F.col("source").alias("hub"))
+        .agg(F.expr(f"int(ceil(count(*) / {shard_size})) AS shards"))
+        .where("shards > 1")
+    )
+    state = _start(nodes, hubs)
+    routes = materialize(_routes(state, links, hubs), "routes")
     for _ in range(MOST_CYCLES):
         worst = state.selectExpr("max(abs(diagonal * step0))").first()[0]
         if worst is None or worst <= tolerance:
             return state.select("node", "value")
         for number in range(1, STEPS_PER_CYCLE + 1):
-            state = _with_next_step(state, links, number)
+            state = _with_next_step(state, routes, number)
         state = materialize(state, "solver")
         state = _advanced(state, _best_mix(state))
     raise ConvergenceError(f"An equation is still off by {worst:g} after {MOST_CYCLES} cycles.")

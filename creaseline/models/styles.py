@@ -20,7 +20,7 @@ SCORING_BANDS = ("< 1", "= 1", "BETWEEN 2 AND 3", "BETWEEN 4 AND 5", "> 5")
 SEED = 20
 CURVES = 6
 CURVE_REACH = 48
-PROFILES_PER_TASK = 100_000
+ROWS_PER_TASK = 100_000
 
 
 def scoring_profiles(deliveries: DataFrame, min_balls: int = ESTABLISHED_BALLS) -> DataFrame:
@@ -89,14 +89,16 @@ def _closest_along_curves(located: DataFrame, wanted: int) -> DataFrame:
     return located.mapInArrow(search, "player_id string, similar_id string, distance double")
 
 
-def similar_batters(profiles: DataFrame, wanted: int = 5) -> DataFrame:
+def similar_batters(
+    profiles: DataFrame, wanted: int = 5, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """For each profile, the ``wanted`` nearest others found, with their true distances.
 
     The search is approximate. Profiles are sorted along space-filling curves and compared with a
     fixed number of neighbours on each, so the work is linear even if a third of them are equal.
     What one curve's jumps or a task boundary separate, another curve keeps together.
     """
-    tasks = math.ceil(profiles.count() * CURVES / PROFILES_PER_TASK) or 1
+    tasks = math.ceil(profiles.count() * CURVES / rows_per_task) or 1
     located = (
         _on_curves(profiles)
         .repartitionByRange(tasks, "place", "player_id")
@@ -121,7 +123,9 @@ def batter_styles(profiles: DataFrame, styles: int = 6) -> DataFrame:
     if profiles.isEmpty():
         return profiles.selectExpr("player_id", "balls", "0L AS style", "0D AS distance")
     points = profiles.select(array_to_vector("profile").alias("features"))
-    fitted = KMeans(k=styles, seed=SEED, maxIter=50, tol=1e-3).fit(points).clusterCenters()
+    # The block solver fails if there are fewer distinct profiles than styles.
+    clustering = KMeans(k=styles, seed=SEED, maxIter=50, tol=1e-3, solver="row")
+    fitted = clustering.fit(points).clusterCenters()
     distances = ", ".join(_distance_to([f"{x!r}D" for x in centre.tolist()]) for centre in fitted)
     assigned = profiles.selectExpr("*", f"array({distances}) AS distances").selectExpr(
         "*", "array_position(distances, array_min(distances)) - 1 AS style"

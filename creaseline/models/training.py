@@ -35,8 +35,15 @@ def split_by_date(
 
 
 def _fitted_sum(regression: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:
-    """Fit a linear model and return it as a plain expression, which scores without a UDF."""
-    model = regression.fit(examples.select("label", array_to_vector("features").alias("features")))
+    """Fit a linear model and return it as a plain expression, which scores without a UDF.
+
+    Equal examples become one weighted row. Match situations repeat, so the passes of the fit stay
+    short however many matches there are.
+    """
+    weighted = examples.groupBy("label", "features").count()
+    model = regression.setWeightCol("count").fit(
+        weighted.withColumn("features", array_to_vector("features"))
+    )
     terms = [f"{float(weight)!r}D * features[{i}]" for i, weight in enumerate(model.coefficients)]
     return F.expr(" + ".join(terms)) + model.intercept
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.functions import rules
+from creaseline.functions import ball_sets, rules
 from creaseline.functions.labels import season_year
 from creaseline.functions.ratios import per_over, rounded
-from creaseline.functions.rules import BALL_KEY, INNINGS_KEY
+from creaseline.functions.rules import INNINGS_KEY
 from creaseline.operators.careers import with_display_name, with_squad_matches
 
 # Bounds are over.ball labels, so only their whole part names an over. NaN sorts above infinity.
@@ -102,14 +102,27 @@ def powerplay_bowling(
     deliveries: DataFrame, dismissals: DataFrame, innings: DataFrame
 ) -> DataFrame:
     """Each bowler's record inside and outside the powerplay, by each innings' own bounds."""
-    ball = [*BALL_KEY, "bowler_id"]
-    wickets = dismissals.groupBy(*ball).agg(F.count("*").alias("wickets"))
+    bowler = [*INNINGS_KEY, "bowler_id"]
+    overs = (
+        rules.regular_play(deliveries)
+        .groupBy(*bowler, "over_no", F.expr(ball_sets.BLOCK))
+        .agg(*_conceded(), F.expr(ball_sets.BALLS_IN_BLOCK))
+    )
+    strikes = (
+        dismissals.groupBy(*bowler, "delivery_seq")
+        .agg(F.count("*").alias("entries"))
+        .groupBy(*INNINGS_KEY)
+        .agg(F.expr("collect_list((bowler_id AS taker, delivery_seq, entries)) AS strikes"))
+    )
+    wickets = f"""aggregate(strikes, 0L, (so_far, strike) -> so_far + if(
+        strike.taker = bowler_id AND {ball_sets.holds("strike.delivery_seq")}, strike.entries, 0))"""
     bounds = innings.select(*INNINGS_KEY, "powerplay_from", "powerplay_to")
+    counts = ("legal_balls", "runs", "dots", "wickets")
     return (
-        rules.regular_play(deliveries)
-        .join(bounds, list(INNINGS_KEY), "left")
-        .join(wickets, ball, "left")
+        overs.join(bounds, list(INNINGS_KEY), "left")
+        .join(strikes, list(INNINGS_KEY), "left")
+        .withColumn("wickets", F.zeroifnull(F.expr(wickets)))
         .groupBy(F.col("bowler_id").alias("player_id"), F.expr(_POWERPLAY_PHASE).alias("phase"))
-        .agg(*_conceded(), F.expr("coalesce(sum(wickets), 0) AS wickets"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("economy", per_over("runs", "legal_balls"))
     )

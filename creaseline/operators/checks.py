@@ -131,25 +131,24 @@ def franchise_merges(matches: DataFrame, teams: DataFrame) -> DataFrame:
 
 def super_over_leak(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Each super over, with the batters and runs that reach the records through unflagged balls."""
-    super_overs = (
-        deliveries.where("is_super_over")
-        .groupBy(*INNINGS_KEY)
-        .agg(F.count("*").alias("super_over_balls"))
-    )
-    leaks = (
-        rules.regular_play(deliveries)
+    return (
+        deliveries.groupBy(*INNINGS_KEY, F.expr("if(is_super_over, NULL, batter_id) AS batter"))
+        .agg(F.count("*").alias("balls"), F.sum("runs_batter").alias("runs"))
         .groupBy(*INNINGS_KEY)
         .agg(
-            F.count_distinct("batter_id").alias("leaked_batters"),
-            F.sum("runs_batter").alias("leaked_runs"),
+            F.expr("sum(if(batter IS NULL, balls, 0)) AS super_over_balls"),
+            F.expr("count(batter) AS batters"),
+            F.expr("sum(if(batter IS NULL, 0, runs)) AS runs"),
+        )
+        .where("super_over_balls > 0")
+        .join(matches.selectExpr("match_id", "true AS is_counted"), "match_id", "left")
+        .selectExpr(
+            *INNINGS_KEY,
+            "super_over_balls",
+            "if(is_counted, batters, 0) AS leaked_batters",
+            "if(is_counted, runs, 0) AS leaked_runs",
+            "leaked_batters = 0 AS passed",
         )
-        .join(super_overs, list(INNINGS_KEY), "left_semi")
-        .join(matches.select("match_id"), "match_id", "left_semi")
-    )
-    return (
-        super_overs.join(leaks, list(INNINGS_KEY), "left")
-        .fillna(0)
-        .withColumn("passed", F.expr("leaked_batters = 0"))
     )
 
 

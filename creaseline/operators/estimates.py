@@ -17,17 +17,15 @@ def distinct_matchups(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
     The archive's figures are the union of the seasons' HyperLogLog sketches.
     """
+    matchup = F.xxhash64("batter_id", "bowler_id")
     seasons = (
         rules.regular_play(deliveries)
-        .select(
-            "match_id",
-            F.xxhash64("batter_id").alias("batter"),
-            F.xxhash64("batter_id", "bowler_id").alias("matchup"),
-        )
+        .groupBy("match_id", F.xxhash64("batter_id").alias("batter"), matchup.alias("matchup"))
+        .agg(F.count("*").alias("deliveries"))
         .join(matches.select("match_id", "season"), "match_id")
         .groupBy("season")
         .agg(
-            F.count("*").alias("deliveries"),
+            F.sum("deliveries").alias("deliveries"),
             F.hll_sketch_agg("batter", SKETCH_BITS).alias("batters"),
             F.hll_sketch_agg("matchup", SKETCH_BITS).alias("matchups"),
         )

@@ -27,7 +27,8 @@ def mentions_by_match(documents: DataFrame) -> DataFrame:
     A mention is a squad entry, the first player of the match, one of a delivery's three people, a
     player out or a named fielder. Umpires are in the registry but are never mentioned.
     """
-    mentions = (
+    # A plain explode would have Spark build the list of names again just to test that it has any.
+    return (
         documents.selectExpr("*", f"{all_balls('innings')} AS balls")
         .selectExpr("*", f"{all_wickets('balls')} AS wickets")
         .selectExpr(
@@ -36,16 +37,18 @@ def mentions_by_match(documents: DataFrame) -> DataFrame:
             "info.registry.people AS registry",
             f"{_MENTIONS} AS names",
         )
-        .selectExpr("*", "explode(array_distinct(names)) AS name")
-        .withColumn("registered_id", F.try_element_at("registry", "name"))
-    )
-    return mentions.select(
-        "match_id",
-        "match_date",
-        "name",
-        F.coalesce("registered_id", fallback_id("name")).alias("player_id"),
-        F.isnull("registered_id").alias("is_fallback"),
-        F.expr("bigint(size(names) - size(array_remove(names, name))) AS mentions"),
+        .selectExpr("*", "explode_outer(names) AS name")
+        .where("name IS NOT NULL")
+        .groupBy("match_id", "match_date", "name", F.expr("registry[name] AS registered_id"))
+        .agg(F.count("*").alias("mentions"))
+        .select(
+            "match_id",
+            "match_date",
+            "name",
+            F.coalesce("registered_id", fallback_id("name")).alias("player_id"),
+            F.isnull("registered_id").alias("is_fallback"),
+            "mentions",
+        )
     )
 
 

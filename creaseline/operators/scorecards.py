@@ -4,10 +4,10 @@ The windows here never reach beyond one innings, which the laws of the game keep
 large the archive grows.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from creaseline.functions import rules
+from creaseline.functions import ball_sets, rules
 from creaseline.functions.ratios import per_over
 from creaseline.functions.rules import BALL_KEY, INNINGS_KEY
 from creaseline.runtime.scratch import materialize
@@ -103,22 +103,26 @@ def over_by_over(deliveries: DataFrame, dismissals: DataFrame, innings: DataFram
 
 def partnerships(deliveries: DataFrame) -> DataFrame:
     """Each unbroken stretch with the same two batters, and each partner's share of its runs."""
-    new_pair = ~F.lag("pair").over(_ball_by_ball()).eqNullSafe(F.col("pair"))
+
+    def changes(player: str) -> Column:
+        return ~F.lag(player).over(_ball_by_ball()).eqNullSafe(F.col(player))
+
+    so_far = _ball_by_ball().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rules.regular_play(deliveries)
         .withColumn("is_legal", rules.is_legal_ball())
         .selectExpr(
             *BALL_KEY,
-            """(least(batter_id, non_striker_id) AS player_a,
-                greatest(batter_id, non_striker_id) AS player_b) AS pair""",
+            "least(batter_id, non_striker_id) AS player_a",
+            "greatest(batter_id, non_striker_id) AS player_b",
             "runs_total",
             "is_legal",
             "if(batter_id <= non_striker_id, runs_batter, 0) AS runs_a",
             "if(batter_id >= non_striker_id, runs_batter, 0) AS runs_b",
         )
-        .withColumn("new_pair", new_pair)
-        .withColumn("partnership_no", F.count_if("new_pair").over(_ball_by_ball()))
-        .groupBy(*INNINGS_KEY, "partnership_no", "pair.player_a", "pair.player_b")
+        .withColumn("new_pair", changes("player_a") | changes("player_b"))
+        .withColumn("partnership_no", F.count_if("new_pair").over(so_far))
+        .groupBy(*INNINGS_KEY, "partnership_no", "player_a", "player_b")
         .agg(
             F.min("delivery_seq").alias("first_seq"),
             F.max("delivery_seq").alias("last_seq"),
@@ -164,20 +168,27 @@ def batting_milestones(deliveries: DataFrame) -> DataFrame:
 def wickets_in_a_row(deliveries: DataFrame, dismissals: DataFrame) -> DataFrame:
     """Runs of two or more wickets with a bowler's own consecutive balls, also across overs."""
     bowler = [*INNINGS_KEY, "bowler_id"]
+    bowled = (
+        rules.regular_play(deliveries)
+        .groupBy(*bowler, F.expr(ball_sets.BLOCK))
+        .agg(F.expr(ball_sets.BALLS_IN_BLOCK))
+    )
     strikes = (
-        dismissals.groupBy(*bowler)
-        .agg(F.collect_set("delivery_seq").alias("strikes"))
-        .where("size(strikes) >= 2")
+        dismissals.select(*bowler, "delivery_seq")
+        .distinct()
+        .join(bowled, bowler)
+        .groupBy(*bowler, "delivery_seq")
+        .agg(
+            F.expr(f"bool_or({ball_sets.holds('delivery_seq')}) AS was_bowled"),
+            F.expr(f"sum({ball_sets.count_before('delivery_seq')}) AS earlier_balls"),
+        )
+        .where("was_bowled")
     )
-    # Wickets are in one run if the bowler had sent down equally many other balls before each.
+    # Within a run, the bowler's count of balls and count of wickets rise in step.
+    run = F.col("earlier_balls") - F.row_number().over(_ball_by_ball("bowler_id"))
     return (
-        rules.regular_play(deliveries)
-        .join(strikes, bowler)
-        .where("delivery_seq BETWEEN array_min(strikes) AND array_max(strikes)")
-        .selectExpr(*bowler, "delivery_seq", "NOT array_contains(strikes, delivery_seq) AS missed")
-        .withColumn("misses", F.count_if("missed").over(_ball_by_ball("bowler_id")))
-        .where("NOT missed")
-        .groupBy(*bowler, "misses")
+        strikes.withColumn("run", run)
+        .groupBy(*bowler, "run")
         .agg(
             F.min("delivery_seq").alias("first_seq"),
             F.max("delivery_seq").alias("last_seq"),
@@ -185,5 +196,5 @@ def wickets_in_a_row(deliveries: DataFrame, dismissals: DataFrame) -> DataFrame:
         )
         .where("wickets >= 2")
         .withColumn("is_hat_trick", F.col("wickets") >= HAT_TRICK)
-        .drop("misses")
+        .drop("run")
     )

@@ -59,7 +59,7 @@ def load_tables(
     }
     keys = dict.fromkeys(MATCH_TABLES, "match_id") | {"players": "player_id"}
     bucketing = {name: Bucketing(key, buckets) for name, key in keys.items() if buckets}
-    quarantine = {QUARANTINE: Recipe(lambda rejects: rejects, ["rejects"])}
+    quarantine = {QUARANTINE: Recipe(lambda rejects: rejects, ["rejects"], is_sparse=True)}
 
     with warehouse.release(keep_others=False) as release:
 

@@ -20,20 +20,25 @@ from creaseline.runtime.parallel import ActionPool
 
 
 class Recipe(NamedTuple):
-    """An operator, and the names of the tables that it takes, in order."""
+    """An operator, and the names of the tables that it takes, in order.
+
+    ``is_sparse`` marks one that keeps little of its input and doesn't shuffle. Left like that, it
+    would write a tiny file for every input task.
+    """
 
     build: Callable[..., DataFrame]
     inputs: list[str]
+    is_sparse: bool = False
 
 
 # The tables whose every row belongs to one match.
 MATCH_TABLES = {
     "deliveries": Recipe(flatten.deliveries, ["documents"]),
-    "matches": Recipe(flatten.matches, ["documents"]),
-    "innings": Recipe(flatten.innings, ["documents"]),
-    "dismissals": Recipe(flatten.dismissals, ["documents"]),
-    "fielding_events": Recipe(flatten.fielding_events, ["documents"]),
-    "appearances": Recipe(flatten.appearances, ["documents"]),
+    "matches": Recipe(flatten.matches, ["documents"], is_sparse=True),
+    "innings": Recipe(flatten.innings, ["documents"], is_sparse=True),
+    "dismissals": Recipe(flatten.dismissals, ["documents"], is_sparse=True),
+    "fielding_events": Recipe(flatten.fielding_events, ["documents"], is_sparse=True),
+    "appearances": Recipe(flatten.appearances, ["documents"], is_sparse=True),
 }
 
 DIMENSIONS = {
@@ -86,7 +91,8 @@ def write_tables(
     def build(name: str) -> DataFrame:
         recipe = recipes[name]
         inputs = [written[i].result() if i in recipes else given[i] for i in recipe.inputs]
-        return write(name, recipe.build(*inputs))
+        rows = recipe.build(*inputs)
+        return write(name, rows.hint("rebalance") if recipe.is_sparse else rows)
 
     with ActionPool(spark, actions=len(recipes)) as pool:
         for name in recipes:

@@ -27,11 +27,15 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def _adopt(spark: SparkSession, tables: Mapping[str, DataFrame], bucketing: Bucketing) -> Warehouse:
-    """Copy stored tables into a warehouse, where they can be merged into."""
+def _adopt(spark: SparkSession, tables: Mapping[str, DataFrame], key: str) -> Warehouse:
+    """Copy stored tables into a warehouse, in buckets by ``key``, so they can be merged into."""
     warehouse = _new_warehouse(spark)
     with warehouse.release() as release:
-        for_each(spark, lambda name: release.write(name, tables[name], bucketing), tables)
+
+        def copy(name: str) -> None:
+            release.write(name, tables[name], Bucketing(key, buckets_for(tables[name].count())))
+
+        for_each(spark, copy, tables)
     return warehouse
 
 
@@ -128,7 +132,7 @@ def upsert_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the match files into the six stored match tables, and show what each match holds."""
     data = Dataset(spark, data_dir)
     stored = {name: getattr(data, name) for name in MATCH_TABLES}
-    warehouse = _adopt(spark, stored, Bucketing("match_id", buckets_for(data.deliveries.count())))
+    warehouse = _adopt(spark, stored, "match_id")
     merges.merge(take_in(data.match_files, data.policies), warehouse)
     return (
         warehouse[merges.MATCH_CHANGES]
@@ -141,7 +145,7 @@ def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the people in the match files into the stored register, and show the result."""
     data = Dataset(spark, data_dir)
     stored = {"players": people.with_tidy_aliases(data.players)}
-    warehouse = _adopt(spark, stored, Bucketing("player_id", buckets_for(data.players.count())))
+    warehouse = _adopt(spark, stored, "player_id")
     merges.merge(take_in(data.match_files, data.policies), warehouse)
     actions = warehouse[merges.PLAYER_CHANGES].select("player_id", "action")
     return warehouse["players"].join(actions, "player_id", "left").fillna("kept", ["action"])

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.operators import checks, inventory, quality
+from creaseline.operators import batting, checks, inventory, leaderboards, quality
 from creaseline.queries import records
+from creaseline.runtime.scratch import materialize
 from creaseline.sources.dataset import Dataset
 
 # What is known about the league that these queries check. Other leagues pass their own thresholds
@@ -83,11 +84,16 @@ def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader's claim about a record, confirmed or refuted by the leaderboards."""
+    data = Dataset(spark, data_dir)
+    innings = materialize(records.batting_innings(spark, data_dir), "batting-innings")
+    careers = batting.batting_career(
+        innings, data.players, records.appearances_career(spark, data_dir)
+    )
     boards = {
-        "most_runs": records.lb_most_runs(spark, data_dir),
-        "highest_scores": records.lb_highest_scores(spark, data_dir),
+        "most_runs": leaderboards.most_runs(careers),
+        "highest_scores": leaderboards.highest_scores(innings, data.players, data.matches),
         "best_bowling": records.lb_best_bowling(spark, data_dir),
         "highest_totals": records.lb_highest_totals(spark, data_dir),
     }
-    verdicts = checks.known_records(Dataset(spark, data_dir).record_claims, boards)
+    verdicts = checks.known_records(data.record_claims, boards)
     return verdicts.withColumn("claim_id", verdicts["claim_id"].cast("string"))

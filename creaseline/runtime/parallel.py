@@ -11,6 +11,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 12
+BYTES_WORTH_A_TASK = 256 * 1024
 
 
 class ActionPool(ThreadPoolExecutor):
@@ -36,13 +37,14 @@ def for_each(
         return {item: future.result() for item, future in running.items()}
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan over all cores if it would otherwise leave most of them idle.
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle a scan over more tasks if it has work for them and would leave most cores idle.
 
     Spark sizes scan tasks by compressed bytes, and match data compresses about twentyfold. An
-    input that is large enough to fill the cluster is returned as it is.
+    input that is tiny, or large enough to fill the cluster, is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() * 2 >= cores:
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
+    if tasks <= 2 or tasks <= 2 * rows.rdd.getNumPartitions():
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(tasks, key)

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Match files are about 40 KB; at the default 4 MB a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
+    # Every aggregating task clears one memory page, by default of up to 64 MB, before it starts.
+    "spark.buffer.pageSize": "4m",
     # A rebuild compiles several hundred classes, which thrashes the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.

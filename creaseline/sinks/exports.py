@@ -14,7 +14,7 @@ from pyspark.sql.types import AtomicType, DataType, StringType, StructField, Str
 
 from creaseline.errors import IncompleteExportError
 from creaseline.runtime.filesystem import Folder
-from creaseline.runtime.parallel import for_each
+from creaseline.runtime.parallel import for_each, spread
 from creaseline.sinks.counting import count_rows
 
 FORMATS = ("parquet", "csv")
@@ -40,7 +40,8 @@ def _write_parquet(rows: DataFrame, path: str) -> None:
 
 
 def _write_csv(rows: DataFrame, path: str) -> None:
-    flat = rows.withColumns({name: F.to_json(name) for name in _nested_columns(rows.schema)})
+    as_text = {name: F.to_json(name) for name in _nested_columns(rows.schema)}
+    flat = spread(rows, rows.columns[0]).withColumns(as_text)
     flat.write.csv(path, mode="overwrite", **_CSV_DIALECT)
 
 

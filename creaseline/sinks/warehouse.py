@@ -22,14 +22,12 @@ from creaseline.errors import ConfigurationError
 from creaseline.runtime.filesystem import Folder
 from creaseline.sinks.counting import count_rows
 
-ROWS_PER_BUCKET = 2_000_000
-FEWEST_BUCKETS = 4
-MOST_BUCKETS = 65_536
+ROWS_FOR_ONE_BUCKET = 20_000
 
 
 def buckets_for(rows: int) -> int:
-    """A good number of buckets for a table of about this many rows."""
-    return min(max(math.ceil(rows / ROWS_PER_BUCKET), FEWEST_BUCKETS), MOST_BUCKETS)
+    """A good number of buckets for a table. Their number and size both grow with its root."""
+    return max(math.ceil(math.sqrt(rows / ROWS_FOR_ONE_BUCKET)), 1)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,9 @@ a Parquet table, which is how an archive too large to list is kept. A path that
 broken file as it came; it is screening that parses them with the declared document schema.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.errors import ConfigurationError, NoMatchFilesError
@@ -28,13 +31,25 @@ def _as_match_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
+def _empty_files(binary_files: DataFrame) -> DataFrame:
+    """Spark lists a file of zero bytes but gives no row for it, and screening must see it too."""
+    names = [unquote(uri.rpartition("/")[2]) for uri in binary_files.inputFiles()]
+    listed = pa.table({"file_name": pa.array(names, pa.string())})
+    return (
+        binary_files.sparkSession.createDataFrame(listed)
+        .join(_as_match_files(binary_files), "file_name", "left_anti")
+        .selectExpr("file_name", "timestamp(NULL) AS modified_at", "'' AS body")
+    )
+
+
 def _scan_folder(spark: SparkSession, folder: Folder) -> DataFrame:
     hidden = folder.last_name("_*.json")
     if hidden:
         raise ConfigurationError(
             f"Spark skips files whose names start with '_'; rename {hidden} in {folder.path}."
         )
-    return _as_match_files(spark.read.format("binaryFile").load(folder.path))
+    binary_files = spark.read.format("binaryFile").load(folder.path)
+    return _as_match_files(binary_files).unionByName(_empty_files(binary_files))
 
 
 def open_match_files(spark: SparkSession, path: str) -> DataFrame:
@@ -42,13 +57,14 @@ def open_match_files(spark: SparkSession, path: str) -> DataFrame:
     folder = Folder(spark, path)
     if not folder.exists():
         raise NoMatchFilesError(f"{path} does not exist.")
-    if _is_packed(path):
-        files = spark.read.schema(schemas.MATCH_FILES).parquet(path)
+    is_packed = _is_packed(folder.path)
+    if is_packed:
+        files = spark.read.schema(schemas.MATCH_FILES).parquet(folder.path)
     else:
         files = _scan_folder(spark, folder)
     if files.where("endswith(file_name, '.json')").isEmpty():
         raise NoMatchFilesError(f"{path} holds no .json match file.")
-    return spread(files, "file_name")
+    return spread(files, "file_name") if is_packed else files
 
 
 def follow_match_files(

@@ -53,6 +53,12 @@ def barren_dir(spark, tmp_path_factory) -> str:
     return builders.write_folder(tmp_path_factory.mktemp("barren"), tables)
 
 
+@pytest.fixture
+def data_dir(request) -> str:
+    """The folder fixture that an indirect parameter names."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def make(spark) -> builders.Maker:
     return builders.Maker(spark)
