@@ -43,8 +43,15 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build all 26 tables from the match files, check them and export them."""
     policies = read_policies(spark, args.teams, args.venues)
-    options = {"strict": args.strict, "buckets": args.buckets}
-    built = rebuild.rebuild(spark, args.matches, policies, _thresholds(args), args.output, **options)
+    built = rebuild.rebuild(
+        spark,
+        args.matches,
+        policies,
+        _thresholds(args),
+        args.output,
+        strict=args.strict,
+        buckets=args.buckets,
+    )
     _print_sizes(built.warehouse)
     _report(built.validation)
 

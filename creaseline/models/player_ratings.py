@@ -39,7 +39,7 @@ def adjusted_ratings(deliveries: DataFrame, prior_balls: float = PRIOR_BALLS) ->
         "balls",
         "runs",
     )
-    totals = meetings.groupBy("node").agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs"))
+    totals = meetings.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("balls", "runs")))
     effects = linear_system.solve(
         nodes=totals.select(
             "node",

@@ -54,13 +54,14 @@ def _on_curves(profiles: DataFrame) -> DataFrame:
             points = batch["profile"].flatten().to_numpy().reshape(-1, bands)
             for curve, (frame, shift) in enumerate(zip(frames, shifts)):
                 cells = ((points @ frame + shift) / 3 * 2**bits).astype(np.int64)
-                place = np.full(len(points), curve, dtype=np.int64)
+                place = np.zeros(len(points), dtype=np.int64)
                 for bit in reversed(range(bits)):
                     for axis in range(axes):
                         place = place << 1 | cells[:, axis] >> bit & 1
-                yield batch.append_column("place", pa.array(place))
+                numbered = batch.append_column("curve", pa.repeat(curve, len(batch)))
+                yield numbered.append_column("place", pa.array(place))
 
-    schema = "player_id string, profile array<double>, place bigint"
+    schema = "player_id string, profile array<double>, curve bigint, place bigint"
     return profiles.select("player_id", "profile").mapInArrow(locate, schema)
 
 
@@ -71,20 +72,23 @@ def _closest_along_curves(located: DataFrame, wanted: int) -> DataFrame:
     offsets = np.array([offset for offset in range(-reach, reach + 1) if offset])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["player_id"]
-            curves = batch["place"].to_numpy() >> 60
-            points = batch["profile"].flatten().to_numpy().reshape(-1, bands)
-            around = np.arange(len(ids))[:, None] + offsets
-            others = around.clip(0, len(ids) - 1)
-            squares = sum((band[others] - band[:, None]) ** 2 for band in points.T)
-            squares[(others != around) | (curves[others] != curves[:, None])] = np.inf
+        if not (batches := list(batches)):
+            return
+        rows = pa.concat_batches(batches)
+        ids, curves = rows["player_id"], rows["curve"].to_numpy()
+        points = rows["profile"].flatten().to_numpy().reshape(-1, bands)
+        for here in np.array_split(np.arange(len(rows)), math.ceil(len(rows) / 4096)):
+            around = here[:, None] + offsets
+            others = around.clip(0, len(rows) - 1)
+            squares = sum((band[others] - band[here, None]) ** 2 for band in points.T)
+            squares[(others != around) | (curves[others] != curves[here, None])] = np.inf
             best = np.argpartition(squares, wanted, axis=1)[:, :wanted]
-            rows = np.arange(len(ids)).repeat(wanted)
-            distance = np.sqrt(squares[rows, best.ravel()])
-            found = [ids.take(rows), ids.take(others[rows, best.ravel()]), distance]
-            names = ["player_id", "similar_id", "distance"]
-            yield pa.record_batch(found, names).filter(np.isfinite(distance))
+            found = {
+                "player_id": ids.take(here.repeat(wanted)),
+                "similar_id": ids.take(np.take_along_axis(others, best, axis=1).ravel()),
+                "distance": np.sqrt(np.take_along_axis(squares, best, axis=1).ravel()),
+            }
+            yield pa.record_batch(found).filter(np.isfinite(found["distance"]))
 
     return located.mapInArrow(search, "player_id string, similar_id string, distance double")
 
@@ -101,8 +105,8 @@ def similar_batters(
     tasks = math.ceil(profiles.count() * CURVES / rows_per_task) or 1
     located = (
         _on_curves(profiles)
-        .repartitionByRange(tasks, "place", "player_id")
-        .sortWithinPartitions("place", "player_id")
+        .repartitionByRange(tasks, "curve", "place", "player_id")
+        .sortWithinPartitions("curve", "place", "player_id")
     )
     return (
         _closest_along_curves(located, wanted)

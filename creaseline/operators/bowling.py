@@ -114,8 +114,8 @@ def powerplay_bowling(
         .groupBy(*INNINGS_KEY)
         .agg(F.expr("collect_list((bowler_id AS taker, delivery_seq, entries)) AS strikes"))
     )
-    wickets = f"""aggregate(strikes, 0L, (so_far, strike) -> so_far + if(
-        strike.taker = bowler_id AND {ball_sets.holds("strike.delivery_seq")}, strike.entries, 0))"""
+    in_this_over = f"s.taker = bowler_id AND {ball_sets.holds('s.delivery_seq')}"
+    wickets = f"aggregate(strikes, 0L, (so_far, s) -> so_far + if({in_this_over}, s.entries, 0))"
     bounds = innings.select(*INNINGS_KEY, "powerplay_from", "powerplay_to")
     counts = ("legal_balls", "runs", "dots", "wickets")
     return (

@@ -19,7 +19,7 @@ _INNINGS_COLUMNS = ("match_id", "innings_no", "is_super_over", "batting_team", "
 
 def _franchise(team_name: str) -> str:
     """The id of a name that must be one of this match's two; any other name gives null."""
-    return f"CASE {team_name} WHEN info.teams[0] THEN team1 WHEN info.teams[1] THEN team2 END"
+    return f"get(array(team1, team2), int(array_position(info.teams, {team_name})) - 1)"
 
 
 def matches(documents: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def matches(documents: DataFrame) -> DataFrame:
         "venue.city",
         "team1",
         "team2",
-        "info.teams[0] AS team1_name",
-        "info.teams[1] AS team2_name",
+        "get(info.teams, 0) AS team1_name",
+        "get(info.teams, 1) AS team2_name",
         f"{_franchise('info.toss.winner')} AS toss_winner",
         "info.toss.decision AS toss_decision",
         f"{_franchise('info.outcome.winner')} AS winner",
@@ -89,8 +89,8 @@ def innings_context(documents: DataFrame) -> DataFrame:
             "match_id",
             "index + 1L AS innings_no",
             "entry.super_over IS NOT NULL AS is_super_over",
-            "if(entry.team = info.teams[0], team1, team2) AS batting_team",
-            "if(entry.team = info.teams[0], team2, team1) AS bowling_team",
+            "if(entry.team = get(info.teams, 0), team1, team2) AS batting_team",
+            "if(entry.team = get(info.teams, 0), team2, team1) AS bowling_team",
             "entry.team AS batting_team_name",
             "entry.target.runs AS target_runs",
             "entry.target.overs AS target_overs",

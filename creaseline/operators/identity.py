@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.errors import UnknownIdentityError
+from creaseline.runtime.sizing import is_small
 from creaseline.sources.policies import Policies
 
 SPELLINGS_IN_AN_ERROR = 20
@@ -30,10 +31,13 @@ def _lookup(policy: DataFrame) -> DataFrame:
 def with_policy_entry(rows: DataFrame, name: Column, policy: DataFrame, output: str) -> DataFrame:
     """Add the policy row that ``name`` resolves to as a struct, null if none or several do.
 
-    A spelling has at most one lookup row, so a faulty policy can't multiply rows.
+    A spelling has at most one lookup row, so a faulty policy can't multiply rows. A policy of the
+    usual size is broadcast, so that the heavy documents are not shuffled by a popular name.
     """
-    lookup = _lookup(policy).selectExpr("spelling", f"entry AS {output}")
-    return rows.join(lookup, name == F.col("spelling"), "left").drop("spelling")
+    lookup = F.broadcast(_lookup(policy)) if is_small(policy) else _lookup(policy)
+    return rows.join(lookup, name == F.col("spelling"), "left").selectExpr(
+        "* EXCEPT (spelling, entry, claims)", f"entry AS {output}"
+    )
 
 
 def resolve_teams(documents: DataFrame, team_policy: DataFrame) -> DataFrame:
@@ -61,8 +65,8 @@ def unknown_identities(documents: DataFrame, policies: Policies, strict: bool =
         documents.selectExpr(
             "match_id",
             """inline(array_distinct(array(
-                ('team' AS entity, info.teams[0] AS raw_name),
-                ('team' AS entity, info.teams[1] AS raw_name),
+                ('team' AS entity, get(info.teams, 0) AS raw_name),
+                ('team' AS entity, get(info.teams, 1) AS raw_name),
                 ('venue' AS entity, info.venue AS raw_name))))""",
         )
         .groupBy("entity", "raw_name")

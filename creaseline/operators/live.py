@@ -114,7 +114,7 @@ def bowling_tallies(events: DataFrame) -> DataFrame:
 
 
 def bowling_figures(tallies: DataFrame) -> DataFrame:
-    """Add up tallies, which may be negative. A bowler whose balls were all taken back has no row."""
+    """Add up tallies, which may be negative. A bowler left without a ball has no row."""
     counts = ("matches", "legal_balls", "runs", "wickets")
     return (
         tallies.groupBy("bowler_id")

@@ -20,7 +20,7 @@ _VERDICT = """CASE
         ('foreign_team' AS status, concat('not one of the two teams: ', foreign_team) AS reason)
     WHEN side1 IS NULL OR side2 IS NULL THEN (
         'unknown_team' AS status,
-        concat('unknown team: ', info.teams[if(side1 IS NULL, 0, 1)]) AS reason)
+        concat('unknown team: ', get(info.teams, if(side1 IS NULL, 0, 1))) AS reason)
     WHEN venue IS NULL THEN
         ('unknown_venue' AS status, concat('unknown venue: ', info.venue) AS reason)
     ELSE ('accepted' AS status, reason)

@@ -73,6 +73,17 @@ def load_tables(
     return {name: tables[name] for name in recipes}
 
 
+def load_base_tables(
+    input_path: str, policies: Policies, warehouse: Warehouse, *, strict: bool = False
+) -> dict[str, int]:
+    """Publish only the ten base tables from a folder of match files, and report their sizes."""
+    load_tables(open_match_files(warehouse.spark, input_path), policies, warehouse, strict=strict)
+    sizes = warehouse.row_counts()
+    for name, rows in sizes.items():
+        logger.info("%s has %d rows", name, rows)
+    return sizes
+
+
 def build_stat_tables(base: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Derive and publish the 16 statistics tables. ``base`` may be the warehouse itself."""
     with warehouse.release() as release:

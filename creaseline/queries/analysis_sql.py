@@ -189,3 +189,21 @@ SELECT grouping(d.season, d.batting_team, d.venue_id, d.phase) AS rolled_up,
 FROM (SELECT *, {_PHASE} AS phase FROM {_REGULAR} JOIN stored_matches USING (match_id)) d
 GROUP BY CUBE (d.season, d.batting_team, d.venue_id, d.phase) HAVING count(*) > 0
 """
+
+# The two estimates are tested against these.
+EXACT_DISTINCT_MATCHUPS = f"""
+SELECT if(grouping(m.season), 'all', 'season') AS scope, coalesce(m.season, '*') AS season,
+    count(*) AS deliveries, count(DISTINCT batter_id) AS batters,
+    count(DISTINCT (batter_id, bowler_id)) AS matchups
+FROM {_REGULAR} JOIN stored_matches m USING (match_id) GROUP BY ROLLUP (m.season)
+"""
+
+SCORES_AFTER_EACH_OVER = f"""
+SELECT venue_id, over_no, list(score::BIGINT) AS scores
+FROM (
+    SELECT venue_id, over_no,
+        sum(sum(runs_total)) OVER (PARTITION BY match_id ORDER BY over_no) AS score
+    FROM {_REGULAR} JOIN stored_matches USING (match_id)
+    WHERE innings_no = 1 GROUP BY match_id, venue_id, over_no)
+GROUP BY ALL
+"""

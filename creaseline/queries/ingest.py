@@ -15,6 +15,7 @@ from creaseline.plans.intake import QUARANTINE, screen_only
 from creaseline.runtime.scratch import materialize, scratch_folder
 from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.dataset import Dataset
+from creaseline.sources.match_files import open_match_files
 
 
 def _readable(data: Dataset) -> DataFrame:
@@ -36,7 +37,8 @@ def screen_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the readable files as typed, nested rows, and outline each staged document."""
-    staged = materialize(_readable(Dataset(spark, data_dir)), "documents")
+    files = open_match_files(spark, Dataset(spark, data_dir).match_files_path)
+    staged = materialize(parsing.readable_documents(files), "documents")
     return parsing.document_outlines(staged)
 
 

@@ -78,8 +78,9 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten base tables from the match files, and sum them up by season."""
     data = Dataset(spark, data_dir)
-    tables = rebuild.load_tables(data.match_files, data.policies, _new_warehouse(spark))
-    return inventory.contents_by_season(tables)
+    warehouse = _new_warehouse(spark)
+    rebuild.load_base_tables(data.match_files_path, data.policies, warehouse)
+    return inventory.contents_by_season(warehouse)
 
 
 def build_stat_tables(spark: SparkSession, data_dir: str) -> DataFrame:

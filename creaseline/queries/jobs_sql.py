@@ -26,7 +26,7 @@ BUILD_STAT_TABLES = _sizes(
 )
 
 # Shadows the stored tables, so that the statistics and checks read the newly ingested ones.
-_NEW_AS_STORED = ", ".join(f"{stored} AS (FROM new_{name})" for name, stored in STORED_NAMES.items())
+_NEW_AS_STORED = ", ".join(f"{old} AS (FROM new_{name})" for name, old in STORED_NAMES.items())
 
 FULL_REBUILD = f"""
 WITH {BASE_TABLE_CTES}, {_NEW_AS_STORED},

@@ -1,4 +1,4 @@
-"""The two exact model queries in DuckDB's SQL. The others are tested against numpy."""
+"""The two exact model queries in DuckDB's SQL, and the facts that the others are tested on."""
 
 COMPETITION_ELO = """
 WITH RECURSIVE games AS (
@@ -34,3 +34,48 @@ reached AS (
 SELECT player_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY player_id
 """
+
+BALLS_FACED = """
+SELECT batter_id, bowler_id, runs_batter FROM stored_deliveries
+WHERE NOT is_super_over AND extra_wides <= 0
+"""
+
+DISMISSAL_LINKS = """
+SELECT DISTINCT player_out_id, bowler_id, match_id, innings_no, delivery_seq
+FROM stored_dismissals WHERE NOT is_super_over AND player_out_id <> bowler_id
+"""
+
+DECIDED_GAMES = """
+SELECT coalesce(winner, eliminator_winner) AS victor, team1, team2 FROM stored_matches
+WHERE team1 <> team2 AND victor IN (team1, team2)
+    AND list_has_all((SELECT list(franchise_id) FROM team_policy), [team1, team2])
+"""
+
+CHASE_OVERS = """
+SELECT match_date < '2020-01-01' AS is_earlier, match_id, over_no,
+    (target_runs - sum(sum(runs_total)) OVER (PARTITION BY match_id ORDER BY over_no))::BIGINT,
+    winner = i.batting_team
+FROM stored_innings i
+JOIN stored_matches USING (match_id) JOIN stored_deliveries d USING (match_id, innings_no)
+WHERE innings_no = 2 AND NOT i.is_super_over AND NOT d.is_super_over
+    AND winner IS NOT NULL AND target_runs IS NOT NULL
+GROUP BY match_date, match_id, over_no, target_runs, winner, i.batting_team
+"""
+
+FIRST_INNINGS = """
+SELECT match_date < '2020-01-01' AS is_earlier, match_id,
+    (sum(runs_total) FILTER (over_no < 10))::BIGINT, total_runs
+FROM stored_innings i
+JOIN stored_matches USING (match_id) JOIN stored_deliveries d USING (match_id, innings_no)
+WHERE innings_no = 1 AND NOT i.is_super_over AND NOT d.is_super_over
+    AND (legal_balls >= 120 OR wickets >= 10)
+GROUP BY ALL HAVING min(over_no) < 10 AND max(over_no) >= 10
+"""
+
+TOP_SCORERS = """
+SELECT match_date < '2020-01-01' AS is_earlier, match_id, player_of_match,
+    first(batter_id ORDER BY runs DESC, batter_id)
+FROM (SELECT match_id, batter_id, sum(runs_batter) AS runs FROM stored_deliveries
+      WHERE NOT is_super_over GROUP BY ALL)
+JOIN stored_matches USING (match_id) GROUP BY ALL
+"""

@@ -18,9 +18,11 @@ LEAGUE = quality.Thresholds(
 )
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, thresholds: quality.Thresholds = LEAGUE
+) -> DataFrame:
     """The nine checks that gate an export, each with its count and verdict."""
-    return quality.quality_report(Dataset(spark, data_dir).base_tables(), LEAGUE)
+    return quality.quality_report(Dataset(spark, data_dir).base_tables(), thresholds)
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,16 @@
-"""Keeping the cluster busy: several Spark actions at once, and enough tasks for heavy rows."""
+"""Run several Spark actions at once, so that small tables don't leave the cluster idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 12
-BYTES_WORTH_A_TASK = 256 * 1024
 
 
 class ActionPool(ThreadPoolExecutor):
@@ -35,16 +34,3 @@ def for_each(
     with ActionPool(spark) as pool:
         running = {item: pool.submit(action, item) for item in items}
         return {item: future.result() for item, future in running.items()}
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle a scan over more tasks if it has work for them and would leave most cores idle.
-
-    Spark sizes scan tasks by compressed bytes, and match data compresses about twentyfold. An
-    input that is tiny, or large enough to fill the cluster, is returned as it is.
-    """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
-    if tasks <= 2 or tasks <= 2 * rows.rdd.getNumPartitions():
-        return rows
-    return rows.repartition(tasks, key)

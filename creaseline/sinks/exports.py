@@ -14,7 +14,8 @@ from pyspark.sql.types import AtomicType, DataType, StringType, StructField, Str
 
 from creaseline.errors import IncompleteExportError
 from creaseline.runtime.filesystem import Folder
-from creaseline.runtime.parallel import for_each, spread
+from creaseline.runtime.parallel import for_each
+from creaseline.runtime.sizing import spread
 from creaseline.sinks.counting import count_rows
 
 FORMATS = ("parquet", "csv")

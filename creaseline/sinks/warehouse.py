@@ -133,7 +133,7 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each published table."""
-        folders = {name: table.folders(f"{self.root}/{name}") for name, table in self.layouts.items()}
+        folders = {name: self.layouts[name].folders(f"{self.root}/{name}") for name in self}
         return count_rows(self.spark.read.format("parquet"), folders, depth=3)
 
     def register(self) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.runtime.filesystem import Folder
 from creaseline.sources import schemas
-from creaseline.sources.match_files import open_match_files
+from creaseline.sources.match_files import scan_match_files
 from creaseline.sources.policies import Policies
 
 # The base tables that earlier loads left behind, and the names under which they are stored.
@@ -54,7 +54,7 @@ class Dataset:
     @property
     def match_files(self) -> DataFrame:
         """The incoming files, one row each."""
-        return open_match_files(self.spark, self.match_files_path)
+        return scan_match_files(self.spark, self.match_files_path)
 
     @property
     def policies(self) -> Policies:

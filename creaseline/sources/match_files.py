@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.errors import ConfigurationError, NoMatchFilesError
 from creaseline.runtime.filesystem import Folder
-from creaseline.runtime.parallel import spread
+from creaseline.runtime.sizing import spread
 from creaseline.sources import schemas
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -52,25 +52,28 @@ def _scan_folder(spark: SparkSession, folder: Folder) -> DataFrame:
     return _as_match_files(binary_files).unionByName(_empty_files(binary_files))
 
 
-def open_match_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of match files, or its packed form. Fails if there is no ``.json`` file."""
+def scan_match_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read whatever is in a folder of match files, or in its packed form."""
     folder = Folder(spark, path)
     if not folder.exists():
         raise NoMatchFilesError(f"{path} does not exist.")
-    is_packed = _is_packed(folder.path)
-    if is_packed:
-        files = spark.read.schema(schemas.MATCH_FILES).parquet(folder.path)
-    else:
-        files = _scan_folder(spark, folder)
+    if _is_packed(folder.path):
+        return spread(spark.read.schema(schemas.MATCH_FILES).parquet(folder.path), "file_name")
+    return _scan_folder(spark, folder)
+
+
+def open_match_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``scan_match_files``, but fail if there is no ``.json`` file to build anything from."""
+    files = scan_match_files(spark, path)
     if files.where("endswith(file_name, '.json')").isEmpty():
         raise NoMatchFilesError(f"{path} holds no .json match file.")
-    return spread(files, "file_name") if is_packed else files
+    return files
 
 
 def follow_match_files(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the match files, or the packed parts, that land in a folder."""
+    """Stream the match files, or packed parts, that land in a folder. Empty files are skipped."""
     # By default a file stream drops files that are a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:

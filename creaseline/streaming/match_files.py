@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from creaseline.operators import flatten
 from creaseline.operators.batting import batter_scores
 from creaseline.plans.intake import QUARANTINE, take_in
-from creaseline.runtime.parallel import ActionPool, spread
+from creaseline.runtime.parallel import ActionPool
+from creaseline.runtime.sizing import spread
 from creaseline.sinks.warehouse import Bucketing, Release, Warehouse
 from creaseline.sources.policies import Policies
 from creaseline.streaming.upkeep import DEFAULT_BUCKETS, fold_into, keep_current

@@ -8,6 +8,8 @@ import pytest
 
 from creaseline.models import styles
 from creaseline.queries import analysis, ratings
+from creaseline.queries.analysis_sql import EXACT_DISTINCT_MATCHUPS, SCORES_AFTER_EACH_OVER
+from creaseline.queries.ratings_sql import BALLS_FACED
 from tests.builders import values
 from tests.duck import as_tuples, run_sql
 
@@ -15,14 +17,11 @@ both_folders = pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"]
 
 
 def true_profiles(data_dir) -> dict[str, np.ndarray]:
-    faced = run_sql(
-        data_dir,
-        """SELECT batter_id, list(runs_batter) FROM stored_deliveries
-        WHERE NOT is_super_over AND extra_wides <= 0 GROUP BY ALL HAVING count(*) >= 100""",
-    )
+    by_batter = f"SELECT batter_id, list(runs_batter) FROM ({BALLS_FACED}) GROUP BY ALL"
     return {
         player: np.bincount(np.digitize(runs, [1, 2, 4, 6]), minlength=5) / len(runs)
-        for player, runs in as_tuples(faced)
+        for player, runs in as_tuples(run_sql(data_dir, by_batter))
+        if len(runs) >= 100
     }
 
 
@@ -88,13 +87,7 @@ def test_styles_are_tight_clusters_around_their_own_means(spark, sample_dir):
 
 @both_folders
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        """SELECT if(grouping(season), 'all', 'season'), coalesce(season, '*'), count(*),
-            count(DISTINCT batter_id), count(DISTINCT (batter_id, bowler_id))
-        FROM stored_deliveries JOIN stored_matches USING (match_id)
-        WHERE NOT is_super_over GROUP BY ROLLUP (season)""",
-    )
+    exact = run_sql(data_dir, EXACT_DISTINCT_MATCHUPS)
     found = values(analysis.approx_distinct_matchups(spark, data_dir))
     for estimate, truth in zip(found, sorted(as_tuples(exact)), strict=True):
         assert estimate[:3] == truth[:3]
@@ -103,15 +96,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 @both_folders
 def test_par_scores_are_real_scores_of_the_right_rank(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        """SELECT venue_id, over_no, list(score::BIGINT) FROM (
-            SELECT venue_id, over_no,
-                sum(sum(runs_total)) OVER (PARTITION BY match_id ORDER BY over_no) AS score
-            FROM stored_deliveries JOIN stored_matches USING (match_id)
-            WHERE NOT is_super_over AND innings_no = 1 GROUP BY match_id, venue_id, over_no)
-        GROUP BY ALL""",
-    )
+    exact = run_sql(data_dir, SCORES_AFTER_EACH_OVER)
     found = values(analysis.approx_par_scores(spark, data_dir))
     for row, (venue, over, scores) in zip(found, sorted(as_tuples(exact)), strict=True):
         assert row[:3] == (venue, over, len(scores))

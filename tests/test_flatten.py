@@ -23,7 +23,8 @@ def test_a_delivery_shows_its_first_wicket_entry_and_the_other_tables_show_all(m
     entries = [wicket("retired hurt", out="Bo"), wicket("caught", "S. Ub", "", "S. Ub")]
     over = [ball(0, *entries), ball(0, wicket("caught and bowled", out="")), ball(1)]
     documents = make.documents(document(turn(over)))
-    assert values(flatten.deliveries(documents), "delivery_seq", "is_wicket", "is_bowler_wicket") == [
+    deliveries, fielding = flatten.deliveries(documents), flatten.fielding_events(documents)
+    assert values(deliveries, "delivery_seq", "is_wicket", "is_bowler_wicket") == [
         (1, True, False),
         (2, True, True),
         (3, False, False),
@@ -33,7 +34,7 @@ def test_a_delivery_shows_its_first_wicket_entry_and_the_other_tables_show_all(m
         ("caught and bowled", None, "zed"),
         ("retired hurt", "bo", None),
     ]
-    assert values(flatten.fielding_events(documents), "fielder_id", "fielding_team", "is_catch") == [
+    assert values(fielding, "fielder_id", "fielding_team", "is_catch") == [
         ("x_S_Ub", "yak", True),
         ("x_S_Ub", "yak", True),
     ]
@@ -76,8 +77,10 @@ def test_dimensions_merge_spellings_but_not_season_labels(make):
         document(season=2009, teams=["Yaks", "Old Owls"]),
     )
     matches = flatten.matches(documents)
-    assert values(dimensions.seasons(matches)) == [("2009", 2009, 1), ("2018/19", 2019, 1)] + [
-        ("2019", 2019, 2)
+    assert values(dimensions.seasons(matches)) == [
+        ("2009", 2009, 1),
+        ("2018/19", 2019, 1),
+        ("2019", 2019, 2),
     ]
     assert values(dimensions.venues(matches, make.policies.venues)) == [("dell", "The Dell", "Ay")]
     teams = dimensions.teams(matches, make.policies.teams)

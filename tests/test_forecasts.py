@@ -5,37 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from creaseline.models import awards, forecasts
+from creaseline.queries.ratings_sql import CHASE_OVERS, FIRST_INNINGS, TOP_SCORERS
 from creaseline.sources.dataset import Dataset
 from tests.builders import values
 from tests.duck import as_tuples, run_sql
 
-CHASES = """
-SELECT match_date < '2020', match_id, over_no,
-    (target_runs - sum(sum(runs_total)) OVER (PARTITION BY match_id ORDER BY over_no))::BIGINT,
-    winner = i.batting_team
-FROM stored_innings i
-JOIN stored_matches USING (match_id) JOIN stored_deliveries d USING (match_id, innings_no)
-WHERE innings_no = 2 AND NOT i.is_super_over AND NOT d.is_super_over
-    AND winner IS NOT NULL AND target_runs IS NOT NULL
-GROUP BY match_date, match_id, over_no, target_runs, winner, i.batting_team
-"""
-
-FIRST_INNINGS = """
-SELECT match_date < '2020', match_id, (sum(runs_total) FILTER (over_no < 10))::BIGINT, total_runs
-FROM stored_innings i
-JOIN stored_matches USING (match_id) JOIN stored_deliveries d USING (match_id, innings_no)
-WHERE innings_no = 1 AND NOT i.is_super_over AND NOT d.is_super_over
-    AND (legal_balls >= 120 OR wickets >= 10)
-GROUP BY ALL HAVING min(over_no) < 10 AND max(over_no) >= 10
-"""
-
-TOP_SCORERS = """
-SELECT match_date < '2020', match_id, player_of_match, first(batter_id ORDER BY runs DESC, batter_id)
-FROM (SELECT match_id, batter_id, sum(runs_batter) AS runs FROM stored_deliveries
-      WHERE NOT is_super_over GROUP BY ALL)
-JOIN stored_matches USING (match_id) GROUP BY ALL
-"""
-
 
 def earlier_and_later(data_dir, sql) -> tuple[list, list]:
     rows = as_tuples(run_sql(data_dir, sql))
@@ -70,7 +44,7 @@ def forecast(model, data: Dataset, **replaced) -> list[tuple]:
 
 
 def test_chase_model_beats_the_base_rate_without_seeing_results_or_later_overs(sample):
-    earlier, later = earlier_and_later(sample.folder, CHASES)
+    earlier, later = earlier_and_later(sample.folder, CHASE_OVERS)
     found = forecast(forecasts.chase_win_probability, sample)
     assert [row[:-1] for row in found] == later
     base_rate = np.mean(list({match: won for match, *_, won in earlier}.values()))
@@ -125,7 +99,7 @@ def test_award_model_beats_naming_the_top_scorer_without_seeing_later_awards(sam
 
 def test_models_give_sane_answers_for_dirty_matches(awkward):
     chances = forecast(forecasts.chase_win_probability, awkward)
-    assert [row[:-1] for row in chances] == earlier_and_later(awkward.folder, CHASES)[1]
+    assert [row[:-1] for row in chances] == earlier_and_later(awkward.folder, CHASE_OVERS)[1]
     assert all(0 <= row[-1] <= 1 for row in chances)
 
     totals = forecast(forecasts.projected_total, awkward)

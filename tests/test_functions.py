@@ -37,7 +37,10 @@ def test_ball_sets_are_exact_at_the_edges_of_their_blocks(spark):
     answers = (
         sets.selectExpr("*", "explode(sequence(-70L, 130L)) AS seq")
         .groupBy("seq")
-        .agg(F.bool_or(F.expr(ball_sets.holds("seq"))), F.sum(F.expr(ball_sets.count_before("seq"))))
+        .agg(
+            F.bool_or(F.expr(ball_sets.holds("seq"))),
+            F.sum(F.expr(ball_sets.count_before("seq"))),
+        )
     )
     assert values(answers) == [
         (seq, seq in members, sum(member < seq for member in members)) for seq in range(-70, 131)

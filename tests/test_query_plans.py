@@ -17,7 +17,10 @@ def plan_of(frame) -> str:
 @pytest.fixture
 def nothing_is_small(spark):
     """Plan as for an archive in which no table can be broadcast."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 999,
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -44,7 +47,9 @@ def test_a_leaderboard_reads_only_its_columns_and_never_sorts_everything(
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_flattening_parses_each_sound_body_once_and_shuffles_no_document(spark, sample_dir):
+def test_flattening_parses_each_sound_body_once_and_shuffles_no_document(
+    spark, sample_dir, nothing_is_small
+):
     plan = plan_of(ingest.ingest_deliveries(spark, sample_dir))
     parses = [line for line in plan.splitlines() if "from_json" in line]
     assert [re.search(r"Generate \w+", line).group() for line in parses] == [

@@ -15,13 +15,7 @@ both_folders = pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"]
 
 @both_folders
 def test_adjusted_ratings_are_the_ridge_solution(spark, data_dir):
-    balls = as_tuples(
-        run_sql(
-            data_dir,
-            """SELECT batter_id, bowler_id, runs_batter FROM stored_deliveries
-            WHERE NOT is_super_over AND extra_wides <= 0""",
-        )
-    )
+    balls = as_tuples(run_sql(data_dir, ratings_sql.BALLS_FACED))
     people = sorted({(b[0], "batter") for b in balls} | {(b[1], "bowler") for b in balls})
     index = {person: number for number, person in enumerate(people)}
     mean = np.mean([runs for *_, runs in balls])
@@ -39,13 +33,7 @@ def test_adjusted_ratings_are_the_ridge_solution(spark, data_dir):
 
 @both_folders
 def test_network_rank_is_pagerank(spark, data_dir):
-    links = as_tuples(
-        run_sql(
-            data_dir,
-            """SELECT DISTINCT player_out_id, bowler_id, match_id, innings_no, delivery_seq
-            FROM stored_dismissals WHERE NOT is_super_over AND player_out_id <> bowler_id""",
-        )
-    )
+    links = as_tuples(run_sql(data_dir, ratings_sql.DISMISSAL_LINKS))
     players = sorted({player for link in links for player in link[:2]})
     size = len(players)
     taken = np.zeros((size, size))
@@ -78,15 +66,7 @@ def test_solver_refuses_to_return_an_unfinished_answer(spark, monkeypatch):
 
 @both_folders
 def test_team_strengths_balance_expected_and_actual_wins(spark, data_dir):
-    games = as_tuples(
-        run_sql(
-            data_dir,
-            """SELECT coalesce(winner, eliminator_winner) AS victor, team1, team2
-            FROM stored_matches
-            WHERE team1 <> team2 AND victor IN (team1, team2)
-                AND list_has_all((SELECT list(franchise_id) FROM team_policy), [team1, team2])""",
-        )
-    )
+    games = as_tuples(run_sql(data_dir, ratings_sql.DECIDED_GAMES))
     found = values(ratings.team_strength(spark, data_dir))
     strength = {team: value for team, _, _, value in found}
     assert set(strength) == {team for game in games for team in game}

@@ -174,8 +174,8 @@ def test_suggestions_place_misspellings_by_letters_and_rebrands_by_squads(make):
         document(teams=["Gnus", "Electrik Eels"], venue="the moor ", players={"Gnus": ["Ed"]}),
         document(venue="?"),
     ]
-    documents = parsing.readable_documents(make.files({f"{n}.json": b for n, b in enumerate(bodies)}))
-    found = suggestions.suggest_policy_entries(documents, make.policies)
+    files = make.files({f"{number}.json": body for number, body in enumerate(bodies)})
+    found = suggestions.suggest_policy_entries(parsing.readable_documents(files), make.policies)
     assert values(found, "raw_name", "verdict", "suggested_id", "evidence") == [
         ("?", "new", None, None),
         ("EELS, Electric", "known", "eel", "spelling"),

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from creaseline.errors import ConfigurationError, IncompleteExportError
 from creaseline.runtime import scratch
@@ -15,9 +16,7 @@ BY_ID = Bucketing("id", 8)
 
 
 def ids(spark, *hundreds: int):
-    return spark.sql(f"SELECT string(100 * n) AS id FROM explode(array{(0, *hundreds)}) t(n)").where(
-        "id != '0'"
-    )
+    return spark.range(10).where(F.col("id").isin(*hundreds)).selectExpr("string(100 * id) AS id")
 
 
 def test_tables_appear_together_or_not_at_all(spark, tmp_path):
@@ -57,12 +56,14 @@ def test_a_rewrite_refuses_rows_of_other_buckets(spark, tmp_path):
 
 def test_exports_keep_every_value_in_both_formats(spark, make, tmp_path):
     # The texts are made up to be hard for CSV.
-    texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "a\nb", "a\r\nb\r", "\\", "#", "null", "é\t🏏"]
+    texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "a\nb", "a\r\nb\r", "\\"]
+    texts += ["#", "null", "é\t🏏"]
     claims = make("record_claims", *({"claim_id": n, "board": t} for n, t in enumerate(texts)))
+    event = {"extras": {"wides": 1}, "bowled_at": NOON.replace(microsecond=7)}
     tables = {
         "claims": claims.select("board", "claim_id", "holder"),
         "players": make("players", {"player_id": "1", "aliases": texts}, {"player_id": "2"}),
-        "feed": make("ball_feed", {"extras": {"wides": 1}, "bowled_at": NOON.replace(microsecond=7)}),
+        "feed": make("ball_feed", event),
         "none": make("innings"),
     }
     exports.export_tables(tables, str(tmp_path))

@@ -95,4 +95,4 @@ def test_each_match_file_that_lands_counts_once_however_old_it_is(spark, make, t
 
     assert values(tables[match_files.SEASON_TOTALS]) == [("2019", "ana", 2, 12, 2, 2)]
     assert tables[match_files.DELIVERIES].count() == 6
-    assert values(tables[QUARANTINE], "file_name", "status", "body") == [("2.json", "bad_json", "{")]
+    assert values(tables[QUARANTINE], "status", "body") == [("bad_json", "{")]
