@@ -23,14 +23,14 @@ def season_year(season: Column | str = "season") -> Column:
     )
 
 
-def fallback_id(name: Column | str) -> Column:
-    """The stable id of someone whom a registry lacks: 'A. B Cee' gives 'x_A_B_Cee'."""
-    return F.concat(F.lit(FALLBACK_PREFIX), F.translate(name, " .", "_"))
+def fallback_id(name: str) -> str:
+    """SQL for the stable id of someone whom a registry lacks: 'A. B Cee' gives 'x_A_B_Cee'."""
+    return f"concat('{FALLBACK_PREFIX}', translate({name}, ' .', '_'))"
 
 
-def player_id(name: Column | str, registry: Column | str = "registry") -> Column:
-    """A name's id in its own match's registry, else its fallback id; null for a null name."""
-    return F.coalesce(F.try_element_at(registry, name), fallback_id(name))
+def player_id(name: str, registry: str = "registry") -> str:
+    """SQL for a name's id in its own match's registry, else its fallback id; null for null."""
+    return f"coalesce({registry}[{name}], {fallback_id(name)})"
 
 
 def bowling_figures(wickets: str, runs: str) -> Column:

@@ -12,8 +12,9 @@ from creaseline.functions.documents import all_wickets
 from creaseline.functions.labels import player_id
 
 MATCH_DATE = f"coalesce(get(info.dates, 0), '{rules.UNDATED}')"
-EXTRA_KINDS = ("wides", "noballs", "byes", "legbyes", "penalty")
 
+_ROLES = ("batter", "bowler", "non_striker")
+_EXTRAS = ("wides", "noballs", "byes", "legbyes", "penalty")
 _INNINGS_COLUMNS = ("match_id", "innings_no", "is_super_over", "batting_team", "bowling_team")
 
 
@@ -24,8 +25,8 @@ def _franchise(team_name: str) -> str:
 
 def matches(documents: DataFrame) -> DataFrame:
     """One row per match with its sides, ground, toss, outcome and award."""
-    award = player_id(F.expr("get(info.player_of_match, 0)"), "info.registry.people")
-    return documents.withColumn("player_of_match", award).selectExpr(
+    award = player_id("get(info.player_of_match, 0)", "info.registry.people")
+    return documents.selectExpr(
         "match_id",
         "info.season",
         "season_year",
@@ -46,7 +47,7 @@ def matches(documents: DataFrame) -> DataFrame:
         f"{_franchise('info.outcome.eliminator')} AS eliminator_winner",
         "info.outcome.by.runs AS win_by_runs",
         "info.outcome.by.wickets AS win_by_wickets",
-        "player_of_match",
+        f"{award} AS player_of_match",
         "info.event.name AS event_name",
         "info.event.match_number",
         "info.event.stage",
@@ -67,7 +68,8 @@ def appearances(documents: DataFrame) -> DataFrame:
             "squad",
         )
         .selectExpr("*", "explode(squad) AS name")
-        .select("match_id", player_id("name").alias("player_id"), "team", "season", "season_year")
+        .withColumn("player_id", F.expr(player_id("name")))
+        .select("match_id", "player_id", "team", "season", "season_year")
     )
 
 
@@ -126,9 +128,15 @@ def innings(documents: DataFrame) -> DataFrame:
     )
 
 
+def _id_in_over(role: str) -> str:
+    """An over's people rarely change, so search the registry only if its first ball lacks them."""
+    order = sorted(_ROLES, key=lambda other: other != role)
+    known = " ".join(f"WHEN opening.{other} THEN opening_{other}" for other in order)
+    return f"CASE ball.{role} {known} ELSE {player_id(f'ball.{role}')} END"
+
+
 def balls(documents: DataFrame) -> DataFrame:
     """One numbered row per delivery as it was recorded, its wicket entries still nested."""
-    roles = ("batter", "bowler", "non_striker")
     return (
         innings_context(documents)
         .selectExpr(
@@ -137,16 +145,17 @@ def balls(documents: DataFrame) -> DataFrame:
                 array_append(starts, element_at(starts, -1) + size(o.deliveries))) AS starts""",
         )
         .selectExpr("*", "posexplode(overs) AS (over_index, entry)")
+        .selectExpr("*", "get(entry.deliveries, 0) AS opening")
+        .selectExpr("*", *(f"{player_id(f'opening.{role}')} AS opening_{role}" for role in _ROLES))
         .selectExpr("*", "posexplode(entry.deliveries) AS (ball_index, ball)")
-        .withColumns({f"{role}_id": player_id(f"ball.{role}") for role in roles})
         .selectExpr(
             *_INNINGS_COLUMNS,
             "starts[over_index] + ball_index + 1 AS delivery_seq",
             "entry.over AS over_no",
             "ball_index + 1L AS ball_in_over",
-            *(f"{role}_id" for role in roles),
+            *(f"{_id_in_over(role)} AS {role}_id" for role in _ROLES),
             *(f"ball.runs.{part} AS runs_{part}" for part in ("batter", "extras", "total")),
-            *(f"coalesce(ball.extras.{kind}, 0) AS extra_{kind}" for kind in EXTRA_KINDS),
+            *(f"coalesce(ball.extras.{kind}, 0) AS extra_{kind}" for kind in _EXTRAS),
             "ball.wickets",
             "registry",
         )
@@ -182,19 +191,14 @@ def dismissals(documents: DataFrame) -> DataFrame:
     """One row per wicket entry, retirements included. Only a credited bowler is named."""
     return (
         _wicket_entries(documents)
-        .withColumns(
-            {
-                "player_out_id": player_id(F.expr("nullif(player_out, '')")),
-                "bowler_credited": rules.credits_bowler(F.col("kind")),
-            }
-        )
+        .withColumn("bowler_credited", rules.credits_bowler(F.col("kind")))
         .selectExpr(
             "match_id",
             "innings_no",
             "is_super_over",
             "over_no",
             "delivery_seq",
-            "player_out_id",
+            f"if(player_out = '', NULL, {player_id('player_out')}) AS player_out_id",
             "kind",
             "if(bowler_credited, bowler_id, NULL) AS bowler_id",
             "bowler_credited",
@@ -214,7 +218,7 @@ def fielding_events(documents: DataFrame) -> DataFrame:
             "match_id",
             "innings_no",
             "is_super_over",
-            player_id("fielder").alias("fielder_id"),
+            F.expr(player_id("fielder")).alias("fielder_id"),
             F.col("bowling_team").alias("fielding_team"),
             "kind",
             rules.is_catch().alias("is_catch"),

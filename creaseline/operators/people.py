@@ -41,12 +41,12 @@ def mentions_by_match(documents: DataFrame) -> DataFrame:
         .where("name IS NOT NULL")
         .groupBy("match_id", "match_date", "name", F.expr("registry[name] AS registered_id"))
         .agg(F.count("*").alias("mentions"))
-        .select(
+        .selectExpr(
             "match_id",
             "match_date",
             "name",
-            F.coalesce("registered_id", fallback_id("name")).alias("player_id"),
-            F.isnull("registered_id").alias("is_fallback"),
+            f"coalesce(registered_id, {fallback_id('name')}) AS player_id",
+            "registered_id IS NULL AS is_fallback",
             "mentions",
         )
     )
@@ -149,10 +149,10 @@ def link_fallback_players(register: DataFrame) -> DataFrame:
     A link is proposed only if there is exactly one candidate, so namesakes are never merged.
     """
     is_fallback = F.col("player_id").startswith(FALLBACK_PREFIX)
-    would_be = F.array_distinct(F.transform(F.expr(_SPELLINGS), fallback_id))
+    would_be = f"array_distinct(transform({_SPELLINGS}, name -> {fallback_id('name')}))"
     candidates = (
         register.where(~is_fallback)
-        .select("player_id", F.explode(would_be).alias("fallback_id"))
+        .selectExpr("player_id", f"explode({would_be}) AS fallback_id")
         .groupBy("fallback_id")
         .agg(F.count("*").alias("candidates"), F.min("player_id").alias("player_id"))
     )

@@ -66,9 +66,10 @@ def _squad_scores(documents: DataFrame, team_policy: DataFrame) -> DataFrame:
     This finds a rebrand whose new name looks nothing like the old one.
     """
     squads = (
-        documents.selectExpr("info", "explode(info.players) AS (raw_name, squad)")
-        .selectExpr("info", "raw_name", "explode(squad) AS name")
-        .select("raw_name", "info.season", player_id("name", "info.registry.people").alias("id"))
+        documents.selectExpr("info.season", "info.registry.people AS registry", "info.players")
+        .selectExpr("*", "explode(players) AS (raw_name, squad)")
+        .selectExpr("*", "explode(squad) AS name")
+        .selectExpr("raw_name", "season", f"{player_id('name')} AS id")
         .distinct()
     )
     squads = with_policy_entry(squads, F.col("raw_name"), team_policy, "team")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.operators import flatten
 from creaseline.operators.batting import batter_scores
-from creaseline.plans.intake import QUARANTINE, take_in
+from creaseline.plans.intake import QUARANTINE, Intake, screen_for_intake
 from creaseline.runtime.parallel import ActionPool
 from creaseline.runtime.sizing import spread
 from creaseline.sinks.warehouse import Bucketing, Release, Warehouse
@@ -19,6 +19,8 @@ from creaseline.streaming.upkeep import DEFAULT_BUCKETS, fold_into, keep_current
 
 DELIVERIES = "deliveries"
 SEASON_TOTALS = "season_totals"
+# Each batch is staged here, over an earlier one, so that an endless stream piles up no scratch.
+LATEST_FILES = "latest_files"
 
 _SCORED = ("runs", "balls", "sixes")
 
@@ -50,7 +52,8 @@ def start(
     by_player = Bucketing("player_id", buckets)
 
     def update(batch: DataFrame, release: Release) -> None:
-        intake = take_in(spread(batch, "file_name"), policies)
+        screened = screen_for_intake(spread(batch, "file_name"), policies)
+        intake = Intake(release.write(LATEST_FILES, screened))
         with ActionPool(warehouse.spark) as pool:
             quarantined = pool.submit(release.append, QUARANTINE, intake.rejects)
             deliveries = release.append(DELIVERIES, flatten.deliveries(intake.documents))

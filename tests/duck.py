@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -33,8 +32,7 @@ def _agree(found, expected) -> bool:
     return type(found) is type(expected) and found == expected
 
 
-def assert_same_rows(frame: DataFrame, expected: pa.Table) -> None:
-    found = frame.toArrow()
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     assert found.column_names == expected.column_names
     for found_row, expected_row in zip(_in_order(found), _in_order(expected)):
         assert all(map(_agree, found_row, expected_row)), f"{found_row} != {expected_row}"

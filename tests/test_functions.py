@@ -18,7 +18,8 @@ def test_a_season_is_known_by_its_later_year(spark):
 
 def test_fallback_ids_drop_dots_and_replace_spaces(spark):
     ids = {"A. B Cee": "x_A_B_Cee", " Zoë\t": "x__Zoë\t", "\U0001f3cf.": "x_\U0001f3cf", "": "x_"}
-    assert evaluate(spark, *(labels.fallback_id(F.lit(name)) for name in ids)) == list(ids.values())
+    names = spark.range(1).select(F.explode(F.lit(list(ids))).alias("name"))
+    assert dict(values(names.selectExpr("name", labels.fallback_id("name")))) == ids
 
 
 def test_ratios_are_rounded_as_doubles_with_halves_away_from_zero(spark):

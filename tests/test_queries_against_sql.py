@@ -2,9 +2,13 @@
 
 from importlib import import_module
 
+import pyarrow.parquet as pq
 import pytest
 
 from creaseline.queries.catalogue import all_queries
+from creaseline.queries.validation import LEAGUE
+from creaseline.runtime.parallel import ActionPool
+from tests.builders import write_folder
 from tests.duck import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -14,16 +18,48 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """Start the selected comparisons side by side, since a small query leaves most cores idle."""
+
+    def both_results(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, SQL[name])
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if "running" in item.fixturenames
+    ]
+    pool = ActionPool(spark, actions=5)
+    yield {
+        (name, folder): pool.submit(both_results, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "barren_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
-def test_query_gives_the_rows_of_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(data_dir, SQL[name])
+def test_query_gives_the_rows_of_its_sql(running, name, folder):
+    found, expected = running[name, folder].result()
     assert len(expected) > 0 or folder == "barren_dir"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name]])
 def test_models_and_estimates_cope_with_no_data(spark, barren_dir, name):
     expected = [("all", "*", 0, 0, 0)] if name == "approx_distinct_matchups" else []
     assert [tuple(row) for row in QUERIES[name](spark, barren_dir).collect()] == expected
+
+
+def test_the_gate_opens_for_sound_tables(spark, sample_dir, tmp_path):
+    tables = {
+        "team_policy": pq.read_table(f"{sample_dir}/team_policy.parquet").to_pylist(),
+        "stored_matches": [{"team1": LEAGUE.rebranded_franchise}],
+        "stored_deliveries": [{}],
+        "stored_players": [{"player_id": "ana"}],
+    }
+    data_dir = write_folder(tmp_path, tables)
+    found = QUERIES["gated_export"](spark, data_dir).toArrow()
+    assert found["exported_rows"] == found["row_count"]
+    assert_same_rows(found, run_sql(data_dir, SQL["gated_export"]))

@@ -101,7 +101,7 @@ def test_elo_peak_is_taken_after_a_match_so_it_can_be_below_the_start(make):
 
 def test_elo_is_unchanged_when_competitions_are_cut_into_legs(spark, sample_dir):
     in_legs = elo.competition_elo(Dataset(spark, sample_dir).matches, leg_size=50)
-    assert_same_rows(in_legs, run_sql(sample_dir, ratings_sql.COMPETITION_ELO))
+    assert_same_rows(in_legs.toArrow(), run_sql(sample_dir, ratings_sql.COMPETITION_ELO))
 
 
 def test_teammate_groups_follow_a_long_chain_and_a_huge_squad(make):

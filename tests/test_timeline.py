@@ -23,7 +23,8 @@ INPUTS = {
 def test_short_eras_give_the_same_history(spark, data_dir, era_size, history):
     data = Dataset(spark, data_dir)
     found = history(*(getattr(data, name) for name in INPUTS[history]), era_size=era_size)
-    assert_same_rows(found, run_sql(data_dir, getattr(analysis_sql, history.__name__.upper())))
+    expected = run_sql(data_dir, getattr(analysis_sql, history.__name__.upper()))
+    assert_same_rows(found.toArrow(), expected)
 
 
 def test_even_a_single_crowded_date_is_split_into_ordered_eras(spark):
