@@ -74,7 +74,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a warehouse's tables as Parquet and CSV if all checks pass."""
     warehouse = Warehouse.open(spark, args.warehouse)
     tables = {name: warehouse[name] for name in BASE_TABLES | STAT_TABLES if name in warehouse}
-    _report(rebuild.export_if_valid(warehouse, _thresholds(args), tables, args.output))
+    validation = validate(warehouse, _thresholds(args))
+    rebuild.export_if_valid(validation, tables, args.output)
+    _report(validation)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions import rules
+from creaseline.operators.hot_groups import with_summary
 from creaseline.operators.timeline import MATCH_ORDER, in_eras
 from creaseline.runtime.scratch import materialize
 
@@ -71,15 +72,20 @@ def competition_elo(matches: DataFrame, leg_size: int = MATCHES_PER_LEG) -> Data
     )
     games = in_eras(games, leg_size, first_by=["event_name"])
     spans = games.groupBy("event_name").agg(
-        F.min("era").alias("first_era"), F.expr("max(era) - min(era) AS last_leg")
+        F.count("*").alias("games"),
+        F.min("era").alias("first_era"),
+        F.expr("max(era) - min(era) AS last_leg"),
     )
     final_leg = spans.agg(F.max("last_leg")).first()[0] or 0
     carried = matches.sparkSession.createDataFrame([], _RATINGS).limit(0)
     if final_leg == 0:
         return _play_leg(games, carried)
 
-    games = games.join(spans, "event_name").selectExpr(*games.columns, "era - first_era AS leg")
-    games, spans = materialize(games, "legs"), materialize(spans, "spans")
+    spans = materialize(spans, "spans")
+    games = with_summary(games, spans, ["event_name"], size="games", salt_by="match_id")
+    # Stored in order of leg, so that each leg's scan can skip the files of the others.
+    games = games.withColumn("leg", F.expr("era - first_era")).repartitionByRange("leg", "era")
+    games = materialize(games, "legs")
     finished = []
     for leg in range(final_leg + 1):
         ratings = materialize(_play_leg(games.where(f"leg = {leg}"), carried), "elo")

@@ -139,6 +139,6 @@ def batter_styles(profiles: DataFrame, styles: int = 6) -> DataFrame:
     centres = assigned.groupBy("style").agg(
         *(F.expr(f"avg(profile[{band}]) AS {name}") for band, name in enumerate(centre))
     )
-    return assigned.join(centres, "style").selectExpr(
+    return assigned.join(F.broadcast(centres), "style").selectExpr(
         "player_id", "balls", "style", f"{_distance_to(centre)} AS distance"
     )

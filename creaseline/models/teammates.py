@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.scratch import materialize
 
 
@@ -33,7 +34,8 @@ def _leaders(links: DataFrame, draw: int) -> DataFrame:
         .groupBy("player_id")
         .agg(_first_in_draw("candidate", draw).alias("leader"))
     )
-    return materialize(_followed(chosen, "leader", chosen), "leaders")
+    chosen = materialize(chosen, "leaders")
+    return _followed(chosen, "leader", chosen)
 
 
 def teammate_groups(appearances: DataFrame) -> DataFrame:
@@ -44,8 +46,11 @@ def teammate_groups(appearances: DataFrame) -> DataFrame:
     the number of passes is logarithmic however long a chain is, and each has less to do.
     """
     squad = ["match_id", "team"]
-    anchors = appearances.groupBy(*squad).agg(_first_in_draw("player_id", 0).alias("b"))
-    links = _distinct_links(appearances.join(anchors, squad).selectExpr("player_id AS a", "b"))
+    anchors = appearances.groupBy(*squad).agg(
+        _first_in_draw("player_id", 0).alias("b"), F.count("*").alias("entries")
+    )
+    stars = with_summary(appearances, anchors, squad, size="entries", salt_by="player_id")
+    links = _distinct_links(stars.selectExpr("player_id AS a", "b"))
     merges = []
     while not links.isEmpty():
         leaders = _leaders(links, draw=len(merges))
@@ -61,4 +66,5 @@ def teammate_groups(appearances: DataFrame) -> DataFrame:
     groups = members.groupBy("leader").agg(
         F.min("player_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "leader").drop("leader")
+    grouped = with_summary(members, groups, ["leader"], size="group_size", salt_by="player_id")
+    return grouped.drop("leader")

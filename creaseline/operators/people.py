@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.documents import all_balls, all_squad_names, all_wickets, joined
 from creaseline.functions.labels import FALLBACK_PREFIX, fallback_id
 from creaseline.operators.flatten import MATCH_DATE
+from creaseline.operators.hot_groups import with_summary
 
 _MENTIONS = joined(
     all_squad_names("info"),
@@ -126,15 +127,16 @@ def register_changes(register: DataFrame, arrivals: DataFrame) -> DataFrame:
     return with_tidy_aliases(changes).select(*register.columns, "action")
 
 
-def _by_spelling(register: DataFrame) -> DataFrame:
-    return register.selectExpr(f"explode({_SPELLINGS}) AS name", "player_id", "display_name")
-
-
 def find_players(register: DataFrame, names: DataFrame) -> DataFrame:
     """Look up every ``name`` by display name or alias. Namesakes give ``players_found`` above 1."""
-    found = _by_spelling(register).join(names.select("name").distinct(), "name", "left_semi")
-    counts = found.groupBy("name").agg(F.count("*").alias("players_found"))
-    return found.join(counts, "name").selectExpr(
+    spelt = register.selectExpr(f"explode({_SPELLINGS}) AS name", "player_id", "display_name")
+    sought = (
+        spelt.groupBy("name")
+        .agg(F.count("*").alias("players_found"))
+        .join(names.select("name").distinct(), "name", "left_semi")
+    )
+    found = with_summary(spelt, sought, ["name"], size="players_found", salt_by="player_id")
+    return found.selectExpr(
         "name",
         "player_id",
         "display_name",

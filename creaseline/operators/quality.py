@@ -12,6 +12,9 @@ from creaseline.errors import QualityError
 from creaseline.functions.rules import INNINGS_KEY
 from creaseline.operators import checks
 
+# The base tables that the checks read.
+CHECKED_TABLES = ("matches", "innings", "deliveries", "players", "teams")
+
 
 class Expectation(NamedTuple):
     """What a check's count must be: ``'above'`` or ``'exactly'`` a bound."""
@@ -134,6 +137,17 @@ class Validation:
 
     results: tuple[CheckResult, ...]
 
+    @classmethod
+    def of(cls, report: DataFrame, thresholds: Thresholds) -> "Validation":
+        """Fetch the nine rows of a ``quality_report`` that was made with these thresholds."""
+        found = {row.check_name: row for row in report.collect()}
+        return cls(
+            tuple(
+                CheckResult(name, found[name].observed, found[name].passed, expectation)
+                for name, expectation in thresholds.expectations().items()
+            )
+        )
+
     @property
     def failed(self) -> list[str]:
         """The names of the checks that failed, sorted."""
@@ -150,10 +164,4 @@ class Validation:
 
 def validate(tables: Mapping[str, DataFrame], thresholds: Thresholds) -> Validation:
     """Run the nine checks now."""
-    found = {row.check_name: row for row in quality_report(tables, thresholds).collect()}
-    return Validation(
-        tuple(
-            CheckResult(name, found[name].observed, found[name].passed, expectation)
-            for name, expectation in thresholds.expectations().items()
-        )
-    )
+    return Validation.of(quality_report(tables, thresholds), thresholds)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.operators.hot_groups import with_summary
 from creaseline.operators.identity import with_policy_entry
 from creaseline.operators.parsing import parse_files
 from creaseline.runtime.scratch import materialize
@@ -69,7 +70,7 @@ def duplicate_files(documents: DataFrame) -> DataFrame:
 
     A match is known by its first date, ground, pair of franchises, competition and number; a file
     without dates matches no other. The earliest file is kept. Bodies are compared by SHA-256, so
-    only a short digest is shuffled, and a group of copies is reduced to one row before the join.
+    only a short digest is shuffled.
     """
     fixtures = documents.where("get(info.dates, 0) IS NOT NULL").selectExpr(
         "match_id",
@@ -89,6 +90,7 @@ def duplicate_files(documents: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
-    return fixtures.join(groups, "fixture").selectExpr(
+    copies = with_summary(fixtures, groups, ["fixture"], size="copies", salt_by="match_id")
+    return copies.selectExpr(
         "match_id", "kept.match_id AS keep_match_id", "copies", "digest = kept.digest AS same_body"
     )

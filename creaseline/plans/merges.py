@@ -4,17 +4,20 @@ Each merge rewrites only the buckets that its files touch and is one release, so
 stops changes nothing, and one that is repeated gives the same rows again.
 """
 
-from functools import reduce
+from collections import ChainMap
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.errors import ConfigurationError
 from creaseline.operators import flatten, people
 from creaseline.operators.batting import batter_scores
 from creaseline.plans.intake import QUARANTINE, Intake
 from creaseline.plans.tables import MATCH_TABLES
-from creaseline.runtime.parallel import ActionPool
-from creaseline.runtime.scratch import materialize
+from creaseline.runtime.parallel import for_each
+from creaseline.sinks.upserts import Upsert
 from creaseline.sinks.warehouse import Bucketing, Release, Warehouse, buckets_for
 
 # What the latest merge did to each match and to each player that it touched.
@@ -27,64 +30,35 @@ BATTER_SCORES = "batter_scores"
 BALLS_PER_SCORE = 15
 
 
-class _Replacement:
-    """Replaces all rows of some ids in one table, reading only the buckets that can hold them."""
-
-    def __init__(self, warehouse: Warehouse, name: str, ids: DataFrame):
-        self._name = name
-        self._ids = ids
-        self._bucketing = warehouse.bucketing(name)
-        if self._bucketing:
-            self._buckets = self._bucketing.touched_by(ids)
-            self._nearby = warehouse.buckets_of(name, self._buckets)
-        else:
-            self._nearby = warehouse[name]
-
-    @property
-    def old_rows(self) -> DataFrame:
-        """The published rows that have one of the ids."""
-        return self._nearby.join(self._ids, self._ids.columns, "left_semi")
-
-    def apply(self, release: Release, new_rows: DataFrame) -> None:
-        """Write the table without the old rows and with the new ones."""
-        columns = self._nearby.columns
-        others = self._nearby.join(self._ids, self._ids.columns, "left_anti")
-        merged = others.selectExpr(*columns).union(new_rows.selectExpr(*columns))
-        if self._bucketing:
-            release.rewrite(self._name, merged, self._bucketing, self._buckets)
-        else:
-            release.write(self._name, merged)
-
-
-def _update_quarantine(intake: Intake, warehouse: Warehouse, release: Release) -> None:
+def _update_quarantine(intake: Intake, release: Release) -> None:
     """Add the new rejects. A file that came again takes the place of its earlier entry."""
-    if QUARANTINE in warehouse:
-        names = intake.screened.select("file_name")
-        _Replacement(warehouse, QUARANTINE, names).apply(release, intake.rejects)
+    if QUARANTINE in release.published:
+        Upsert(release, intake.screened.select("file_name")).replace(QUARANTINE, intake.rejects)
     else:
         release.write(QUARANTINE, intake.rejects)
 
 
-def _replace_matches(intake: Intake, warehouse: Warehouse, release: Release) -> None:
+def _replace_matches(intake: Intake, release: Release, adopt: Mapping[str, DataFrame]) -> None:
     documents = intake.documents
     ids = documents.select("match_id")
+    matches = Upsert(release, ids)
 
     def replace(name: str) -> DataFrame:
-        table = _Replacement(warehouse, name, ids)
-        table.apply(release, MATCH_TABLES[name].build(documents))
-        return table.old_rows.select("match_id")
+        matches.replace(name, MATCH_TABLES[name].build(documents), adopt.get(name))
+        return matches.old_rows(name, adopt.get(name)).select("match_id")
 
-    with ActionPool(warehouse.spark) as pool:
-        old_ids = reduce(DataFrame.union, pool.map(replace, MATCH_TABLES))
+    old_ids = reduce(DataFrame.union, for_each(ids.sparkSession, replace, MATCH_TABLES).values())
     replaced = old_ids.distinct().withColumn("action", F.lit("replaced"))
     changes = ids.join(replaced, "match_id", "left").fillna("inserted", ["action"])
     release.write(MATCH_CHANGES, changes)
 
 
-def _update_register(intake: Intake, warehouse: Warehouse, release: Release) -> None:
-    arrivals = people.players(intake.documents)
-    changes = release.write(PLAYER_CHANGES, people.register_changes(warehouse["players"], arrivals))
-    _Replacement(warehouse, "players", changes.select("player_id")).apply(release, changes)
+def _update_register(intake: Intake, release: Release, adopt: Mapping[str, DataFrame]) -> None:
+    register = ChainMap(release.published, adopt)["players"]
+    changes = people.register_changes(register, people.players(intake.documents))
+    changes = release.write(PLAYER_CHANGES, changes)
+    changed = Upsert(release, changes.select("player_id"))
+    changed.replace("players", changes, initial=people.with_tidy_aliases(register))
 
 
 def _innings_scores(deliveries: DataFrame) -> DataFrame:
@@ -110,40 +84,43 @@ def publish_batting_totals(deliveries: DataFrame, warehouse: Warehouse) -> None:
         release.write(BATTING_TOTALS, _career_totals(scores), Bucketing("player_id", buckets))
 
 
-def _refresh_batting_totals(intake: Intake, warehouse: Warehouse, release: Release) -> None:
+def _refresh_batting_totals(intake: Intake, release: Release) -> None:
     """Recount only the batters of the changed matches, from their scores and not from deliveries.
 
     Adding a difference would not do: a correction can take away a batter's highest score.
     """
     ids = intake.documents.select("match_id")
-    new_scores = materialize(_innings_scores(flatten.deliveries(intake.documents)), "scores")
-    scores = _Replacement(warehouse, BATTER_SCORES, ids)
-    with ActionPool(warehouse.spark) as pool:
-        scores_written = pool.submit(scores.apply, release, new_scores)
-        batters = scores.old_rows.unionByName(new_scores).select("player_id").distinct()
-        batters = materialize(batters, "batters")
-        unchanged = warehouse[BATTER_SCORES].join(ids, "match_id", "left_anti")
-        totals = _career_totals(unchanged.unionByName(new_scores))
-        recounted = totals.join(batters, "player_id", "left_semi")
-        _Replacement(warehouse, BATTING_TOTALS, batters).apply(release, recounted)
-        scores_written.result()
-
-
-def merge(intake: Intake, warehouse: Warehouse) -> None:
+    matches = Upsert(release, ids)
+    new_scores = _innings_scores(flatten.deliveries(intake.documents))
+    new_scores = matches.replace(BATTER_SCORES, new_scores)
+    affected = matches.old_rows(BATTER_SCORES).unionByName(new_scores)
+    batters = Upsert(release, affected.select("player_id"))
+    unchanged = release.published[BATTER_SCORES].join(ids, "match_id", "left_anti")
+    totals = _career_totals(unchanged.unionByName(new_scores))
+    batters.replace(BATTING_TOTALS, batters.among(totals))
+
+
+def merge(
+    intake: Intake, warehouse: Warehouse, adopt: Mapping[str, DataFrame] | None = None
+) -> None:
     """Merge screened files into whichever of these the warehouse holds.
 
     * The six match tables: a file's rows replace all rows with its match id, even where the file
       has fewer or none. A rejected correction leaves the stored match as it is.
     * The player register: new people are added and new spellings become aliases.
     * The batting totals: affected batters are updated, inserted or deleted.
+
+    ``adopt`` names match tables or a register kept elsewhere. If the warehouse lacks them, they
+    are copied in, with buckets, in the same pass that merges the files; later merges ignore them.
     """
+    adopt = adopt or {}
     steps = {
-        "matches": _replace_matches,
-        "players": _update_register,
+        "matches": partial(_replace_matches, adopt=adopt),
+        "players": partial(_update_register, adopt=adopt),
         BATTING_TOTALS: _refresh_batting_totals,
     }
-    due = [step for table, step in steps.items() if table in warehouse]
-    if not due:
-        raise ValueError(f"{warehouse.root} holds no tables to merge into.")
-    with warehouse.release() as release, ActionPool(warehouse.spark) as pool:
-        list(pool.map(lambda step: step(intake, warehouse, release), [*due, _update_quarantine]))
+    with warehouse.release() as release:
+        due = [step for table, step in steps.items() if table in warehouse or table in adopt]
+        if not due:
+            raise ConfigurationError(f"{warehouse.root} holds no tables to merge into.")
+        for_each(warehouse.spark, lambda step: step(intake, release), [*due, _update_quarantine])

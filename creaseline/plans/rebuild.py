@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.operators.quality import Thresholds, Validation, validate
+from creaseline.operators.quality import CHECKED_TABLES, Thresholds, Validation, quality_report
 from creaseline.plans.intake import QUARANTINE, take_in
 from creaseline.plans.tables import (
     BASE_TABLES,
@@ -24,6 +24,9 @@ from creaseline.sources.policies import Policies
 
 logger = logging.getLogger(__name__)
 
+# The warehouse table with the outcome of the latest rebuild's checks.
+QUALITY_REPORT = "rebuild_checks"
+
 
 def _log_progress(table: str) -> None:
     logger.info("Wrote %s", table)
@@ -99,27 +102,21 @@ def refresh_derived_tables(warehouse: Warehouse, policies: Policies) -> None:
     _register(tables)
 
 
-def export_if_valid(
-    base: Mapping[str, DataFrame],
-    thresholds: Thresholds,
-    tables: Mapping[str, DataFrame],
-    path: str,
-) -> Validation:
-    """Check the base tables, and export ``tables`` only if every check passes.
+def export_if_valid(validation: Validation, tables: Mapping[str, DataFrame], path: str) -> bool:
+    """Report every check, export the tables only if all passed, and say whether they did.
 
-    Nothing is written before the verdict, so a failure leaves an earlier export untouched.
+    After a failure nothing is written, so an earlier export stays as it is.
     """
-    validation = validate(base, thresholds)
     for result in validation.results:
         logger.log(logging.INFO if result.passed else logging.WARNING, "%s", result)
     if not validation.failed:
         export_tables(tables, path)
-    return validation
+    return not validation.failed
 
 
 @dataclass(frozen=True)
 class Rebuilt:
-    """What a rebuild left: 26 tables, the checks, and the export's place if there is one."""
+    """What a rebuild left: the tables, the checks, and the export's place if there is one."""
 
     warehouse: Warehouse
     validation: Validation
@@ -138,13 +135,18 @@ def rebuild(
 ) -> Rebuilt:
     """Build all 26 tables from a folder of match files, check them and export them.
 
-    The tables go to ``<output_path>/warehouse`` whatever the checks say, so that a failure can be
-    looked into. They go to ``<output_path>/export`` only if all nine pass.
+    The tables and the checks' report go to ``<output_path>/warehouse`` whatever it says, so that
+    a failure can be looked into. The tables go to ``<output_path>/export`` only if all nine pass.
     """
+
+    def check(*checked: DataFrame) -> DataFrame:
+        return quality_report(dict(zip(CHECKED_TABLES, checked)), thresholds)
+
     files = open_match_files(spark, input_path)
     warehouse = Warehouse(spark, f"{output_path}/warehouse")
-    recipes = BASE_TABLES | STAT_TABLES
+    recipes = BASE_TABLES | STAT_TABLES | {QUALITY_REPORT: Recipe(check, list(CHECKED_TABLES))}
     tables = load_tables(files, policies, warehouse, recipes, strict=strict, buckets=buckets)
+    validation = Validation.of(tables.pop(QUALITY_REPORT), thresholds)
     export_path = f"{output_path}/export"
-    validation = export_if_valid(tables, thresholds, tables, export_path)
-    return Rebuilt(warehouse, validation, None if validation.failed else export_path)
+    is_exported = export_if_valid(validation, tables, export_path)
+    return Rebuilt(warehouse, validation, export_path if is_exported else None)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.operators import inventory, people
+from creaseline.operators import inventory, quality
 from creaseline.plans import merges, rebuild
 from creaseline.plans.intake import take_in
 from creaseline.plans.restart_drill import rehearse_restart
@@ -16,7 +16,7 @@ from creaseline.queries.validation import LEAGUE
 from creaseline.runtime.parallel import for_each
 from creaseline.runtime.scratch import scratch_folder
 from creaseline.sinks import exports
-from creaseline.sinks.warehouse import Bucketing, Warehouse, buckets_for
+from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.dataset import Dataset
 
 # The restart drill first publishes the files that were modified before this moment.
@@ -27,18 +27,6 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def _adopt(spark: SparkSession, tables: Mapping[str, DataFrame], key: str) -> Warehouse:
-    """Copy stored tables into a warehouse, in buckets by ``key``, so they can be merged into."""
-    warehouse = _new_warehouse(spark)
-    with warehouse.release() as release:
-
-        def copy(name: str) -> None:
-            release.write(name, tables[name], Bucketing(key, buckets_for(tables[name].count())))
-
-        for_each(spark, copy, tables)
-    return warehouse
-
-
 def _size_report(
     spark: SparkSession, names: Collection[str], **counts: Mapping[str, int]
 ) -> DataFrame:
@@ -109,9 +97,10 @@ def gated_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored tables only if all nine checks pass, and say which failed."""
     data = Dataset(spark, data_dir)
     tables, path = data.stored_tables(), scratch_folder(spark, "export")
-    validation = rebuild.export_if_valid(data.base_tables(), LEAGUE.without_floors(), tables, path)
+    validation = quality.validate(data.base_tables(), LEAGUE.without_floors())
+    is_exported = rebuild.export_if_valid(validation, tables, path)
     sizes = dict(inventory.row_counts(tables).collect())
-    exported = {} if validation.failed else exports.count_export(spark, path, "parquet")
+    exported = exports.count_export(spark, path, "parquet") if is_exported else {}
     return _size_report(spark, tables, row_count=sizes, exported_rows=exported).select(
         "table_name",
         "row_count",
@@ -133,8 +122,8 @@ def upsert_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the match files into the six stored match tables, and show what each match holds."""
     data = Dataset(spark, data_dir)
     stored = {name: getattr(data, name) for name in MATCH_TABLES}
-    warehouse = _adopt(spark, stored, "match_id")
-    merges.merge(take_in(data.match_files, data.policies), warehouse)
+    warehouse = _new_warehouse(spark)
+    merges.merge(take_in(data.match_files, data.policies), warehouse, adopt=stored)
     return (
         warehouse[merges.MATCH_CHANGES]
         .join(inventory.contents_by_match(warehouse), "match_id", "right")
@@ -145,9 +134,9 @@ def upsert_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the people in the match files into the stored register, and show the result."""
     data = Dataset(spark, data_dir)
-    stored = {"players": people.with_tidy_aliases(data.players)}
-    warehouse = _adopt(spark, stored, "player_id")
-    merges.merge(take_in(data.match_files, data.policies), warehouse)
+    warehouse = _new_warehouse(spark)
+    intake = take_in(data.match_files, data.policies)
+    merges.merge(intake, warehouse, adopt={"players": data.players})
     actions = warehouse[merges.PLAYER_CHANGES].select("player_id", "action")
     return warehouse["players"].join(actions, "player_id", "left").fillna("kept", ["action"])
 

@@ -53,7 +53,7 @@ class Folder:
 
     def temporary_subfolder(self, label: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+        subfolder = self._fs.makeQualified(self._child(f"{label}-{uuid.uuid4().hex}"))
+        self._fs.mkdirs(subfolder)
+        self._fs.deleteOnExit(subfolder)
+        return subfolder.toString()

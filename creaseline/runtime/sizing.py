@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 BYTES_WORTH_A_TASK = 256 * 1024
 # On disk. Unpacked, a table of this size is still only some tens of megabytes.
 BROADCAST_BYTES = 4 * 1024 * 1024
+BROADCAST_IDS = 1_000_000
 
 
 def _planned_bytes(rows: DataFrame) -> int:
@@ -17,6 +18,14 @@ def is_small(rows: DataFrame) -> bool:
     return _planned_bytes(rows) <= BROADCAST_BYTES
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a column of ids for broadcast if it is small, counting it where the planner can't tell.
+
+    Spark would notice a small side too, but only after it has begun to shuffle the large one.
+    """
+    return ids.hint("broadcast") if is_small(ids) or ids.count() <= BROADCAST_IDS else ids
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Shuffle a scan over more tasks if it has work for them and would leave most cores idle.
 

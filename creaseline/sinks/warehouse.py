@@ -201,12 +201,11 @@ class Release:
         live = self._live_copies(name)
         return self._store(name, rows, None, kept=live, sole_part=max(live, default=-1) + 1)
 
-    def rewrite(
-        self, name: str, rows: DataFrame, bucketing: Bucketing, buckets: Collection[int]
-    ) -> DataFrame:
-        """Make ``rows`` the whole content of these buckets, creating the table if need be."""
-        if name in self.published and self.published.bucketing(name) != bucketing:
-            raise ValueError(f"{name} was not written with {bucketing}.")
+    def rewrite(self, name: str, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
+        """Make ``rows`` the whole content of these buckets of a published table."""
+        bucketing = self.published.bucketing(name)
+        if not bucketing:
+            raise ValueError(f"{name} is not a table with buckets.")
         kept = {part: copy for part, copy in self._live_copies(name).items() if part not in buckets}
         return self._store(name, rows, bucketing, kept)
 

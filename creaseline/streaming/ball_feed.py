@@ -2,7 +2,7 @@
 
 No event may be dropped for lateness, so there can be no watermark, and Spark's state store would
 grow for ever. The state is a bucketed table of the distinct events instead. A batch rewrites only
-the buckets of the matches it mentions, and each view is brought up to date from those buckets.
+the buckets of the matches it mentions, and each view recounts only those matches.
 """
 
 from collections.abc import Callable, Iterable
@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.operators import live
 from creaseline.runtime.parallel import for_each
-from creaseline.sinks.warehouse import Bucketing, Release, Warehouse
+from creaseline.sinks.upserts import Upsert
+from creaseline.sinks.warehouse import Release, Warehouse
 from creaseline.streaming.upkeep import DEFAULT_BUCKETS, Folded, fold_into, keep_current
 
 EVENTS = "feed_events"
@@ -24,44 +25,46 @@ PASSAGES = "play_sessions"
 HEALTH = "feed_health"
 
 # A view brings one table up to date, given what a batch did to the events table.
-View = Callable[[Folded, Release], None]
+View = Callable[[Folded], None]
 
 
 def _taken_back(tallies: DataFrame, *keep: str) -> DataFrame:
     return tallies.withColumns({name: F.negative(name) for name in tallies.drop(*keep).columns})
 
 
-def current_balls(events: Folded, release: Release) -> None:
+def current_balls(events: Folded) -> None:
     """View: the latest version of every ball."""
-    release.rewrite(BALLS, live.current_balls(events.after), events.bucketing, events.buckets)
+    events.upsert.replace(BALLS, live.current_balls(events.after))
 
 
-def play_sessions(events: Folded, release: Release) -> None:
+def play_sessions(events: Folded) -> None:
     """View: passages of play, open ones included. A late event can join two into one."""
-    release.rewrite(PASSAGES, live.passages(events.after), events.bucketing, events.buckets)
+    events.upsert.replace(PASSAGES, live.passages(events.after))
 
 
 def live_scores(teams: DataFrame) -> View:
     """View: the scoreboard of every innings, with names from the team policy."""
 
-    def update(events: Folded, release: Release) -> None:
-        scores = live.scoreboard(events.after, teams)
-        release.rewrite(SCORES, scores, events.bucketing, events.buckets)
+    def update(events: Folded) -> None:
+        events.upsert.replace(SCORES, live.scoreboard(events.after, teams))
 
     return update
 
 
-def bowling_figures(events: Folded, release: Release) -> None:
-    """View: each bowler's figures. What the touched matches gave before is taken back first."""
+def bowling_figures(events: Folded) -> None:
+    """View: each bowler's figures. What the changed matches gave before is taken back first."""
     change = live.bowling_tallies(events.after).unionByName(
         _taken_back(live.bowling_tallies(events.before), "bowler_id")
     )
-    by_bowler = Bucketing("bowler_id", events.bucketing.count)
-    fold_into(release, BOWLING, change, live.bowling_figures, by_bowler, keys=events.after)
+    # Superseded events are kept, so this also names a bowler from whom a ball was taken.
+    bowlers = events.after.select("bowler_id")
+    upsert = Upsert(events.upsert.release, bowlers, events.upsert.buckets)
+    fold_into(upsert, BOWLING, change, live.bowling_figures)
 
 
-def feed_health(events: Folded, release: Release) -> None:
+def feed_health(events: Folded) -> None:
     """View: one row per hour. Events are never removed, so the greatest lag needs no undoing."""
+    release = events.upsert.release
     tallies = live.hourly_tallies(events.after).unionByName(
         _taken_back(live.hourly_tallies(events.before), "hour_start", "max_lag_us")
     )
@@ -83,10 +86,10 @@ def start(
     Resume with the same views: one that is added later would miss the earlier events.
     """
     views = list(views)
-    by_match = Bucketing("match_id", buckets)
 
     def update(batch: DataFrame, release: Release) -> None:
-        events = fold_into(release, EVENTS, live.as_events(batch), live.without_repeats, by_match)
-        for_each(warehouse.spark, lambda view: view(events, release), views)
+        matches = Upsert(release, batch.select("match_id"), buckets)
+        events = fold_into(matches, EVENTS, live.as_events(batch), live.without_repeats)
+        for_each(warehouse.spark, lambda view: view(events), views)
 
     return keep_current(feed, warehouse, update, interval)

@@ -13,7 +13,8 @@ from creaseline.operators.batting import batter_scores
 from creaseline.plans.intake import QUARANTINE, Intake, screen_for_intake
 from creaseline.runtime.parallel import ActionPool
 from creaseline.runtime.sizing import spread
-from creaseline.sinks.warehouse import Bucketing, Release, Warehouse
+from creaseline.sinks.upserts import Upsert
+from creaseline.sinks.warehouse import Release, Warehouse
 from creaseline.sources.policies import Policies
 from creaseline.streaming.upkeep import DEFAULT_BUCKETS, fold_into, keep_current
 
@@ -49,7 +50,6 @@ def start(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start or resume the ingest. A rejected file is quarantined and doesn't stop the stream."""
-    by_player = Bucketing("player_id", buckets)
 
     def update(batch: DataFrame, release: Release) -> None:
         screened = screen_for_intake(spread(batch, "file_name"), policies)
@@ -58,8 +58,8 @@ def start(
             quarantined = pool.submit(release.append, QUARANTINE, intake.rejects)
             deliveries = release.append(DELIVERIES, flatten.deliveries(intake.documents))
             totals = _season_totals(deliveries, intake.documents)
-            batters = deliveries.selectExpr("batter_id AS player_id")
-            fold_into(release, SEASON_TOTALS, totals, _added_up, by_player, keys=batters)
+            batters = Upsert(release, deliveries.selectExpr("batter_id AS player_id"), buckets)
+            fold_into(batters, SEASON_TOTALS, totals, _added_up)
             quarantined.result()
 
     return keep_current(files, warehouse, update, interval)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from creaseline.sinks.warehouse import Bucketing, Release, Warehouse
+from creaseline.sinks.upserts import Upsert
+from creaseline.sinks.warehouse import Release, Warehouse
 
 DEFAULT_BUCKETS = 256
 
@@ -43,30 +44,17 @@ def keep_current(
 
 @dataclass(frozen=True)
 class Folded:
-    """The buckets that a batch touched in one table, and their rows before and after it."""
+    """The ids that a batch changed in one table, and their rows before and after it."""
 
-    bucketing: Bucketing
-    buckets: set[int]
+    upsert: Upsert
     before: DataFrame
     after: DataFrame
 
 
 def fold_into(
-    release: Release,
-    name: str,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    bucketing: Bucketing,
-    keys: DataFrame | None = None,
+    upsert: Upsert, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> Folded:
-    """Upsert: rewrite the touched buckets as ``combine`` of their old rows and the new ones.
-
-    ``bucketing`` applies if the table is new. ``keys`` may name the buckets more cheaply than
-    ``rows`` can; it must hold at least their keys.
-    """
-    published = release.published
-    bucketing = published.bucketing(name) or bucketing
-    buckets = bucketing.touched_by(rows if keys is None else keys)
-    before = published.buckets_of(name, buckets) if name in published else rows.limit(0)
-    combined = combine(before.unionByName(rows, allowMissingColumns=True))
-    return Folded(bucketing, buckets, before, release.rewrite(name, combined, bucketing, buckets))
+    """Replace the changed ids' rows by ``combine`` of their old rows and the new ones."""
+    before = upsert.old_rows(name, initial=rows.limit(0))
+    combined = combine(rows.unionByName(before.selectExpr(*rows.columns)))
+    return Folded(upsert, before, after=upsert.replace(name, combined))

@@ -32,6 +32,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes a Spark setting until the test ends."""
+    originals = {}
+
+    def change(name: str, value) -> None:
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

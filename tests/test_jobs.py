@@ -122,3 +122,13 @@ def test_a_correction_can_lower_a_highest_score_and_remove_a_batter(spark, make,
             ("bo", 1, 4, 1, 4),
             ("idle", 1, 7, 1, 7),
         ]
+
+
+def test_adopted_tables_are_copied_once_and_then_left_behind(spark, make, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    register = {"players": make("players", {"player_id": "ana", "display_name": "A Na"})}
+    for name, action in [("Ana", ["updated"]), ("Annie", ["updated"]), ("Ana", [])]:
+        match = document(players={"Owls": [name]}, registry={"people": {name: "ana"}})
+        merges.merge(make.intake({"1.json": match}), warehouse, adopt=register)
+        assert values(warehouse[merges.PLAYER_CHANGES], "action") == action
+    assert values(warehouse["players"]) == [("ana", "A Na", ["Ana", "Annie"])]

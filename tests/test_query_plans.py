@@ -15,17 +15,10 @@ def plan_of(frame) -> str:
 
 
 @pytest.fixture
-def nothing_is_small(spark):
+def nothing_is_small(settings):
     """Plan as for an archive in which no table can be broadcast."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.maxMetadataStringLength": 999,
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.maxMetadataStringLength", 999)
 
 
 @pytest.mark.parametrize(

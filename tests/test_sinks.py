@@ -40,7 +40,7 @@ def test_a_bucket_that_was_emptied_shows_no_rows_of_older_releases(spark, tmp_pa
         with warehouse.release() as release:
             release.write("t", ids(spark, 1, 2), BY_ID)
     with warehouse.release() as release:
-        release.rewrite("t", ids(spark, 1).limit(0), BY_ID, BY_ID.touched_by(ids(spark, 1)))
+        release.rewrite("t", ids(spark, 1).limit(0), BY_ID.touched_by(ids(spark, 1)))
     assert values(warehouse["t"]) == ["200"]
     assert warehouse.row_counts() == {"t": 1}
 
@@ -50,7 +50,7 @@ def test_a_rewrite_refuses_rows_of_other_buckets(spark, tmp_path):
     with warehouse.release() as release:
         release.write("t", ids(spark, 1, 2), BY_ID)
     with pytest.raises(Exception, match="outside the buckets"), warehouse.release() as release:
-        release.rewrite("t", ids(spark, 2), BY_ID, BY_ID.touched_by(ids(spark, 1)))
+        release.rewrite("t", ids(spark, 2), BY_ID.touched_by(ids(spark, 1)))
     assert values(warehouse["t"]) == ["100", "200"]
 
 

@@ -61,7 +61,7 @@ def test_the_feed_survives_repeats_corrections_late_events_and_crashes(spark, ma
     correction = event(5, seq=1, minute=0, runs=4)
     land(mistaken, correction, event(2, 2, 10, 0, **a_day_late), event(3, 4, 20, 3, **a_day_late))
     with pytest.raises(StreamingQueryException, match="division by zero"):
-        catch_up(lambda events, release: 1 / 0)
+        catch_up(lambda events: 1 / 0)
     catch_up()
     forget_last_commit(root)
     tables = catch_up()
