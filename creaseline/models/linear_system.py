@@ -1,5 +1,7 @@
 """Solve a large sparse linear system that is held in two DataFrames."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +10,13 @@ from creaseline.errors import ConvergenceError
 from creaseline.runtime.scratch import materialize
 
 STEPS_PER_CYCLE = 8
-MOST_CYCLES = 100
+MOST_CYCLES = 200
 LINKS_PER_SHARD = 200_000
 
+# The moves that a cycle can add to the values, and what each takes off the residual, ``step0``.
+_MOVES = [*(f"step{n}" for n in range(STEPS_PER_CYCLE)), "last_move"]
+_EFFECTS = [*(f"(step{n} - step{n + 1})" for n in range(STEPS_PER_CYCLE)), "last_effect"]
+
 
 def _start(nodes: DataFrame, hubs: DataFrame) -> DataFrame:
     """Every value is 0, so the first correction, ``step0``, is the whole constant."""
@@ -19,6 +25,8 @@ def _start(nodes: DataFrame, hubs: DataFrame) -> DataFrame:
         "coalesce(shards, 1) AS shards",
         "double(diagonal) AS diagonal",
         "0D AS value",
+        "0D AS last_move",
+        "0D AS last_effect",
         "constant / double(diagonal) AS step0",
     )
 
@@ -45,27 +53,37 @@ def _with_next_step(state: DataFrame, routes: DataFrame, number: int) -> DataFra
     )
 
 
+def _inner_products(state: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    upper = np.triu_indices(len(columns))
+    sums = ", ".join(f"sum(diagonal * {columns[i]} * {columns[j]})" for i, j in zip(*upper))
+    products = np.zeros((len(columns), len(columns)))
+    products[upper] = products[upper[::-1]] = state.selectExpr(f"array({sums})").first()[0]
+    return products
+
+
 def _best_mix(state: DataFrame) -> np.ndarray:
-    """How much of each Jacobi correction to apply so that the least residual is left."""
-    rows, columns = np.triu_indices(STEPS_PER_CYCLE + 1)
-    sums = ", ".join(f"sum(diagonal * step{i} * step{j})" for i, j in zip(rows, columns))
-    gram = np.zeros((STEPS_PER_CYCLE + 1, STEPS_PER_CYCLE + 1))
-    gram[rows, columns] = gram[columns, rows] = state.selectExpr(f"array({sums})").first()[0]
-    # Applying correction j in full takes step j off the residual and adds step j + 1 to it.
-    effect = -np.diff(np.eye(STEPS_PER_CYCLE + 1), axis=0)
-    normal, aim = effect @ gram @ effect.T, effect @ gram[0]
+    """How much of each move to make so that the least residual is left."""
+    products = _inner_products(state, ["step0", *_EFFECTS])
+    residual, aim, normal = products[0, 0], products[0, 1:], products[1:, 1:]
     scale = np.sqrt(np.where(normal.diagonal() > 0, normal.diagonal(), 1))
     mix = np.linalg.lstsq(normal / np.outer(scale, scale), aim / scale, rcond=1e-13)[0] / scale
     # A restarted minimal-residual method can stall. Plain Jacobi steps are slower but can't.
-    has_stalled = mix @ aim < 0.05 * gram[0, 0]
-    return np.ones(STEPS_PER_CYCLE) if has_stalled else mix
+    has_stalled = mix @ aim < 0.01 * residual
+    return np.append(np.ones(STEPS_PER_CYCLE), 0) if has_stalled else mix
 
 
 def _advanced(state: DataFrame, mix: np.ndarray) -> DataFrame:
-    moved = " + ".join(f"mix[{j}] * step{j}" for j in range(STEPS_PER_CYCLE))
-    cleared = " + ".join(f"mix[{j}] * (step{j} - step{j + 1})" for j in range(STEPS_PER_CYCLE))
-    return state.withColumn("mix", F.lit(mix)).selectExpr(
-        "node", "shards", "diagonal", f"value + {moved} AS value", f"step0 - ({cleared}) AS step0"
+    def mixed(terms: Sequence[str]) -> str:
+        return " + ".join(f"{share!r}D * {term}" for share, term in zip(mix.tolist(), terms))
+
+    return state.selectExpr(
+        "node",
+        "shards",
+        "diagonal",
+        f"value + {mixed(_MOVES)} AS value",
+        f"{mixed(_MOVES)} AS last_move",
+        f"{mixed(_EFFECTS)} AS last_effect",
+        f"step0 - ({mixed(_EFFECTS)}) AS step0",
     )
 
 
@@ -80,8 +98,9 @@ def solve(
     system must be diagonally dominant, by rows or by columns.
 
     Each cycle chains a few Jacobi steps in one Spark job and writes them to the shared folder.
-    It then applies the mix of them that leaves the least residual, which makes this restarted
-    GMRES. Only the steps' inner products leave the executors.
+    It then applies the mix of them, and of the previous cycle's move, that leaves the least
+    residual. This is LGMRES (Baker, Jessup and Manteuffel, 2005). Only a few dozen inner products
+    leave the executors.
     """
     hubs = (
         links.groupBy(F.col("source").alias("hub"))

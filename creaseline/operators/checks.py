@@ -66,6 +66,24 @@ def innings_totals(innings: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def innings_counts(innings: DataFrame, deliveries: DataFrame, dismissals: DataFrame) -> DataFrame:
+    """The innings whose legal balls or wickets are not those that the fact tables hold.
+
+    This finds what the totals can't show: a lost dot ball, or a wicket that was entered twice.
+    """
+    balls = deliveries.groupBy(*INNINGS_KEY).agg(
+        F.count_if(rules.is_legal_ball()).alias("balls_found")
+    )
+    entries = dismissals.groupBy(*INNINGS_KEY).agg(F.count("*").alias("wickets_found"))
+    return (
+        innings.select(*INNINGS_KEY, "legal_balls", "wickets")
+        .join(balls, list(INNINGS_KEY), "left")
+        .join(entries, list(INNINGS_KEY), "left")
+        .fillna(0)
+        .where("legal_balls != balls_found OR wickets != wickets_found")
+    )
+
+
 def win_margins(matches: DataFrame, innings: DataFrame) -> DataFrame:
     """The wins by runs whose margin disagrees with the totals. Rain-rule results are skipped."""
     totals = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions import ball_sets, rules
 from creaseline.functions.ratios import per_over
-from creaseline.functions.rules import BALL_KEY, INNINGS_KEY
+from creaseline.functions.rules import BALL_KEY, BALLS_PER_OVER, INNINGS_KEY
 from creaseline.runtime.scratch import materialize
 
 MILESTONES = (50, 100)
@@ -69,6 +69,41 @@ def batting_scorecards(deliveries: DataFrame, dismissals: DataFrame) -> DataFram
     )
 
 
+def bowling_scorecards(deliveries: DataFrame, dismissals: DataFrame) -> DataFrame:
+    """Every innings' bowling card: order of coming on, overs, maidens, runs and wickets.
+
+    A maiden is a whole over by one bowler in which no run is charged to them.
+    """
+    bowler = [*INNINGS_KEY, "bowler_id"]
+    coming_on = Window.partitionBy(*INNINGS_KEY).orderBy("came_on")
+    return (
+        deliveries.groupBy(*bowler, "over_no")
+        .agg(
+            F.min("delivery_seq").alias("came_on"),
+            F.count_if(rules.is_legal_ball()).alias("balls"),
+            F.sum(rules.bowler_runs()).alias("runs"),
+        )
+        .groupBy(*bowler)
+        .agg(
+            F.min("came_on").alias("came_on"),
+            F.sum("balls").alias("balls"),
+            F.expr(f"count_if(balls >= {BALLS_PER_OVER} AND runs = 0) AS maidens"),
+            F.sum("runs").alias("runs"),
+        )
+        .join(dismissals.groupBy(*bowler).agg(F.count("*").alias("wickets")), bowler, "left")
+        .withColumn("position", F.row_number().over(coming_on).cast("bigint"))
+        .selectExpr(
+            *INNINGS_KEY,
+            "bowler_id AS player_id",
+            "position",
+            f"concat(balls div {BALLS_PER_OVER}, '.', balls % {BALLS_PER_OVER}) AS overs",
+            "maidens",
+            "runs",
+            "coalesce(wickets, 0) AS wickets",
+        )
+    )
+
+
 def innings_progress(deliveries: DataFrame, dismissals: DataFrame) -> DataFrame:
     """Each bowled over's runs, legal balls and wicket entries, and the innings' totals so far."""
     over = [*INNINGS_KEY, "over_no"]

@@ -32,11 +32,6 @@ def _log_progress(table: str) -> None:
     logger.info("Wrote %s", table)
 
 
-def _register(tables: Mapping[str, DataFrame]) -> None:
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-
-
 def load_tables(
     files: DataFrame,
     policies: Policies,
@@ -72,7 +67,7 @@ def load_tables(
             return written
 
         tables = write_tables({**recipes, **quarantine}, given, write)
-    _register(tables)
+    warehouse.register()
     return {name: tables[name] for name in recipes}
 
 
@@ -90,16 +85,16 @@ def load_base_tables(
 def build_stat_tables(base: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Derive and publish the 16 statistics tables. ``base`` may be the warehouse itself."""
     with warehouse.release() as release:
-        tables = write_tables(STAT_TABLES, base, release.write)
-    _register(tables)
+        write_tables(STAT_TABLES, base, release.write)
+    warehouse.register()
 
 
 def refresh_derived_tables(warehouse: Warehouse, policies: Policies) -> None:
     """After merges, derive the three small dimensions and the statistics from the merged tables."""
     given = ChainMap({"team_policy": policies.teams, "venue_policy": policies.venues}, warehouse)
     with warehouse.release() as release:
-        tables = write_tables(DIMENSIONS | STAT_TABLES, given, release.write)
-    _register(tables)
+        write_tables(DIMENSIONS | STAT_TABLES, given, release.write)
+    warehouse.register()
 
 
 def export_if_valid(validation: Validation, tables: Mapping[str, DataFrame], path: str) -> bool:

@@ -12,6 +12,12 @@ def batting_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.batting_scorecards(data.deliveries, data.dismissals)
 
 
+def bowling_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every innings' bowling card, with overs, maidens, runs and wickets."""
+    data = Dataset(spark, data_dir)
+    return scorecards.bowling_scorecards(data.deliveries, data.dismissals)
+
+
 def over_by_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each innings' runs, wickets, running score, run rate and runs needed, over by over."""
     data = Dataset(spark, data_dir)

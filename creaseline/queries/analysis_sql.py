@@ -26,6 +26,22 @@ SELECT match_id, innings_no, player_id,
 FROM cards LEFT JOIN exits USING (match_id, innings_no, player_id)
 """
 
+BOWLING_SCORECARDS = f"""
+WITH balls AS (
+    SELECT *, runs_batter + extra_wides + extra_noballs AS charged,
+        {tally(LEGAL)} OVER this_over >= 6 AND sum(charged) OVER this_over = 0 AS in_maiden
+    FROM stored_deliveries
+    WINDOW this_over AS (PARTITION BY match_id, innings_no, bowler_id, over_no))
+SELECT match_id, innings_no, bowler_id AS player_id,
+    row_number() OVER (PARTITION BY match_id, innings_no ORDER BY min(delivery_seq)) AS position,
+    printf('%d.%d', {tally(LEGAL)} // 6, {tally(LEGAL)} % 6) AS overs,
+    count(DISTINCT over_no) FILTER (in_maiden) AS maidens, {total("charged")} AS runs,
+    (SELECT count(*) FROM stored_dismissals w
+     WHERE w.match_id = d.match_id AND w.innings_no = d.innings_no AND w.bowler_id = d.bowler_id
+    ) AS wickets
+FROM balls d GROUP BY match_id, innings_no, bowler_id
+"""
+
 OVER_BY_OVER = f"""
 WITH overs AS (
     SELECT match_id, innings_no, over_no, {total("runs_total")} AS runs,

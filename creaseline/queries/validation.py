@@ -55,6 +55,12 @@ def check_innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.innings_totals(data.innings, data.deliveries)
 
 
+def check_innings_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Innings whose stored balls or wickets differ from their deliveries and dismissals."""
+    data = Dataset(spark, data_dir)
+    return checks.innings_counts(data.innings, data.deliveries, data.dismissals)
+
+
 def check_win_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins by runs whose margin disagrees with the two totals."""
     data = Dataset(spark, data_dir)

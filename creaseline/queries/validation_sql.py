@@ -1,7 +1,7 @@
 """The data-quality queries in DuckDB's SQL."""
 
 from creaseline.queries import records_sql
-from creaseline.queries.records_sql import tally, total
+from creaseline.queries.records_sql import LEGAL, tally, total
 
 _NAMED_SIDES = """(
     SELECT match_id, unnest([1, 2])::BIGINT AS side, unnest([team1, team2]) AS team,
@@ -46,6 +46,17 @@ FROM stored_innings JOIN stored_deliveries USING (match_id, innings_no)
 GROUP BY match_id, innings_no, total_runs HAVING difference <> 0
 """
 
+CHECK_INNINGS_COUNTS = f"""
+FROM (
+    SELECT match_id, innings_no, legal_balls, wickets,
+        (SELECT {tally(LEGAL)} FROM stored_deliveries d
+         WHERE d.match_id = i.match_id AND d.innings_no = i.innings_no) AS balls_found,
+        (SELECT count(*) FROM stored_dismissals w
+         WHERE w.match_id = i.match_id AND w.innings_no = i.innings_no) AS wickets_found
+    FROM stored_innings i)
+WHERE (legal_balls, wickets) <> (balls_found, wickets_found)
+"""
+
 CHECK_WIN_MARGINS = """
 SELECT match_id, win_by_runs, arg_min(total_runs, innings_no) AS first_total,
     arg_max(total_runs, innings_no) AS second_total, first_total - second_total AS actual_margin

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from creaseline.errors import ConfigurationError
 from creaseline.runtime.filesystem import Folder
+from creaseline.runtime.parallel import for_each
 from creaseline.sinks.counting import count_rows
 
 ROWS_FOR_ONE_BUCKET = 20_000
@@ -99,6 +100,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self._releases = Folder(spark, f"{self.root}/_releases")
         self._number = 0
         self._last_batch = -1
+        self._views: set[str] = set()
         latest = self._releases.last_name("*.json")
         if latest:
             self._load(int(latest.removesuffix(".json")))
@@ -137,9 +139,11 @@ class Warehouse(Mapping[str, DataFrame]):
         return count_rows(self.spark.read.format("parquet"), folders, depth=3)
 
     def register(self) -> None:
-        """Make every table queryable by its name in ``spark.sql``."""
-        for name, rows in self.items():
-            rows.createOrReplaceTempView(name)
+        """Make the tables queryable by name in ``spark.sql``, now and after each release."""
+        for name in self._views - self.keys():
+            self.spark.catalog.dropTempView(name)
+        self._views = set(self)
+        for_each(self.spark, lambda name: self[name].createOrReplaceTempView(name), self)
 
     def refresh(self) -> None:
         """Catch up with the releases made since this object was opened."""
@@ -168,6 +172,8 @@ class Warehouse(Mapping[str, DataFrame]):
             self._file_name(self._number + 1), {"last_batch": last_batch, "tables": tables}
         )
         self._number, self.layouts, self._last_batch = self._number + 1, layouts, last_batch
+        if self._views:
+            self.register()
 
     @staticmethod
     def _file_name(number: int) -> str:

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.runtime.scratch import scratch_folder
 
+# Spark unpacks up to 4,096 rows of a row group at once, which is a lot of whole documents.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def replay(
     archive: DataFrame, arrived_at: str, start: Callable[[str], StreamingQuery], batches: int = 3
@@ -24,5 +27,6 @@ def replay(
     shares = [part / batches for part in range(1, batches + 1)]
     cuts = archive.agg(F.percentile_approx(moment, shares)).first()[0] or []
     for after, until in pairwise([float("-inf"), *cuts[:-1], float("inf")]):
-        archive.where((moment > after) & (moment <= until)).write.parquet(landing, mode="append")
+        part = archive.where((moment > after) & (moment <= until))
+        part.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(landing, mode="append")
         start(landing).awaitTermination()

@@ -56,6 +56,18 @@ def test_solver_gives_the_same_answer_when_a_hub_is_split(spark):
     assert found == pytest.approx(expected)
 
 
+def test_solver_needs_few_cycles_on_a_badly_conditioned_system(spark, monkeypatch):
+    monkeypatch.setattr(linear_system, "MOST_CYCLES", 10)
+    size = 30
+    nodes = spark.range(size).selectExpr("id AS node", "2.001D AS diagonal", "id AS constant")
+    path = spark.range(size - 1).selectExpr(
+        "stack(2, id, id + 1, id + 1, id) AS (source, target)", "1 AS weight"
+    )
+    matrix = 2.001 * np.eye(size) - np.eye(size, k=1) - np.eye(size, k=-1)
+    found = [value for _, value in values(linear_system.solve(nodes, path, tolerance=1e-2))]
+    assert found == pytest.approx(np.linalg.solve(matrix, np.arange(size)), rel=1e-3)
+
+
 def test_solver_refuses_to_return_an_unfinished_answer(spark, monkeypatch):
     monkeypatch.setattr(linear_system, "MOST_CYCLES", 1)
     nodes = spark.range(40).selectExpr("id AS node", "1 AS diagonal", "int(id = 0) AS constant")

@@ -126,3 +126,15 @@ def test_a_scorecard_lists_a_partner_who_never_faced_a_ball(make):
         (2, "bo", 0, "run out", 4),
         (3, "cy", 0, "not out", None),
     ]
+
+
+def test_byes_do_not_spoil_a_maiden_but_a_wide_does(make):
+    maiden = [{"over_no": 0}] * 5 + [{"over_no": 0, "extra_byes": 4, "runs_total": 4}]
+    spoilt = [{"over_no": 2}] * 6 + [{"over_no": 2, "extra_wides": 1, "runs_total": 1}]
+    unfinished = [{"over_no": 3, "bowler_id": "yan"}] * 2
+    deliveries = make.deliveries(*maiden, *spoilt, *unfinished)
+    card = scorecards.bowling_scorecards(deliveries, make("dismissals", {}))
+    assert values(card.drop("match_id", "innings_no")) == [
+        ("yan", 2, "0.2", 0, 0, 0),
+        ("zed", 1, "2.0", 1, 1, 1),
+    ]

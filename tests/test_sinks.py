@@ -34,6 +34,18 @@ def test_tables_appear_together_or_not_at_all(spark, tmp_path):
     }
 
 
+def test_registered_names_follow_the_releases(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    with warehouse.release() as release:
+        release.write("stays", ids(spark, 1))
+        release.write("goes", ids(spark, 1))
+    warehouse.register()
+    with warehouse.release(keep_others=False) as release:
+        release.write("stays", ids(spark, 2))
+    assert values(spark.sql("SELECT id FROM stays")) == ["200"]
+    assert not spark.catalog.tableExists("goes")
+
+
 def test_a_bucket_that_was_emptied_shows_no_rows_of_older_releases(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     for _ in range(2):
