@@ -2,7 +2,7 @@
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,9 +100,11 @@ def _parser() -> argparse.ArgumentParser:
     checks = argparse.ArgumentParser(add_help=False)
     checks.add_argument("--franchises", required=True, type=int, help="exact number of franchises")
     checks.add_argument("--rebranded-franchise", required=True, help="id of one that was renamed")
-    checks.add_argument("--rebranded-floor", type=int, default=0, help="it has more matches")
-    checks.add_argument("--matches-floor", type=int, default=0, help="there are more matches")
-    checks.add_argument("--deliveries-floor", type=int, default=0, help="there are more balls")
+    floors = {"rebranded": "matches of that franchise", "matches": "matches", "deliveries": "balls"}
+    for name, counted in floors.items():
+        checks.add_argument(
+            f"--{name}-floor", type=int, default=0, metavar="N", help=f"require over N {counted}"
+        )
 
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the <output>/warehouse of a rebuild")
@@ -117,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creaseline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=parents, help=run.__doc__)
         command.set_defaults(run=run)
         return command

@@ -5,24 +5,19 @@ matched to its very delivery, although no single delivery was shuffled. All are
 """
 
 
-def _block(seq: str) -> str:
-    return f"shiftright({seq}, 6)"
-
-
 def _bit(seq: str) -> str:
     return f"int({seq} & 63)"
 
 
-BLOCK = f"{_block('delivery_seq')} AS block"
+BLOCK = "shiftright(delivery_seq, 6) AS block"
 BALLS_IN_BLOCK = f"bit_or(shiftleft(1L, {_bit('delivery_seq')})) AS mask"
 
 
 def holds(seq: str) -> str:
-    """Whether the row's set has the delivery with this number."""
-    return f"(block = {_block(seq)} AND bit_get(mask, {_bit(seq)}) = 1)"
+    """Whether the row's set has the delivery with this number, which must be of the same block."""
+    return f"bit_get(mask, {_bit(seq)}) = 1"
 
 
-def count_before(seq: str) -> str:
-    """How many deliveries of the row's set come before this number."""
-    return f"""CASE WHEN block < {_block(seq)} THEN bit_count(mask)
-        WHEN block = {_block(seq)} THEN bit_count(mask & ~shiftleft(-1L, {_bit(seq)})) ELSE 0 END"""
+def count_from(seq: str) -> str:
+    """How many deliveries of the row's set have this number, of the same block, or a later one."""
+    return f"bit_count(shiftrightunsigned(mask, {_bit(seq)}))"

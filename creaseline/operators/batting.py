@@ -14,7 +14,7 @@ def batter_scores(deliveries: DataFrame, *split_by: Column | str) -> DataFrame:
     """Each striker's runs, balls faced and boundaries in each regular innings.
 
     An innings' balls lie together in the files, so this shrinks the deliveries about fifteenfold
-    before the first shuffle. Jobs join other tables to its result, not to the deliveries.
+    before the first shuffle. Join other tables to its result, not to the deliveries.
     """
     return (
         rules.regular_play(deliveries)

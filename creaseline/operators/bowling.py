@@ -111,16 +111,16 @@ def powerplay_bowling(
     strikes = (
         dismissals.groupBy(*bowler, "delivery_seq")
         .agg(F.count("*").alias("entries"))
-        .groupBy(*INNINGS_KEY)
-        .agg(F.expr("collect_list((bowler_id AS taker, delivery_seq, entries)) AS strikes"))
+        .groupBy(*bowler, F.expr(ball_sets.BLOCK))
+        .agg(F.expr("collect_list((delivery_seq, entries)) AS strikes"))
     )
-    in_this_over = f"s.taker = bowler_id AND {ball_sets.holds('s.delivery_seq')}"
+    in_this_over = ball_sets.holds("s.delivery_seq")
     wickets = f"aggregate(strikes, 0L, (so_far, s) -> so_far + if({in_this_over}, s.entries, 0))"
     bounds = innings.select(*INNINGS_KEY, "powerplay_from", "powerplay_to")
     counts = ("legal_balls", "runs", "dots", "wickets")
     return (
         overs.join(bounds, list(INNINGS_KEY), "left")
-        .join(strikes, list(INNINGS_KEY), "left")
+        .join(strikes, [*bowler, "block"], "left")
         .withColumn("wickets", F.zeroifnull(F.expr(wickets)))
         .groupBy(F.col("bowler_id").alias("player_id"), F.expr(_POWERPLAY_PHASE).alias("phase"))
         .agg(*(F.sum(name).alias(name) for name in counts))

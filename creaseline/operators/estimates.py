@@ -1,4 +1,4 @@
-"""Figures that are estimated with mergeable sketches, because exact ones would cost a shuffle."""
+"""Figures that are estimated with mergeable sketches, which stay small however large a group is."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -132,11 +132,7 @@ def player_team_spells(
 ) -> DataFrame:
     """Each player's history as dated spells with one franchise. A return starts a new spell."""
     dated = in_eras(matches.where(rules.is_dated()).select(*MATCH_ORDER), era_size)
-    entries = (
-        appearances.select("player_id", "match_id", "team")
-        .join(dated, "match_id")
-        .distinct()
-    )
+    entries = appearances.select("player_id", "match_id", "team").join(dated, "match_id").distinct()
     return unbroken_runs(entries, key="player_id", value="team").selectExpr(
         "player_id",
         "run_no AS spell_no",

@@ -208,16 +208,19 @@ def wickets_in_a_row(deliveries: DataFrame, dismissals: DataFrame) -> DataFrame:
         .groupBy(*bowler, F.expr(ball_sets.BLOCK))
         .agg(F.expr(ball_sets.BALLS_IN_BLOCK))
     )
+    by_block = Window.partitionBy(*bowler).orderBy("block")
     strikes = (
-        dismissals.select(*bowler, "delivery_seq")
+        dismissals.selectExpr(*bowler, "delivery_seq", ball_sets.BLOCK)
         .distinct()
-        .join(bowled, bowler)
-        .groupBy(*bowler, "delivery_seq")
-        .agg(
-            F.expr(f"bool_or({ball_sets.holds('delivery_seq')}) AS was_bowled"),
-            F.expr(f"sum({ball_sets.count_before('delivery_seq')}) AS earlier_balls"),
+        .unionByName(bowled, allowMissingColumns=True)
+        .withColumns(
+            {
+                "through_block": F.sum(F.bit_count("mask")).over(by_block),
+                "mask": F.max("mask").over(by_block.rangeBetween(0, 0)),
+            }
         )
-        .where("was_bowled")
+        .where(ball_sets.holds("delivery_seq"))
+        .selectExpr("*", f"through_block - {ball_sets.count_from('delivery_seq')} AS earlier_balls")
     )
     # Within a run, the bowler's count of balls and count of wickets rise in step.
     run = F.col("earlier_balls") - F.row_number().over(_ball_by_ball("bowler_id"))

@@ -1,7 +1,7 @@
 """Queries that run a whole batch job in a scratch folder and report on what it wrote."""
 
 from collections.abc import Collection, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,19 +48,17 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     thresholds = LEAGUE.without_floors()
     built = rebuild.rebuild(spark, data.match_files_path, data.policies, thresholds, output)
 
-    def count(place: str) -> dict[str, int]:
-        if place not in exports.FORMATS:
-            return built.warehouse.row_counts()
-        return exports.count_export(spark, built.export_path, place) if built.export_path else {}
-
-    sizes = for_each(spark, count, ["warehouse", *exports.FORMATS])
-    return _size_report(
-        spark,
-        BASE_TABLES | STAT_TABLES,
-        row_count=sizes["warehouse"],
-        parquet_rows=sizes["parquet"],
-        csv_rows=sizes["csv"],
-    )
+    def exported(file_format: str) -> dict[str, int]:
+        path = built.export_path
+        return exports.count_export(spark, path, file_format) if path else {}
+
+    counters = {
+        "row_count": built.warehouse.row_counts,
+        "parquet_rows": partial(exported, "parquet"),
+        "csv_rows": partial(exported, "csv"),
+    }
+    counts = for_each(spark, lambda column: counters[column](), counters)
+    return _size_report(spark, BASE_TABLES | STAT_TABLES, **counts)
 
 
 def load_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,9 +94,8 @@ def check_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader's claim about a record, confirmed or refuted by the leaderboards."""
     data = Dataset(spark, data_dir)
     innings = materialize(records.batting_innings(spark, data_dir), "batting-innings")
-    careers = batting.batting_career(
-        innings, data.players, records.appearances_career(spark, data_dir)
-    )
+    squads = records.appearances_career(spark, data_dir)
+    careers = batting.batting_career(innings, data.players, squads)
     boards = {
         "most_runs": leaderboards.most_runs(careers),
         "highest_scores": leaderboards.highest_scores(innings, data.players, data.matches),

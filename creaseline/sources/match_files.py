@@ -53,7 +53,7 @@ def _scan_folder(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def scan_match_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read whatever is in a folder of match files, or in its packed form."""
+    """Read a folder of match files, without subfolders and dot files, or its packed form."""
     folder = Folder(spark, path)
     if not folder.exists():
         raise NoMatchFilesError(f"{path} does not exist.")

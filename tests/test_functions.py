@@ -35,14 +35,9 @@ def test_ball_sets_are_exact_at_the_edges_of_their_blocks(spark):
         .groupBy(F.expr(ball_sets.BLOCK))
         .agg(F.expr(ball_sets.BALLS_IN_BLOCK))
     )
-    answers = (
-        sets.selectExpr("*", "explode(sequence(-70L, 130L)) AS seq")
-        .groupBy("seq")
-        .agg(
-            F.bool_or(F.expr(ball_sets.holds("seq"))),
-            F.sum(F.expr(ball_sets.count_before("seq"))),
-        )
-    )
+    answers = sets.selectExpr("*", "explode(sequence(64 * block, 64 * block + 63)) AS seq")
+    answers = answers.selectExpr("seq", ball_sets.holds("seq"), ball_sets.count_from("seq"))
     assert values(answers) == [
-        (seq, seq in members, sum(member < seq for member in members)) for seq in range(-70, 131)
+        (seq, seq in members, sum(seq <= member <= seq | 63 for member in members))
+        for seq in range(-128, 192)
     ]
