@@ -201,7 +201,10 @@ class Release:
         return self._store(name, rows, bucketing, kept={})
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without buckets as a new part, creating the table if need be."""
+        """Add rows to a table without buckets as a new part, creating the table if need be.
+
+        To fold many parts into one again, ``write`` the table from its own published rows.
+        """
         if self.published.bucketing(name):
             raise ValueError(f"{name} has buckets; rewrite them instead of appending.")
         live = self._live_copies(name)

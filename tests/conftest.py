@@ -21,10 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
-            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn500m"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn700m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -30,7 +30,7 @@ def running(spark, request):
         for item in request.session.items
         if "running" in item.fixturenames
     ]
-    pool = ActionPool(spark, actions=5)
+    pool = ActionPool(spark, actions=8)
     yield {
         (name, folder): pool.submit(both_results, name, request.getfixturevalue(folder))
         for name, folder in cases

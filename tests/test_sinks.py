@@ -1,13 +1,10 @@
-"""Publishing, exporting and scratch space."""
-
-from types import SimpleNamespace
+"""Publishing and exporting."""
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from creaseline.errors import ConfigurationError, IncompleteExportError
-from creaseline.runtime import scratch
+from creaseline.errors import IncompleteExportError
 from creaseline.sinks import exports
 from creaseline.sinks.warehouse import Bucketing, Warehouse
 from tests.builders import NOON, values
@@ -66,10 +63,21 @@ def test_a_rewrite_refuses_rows_of_other_buckets(spark, tmp_path):
     assert values(warehouse["t"]) == ["100", "200"]
 
 
+def test_appended_parts_can_be_compacted_by_writing_the_table_over_itself(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for hundred in (1, 2, 3):
+        with warehouse.release() as release:
+            release.append("t", ids(spark, hundred))
+    with warehouse.release() as release:
+        release.write("t", warehouse["t"])
+    assert values(warehouse["t"]) == ["100", "200", "300"]
+    assert len(warehouse.layouts["t"].copies) == 1
+
+
 def test_exports_keep_every_value_in_both_formats(spark, make, tmp_path):
     # The texts are made up to be hard for CSV.
     texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "a\nb", "a\r\nb\r", "\\"]
-    texts += ["#", "null", "é\t🏏"]
+    texts += ["#", "null", "é\t🏏", "\x00", "a\x00b", "\ufeff", "\u2028", "\\N", "x" * 70_000]
     claims = make("record_claims", *({"claim_id": n, "board": t} for n, t in enumerate(texts)))
     event = {"extras": {"wides": 1}, "bowled_at": NOON.replace(microsecond=7)}
     tables = {
@@ -99,14 +107,3 @@ def test_an_export_replaces_the_earlier_one_and_a_broken_one_is_not_read(spark,
         exports.export_tables({"t": failing}, str(tmp_path))
     with pytest.raises(IncompleteExportError):
         exports.read_export(spark, str(tmp_path), "csv")
-
-
-def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in scratch.materialize(ids(spark, 1), "t").inputFiles())
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

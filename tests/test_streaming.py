@@ -11,6 +11,8 @@ from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.ball_feed import follow_ball_feed
 from creaseline.sources.match_files import follow_match_files
 from creaseline.streaming import ball_feed, match_files
+from creaseline.streaming.replay import replay
+from creaseline.streaming.upkeep import keep_current
 from tests.builders import NOON, ball, document, turn, values, write_files
 
 
@@ -96,3 +98,18 @@ def test_each_match_file_that_lands_counts_once_however_old_it_is(spark, make, t
     assert values(tables[match_files.SEASON_TOTALS]) == [("2019", "ana", 2, 12, 2, 2)]
     assert tables[match_files.DELIVERIES].count() == 6
     assert values(tables[QUARANTINE], "status", "body") == [("bad_json", "{")]
+
+
+def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, make, tmp_path):
+    batches = []
+
+    def start(landing: str):
+        return keep_current(
+            follow_ball_feed(spark, landing),
+            Warehouse(spark, tmp_path),
+            lambda batch, release: batches.append(values(batch, "event_id")),
+        )
+
+    archive = make("ball_feed", *(event(n, seq=n, minute=-n, runs=0) for n in range(6)))
+    replay(archive, "received_at", start, batches=3)
+    assert batches == [[4, 5], [2, 3], [0, 1]]
