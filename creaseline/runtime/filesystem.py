@@ -36,14 +36,18 @@ class Folder:
         finally:
             stream.close()
 
-    def write_json(self, name: str, value: Any) -> None:
-        """Write one small JSON file in place."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write one small file in place."""
         stream = self._fs.create(self._child(name), True)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, name: str, value: Any) -> None:
+        """Write one small JSON file in place."""
+        self.write_bytes(name, json.dumps(value).encode())
+
     def add_json(self, name: str, value: Any) -> None:
         """Make a new JSON file appear whole or not at all. The name must be free."""
         draft = f"draft-{uuid.uuid4().hex}"
@@ -51,9 +55,14 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def temporary_subfolder(self, label: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        subfolder = self._fs.makeQualified(self._child(f"{label}-{uuid.uuid4().hex}"))
+    def subfolder(self, name: str) -> str:
+        """The full address of a subfolder, which is created if it is missing."""
+        subfolder = self._fs.makeQualified(self._child(name))
         self._fs.mkdirs(subfolder)
-        self._fs.deleteOnExit(subfolder)
         return subfolder.toString()
+
+    def temporary_subfolder(self, label: str) -> str:
+        """Create a uniquely named subfolder that is removed when the application ends."""
+        subfolder = self.subfolder(f"{label}-{uuid.uuid4().hex}")
+        self._fs.deleteOnExit(self._to_path(subfolder))
+        return subfolder

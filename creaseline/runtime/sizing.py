@@ -18,6 +18,11 @@ def is_small(rows: DataFrame) -> bool:
     return _planned_bytes(rows) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it is known to be small; else a join shuffles it."""
+    return rows.hint("broadcast") if is_small(rows) else rows
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Mark a column of ids for broadcast if it is small, counting it where the planner can't tell.
 
