@@ -52,11 +52,10 @@ class DigestIndex:
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The digests that the index lacks, once each and with their largest ``keep_id``."""
-        groups = digests.groupBy("digest").agg(F.max("keep_id").alias("keep_id"))
-        in_buckets = groups.repartition(self._buckets, "digest")
-        return in_buckets.join(self.entries().hint("merge"), "digest", "left_anti")
+    def unseen(self, groups: DataFrame) -> DataFrame:
+        """Those of the distinct digests in ``groups`` that the index lacks, in its buckets."""
+        merged = groups.join(self.entries().hint("merge"), "digest", "left_anti")
+        return merged.select("digest", "keep_id").repartition(self._buckets, "digest")
 
     def deduplicate(self, docs: DataFrame, loads: int = 1) -> DataFrame:
         """Append the new texts of ``docs`` to the index, and decide on every row.
@@ -75,11 +74,15 @@ class DigestIndex:
         """
         digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
         rows = materialize(docs.select("doc_id", row_key(), digest), "digests")
-        for load in _by_falling_id(rows.selectExpr("digest", "doc_id AS keep_id"), loads):
+        groups = rows.groupBy("digest").agg(
+            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        )
+        # Stored, or the planner would join first and send all copies of a text to one task.
+        groups = materialize(groups, "copies")
+        for load in _by_falling_id(groups, loads):
             self.unseen(load).write.insertInto(self._table)
 
-        sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
-        groups = materialize(sizes.join(self.entries().hint("merge"), "digest"), "copies")
+        groups = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
         return with_summary(rows, groups, ["digest"], size="group_size", salt_by="row_key").select(
             "doc_id",
             "keep_id",
