@@ -9,9 +9,9 @@ before, and infinity elsewhere. Both give the ids that the ``sentencepiece`` lib
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -93,12 +93,20 @@ def _borders(model: ModelProto) -> np.ndarray:
     return borders
 
 
-def _surface(model: ModelProto, entry: _Piece) -> bytes:
+def _surface(model: ModelProto, entry: _Piece) -> bytes | None:
     if entry.type == _Piece.BYTE:
         return bytes.fromhex(entry.piece[3:5])
     if entry.type == _Piece.UNKNOWN:
         return model.trainer_spec.unk_surface.encode()
-    return b"" if entry.type == _Piece.CONTROL else entry.piece.replace(SPACE_MARK, " ").encode()
+    return None if entry.type == _Piece.CONTROL else entry.piece.replace(SPACE_MARK, " ").encode()
+
+
+def _characters(spelled: bytes) -> str:
+    try:
+        return spelled.decode()
+    except UnicodeDecodeError:
+        escaped = spelled.decode(errors="surrogateescape")
+        return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", escaped)
 
 
 class PieceTransducer:
@@ -114,7 +122,7 @@ class PieceTransducer:
         self._memo = WordMemo(self._word_labels, _borders(model), pa.int32())
         self._surfaces = pa.array([_surface(model, entry) for entry in model.pieces], pa.binary())
         self._silent = {n for n, entry in entries if entry.type == _Piece.CONTROL}
-        self._word_starts = {n for n, entry in entries if entry.piece.startswith(SPACE_MARK)}
+        self._word_starts = {n: e.piece for n, e in entries if e.piece.startswith(SPACE_MARK)}
 
     def _word_labels(self, word: str) -> list[int]:
         return [n for piece in self._lattice.shortest_path(word) for n in self._labels[piece]]
@@ -123,23 +131,35 @@ class PieceTransducer:
         """For each text, the output labels of the shortest path that reads it."""
         return self._memo([self._normalise(text) for text in texts])
 
-    def _denormalised(self, spelled: bytes, ids: pa.ListScalar) -> str:
-        first = next((n.as_py() for n in ids if n.as_py() not in self._silent), None)
-        if self._normalise.leading_space and first in self._word_starts:
-            spelled = spelled[1:]
-        try:
-            return spelled.decode()
-        except UnicodeDecodeError:
-            return _STRAY_BYTE.sub("\ufffd", spelled.decode(errors="surrogateescape"))
+    def _spaces_added(self, ids: Iterable[int]) -> int:
+        """How many spaces at the start of the spelled text the normaliser accounts for."""
+        squeeze, spaces = self._normalise.squeeze_spaces, 0
+        for n in ids:
+            if n in self._silent:
+                continue
+            spaces += n in self._word_starts and (self._normalise.leading_space or squeeze)
+            if not squeeze or self._word_starts.get(n) != SPACE_MARK:
+                break
+        return spaces
+
+    def _between_controls(self, ids: list[int | None]) -> list[bytes] | None:
+        """What the runs between control ids spell. None if an id is not in the vocabulary."""
+        if not all(n is not None and 0 <= n < len(self._surfaces) for n in ids):
+            return None
+        runs = (run for silent, run in groupby(ids, self._silent.__contains__) if not silent)
+        return [b"".join(self._surfaces.take(list(run)).to_pylist()) for run in runs]
+
+    def _text(self, spelled: bytes | None, ids: pa.ListScalar) -> str | None:
+        runs = self._between_controls(ids.as_py()) if spelled is None else [spelled]
+        if runs is None:
+            return None
+        return "".join(map(_characters, runs))[self._spaces_added(n.as_py() for n in ids) :]
 
     def decode(self, encodings: pa.ListArray) -> list[str | None]:
         """Run the cascade backwards. An encoding with an id outside the vocabulary gives None."""
         known = pc.index_in(encodings.values, pa.array(range(len(self._surfaces)), pa.int32()))
         surfaces = pa.ListArray.from_arrays(encodings.offsets, self._surfaces.take(known))
-        return [
-            None if spelled is None else self._denormalised(spelled, ids)
-            for spelled, ids in zip(pc.binary_join(surfaces, b"").to_pylist(), encodings)
-        ]
+        return list(map(self._text, pc.binary_join(surfaces, b"").to_pylist(), encodings))
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
