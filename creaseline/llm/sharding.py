@@ -2,11 +2,12 @@
 
 This is balanced label propagation (Ugander and Backstrom, 2013). Linked documents start evenly
 spread. In each step they ask to move to the shard where most of their neighbours are, and those
-that gain most may go: in exchange for one that moves the other way, or into free room. Documents
-without links fill the room that is left, so the counts end at most one apart.
+that gain most may go: as far as others leave that shard, or it has free room. Documents without
+links fill the room that is left, so the counts end at most one apart.
 """
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -19,6 +20,8 @@ from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.scratch import materialize
 
 MAX_STEPS = 12
+# Moves that gain this many links or more rank alike.
+TOP_GRADE = 32
 
 Route = tuple[int, int]
 
@@ -41,20 +44,25 @@ def _spread_evenly(rows: DataFrame, edges: DataFrame, shards: int, total: int) -
         .where("n_rows = 1 AND degree > 0")
     )
     dealt = numbered(materialize(nodes, "linked"), shuffled_by=["doc_id"], at_most=total)
-    return materialize(dealt.selectExpr("doc_id", "degree", f"int(number % {shards}) shard"), "at")
+    placed = dealt.selectExpr("doc_id", "degree", f"int(number % {shards}) AS shard")
+    return materialize(placed, "placed")
 
 
 def _with_wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Add the number of neighbours ``at_home``, and the best move ``down`` and ``up``.
 
-    A move goes down if it joins a smaller id, else up. Steps alternate between the two, since two
-    neighbours that each moved to the other's shard would only change places.
+    A move down joins a smaller id, and a move up a larger one. Steps alternate between the two,
+    since two neighbours that each moved to the other's shard would only change places.
     """
     theirs = placed.selectExpr("doc_id AS neighbour", "degree", "shard AS target")
     tallies = (
         with_summary(edges, theirs, ["neighbour"], size="degree", salt_by="doc_id")
         .groupBy("doc_id", "target")
-        .agg(F.count("*").alias("votes"), F.min("neighbour").alias("first"))
+        .agg(
+            F.count("*").alias("votes"),
+            F.min("neighbour").alias("first"),
+            F.max("neighbour").alias("last"),
+        )
     )
     move = "named_struct('votes', votes, 'rank', ~first, 'target', target)"
     wishes = (
@@ -63,28 +71,43 @@ def _with_wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
         .agg(
             F.expr("coalesce(max(votes) FILTER (WHERE target = shard), 0) AS at_home"),
             F.expr(f"max({move}) FILTER (WHERE target != shard AND first < doc_id) AS down"),
-            F.expr(f"max({move}) FILTER (WHERE target != shard AND first > doc_id) AS up"),
+            F.expr(f"max({move}) FILTER (WHERE target != shard AND last > doc_id) AS up"),
         )
     )
     gainful = {way: F.expr(f"if({way}.votes > at_home, {way}, NULL)") for way in ("down", "up")}
     return materialize(wishes.withColumns(gainful), "wishes")
 
 
-def quotas(wanted: Mapping[Route, int], room: Sequence[int]) -> dict[Route, int]:
-    """How many may move from shard to shard, so that none gains more than its ``room``.
+def _way_round(waiting: Counter[Route], route: Route) -> list[Route] | None:
+    """The shortest cycle of routes with waiting documents that includes ``route``, if any."""
+    source, target = route
+    paths, frontier = {target: [route]}, [target]
+    for shard in frontier:
+        for (start, end), count in waiting.items():
+            if start == shard and count and end not in paths:
+                paths[end] = [*paths[shard], (start, end)]
+                frontier.append(end)
+        if source in paths:
+            break
+    return paths.get(source)
+
+
+def quotas(wanted: Mapping[Route, int], room: Sequence[int]) -> Counter[Route]:
+    """How many may move from shard to shard, so that none grows by more than its ``room``.
 
-    Opposite moves cancel out. A shard's room then goes to the shortest queues first, so that one
-    huge group can't shut all others out.
+    Moves round a cycle of shards need no room. A shard's room then goes to the shortest queues
+    first, so that one huge group can't shut all others out.
     """
-    allowed = {route: min(count, wanted.get(route[::-1], 0)) for route, count in wanted.items()}
-    room = list(room)
-    for route in sorted(wanted, key=lambda route: (wanted[route] - allowed[route], route)):
-        source, target = route
-        more = min(wanted[route] - allowed[route], room[target])
-        allowed[route] += more
-        room[target] -= more
-        room[source] += more
-    return {route: count for route, count in allowed.items() if count}
+    waiting, room = Counter(dict(sorted(wanted.items()))), list(room)
+    for route in waiting:
+        while waiting[route] and (cycle := _way_round(waiting, route)):
+            waiting.subtract(dict.fromkeys(cycle, min(waiting[leg] for leg in cycle)))
+    for (source, target), count in reversed(waiting.most_common()):
+        moving = min(count, room[target])
+        waiting[source, target] -= moving
+        room[target] -= moving
+        room[source] += moving
+    return Counter(wanted) - waiting
 
 
 def _moved(wishes: DataFrame, way: str, allowed: Mapping[Route, int], total: int) -> DataFrame:
@@ -95,7 +118,7 @@ def _moved(wishes: DataFrame, way: str, allowed: Mapping[Route, int], total: int
     )
     staying = wishes.where(f"{way} IS NULL").select("doc_id", "degree", "shard")
     asking = wishes.where(f"{way} IS NOT NULL").selectExpr(
-        *staying.columns, f"{way}.target", f"at_home - {way}.votes AS loss"
+        *staying.columns, f"{way}.target", f"-least({way}.votes - at_home, {TOP_GRADE}) AS loss"
     )
     queued = numbered(
         asking, within=["shard", "target"], first_by=["loss"], shuffled_by=["doc_id"], at_most=total
@@ -106,40 +129,41 @@ def _moved(wishes: DataFrame, way: str, allowed: Mapping[Route, int], total: int
     )
 
 
+def _census(wishes: DataFrame, shards: int) -> tuple[int, list[int], dict[str, dict[Route, int]]]:
+    """The uncut link ends, each shard's rows, and each way's wishes by route."""
+    routes = "stack(3, 'home', shard, 'down', down.target, 'up', up.target) AS (way, target)"
+    counts = (
+        wishes.selectExpr("shard", "at_home", routes)
+        .where("target IS NOT NULL")
+        .groupBy("way", "shard", "target")
+        .agg(F.count("*"), F.sum("at_home"))
+    )
+    uncut, loads, wanted = 0, [0] * shards, defaultdict(dict)
+    for way, shard, target, count, at_home in counts.collect():
+        if way == "home":
+            uncut, loads[shard] = uncut + at_home, count
+        else:
+            wanted[way][shard, target] = count
+    return uncut, loads, wanted
+
+
 def _propagate(
     placed: DataFrame, edges: DataFrame, capacities: Sequence[int], max_steps: int
 ) -> tuple[DataFrame, list[int]]:
-    """The placement with the fewest cut links that the steps reach, and its rows per shard.
-
-    Only counts per shard and route reach the coordinating process.
-    """
-    best, ways = None, ["down", "up"]
+    """The placement with the fewest cut links that the steps reach, and its rows per shard."""
+    most_uncut, best_step, ways = -1, 0, ["down", "up"]
     for step in range(max_steps + 1):
         wishes = _with_wishes(placed, edges)
-        routes = "stack(3, 'home', shard, 'down', down.target, 'up', up.target) AS (way, target)"
-        counts = (
-            wishes.selectExpr("shard", "at_home", routes)
-            .where("target IS NOT NULL")
-            .groupBy("way", "shard", "target")
-            .agg(F.count("*").alias("n"), F.sum("at_home").alias("uncut"))
-            .collect()
-        )
-        wanted = {
-            way: {(row.shard, row.target): row.n for row in counts if row.way == way}
-            for way in ("home", *ways)
-        }
-        loads = [wanted["home"].get((shard, shard), 0) for shard in range(len(capacities))]
-        uncut = sum(row.uncut for row in counts if row.way == "home")
-        if best and uncut <= best[0]:
-            break
-        best = uncut, placed, loads
+        uncut, loads, wanted = _census(wishes, len(capacities))
+        if uncut > most_uncut:
+            most_uncut, best_step, best = uncut, step, (placed, loads)
         room = [capacity - load for capacity, load in zip(capacities, loads)]
         way = next((way for way in ways if quotas(wanted[way], room)), None)
-        if not way or step == max_steps:
+        if not way or step in (max_steps, best_step + len(ways)):
             break
-        placed = materialize(_moved(wishes, way, quotas(wanted[way], room), max(loads)), "at")
+        placed = materialize(_moved(wishes, way, quotas(wanted[way], room), max(loads)), "placed")
         ways.sort(key=way.__eq__)
-    return best[1:]
+    return best
 
 
 def _fill(
