@@ -4,6 +4,8 @@ Each body is parsed once and checked within its own row, with no shuffle. Only a
 broken or doubtful is read a second time, to say exactly what is wrong with it.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from creaseline.functions.documents import (
 from creaseline.functions.labels import season_year
 from creaseline.sources import schemas
 
-# Spark's JSON parser stops at the end of the first value. Inside this envelope, anything after
-# the document becomes a syntax error or a second element instead of passing unseen.
-_ENVELOPE = """concat('{"documents":[', body, '],"closed":true}')"""
+# Spark's JSON parser stops at the end of the first value. So a body is parsed as the first of two
+# elements of a list, whose second is an end marker. The list's name and the marker are secret, so
+# a body that closes the list, or opens another, can't make that come out right.
+_SECRET = f"k{secrets.token_hex(12)}"
+_ENVELOPE = f"""concat('{{"{_SECRET}":[', body, ',{{"{_SECRET}":true}}]}}')"""
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
@@ -31,14 +35,15 @@ _MAY_NOT_BE_TEXT = r"^([-0-9\[{]|true$|false$)"
 
 
 def _parsed_as(document_type: str) -> str:
-    schema = f"documents array<{document_type}>, closed boolean, corrupt string"
-    return f"from_json({_ENVELOPE}, '{schema}', {_STRICT_JSON})"
+    element = f"{document_type.removesuffix('>')}, {_SECRET}: boolean>"
+    return f"from_json({_ENVELOPE}, '{_SECRET} array<{element}>, corrupt string', {_STRICT_JSON})"
 
 
 def _is_clean(envelope: str) -> str:
+    elements = f"{envelope}.{_SECRET}"
     return (
-        f"({envelope}.corrupt IS NULL AND {envelope}.closed AND size({envelope}.documents) = 1"
-        f" AND get({envelope}.documents, 0) IS NOT NULL) IS TRUE"
+        f"({envelope}.corrupt IS NULL AND size({elements}) = 2"
+        f" AND get({elements}, 0) IS NOT NULL AND get({elements}, 1).{_SECRET}) IS TRUE"
     )
 
 
@@ -64,7 +69,7 @@ def _has_mistyped_text() -> str:
     return f"""
         exists(array_distinct({as_strings}), text -> text RLIKE r'{_MAY_NOT_BE_TEXT}')
         AND exists(
-            {_parsed_as(schemas.match_document("variant"))}.documents,
+            {_parsed_as(schemas.match_document("variant"))}.{_SECRET},
             d -> exists({as_variants}, value -> schema_of_variant(value) != 'STRING'))"""
 
 
@@ -120,8 +125,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     documents = parsed.selectExpr(
         *files.columns,
         "if(endswith(file_name, '.json'), left(file_name, len(file_name) - 5), NULL) AS match_id",
-        "get(e.documents, 0).info AS info",
-        "get(e.documents, 0).innings AS innings",
+        f"get(e.{_SECRET}, 0).info AS info",
+        f"get(e.{_SECRET}, 0).innings AS innings",
         f"{_is_clean('e')} AS is_clean",
     ).withColumns(
         {"season_year": season_year("info.season"), "balls": F.expr(all_balls("innings"))}
