@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.errors import ConvergenceError
-from creaseline.runtime.scratch import materialize
+from creaseline.runtime.scratch import RollingTable, materialize
 
 STEPS_PER_CYCLE = 8
 MOST_CYCLES = 200
@@ -109,12 +109,13 @@ def solve(
     )
     state = _start(nodes, hubs)
     routes = materialize(_routes(state, links, hubs), "routes")
+    saved = RollingTable(nodes.sparkSession, "solver")
     for _ in range(MOST_CYCLES):
         worst = state.selectExpr("max(abs(diagonal * step0))").first()[0]
         if worst is None or worst <= tolerance:
             return state.select("node", "value")
         for number in range(1, STEPS_PER_CYCLE + 1):
             state = _with_next_step(state, routes, number)
-        state = materialize(state, "solver")
+        state = saved.advance(state)
         state = _advanced(state, _best_mix(state))
     raise ConvergenceError(f"An equation is still off by {worst:g} after {MOST_CYCLES} cycles.")

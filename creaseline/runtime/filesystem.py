@@ -2,11 +2,16 @@
 
 import json
 import uuid
+from collections import defaultdict
+from collections.abc import Collection
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By folder, the entries that this process has made. Nothing else is ever removed.
+_claimed: defaultdict[str, set[str]] = defaultdict(set)
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
@@ -23,10 +28,26 @@ class Folder:
         """Whether the named entry exists, or the folder itself if no name is given."""
         return self._fs.exists(self._child(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest entry name that fits a glob pattern, or None if none does."""
-        found = self._fs.globStatus(self._child(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def address(self, name: str = "") -> str:
+        """The full address, with its scheme, of the named entry or of the folder itself."""
+        return self._fs.makeQualified(self._child(name)).toString()
+
+    def find(self, pattern: str) -> list[str]:
+        """The entries that fit a glob pattern, relative to the folder."""
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus(self._child(pattern)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def claim(self, *names: str) -> None:
+        """Note that this process has made these entries, which lets it ``retire`` them later."""
+        _claimed[self.address()].update(names)
+
+    def retire(self, keep: Collection[str]) -> None:
+        """Remove the entries that this process has made here, except those to ``keep``."""
+        claimed = _claimed[self.address()]
+        for name in sorted(claimed.difference(keep)):
+            self._fs.delete(self._child(name), True)
+            claimed.discard(name)
 
     def read_json(self, name: str) -> Any:
         """Load one small JSON file."""
@@ -57,9 +78,8 @@ class Folder:
 
     def subfolder(self, name: str) -> str:
         """The full address of a subfolder, which is created if it is missing."""
-        subfolder = self._fs.makeQualified(self._child(name))
-        self._fs.mkdirs(subfolder)
-        return subfolder.toString()
+        self._fs.mkdirs(self._child(name))
+        return self.address(name)
 
     def temporary_subfolder(self, label: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""

@@ -1,6 +1,7 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +40,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class RollingTable:
+    """The state of an iteration. Once a step is written, the one before it is removed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = Folder(spark, scratch_folder(spark, label))
+        self._steps = count()
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. Frames built on the step before can't be read afterwards."""
+        name = f"step-{next(self._steps)}"
+        path = f"{self._folder.path}/{name}"
+        rows.write.parquet(path)
+        self._folder.claim(name)
+        self._folder.retire(keep=[name])
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,14 +8,14 @@ BROADCAST_BYTES = 4 * 1024 * 1024
 BROADCAST_IDS = 1_000_000
 
 
-def _planned_bytes(rows: DataFrame) -> int:
+def planned_bytes(rows: DataFrame) -> int:
     """The planner's figure: the size of the files for a scan, and huge if it can't tell."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a table is known to be small enough to send to every executor."""
-    return _planned_bytes(rows) <= BROADCAST_BYTES
+    return planned_bytes(rows) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     input that is tiny, or large enough to fill the cluster, is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, _planned_bytes(rows) // BYTES_WORTH_A_TASK)
+    tasks = min(cores, planned_bytes(rows) // BYTES_WORTH_A_TASK)
     if tasks <= 2 or tasks <= 2 * rows.rdd.getNumPartitions():
         return rows
     return rows.repartition(tasks, key)

@@ -1,6 +1,8 @@
 """Scratch space, size checks and concurrent actions."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -44,3 +46,11 @@ def test_concurrent_actions_keep_the_callers_job_properties(spark):
     context.setLocalProperty("owner", "nightly")
     seen = for_each(spark, lambda _: context.getLocalProperty("owner"), "ab")
     assert seen == {"a": "nightly", "b": "nightly"}
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    table, state = scratch.RollingTable(spark, "counter"), spark.range(1)
+    for _ in range(3):
+        state = table.advance(state.selectExpr("id + 1 AS id"))
+    home = Path(urlparse(state.inputFiles()[0]).path).parents[1]
+    assert state.first().id == 3 and len([*home.iterdir()]) == 1
