@@ -1,110 +1,78 @@
 """Bradley-Terry strengths: a side of strength s beats one of strength t with chance s / (s + t).
 
 Each franchise is given one win and one loss against a side of strength 1, which keeps an unbeaten
-team's strength finite. The fit is Newton's method on the logarithms of the strengths.
+team's strength finite. On the logarithms of the strengths this is a logistic regression with one
+sparse, weighted example per rivalry and outcome, which Spark fits on the executors.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creaseline.errors import ConvergenceError
-from creaseline.models import linear_system
 from creaseline.operators.results import head_to_head
 from creaseline.runtime.scratch import materialize
 
-# A policy of up to this many franchises has at most 250,000 rivalries, whatever the number of
-# matches, and its Newton steps are taken in memory. Larger ones take them on the cluster.
-SMALL_LEAGUE = 500
-MOST_STEPS = 200
-STEP_TOLERANCE = 1e-5
-
+MOST_STEPS = 2_000
+CENTRING_STEPS = 20
 
-def _step_share(longest: float) -> float:
-    """The share of a Newton step that is sure to improve a logistic likelihood."""
-    return math.log1p(2 * longest) / (2 * longest)
 
+def _examples(rivalries: DataFrame, sides: DataFrame, size: int) -> DataFrame:
+    """Weighted outcomes whose features are +1 for one side and -1 for the other, if it is real."""
+    real = (
+        rivalries.join(sides.selectExpr("franchise_id AS team_id", "slot"), "team_id")
+        .join(sides.selectExpr("franchise_id AS opponent_id", "slot AS theirs"), "opponent_id")
+        .where("slot < theirs")
+        .selectExpr("array(slot, theirs) AS indices", "array(1D, -1D) AS values", "won", "lost")
+    )
+    added = sides.selectExpr("array(slot)", "array(1D)", "1L", "1L")
+    # A sparse vector has no constructor in SQL, but it can be read from its stored form.
+    stored = F.expr(f"to_json(struct((0 AS type, {size} AS size, indices, values) AS vector))")
+    features = F.from_json(stored, StructType().add("vector", VectorUDT()))["vector"]
+    outcomes = F.expr("stack(2, 1D, won, 0D, lost) AS (label, weight)")
+    return real.union(added).select(features.alias("features"), outcomes).where("weight > 0")
 
-def _fit_in_memory(rivalries: DataFrame) -> DataFrame:
-    table = rivalries.toArrow()
-    ids, us = np.unique(table["team_id"].to_numpy(), return_inverse=True)
-    them = np.searchsorted(ids, table["opponent_id"].to_numpy())
-    wins = np.zeros((len(ids), len(ids)), dtype=np.int64)
-    wins[us, them] = table["won"].to_numpy()
-    games, rating = wins + wins.T, np.zeros(len(ids))
-    for _ in range(MOST_STEPS):
-        chance = 1 / (1 + np.exp(rating[None, :] - rating[:, None]))
-        prior = 1 / (1 + np.exp(-rating))
-        surplus = (wins - games * chance).sum(axis=1) + 1 - 2 * prior
-        coupling = games * chance * (1 - chance)
-        curvature = np.diag(coupling.sum(axis=1) + 2 * prior * (1 - prior)) - coupling
-        step = np.linalg.solve(curvature, surplus)
-        longest = np.abs(step).max(initial=0)
-        if longest < STEP_TOLERANCE:
-            fitted = {
-                "franchise_id": pa.array(ids, pa.string()),
-                "matches": games.sum(axis=1),
-                "won": wins.sum(axis=1),
-                "strength": np.exp(rating),
-            }
-            return rivalries.sparkSession.createDataFrame(pa.table(fitted))
-        rating += _step_share(longest) * step
-    raise ConvergenceError(f"Team strengths did not settle in {MOST_STEPS} steps.")
 
+def _centred(ratings: np.ndarray) -> np.ndarray:
+    """Shift all ratings until they win half of the added games.
 
-def _newton_step(rivalries: DataFrame, ratings: DataFrame) -> DataFrame:
-    links = (
-        rivalries.join(ratings.selectExpr("node AS team_id", "rating"), "team_id")
-        .join(ratings.selectExpr("node AS opponent_id", "rating AS theirs"), "opponent_id")
-        .selectExpr(
-            "opponent_id AS source",
-            "team_id AS target",
-            "1 / (1 + exp(-rating)) AS prior",
-            "1 / (1 + exp(theirs - rating)) AS chance",
-            "won - (won + lost) * chance AS surplus",
-            "(won + lost) * chance * (1 - chance) AS weight",
-        )
-    )
-    links = materialize(links, "chances")
-    nodes = links.groupBy(F.col("target").alias("node")).agg(
-        F.expr("sum(weight) + max(2 * prior * (1 - prior)) AS diagonal"),
-        F.expr("sum(surplus) + max(1 - 2 * prior) AS constant"),
-    )
-    return linear_system.solve(nodes, links, tolerance=STEP_TOLERANCE / 10)
+    Only those games fix the common level, and among billions of real ones they weigh too little
+    for the optimiser to settle it.
+    """
+    for _ in range(CENTRING_STEPS):
+        chances = 1 / (1 + np.exp(-ratings))
+        ratings = ratings - (chances - 0.5).sum() / (chances * (1 - chances)).sum()
+    return ratings
 
 
-def _fit_on_cluster(rivalries: DataFrame) -> DataFrame:
-    rivalries = materialize(rivalries, "rivalries")
-    ratings = rivalries.groupBy(F.col("team_id").alias("node")).agg(
-        F.expr("sum(won + lost) AS matches"), F.sum("won").alias("won"), F.lit(0.0).alias("rating")
+def _fit(examples: DataFrame) -> np.ndarray:
+    regression = LogisticRegression(
+        weightCol="weight", fitIntercept=False, regParam=0.0, tol=0.0, maxIter=MOST_STEPS
     )
-    for _ in range(MOST_STEPS):
-        step = _newton_step(rivalries, ratings)
-        longest = step.selectExpr("max(abs(value))").first()[0] or 0.0
-        if longest < STEP_TOLERANCE:
-            return ratings.selectExpr(
-                "node AS franchise_id", "matches", "won", "exp(rating) AS strength"
-            )
-        moved = F.col("rating") + F.col("value") * _step_share(longest)
-        ratings = ratings.join(step, "node").withColumn("rating", moved).drop("value")
-        ratings = materialize(ratings, "ratings")
-    raise ConvergenceError(f"Team strengths did not settle in {MOST_STEPS} steps.")
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= MOST_STEPS:
+        raise ConvergenceError(f"Team strengths did not settle in {MOST_STEPS} steps.")
+    return np.exp(_centred(model.coefficients.toArray()))
 
 
-def team_strength(
-    matches: DataFrame, teams: DataFrame, small_league: int = SMALL_LEAGUE
-) -> DataFrame:
+def team_strength(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Rate each franchise by its decided matches against other known franchises.
 
-    The model needs only the wins and losses of each rivalry, which Spark counts first.
+    The model needs only the wins and losses of each rivalry, which are counted first.
     """
-    rivalries = (
-        head_to_head(matches, teams)
-        .where("team_id != opponent_id AND won + lost > 0")
-        .select("team_id", "opponent_id", "won", "lost")
+    rivalries = head_to_head(matches, teams).where("team_id != opponent_id AND won + lost > 0")
+    rivalries = materialize(rivalries.select("team_id", "opponent_id", "won", "lost"), "rivalries")
+    sides = (
+        rivalries.groupBy(F.col("team_id").alias("franchise_id"))
+        .agg(F.expr("sum(won + lost) AS matches"), F.sum("won").alias("won"))
+        .withColumn("slot", F.row_number().over(Window.orderBy("franchise_id")) - 1)
     )
-    fit = _fit_in_memory if teams.count() <= small_league else _fit_on_cluster
-    return fit(rivalries)
+    sides = materialize(sides, "sides")
+    size = sides.count()
+    strengths = _fit(_examples(rivalries, sides, size)) if size else np.empty(0)
+    fitted = pa.table({"slot": np.arange(size), "strength": strengths})
+    return sides.join(matches.sparkSession.createDataFrame(fitted), "slot").drop("slot")

@@ -89,13 +89,13 @@ def test_team_strengths_balance_expected_and_actual_wins(spark, data_dir):
         assert 2 * own / (own + 1) + expected == pytest.approx(won + 1, abs=1e-4)
 
 
-def test_a_large_league_gets_the_same_strengths_on_the_cluster(make):
-    games = [{"winner": "owl"}] * 3 + [{"team1": "eel", "winner": side} for side in ("eel", "yak")]
-    matches = make("matches", *({"match_id": str(n)} | game for n, game in enumerate(games)))
-    small = values(bradley_terry.team_strength(matches, make.policies.teams))
-    large = values(bradley_terry.team_strength(matches, make.policies.teams, small_league=0))
-    assert [row[:3] for row in large] == [("eel", 2, 1), ("owl", 3, 3), ("yak", 5, 1)]
-    assert [row[3] for row in large] == pytest.approx([row[3] for row in small], rel=1e-4)
+def test_an_unbeaten_teams_strength_is_finite(make):
+    matches = make("matches", *({"match_id": str(n), "winner": "owl"} for n in range(5)))
+    # With s = 3 and t = 1/3, both sides of 5 + 1 = 2s / (s + 1) + 5s / (s + t) are 6.
+    assert values(bradley_terry.team_strength(matches, make.policies.teams)) == [
+        ("owl", 5, 5, pytest.approx(3)),
+        ("yak", 5, 0, pytest.approx(1 / 3)),
+    ]
 
 
 def test_elo_peak_is_taken_after_a_match_so_it_can_be_below_the_start(make):
