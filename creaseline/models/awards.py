@@ -70,7 +70,7 @@ def player_of_match(
     matches: DataFrame,
     learn_before: str = training.LEARN_BEFORE,
 ) -> DataFrame:
-    """The likeliest holder of the award in each later match, also where none is recorded.
+    """The likeliest holder of the award in each later match, and in each that has none recorded.
 
     With no earlier awards to learn from, the top scorer is named.
     """
@@ -96,7 +96,9 @@ def player_of_match(
         )
     )
     label = "player_id = player_of_match"
-    split = training.split_by_date(candidates, label, _FEATURES, learn_before)
+    split = training.split_by_date(
+        candidates, label, _FEATURES, learn_before, score_unlabelled=True
+    )
     top_scorer = F.expr("if(batted, runs, double('-inf'))")
     return (
         training.with_chance(split, "merit", untrained=top_scorer)

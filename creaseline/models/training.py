@@ -22,16 +22,24 @@ class Split(NamedTuple):
 
 
 def split_by_date(
-    examples: DataFrame, label: str, features: Sequence[str], learn_before: str
+    examples: DataFrame,
+    label: str,
+    features: Sequence[str],
+    learn_before: str,
+    score_unlabelled: bool = False,
 ) -> Split:
-    """Write the examples down once and divide them. The label and features are SQL expressions."""
+    """Write the examples down once and divide them. The label and features are SQL expressions.
+
+    With ``score_unlabelled``, an earlier example that has no label counts as a later one.
+    """
     rows = materialize(examples, "examples").selectExpr(
         "*",
         f"double({label}) AS label",
         f"CAST(array({', '.join(features)}) AS array<double>) AS features",
     )
     is_earlier = F.col("match_date") < learn_before
-    return Split(rows.where(is_earlier).where("label IS NOT NULL"), rows.where(~is_earlier))
+    teaches = is_earlier & F.isnotnull("label")
+    return Split(rows.where(teaches), rows.where(~teaches if score_unlabelled else ~is_earlier))
 
 
 def _fitted_sum(regression: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:

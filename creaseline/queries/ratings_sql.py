@@ -73,8 +73,8 @@ GROUP BY ALL HAVING min(over_no) < 10 AND max(over_no) >= 10
 """
 
 TOP_SCORERS = """
-SELECT match_date < '2020-01-01' AS is_earlier, match_id, player_of_match,
-    first(batter_id ORDER BY runs DESC, batter_id)
+SELECT match_date < '2020-01-01' AND player_of_match IS NOT NULL AS is_earlier, match_id,
+    player_of_match, first(batter_id ORDER BY runs DESC, batter_id)
 FROM (SELECT match_id, batter_id, sum(runs_batter) AS runs FROM stored_deliveries
       WHERE NOT is_super_over GROUP BY ALL)
 JOIN stored_matches USING (match_id) GROUP BY ALL

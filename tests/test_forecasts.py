@@ -97,6 +97,13 @@ def test_award_model_beats_naming_the_top_scorer_without_seeing_later_awards(sam
     assert [row[-1] for row in blind] == [row[-1] for row in found]
 
 
+def test_an_early_match_without_an_award_gets_a_holder(make):
+    matches = make("matches", {"player_of_match": "ana"}, {"match_id": "2"})
+    deliveries = make.deliveries({"runs_batter": 6}, {"match_id": "2", "runs_batter": 6})
+    found = awards.player_of_match(deliveries, make("dismissals"), make("fielding"), matches)
+    assert values(found) == [("2", None, "ana")]
+
+
 def test_models_give_sane_answers_for_dirty_matches(awkward):
     chances = forecast(forecasts.chase_win_probability, awkward)
     assert [row[:-1] for row in chances] == earlier_and_later(awkward.folder, CHASE_OVERS)[1]
