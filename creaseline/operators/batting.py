@@ -32,18 +32,20 @@ def batting_innings(deliveries: DataFrame, dismissals: DataFrame, matches: DataF
     """One row per batter and regular innings of a known match, with whether it ended out.
 
     Someone run out before facing a ball has no row. A batter with several dismissal entries in
-    one innings has a row for each.
+    one innings has a row for each. The outs ride on their match's row, so the scores join once.
     """
     seasons = matches.select("match_id", "season", season_year().alias("season_year"))
     outs = (
         rules.regular_play(dismissals)
         .where(rules.is_out())
-        .selectExpr(*INNINGS_KEY, "player_out_id AS player_id", "true AS was_dismissed")
+        .groupBy("match_id")
+        .agg(F.expr("collect_list((innings_no, player_out_id)) AS outs"))
     )
+    own_outs = "filter(outs, o -> o.innings_no = innings_no AND o.player_out_id = player_id)"
     return (
         batter_scores(deliveries, "batting_team")
-        .join(outs, [*INNINGS_KEY, "player_id"], "left")
-        .join(seasons, "match_id")
+        .join(seasons.join(outs, "match_id", "left"), "match_id")
+        .selectExpr("*", f"explode_outer({own_outs}) AS dismissal")
         .selectExpr(
             *INNINGS_KEY,
             "player_id",
@@ -54,7 +56,7 @@ def batting_innings(deliveries: DataFrame, dismissals: DataFrame, matches: DataF
             "balls",
             "fours",
             "sixes",
-            "was_dismissed IS NOT NULL AS is_out",
+            "dismissal IS NOT NULL AS is_out",
         )
     )
 

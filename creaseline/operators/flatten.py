@@ -135,8 +135,11 @@ def _id_in_over(role: str) -> str:
     return f"CASE ball.{role} {known} ELSE {player_id(f'ball.{role}')} END"
 
 
-def balls(documents: DataFrame) -> DataFrame:
-    """One numbered row per delivery as it was recorded, its wicket entries still nested."""
+def balls(documents: DataFrame, of_overs: str = "true") -> DataFrame:
+    """One numbered row per delivery as it was recorded, its wicket entries still nested.
+
+    ``of_overs`` is a condition on an over, ``entry``. Other overs are counted but not unpacked.
+    """
     return (
         innings_context(documents)
         .selectExpr(
@@ -145,6 +148,7 @@ def balls(documents: DataFrame) -> DataFrame:
                 array_append(starts, element_at(starts, -1) + size(o.deliveries))) AS starts""",
         )
         .selectExpr("*", "posexplode(overs) AS (over_index, entry)")
+        .where(of_overs)
         .selectExpr("*", "get(entry.deliveries, 0) AS opening")
         .selectExpr("*", *(f"{player_id(f'opening.{role}')} AS opening_{role}" for role in _ROLES))
         .selectExpr("*", "posexplode(entry.deliveries) AS (ball_index, ball)")
@@ -184,7 +188,8 @@ def deliveries(documents: DataFrame) -> DataFrame:
 
 
 def _wicket_entries(documents: DataFrame) -> DataFrame:
-    return balls(documents).selectExpr("*", "inline(wickets)")
+    has_wicket = "exists(entry.deliveries, ball -> ball.wickets IS NOT NULL)"
+    return balls(documents, has_wicket).selectExpr("*", "inline(wickets)")
 
 
 def dismissals(documents: DataFrame) -> DataFrame:

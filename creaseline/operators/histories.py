@@ -15,6 +15,7 @@ from creaseline.operators.timeline import (
     with_earlier_eras,
     with_look_back,
 )
+from creaseline.runtime.scratch import materialize
 
 FORM_INNINGS = 10
 
@@ -58,9 +59,9 @@ def batting_form(
     era_size: int = MATCHES_PER_ERA,
 ) -> DataFrame:
     """Each batter's innings log, with career runs to date and form over the latest innings."""
-    scores = batter_scores(deliveries).join(
-        in_eras(matches.select(*MATCH_ORDER), era_size), "match_id"
-    )
+    dated = in_eras(matches.select(*MATCH_ORDER), era_size)
+    scores = batter_scores(deliveries).drop("fours", "sixes").join(dated, "match_id")
+    scores = materialize(scores, "scores")
     totals = {
         "career_innings": F.count("*"),
         "career_runs": F.sum("runs"),

@@ -13,6 +13,8 @@ from creaseline.functions.rules import INNINGS_KEY
 from creaseline.operators.batting import batter_scores
 from creaseline.operators.careers import with_display_name
 from creaseline.operators.results import with_franchise_name
+from creaseline.runtime.scratch import materialize
+from creaseline.runtime.sizing import broadcast_if_few, is_small
 
 BOARD_SIZE = 100
 
@@ -25,6 +27,21 @@ def _board(rows: DataFrame, order: list[Column | str], size: int) -> DataFrame:
     return rows.orderBy(*order).limit(size).withColumn("position", position)
 
 
+def _innings_board(
+    innings: DataFrame, players: DataFrame, order: list[Column | str], size: int
+) -> DataFrame:
+    """The best innings of registered players, with names, without shuffling all by player.
+
+    Where the register is too large to broadcast, the ids that it lacks are few.
+    """
+    if is_small(players):
+        return _board(with_display_name(innings, F.broadcast(players)), order, size)
+    strangers = innings.select("player_id").distinct().join(players, "player_id", "left_anti")
+    strangers = broadcast_if_few(materialize(strangers, "unregistered"))
+    board = _board(innings.join(strangers, "player_id", "left_anti"), order, size)
+    return with_display_name(board, players)
+
+
 def _with_date(board: DataFrame, matches: DataFrame, size: int) -> DataFrame:
     """Look up dates after the cut. The second limit drops nothing; it saves a sorting shuffle."""
     dated = board.join(matches.select("match_id", "match_date"), "match_id")
@@ -51,7 +68,7 @@ def highest_scores(
 ) -> DataFrame:
     """The highest individual innings; of equal scores the faster comes first."""
     order = [F.desc("runs"), "balls", *INNINGS_KEY, "player_id", "team"]
-    board = _board(with_display_name(batting_innings, players), order, size)
+    board = _innings_board(batting_innings, players, order, size)
     score = batting_score("runs", "is_out").alias("score")
     return _with_date(board, matches, size).select(
         *_HOLDER, score, "balls", "fours", "sixes", *_OCCASION
@@ -63,7 +80,7 @@ def best_bowling(
 ) -> DataFrame:
     """The best figures in an innings: most wickets, then fewest runs. It takes a wicket."""
     order = [F.desc("wickets"), "runs", *INNINGS_KEY, "player_id"]
-    board = _board(with_display_name(bowling_innings.where("wickets > 0"), players), order, size)
+    board = _innings_board(bowling_innings.where("wickets > 0"), players, order, size)
     return _with_date(board, matches, size).select(
         *_HOLDER,
         bowling_figures("wickets", "runs").alias("figures"),

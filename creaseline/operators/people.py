@@ -18,12 +18,14 @@ _MENTIONS = joined(
     "filter(flatten(array_compact(wickets.fielders)).name, name -> name != '')",
 )
 
+_PLAYER_ID = f"coalesce(registered_id, {fallback_id('name')}) AS player_id"
+
 # Every distinct spelling of a register row.
 _SPELLINGS = "array_distinct(array_compact(array_append(aliases, display_name)))"
 
 
-def mentions_by_match(documents: DataFrame) -> DataFrame:
-    """One row per match and name used in it, with the name's player id and number of mentions.
+def _mentions(documents: DataFrame) -> DataFrame:
+    """One row per mention, with the name's id if its match's registry has one.
 
     A mention is a squad entry, the first player of the match, one of a delivery's three people, a
     player out or a named fielder. Umpires are in the registry but are never mentioned.
@@ -40,13 +42,21 @@ def mentions_by_match(documents: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "explode_outer(names) AS name")
         .where("name IS NOT NULL")
-        .groupBy("match_id", "match_date", "name", F.expr("registry[name] AS registered_id"))
+        .selectExpr("match_id", "match_date", "name", "registry[name] AS registered_id")
+    )
+
+
+def mentions_by_match(documents: DataFrame) -> DataFrame:
+    """One row per match and name used in it, with the name's player id and number of mentions."""
+    return (
+        _mentions(documents)
+        .groupBy("match_id", "match_date", "name", "registered_id")
         .agg(F.count("*").alias("mentions"))
         .selectExpr(
             "match_id",
             "match_date",
             "name",
-            f"coalesce(registered_id, {fallback_id('name')}) AS player_id",
+            _PLAYER_ID,
             "registered_id IS NULL AS is_fallback",
             "mentions",
         )
@@ -56,10 +66,10 @@ def mentions_by_match(documents: DataFrame) -> DataFrame:
 def player_spellings(documents: DataFrame) -> DataFrame:
     """How often each spelling of each player is used, its first match and its latest date."""
     return (
-        mentions_by_match(documents)
-        .groupBy("player_id", "name")
+        _mentions(documents)
+        .groupBy(F.expr(_PLAYER_ID), "name")
         .agg(
-            F.sum("mentions").alias("mentions"),
+            F.count("*").alias("mentions"),
             F.min("match_id").alias("first_match"),
             F.max("match_date").alias("last_seen"),
         )
@@ -169,3 +179,19 @@ def link_fallback_players(register: DataFrame) -> DataFrame:
             "if(candidates = 1, player_id, NULL) AS player_id",
         )
     )
+
+
+def with_fallbacks_folded(register: DataFrame, links: DataFrame) -> DataFrame:
+    """Drop each linked ``fallback_id``, and give its ``player_id`` the spellings that they lack."""
+    inherited = (
+        register.selectExpr("player_id AS fallback_id", f"explode({_SPELLINGS}) AS name")
+        .join(links, "fallback_id")
+        .groupBy("player_id")
+        .agg(F.sort_array(F.collect_set("name")).alias("inherited"))
+    )
+    return (
+        register.join(links.selectExpr("fallback_id AS player_id"), "player_id", "left_anti")
+        .join(inherited, "player_id", "left")
+        .withColumn("aliases", F.expr(joined("aliases", f"array_except(inherited, {_SPELLINGS})")))
+        .select(*register.columns)
+    )

@@ -8,6 +8,8 @@ from creaseline.queries import analysis, ingest, records, validation
 from creaseline.queries.catalogue import all_queries
 
 RELATIONAL = {module.__name__ for module in (records, analysis, validation)}
+# These two broadcast a side whose size they have checked; see their own test.
+INNINGS_BOARDS = ["lb_highest_scores", "lb_best_bowling"]
 
 
 def plan_of(frame) -> str:
@@ -28,7 +30,39 @@ def test_no_query_forces_a_broadcast_or_needs_all_pairs_or_python(
     spark, sample_dir, nothing_is_small, name
 ):
     plan = plan_of(all_queries()[name](spark, sample_dir))
-    assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas|InArrow", plan)
+    assert not re.search("NestedLoop|CartesianProduct|EvalPython|InPandas|InArrow", plan)
+    boards = len(INNINGS_BOARDS) if name == "check_known_records" else name in INNINGS_BOARDS
+    assert plan.count("BroadcastHashJoin") == boards
+
+
+def shuffle_keys(frame) -> list[str]:
+    found = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(frame))
+    return sorted(re.sub(r"#\d+L?", "", keys) for keys in found)
+
+
+@pytest.mark.parametrize("name", INNINGS_BOARDS)
+def test_with_a_large_register_names_are_joined_after_the_cut(
+    spark, sample_dir, nothing_is_small, monkeypatch, name
+):
+    usual = all_queries()[name](spark, sample_dir)
+    monkeypatch.setattr("creaseline.runtime.sizing.BROADCAST_BYTES", 0)
+    large = all_queries()[name](spark, sample_dir)
+    assert "player_id" not in shuffle_keys(usual)
+    assert "stored_players" not in plan_of(large).rpartition("TakeOrderedAndProject")[2]
+    assert large.collect() == usual.collect()
+
+
+def test_batting_scores_are_joined_once(spark, sample_dir, nothing_is_small):
+    keys = shuffle_keys(records.batting_innings(spark, sample_dir))
+    assert keys == ["match_id"] * 3 + ["match_id, innings_no, batter_id, batting_team"]
+
+
+def test_form_is_read_from_stored_scores(spark, sample_dir):
+    assert "stored_deliveries" not in plan_of(analysis.batting_form(spark, sample_dir))
+
+
+def test_mentions_are_not_shuffled_by_match(spark, sample_dir, nothing_is_small):
+    assert "match_id" not in "".join(shuffle_keys(ingest.ingest_players(spark, sample_dir)))
 
 
 def test_a_leaderboard_reads_only_its_columns_and_never_sorts_everything(
