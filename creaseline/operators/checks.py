@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions import rules
@@ -104,16 +104,26 @@ def win_margins(matches: DataFrame, innings: DataFrame) -> DataFrame:
 
 
 def franchise_set(teams: DataFrame, expected: int, required_ids: Collection[str]) -> DataFrame:
-    """One row: the number of franchises, and which of the required ids are missing.
+    """One row for the number of franchises, and one for each required id, which must occur once.
 
-    Requiring both clubs of one city catches a policy edit that merges them by mistake.
+    Requiring both clubs of one city catches a policy edit that merges them by mistake, or that
+    swaps one for another and so keeps the count.
     """
-    required = F.lit(sorted(required_ids)).cast("array<string>")
-    franchise = F.col("franchise_id")
-    present = F.collect_set(F.when(F.array_contains(required, franchise), franchise))
-    return teams.agg(
-        F.count("*").alias("franchises"), F.array_except(required, present).alias("missing_ids")
-    ).withColumn("passed", (F.col("franchises") == expected) & (F.size("missing_ids") == 0))
+
+    def finding(name: str, subject: str, wanted: int, observed: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("check_name"),
+            F.lit(subject).alias("subject"),
+            F.lit(wanted).cast("bigint").alias("expected"),
+            observed.alias("observed"),
+            (observed == wanted).alias("passed"),
+        )
+
+    findings = [finding("franchise_count", "team_policy", expected, F.count("*"))] + [
+        finding("required_franchise", club, 1, F.count_if(F.col("franchise_id") == club))
+        for club in sorted(set(required_ids))
+    ]
+    return teams.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
 def franchise_merges(matches: DataFrame, teams: DataFrame) -> DataFrame:

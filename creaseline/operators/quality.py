@@ -1,5 +1,6 @@
 """The nine checks that every build must pass before it ships."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -12,6 +13,8 @@ from creaseline.errors import QualityError
 from creaseline.functions.rules import INNINGS_KEY
 from creaseline.operators import checks
 
+logger = logging.getLogger(__name__)
+
 # The base tables that the checks read.
 CHECKED_TABLES = ("matches", "innings", "deliveries", "players", "teams")
 
@@ -116,6 +119,22 @@ def quality_report(tables: Mapping[str, DataFrame], thresholds: Thresholds) -> D
     return reduce(DataFrame.unionByName, rows).fillna(0).withColumn("passed", F.coalesce(*verdicts))
 
 
+def broken_matches(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``match_id, failed_checks`` of each match with a row that one of the checks counts."""
+    matches, innings, deliveries = tables["matches"], tables["innings"], tables["deliveries"]
+    batters = deliveries.selectExpr("match_id", "batter_id AS player_id").distinct()
+    offenders = {
+        "innings_totals": checks.innings_totals(innings, deliveries),
+        "orphan_deliveries": checks.orphan_deliveries(deliveries, matches),
+        "unresolved_batters": batters.join(tables["players"], "player_id", "left_anti"),
+        "unresolved_teams": checks.team_refs(matches, tables["teams"]).where("side = 1"),
+        "win_margins": checks.win_margins(matches, innings),
+    }
+    named = [rows.select("match_id", F.lit(n).alias("check")) for n, rows in offenders.items()]
+    failed = F.array_join(F.sort_array(F.collect_set("check")), ",")
+    return reduce(DataFrame.union, named).groupBy("match_id").agg(failed.alias("failed_checks"))
+
+
 class CheckResult(NamedTuple):
     """One check's outcome. As text it is a PASS or FAIL line with the detail."""
 
@@ -153,6 +172,11 @@ class Validation:
         """The names of the checks that failed, sorted."""
         return sorted(result.name for result in self.results if not result.passed)
 
+    def log(self) -> None:
+        """Report every check, the failed ones as warnings."""
+        for result in self.results:
+            logger.log(logging.INFO if result.passed else logging.WARNING, "%s", result)
+
     def raise_on_failure(self) -> None:
         """Raise an error that carries the whole report, if any check failed."""
         if self.failed:

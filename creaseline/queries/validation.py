@@ -1,5 +1,7 @@
 """Queries that check the stored tables."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.operators import batting, checks, inventory, leaderboards, quality
@@ -16,6 +18,8 @@ LEAGUE = quality.Thresholds(
     matches_floor=1200,
     deliveries_floor=290_000,
 )
+# The most rebranded club, and clubs of one city that must stay apart.
+REQUIRED_FRANCHISES = ("brolimo_her", "xyeskib_gla", "xyeskib_jac", "xyeskib_nom")
 
 
 def quality_report(
@@ -25,10 +29,23 @@ def quality_report(
     return quality.quality_report(Dataset(spark, data_dir).base_tables(), thresholds)
 
 
-def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each base table is as large as the league's history requires."""
+def check_row_counts(
+    spark: SparkSession, data_dir: str, exact: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Whether each base table is as large as the league requires, or as ``exact`` says."""
     floors = {"matches": LEAGUE.matches_floor, "deliveries": LEAGUE.deliveries_floor}
-    return inventory.check_row_counts(Dataset(spark, data_dir).base_tables(), floors)
+    exact = {"teams": LEAGUE.franchises, **(exact or {})}
+    return inventory.check_row_counts(Dataset(spark, data_dir).base_tables(), floors, exact)
+
+
+def check_franchise_set(
+    spark: SparkSession,
+    data_dir: str,
+    expected: int = LEAGUE.franchises,
+    required_ids: Collection[str] = REQUIRED_FRANCHISES,
+) -> DataFrame:
+    """Whether the team policy has the expected size, and which required clubs it has or lacks."""
+    return checks.franchise_set(Dataset(spark, data_dir).teams, expected, required_ids)
 
 
 def check_orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +119,4 @@ def check_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "best_bowling": records.lb_best_bowling(spark, data_dir),
         "highest_totals": records.lb_highest_totals(spark, data_dir),
     }
-    verdicts = checks.known_records(data.record_claims, boards)
-    return verdicts.withColumn("claim_id", verdicts["claim_id"].cast("string"))
+    return checks.known_records(data.record_claims, boards)

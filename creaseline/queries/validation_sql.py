@@ -9,7 +9,9 @@ _NAMED_SIDES = """(
     FROM stored_matches)"""
 
 CHECK_ROW_COUNTS = """
-SELECT table_name, row_count, floor::BIGINT AS floor, row_count > floor AS passed
+SELECT table_name, row_count, floor::BIGINT AS floor,
+    if(table_name = 'teams', 120::BIGINT, NULL) AS expected,
+    if(expected IS NULL, row_count > floor, row_count = expected) AS passed
 FROM (VALUES
     ('matches', (SELECT count(*) FROM stored_matches), 1200),
     ('innings', (SELECT count(*) FROM stored_innings), 0),
@@ -23,6 +25,16 @@ FROM (VALUES
 ) sizes(table_name, row_count, floor)
 """
 
+CHECK_FRANCHISE_SET = """
+SELECT *, observed = expected AS passed FROM (
+    SELECT 'franchise_count' AS check_name, 'team_policy' AS subject, 120::BIGINT AS expected,
+        count(*) AS observed FROM team_policy
+    UNION ALL
+    SELECT 'required_franchise', club, 1, count(franchise_id)
+    FROM unnest(['brolimo_her', 'xyeskib_gla', 'xyeskib_jac', 'xyeskib_nom']) clubs(club)
+    LEFT JOIN team_policy ON franchise_id = club GROUP BY club)
+"""
+
 CHECK_ORPHAN_DELIVERIES = """
 SELECT match_id, count(*) AS deliveries, count(DISTINCT innings_no) AS innings
 FROM stored_deliveries ANTI JOIN stored_matches USING (match_id) GROUP BY ALL
@@ -107,7 +119,7 @@ WITH boards(board, position, holder, figure) AS (
     FROM ({records_sql.LB_BEST_BOWLING})
     UNION ALL SELECT 'highest_totals', position, team, total_runs::VARCHAR
     FROM ({records_sql.LB_HIGHEST_TOTALS}))
-SELECT claim_id::VARCHAR AS claim_id, count(position) AS hits, min(position) AS best_position,
+SELECT claim_id, count(position) AS hits, min(position) AS best_position,
     CASE WHEN c.board IN ('most_runs', 'highest_scores', 'best_bowling', 'highest_totals') THEN
         if(best_position <= if(must_lead, 1, 100), 'confirmed', 'refuted')
     ELSE 'unknown_board' END AS verdict

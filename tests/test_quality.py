@@ -3,7 +3,7 @@
 import pytest
 
 from creaseline.errors import QualityError
-from creaseline.operators import checks
+from creaseline.operators import checks, inventory
 from creaseline.operators.quality import Thresholds, validate
 from tests.builders import TEAMS, values
 
@@ -57,9 +57,18 @@ def test_the_error_carries_every_line_of_the_report(tables):
 
 
 def test_a_required_franchise_that_is_missing_is_named(make):
-    teams = make.policies.teams
-    assert values(checks.franchise_set(teams, 3, ["owl", "eel"])) == [(3, [], True)]
-    assert values(checks.franchise_set(teams, 3, ["owl", "gnu"])) == [(3, ["gnu"], False)]
+    assert values(checks.franchise_set(make.policies.teams, 3, ["owl", "Eel", "gnu", "owl"])) == [
+        ("franchise_count", "team_policy", 3, 3, True),
+        ("required_franchise", "Eel", 1, 0, False),
+        ("required_franchise", "gnu", 1, 0, False),
+        ("required_franchise", "owl", 1, 1, True),
+    ]
+
+
+def test_an_exact_count_catches_a_doubled_load(tables):
+    doubled = {"deliveries": tables["deliveries"].union(tables["deliveries"])}
+    verdicts = inventory.check_row_counts(doubled, {"deliveries": 1}, exact={"deliveries": 2})
+    assert values(verdicts) == [("deliveries", 4, 1, 2, False)]
 
 
 def test_a_super_over_ball_that_lost_its_flag_leaks(make):
