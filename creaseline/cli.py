@@ -57,12 +57,19 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge new and corrected match files into a warehouse, and derive its statistics again."""
+    """Merge new and corrected match files, recount what they affect, and check the result."""
     warehouse = Warehouse.open(spark, args.warehouse)
     policies = read_policies(spark, args.teams, args.venues)
-    merges.merge(take_in(open_match_files(spark, args.matches), policies, args.strict), warehouse)
-    rebuild.refresh_derived_tables(warehouse, policies)
+    intake = take_in(open_match_files(spark, args.matches), policies, args.strict)
+    validation = merges.merge_and_refresh(intake, warehouse, policies, _thresholds(args))
     _print_sizes(warehouse)
+    _report(validation)
+
+
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what earlier runs left in a warehouse that its current tables don't need."""
+    for path in Warehouse(spark, args.warehouse, history=0).leftovers():
+        print(path)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild", _rebuild, files, checks, output).add_argument(
         "--buckets", type=int, help="split tables so that later merges rewrite only parts of them"
     )
-    add("merge", _merge, files, warehouse)
+    add("merge", _merge, files, warehouse, checks)
+    add("leftovers", _leftovers, warehouse)
     add("validate", _validate, warehouse, checks)
     add("export", _export, warehouse, checks, output)
     add("sql", _sql, warehouse, result).add_argument("statement")

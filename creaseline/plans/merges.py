@@ -6,7 +6,7 @@ stops changes nothing, and one that is repeated gives the same rows again.
 
 from collections import ChainMap
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from creaseline.errors import ConfigurationError
 from creaseline.operators import flatten, people
 from creaseline.operators.batting import batter_scores
+from creaseline.operators.quality import Thresholds, Validation, quality_report
 from creaseline.plans.intake import QUARANTINE, Intake
-from creaseline.plans.tables import MATCH_TABLES
+from creaseline.plans.rebuild import QUALITY_REPORT
+from creaseline.plans.recount import recount
+from creaseline.plans.tables import MATCH_TABLES, STAT_TABLES, UPDATE_KEYS
 from creaseline.runtime.parallel import for_each
+from creaseline.sinks.layout import Bucketing, buckets_for
 from creaseline.sinks.upserts import Upsert
-from creaseline.sinks.warehouse import Bucketing, Release, Warehouse, buckets_for
+from creaseline.sinks.warehouse import Release, Warehouse
+from creaseline.sources.policies import Policies
 
 # What the latest merge did to each match and to each player that it touched.
 MATCH_CHANGES = "match_changes"
@@ -26,8 +31,6 @@ PLAYER_CHANGES = "player_changes"
 # Career totals, and the scores per innings from which any batter's totals can be recounted.
 BATTING_TOTALS = "batting_totals"
 BATTER_SCORES = "batter_scores"
-# About how many deliveries make one batter's score.
-BALLS_PER_SCORE = 15
 
 
 def _update_quarantine(intake: Intake, release: Release) -> None:
@@ -38,27 +41,28 @@ def _update_quarantine(intake: Intake, release: Release) -> None:
         release.write(QUARANTINE, intake.rejects)
 
 
-def _replace_matches(intake: Intake, release: Release, adopt: Mapping[str, DataFrame]) -> None:
+def _replace_matches(intake: Intake, release: Release) -> tuple[Upsert, dict[str, DataFrame]]:
+    """Return the changed matches, and their new rows in each match table."""
     documents = intake.documents
     ids = documents.select("match_id")
     matches = Upsert(release, ids)
-
-    def replace(name: str) -> DataFrame:
-        matches.replace(name, MATCH_TABLES[name].build(documents), adopt.get(name))
-        return matches.old_rows(name, adopt.get(name)).select("match_id")
-
-    old_ids = reduce(DataFrame.union, for_each(ids.sparkSession, replace, MATCH_TABLES).values())
+    arrived = for_each(
+        ids.sparkSession,
+        lambda name: matches.replace(name, MATCH_TABLES[name].build(documents)),
+        MATCH_TABLES,
+    )
+    old_ids = reduce(DataFrame.union, (matches.old_rows(n).select("match_id") for n in arrived))
     replaced = old_ids.distinct().withColumn("action", F.lit("replaced"))
     changes = ids.join(replaced, "match_id", "left").fillna("inserted", ["action"])
     release.write(MATCH_CHANGES, changes)
+    return matches, arrived
 
 
-def _update_register(intake: Intake, release: Release, adopt: Mapping[str, DataFrame]) -> None:
-    register = ChainMap(release.published, adopt)["players"]
-    changes = people.register_changes(register, people.players(intake.documents))
+def _update_register(intake: Intake, release: Release) -> None:
+    arrivals = people.players(intake.documents)
+    changes = people.register_changes(release.published["players"], arrivals)
     changes = release.write(PLAYER_CHANGES, changes)
-    changed = Upsert(release, changes.select("player_id"))
-    changed.replace("players", changes, initial=people.with_tidy_aliases(register))
+    Upsert(release, changes.select("player_id")).replace("players", changes)
 
 
 def _innings_scores(deliveries: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def _career_totals(scores: DataFrame) -> DataFrame:
 
 def publish_batting_totals(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Count every batter's career totals in full. Merges keep them current from then on."""
-    buckets = buckets_for(deliveries.count() // BALLS_PER_SCORE)
+    buckets = buckets_for(deliveries.select("match_id", "batter_id"))
     with warehouse.release() as release:
         scores = release.write(
             BATTER_SCORES, _innings_scores(deliveries), Bucketing("match_id", buckets)
@@ -100,9 +104,33 @@ def _refresh_batting_totals(intake: Intake, release: Release) -> None:
     batters.replace(BATTING_TOTALS, batters.among(totals))
 
 
-def merge(
-    intake: Intake, warehouse: Warehouse, adopt: Mapping[str, DataFrame] | None = None
-) -> None:
+def adopt(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
+    """Publish copies of stored match tables or a register, in buckets and ready for merges."""
+
+    def copy(name: str) -> None:
+        rows = people.with_tidy_aliases(tables[name]) if name == "players" else tables[name]
+        buckets = buckets_for(tables[name])
+        release.write(name, rows, Bucketing(UPDATE_KEYS[name], buckets) if buckets > 1 else None)
+
+    with warehouse.release() as release:
+        for_each(warehouse.spark, copy, tables)
+
+
+def _merge_into(release: Release, intake: Intake) -> dict:
+    """Run the steps for the tables that are published, and return their results by table."""
+    steps = {
+        "matches": _replace_matches,
+        "players": _update_register,
+        BATTING_TOTALS: _refresh_batting_totals,
+    }
+    due = {table: step for table, step in steps.items() if table in release.published}
+    if not due:
+        raise ConfigurationError(f"{release.published.root} holds no tables to merge into.")
+    due[QUARANTINE] = _update_quarantine
+    return for_each(release.published.spark, lambda table: due[table](intake, release), due)
+
+
+def merge(intake: Intake, warehouse: Warehouse) -> None:
     """Merge screened files into whichever of these the warehouse holds.
 
     * The six match tables: a file's rows replace all rows with its match id, even where the file
@@ -110,17 +138,27 @@ def merge(
     * The player register: new people are added and new spellings become aliases.
     * The batting totals: affected batters are updated, inserted or deleted.
 
-    ``adopt`` names match tables or a register kept elsewhere. If the warehouse lacks them, they
-    are copied in, with buckets, in the same pass that merges the files; later merges ignore them.
+    For a warehouse that also has the statistics, use ``merge_and_refresh``.
     """
-    adopt = adopt or {}
-    steps = {
-        "matches": partial(_replace_matches, adopt=adopt),
-        "players": partial(_update_register, adopt=adopt),
-        BATTING_TOTALS: _refresh_batting_totals,
-    }
     with warehouse.release() as release:
-        due = [step for table, step in steps.items() if table in warehouse or table in adopt]
-        if not due:
-            raise ConfigurationError(f"{warehouse.root} holds no tables to merge into.")
-        for_each(warehouse.spark, lambda step: step(intake, release), [*due, _update_quarantine])
+        _merge_into(release, intake)
+
+
+def merge_and_refresh(
+    intake: Intake, warehouse: Warehouse, policies: Policies, thresholds: Thresholds
+) -> Validation:
+    """Merge screened files, recount the statistics that they affect, and run the nine checks.
+
+    Facts, statistics and the checks' report are one release, so they never disagree. A failed
+    check is reported and doesn't undo the merge.
+    """
+    if missing := [n for n in (*MATCH_TABLES, "players", *STAT_TABLES) if n not in warehouse]:
+        raise ConfigurationError(f"{warehouse.root} lacks {', '.join(missing)}.")
+    with warehouse.release() as release:
+        matches, arrived = _merge_into(release, intake)["matches"]
+        recount(matches, arrived, release[PLAYER_CHANGES], policies)
+        report = quality_report(ChainMap(release, policies.as_tables()), thresholds)
+        validation = Validation.of(release.write(QUALITY_REPORT, report), thresholds)
+    warehouse.register()
+    validation.log()
+    return validation

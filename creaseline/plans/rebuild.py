@@ -1,7 +1,6 @@
 """Build the warehouse from the match files, check it, and ship it."""
 
 import logging
-from collections import ChainMap
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -9,26 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.operators.quality import CHECKED_TABLES, Thresholds, Validation, quality_report
 from creaseline.plans.intake import QUARANTINE, take_in
-from creaseline.plans.tables import (
-    BASE_TABLES,
-    DIMENSIONS,
-    MATCH_TABLES,
-    STAT_TABLES,
-    Recipe,
-    write_tables,
-)
-from creaseline.sinks.exports import export_tables
-from creaseline.sinks.warehouse import Bucketing, Warehouse
+from creaseline.plans.tables import BASE_TABLES, STAT_TABLES, UPDATE_KEYS, Recipe, write_tables
+from creaseline.sinks.exports import Export, export_tables
+from creaseline.sinks.layout import Bucketing
+from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.match_files import open_match_files
 from creaseline.sources.policies import Policies
 
 logger = logging.getLogger(__name__)
 
-# The warehouse table with the outcome of the latest rebuild's checks.
+# The warehouse table with the outcome of the checks of the latest rebuild or merge.
 QUALITY_REPORT = "rebuild_checks"
 
 
-def _log_progress(table: str) -> None:
+def _log_progress(table: str, rows: DataFrame) -> None:
     logger.info("Wrote %s", table)
 
 
@@ -40,34 +33,28 @@ def load_tables(
     *,
     strict: bool = False,
     buckets: int | None = None,
-    on_written: Callable[[str], None] = _log_progress,
+    on_written: Callable[[str, DataFrame], None] = _log_progress,
 ) -> dict[str, DataFrame]:
     """Replace the warehouse's tables with those built from the files, and register them for SQL.
 
     Rejected files go to the quarantine table; with ``strict`` they stop the load instead. Give
-    ``buckets`` if matches are to be merged in later: it costs one shuffle now, and spares each
-    merge from rewriting whole tables. A load that stops leaves the earlier tables in place.
+    ``buckets`` to pay now for the shuffle with which the first merge would bucket a large table.
+    A load that stops leaves the earlier tables in place.
     """
     intake = take_in(files, policies, strict)
-    given = {
-        "documents": intake.documents,
-        "rejects": intake.rejects,
-        "team_policy": policies.teams,
-        "venue_policy": policies.venues,
-    }
-    keys = dict.fromkeys(MATCH_TABLES, "match_id") | {"players": "player_id"}
-    bucketing = {name: Bucketing(key, buckets) for name, key in keys.items() if buckets}
+    given = {"documents": intake.documents, "rejects": intake.rejects, **policies.as_tables()}
+    bucketing = {name: Bucketing(key, buckets) for name, key in UPDATE_KEYS.items() if buckets}
     quarantine = {QUARANTINE: Recipe(lambda rejects: rejects, ["rejects"], is_sparse=True)}
 
     with warehouse.release(keep_others=False) as release:
 
         def write(name: str, rows: DataFrame) -> DataFrame:
             written = release.write(name, rows, bucketing.get(name))
-            on_written(name)
+            on_written(name, written)
             return written
 
         tables = write_tables({**recipes, **quarantine}, given, write)
-    warehouse.register()
+    warehouse.register(tables)
     return {name: tables[name] for name in recipes}
 
 
@@ -89,21 +76,12 @@ def build_stat_tables(base: Mapping[str, DataFrame], warehouse: Warehouse) -> No
     warehouse.register()
 
 
-def refresh_derived_tables(warehouse: Warehouse, policies: Policies) -> None:
-    """After merges, derive the three small dimensions and the statistics from the merged tables."""
-    given = ChainMap({"team_policy": policies.teams, "venue_policy": policies.venues}, warehouse)
-    with warehouse.release() as release:
-        write_tables(DIMENSIONS | STAT_TABLES, given, release.write)
-    warehouse.register()
-
-
 def export_if_valid(validation: Validation, tables: Mapping[str, DataFrame], path: str) -> bool:
     """Report every check, export the tables only if all passed, and say whether they did.
 
     After a failure nothing is written, so an earlier export stays as it is.
     """
-    for result in validation.results:
-        logger.log(logging.INFO if result.passed else logging.WARNING, "%s", result)
+    validation.log()
     if not validation.failed:
         export_tables(tables, path)
     return not validation.failed
@@ -131,17 +109,28 @@ def rebuild(
     """Build all 26 tables from a folder of match files, check them and export them.
 
     The tables and the checks' report go to ``<output_path>/warehouse`` whatever it says, so that
-    a failure can be looked into. The tables go to ``<output_path>/export`` only if all nine pass.
+    a failure can be looked into. The tables go to ``<output_path>/export`` only if all nine pass;
+    from then on, each is exported as soon as it is built.
     """
 
     def check(*checked: DataFrame) -> DataFrame:
         return quality_report(dict(zip(CHECKED_TABLES, checked)), thresholds)
 
-    files = open_match_files(spark, input_path)
-    warehouse = Warehouse(spark, f"{output_path}/warehouse")
-    recipes = BASE_TABLES | STAT_TABLES | {QUALITY_REPORT: Recipe(check, list(CHECKED_TABLES))}
-    tables = load_tables(files, policies, warehouse, recipes, strict=strict, buckets=buckets)
-    validation = Validation.of(tables.pop(QUALITY_REPORT), thresholds)
-    export_path = f"{output_path}/export"
-    is_exported = export_if_valid(validation, tables, export_path)
-    return Rebuilt(warehouse, validation, export_path if is_exported else None)
+    def ship(name: str, rows: DataFrame) -> None:
+        nonlocal validation
+        if name == QUALITY_REPORT:
+            validation = Validation.of(rows, thresholds)
+            validation.log()
+            if not validation.failed:
+                export.begin()
+        elif name != QUARANTINE:
+            export.add(name, rows)
+
+    files, validation = open_match_files(spark, input_path), None
+    warehouse, export_path = Warehouse(spark, f"{output_path}/warehouse"), f"{output_path}/export"
+    recipes = BASE_TABLES | {QUALITY_REPORT: Recipe(check, list(CHECKED_TABLES))} | STAT_TABLES
+    with Export(spark, export_path, source=warehouse) as export:
+        load_tables(
+            files, policies, warehouse, recipes, strict=strict, buckets=buckets, on_written=ship
+        )
+    return Rebuilt(warehouse, validation, export_path if export.has_begun else None)

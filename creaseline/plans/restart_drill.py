@@ -35,7 +35,7 @@ def rehearse_restart(
     Nothing is cleaned up in between.
     """
 
-    def stop(table: str) -> None:
+    def stop(table: str, rows: DataFrame) -> None:
         if table == stop_after:
             raise _Stopped
 

@@ -74,6 +74,17 @@ STAT_TABLES = {
     "lb_highest_totals": Recipe(leaderboards.highest_totals, ["innings", "matches", "teams"]),
 }
 
+# The id by which a merge replaces a table's rows. The other tables are small and are written anew.
+UPDATE_KEYS = {
+    **dict.fromkeys([*MATCH_TABLES, "batting_innings", "bowling_innings"], "match_id"),
+    **dict.fromkeys(["players", "appearances_career", "fielding_career"], "player_id"),
+    **dict.fromkeys(["batting_career", "batting_by_season"], "player_id"),
+    **dict.fromkeys(["bowling_career", "bowling_by_season"], "player_id"),
+    "team_records": "franchise_id",
+    "head_to_head": "team_id",
+    "venue_stats": "venue_id",
+}
+
 
 def write_tables(
     recipes: Mapping[str, Recipe],

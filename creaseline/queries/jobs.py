@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.operators import inventory, quality
-from creaseline.plans import merges, rebuild
+from creaseline.operators import differences, inventory, quality
+from creaseline.plans import merges, preview, rebuild, restatement, triage
 from creaseline.plans.intake import take_in
 from creaseline.plans.restart_drill import rehearse_restart
 from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, STAT_TABLES
@@ -17,7 +17,7 @@ from creaseline.runtime.parallel import for_each
 from creaseline.runtime.scratch import scratch_folder
 from creaseline.sinks import exports
 from creaseline.sinks.warehouse import Warehouse
-from creaseline.sources.dataset import Dataset
+from creaseline.sources.dataset import STORED_NAMES, Dataset
 
 # The restart drill first publishes the files that were modified before this moment.
 DRILL_CUT_OFF = "2020-01-01 00:00:00Z"
@@ -38,6 +38,10 @@ def _size_report(
     return spark.createDataFrame(pa.table({"table_name": list(names), **columns}))
 
 
+def _with_stored_names(report: DataFrame) -> DataFrame:
+    return report.replace(STORED_NAMES, subset=["table_name"])
+
+
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild, check and export all 26 tables; count each as built and as read back.
 
@@ -117,11 +121,12 @@ def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the match files into the six stored match tables, and show what each match holds."""
+    """Publish the six stored match tables, merge the files in, and show what each match holds."""
     data = Dataset(spark, data_dir)
     stored = {name: getattr(data, name) for name in MATCH_TABLES}
     warehouse = _new_warehouse(spark)
-    merges.merge(take_in(data.match_files, data.policies), warehouse, adopt=stored)
+    merges.adopt(stored, warehouse)
+    merges.merge(take_in(data.match_files, data.policies), warehouse)
     return (
         warehouse[merges.MATCH_CHANGES]
         .join(inventory.contents_by_match(warehouse), "match_id", "right")
@@ -133,8 +138,8 @@ def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the people in the match files into the stored register, and show the result."""
     data = Dataset(spark, data_dir)
     warehouse = _new_warehouse(spark)
-    intake = take_in(data.match_files, data.policies)
-    merges.merge(intake, warehouse, adopt={"players": data.players})
+    merges.adopt({"players": data.players}, warehouse)
+    merges.merge(take_in(data.match_files, data.policies), warehouse)
     actions = warehouse[merges.PLAYER_CHANGES].select("player_id", "action")
     return warehouse["players"].join(actions, "player_id", "left").fillna("kept", ["action"])
 
@@ -147,3 +152,49 @@ def refresh_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse[merges.BATTING_TOTALS].selectExpr("player_id", "runs AS runs_before")
     merges.merge(take_in(data.match_files, data.policies), warehouse)
     return warehouse[merges.BATTING_TOTALS].join(before, "player_id", "left")
+
+
+def merge_and_refresh_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored tables and statistics, merge the files, and show how each table moved."""
+    data = Dataset(spark, data_dir)
+    warehouse, policies = _new_warehouse(spark), data.policies
+    merges.adopt({name: getattr(data, name) for name in STORED_NAMES}, warehouse)
+    rebuild.build_stat_tables({**policies.as_tables(), **warehouse}, warehouse)
+    before = {name: warehouse[name] for name in STAT_TABLES}
+    merges.merge_and_refresh(take_in(data.match_files, policies), warehouse, policies, LEAGUE)
+    summaries = [
+        differences.change_summary(rows, warehouse[name]).selectExpr(f"'{name}' AS table_name", "*")
+        for name, rows in before.items()
+    ]
+    return reduce(DataFrame.union, summaries)
+
+
+def diff_corrected_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each corrected match and stored table, the rows and columns that a merge would change."""
+    data = Dataset(spark, data_dir)
+    intake = take_in(data.match_files, data.policies)
+    report = preview.preview_corrections(intake, data.base_tables(), _new_warehouse(spark))
+    return _with_stored_names(report)
+
+
+def quarantine_broken_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the stored matches that fail a check, and count every match where it went."""
+    tables, output = Dataset(spark, data_dir).base_tables(), scratch_folder(spark, "triage")
+    done = triage.quarantine_broken_matches(tables, LEAGUE.without_floors(), output)
+    reasons = [done.quarantined[name].select("match_id", "failed_checks") for name in MATCH_TABLES]
+    quarantined = (
+        reduce(DataFrame.union, reasons)
+        .distinct()
+        .selectExpr("match_id", "'quarantined' AS status", "failed_checks")
+        .join(inventory.contents_by_match(done.quarantined), "match_id")
+    )
+    sound = {"status": F.lit("released"), "failed_checks": F.lit("")}
+    released = inventory.contents_by_match(done.released).withColumns(sound)
+    return quarantined.unionByName(released).drop("batter_runs")
+
+
+def restate_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored tables with present franchise and player ids, and count each change."""
+    data = Dataset(spark, data_dir)
+    report = restatement.restate_identities(data.base_tables(), data.teams, _new_warehouse(spark))
+    return _with_stored_names(report)

@@ -1,12 +1,14 @@
 """What the batch jobs must leave behind, in DuckDB's SQL and straight from their inputs."""
 
+import re
 from collections.abc import Mapping
 
 from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, STAT_TABLES
-from creaseline.queries import records_sql
-from creaseline.queries.ingest_sql import BASE_TABLE_CTES
+from creaseline.queries import records_sql, validation_sql
+from creaseline.queries.ingest_sql import BASE_TABLE_CTES, LINK_FALLBACK_PLAYERS
 from creaseline.queries.records_sql import FACED, tally, total
 from creaseline.queries.validation_sql import QUALITY_REPORT_WITHOUT_FLOORS
+from creaseline.sources import schemas
 from creaseline.sources.dataset import STORED_NAMES
 
 _FACTS = ("innings", "deliveries", "dismissals", "fielding_events", "appearances")
@@ -146,3 +148,122 @@ SELECT player_id, count(*) AS innings, {total("score")} AS runs, {total("faced")
      WHERE batter_id = player_id AND NOT is_super_over) AS runs_before
 FROM scores GROUP BY player_id
 """
+
+_COLUMNS = {
+    name: re.findall(r"(\w+) [\w<>]+", getattr(schemas, name.upper())) for name in MATCH_TABLES
+}
+
+
+def _in_files(name: str) -> str:
+    return f"SELECT {', '.join(_COLUMNS[name])} FROM new_{name}"
+
+
+def _merged(name: str) -> str:
+    if name == "players":
+        return """FROM stored_players UNION ALL SELECT player_id, display_name, aliases
+            FROM new_players ANTI JOIN stored_players USING (player_id)"""
+    kept = f"FROM {STORED_NAMES[name]} ANTI JOIN accepted USING (match_id)"
+    return f"{kept} UNION ALL {_in_files(name)}"
+
+
+def _movement(table: str) -> str:
+    def control_total(kind: str) -> str:
+        return f"""(SELECT coalesce(sum(cell), 0)::{kind} FROM (UNPIVOT (
+            SELECT if(typeof(COLUMNS(*)) = '{kind}', TRY_CAST(COLUMNS(*) AS {kind}), NULL)
+            FROM later) ON COLUMNS(*) INTO NAME heading VALUE cell))"""
+
+    statement = getattr(records_sql, table.upper())
+    shadows = ", ".join(f"{old} AS (FROM merged_{name})" for name, old in STORED_NAMES.items())
+    return f"""(
+    WITH earlier AS ({statement}), later AS (WITH {shadows} FROM ({statement}))
+    SELECT '{table}' AS table_name, (SELECT count(*) FROM earlier) AS rows_before,
+        (SELECT count(*) FROM later) AS rows_after,
+        (SELECT count(*) FROM (FROM earlier EXCEPT ALL FROM later)) AS rows_removed,
+        (SELECT count(*) FROM (FROM later EXCEPT ALL FROM earlier)) AS rows_added,
+        {control_total("BIGINT")} AS bigint_sum, {control_total("DOUBLE")} AS double_sum)"""
+
+
+MERGE_AND_REFRESH_STATS = f"""
+WITH {BASE_TABLE_CTES},
+{", ".join(f"merged_{name} AS MATERIALIZED ({_merged(name)})" for name in STORED_NAMES)}
+{" UNION ALL ".join(map(_movement, STAT_TABLES))}
+"""
+
+
+def _correction(name: str) -> str:
+    def per_match(rows: str) -> str:
+        return f"(SELECT count(*) FROM ({rows}) r WHERE r.match_id = c.match_id)"
+
+    old, new, columns = f"FROM {STORED_NAMES[name]}", _in_files(name), _COLUMNS[name]
+    key = [column for column in ("match_id", "innings_no", "delivery_seq") if column in columns]
+    differing = ", ".join(f"if(bool_or(o.{c} IS DISTINCT FROM n.{c}), '{c}', NULL)" for c in columns)
+    has_key = name in ("matches", "innings", "deliveries")
+    return f"""
+    SELECT match_id, '{STORED_NAMES[name]}' AS table_name, {per_match(old)} AS stored_rows,
+        {per_match(new)} AS file_rows, {per_match(f"{old} EXCEPT ALL {new}")} AS rows_removed,
+        {per_match(f"{new} EXCEPT ALL {old}")} AS rows_added,
+        coalesce(list_sort(list_distinct(names)), []) AS changed_columns
+    FROM corrected c LEFT JOIN (
+        SELECT match_id, [{differing}] AS names
+        FROM ({old}) o JOIN ({new}) n USING ({", ".join(key)}) WHERE {has_key} GROUP BY match_id
+    ) USING (match_id)"""
+
+
+_STORED_ROWS = _match_rows({name: STORED_NAMES[name] for name in MATCH_TABLES})
+
+DIFF_CORRECTED_MATCHES = f"""
+WITH {BASE_TABLE_CTES},
+corrected AS (SELECT match_id FROM accepted SEMI JOIN ({_STORED_ROWS}) USING (match_id))
+{" UNION ALL ".join(map(_correction, MATCH_TABLES))}
+"""
+
+QUARANTINE_BROKEN_MATCHES = f"""
+WITH faults(match_id, fault) AS (
+    SELECT match_id, 'innings_totals' FROM ({validation_sql.CHECK_INNINGS_TOTALS})
+    UNION SELECT match_id, 'orphan_deliveries' FROM ({validation_sql.CHECK_ORPHAN_DELIVERIES})
+    UNION SELECT match_id, 'unresolved_batters'
+    FROM stored_deliveries ANTI JOIN stored_players ON batter_id = player_id
+    UNION SELECT match_id, 'unresolved_teams' FROM ({validation_sql.CHECK_TEAM_REFS}) WHERE side = 1
+    UNION SELECT match_id, 'win_margins' FROM ({validation_sql.CHECK_WIN_MARGINS}))
+SELECT match_id, if(listed IS NULL, 'released', 'quarantined') AS status,
+    coalesce(listed, '') AS failed_checks, {tally("source = 'matches'")} AS match_rows,
+    {", ".join(f"{tally(f'source = {table!r}')} AS {table}" for table in _FACTS)}
+FROM ({_STORED_ROWS}) LEFT JOIN (
+    SELECT match_id, string_agg(fault, ',' ORDER BY fault) AS listed FROM faults GROUP BY match_id
+) USING (match_id)
+GROUP BY match_id, listed
+"""
+
+_FOLLOWS_A_SIDE = "CASE old_id WHEN s.team1 THEN s.now1 WHEN s.team2 THEN s.now2 END"
+_NEW_IDS = {
+    "team1": "s.now1",
+    "team2": "s.now2",
+    **dict.fromkeys(["toss_winner", "winner", "eliminator_winner", "team"], _FOLLOWS_A_SIDE),
+    **dict.fromkeys(["batting_team", "bowling_team", "fielding_team"], _FOLLOWS_A_SIDE),
+    **dict.fromkeys(["player_of_match", "batter_id", "bowler_id", "non_striker_id"], "l.player_id"),
+    **dict.fromkeys(["player_out_id", "fielder_id", "player_id"], "l.player_id"),
+}
+_RESTATED_CELLS = " UNION ALL ".join(
+    f"""SELECT '{STORED_NAMES[name]}', '{column}', old_id, coalesce({_NEW_IDS[column]}, old_id)
+    FROM (SELECT match_id, {column} AS old_id FROM {STORED_NAMES[name]})
+    LEFT JOIN sides s USING (match_id) LEFT JOIN links l ON fallback_id = old_id"""
+    for name, columns in _COLUMNS.items()
+    for column in columns
+    if column in _NEW_IDS
+)
+
+RESTATE_IDENTITIES = f"""
+WITH links AS (FROM ({LINK_FALLBACK_PLAYERS}) WHERE player_id IS NOT NULL),
+sides AS (
+    SELECT match_id, team1, team2,
+        (SELECT if(count(*) = 1, min(franchise_id), NULL) FROM team_policy
+         WHERE list_contains(name_variants, team1_name)) AS now1,
+        (SELECT if(count(*) = 1, min(franchise_id), NULL) FROM team_policy
+         WHERE list_contains(name_variants, team2_name)) AS now2
+    FROM stored_matches),
+cells(table_name, column_name, old_id, new_id) AS ({_RESTATED_CELLS})
+SELECT *, count(*) AS rows_changed,
+    (sum(count(*)) OVER (PARTITION BY table_name, column_name, new_id))::BIGINT AS rows_after
+FROM cells GROUP BY table_name, column_name, old_id, new_id QUALIFY old_id <> new_id
+UNION ALL SELECT 'stored_players', 'player_id', fallback_id, player_id, 1, 1 FROM links
+"""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.runtime.scratch import scratch_folder
-from creaseline.sinks.warehouse import Warehouse, buckets_for
+from creaseline.sinks.layout import buckets_for
+from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.ball_feed import follow_ball_feed
 from creaseline.sources.dataset import Dataset
 from creaseline.sources.match_files import follow_match_files
@@ -15,7 +16,7 @@ from creaseline.streaming.replay import replay
 def _replay_feed(data: Dataset, view: ball_feed.View) -> Warehouse:
     warehouse = Warehouse(data.spark, scratch_folder(data.spark, "live"))
     archive = data.ball_feed
-    buckets = buckets_for(archive.count())
+    buckets = buckets_for(archive)
 
     def start(landing: str) -> StreamingQuery:
         feed = follow_ball_feed(data.spark, landing)
@@ -56,11 +57,9 @@ def stream_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, scratch_folder(spark, "live"))
     archive, policies = data.match_files, data.policies
-    buckets = buckets_for(archive.count())
 
     def start(landing: str) -> StreamingQuery:
-        files = follow_match_files(spark, landing)
-        return match_files.start(files, policies, warehouse, buckets=buckets)
+        return match_files.start(follow_match_files(spark, landing), policies, warehouse)
 
     replay(archive, "modified_at", start)
     return warehouse[match_files.SEASON_TOTALS]

@@ -4,8 +4,11 @@ The CSV has a header and doubles its quotes. A null is an empty field, an empty
 and a list is JSON text, so every value can be read back exactly.
 """
 
+import logging
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
 
 from creaseline.errors import IncompleteExportError
+from creaseline.runtime import direct_files
 from creaseline.runtime.filesystem import Folder
-from creaseline.runtime.parallel import for_each
+from creaseline.runtime.parallel import ActionPool
 from creaseline.runtime.sizing import spread
 from creaseline.sinks.counting import count_rows
+from creaseline.sinks.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv")
 # Lists an export's formats and table schemas. It is blank while the export is being written.
@@ -69,23 +76,100 @@ _WRITERS = {"parquet": _write_parquet, "csv": _write_csv}
 _READERS = {"parquet": _read_parquet, "csv": _read_csv}
 
 
+class Export:
+    """An export that is given its tables as they become ready, and writes none before ``begin``.
+
+    If the tables are those of a ``source`` warehouse, their finished Parquet files are copied
+    without decoding them wherever the export has no folder for the table yet.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        formats: Sequence[str] = FORMATS,
+        source: Warehouse | None = None,
+    ):
+        self._folder, self._formats, self._source = Folder(spark, path), formats, source
+        self._pool, self._lock = ActionPool(spark), threading.Lock()
+        self._tables: dict[str, DataFrame] = {}
+        self._writes: list[Future] = []
+        self._to_copy: list[str] = []
+        self.has_begun = False
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Include a table. It is written at once if the export has begun."""
+        with self._lock:
+            self._tables[name] = rows
+            if self.has_begun:
+                self._start(name)
+
+    def begin(self) -> None:
+        """Withdraw the export that was there, and start writing."""
+        with self._lock:
+            self._folder.write_json(INDEX_FILE, {"formats": [], "tables": {}})
+            self._folder.retire(keep=[])
+            if self._source is not None:
+                folders = self._source.folder.address(), self._folder.address()
+                self._source = self._source if direct_files.is_reachable(*folders) else None
+            self.has_begun = True
+            for name in self._tables:
+                self._start(name)
+
+    def _start(self, name: str) -> None:
+        for file_format in self._formats:
+            entry = f"{file_format}/{name}"
+            can_copy = file_format == "parquet" and self._source is not None
+            if can_copy and not self._folder.exists(entry):
+                self._to_copy.append(name)
+            else:
+                self._writes.append(self._pool.submit(self._write, name, file_format))
+
+    def _write(self, name: str, file_format: str) -> None:
+        _WRITERS[file_format](self._tables[name], f"{self._folder.path}/{file_format}/{name}")
+        self._folder.claim(f"{file_format}/{name}")
+
+    def _copy(self) -> None:
+        entries = {f"parquet/{name}": self._source.folders(name) for name in self._to_copy}
+        targets = {self._folder.subfolder(entry): folders for entry, folders in entries.items()}
+        self._folder.claim(*entries)
+        direct_files.copy_data_files(self._source.spark, targets)
+
+    def _finish(self) -> None:
+        if self._to_copy:
+            self._copy()
+        for write in self._writes:
+            write.result()
+        schemas = {name: rows.schema.jsonValue() for name, rows in self._tables.items()}
+        self._folder.write_json(INDEX_FILE, {"formats": list(self._formats), "tables": schemas})
+        present = self._folder.find(f"{{{','.join(FORMATS)}}}/*")
+        if foreign := set(present) - set(map("/".join, product(self._formats, self._tables))):
+            logger.warning("%s also holds an earlier run's %s", self._folder.path, sorted(foreign))
+
+    def __enter__(self) -> "Export":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        try:
+            if self.has_begun and error is None:
+                self._finish()
+        finally:
+            self._pool.shutdown(cancel_futures=True)
+
+
 def export_tables(
     tables: Mapping[str, DataFrame], path: str, formats: Sequence[str] = FORMATS
 ) -> None:
-    """Write every table in every format, replacing the export that was there."""
-    tables = dict(tables)
-    writers = {file_format: _WRITERS[file_format] for file_format in formats}
-    spark = next(iter(tables.values())).sparkSession
-    folder = Folder(spark, path)
-
-    def write(target: tuple[str, str]) -> None:
-        name, file_format = target
-        writers[file_format](tables[name], f"{folder.path}/{file_format}/{name}")
-
-    folder.write_json(INDEX_FILE, {"formats": [], "tables": {}})
-    for_each(spark, write, product(tables, writers))
-    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-    folder.write_json(INDEX_FILE, {"formats": list(writers), "tables": schemas})
+    """Write every table in every format, replacing the export that was there.
+
+    A table that only the earlier export had is removed if this process wrote it. Otherwise it is
+    left out of the index and named in a warning.
+    """
+    source = tables if isinstance(tables, Warehouse) else None
+    with Export(next(iter(tables.values())).sparkSession, path, formats, source) as export:
+        export.begin()
+        for name, rows in tables.items():
+            export.add(name, rows)
 
 
 def _finished_schemas(folder: Folder, file_format: str) -> dict[str, StructType]:

@@ -1,109 +1,59 @@
-"""Named Parquet tables that are published together, blue/green style.
+"""Named Parquet tables that are published together.
 
-A table is one or more parts, and each part has two folders, ``<table>/table_part=N/table_copy=0``
-and ``=1``. A release has Spark write the copies that are not in use, then adds a small numbered
-file to ``_releases`` that names the current ones. Until that file appears, readers see the
-release before. So a job that stops anywhere needs no clean-up, tables never mix two builds, and a
-merge can read the part that it is replacing. The next release overwrites the idle copies.
+A release has Spark write into folders whose names are never used again, and then adds a small
+numbered file to ``_releases`` that names the current folders. Until that file appears, readers see
+the release before. So a job that stops anywhere needs no clean-up, tables never mix two builds, and
+no reader ever meets rows that were not published.
+
+After each release, the folders that no recent release names are removed if this process wrote
+them. What an earlier process wrote is never removed; ``leftovers`` lists it for its owner.
 
 A warehouse has one writer at a time.
 """
 
-import math
+import uuid
+from collections import ChainMap
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from creaseline.errors import ConfigurationError
 from creaseline.runtime.filesystem import Folder
 from creaseline.runtime.parallel import for_each
+from creaseline.runtime.sizing import planned_bytes
 from creaseline.sinks.counting import count_rows
+from creaseline.sinks.layout import Bucketing, Layout, copy_folder, part_folder
 
-ROWS_FOR_ONE_BUCKET = 20_000
-
-
-def buckets_for(rows: int) -> int:
-    """A good number of buckets for a table. Their number and size both grow with its root."""
-    return max(math.ceil(math.sqrt(rows / ROWS_FOR_ONE_BUCKET)), 1)
-
-
-@dataclass(frozen=True)
-class Bucketing:
-    """Splits a table by a text id, so that a merge rewrites only the parts that it touches."""
-
-    key: str
-    count: int
-
-    def bucket(self) -> Column:
-        """A row's bucket. Ids issued one after another, as in one day's matches, share one."""
-        stem = f"left({self.key}, len({self.key}) - 2)"
-        return F.expr(f"int(pmod(xxhash64({stem}), {self.count}))")
-
-    def touched_by(self, rows: DataFrame) -> set[int]:
-        """The buckets that these rows fall into: at most ``count`` numbers."""
-        return set(rows.agg(F.collect_set(self.bucket())).first()[0])
-
-
-def _part_folder(part: int, copy: int) -> str:
-    return f"table_part={part}/table_copy={copy}"
+DEFAULT_HISTORY = 2
+# Appended parts are folded this many at a time, unless together they are large enough already.
+FOLDED_PARTS = 8
+FOLDED_BYTES = 8 * 1024**3
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's schema and bucketing, and the current copy of each of its parts."""
-
-    schema: StructType
-    bucketing: Bucketing | None
-    copies: dict[int, int]
-
-    def only(self, parts: Collection[int]) -> "Layout":
-        """The layout of some of the parts."""
-        return replace(self, copies={p: copy for p, copy in self.copies.items() if p in parts})
-
-    def folders(self, table_folder: str) -> list[str]:
-        """Where the current copies are."""
-        return [f"{table_folder}/{_part_folder(part, copy)}" for part, copy in self.copies.items()]
-
-    def read(self, spark: SparkSession, table_folder: str) -> DataFrame:
-        """The rows of the current copies."""
-        if not self.copies:
-            # The limit lets the planner see that there are no rows.
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*self.folders(table_folder))
-
-    def to_json(self) -> dict:
-        """The form in which a release file holds the layout."""
-        return {
-            "schema": self.schema.jsonValue(),
-            "bucketing": self.bucketing and asdict(self.bucketing),
-            "copies": sorted(self.copies.items()),
-        }
-
-    @classmethod
-    def from_json(cls, saved: dict) -> "Layout":
-        """The inverse of ``to_json``."""
-        bucketing = saved["bucketing"] and Bucketing(**saved["bucketing"])
-        return cls(StructType.fromJson(saved["schema"]), bucketing, dict(saved["copies"]))
+def _release_file(number: int) -> str:
+    return f"_releases/{number:010d}.json"
 
 
 class Warehouse(Mapping[str, DataFrame]):
-    """The tables under ``root`` by name, as of the latest release that this object has seen."""
+    """The tables under ``root`` by name, as of the latest release that this object has seen.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A writer keeps the files of ``history`` earlier releases for readers that are still at work. A
+    reader that falls further behind fails, and has to open the warehouse again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, history: int = DEFAULT_HISTORY):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.folder = Folder(spark, root)
+        self.root = self.folder.path
         self.layouts: dict[str, Layout] = {}
-        self._releases = Folder(spark, f"{self.root}/_releases")
+        self._history = history
         self._number = 0
         self._last_batch = -1
         self._views: set[str] = set()
-        latest = self._releases.last_name("*.json")
-        if latest:
-            self._load(int(latest.removesuffix(".json")))
+        self.refresh()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -133,60 +83,87 @@ class Warehouse(Mapping[str, DataFrame]):
         """Read only some of a table's buckets."""
         return self.layouts[name].only(buckets).read(self.spark, f"{self.root}/{name}")
 
+    def folders(self, name: str) -> list[str]:
+        """The full addresses of the folders that hold a table's Parquet files."""
+        return self.layouts[name].folders(self.folder.address(name))
+
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each published table."""
-        folders = {name: self.layouts[name].folders(f"{self.root}/{name}") for name in self}
+        folders = {name: self.folders(name) for name in self}
         return count_rows(self.spark.read.format("parquet"), folders, depth=3)
 
-    def register(self) -> None:
-        """Make the tables queryable by name in ``spark.sql``, now and after each release."""
+    def register(self, opened: Mapping[str, DataFrame] | None = None) -> None:
+        """Make the tables queryable by name in ``spark.sql``, now and after each release.
+
+        Tables that the caller has ``opened`` already are not listed again.
+        """
         for name in self._views - self.keys():
             self.spark.catalog.dropTempView(name)
         self._views = set(self)
-        for_each(self.spark, lambda name: self[name].createOrReplaceTempView(name), self)
+        tables = ChainMap(opened or {}, self)
+        for_each(self.spark, lambda name: tables[name].createOrReplaceTempView(name), self)
 
     def refresh(self) -> None:
         """Catch up with the releases made since this object was opened."""
-        while self._releases.exists(self._file_name(self._number + 1)):
-            self._load(self._number + 1)
+        latest = max(self.folder.find("_releases/*.json"), default=_release_file(0))
+        number = int(latest.removeprefix("_releases/").removesuffix(".json"))
+        if number > self._number:
+            self._last_batch, self.layouts = self._read_release(number)
+            self._number = number
 
     def has_applied(self, batch: int) -> bool:
         """Whether a stream's batch is already in the tables."""
         self.refresh()
         return batch <= self._last_batch
 
+    def leftovers(self) -> list[str]:
+        """The folders and release files that no recent release needs. Ask while no job writes."""
+        patterns = ("_releases/*.json", f"*/{copy_folder('*')}", f"*/{copy_folder('*')}/*=*")
+        unused = {name for pattern in patterns for name in self.folder.find(pattern)}
+        unused -= self._in_use(self._history)
+        return sorted(f"{self.root}/{n}" for n in unused if n.rpartition("/")[0] not in unused)
+
     @contextmanager
     def release(self, keep_others: bool = True, batch: int | None = None) -> Iterator["Release"]:
         """Publish the tables written in the block all at once, or none if it raises.
 
-        Without ``keep_others`` they become the only tables. A stream passes its ``batch`` number,
-        which is saved together with the tables.
+        Without ``keep_others`` they become the only tables, and no history is kept. A stream
+        passes its ``batch`` number, which is saved together with the tables.
         """
         self.refresh()
         release = Release(self)
         yield release
+        if keep_others and not release.layouts:
+            return
         layouts = (self.layouts if keep_others else {}) | release.layouts
         last_batch = self._last_batch if batch is None else batch
         tables = {name: layout.to_json() for name, layout in layouts.items()}
-        self._releases.add_json(
-            self._file_name(self._number + 1), {"last_batch": last_batch, "tables": tables}
-        )
+        record = _release_file(self._number + 1)
+        self.folder.add_json(record, {"last_batch": last_batch, "tables": tables})
+        self.folder.claim(record)
         self._number, self.layouts, self._last_batch = self._number + 1, layouts, last_batch
         if self._views:
             self.register()
+        self.folder.retire(self._in_use(self._history if keep_others else 0))
 
-    @staticmethod
-    def _file_name(number: int) -> str:
-        return f"{number:010d}.json"
+    def _read_release(self, number: int) -> tuple[int, dict[str, Layout]]:
+        saved = self.folder.read_json(_release_file(number))
+        return saved["last_batch"], {n: Layout.from_json(t) for n, t in saved["tables"].items()}
 
-    def _load(self, number: int) -> None:
-        saved = self._releases.read_json(self._file_name(number))
-        self._number, self._last_batch = number, saved["last_batch"]
-        self.layouts = {name: Layout.from_json(table) for name, table in saved["tables"].items()}
+    def _in_use(self, history: int) -> set[str]:
+        """The entries that the current release and some before it consist of."""
+        names = set()
+        for number in range(max(self._number - history, 1), self._number + 1):
+            if self.folder.exists(_release_file(number)):
+                names.add(_release_file(number))
+                for table, layout in self._read_release(number)[1].items():
+                    names.update(layout.folders(table))
+                    names.update(f"{table}/{copy_folder(copy)}" for copy in layout.copies.values())
+        return names
 
 
-class Release:
-    """The tables written for a warehouse's next release. Each may be written once.
+class Release(Mapping[str, DataFrame]):
+    """The tables as a warehouse's next release will have them. Each may be written once.
 
     Every method returns the rows that it wrote, read back from their new files. Until the release
     is complete, ``published`` goes on showing the tables as they were.
@@ -195,77 +172,78 @@ class Release:
     def __init__(self, published: Warehouse):
         self.published = published
         self.layouts: dict[str, Layout] = {}
+        self._tables = ChainMap(self.layouts, published.layouts)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._read(name, self._tables[name])
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._tables
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
+    def __len__(self) -> int:
+        return len(self._tables)
 
     def write(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> DataFrame:
         """Create a table, or replace the whole of it."""
-        return self._store(name, rows, bucketing, kept={})
+        return self._record(name, self._store(name, rows, bucketing), kept={})
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without buckets as a new part, creating the table if need be.
-
-        To fold many parts into one again, ``write`` the table from its own published rows.
-        """
+        """Add rows to a table without buckets as a new part, creating the table if need be."""
         if self.published.bucketing(name):
             raise ValueError(f"{name} has buckets; rewrite them instead of appending.")
-        live = self._live_copies(name)
-        return self._store(name, rows, None, kept=live, sole_part=max(live, default=-1) + 1)
+        kept = self._folded(name) if name in self.published else {}
+        return self._record(name, self._store(name, rows, part=max(kept, default=-1) + 1), kept)
 
     def rewrite(self, name: str, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
         """Make ``rows`` the whole content of these buckets of a published table."""
         bucketing = self.published.bucketing(name)
         if not bucketing:
             raise ValueError(f"{name} is not a table with buckets.")
-        kept = {part: copy for part, copy in self._live_copies(name).items() if part not in buckets}
-        return self._store(name, rows, bucketing, kept)
+        written = self._store(name, rows, bucketing)
+        if written.copies.keys() - set(buckets):
+            raise ValueError(f"A row of {name} falls outside the buckets being rewritten.")
+        copies = self.published.layouts[name].copies
+        return self._record(name, written, {p: copies[p] for p in copies if p not in buckets})
 
-    def _live_copies(self, name: str) -> dict[int, int]:
-        return self.published.layouts[name].copies if name in self.published else {}
+    def _folded(self, name: str) -> dict[int, str]:
+        """An appended table's parts, after folding the latest ones as a counter carries digits.
 
-    def _store(
-        self,
-        name: str,
-        rows: DataFrame,
-        bucketing: Bucketing | None,
-        kept: dict[int, int],
-        sole_part: int = 0,
-    ) -> DataFrame:
+        That leaves a logarithmic number of parts, and rewrites a row logarithmically often.
+        """
+        layout = self.published.layouts[name]
+        last, span = max(layout.copies), 1
+        while (last + 1) % (span * FOLDED_PARTS) == 0:
+            span *= FOLDED_PARTS
+        latest = layout.only(range(last + 1 - span, last + 1))
+        if len(latest.copies) == 1 or planned_bytes(self._read(name, latest)) > FOLDED_BYTES:
+            return layout.copies
+        folded = self._store(name, self._read(name, latest).hint("rebalance"), part=last)
+        return layout.only(range(last + 1 - span)).copies | folded.copies
+
+    def _read(self, name: str, layout: Layout) -> DataFrame:
+        return layout.read(self.published.spark, f"{self.published.root}/{name}")
+
+    def _record(self, name: str, written: Layout, kept: dict[int, str]) -> DataFrame:
         if name in self.layouts:
             raise ValueError(f"{name} was already written in this release.")
-        folder = f"{self.published.root}/{name}"
-        live = self._live_copies(name)
-        parts = set(range(bucketing.count)) - kept.keys() if bucketing else {sole_part}
-        idle = {part: int(live.get(part) == 0) for part in parts}
-        if bucketing:
-            written = _write_buckets(rows, folder, bucketing, idle)
-        else:
-            written = idle
-            rows.write.parquet(f"{folder}/{_part_folder(sole_part, idle[sole_part])}", "overwrite")
-        self.layouts[name] = Layout(rows.schema, bucketing, kept | written)
-        return self.layouts[name].only(written).read(self.published.spark, folder)
-
-
-def _write_buckets(
-    rows: DataFrame, table_folder: str, bucketing: Bucketing, idle: dict[int, int]
-) -> dict[int, int]:
-    """Write each row to the ``idle`` copy of its bucket, and return the copies that got any."""
-    folder = Folder(rows.sparkSession, table_folder)
-
-    def newest_files() -> dict[int, str | None]:
-        return {p: folder.last_name(f"{_part_folder(p, copy)}/part-*") for p, copy in idle.items()}
-
-    def going_to(copy: int) -> str:
-        return ", ".join(["-1", *(str(part) for part in idle if idle[part] == copy)])
-
-    copy_of_part = f"""CASE WHEN table_part IN ({going_to(0)}) THEN 0
-        WHEN table_part IN ({going_to(1)}) THEN 1
-        ELSE raise_error('A row falls outside the buckets being rewritten.') END"""
-    stale = newest_files()
-    (
-        rows.withColumn("table_part", bucketing.bucket())
-        .hint("rebalance", "table_part")
-        .withColumn("table_copy", F.expr(copy_of_part))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(table_folder, "overwrite", partitionBy=["table_part", "table_copy"])
-    )
-    # Spark leaves the folder of a bucket without rows as it was, and never reuses a file name.
-    return {part: idle[part] for part, name in newest_files().items() if name != stale[part]}
+        self.layouts[name] = replace(written, copies=kept | written.copies)
+        return self._read(name, written)
+
+    def _store(
+        self, name: str, rows: DataFrame, bucketing: Bucketing | None = None, part: int = 0
+    ) -> Layout:
+        """Write rows to a new folder, as one part or as their buckets."""
+        root, copy = self.published.folder, uuid.uuid4().hex
+        home = f"{name}/{copy_folder(copy)}"
+        root.claim(home)
+        if not bucketing:
+            rows.write.parquet(f"{root.path}/{name}/{part_folder(part, copy)}")
+            return Layout(rows.schema, None, {part: copy})
+        dealt = rows.withColumn("table_part", bucketing.bucket()).hint("rebalance", "table_part")
+        dealt.write.parquet(f"{root.path}/{home}", partitionBy="table_part")
+        filled = root.find(f"{home}/table_part=*")
+        root.claim(*filled)
+        return Layout(rows.schema, bucketing, {int(n.rpartition("=")[2]): copy for n in filled})

@@ -4,80 +4,75 @@ They come in two forms: a folder with one JSON document per file, or the same fo
 a Parquet table, which is how an archive too large to list is kept. A path that ends in
 ``.parquet`` is taken to be packed. Bodies stay text here, so that screening can quarantine a
 broken file as it came; it is screening that parses them with the declared document schema.
-"""
 
-from urllib.parse import unquote
+Every file directly in a folder gives a row, whatever its name or size.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.errors import ConfigurationError, NoMatchFilesError
+from creaseline.runtime import direct_files
 from creaseline.runtime.filesystem import Folder
+from creaseline.runtime.scratch import materialize
 from creaseline.runtime.sizing import spread
 from creaseline.sources import schemas
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
-def _is_packed(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _is_packed(folder: Folder) -> bool:
+    return folder.path.endswith(".parquet")
 
 
-def _as_match_files(binary_files: DataFrame) -> DataFrame:
-    return binary_files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS modified_at",
-        "CAST(content AS string) AS body",
-    )
+def _existing(spark: SparkSession, path: str) -> Folder:
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise NoMatchFilesError(f"{path} does not exist.")
+    if not _is_packed(folder) and not direct_files.is_reachable(folder.address()):
+        raise ConfigurationError(f"{path} is no folder that pyarrow can open, and is not packed.")
+    return folder
 
 
-def _empty_files(binary_files: DataFrame) -> DataFrame:
-    """Spark lists a file of zero bytes but gives no row for it, and screening must see it too."""
-    names = [unquote(uri.rpartition("/")[2]) for uri in binary_files.inputFiles()]
-    listed = pa.table({"file_name": pa.array(names, pa.string())})
-    return (
-        binary_files.sparkSession.createDataFrame(listed)
-        .join(_as_match_files(binary_files), "file_name", "left_anti")
-        .selectExpr("file_name", "timestamp(NULL) AS modified_at", "'' AS body")
-    )
+def with_bodies(listing: DataFrame) -> DataFrame:
+    """Read the files of a stored listing of ``folder, file_name`` on the executors."""
+    files = direct_files.read_files(listing)
+    return files.selectExpr("file_name", "modified_at", "CAST(content AS string) AS body")
 
 
-def _scan_folder(spark: SparkSession, folder: Folder) -> DataFrame:
-    hidden = folder.last_name("_*.json")
-    if hidden:
-        raise ConfigurationError(
-            f"Spark skips files whose names start with '_'; rename {hidden} in {folder.path}."
-        )
-    binary_files = spark.read.format("binaryFile").load(folder.path)
-    return _as_match_files(binary_files).unionByName(_empty_files(binary_files))
+def _open(spark: SparkSession, path: str, allow_empty: bool) -> DataFrame:
+    folder = _existing(spark, path)
+    if _is_packed(folder):
+        rows = spark.read.schema(schemas.MATCH_FILES).parquet(folder.path)
+    else:
+        one_look = spark.range(1, numPartitions=1)
+        rows = materialize(direct_files.list_files(one_look, folder.address()), "listing")
+    if not allow_empty and rows.where("endswith(file_name, '.json')").isEmpty():
+        raise NoMatchFilesError(f"{path} holds no .json match file.")
+    return spread(rows, "file_name") if _is_packed(folder) else with_bodies(rows)
 
 
 def scan_match_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of match files, without subfolders and dot files, or its packed form."""
-    folder = Folder(spark, path)
-    if not folder.exists():
-        raise NoMatchFilesError(f"{path} does not exist.")
-    if _is_packed(folder.path):
-        return spread(spark.read.schema(schemas.MATCH_FILES).parquet(folder.path), "file_name")
-    return _scan_folder(spark, folder)
+    """Read a folder of match files, without its subfolders, or its packed form."""
+    return _open(spark, path, allow_empty=True)
 
 
 def open_match_files(spark: SparkSession, path: str) -> DataFrame:
     """Like ``scan_match_files``, but fail if there is no ``.json`` file to build anything from."""
-    files = scan_match_files(spark, path)
-    if files.where("endswith(file_name, '.json')").isEmpty():
-        raise NoMatchFilesError(f"{path} holds no .json match file.")
-    return files
+    return _open(spark, path, allow_empty=False)
 
 
 def follow_match_files(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the match files, or packed parts, that land in a folder. Empty files are skipped."""
+    """Follow a landing place, as the input of ``streaming.match_files.start``.
+
+    Packed parts are streamed once each, at most ``files_per_batch`` at a time. For loose files,
+    every batch is the folder's listing, and the job reads those that it has not seen.
+    """
+    folder = _existing(spark, path)
+    if not _is_packed(folder):
+        looks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return direct_files.list_files(looks.select("value"), folder.address())
     # By default a file stream drops files that are a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_packed(path):
-        return reader.schema(schemas.MATCH_FILES).parquet(path)
-    return _as_match_files(reader.format("binaryFile").schema(_BINARY_FILE).load(path))
+    return reader.schema(schemas.MATCH_FILES).parquet(path)

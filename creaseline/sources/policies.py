@@ -14,6 +14,11 @@ class Policies:
     teams: DataFrame
     venues: DataFrame
 
+    def as_tables(self) -> dict[str, DataFrame]:
+        """The policies by name, and as stand-ins for the team and venue dimensions."""
+        named = {"team_policy": self.teams, "venue_policy": self.venues}
+        return named | {"teams": self.teams, "venues": self.venues}
+
 
 def _read_policy(spark: SparkSession, path: str, schema: str) -> DataFrame:
     reader = spark.read.schema(schema)

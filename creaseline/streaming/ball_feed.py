@@ -15,7 +15,7 @@ from creaseline.operators import live
 from creaseline.runtime.parallel import for_each
 from creaseline.sinks.upserts import Upsert
 from creaseline.sinks.warehouse import Release, Warehouse
-from creaseline.streaming.upkeep import DEFAULT_BUCKETS, Folded, fold_into, keep_current
+from creaseline.streaming.upkeep import Folded, fold_into, keep_current
 
 EVENTS = "feed_events"
 BALLS = "live_balls"
@@ -78,7 +78,7 @@ def start(
     warehouse: Warehouse,
     views: Iterable[View],
     *,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start or resume one stream that keeps all the given views current.

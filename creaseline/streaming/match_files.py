@@ -15,13 +15,16 @@ from creaseline.runtime.parallel import ActionPool
 from creaseline.runtime.sizing import spread
 from creaseline.sinks.upserts import Upsert
 from creaseline.sinks.warehouse import Release, Warehouse
+from creaseline.sources.match_files import with_bodies
 from creaseline.sources.policies import Policies
-from creaseline.streaming.upkeep import DEFAULT_BUCKETS, fold_into, keep_current
+from creaseline.streaming.upkeep import fold_into, keep_current
 
 DELIVERIES = "deliveries"
 SEASON_TOTALS = "season_totals"
-# Each batch is staged here, over an earlier one, so that an endless stream piles up no scratch.
+# Each batch is staged here in place of the last, so that an endless stream piles up no scratch.
 LATEST_FILES = "latest_files"
+# The loose files that have been taken. It changes in the same release as the tables they feed.
+SEEN_FILES = "seen_files"
 
 _SCORED = ("runs", "balls", "sixes")
 
@@ -41,19 +44,30 @@ def _added_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("season", "player_id").agg(*sums)
 
 
+def _new_files(batch: DataFrame, release: Release) -> DataFrame | None:
+    """The files of a packed batch, or those of a listing that are new; None if there are none."""
+    if "body" in batch.columns:
+        return spread(batch, "file_name")
+    if SEEN_FILES in release.published:
+        batch = batch.join(release.published[SEEN_FILES], "file_name", "left_anti")
+    return None if batch.isEmpty() else with_bodies(release.append(SEEN_FILES, batch))
+
+
 def start(
     files: DataFrame,
     policies: Policies,
     warehouse: Warehouse,
     *,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start or resume the ingest. A rejected file is quarantined and doesn't stop the stream."""
 
     def update(batch: DataFrame, release: Release) -> None:
-        screened = screen_for_intake(spread(batch, "file_name"), policies)
-        intake = Intake(release.write(LATEST_FILES, screened))
+        arrivals = _new_files(batch, release)
+        if arrivals is None:
+            return
+        intake = Intake(release.write(LATEST_FILES, screen_for_intake(arrivals, policies)))
         with ActionPool(warehouse.spark) as pool:
             quarantined = pool.submit(release.append, QUARANTINE, intake.rejects)
             deliveries = release.append(DELIVERIES, flatten.deliveries(intake.documents))

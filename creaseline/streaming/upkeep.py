@@ -9,8 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from creaseline.sinks.upserts import Upsert
 from creaseline.sinks.warehouse import Release, Warehouse
 
-DEFAULT_BUCKETS = 256
-
 
 def keep_current(
     stream: DataFrame,

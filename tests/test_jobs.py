@@ -5,9 +5,10 @@ import json
 import pytest
 
 from creaseline import cli
+from creaseline.operators.quality import Thresholds
 from creaseline.plans import merges
 from creaseline.plans.intake import QUARANTINE
-from creaseline.plans.rebuild import load_tables
+from creaseline.plans.rebuild import QUALITY_REPORT, load_tables, rebuild
 from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, STAT_TABLES
 from creaseline.sinks import exports
 from creaseline.sinks.warehouse import Release, Warehouse
@@ -39,17 +40,17 @@ def test_the_commands_from_rebuild_to_export(spark, tmp_path, capsys):
     policies = ["--teams", tmp_path / "teams.json", "--venues", tmp_path / "venues.json"]
     checks = ["--franchises", 3, "--rebranded-franchise", "owl"]
     warehouse, export = ["--warehouse", tmp_path / "out/warehouse"], tmp_path / "out/export"
-    rebuild = ["rebuild", "--matches", first, *policies, *checks, "--output", tmp_path / "out"]
+    build = ["rebuild", "--matches", first, *policies, *checks, "--output", tmp_path / "out"]
 
-    status, printed = run(*rebuild, "--strict")
+    status, printed = run(*build, "--strict")
     assert status == 1 and "900.json: bad_json" in printed and not (tmp_path / "out").exists()
 
-    status, printed = run(*rebuild)
+    status, printed = run(*build)
     assert status == 0 and printed.count("PASS") == 9
     sizes = exports.count_export(spark, str(export), "csv")
     assert sizes.keys() == (BASE_TABLES | STAT_TABLES).keys() and sizes["deliveries"] == 2
 
-    assert run("merge", "--matches", second, *policies, *warehouse)[0] == 0
+    assert run("merge", "--matches", second, *policies, *warehouse, *checks)[0] == 0
     _, printed = run("sql", "SELECT concat(display_name, '=', runs) FROM lb_most_runs", *warehouse)
     assert "Ana=6" in printed and "Bo=4" in printed
 
@@ -63,7 +64,7 @@ def test_the_commands_from_rebuild_to_export(spark, tmp_path, capsys):
 
 @pytest.mark.parametrize("stop_after", ["deliveries", "venues"])
 def test_a_restarted_rebuild_equals_an_undisturbed_one(spark, make, tmp_path, stop_after):
-    def stop(table: str) -> None:
+    def stop(table: str, rows) -> None:
         if table == stop_after:
             raise InterruptedError
 
@@ -124,11 +125,45 @@ def test_a_correction_can_lower_a_highest_score_and_remove_a_batter(spark, make,
         ]
 
 
-def test_adopted_tables_are_copied_once_and_then_left_behind(spark, make, tmp_path):
+def test_an_adopted_register_gathers_spellings_over_several_merges(spark, make, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     register = {"players": make("players", {"player_id": "ana", "display_name": "A Na"})}
+    merges.adopt(register, warehouse)
     for name, action in [("Ana", ["updated"]), ("Annie", ["updated"]), ("Ana", [])]:
         match = document(players={"Owls": [name]}, registry={"people": {name: "ana"}})
-        merges.merge(make.intake({"1.json": match}), warehouse, adopt=register)
+        merges.merge(make.intake({"1.json": match}), warehouse)
         assert values(warehouse[merges.PLAYER_CHANGES], "action") == action
     assert values(warehouse["players"]) == [("ana", "A Na", ["Ana", "Annie"])]
+
+
+def test_a_second_rebuild_leaves_no_row_of_the_first(spark, make, tmp_path):
+    for folder, name in [("first", "100.json"), ("second", "_2:00.json")]:
+        files = write_files(tmp_path / folder, {name: FIRST})
+        rebuild(spark, files, make.policies, Thresholds(3, "owl"), str(tmp_path / "out"))
+    for table in ("warehouse/deliveries", "export/parquet/deliveries"):
+        assert values(spark.read.parquet(f"{tmp_path}/out/{table}"), "match_id") == ["_2:00"] * 2
+
+
+def test_refreshed_statistics_equal_a_rebuild_and_come_with_their_facts(
+    spark, make, tmp_path, monkeypatch
+):
+    everything = BASE_TABLES | STAT_TABLES
+    merged, rebuilt = Warehouse(spark, tmp_path / "a"), Warehouse(spark, tmp_path / "b")
+    strangers = {"batter": "Di", "bowler": "Ed", "non_striker": "Flo"}
+    away = document(turn([ball(2, **strangers)], team="Eels"), teams=["Eels", "Yaks"], venue="Moor")
+    stored = {"100.json": FIRST, "300.json": away, "400.json": SECOND}
+    arrivals = {"100.json": CORRECTED_FIRST, "200.json": SECOND, "300.json": SECOND}
+    load_tables(make.files(stored), make.policies, merged, everything, buckets=4)
+    load_tables(make.files(stored | arrivals), make.policies, rebuilt, everything)
+    job = make.intake(arrivals), merged, make.policies, Thresholds(3, "eel")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(merges, "recount", lambda *_: 1 / 0)
+        merges.merge_and_refresh(*job)
+    assert values(Warehouse(spark, merged.root)["matches"], "match_id") == ["100", "300", "400"]
+
+    assert merges.merge_and_refresh(*job).failed == ["franchise_merged"]
+    assert values(merged[QUALITY_REPORT].where("NOT passed"), "check_name") == ["franchise_merged"]
+    # A merge keeps people on the register even if no match mentions them any more.
+    compared = everything.keys() - {"players"}
+    assert contents(merged, compared) == contents(rebuilt, compared)

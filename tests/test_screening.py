@@ -5,12 +5,7 @@ import json
 
 import pytest
 
-from creaseline.errors import (
-    ConfigurationError,
-    NoMatchFilesError,
-    RejectedFilesError,
-    UnknownIdentityError,
-)
+from creaseline.errors import NoMatchFilesError, RejectedFilesError, UnknownIdentityError
 from creaseline.operators import identity, parsing, screening, suggestions
 from creaseline.plans.intake import take_in
 from creaseline.sources.match_files import open_match_files
@@ -58,6 +53,7 @@ def test_a_body_must_be_exactly_one_json_object(make):
     # These bodies are deliberately corrupted for the test.
     broken = ["", " ", "null", "7", "<html>", TEXT[:-1], f"[{TEXT}]", f"{TEXT} x", TEXT + TEXT]
     broken += [f"{TEXT},{TEXT}", f"{TEXT}]}}", TEXT.replace('"', "'"), TEXT[:-1] + ",}"]
+    broken += [TEXT + tail for tail in ('],"x":[', '],"closed":true} junk', ",{}]}", ",")]
     assert statuses(make, broken) == ["bad_json"] * len(broken)
 
 
@@ -126,7 +122,7 @@ def test_a_spelling_that_two_policy_rows_claim_resolves_to_neither(make):
 
 
 def test_a_folder_is_read_with_ids_from_the_file_names(spark, tmp_path):
-    names = ["1.json", "2 (1).json", "3+b.v2.json", "4%20é.json"]
+    names = [".a.json", "1.json", "2 (1).json", "3+b.v2.json", "4%20é.json", "_a.json", "a:b.json"]
     write_files(tmp_path, dict.fromkeys(names, GOOD) | {"notes.txt": "hi", "empty.json": ""})
     write_files(tmp_path / "older", {"9.json": GOOD})
     files = open_match_files(spark, str(tmp_path))
@@ -145,11 +141,6 @@ def test_a_folder_without_match_files_is_refused(spark, tmp_path):
         open_match_files(spark, str(tmp_path / "missing"))
 
 
-def test_a_match_file_that_spark_would_skip_is_not_lost_silently(spark, tmp_path):
-    with pytest.raises(ConfigurationError, match="_2.json"):
-        open_match_files(spark, write_files(tmp_path, {"1.json": GOOD, "_2.json": GOOD}))
-
-
 def test_copies_of_a_match_are_found_whatever_their_spellings(make):
     documents = make.documents(
         document(),

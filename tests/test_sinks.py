@@ -1,12 +1,17 @@
 """Publishing and exporting."""
 
+from collections import defaultdict
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from creaseline.errors import IncompleteExportError
-from creaseline.sinks import exports
-from creaseline.sinks.warehouse import Bucketing, Warehouse
+from creaseline.runtime import filesystem
+from creaseline.sinks import exports, layout
+from creaseline.sinks.layout import Bucketing
+from creaseline.sinks.upserts import Upsert
+from creaseline.sinks.warehouse import Warehouse
 from tests.builders import NOON, values
 
 BY_ID = Bucketing("id", 8)
@@ -74,6 +79,51 @@ def test_appended_parts_can_be_compacted_by_writing_the_table_over_itself(spark,
     assert len(warehouse.layouts["t"].copies) == 1
 
 
+def test_a_reader_keeps_its_release_and_never_sees_a_failed_one(spark, tmp_path):
+    writer = Warehouse(spark, tmp_path, history=1)
+    for hundred in (1, 2):
+        reader = Warehouse(spark, tmp_path)
+        with writer.release() as release:
+            release.write("a", ids(spark, hundred))
+    held = reader["a"]
+    with pytest.raises(KeyboardInterrupt), writer.release() as release:
+        release.write("a", ids(spark, 3))
+        raise KeyboardInterrupt
+    assert values(held) == values(reader["a"]) == ["100"]
+
+    with writer.release() as release:
+        release.write("a", ids(spark, 4))
+    assert values(spark.read.parquet(f"{tmp_path}/a"), "id") == ["200", "400"]
+
+
+def test_what_another_process_wrote_is_listed_and_never_removed(
+    spark, tmp_path, monkeypatch, caplog
+):
+    for name in ("old", "new"):
+        monkeypatch.setattr(filesystem, "_claimed", defaultdict(set))
+        warehouse = Warehouse(spark, tmp_path / "tables", history=0)
+        with warehouse.release(keep_others=False) as release:
+            release.write(name, ids(spark, 1))
+        exports.export_tables(warehouse, f"{tmp_path}/export")
+    (old_copy,) = tmp_path.glob("tables/old/*")
+    assert warehouse.leftovers() == [f"{tmp_path}/tables/_releases/{1:010}.json", str(old_copy)]
+    assert "csv/old" in caplog.text and (tmp_path / "export/csv/old").exists()
+    assert exports.count_export(spark, f"{tmp_path}/export", "parquet") == {"new": 1}
+
+
+def test_a_table_that_outgrows_its_parts_gets_more_buckets(spark, tmp_path, monkeypatch):
+    warehouse, changed = Warehouse(spark, tmp_path), ids(spark, 1)
+    with warehouse.release() as release:
+        release.write("t", spark.range(20_000).selectExpr("string(id) AS id"))
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 10_000)
+    for _ in range(2):
+        before = warehouse.layouts["t"].copies
+        with warehouse.release() as release:
+            Upsert(release, changed).replace("t", changed)
+    assert len(before) > 4 and len(warehouse.layouts["t"].copies.items() - before.items()) == 1
+    assert warehouse.row_counts() == {"t": 20_000}
+
+
 def test_exports_keep_every_value_in_both_formats(spark, make, tmp_path):
     # The texts are made up to be hard for CSV.
     texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "a\nb", "a\r\nb\r", "\\"]
@@ -99,8 +149,9 @@ def test_exports_keep_every_value_in_both_formats(spark, make, tmp_path):
 
 
 def test_an_export_replaces_the_earlier_one_and_a_broken_one_is_not_read(spark, tmp_path):
-    exports.export_tables({"t": ids(spark, 1, 2)}, str(tmp_path))
+    exports.export_tables({"t": ids(spark, 1, 2), "gone": ids(spark, 1)}, str(tmp_path))
     exports.export_tables({"t": ids(spark, 3)}, str(tmp_path))
+    assert [path.name for path in tmp_path.glob("*/*")] == ["t", "t"]
     assert values(exports.read_export(spark, str(tmp_path), "csv")["t"]) == ["300"]
     failing = spark.range(1).selectExpr("string(raise_error('disk full')) AS id")
     with pytest.raises(Exception, match="disk full"):

@@ -82,7 +82,7 @@ def test_each_match_file_that_lands_counts_once_however_old_it_is(spark, make, t
 
     def catch_up() -> Warehouse:
         warehouse = Warehouse(spark, root)
-        files = follow_match_files(spark, str(landing), files_per_batch=2)
+        files = follow_match_files(spark, str(landing))
         match_files.start(files, make.policies, warehouse, buckets=2).awaitTermination()
         return warehouse
 
@@ -100,6 +100,26 @@ def test_each_match_file_that_lands_counts_once_however_old_it_is(spark, make, t
     assert values(tables[QUARANTINE], "status", "body") == [("bad_json", "{")]
 
 
+def test_oddly_named_files_count_and_many_batches_leave_few_files(
+    spark, make, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("creaseline.sinks.warehouse.FOLDED_PARTS", 2)
+    landing, root = tmp_path / "files", tmp_path / "tables"
+    tables, names = Warehouse(spark, root, history=1), ["_a", ".a", "a:b", "c", "d"]
+    write_files(landing, {"empty.json": ""})
+    for name in names:
+        folder = write_files(landing, {f"{name}.json": document(turn([ball(6)]))})
+        stream = match_files.start(follow_match_files(spark, folder), make.policies, tables)
+        stream.awaitTermination()
+
+    assert values(tables[match_files.DELIVERIES], "match_id") == sorted(names)
+    assert values(tables[match_files.SEASON_TOTALS]) == [("2019", "ana", 5, 30, 5, 5)]
+    assert values(tables[QUARANTINE], "file_name", "status") == [("empty.json", "bad_json")]
+    assert len(tables.layouts[match_files.DELIVERIES].copies) == 2
+    assert len([*root.glob("_releases/0*")]) == len([*root.glob("latest_files/*")]) == 2
+    assert tables.leftovers() == []
+
+
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, make, tmp_path):
     batches = []
 
