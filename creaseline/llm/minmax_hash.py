@@ -60,7 +60,8 @@ class MinMaxHasher:
         width = min(self.shingle_words, len(words))
         return set(map(b" ".join, zip(*(words[start:] for start in range(width)))))
 
-    def _shingle_hashes(self, text: str) -> np.ndarray:
+    def shingle_hashes(self, text: str) -> np.ndarray:
+        """The full set, as sorted 64-bit hashes."""
         words = np.fromiter(map(xxh3_64_intdigest, _words(text)), np.uint64)
         hashes = words
         for offset in range(1, min(self.shingle_words, len(words))):
@@ -79,7 +80,7 @@ class MinMaxHasher:
 
     def sketch(self, text: str) -> tuple[int, bytes | None, bytes | None, np.ndarray | None]:
         """The set's size, its digest, one bit of each minimum and maximum, and the band keys."""
-        hashes = self._shingle_hashes(text)
+        hashes = self.shingle_hashes(text)
         if not len(hashes):
             return 0, None, None, None
         values = _scrambled(self._extremes(hashes) * self._row_factors)

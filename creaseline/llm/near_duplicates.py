@@ -19,6 +19,7 @@ from creaseline.llm.batches import map_columns, row_by_row
 from creaseline.llm.documents import row_key, whole_text
 from creaseline.llm.group_links import Shortlist, link_within_groups
 from creaseline.llm.minmax_hash import MinMaxHasher
+from creaseline.llm.prefix_filter import rare_shingle_groups
 from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.scratch import materialize
 from creaseline.runtime.sizing import broadcast_if_few, broadcast_if_small
@@ -26,6 +27,8 @@ from creaseline.runtime.sizing import broadcast_if_few, broadcast_if_small
 # What one block of a bucket or cluster holds. A task works on two blocks at most.
 BLOCK_ROWS = 1024
 BLOCK_TEXT_BYTES = 3 * 1024 * 1024
+# A bucket of more blocks than this is a crowd.
+CROWD_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -75,12 +78,28 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "sets")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``group, node, signature`` for the buckets with more than one node."""
+def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Put its ``text`` in the place of each node's ``row_key``."""
+    wanted = broadcast_if_small(materialize(wanted, "wanted"))
+    texts = docs.select(row_key(), whole_text()).join(wanted, "row_key")
+    return texts.dropDuplicates(["row_key"]).drop("row_key")
+
+
+def _buckets(docs: DataFrame, nodes: DataFrame, comparison: _Comparison, crowd: int) -> DataFrame:
+    """``group, node, signature`` for the buckets with more than one node.
+
+    A bucket of over ``crowd`` nodes may be unlike texts with a passage in common, which would all
+    have to meet. Its nodes are grouped by their rarest shingles instead.
+    """
     keys = nodes.select(F.explode("bands").alias("group"), "node")
-    shared = keys.groupBy("group").count().where("count > 1").select("group")
-    shared = broadcast_if_few(materialize(shared, "buckets"))
-    members = keys.join(shared, "group", "left_semi")
+    sizes = materialize(keys.groupBy("group").count().where("count > 1"), "buckets")
+    crowded, roomy = (sizes.where(f"count {test} {crowd}").drop("count") for test in (">", "<="))
+    members = keys.join(broadcast_if_few(roomy), "group", "left_semi")
+    if not crowded.isEmpty():
+        in_crowds = keys.join(broadcast_if_few(crowded), "group", "left_semi")
+        wanted = nodes.join(in_crowds, "node", "left_semi").select("node", "row_key")
+        texts = _with_texts(wanted, docs)
+        members = members.union(rare_shingle_groups(texts, comparison.hasher, comparison.percent))
     return materialize(members.join(nodes.select("node", "signature"), "node"), "buckets")
 
 
@@ -89,9 +108,7 @@ def _suspects(docs: DataFrame, nodes: DataFrame, clusters: DataFrame) -> DataFra
     wanted = nodes.join(clusters, "node").selectExpr(
         "row_key", "component AS group", "node", "signature"
     )
-    wanted = broadcast_if_small(materialize(wanted, "suspects"))
-    texts = docs.select(row_key(), whole_text()).join(wanted, "row_key")
-    return materialize(texts.dropDuplicates(["row_key"]).drop("row_key"), "suspects")
+    return materialize(_with_texts(wanted, docs), "suspects")
 
 
 def _with_keepers(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -139,7 +156,8 @@ def near_duplicates(
     nodes = _distinct_sets(sketches)
 
     row_share = F.lit(1 / block_rows)
-    buckets = _shared_buckets(nodes).withColumn("weight", row_share)
+    buckets = _buckets(docs, nodes, comparison, CROWD_BLOCKS * block_rows)
+    buckets = buckets.withColumn("weight", row_share)
     clusters = link_within_groups(buckets, comparison.by_signature, ["signature"])
 
     text_share = F.greatest(row_share, F.octet_length("text") / BLOCK_TEXT_BYTES)

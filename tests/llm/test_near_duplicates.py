@@ -5,11 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creaseline.llm.components import connected_components
 from creaseline.llm.group_links import link_within_groups
 from creaseline.llm.minmax_hash import MinMaxHasher
 from creaseline.llm.near_duplicates import near_duplicates
+from creaseline.llm.prefix_filter import rare_shingle_groups
 from tests.builders import values
 from tests.llm.corpora import documents, edited, prose
 
@@ -30,7 +32,7 @@ def brute_force(texts: list[str], width: int) -> list[tuple]:
     return sorted((n, len(sets[n]), min(group), n == min(group)) for group in groups for n in group)
 
 
-@pytest.mark.parametrize(("width", "block_rows"), [(2, 1024), (5, 12)])
+@pytest.mark.parametrize(("width", "block_rows"), [(2, 1024), (5, 12), (3, 3)])
 def test_tight_loose_and_chained_families_match_brute_force(spark, width, block_rows):
     draw = random.Random(width)
     texts = [prose(seed, 100) for seed in range(20)]
@@ -76,6 +78,14 @@ def test_signatures_estimate_similarity_without_bias_and_bands_meet_as_predicted
     assert np.mean(shared_bands) == pytest.approx(64 * 0.8**8, rel=0.05) and min(shared_bands) > 0
 
 
+def test_a_common_passage_groups_only_texts_that_are_little_else(spark):
+    passage = " ".join(f"p{n}" for n in range(8))
+    texts = [passage, f"{passage} a b", *(f"{passage} x{n} y{n} z{n}" for n in range(50))]
+    nodes = spark.createDataFrame(enumerate(texts), "node bigint, text string")
+    groups = rare_shingle_groups(nodes, MinMaxHasher(1), 80).groupBy("group")
+    assert values(groups.agg(F.sort_array(F.collect_list("node"))).drop("group")) == [[0], [0, 1]]
+
+
 def test_components_span_many_tasks(spark):
     draw = random.Random(1)
     links = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 140)]
