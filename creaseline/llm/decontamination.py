@@ -10,6 +10,7 @@ lower case.
 import math
 import re
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from creaseline.llm.batches import map_columns, row_by_row
 from creaseline.llm.documents import row_key, whole_text
 from creaseline.llm.spans import Span, merged, replaced
-from creaseline.llm.suffix_automaton import SuffixAutomaton
+from creaseline.llm.suffix_automaton import Occurrence, SuffixAutomaton
 from creaseline.runtime.scratch import materialize
 
 # An automaton takes about a hundred times the memory of its items' text.
@@ -32,7 +33,8 @@ _NORMALISED = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS,
     string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
 )
-_SPANS = "array<struct<start: bigint, end: bigint>>"
+_FINDINGS = """n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,
+    spans array<struct<start: bigint, end: bigint>>"""
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,8 @@ def _automata(benchmark: DataFrame, limits: Limits, bytes_each: int) -> list[Bro
     return [context.broadcast(compiled(share)) for share in range(shares)]
 
 
-def _matches(automaton: SuffixAutomaton, words: list[bytes]) -> tuple[list[Span], set[str]]:
-    found = list(automaton.occurrences(words))
-    owners = {id(item_ids): item_ids for _, _, item_ids in found}
-    return merged((start, end) for start, end, _ in found), set().union(*owners.values()) - {None}
+def _spans(found: Iterable[Occurrence]) -> list[Span]:
+    return merged((window.start, window.end) for window in found)
 
 
 def _scan(rows: DataFrame, automaton: Broadcast) -> DataFrame:
@@ -77,18 +77,19 @@ def _scan(rows: DataFrame, automaton: Broadcast) -> DataFrame:
 
     def match(text: str, earlier: list[dict] | None) -> tuple:
         words = _words(text)
-        spans, item_ids = _matches(automaton.value, words)
-        for hits in earlier or []:
-            spans = merged([*spans, *((span["start"], span["end"]) for span in hits["spans"])])
-            item_ids.update(hits["item_ids"])
-        return len(words), sum(end - start for start, end in spans), sorted(item_ids), spans
+        found = list(automaton.value.occurrences(words)) + [
+            Occurrence(span["start"], span["end"], hits["item_ids"], hits["longest_match"])
+            for hits in earlier or []
+            for span in hits["spans"]
+        ]
+        # Repeats of a window share one set of items, which need be added only once.
+        owners = {id(window.item_ids): window.item_ids for window in found}.values()
+        spans, longest = _spans(found), max((window.matched for window in found), default=0)
+        n_hit = sum(end - start for start, end in spans)
+        return len(words), n_hit, longest, sorted(set().union(*owners) - {None}), spans
 
     return map_columns(
-        rows,
-        row_by_row(match),
-        reads=["text", "earlier"],
-        keeps=["row_key"],
-        adds=f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}",
+        rows, row_by_row(match), reads=["text", "earlier"], keeps=["row_key"], adds=_FINDINGS
     )
 
 
@@ -98,10 +99,11 @@ def find_contamination(
     limits: Limits = Limits(),
     bytes_per_automaton: int = BYTES_PER_AUTOMATON,
 ) -> DataFrame:
-    """Report on every row: ``doc_id, n_words, n_hit, item_ids, spans``.
+    """Report on every row: ``doc_id, n_words, n_hit, longest_match, item_ids, spans``.
 
     ``benchmark`` has ``item_id, text``. ``spans`` are the ranges of words inside any match that
     counts, ``n_hit`` is their number of words, and ``item_ids`` are sorted as strings.
+    ``longest_match`` is the most consecutive words of one item in such a match, 0 without any.
 
     A null or empty text, of a document or an item, has no words; any other is read whole. An item
     with a null id hits but isn't listed, and a repeated id is listed once. Null document ids and
@@ -112,17 +114,17 @@ def find_contamination(
     rows = texts.withColumn("earlier", F.lit(None).cast("array<int>"))
     if others:
         hits = [materialize(_scan(rows, other).where("n_hit > 0"), "hits") for other in others]
-        gathered = F.collect_set(F.struct("item_ids", "spans")).alias("earlier")
+        gathered = F.collect_set(F.struct("longest_match", "item_ids", "spans")).alias("earlier")
         earlier = reduce(DataFrame.union, hits).groupBy("row_key").agg(gathered)
         rows = texts.join(earlier, "row_key", "left")
-    return _scan(rows, last).select("row_key.doc_id", "n_words", "n_hit", "item_ids", "spans")
+    return _scan(rows, last).select("row_key.doc_id", "*").drop("row_key")
 
 
 def _cut(rows: DataFrame, automaton: Broadcast) -> DataFrame:
     """Cut one automaton's matches out of ``text``, and note in ``was_cut`` where it did."""
 
     def clean(text: str | None, was_cut: bool) -> tuple:
-        while spans := _matches(automaton.value, _words(text or ""))[0]:
+        while spans := _spans(automaton.value.occurrences(_words(text or ""))):
             words = [word.span() for word in _WORD.finditer(text)]
             cuts = ((words[start][0], words[end - 1][1], "") for start, end in spans)
             text, was_cut = replaced(text, cuts), True

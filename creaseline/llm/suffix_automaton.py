@@ -1,10 +1,20 @@
 """A generalised suffix automaton over words: it accepts every run of words of any of its items."""
 
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 Word = bytes
 
 
+class Occurrence(NamedTuple):
+    """A window in a text, its items, and the longest run of any item that ends with it."""
+
+    start: int
+    end: int
+    item_ids: set
+    matched: int
+
+
 class SuffixAutomaton:
     """Finds the windows of many items in a text, in one pass and in time linear in the text.
 
@@ -70,11 +80,8 @@ class SuffixAutomaton:
             windows[state] = windows[self._link[state]] + tuple(own.get(state, {}).items())
         return windows
 
-    def occurrences(self, words: Iterable[Word]) -> Iterator[tuple[int, int, set]]:
-        """``start, end, item ids`` of each window in ``words``, by rising end.
-
-        At each word the automaton knows the longest run of any item that ends there.
-        """
+    def occurrences(self, words: Iterable[Word]) -> Iterator[Occurrence]:
+        """Each window of any item in ``words``, by rising end."""
         arcs, link, longest, narrowest = self._arcs, self._link, self._longest, self._narrowest
         state = matched = 0
         for end, word in enumerate(words, start=1):
@@ -87,4 +94,4 @@ class SuffixAutomaton:
                 if matched >= narrowest:
                     for width, item_ids in self._windows[state]:
                         if width <= matched:
-                            yield end - width, end, item_ids
+                            yield Occurrence(end - width, end, item_ids, matched)

@@ -20,7 +20,7 @@ def test_occurrences_match_brute_force_on_repetitive_words():
         items = [(n, words, draw.randint(1, 5)) for n, words in enumerate(texts)]
         text = draw.choices("abcd", [5, 5, 5, 1], k=60)
         found = SuffixAutomaton(items).occurrences(text)
-        assert {(start, end, n) for start, end, owners in found for n in owners} == {
+        assert {(start, end, n) for start, end, owners, _ in found for n in owners} == {
             (start, start + width, n)
             for n, words, width in items
             for offset in range(len(words) - width + 1)
@@ -36,13 +36,13 @@ def test_hits_of_odd_rows_are_the_same_with_one_automaton_or_several(spark, byte
     docs, benchmark = documents(spark, rows), table(spark, "benchmark", BENCHMARK)
     found = find_contamination(docs, benchmark, bytes_per_automaton=bytes_per_automaton)
     assert values(found) == [
-        (1, 0, 0, [], []),
-        (2, 0, 0, [], []),
-        (3, 4, 4, ["9"], [(0, 4)]),
-        (3, 4, 4, ["9"], [(0, 4)]),
-        (4, 12, 0, [], []),
-        (5, 100_011, 11, ["10", "9"], [(100_000, 100_011)]),
-        (None, 2, 1, [], [(1, 2)]),
+        (1, 0, 0, 0, [], []),
+        (2, 0, 0, 0, [], []),
+        (3, 4, 4, 2, ["9"], [(0, 4)]),
+        (3, 4, 4, 2, ["9"], [(0, 4)]),
+        (4, 12, 0, 0, [], []),
+        (5, 100_011, 11, 11, ["10", "9"], [(100_000, 100_011)]),
+        (None, 2, 1, 1, [], [(1, 2)]),
     ]
 
 
