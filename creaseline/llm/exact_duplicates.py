@@ -47,6 +47,13 @@ class DigestIndex:
             LOCATION '{quoted}'"""
         )
 
+    def __enter__(self) -> "DigestIndex":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        """Take the index's name out of the catalog. Its files, and frames that read them, stay."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def entries(self) -> DataFrame:
         """The index as it is now: ``digest, keep_id``."""
         self._spark.catalog.refreshTable(self._table)

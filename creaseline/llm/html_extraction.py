@@ -76,9 +76,8 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.2, min_votes: int =
     if is_small(winners):
         rows = rows.join(F.broadcast(winners), "host")
     else:
-        salt = "page_id, url"
         rows = with_summary(
-            rows, winners, ["host"], size="n_pages", salt_by=salt, shard_size=PAGES_PER_SHARD
+            rows, winners, ["host"], size="n_pages", salt_by="page_id", shard_size=PAGES_PER_SHARD
         )
     extracted = map_columns(
         rows,

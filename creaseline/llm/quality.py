@@ -42,9 +42,12 @@ class Classifier:
 
 
 def _train(described: DataFrame, training_rows: int) -> Classifier:
+    labelled = described.where("label IS NOT NULL AND features IS NOT NULL")
+    lot = F.xxhash64("row_key")
+    # Thinned first, or every task would send its own first rows to the one that applies the limit.
     sample = (
-        described.where("label IS NOT NULL AND features IS NOT NULL")
-        .orderBy(F.xxhash64("row_key"))
+        labelled.where(F.pmod(lot, labelled.count() or 1) < 2 * training_rows)
+        .orderBy(lot)
         .limit(training_rows)
         .select("label", "features")
         .toArrow()

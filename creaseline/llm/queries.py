@@ -115,8 +115,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the documents into a new digest index, and say which copy of each text stays."""
-    index = DigestIndex(spark, scratch_folder(spark, "index"))
-    return index.deduplicate(read_table(spark, data_dir, "documents"), INDEX_LOADS).drop("row_key")
+    docs = read_table(spark, data_dir, "documents")
+    with DigestIndex(spark, scratch_folder(spark, "index")) as index:
+        return index.deduplicate(docs, INDEX_LOADS).drop("row_key")
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:

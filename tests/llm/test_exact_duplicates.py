@@ -15,14 +15,13 @@ DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
 def test_later_loads_yield_to_the_index_and_repeats_add_nothing(spark, tmp_path):
     path = str(tmp_path / "owner's index")
-    DigestIndex(spark, path, buckets=2).deduplicate(documents(spark, [(1, "a"), (2, "a")]))
+    with DigestIndex(spark, path, buckets=2) as index:
+        index.deduplicate(documents(spark, [(1, "a"), (2, "a")]))
     for _ in range(2):
-        reopened = DigestIndex(spark, path, buckets=5)
-        decisions = reopened.deduplicate(documents(spark, [(7, "a"), (5, "b"), (6, "b")]))
+        with DigestIndex(spark, path, buckets=5) as reopened:
+            decisions = reopened.deduplicate(documents(spark, [(7, "a"), (5, "b"), (6, "b")]))
+            assert values(reopened.entries(), "keep_id") == [2, 6]
         assert values(decisions, *DECISION) == [(5, 6, 2, False), (6, 6, 2, True), (7, 2, 1, False)]
-        assert values(reopened.entries(), "keep_id") == [2, 6]
-        for table in spark.catalog.listTables(pattern="digest_index_*"):
-            spark.sql(f"DROP TABLE {table.name}")
 
 
 def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):

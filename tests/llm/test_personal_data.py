@@ -86,7 +86,8 @@ def test_the_classifier_adds_announced_spans_and_spares_lookalikes(spark):
     }
     docs = documents(spark, enumerate([*expected] * 5))
     redacted = personal_data.redact(docs, personal_data.fit_span_model(docs))
-    assert [text for _, text in values(redacted)] == [new or old for old, new in expected.items()] * 5
+    found = [text for _, text in values(redacted)]
+    assert found == [new or old for old, new in expected.items()] * 5
 
 
 def test_odd_rows(spark):

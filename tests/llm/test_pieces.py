@@ -14,8 +14,8 @@ from creaseline.llm.corpus import read_table
 from tests.builders import values
 from tests.llm.corpora import documents, prose
 
-FRAGMENTS = [" ", " ", "   ", " " * 17, "\n", "\r", "\t", "\0", "the", "a", "aaa", "ing", "é", "梦"]
-FRAGMENTS += ["🏏", "▁", "<s>", "<0x41>", "...", "==", ");", "1", "23"]
+FRAGMENTS = [" ", " ", "   ", " " * 17, "\n", "\r", "\t", "\0", "the", "a", "aaa", "ing"]
+FRAGMENTS += ["é", "梦", "🏏", "▁", "<s>", "<0x41>", "...", "==", ");", "1", "23"]
 
 
 @pytest.fixture(scope="module")

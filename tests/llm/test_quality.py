@@ -30,7 +30,8 @@ def test_sites_decide_where_texts_cannot_and_sparse_ones_are_shrunk(spark):
     # Every text is the same, so only the labelled documents of each site say anything.
     sites = {(f"good{n}", path): [1] * 20 for n in range(4) for path in ("a", "b")}
     sites |= {(f"bad{n}", path): [0] * 20 for n in range(4) for path in ("a", "b")}
-    sites |= {("good0", "spam"): [0] * 20, ("good1", "new"): [], ("tiny", "a"): [0], ("new", "a"): []}
+    sites |= {("good0", "spam"): [0] * 20, ("good1", "new"): []}
+    sites |= {("tiny", "a"): [0], ("new", "a"): []}
     rows = [(*site, label) for site, labels in sites.items() for label in [*labels, None]]
     docs = documents(spark, [(n, "same", path, host) for n, (host, path, _) in enumerate(rows)])
     labels = table(spark, "labels", [(n, label) for n, (_, _, label) in enumerate(rows)])

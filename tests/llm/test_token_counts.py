@@ -13,8 +13,8 @@ from tests.builders import values
 from tests.llm.corpora import documents, prose
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", chr(0x3000), chr(0x180E)]
-FRAGMENTS += ["'", "'re", "'ll", "'ve", "'s", "the", "a", "aaa", "é", "è", "梦", "🏏", "½", "1", "23"]
-FRAGMENTS += ["<|endoftext|>", "<|end", "!", "...", "==", "\0", chr(0x11DB0)]
+FRAGMENTS += ["'", "'re", "'ll", "'ve", "'s", "the", "a", "aaa", "é", "è", "梦"]
+FRAGMENTS += ["🏏", "½", "1", "23", "<|endoftext|>", "<|end", "!", "...", "==", "\0", chr(0x11DB0)]
 
 
 @pytest.fixture(scope="module")
