@@ -17,7 +17,7 @@ from creaseline.llm.exact_duplicates import DigestIndex
 from creaseline.llm.near_duplicates import near_duplicates
 from creaseline.llm.quality import score_quality
 from creaseline.llm.queries import PIECE_MODEL, tokenizer_file
-from creaseline.runtime.scratch import materialize, scratch_folder
+from creaseline.runtime.scratch import RollingTable, scratch_folder
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null id loses to any other, and of repeated rows one stays. Each run has an index of its own.
     """
-    index = DigestIndex(spark, scratch_folder(spark, "index"))
-    return kept_rows(docs, index.deduplicate(docs), once=True)
+    with DigestIndex(spark, scratch_folder(spark, "index")) as index:
+        return kept_rows(docs, index.deduplicate(docs), once=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, with a Parquet table after each."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    docs, stored = read_table(spark, sf_dir, "documents"), RollingTable(spark, "pipeline")
+    for _, stage in STAGES:
+        docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
