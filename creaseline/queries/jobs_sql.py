@@ -196,7 +196,7 @@ def _correction(name: str) -> str:
 
     old, new, columns = f"FROM {STORED_NAMES[name]}", _in_files(name), _COLUMNS[name]
     key = [column for column in ("match_id", "innings_no", "delivery_seq") if column in columns]
-    differing = ", ".join(f"if(bool_or(o.{c} IS DISTINCT FROM n.{c}), '{c}', NULL)" for c in columns)
+    names = ", ".join(f"if(bool_or(o.{c} IS DISTINCT FROM n.{c}), '{c}', NULL)" for c in columns)
     has_key = name in ("matches", "innings", "deliveries")
     return f"""
     SELECT match_id, '{STORED_NAMES[name]}' AS table_name, {per_match(old)} AS stored_rows,
@@ -204,7 +204,7 @@ def _correction(name: str) -> str:
         {per_match(f"{new} EXCEPT ALL {old}")} AS rows_added,
         coalesce(list_sort(list_distinct(names)), []) AS changed_columns
     FROM corrected c LEFT JOIN (
-        SELECT match_id, [{differing}] AS names
+        SELECT match_id, [{names}] AS names
         FROM ({old}) o JOIN ({new}) n USING ({", ".join(key)}) WHERE {has_key} GROUP BY match_id
     ) USING (match_id)"""
 
