@@ -5,19 +5,22 @@ import sys
 import unicodedata
 from collections import Counter
 from functools import cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
 _SPACE, _LETTER, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL = _CLASSES = range(6)
+# Variety is measured over runs of this many words, since any long text repeats most of its words.
+VARIETY_WORDS = 100
 # The marks that ordinary sentences use.
 _SENTENCE_MARKS = ".,;:?'\"()-’“”«»。、，"
 
 
 class TextFeatures(NamedTuple):
-    """What the quality classifier sees of a text."""
+    """What the quality classifier sees of a text. None of it drifts as a text gets very long."""
 
-    log_words: float
+    brevity: float
     log_word_length: float
     capitals: float
     digits: float
@@ -56,17 +59,16 @@ def text_features(text: str) -> TextFeatures | None:
     counts = np.bincount(classes, minlength=len(_CLASSES)).tolist()
     visible = len(classes) - counts[_SPACE]
     symbol_endings = np.count_nonzero((classes[:-1] == _SYMBOL) & (classes[1:] == _SPACE))
-    frequencies = Counter(words)
     lines = [line for line in text.splitlines() if line]
     return TextFeatures(
-        log_words=math.log(len(words)),
+        brevity=len(words) ** -0.5,
         log_word_length=math.log(visible / len(words)),
         capitals=counts[_CAPITAL] / visible,
         digits=counts[_DIGIT] / visible,
         punctuation=counts[_PUNCTUATION] / visible,
         symbols=counts[_SYMBOL] / visible,
         words_ending_in_symbols=symbol_endings / len(words),
-        distinct_words=len(frequencies) / len(words),
-        repeats_of_top_word=(max(frequencies.values()) - 1) / len(words),
+        distinct_words=sum(len(set(run)) for run in batched(words, VARIETY_WORDS)) / len(words),
+        repeats_of_top_word=(max(Counter(words).values()) - 1) / len(words),
         repeated_lines=1 - len(set(lines)) / len(lines),
     )

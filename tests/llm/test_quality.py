@@ -59,10 +59,8 @@ def test_odd_rows_are_scored(spark):
     docs = documents(spark, [*taught, *odd, (6, prose(6, 100_000))])
     scores = score_quality(docs, table(spark, "labels", labels), **SITE, training_rows=60)
     found = values(scores.where("doc_id < 100 OR doc_id IS NULL"), "doc_id", "kept")
-    assert len(found) == 7
-    assert [row for row in found if row[0] != 6] == [
-        *((1, False), (2, False), (3, True), (3, True), (4, False), (None, True))
-    ]
+    assert [doc_id for doc_id, kept in found if kept] == [3, 3, 6, None]
+    assert [doc_id for doc_id, kept in found if not kept] == [1, 2, 4]
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
