@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 from xxhash import xxh3_64_hexdigest
 
@@ -31,6 +31,17 @@ STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 # The share of a container's score that the container around it gets.
 INHERITED = 0.5
 
+# A comment, an element whose content is no markup, a tag, or a declaration. Each may run to the
+# end of the page, so nothing is scanned twice; html.parser takes quadratic time on broken pages.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)[\s>].*?(?:</(?P=raw)[^>]*+>?|\Z)
+    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -71,11 +82,10 @@ def _path_step(tag: str, attributes: dict[str, str]) -> str:
     return ".".join([tag, *sorted(classes)])
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Builds elements and text runs, and closes what sloppy markup leaves open."""
 
     def __init__(self):
-        super().__init__()
         self.elements = [Element("body", None, "body", 0)]
         self.runs: list[tuple[Element, str]] = []
         self._stack, self._blocks = self.elements[:], self.elements[:]
@@ -101,14 +111,15 @@ class _TreeBuilder(HTMLParser):
         if tag in CLOSED_BY_SIBLING and self._blocks[-1].tag == tag:
             self._close(tag)
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _start(self, tag: str, rest: str) -> None:
         if tag in BLOCKS:
             self._close_implied(tag)
         if tag in BLOCKS or tag in ("br", "hr"):
             self._break()
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        parent, attributes = self._stack[-1], {key: value or "" for key, value in attrs}
+        parent = self._stack[-1]
+        attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(rest)}
         element = Element(tag, parent, parent.path, len(self.runs), links=tag == "a")
         if tag in CONTAINERS:
             path = f"{parent.path}>{_path_step(tag, attributes)}"
@@ -121,23 +132,33 @@ class _TreeBuilder(HTMLParser):
         self._open[tag] += 1
         if tag in BLOCKS:
             self._blocks.append(element)
+        if rest == "/" or rest.endswith((" /", '"/', "'/")):
+            self._close(tag)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._break()
         if self._open[tag]:
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, source: str) -> None:
         element = self._stack[-1]
-        if not element.unread:
+        if source and not element.unread:
+            data = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
             self.runs.append((element, data))
             if not self._open["a"]:
                 element.prose += len(data.strip(" \t\r\n|·•»>/"))
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, where the base class may raise."""
-        return self.parse_bogus_comment(start, report)
+    def read(self, html: str) -> None:
+        done = 0
+        for markup in _MARKUP.finditer(html):
+            self._text(html[done : markup.start()])
+            done = markup.end()
+            if markup["closing"]:
+                self._end(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["rest"])
+        self._text(html[done:])
 
 
 class PageOutline:
@@ -145,8 +166,7 @@ class PageOutline:
 
     def __init__(self, html: str):
         builder = _TreeBuilder()
-        builder.feed(re.sub(r"<(?:/|/?[A-Za-z!][^<>]*+)?\Z", "", html))
-        builder.close()
+        builder.read(html)
         self._elements, self._runs = builder.elements, builder.runs
         self._spare_wrappers()
         self._score()

@@ -29,8 +29,10 @@ LINKS = "<a href=a>Home</a> | <a href=b>News</a> | <a href=c>Shop</a>"
         ("<div class='has-sidebar header-free'><![odd]>A</span></p>B<a hre", "A B"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{LINKS}</nav><footer>f</footer>", ""),
+        ("1 < 2<img alt='a>b'><svg/>!" + "<a " * 50_000, "1 < 2!"),
+        (f"&#{'9' * 5000};" + "<!--x" * 50_000, "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_a_page_on_its_own(page, text):
     outline = PageOutline(page)
