@@ -155,7 +155,7 @@ def remove_contamination(
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = docs.select(rest, "text", F.lit(False).alias("was_cut"))
     rows = _cut(rows, automata[0])
-    # One automaton's cut can expose another's item, so go round until each has seen the final text.
+    # One automaton's cut can expose another's item, so they take turns until none cuts any more.
     turn = satisfied = 1
     while satisfied < len(automata):
         fresh = rows.withColumn("was_cut", F.lit(False))

@@ -4,6 +4,8 @@ This is balanced label propagation (Ugander and Backstrom, 2013). Linked documen
 spread. In each step they ask to move to the shard where most of their neighbours are, and those
 that gain most may go: as far as others leave that shard, or it has free room. Documents without
 links fill the room that is left, so the counts end at most one apart.
+
+Quotas are set from one count per pair of shards, which suits up to some hundreds of shards.
 """
 
 import json
@@ -78,7 +80,7 @@ def _with_wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     return materialize(wishes.withColumns(gainful), "wishes")
 
 
-def _way_round(waiting: Counter[Route], route: Route) -> list[Route] | None:
+def _cycle_through(waiting: Counter[Route], route: Route) -> list[Route] | None:
     """The shortest cycle of routes with waiting documents that includes ``route``, if any."""
     source, target = route
     paths, frontier = {target: [route]}, [target]
@@ -95,12 +97,12 @@ def _way_round(waiting: Counter[Route], route: Route) -> list[Route] | None:
 def quotas(wanted: Mapping[Route, int], room: Sequence[int]) -> Counter[Route]:
     """How many may move from shard to shard, so that none grows by more than its ``room``.
 
-    Moves round a cycle of shards need no room. A shard's room then goes to the shortest queues
+    Moves along a cycle of shards need no room. A shard's room then goes to the shortest queues
     first, so that one huge group can't shut all others out.
     """
     waiting, room = Counter(dict(sorted(wanted.items()))), list(room)
     for route in waiting:
-        while waiting[route] and (cycle := _way_round(waiting, route)):
+        while waiting[route] and (cycle := _cycle_through(waiting, route)):
             waiting.subtract(dict.fromkeys(cycle, min(waiting[leg] for leg in cycle)))
     for (source, target), count in reversed(waiting.most_common()):
         moving = min(count, room[target])
@@ -112,6 +114,7 @@ def quotas(wanted: Mapping[Route, int], room: Sequence[int]) -> Counter[Route]:
 
 def _moved(wishes: DataFrame, way: str, allowed: Mapping[Route, int], total: int) -> DataFrame:
     """Carry out the moves that gain most, as far as their route's quota goes."""
+    # One row per route at most. Made in SQL, since ``createDataFrame`` would start Python workers.
     limits = wishes.sparkSession.sql(
         "SELECT inline(from_json(?, 'array<struct<shard: int, target: int, quota: bigint>>'))",
         [json.dumps([{"shard": s, "target": t, "quota": n} for (s, t), n in allowed.items()])],

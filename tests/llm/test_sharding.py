@@ -63,7 +63,7 @@ def test_quotas_never_overfill_a_shard():
         assert min(room) >= 0
 
 
-def test_full_shards_can_pass_documents_round_a_cycle():
+def test_full_shards_can_pass_documents_along_a_cycle():
     wanted = {(0, 1): 5, (1, 2): 3, (2, 0): 4, (3, 0): 1}
     assert quotas(wanted, [0] * 4) == {(0, 1): 3, (1, 2): 3, (2, 0): 3}
 
