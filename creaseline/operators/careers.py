@@ -1,9 +1,11 @@
 """Matches played, fielding records, and the profile that puts a whole career on one row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions import rules
+from creaseline.functions.ratios import per_over, rounded
+from creaseline.functions.rules import INNINGS_KEY
 
 
 def with_display_name(records: DataFrame, players: DataFrame) -> DataFrame:
@@ -48,11 +50,50 @@ def fielding_career(fielding_events: DataFrame, players: DataFrame) -> DataFrame
     return with_display_name(_fielding_totals(fielding_events), players)
 
 
+def career_headlines(deliveries: DataFrame, dismissals: DataFrame, matches: DataFrame) -> DataFrame:
+    """``runs, batting_average, wickets, economy`` as in the two career tables, from one scan.
+
+    The first two are null for someone who never batted, the others for one who never bowled.
+    """
+
+    def side(role: str, team: Column, runs: Column) -> Column:
+        parts = {"player_id": F.col(f"{role}_id"), "bats": F.lit(role == "batter")}
+        parts |= {"team": team, "runs": runs}
+        return F.struct(*(value.alias(name) for name, value in parts.items()))
+
+    batter = side("batter", F.col("batting_team"), F.col("runs_batter"))
+    bowler = side("bowler", F.lit(""), rules.bowler_runs())
+    entries = (
+        rules.regular_play(dismissals)
+        .withColumn("out_id", F.when(rules.is_out(), F.col("player_out_id")))
+        .groupBy("match_id")
+        .agg(F.expr("collect_list((innings_no, out_id, bowler_id)) AS entries"))
+    )
+    is_own = "e.innings_no = innings_no AND player_id = if(bats, e.out_id, e.bowler_id)"
+    # A batter's innings counts once for each dismissal entry, as in ``batting_innings``.
+    runs = F.expr("sum(runs * greatest(falls, 1)) FILTER (WHERE bats)")
+    bowled = [F.expr(f"sum({name}) FILTER (WHERE NOT bats)") for name in ("runs", "legal_balls")]
+    return (
+        rules.regular_play(deliveries)
+        .select("*", F.inline(F.array(batter, bowler)))
+        .groupBy(*INNINGS_KEY, "player_id", "bats", "team")
+        .agg(F.sum("runs").alias("runs"), F.count_if(rules.is_legal_ball()).alias("legal_balls"))
+        .join(matches.select("match_id").join(entries, "match_id", "left"), "match_id")
+        .withColumn("falls", F.expr(f"coalesce(array_size(filter(entries, e -> {is_own})), 0)"))
+        .groupBy("player_id")
+        .agg(
+            runs.alias("runs"),
+            rounded(F.try_divide(runs, F.expr("sum(if(bats, falls, 0))"))).alias("batting_average"),
+            F.expr("sum(falls) FILTER (WHERE NOT bats) AS wickets"),
+            rounded(per_over(*bowled)).alias("economy"),
+        )
+    )
+
+
 def player_profiles(
     players: DataFrame,
     appearances: DataFrame,
-    batting_totals: DataFrame,
-    bowling_totals: DataFrame,
+    career_headlines: DataFrame,
     fielding_events: DataFrame,
     matches: DataFrame,
 ) -> DataFrame:
@@ -62,8 +103,7 @@ def player_profiles(
             F.count_distinct("match_id").alias("matches"),
             F.sort_array(F.collect_set("team")).alias("teams"),
         ),
-        batting_totals.selectExpr("player_id", "runs", "average AS batting_average"),
-        bowling_totals.select("player_id", "wickets", "economy"),
+        career_headlines,
         _fielding_totals(fielding_events).select("player_id", "catches"),
         matches.groupBy(F.col("player_of_match").alias("player_id")).agg(
             F.count("*").alias("awards")

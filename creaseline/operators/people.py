@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.documents import all_balls, all_squad_names, all_wickets, joined
-from creaseline.functions.labels import FALLBACK_PREFIX, fallback_id
+from creaseline.functions.labels import FALLBACK_PREFIX, fallback_id, player_id
 from creaseline.operators.flatten import MATCH_DATE
 from creaseline.operators.hot_groups import with_summary
 
@@ -18,19 +18,21 @@ _MENTIONS = joined(
     "filter(flatten(array_compact(wickets.fielders)).name, name -> name != '')",
 )
 
-_PLAYER_ID = f"coalesce(registered_id, {fallback_id('name')}) AS player_id"
-
 # Every distinct spelling of a register row.
 _SPELLINGS = "array_distinct(array_compact(array_append(aliases, display_name)))"
 
 
-def _mentions(documents: DataFrame) -> DataFrame:
-    """One row per mention, with the name's id if its match's registry has one.
+def mentions_by_match(documents: DataFrame) -> DataFrame:
+    """One row per match and name used in it, with the name's player id and number of mentions.
 
     A mention is a squad entry, the first player of the match, one of a delivery's three people, a
     player out or a named fielder. Umpires are in the registry but are never mentioned.
+
+    Nothing is shuffled: in a match's sorted names, a name's run reaches to the next one's start.
     """
-    # A plain explode would have Spark build the list of names again just to test that it has any.
+    ends = "slice(array_append(starts, size(names) + 1), 2, size(starts))"
+    run_lengths = f"zip_with(starts, {ends}, (first, next) -> next - first)"
+    # A plain inline would have Spark build the list of names again just to test that it has any.
     return (
         documents.selectExpr("*", f"{all_balls('innings')} AS balls")
         .selectExpr("*", f"{all_wickets('balls')} AS wickets")
@@ -38,26 +40,18 @@ def _mentions(documents: DataFrame) -> DataFrame:
             "match_id",
             f"{MATCH_DATE} AS match_date",
             "info.registry.people AS registry",
-            f"{_MENTIONS} AS names",
+            f"sort_array({_MENTIONS}) AS names",
         )
-        .selectExpr("*", "explode_outer(names) AS name")
+        .selectExpr("*", "array_distinct(names) AS spellings")
+        .selectExpr("*", "transform(spellings, name -> array_position(names, name)) AS starts")
+        .selectExpr("*", f"inline_outer(arrays_zip(spellings, {run_lengths})) AS (name, mentions)")
         .where("name IS NOT NULL")
-        .selectExpr("match_id", "match_date", "name", "registry[name] AS registered_id")
-    )
-
-
-def mentions_by_match(documents: DataFrame) -> DataFrame:
-    """One row per match and name used in it, with the name's player id and number of mentions."""
-    return (
-        _mentions(documents)
-        .groupBy("match_id", "match_date", "name", "registered_id")
-        .agg(F.count("*").alias("mentions"))
         .selectExpr(
             "match_id",
             "match_date",
             "name",
-            _PLAYER_ID,
-            "registered_id IS NULL AS is_fallback",
+            f"{player_id('name')} AS player_id",
+            "registry[name] IS NULL AS is_fallback",
             "mentions",
         )
     )
@@ -66,10 +60,10 @@ def mentions_by_match(documents: DataFrame) -> DataFrame:
 def player_spellings(documents: DataFrame) -> DataFrame:
     """How often each spelling of each player is used, its first match and its latest date."""
     return (
-        _mentions(documents)
-        .groupBy(F.expr(_PLAYER_ID), "name")
+        mentions_by_match(documents)
+        .groupBy("player_id", "name")
         .agg(
-            F.count("*").alias("mentions"),
+            F.sum("mentions").alias("mentions"),
             F.min("match_id").alias("first_match"),
             F.max("match_date").alias("last_seen"),
         )

@@ -65,8 +65,7 @@ def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.player_profiles(
         data.players,
         data.appearances,
-        batting.batting_totals(batting_innings(spark, data_dir)),
-        bowling.bowling_totals(bowling_innings(spark, data_dir)),
+        careers.career_headlines(data.deliveries, data.dismissals, data.matches),
         data.fielding_events,
         data.matches,
     )

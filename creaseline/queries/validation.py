@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.operators import batting, checks, inventory, leaderboards, quality
+from creaseline.operators import batting, careers, checks, inventory, leaderboards, quality
 from creaseline.queries import records
 from creaseline.runtime.scratch import materialize
 from creaseline.sources.dataset import Dataset
@@ -98,9 +98,12 @@ def check_super_over_leak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any career total of runs, wickets or catches is negative."""
+    data = Dataset(spark, data_dir)
+    headlines = careers.career_headlines(data.deliveries, data.dismissals, data.matches)
+    headlines = materialize(careers.with_display_name(headlines, data.players), "careers")
     tables = {
-        "batting_career": records.batting_career(spark, data_dir),
-        "bowling_career": records.bowling_career(spark, data_dir),
+        "batting_career": headlines.where("runs IS NOT NULL"),
+        "bowling_career": headlines.where("wickets IS NOT NULL"),
         "fielding_career": records.fielding_career(spark, data_dir),
     }
     totals = {"batting_career": "runs", "bowling_career": "wickets", "fielding_career": "catches"}
@@ -112,9 +115,8 @@ def check_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     innings = materialize(records.batting_innings(spark, data_dir), "batting-innings")
     squads = records.appearances_career(spark, data_dir)
-    careers = batting.batting_career(innings, data.players, squads)
     boards = {
-        "most_runs": leaderboards.most_runs(careers),
+        "most_runs": leaderboards.most_runs(batting.batting_career(innings, data.players, squads)),
         "highest_scores": leaderboards.highest_scores(innings, data.players, data.matches),
         "best_bowling": records.lb_best_bowling(spark, data_dir),
         "highest_totals": records.lb_highest_totals(spark, data_dir),

@@ -57,8 +57,13 @@ def test_batting_scores_are_joined_once(spark, sample_dir, nothing_is_small):
     assert keys == ["match_id"] * 3 + ["match_id, innings_no, batter_id, batting_team"]
 
 
-def test_form_is_read_from_stored_scores(spark, sample_dir):
-    assert "stored_deliveries" not in plan_of(analysis.batting_form(spark, sample_dir))
+@pytest.mark.parametrize(
+    ("name", "scans"), [("player_profiles", 1), ("batting_form", 0), ("check_non_negative", 0)]
+)
+def test_deliveries_are_scanned_once_or_only_for_a_stored_step(
+    spark, sample_dir, nothing_is_small, name, scans
+):
+    assert plan_of(all_queries()[name](spark, sample_dir)).count("stored_deliveries") == scans
 
 
 def test_mentions_are_not_shuffled_by_match(spark, sample_dir, nothing_is_small):
