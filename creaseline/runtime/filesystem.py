@@ -2,16 +2,12 @@
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Collection
-from typing import Any
+from typing import Any, ClassVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# By folder, the entries that this process has made. Nothing else is ever removed.
-_claimed: defaultdict[str, set[str]] = defaultdict(set)
-
 
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
@@ -38,17 +34,6 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
-    def claim(self, *names: str) -> None:
-        """Note that this process has made these entries, which lets it ``retire`` them later."""
-        _claimed[self.address()].update(names)
-
-    def retire(self, keep: Collection[str]) -> None:
-        """Remove the entries that this process has made here, except those to ``keep``."""
-        claimed = _claimed[self.address()]
-        for name in sorted(claimed.difference(keep)):
-            self._fs.delete(self._child(name), True)
-            claimed.discard(name)
-
     def read_json(self, name: str) -> Any:
         """Load one small JSON file."""
         stream = self._fs.open(self._child(name))
@@ -86,3 +71,26 @@ class Folder:
         subfolder = self.subfolder(f"{label}-{uuid.uuid4().hex}")
         self._fs.deleteOnExit(self._to_path(subfolder))
         return subfolder
+
+
+class OwnEntries:
+    """The entries of a folder that this process has made for one purpose.
+
+    Nothing else is ever removed: not the folder, and nothing that an earlier process left in it.
+    """
+
+    _by_place: ClassVar[dict[tuple[str, str], set[str]]] = {}
+
+    def __init__(self, folder: Folder, purpose: str):
+        self._folder = folder
+        self._names = self._by_place.setdefault((folder.address(), purpose), set())
+
+    def add(self, *names: str) -> None:
+        """Note entries that this process makes."""
+        self._names.update(names)
+
+    def retire(self, keep: Collection[str]) -> None:
+        """Remove the noted entries, except those to ``keep``."""
+        for name in sorted(self._names.difference(keep)):
+            self._folder._fs.delete(self._folder._child(name), True)
+            self._names.discard(name)

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.errors import ConfigurationError
-from creaseline.runtime.filesystem import Folder
+from creaseline.runtime.filesystem import Folder, OwnEntries
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,13 +47,13 @@ class RollingTable:
 
     def __init__(self, spark: SparkSession, label: str):
         self._folder = Folder(spark, scratch_folder(spark, label))
-        self._steps = count()
+        self._own, self._steps = OwnEntries(self._folder, "steps"), count()
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``. Frames built on the step before can't be read afterwards."""
         name = f"step-{next(self._steps)}"
         path = f"{self._folder.path}/{name}"
         rows.write.parquet(path)
-        self._folder.claim(name)
-        self._folder.retire(keep=[name])
+        self._own.add(name)
+        self._own.retire(keep=[name])
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

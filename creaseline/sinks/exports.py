@@ -17,9 +17,9 @@ from pyspark.sql.types import AtomicType, DataType, StringType, StructField, Str
 
 from creaseline.errors import IncompleteExportError
 from creaseline.runtime import direct_files
-from creaseline.runtime.filesystem import Folder
+from creaseline.runtime.filesystem import Folder, OwnEntries
 from creaseline.runtime.parallel import ActionPool
-from creaseline.runtime.sizing import spread
+from creaseline.runtime.sizing import planned_bytes, spread
 from creaseline.sinks.counting import count_rows
 from creaseline.sinks.warehouse import Warehouse
 
@@ -91,6 +91,7 @@ class Export:
         source: Warehouse | None = None,
     ):
         self._folder, self._formats, self._source = Folder(spark, path), formats, source
+        self._own = OwnEntries(self._folder, "export")
         self._pool, self._lock = ActionPool(spark), threading.Lock()
         self._tables: dict[str, DataFrame] = {}
         self._writes: list[Future] = []
@@ -108,7 +109,6 @@ class Export:
         """Withdraw the export that was there, and start writing."""
         with self._lock:
             self._folder.write_json(INDEX_FILE, {"formats": [], "tables": {}})
-            self._folder.retire(keep=[])
             if self._source is not None:
                 folders = self._source.folder.address(), self._folder.address()
                 self._source = self._source if direct_files.is_reachable(*folders) else None
@@ -116,23 +116,25 @@ class Export:
             for name in self._tables:
                 self._start(name)
 
+    def _can_copy(self, name: str) -> bool:
+        has_files = self._source is not None and planned_bytes(self._tables[name]) > 0
+        return has_files and not self._folder.exists(f"parquet/{name}")
+
     def _start(self, name: str) -> None:
         for file_format in self._formats:
-            entry = f"{file_format}/{name}"
-            can_copy = file_format == "parquet" and self._source is not None
-            if can_copy and not self._folder.exists(entry):
+            if file_format == "parquet" and self._can_copy(name):
                 self._to_copy.append(name)
             else:
                 self._writes.append(self._pool.submit(self._write, name, file_format))
 
     def _write(self, name: str, file_format: str) -> None:
         _WRITERS[file_format](self._tables[name], f"{self._folder.path}/{file_format}/{name}")
-        self._folder.claim(f"{file_format}/{name}")
+        self._own.add(f"{file_format}/{name}")
 
     def _copy(self) -> None:
         entries = {f"parquet/{name}": self._source.folders(name) for name in self._to_copy}
         targets = {self._folder.subfolder(entry): folders for entry, folders in entries.items()}
-        self._folder.claim(*entries)
+        self._own.add(*entries)
         direct_files.copy_data_files(self._source.spark, targets)
 
     def _finish(self) -> None:
@@ -142,9 +144,11 @@ class Export:
             write.result()
         schemas = {name: rows.schema.jsonValue() for name, rows in self._tables.items()}
         self._folder.write_json(INDEX_FILE, {"formats": list(self._formats), "tables": schemas})
-        present = self._folder.find(f"{{{','.join(FORMATS)}}}/*")
-        if foreign := set(present) - set(map("/".join, product(self._formats, self._tables))):
-            logger.warning("%s also holds an earlier run's %s", self._folder.path, sorted(foreign))
+        current = set(map("/".join, product(self._formats, self._tables)))
+        self._own.retire(keep=current)
+        present = {entry for name in FORMATS for entry in self._folder.find(f"{name}/*")}
+        if foreign := sorted(present - current):
+            logger.warning("%s also holds an earlier run's %s", self._folder.path, foreign)
 
     def __enter__(self) -> "Export":
         return self

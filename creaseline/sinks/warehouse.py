@@ -18,10 +18,9 @@ from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creaseline.errors import ConfigurationError
-from creaseline.runtime.filesystem import Folder
+from creaseline.runtime.filesystem import Folder, OwnEntries
 from creaseline.runtime.parallel import for_each
 from creaseline.runtime.sizing import planned_bytes
 from creaseline.sinks.counting import count_rows
@@ -48,6 +47,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.path
+        self.own = OwnEntries(self.folder, "warehouse")
         self.layouts: dict[str, Layout] = {}
         self._history = history
         self._number = 0
@@ -140,11 +140,11 @@ class Warehouse(Mapping[str, DataFrame]):
         tables = {name: layout.to_json() for name, layout in layouts.items()}
         record = _release_file(self._number + 1)
         self.folder.add_json(record, {"last_batch": last_batch, "tables": tables})
-        self.folder.claim(record)
+        self.own.add(record)
         self._number, self.layouts, self._last_batch = self._number + 1, layouts, last_batch
         if self._views:
             self.register()
-        self.folder.retire(self._in_use(self._history if keep_others else 0))
+        self.own.retire(self._in_use(self._history if keep_others else 0))
 
     def _read_release(self, number: int) -> tuple[int, dict[str, Layout]]:
         saved = self.folder.read_json(_release_file(number))
@@ -238,12 +238,12 @@ class Release(Mapping[str, DataFrame]):
         """Write rows to a new folder, as one part or as their buckets."""
         root, copy = self.published.folder, uuid.uuid4().hex
         home = f"{name}/{copy_folder(copy)}"
-        root.claim(home)
+        self.published.own.add(home)
         if not bucketing:
             rows.write.parquet(f"{root.path}/{name}/{part_folder(part, copy)}")
             return Layout(rows.schema, None, {part: copy})
         dealt = rows.withColumn("table_part", bucketing.bucket()).hint("rebalance", "table_part")
         dealt.write.parquet(f"{root.path}/{home}", partitionBy="table_part")
         filled = root.find(f"{home}/table_part=*")
-        root.claim(*filled)
+        self.published.own.add(*filled)
         return Layout(rows.schema, bucketing, {int(n.rpartition("=")[2]): copy for n in filled})

@@ -1,13 +1,11 @@
 """Publishing and exporting."""
 
-from collections import defaultdict
-
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from creaseline.errors import IncompleteExportError
-from creaseline.runtime import filesystem
+from creaseline.runtime.filesystem import OwnEntries
 from creaseline.sinks import exports, layout
 from creaseline.sinks.layout import Bucketing
 from creaseline.sinks.upserts import Upsert
@@ -100,7 +98,7 @@ def test_what_another_process_wrote_is_listed_and_never_removed(
     spark, tmp_path, monkeypatch, caplog
 ):
     for name in ("old", "new"):
-        monkeypatch.setattr(filesystem, "_claimed", defaultdict(set))
+        monkeypatch.setattr(OwnEntries, "_by_place", {})
         warehouse = Warehouse(spark, tmp_path / "tables", history=0)
         with warehouse.release(keep_others=False) as release:
             release.write(name, ids(spark, 1))
