@@ -22,14 +22,35 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without stage numbers in their names, equal stages of different plans share one class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A class loader per session would have every generated class compiled twice.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # With the web page off, nobody reads the plans and histories that are prepared for it.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    # Release and index files say what is complete, so marker files are not needed.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # These two count only if this process starts the JVM, so not under spark-submit.
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn1g -XX:InitialRAMPercentage=12 -XX:MetaspaceSize=512m"
+    ),
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or fetch a session. Leave ``master`` unset under ``spark-submit``."""
+    """Start or fetch a session. Leave ``master`` unset under ``spark-submit``.
+
+    On a single machine, shuffles get one partition per core unless their number is set.
+    """
     builder = SparkSession.builder.appName("creaseline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not spark.conf.get(partitions, None):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
