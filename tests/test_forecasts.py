@@ -128,7 +128,8 @@ def test_models_fall_back_when_there_is_nothing_to_learn_from(awkward):
     assert {row[-1] for row in chances} == {0.5}
     totals = forecast(forecasts.projected_total, awkward, matches=matches)
     assert totals and all(projected == 2 * halfway for _, halfway, _, projected in totals)
-    named = forecast(awards.player_of_match, awkward, matches=matches)
+    no_earlier_award = awkward.matches.where("match_date >= '2020' OR player_of_match IS NULL")
+    named = forecast(awards.player_of_match, awkward, matches=no_earlier_award)
     assert named == earlier_and_later(awkward.folder, TOP_SCORERS)[1]
 
 
