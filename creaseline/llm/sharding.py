@@ -54,7 +54,8 @@ def _with_wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Add the number of neighbours ``at_home``, and the best move ``down`` and ``up``.
 
     A move down joins a smaller id, and a move up a larger one. Steps alternate between the two,
-    since two neighbours that each moved to the other's shard would only change places.
+    since two neighbours that each moved to the other's shard would only change places. Only when
+    neither has a quota on its own does a step take ``either``.
     """
     theirs = placed.selectExpr("doc_id AS neighbour", "degree", "shard AS target")
     tallies = (
@@ -77,7 +78,8 @@ def _with_wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
         )
     )
     gainful = {way: F.expr(f"if({way}.votes > at_home, {way}, NULL)") for way in ("down", "up")}
-    return materialize(wishes.withColumns(gainful), "wishes")
+    wishes = materialize(wishes.withColumns(gainful), "wishes")
+    return wishes.withColumn("either", F.coalesce("up", "down"))
 
 
 def _cycle_through(waiting: Counter[Route], route: Route) -> list[Route] | None:
@@ -134,7 +136,8 @@ def _moved(wishes: DataFrame, way: str, allowed: Mapping[Route, int], total: int
 
 def _census(wishes: DataFrame, shards: int) -> tuple[int, list[int], dict[str, dict[Route, int]]]:
     """The uncut link ends, each shard's rows, and each way's wishes by route."""
-    routes = "stack(3, 'home', shard, 'down', down.target, 'up', up.target) AS (way, target)"
+    moves = ", ".join(f"'{way}', {way}.target" for way in ("down", "up", "either"))
+    routes = f"stack(4, 'home', shard, {moves}) AS (way, target)"
     counts = (
         wishes.selectExpr("shard", "at_home", routes)
         .where("target IS NOT NULL")
@@ -161,7 +164,7 @@ def _propagate(
         if uncut > most_uncut:
             most_uncut, best_step, best = uncut, step, (placed, loads)
         room = [capacity - load for capacity, load in zip(capacities, loads)]
-        way = next((way for way in ways if quotas(wanted[way], room)), None)
+        way = next((way for way in (*ways, "either") if quotas(wanted[way], room)), None)
         if not way or step in (max_steps, best_step + len(ways)):
             break
         placed = materialize(_moved(wishes, way, quotas(wanted[way], room), max(loads)), "placed")
