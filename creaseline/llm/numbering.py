@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The number of runs and their size both grow with the root of the rows, up to this size.
 ROWS_PER_RUN = 100_000
 
 
@@ -24,7 +25,7 @@ def numbered(
     meet in one task. ``rows`` is read twice.
     """
     lot = F.xxhash64(*shuffled_by)
-    runs = max(1, math.ceil(at_most / ROWS_PER_RUN))
+    runs = max(1, math.isqrt(at_most), math.ceil(at_most / ROWS_PER_RUN))
     dealt = rows.withColumn("run", F.struct(*within, *first_by, F.pmod(lot, runs).alias("lot")))
     earlier_runs = (
         Window.partitionBy(*(f"run.{name}" for name in within))
