@@ -121,8 +121,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Fit on ``docs`` and return ``doc_id, spans`` for every row, with one pass over the texts.
 
     A span is ``kind, start, end, base, confidence``, in code points with the end excluded, ordered
-    by start. Base spans are the well-formed emails, IPs, cards and phones, and always stay. The
-    classifier adds further kinds, and malformed matches as ``possible_card`` and so on.
+    by start and then as in ``KINDS``. Base spans are the well-formed emails, IPs, cards and phones,
+    and always stay. The classifier adds further kinds, and malformed ones as ``possible_<kind>``.
 
     A null or empty text has no spans; any other is read whole. Null ids and repeated rows pass
     through, other columns are ignored, and no rows give no rows.

@@ -166,7 +166,8 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode every whole text: ``doc_id, n_pieces, piece_ids, lossless``, one row per input row.
 
     No begin or end id is added. Each encoding is decoded again, and ``lossless`` says that this
-    gave the text back; it doesn't where the normaliser changes it, as with a literal ``▁``.
+    gave the text back; it doesn't where the normaliser changes it, as with a literal ``▁``. Of
+    merges that tie the leftmost goes first, and of paths that tie the longer last piece wins.
 
     A null or empty text has no pieces. Time and memory are linear in the length of a text. Null
     ids and repeated rows pass through, other columns are ignored, and no rows give no rows.

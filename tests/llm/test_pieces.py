@@ -98,9 +98,8 @@ def test_odd_rows_make_the_round_trip(spark, model_path):
 def test_null_and_foreign_ids_have_defined_texts(spark, model_path):
     rows = [(1, None), (2, []), (3, [None]), (4, [32000]), (5, [-1]), (6, [1, 264, 2])]
     encoded = spark.createDataFrame(rows, "doc_id bigint, piece_ids array<int>")
-    assert [text for _, text in values(pieces.decode(encoded, model_path))] == [
-        *("", "", None, None, None, "a")
-    ]
+    decoded = values(pieces.decode(encoded, model_path))
+    assert [text for _, text in decoded] == ["", "", None, None, None, "a"]
 
 
 def test_no_rows_give_no_rows(spark, model_path):

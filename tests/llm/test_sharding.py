@@ -43,7 +43,7 @@ def test_communities_are_found_by_exchanges_when_no_shard_has_room(spark):
     assert sum(shard[a] != shard[b] for a, b in links) < 0.3 * len(links)
 
 
-def test_a_group_larger_than_a_shard_fills_one_and_the_result_ignores_partitioning(spark):
+def test_a_group_larger_than_a_shard_gathers_and_the_result_ignores_partitioning(spark):
     docs = documents(spark, [(n, "hot" if n < 30 else str(n // 2)) for n in range(62)])
     rows = assign_shards(docs, 4).collect()
     assert_even_and_gapless(rows, 4)
@@ -83,8 +83,7 @@ def test_odd_rows(spark):
     odd = [(1, None), (2, ""), (3, "a"), (3, "a"), (4, "a"), (None, "a"), (5, "é" * 1_000_000)]
     found = assign_shards(documents(spark, odd), 3)
     assert_even_and_gapless(found.collect(), 3)
-    assert values(found, "doc_id", "size") == [
-        *((1, 1), (2, 1), (3, 2), (3, 2), (4, 2), (5, 2_000_001), (None, 2))
-    ]
+    sizes = values(found, "doc_id", "size")
+    assert sizes == [(1, 1), (2, 1), (3, 2), (3, 2), (4, 2), (5, 2_000_001), (None, 2)]
     assert len(set(values(found.where("size = 1"), "shard"))) == 1
     assert assign_shards(documents(spark, []), 3).isEmpty()

@@ -51,9 +51,8 @@ def test_odd_rows_are_counted(spark, path, count):
     long_text = prose(2, 50_000) + "a" * 50_000
     rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, long_text), (None, "<|endoftext|>")]
     table = token_counts.prefix_counts(documents(spark, rows), path)
-    assert values(table.select("doc_id", token_counts.total_tokens())) == [
-        *((1, 0), (2, 0), (3, 2), (3, 2), (4, count(long_text)), (None, 1))
-    ]
+    totals = values(table.select("doc_id", token_counts.total_tokens()))
+    assert totals == [(1, 0), (2, 0), (3, 2), (3, 2), (4, count(long_text)), (None, 1)]
     assert token_counts.prefix_counts(documents(spark, []), path).isEmpty()
 
 
