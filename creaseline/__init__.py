@@ -1,3 +1,3 @@
 """Ball-by-ball cricket analytics on Spark: from match documents to published statistics."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -65,7 +65,8 @@ def follow_match_files(
     """Follow a landing place, as the input of ``streaming.match_files.start``.
 
     Packed parts are streamed once each, at most ``files_per_batch`` at a time. For loose files,
-    every batch is the folder's listing, and the job reads those that it has not seen.
+    every batch is the folder's listing, and the job reads those that it has not seen; move a file
+    in only once it is complete.
     """
     folder = _existing(spark, path)
     if not _is_packed(folder):
