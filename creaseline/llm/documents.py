@@ -14,9 +14,9 @@ def row_key() -> Column:
 
     Keys sort by id, with null ids last. Rows equal in both id and text share a key.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(whole_text()).alias("text_hash")
-    ).alias("row_key")
+    # Typed as it is once stored. A join would add a cast otherwise, and lose its partitioning.
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text()))
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>").alias("row_key")
 
 
 def kept_rows(docs: DataFrame, decisions: DataFrame, *, once: bool = False) -> DataFrame:

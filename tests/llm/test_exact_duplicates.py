@@ -33,6 +33,14 @@ def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     assert "Bucketed: true" in plan[-1] and "Exchange" not in "".join(plan[-3:])
 
 
+def test_applying_the_decisions_shuffles_the_texts_once(spark, tmp_path, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = documents(spark, [(1, "a"), (2, "a")])
+    kept = kept_rows(docs, DigestIndex(spark, str(tmp_path)).deduplicate(docs), once=True)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("LeftSemi")[0], plan
+
+
 @pytest.mark.parametrize("loads", [1, 3])
 def test_odd_rows_get_the_same_decisions_in_any_number_of_loads(spark, tmp_path, loads):
     long_text = "é" * 1_000_000
