@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.scratch import materialize
 from creaseline.runtime.sizing import broadcast_if_small
 
@@ -29,25 +30,40 @@ class ChatTemplate:
         return text
 
 
+def _cuts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """``key, ways`` for each part of the conversations that are too long for one example."""
+    sizes = rows.groupBy("key").agg(F.count_distinct(F.xxhash64("turn")).alias("size"))
+    sizes = materialize(sizes, "parts").withColumn("conversation", F.struct("key.conv_id"))
+    too_long = (
+        sizes.groupBy("conversation")
+        .agg(F.count("*").alias("parts"), F.sum("size").alias("turns"))
+        .where(F.col("turns") > turns_per_part)
+    )
+    parts = with_summary(sizes, too_long, ["conversation"], size="parts", salt_by="key")
+    ways = F.ceil(F.col("size") / (2 * turns_per_part)).alias("ways")
+    return materialize(parts.select("key", ways), "cuts")
+
+
 def _dialogues(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
     """``conv_id, part, overflow, turns``, with a bounded number of turns in order."""
     name = F.regexp_replace(template.defused(F.trim("role")), r"\s+", "_")
     rows = turns.select(
         F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).alias("key"),
         F.struct(
+            F.isnull("turn").alias("unnumbered"),
             "turn",
             F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
             template.defused(F.coalesce("text", F.lit(""))).alias("text"),
         ).alias("turn"),
     )
-    sizes = rows.groupBy("key").agg(F.count_distinct(F.xxhash64("turn")).alias("size"))
-    crowded = sizes.select("key", F.ceil(F.col("size") / (2 * turns_per_part)).alias("ways"))
-    crowded = broadcast_if_small(materialize(crowded.where("ways > 1"), "crowded"))
     return (
-        rows.join(crowded, "key", "left")
-        .groupBy("key", F.expr("pmod(xxhash64(turn), coalesce(ways, 1))").alias("overflow"))
+        rows.join(broadcast_if_small(_cuts(rows, turns_per_part)), "key", "left")
+        .groupBy(
+            "key.conv_id",
+            F.expr("if(ways IS NULL, 0, key.part)").alias("part"),
+            F.expr("pmod(xxhash64(turn), coalesce(ways, 1))").alias("overflow"),
+        )
         .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-        .select("key.*", "overflow", "turns")
     )
 
 
@@ -86,14 +102,15 @@ def rotate_perspectives(
     the ``messages`` (role, name, content, train), the rendered ``text``, and its ``loss_spans``:
     the code points of the speaker's own texts with their end markers.
 
-    No task holds an unbounded conversation. ``part`` n has the turn numbers from
-    ``n * turns_per_part`` on, and null numbers form the null part. If tied numbers more than
+    A conversation of up to ``turns_per_part`` turns stays whole as part 0, however it is numbered.
+    A longer one is cut, so that no task holds an unbounded one: ``part`` n has the turn numbers
+    from ``n * turns_per_part`` on, and null numbers form the null part. If tied numbers more than
     double a part, its turns are dealt over several rows, which ``overflow`` tells apart.
 
-    Tied turns go by speaker, then text, and an exactly repeated row is rendered once. A null or
-    blank role is the speaker ``unknown``, a null text is empty, and long texts stay whole. Null
-    ids form one conversation. A part with only system turns has a null speaker and no spans. Other
-    columns are ignored, and no rows give no rows.
+    Tied turns go by speaker, then text, null numbers go last, and an exactly repeated row is
+    rendered once. A null or blank role is the speaker ``unknown``, a null text is empty, and long
+    texts stay whole. Null ids form one conversation. A part with only system turns has a null
+    speaker and no spans. Other columns are ignored, and no rows give no rows.
     """
 
     def render(message: Column) -> Column:

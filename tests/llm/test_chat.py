@@ -51,14 +51,26 @@ def test_odd_rows(spark):
     found = {(r.conv_id, r.part, r.speaker): trained(r) for r in rotated(spark, turns).collect()}
     assert found == {
         (1, 0, "al"): ["a<e>", "b<e>"],
-        (1, 0, "unknown"): ["<e>"],
-        (1, None, "unknown"): ["<e>"],
+        (1, 0, "unknown"): ["<e>", "<e>"],
         (2, 0, None): [],
         (None, 0, "al"): [f"{long_text}<e>"],
     }
     assert rotated(spark, []).isEmpty()
 
 
+def test_a_short_conversation_stays_whole_however_it_is_numbered(spark):
+    turns = [(1, None, "al", "d"), (1, -1, "al", "a"), (1, 10**12, "al", "c"), (1, 600, "bo", "b")]
+    rows = rotated(spark, turns).collect()
+    assert sorted((row.part, row.speaker) for row in rows) == [(0, "al"), (0, "bo")]
+    assert {"".join(message.content for message in row.messages) for row in rows} == {"abcd"}
+
+
+def test_a_long_conversation_without_an_id_is_cut_too(spark):
+    turns = [(None, n, "al", str(n)) for n in (*range(5), None)]
+    parts = rotated(spark, turns, turns_per_part=3).selectExpr("part", "size(messages)")
+    assert values(parts) == [(0, 3), (1, 2), (None, 1)]
+
+
 def test_huge_conversations_are_split_without_losing_a_turn(spark):
     turns = [(1, n, "al", str(n)) for n in range(25)] + [(2, 0, "al", str(n)) for n in range(200)]
     rows = sorted(rotated(spark, turns, turns_per_part=10).collect())
