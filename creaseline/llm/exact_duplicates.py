@@ -1,7 +1,10 @@
 """Exact deduplication against a lasting index of digests. No Python runs on the executors."""
 
 import hashlib
-from itertools import pairwise
+import math
+import uuid
+from itertools import count, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,22 @@ from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.filesystem import Folder
 from creaseline.runtime.scratch import materialize
 
-_LAYOUT = "layout.json"
+TEXTS_PER_BUCKET = 10_000_000
+
+
+class _Layout(NamedTuple):
+    """Where one generation of the index lies, and in how many buckets."""
+
+    folder: str
+    buckets: int
+
+    @classmethod
+    def fresh(cls, buckets: int) -> "_Layout":
+        return cls(f"digests-{uuid.uuid4().hex}", buckets)
+
+
+def _layout_file(generation: int) -> str:
+    return f"layout-{generation}.json"
 
 
 def _by_falling_id(groups: DataFrame, loads: int) -> list[DataFrame]:
@@ -29,23 +47,32 @@ class DigestIndex:
     The index is a table at ``path``, bucketed and sorted by digest. A load shuffles only its own
     digests into the buckets and merges them with the index where it lies. Any later session can
     open it; one load may run at a time. ``buckets`` counts only when the index is created, and
-    defaults to the session's shuffle partitions; allow one per ten million texts to come.
+    defaults to the session's shuffle partitions. Each load adds a file per bucket, so ``compact``
+    the index now and then.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        folder = Folder(spark, path)
-        if not folder.exists(_LAYOUT):
+        self._spark, self._folder = spark, Folder(spark, path)
+        if not self._generations():
             buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-            folder.add_json(_LAYOUT, {"buckets": buckets})
-        location = folder.subfolder("digests")
-        self._spark, self._buckets = spark, int(folder.read_json(_LAYOUT)["buckets"])
-        self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+            self._folder.add_json(_layout_file(0), _Layout.fresh(buckets)._asdict())
+        self._layout = _Layout(**self._folder.read_json(_layout_file(self._generations() - 1)))
+        self._table = self._declare(self._layout)
+
+    def _generations(self) -> int:
+        return next(n for n in count() if not self._folder.exists(_layout_file(n)))
+
+    def _declare(self, layout: _Layout) -> str:
+        """Name a generation in the catalog, which is how Spark learns of its buckets."""
+        location = self._folder.subfolder(layout.folder)
+        table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint)
-            USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS
+        self._spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} (digest binary, keep_id bigint)
+            USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {layout.buckets:d} BUCKETS
             LOCATION '{quoted}'"""
         )
+        return table
 
     def __enter__(self) -> "DigestIndex":
         return self
@@ -62,7 +89,29 @@ class DigestIndex:
     def unseen(self, groups: DataFrame) -> DataFrame:
         """Those of the distinct digests in ``groups`` that the index lacks, in its buckets."""
         merged = groups.join(self.entries().hint("merge"), "digest", "left_anti")
-        return merged.select("digest", "keep_id").repartition(self._buckets, "digest")
+        return merged.select("digest", "keep_id").repartition(self._layout.buckets, "digest")
+
+    def compact(self, texts_per_bucket: int = TEXTS_PER_BUCKET) -> str:
+        """Rewrite the index as one sorted file per bucket, with more buckets if it has grown.
+
+        The new files take over only once all are written, so a stop loses nothing. Returns the
+        superseded folder, which its owner may remove once no earlier decisions are being read.
+        """
+        entries = self.entries()
+        needed = math.ceil(entries.count() / texts_per_bucket)
+        layout = _Layout.fresh(max(self._layout.buckets, needed))
+        spare = self._declare(layout)
+        try:
+            # Read as plain files. From the table, Spark would drop the shuffle as needless and
+            # then the bucketed scan too, so that a bucket's rows stayed in several tasks.
+            superseded = self._folder.address(self._layout.folder)
+            files = self._spark.read.schema(entries.schema).parquet(superseded)
+            files.repartition(layout.buckets, "digest").write.insertInto(spare)
+            self._folder.add_json(_layout_file(self._generations()), layout._asdict())
+            self._layout, self._table, spare = layout, spare, self._table
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {spare}")
+        return superseded
 
     def deduplicate(self, docs: DataFrame, loads: int = 1) -> DataFrame:
         """Append the new texts of ``docs`` to the index, and decide on every row.

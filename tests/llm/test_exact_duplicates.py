@@ -2,11 +2,13 @@
 
 import hashlib
 import re
+from pathlib import Path
 
 import pytest
 
 from creaseline.llm.documents import kept_rows
 from creaseline.llm.exact_duplicates import DigestIndex
+from creaseline.runtime.filesystem import Folder
 from tests.builders import values
 from tests.llm.corpora import documents
 
@@ -24,6 +26,41 @@ def test_later_loads_yield_to_the_index_and_repeats_add_nothing(spark, tmp_path)
         assert values(decisions, *DECISION) == [(5, 6, 2, False), (6, 6, 2, True), (7, 2, 1, False)]
 
 
+def numbers_as_texts(spark, start: int, stop: int, id_shift: int = 0):
+    return documents(spark, [(n + id_shift, str(n)) for n in range(start, stop)])
+
+
+@pytest.mark.parametrize(("texts_per_bucket", "files"), [(1000, 2), (20, 3)])
+def test_compaction_leaves_a_file_per_bucket_and_forgets_nothing(
+    spark, tmp_path, texts_per_bucket, files
+):
+    with DigestIndex(spark, str(tmp_path), buckets=2) as index:
+        earlier = index.deduplicate(numbers_as_texts(spark, 0, 60), loads=3)
+        assert len(index.entries().inputFiles()) == 6
+        superseded = index.compact(texts_per_bucket)
+        assert len(index.entries().inputFiles()) == files
+    assert (tmp_path / Path(superseded).name).is_dir() and earlier.where("kept").count() == 60
+    with DigestIndex(spark, str(tmp_path)) as reopened:
+        assert len(reopened.entries().inputFiles()) == files
+        later = reopened.deduplicate(numbers_as_texts(spark, 0, 62, id_shift=100))
+    assert values(later, "keep_id") == [*range(60), 160, 161]
+
+
+def test_a_compaction_that_stops_changes_nothing(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    with DigestIndex(spark, str(tmp_path), buckets=2) as index:
+        index.deduplicate(numbers_as_texts(spark, 0, 9))
+        files = sorted(index.entries().inputFiles())
+        monkeypatch.setattr(Folder, "add_json", stop)
+        with pytest.raises(OSError, match="stopped"):
+            index.compact()
+        assert sorted(index.entries().inputFiles()) == files
+    with DigestIndex(spark, str(tmp_path)) as reopened:
+        assert sorted(reopened.entries().inputFiles()) == files
+
+
 def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=4)
     index.deduplicate(documents(spark, [(1, "a")]))
