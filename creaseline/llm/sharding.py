@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.llm.documents import whole_text
@@ -28,6 +28,13 @@ TOP_GRADE = 32
 Route = tuple[int, int]
 
 
+def text_measures() -> list[Column]:
+    """A row's ``size`` and ``text_crc32``, as an assignment reports them."""
+    text = whole_text().cast("binary")
+    size = F.octet_length(text).cast("bigint") + 1
+    return [size.alias("size"), F.crc32(text).alias("text_crc32")]
+
+
 def _links_between_copies(rows: DataFrame) -> DataFrame:
     """Link equal texts as a star around their smallest id, never pair by pair."""
     groups = rows.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies"))
@@ -202,14 +209,8 @@ def assign_shards(
     repeated are placed as if they had no links, and links to unknown ids are ignored. Other
     columns are ignored, and no rows give no rows.
     """
-    text = whole_text().cast("binary")
-    rows = docs.select(
-        "doc_id",
-        (F.octet_length(text).cast("bigint") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-    )
-    rows = materialize(rows, "sizes")
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+    rows = materialize(docs.select("doc_id", *text_measures(), digest), "sizes")
     total = rows.count()
     capacities = [total // shards + (shard < total % shards) for shard in range(shards)]
 
