@@ -68,8 +68,8 @@ class Lattice:
     """A transducer from symbols to pieces, weighted in the tropical semiring.
 
     Costs add up along a path, and of two paths the cheaper counts. Each piece is an arc with a
-    cost of zero or more, and a symbol that is no piece has an arc at ``fallback_cost``. The
-    transducer is composed with ``rules``, if any, and expanded only as far as texts reach.
+    cost, and a symbol that is no piece has an arc at ``fallback_cost``. The transducer is expanded
+    only as far as texts reach. If it is composed with ``rules``, no cost may be negative.
     """
 
     def __init__(
@@ -108,6 +108,7 @@ class Lattice:
     def compose(self, symbols: str) -> list[str]:
         """For the prefixes of 1, 2, 3... symbols, the last piece on the shortest path."""
         steps, state, last, distance = self._steps, "", [""], [0.0]
+        unbeatable = 0.0 if self._rules else -inf
         for symbol in symbols:
             state, arcs = steps.get(state + symbol) or self._expand(state + symbol)
             least, best = inf, symbol
@@ -115,7 +116,7 @@ class Lattice:
                 cost = distance[origin] + weights[last[origin]]
                 if cost < least:
                     least, best = cost, piece
-                    if not cost:
+                    if cost == unbeatable:
                         break
             last.append(best)
             distance.append(least)

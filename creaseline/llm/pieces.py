@@ -6,11 +6,13 @@ other character in bytes. Each text is composed with it, and the shortest path i
 A unigram model weighs a piece by its negative log probability. The scores of a BPE model are merge
 ranks, whose sums mean nothing; there a piece weighs zero where the merges allow it after the piece
 before, and infinity elsewhere. Both give the ids that the ``sentencepiece`` library gives.
+
+User-defined pieces, such as chat markers, earn a reward in a unigram model. In a BPE model they
+are cut out before any merge, the leftmost and longest first.
 """
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -24,56 +26,58 @@ from creaseline.errors import ConfigurationError
 from creaseline.llm.batches import map_columns
 from creaseline.llm.documents import whole_text
 from creaseline.llm.lattice import Lattice, MergeRules
+from creaseline.llm.normaliser import SPACE_MARK, Normaliser, any_of
 from creaseline.llm.word_memo import WordMemo
 
-# How the model format writes a space, and how much more than the rarest piece a fallback costs.
-SPACE_MARK = "▁"
+# How much more than the rarest piece a fallback costs.
 FALLBACK_PENALTY = 10.0
+# What a user-defined piece earns for each byte after its first.
+USER_PIECE_REWARD = 0.1
 
 _Piece = ModelProto.SentencePiece
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-@dataclass(frozen=True)
-class Normaliser:
-    """The first transducer of the cascade. It has one path per text, so it is applied directly."""
-
-    leading_space: bool
-    squeeze_spaces: bool
-
-    def __call__(self, text: str) -> str:
-        if self.squeeze_spaces:
-            text = re.sub(" +", " ", text).lstrip(" ").rstrip(f" {SPACE_MARK}")
-        return (f" {text}" if text and self.leading_space else text).replace(" ", SPACE_MARK)
+class _OutputLabels(dict):
+    """The ids that an arc puts out: its piece's, or those of the bytes of any other character.
 
+    A model without byte fallback puts out its ``unknown`` id for such a character.
+    """
 
-class _OutputLabels(dict):
-    """The ids that an arc puts out: its piece's, or those of the bytes of any other character."""
+    unknown: int | None = None
 
     def __missing__(self, character: str) -> list[int]:
+        if self.unknown is not None:
+            return [self.unknown]
         return [self[f"<0x{byte:02X}>"][0] for byte in character.encode()]
 
 
+def _with_runs_joined(encodings: pa.ListArray, label: int) -> pa.ListArray:
+    """Keep only the first id of each run of ``label`` within an encoding."""
+    ids, offsets = encodings.values.to_numpy(), encodings.offsets.to_numpy()
+    repeats = np.flatnonzero((ids[1:] == label) & (ids[:-1] == label)) + 1
+    repeats = np.setdiff1d(repeats, offsets)
+    offsets = (offsets - np.searchsorted(repeats, offsets)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.delete(ids, repeats))
+
+
 def _check_supported(model: ModelProto) -> None:
     trainer, normaliser = model.trainer_spec, model.normalizer_spec
     unsupported = {
         "words or characters as units": trainer.model_type in (TrainerSpec.WORD, TrainerSpec.CHAR),
-        "no byte fallback": not trainer.byte_fallback,
         "spaces as suffixes": trainer.treat_whitespace_as_suffix,
         "unmarked spaces": not normaliser.escape_whitespaces,
-        "a character map": normaliser.precompiled_charsmap,
-        "user-defined or unused pieces": any(
-            entry.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for entry in model.pieces
-        ),
+        "unused pieces": any(entry.type == _Piece.UNUSED for entry in model.pieces),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ConfigurationError(f"Cannot compile a SentencePiece model with {', '.join(found)}.")
 
 
-def _piece_lattice(model: ModelProto) -> Lattice:
+def _piece_lattice(model: ModelProto, user_pieces: Sequence[str]) -> Lattice:
     costs = {entry.piece: -entry.score for entry in model.pieces if entry.type == _Piece.NORMAL}
     if model.trainer_spec.model_type == TrainerSpec.UNIGRAM:
-        return Lattice(costs, max(costs.values()) + FALLBACK_PENALTY)
+        rewards = {piece: USER_PIECE_REWARD * (1 - len(piece.encode())) for piece in user_pieces}
+        return Lattice(costs | rewards, max(costs.values()) + FALLBACK_PENALTY)
     ranks = {
         (piece[:cut], piece[cut:]): rank
         for piece, rank in costs.items()
@@ -87,7 +91,8 @@ def _borders(model: ModelProto) -> np.ndarray:
     """The pairs of bytes that no piece spans. Every path passes there, so a text can be cut."""
     borders = np.ones((256, 256), bool)
     borders[:, 0x80:0xC0] = False
-    pieces = (entry.piece.encode() for entry in model.pieces if entry.type == _Piece.NORMAL)
+    read_from_text = _Piece.NORMAL, _Piece.USER_DEFINED
+    pieces = (entry.piece.encode() for entry in model.pieces if entry.type in read_from_text)
     for pair in {pair for piece in pieces for pair in pairwise(piece)}:
         borders[pair] = False
     return borders
@@ -115,21 +120,33 @@ class PieceTransducer:
     def __init__(self, model_path: str):
         model = ModelProto.FromString(Path(model_path).read_bytes())
         _check_supported(model)
-        spec, entries = model.normalizer_spec, list(enumerate(model.pieces))
-        self._normalise = Normaliser(spec.add_dummy_prefix, spec.remove_extra_whitespaces)
-        self._lattice = _piece_lattice(model)
+        entries = list(enumerate(model.pieces))
+        user_pieces = [entry.piece for entry in model.pieces if entry.type == _Piece.USER_DEFINED]
+        is_bpe = model.trainer_spec.model_type == TrainerSpec.BPE
+        self._unmerged = re.compile(f"({any_of(user_pieces if is_bpe else [])})")
+        self._normalise = Normaliser(model.normalizer_spec, spared=user_pieces)
+        backwards = model.denormalizer_spec
+        self._denormalise = Normaliser(backwards) if backwards.precompiled_charsmap else str
+        self._lattice = _piece_lattice(model, user_pieces)
         self._labels = _OutputLabels({entry.piece: (n,) for n, entry in entries})
+        if not model.trainer_spec.byte_fallback:
+            self._labels.unknown = next(n for n, entry in entries if entry.type == _Piece.UNKNOWN)
         self._memo = WordMemo(self._word_labels, _borders(model), pa.int32())
         self._surfaces = pa.array([_surface(model, entry) for entry in model.pieces], pa.binary())
         self._silent = {n for n, entry in entries if entry.type == _Piece.CONTROL}
         self._word_starts = {n: e.piece for n, e in entries if e.piece.startswith(SPACE_MARK)}
 
     def _word_labels(self, word: str) -> list[int]:
-        return [n for piece in self._lattice.shortest_path(word) for n in self._labels[piece]]
+        path = []
+        for place, stretch in enumerate(self._unmerged.split(word)):
+            path += [stretch] if place % 2 else self._lattice.shortest_path(stretch)
+        return [n for piece in path for n in self._labels[piece]]
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """For each text, the output labels of the shortest path that reads it."""
-        return self._memo([self._normalise(text) for text in texts])
+        encodings = self._memo([self._normalise(text) for text in texts])
+        unknown = self._labels.unknown
+        return encodings if unknown is None else _with_runs_joined(encodings, unknown)
 
     def _spaces_added(self, ids: Iterable[int]) -> int:
         """How many spaces at the start of the spelled text the normaliser accounts for."""
@@ -153,7 +170,8 @@ class PieceTransducer:
         runs = self._between_controls(ids.as_py()) if spelled is None else [spelled]
         if runs is None:
             return None
-        return "".join(map(_characters, runs))[self._spaces_added(n.as_py() for n in ids) :]
+        text = "".join(map(_characters, runs))
+        return self._denormalise(text[self._spaces_added(n.as_py() for n in ids) :])
 
     def decode(self, encodings: pa.ListArray) -> list[str | None]:
         """Run the cascade backwards. An encoding with an id outside the vocabulary gives None."""
@@ -166,7 +184,8 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode every whole text: ``doc_id, n_pieces, piece_ids, lossless``, one row per input row.
 
     No begin or end id is added. Each encoding is decoded again, and ``lossless`` says that this
-    gave the text back; it doesn't where the normaliser changes it, as with a literal ``▁``. Of
+    gave the text back; it doesn't where the normaliser changes it, as with a literal ``▁``, or
+    where a model without byte fallback writes one unknown id for a run of foreign characters. Of
     merges that tie the leftmost goes first, and of paths that tie the longer last piece wins.
 
     A null or empty text has no pieces. Time and memory are linear in the length of a text. Null

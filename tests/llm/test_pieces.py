@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from creaseline.errors import ConfigurationError
@@ -16,6 +16,10 @@ from tests.llm.corpora import documents, prose
 
 FRAGMENTS = [" ", " ", "   ", " " * 17, "\n", "\r", "\t", "\0", "the", "a", "aaa", "ing"]
 FRAGMENTS += ["é", "梦", "🏏", "▁", "<s>", "<0x41>", "...", "==", ");", "1", "23"]
+# Characters that NFKC rewrites, joins or drops, and markers whole and in part.
+FRAGMENTS += ["ﬁ", "Ａ", "㌔", "e", "\u0301", "\u0323", "ｶ", "ﾞ", "\xa0", "¨", "\x01", "\u200b", "T"]
+MARKERS = ["<|turn|>", "<|turn|>>", "<｜end▁of▁turn｜>"]
+FRAGMENTS += [*MARKERS, "<|tu"]
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +56,57 @@ def without_leading_space(model: ModelProto) -> None:
     model.normalizer_spec.add_dummy_prefix = False
 
 
-@pytest.mark.parametrize("change", [id, as_unigram, squeezing, without_leading_space])
+def without_byte_fallback(model: ModelProto) -> None:
+    model.trainer_spec.byte_fallback = False
+    for entry in model.pieces:
+        if entry.type == entry.BYTE:
+            entry.type = entry.CONTROL
+
+
+def with_markers(model: ModelProto) -> None:
+    for marker in MARKERS:
+        model.pieces.add(piece=marker, type=ModelProto.SentencePiece.USER_DEFINED)
+
+
+def rules(name: str) -> bytes:
+    holder = SentencePieceNormalizer(rule_name=name).serialized_model_proto()
+    return ModelProto.FromString(holder).normalizer_spec.precompiled_charsmap
+
+
+def with_nfkc(model: ModelProto) -> None:
+    model.normalizer_spec.precompiled_charsmap = rules("nmt_nfkc")
+
+
+def folding_case(model: ModelProto) -> None:
+    model.normalizer_spec.precompiled_charsmap = rules("nfkc_cf")
+
+
+def with_denormaliser(model: ModelProto) -> None:
+    spec = model.denormalizer_spec
+    spec.precompiled_charsmap = rules("nfkc_cf")
+    spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
+
+
+def as_default_unigram_with_markers(model: ModelProto) -> None:
+    for change in (as_unigram, squeezing, with_nfkc, without_byte_fallback, with_markers):
+        change(model)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        id,
+        as_unigram,
+        squeezing,
+        without_leading_space,
+        without_byte_fallback,
+        with_markers,
+        with_nfkc,
+        folding_case,
+        with_denormaliser,
+        as_default_unigram_with_markers,
+    ],
+)
 def test_the_shortest_path_is_the_librarys_encoding(model_path, tmp_path, change):
     path, texts = variant(model_path, tmp_path, change), [*jumbles(1500), prose(1, 500)]
     library, transducer = SentencePieceProcessor(path), pieces.PieceTransducer(path)
@@ -77,9 +131,19 @@ def test_forgetting_changes_no_result(model_path, monkeypatch):
 
 
 def test_a_model_that_cannot_be_compiled_is_refused(model_path, tmp_path):
-    path = variant(model_path, tmp_path, lambda m: setattr(m.trainer_spec, "byte_fallback", False))
-    with pytest.raises(ConfigurationError, match="no byte fallback"):
-        pieces.PieceTransducer(path)
+    def by_words(model: ModelProto) -> None:
+        model.trainer_spec.model_type = TrainerSpec.WORD
+
+    with pytest.raises(ConfigurationError, match="words or characters as units"):
+        pieces.PieceTransducer(variant(model_path, tmp_path, by_words))
+
+
+def test_a_model_with_rewrite_rules_reaches_the_executors(spark, model_path, tmp_path):
+    path, texts = variant(model_path, tmp_path, as_default_unigram_with_markers), jumbles(200)
+    encoded = pieces.encode(documents(spark, enumerate(texts)), path)
+    expected = SentencePieceProcessor(path).encode(texts)
+    assert values(encoded, "doc_id", "piece_ids") == list(enumerate(expected))
+    assert values(pieces.encode(documents(spark, [(1, None)]), path), "piece_ids") == [[]]
 
 
 def test_odd_rows_make_the_round_trip(spark, model_path):
