@@ -6,6 +6,9 @@ too, whatever their names. An empty table passes through every stage, and texts
 read whole.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,9 @@ from creaseline.llm.exact_duplicates import DigestIndex
 from creaseline.llm.near_duplicates import near_duplicates
 from creaseline.llm.quality import score_quality
 from creaseline.llm.queries import PIECE_MODEL, tokenizer_file
+from creaseline.llm.stages import run_stages
 from creaseline.runtime.scratch import RollingTable, scratch_folder
+from creaseline.runtime.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +80,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Keep every stage's table in a folder. Started again after a stop, the job carries on."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for the stages' tables")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for receipt in run_stages(spark, STAGES, args.corpus, args.output):
+        print(receipt.stage, receipt.rows, receipt.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
