@@ -10,7 +10,7 @@ lower case.
 import math
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -75,8 +75,8 @@ def _spans(found: Iterable[Occurrence]) -> list[Span]:
 def _scan(rows: DataFrame, automaton: Broadcast) -> DataFrame:
     """Match each row's text, and add what ``earlier`` automata found in it."""
 
-    def match(text: str, earlier: list[dict] | None) -> tuple:
-        words = _words(text)
+    def match(text: str | None, earlier: list[dict] | None) -> tuple:
+        words = _words(text or "")
         found = list(automaton.value.occurrences(words)) + [
             Occurrence(span["start"], span["end"], hits["item_ids"], hits["longest_match"])
             for hits in earlier or []
@@ -93,6 +93,18 @@ def _scan(rows: DataFrame, automaton: Broadcast) -> DataFrame:
     )
 
 
+def _with_earlier(rows: DataFrame, automata: Sequence[Broadcast]) -> DataFrame:
+    """Add ``earlier``: what these automata, in one pass each, find in the text of a ``row_key``."""
+    unmatched = rows.withColumn("earlier", F.lit(None).cast("array<int>"))
+    if not automata:
+        return unmatched
+    hits = [materialize(_scan(unmatched, each).where("n_hit > 0"), "hits") for each in automata]
+    gathered = F.collect_set(F.struct("longest_match", "item_ids", "spans")).alias("earlier")
+    earlier = reduce(DataFrame.union, hits).groupBy("row_key").agg(gathered)
+    # Stored first, since Spark doesn't split a hot key in a join with a fresh aggregate.
+    return rows.join(materialize(earlier, "hits"), "row_key", "left")
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -110,33 +122,37 @@ def find_contamination(
     repeated rows pass through, other columns are ignored, and an empty benchmark hits nothing.
     """
     *others, last = _automata(benchmark, limits, bytes_per_automaton)
-    texts = docs.select(row_key(), whole_text())
-    rows = texts.withColumn("earlier", F.lit(None).cast("array<int>"))
-    if others:
-        hits = [materialize(_scan(rows, other).where("n_hit > 0"), "hits") for other in others]
-        gathered = F.collect_set(F.struct("longest_match", "item_ids", "spans")).alias("earlier")
-        earlier = reduce(DataFrame.union, hits).groupBy("row_key").agg(gathered)
-        rows = texts.join(earlier, "row_key", "left")
+    rows = _with_earlier(docs.select(row_key(), whole_text()), others)
     return _scan(rows, last).select("row_key.doc_id", "*").drop("row_key")
 
 
-def _cut(rows: DataFrame, automaton: Broadcast) -> DataFrame:
-    """Cut one automaton's matches out of ``text``, and note in ``was_cut`` where it did."""
+def _cut(rows: DataFrame, automata: Sequence[Broadcast]) -> DataFrame:
+    """Cut out of ``text``, all at once, what the automata find in it as it stands.
 
-    def clean(text: str | None, was_cut: bool) -> tuple:
-        while spans := _spans(automaton.value.occurrences(_words(text or ""))):
+    A cut text is ``unsettled`` until every automaton has seen it again. A sole one does so at once.
+    """
+    *others, last = automata
+    alone = not others
+
+    def clean(text: str | None, earlier: list[dict] | None) -> tuple:
+        spans = [(span["start"], span["end"]) for hits in earlier or [] for span in hits["spans"]]
+        spans = merged(spans + _spans(last.value.occurrences(_words(text or ""))))
+        was_cut = bool(spans)
+        while spans:
             words = [word.span() for word in _WORD.finditer(text)]
             cuts = ((words[start][0], words[end - 1][1], "") for start, end in spans)
-            text, was_cut = replaced(text, cuts), True
+            text = replaced(text, cuts)
+            spans = _spans(last.value.occurrences(_words(text))) if alone else []
         return text, was_cut
 
-    return map_columns(
-        rows,
+    cleaned = map_columns(
+        _with_earlier(rows.withColumn("row_key", F.sha2("text", 256)), others),
         row_by_row(clean),
-        reads=["text", "was_cut"],
+        reads=["text", "earlier"],
         keeps=["row"],
         adds="text string, was_cut boolean",
     ).where(~F.col("was_cut") | F.col("text").rlike(_WORD.pattern))
+    return cleaned.select("row", "text", (F.col("was_cut") & F.lit(not alone)).alias("unsettled"))
 
 
 def remove_contamination(
@@ -153,13 +169,11 @@ def remove_contamination(
     """
     automata = _automata(benchmark, limits, bytes_per_automaton)
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
-    rows = docs.select(rest, "text", F.lit(False).alias("was_cut"))
-    rows = _cut(rows, automata[0])
-    # One automaton's cut can expose another's item, so they take turns until none cuts any more.
-    turn = satisfied = 1
-    while satisfied < len(automata):
-        fresh = rows.withColumn("was_cut", F.lit(False))
-        rows = materialize(_cut(fresh, automata[turn % len(automata)]), "cleaned")
-        satisfied = satisfied + 1 if rows.where("was_cut").isEmpty() else 1
-        turn += 1
+    rows = _cut(docs.select(rest, "text"), automata)
+    if len(automata) > 1:
+        # A cut can expose an item of any share, so the texts that were cut meet them all again.
+        steps = [materialize(rows, "cleaned")]
+        while not (unsettled := steps[-1].where("unsettled")).isEmpty():
+            steps.append(materialize(_cut(unsettled, automata), "cleaned"))
+        rows = reduce(DataFrame.union, steps).where("NOT unsettled")
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

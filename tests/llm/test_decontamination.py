@@ -69,6 +69,20 @@ def test_cutting_leaves_no_match_and_touches_nothing_else(spark, bytes_per_autom
     ]
 
 
+@pytest.mark.parametrize("bytes_per_automaton", [10_000, 300])
+def test_overlapping_items_are_cut_alike_by_one_automaton_or_several(spark, bytes_per_automaton):
+    # The items are made up: pairs that share a passage, to which one of them adds a question.
+    passages = [" ".join(f"p{pair}w{n}" for n in range(10)) for pair in range(6)]
+    asked = [f"{passage} what is it? It is number {n}" for n, passage in enumerate(passages)]
+    benchmark = table(spark, "benchmark", enumerate([*passages, *asked, "red fox"]))
+    texts = [*asked, *(f"Hi {item}. Bye" for item in asked)]
+    texts += [f"a {item.replace('w7 ', 'w7 red fox ')} b" for item in asked]
+    texts += [f"c {'; '.join(passages)} d"]
+    docs = documents(spark, [(None, text) for text in texts])
+    cleaned = remove_contamination(docs, benchmark, bytes_per_automaton=bytes_per_automaton)
+    assert values(cleaned, "text") == ["Hi . Bye"] * 6 + ["a  b"] * 6 + ["c  d"]
+
+
 def test_empty_tables(spark):
     nothing, docs = table(spark, "benchmark", []), documents(spark, [(1, ITEM)])
     assert values(find_contamination(docs, nothing), "n_words", "n_hit") == [(12, 0)]
