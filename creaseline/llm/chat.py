@@ -5,10 +5,9 @@ All of it is Spark expressions; no Python runs on the executors.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.scratch import materialize
 from creaseline.runtime.sizing import broadcast_if_small
 
@@ -30,25 +29,86 @@ class ChatTemplate:
         return text
 
 
-def _cuts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """``key, ways`` for each part of the conversations that are too long for one example."""
-    sizes = rows.groupBy("key").agg(F.count_distinct(F.xxhash64("turn")).alias("size"))
-    sizes = materialize(sizes, "parts").withColumn("conversation", F.struct("key.conv_id"))
-    too_long = (
-        sizes.groupBy("conversation")
-        .agg(F.count("*").alias("parts"), F.sum("size").alias("turns"))
-        .where(F.col("turns") > turns_per_part)
+def _ranked(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their ``rank``, from 0 in the order of each conversation's turns.
+
+    Ranges of turns are sorted each on its own, and only their sizes meet in one task.
+    """
+    order = ["conversation", "turn"]
+    ordered = rows.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places), "turns")
+    so_far = F.sum("size").over(Window.partitionBy("conversation").orderBy("range"))
+    offsets = (
+        placed.groupBy("conversation", "range")
+        .agg(F.count("*").alias("size"), F.min("place").alias("first"))
+        .select("conversation", "range", (so_far - F.col("size") - F.col("first")).alias("offset"))
+    )
+    offsets = broadcast_if_small(materialize(offsets, "offsets"))
+    rank = (F.col("offset") + F.col("place")).alias("rank")
+    return placed.join(offsets, ["conversation", "range"]).select(*order, rank)
+
+
+def _outlines(ranked: DataFrame) -> DataFrame:
+    """Each conversation's ``last`` rank, and the ``start, end`` of its first system turns.
+
+    Those that nobody answers have no end, and are no prompt.
+    """
+    system, rank = F.col("turn.speaker") == SYSTEM, F.col("rank")
+    starts = ranked.groupBy("conversation").agg(F.min(F.when(system, rank)).alias("start"))
+    end = F.min(F.when(~system & (rank > F.col("start")), rank))
+    outlines = (
+        ranked.join(broadcast_if_small(materialize(starts, "starts")), "conversation")
+        .groupBy("conversation", "start")
+        .agg(end.alias("end"), F.max(rank).alias("last"))
+    )
+    return broadcast_if_small(materialize(outlines, "outlines"))
+
+
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """``conversation, part, turns, speaker``: every part, under the prompt, for every speaker."""
+
+    def part_of(rank: str) -> Column:
+        return F.expr(f"({rank}) div {turns_per_part}")
+
+    def parts_from(first: Column) -> Column:
+        return F.explode(F.sequence(first, part_of("last"))).alias("part")
+
+    ranked = _ranked(rows)
+    turns = ranked.join(_outlines(ranked), "conversation").withColumn("part", part_of("rank"))
+    prompts = turns.where(F.expr("rank >= start AND rank < end") & (turns.part < part_of("last")))
+    after_prompt = parts_from(F.greatest(turns.part + 1, part_of("end - 1")))
+    speakers = (
+        turns.select("conversation", "last", "turn.speaker")
+        .where(F.col("speaker") != SYSTEM)
+        .distinct()
+        .select("conversation", parts_from(F.lit(0)), "speaker")
+    )
+    return (
+        turns.select("conversation", "part", "turn")
+        .union(prompts.select("conversation", after_prompt, "turn"))
+        .groupBy("conversation", "part")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .join(speakers, ["conversation", "part"], "left")
+    )
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    """Like ``_in_parts``, for conversations that fit into one."""
+    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    return (
+        rows.groupBy("conversation")
+        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+        .withColumn("part", F.lit(0).cast("bigint"))
+        .withColumn("speaker", F.explode_outer(participants))
     )
-    parts = with_summary(sizes, too_long, ["conversation"], size="parts", salt_by="key")
-    ways = F.ceil(F.col("size") / (2 * turns_per_part)).alias("ways")
-    return materialize(parts.select("key", ways), "cuts")
 
 
 def _dialogues(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    """``conv_id, part, overflow, turns``, with a bounded number of turns in order."""
+    """``conv_id, part, overflow, speaker, turns``, with a bounded number of turns in order."""
     name = F.regexp_replace(template.defused(F.trim("role")), r"\s+", "_")
     rows = turns.select(
-        F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).alias("key"),
+        F.struct("conv_id").alias("conversation"),
         F.struct(
             F.isnull("turn").alias("unnumbered"),
             "turn",
@@ -56,15 +116,14 @@ def _dialogues(turns: DataFrame, template: ChatTemplate, turns_per_part: int) ->
             template.defused(F.coalesce("text", F.lit(""))).alias("text"),
         ).alias("turn"),
     )
-    return (
-        rows.join(broadcast_if_small(_cuts(rows, turns_per_part)), "key", "left")
-        .groupBy(
-            "key.conv_id",
-            F.expr("if(ways IS NULL, 0, key.part)").alias("part"),
-            F.expr("pmod(xxhash64(turn), coalesce(ways, 1))").alias("overflow"),
-        )
-        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    )
+    # Repeated rows count here, but get no rank: a conversation is cut only for distinct turns.
+    sizes = rows.groupBy("conversation").count()
+    long = materialize(sizes.where(F.col("count") > turns_per_part).drop("count"), "long")
+    dialogues = _whole(rows.join(broadcast_if_small(long), "conversation", "left_anti"))
+    if not long.isEmpty():
+        to_cut = rows.join(broadcast_if_small(long), "conversation", "left_semi")
+        dialogues = dialogues.unionByName(_in_parts(to_cut, turns_per_part))
+    return dialogues.selectExpr("conversation.*", "part", "0L AS overflow", "speaker", "turns")
 
 
 def _message(turn: Column) -> Column:
@@ -103,13 +162,14 @@ def rotate_perspectives(
     the code points of the speaker's own texts with their end markers.
 
     A conversation of up to ``turns_per_part`` turns stays whole as part 0, however it is numbered.
-    A longer one is cut, so that no task holds an unbounded one: ``part`` n has the turn numbers
-    from ``n * turns_per_part`` on, and null numbers form the null part. If tied numbers more than
-    double a part, its turns are dealt over several rows, which ``overflow`` tells apart.
+    A longer one is cut, so that no task holds an unbounded one: each ``part`` has the next
+    ``turns_per_part`` turns in order, tied ones too, so ``overflow`` is always 0. The system
+    prompt, which is the first run of system turns, is repeated whole at the head of every later
+    part. Every participant gets every part, without spans where they are silent.
 
     Tied turns go by speaker, then text, null numbers go last, and an exactly repeated row is
     rendered once. A null or blank role is the speaker ``unknown``, a null text is empty, and long
-    texts stay whole. Null ids form one conversation. A part with only system turns has a null
+    texts stay whole. Null ids form one conversation. One with only system turns has a null
     speaker and no spans. Other columns are ignored, and no rows give no rows.
     """
 
@@ -121,11 +181,9 @@ def rotate_perspectives(
             message.train.alias("train"),
         )
 
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     lines = F.transform("rendered", lambda part: F.concat(part.head, part.body, F.lit("\n")))
     return (
         _dialogues(turns, template, turns_per_part)
-        .withColumn("speaker", F.explode_outer(participants))
         .withColumn("messages", F.transform("turns", _message))
         .withColumn("rendered", F.transform("messages", render))
         .withColumn("text", F.array_join(lines, ""))

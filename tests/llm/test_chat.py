@@ -68,7 +68,7 @@ def test_a_short_conversation_stays_whole_however_it_is_numbered(spark):
 def test_a_long_conversation_without_an_id_is_cut_too(spark):
     turns = [(None, n, "al", str(n)) for n in (*range(5), None)]
     parts = rotated(spark, turns, turns_per_part=3).selectExpr("part", "size(messages)")
-    assert values(parts) == [(0, 3), (1, 2), (None, 1)]
+    assert values(parts) == [(0, 3), (1, 3)]
 
 
 def test_huge_conversations_are_split_without_losing_a_turn(spark):
@@ -81,6 +81,37 @@ def test_huge_conversations_are_split_without_losing_a_turn(spark):
     )
 
 
+def contents(examples) -> list[tuple]:
+    said = "array_join(messages.content, '')"
+    return values(examples.selectExpr("conv_id", "part", "speaker", said))
+
+
+def test_sparse_numbers_make_no_more_parts_than_dense_ones(spark):
+    rows = sorted(rotated(spark, [(1, 512 * n, "al", str(n)) for n in range(513)]).collect())
+    assert [(row.part, len(row.messages)) for row in rows] == [(0, 512), (1, 1)]
+    assert [text for row in rows for text in trained(row)] == [f"{n}<e>" for n in range(513)]
+
+
+def test_every_part_has_the_system_prompt_and_every_participant(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    turns = [(1, -9, "system", "S"), (1, 0, "system", "T"), (1, 5, "al", "a"), (1, 7, "bo", "b")]
+    turns += [(1, 7, "bo", "c"), (1, 7, "bo", "c"), (1, 90, "system", "U"), (1, None, "bo", "d")]
+    turns += [(2, n, "system" if text == "S" else "al", text) for n, text in enumerate("aSbc")]
+    turns += [(3, n, "system", text) for n, text in enumerate("STUV")] + [(4, 0, "al", "a")] * 4
+    examples = rotated(spark, turns, turns_per_part=3)
+    parts = enumerate(["STa", "STbcU", "STd"])
+    assert contents(examples) == [
+        *((1, part, speaker, said) for part, said in parts for speaker in ("al", "bo")),
+        (2, 0, "al", "aSb"),
+        (2, 1, "al", "Sc"),
+        (3, 0, None, "STU"),
+        (3, 1, None, "V"),
+        (4, 0, "al", "a"),
+    ]
+    taught = [text for row in examples.where("conv_id = 1").collect() for text in trained(row)]
+    assert sorted(taught) == ["a<e>", "b<e>", "c<e>", "d<e>"]
+
+
 def test_the_query_trains_on_every_turn_of_the_sample_once(spark, sample_dir):
     said = defaultdict(list)
     for conv_id, _, role, text in values(read_table(spark, sample_dir, "conversations")):
