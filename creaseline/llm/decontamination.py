@@ -14,13 +14,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.llm.batches import map_columns, row_by_row
 from creaseline.llm.documents import row_key, whole_text
 from creaseline.llm.spans import Span, merged, replaced
+from creaseline.llm.stored_automata import StoredAutomaton, compile_shares
 from creaseline.llm.suffix_automaton import Occurrence, SuffixAutomaton
 from creaseline.runtime.scratch import materialize
 
@@ -53,26 +53,25 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(_NORMALISED).split()
 
 
-def _automata(benchmark: DataFrame, limits: Limits, bytes_each: int) -> list[Broadcast]:
-    """One broadcast automaton per share of the items, which is fetched only as it is compiled."""
+def _automata(benchmark: DataFrame, limits: Limits, bytes_each: int) -> list[StoredAutomaton]:
+    """One stored automaton per share of the items, which never leave the executors."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
     size = items.select(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shares = math.ceil(size / bytes_each)
 
-    def compiled(share: int) -> SuffixAutomaton:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), shares) == share).collect()
-        worded = [(item_id, _words(text)) for item_id, text in rows]
+    def compiled(rows: list[dict]) -> SuffixAutomaton:
+        worded = [(row["item_id"], _words(row["text"])) for row in rows]
         return SuffixAutomaton([(n, words, limits.window(len(words))) for n, words in worded])
 
-    context = benchmark.sparkSession.sparkContext
-    return [context.broadcast(compiled(share)) for share in range(shares)]
+    dealt = items.withColumn("share", F.pmod(F.xxhash64("item_id", "text"), shares))
+    return compile_shares(dealt, shares, compiled)
 
 
 def _spans(found: Iterable[Occurrence]) -> list[Span]:
     return merged((window.start, window.end) for window in found)
 
 
-def _scan(rows: DataFrame, automaton: Broadcast) -> DataFrame:
+def _scan(rows: DataFrame, automaton: StoredAutomaton) -> DataFrame:
     """Match each row's text, and add what ``earlier`` automata found in it."""
 
     def match(text: str | None, earlier: list[dict] | None) -> tuple:
@@ -93,7 +92,7 @@ def _scan(rows: DataFrame, automaton: Broadcast) -> DataFrame:
     )
 
 
-def _with_earlier(rows: DataFrame, automata: Sequence[Broadcast]) -> DataFrame:
+def _with_earlier(rows: DataFrame, automata: Sequence[StoredAutomaton]) -> DataFrame:
     """Add ``earlier``: what these automata, in one pass each, find in the text of a ``row_key``."""
     unmatched = rows.withColumn("earlier", F.lit(None).cast("array<int>"))
     if not automata:
@@ -126,7 +125,7 @@ def find_contamination(
     return _scan(rows, last).select("row_key.doc_id", "*").drop("row_key")
 
 
-def _cut(rows: DataFrame, automata: Sequence[Broadcast]) -> DataFrame:
+def _cut(rows: DataFrame, automata: Sequence[StoredAutomaton]) -> DataFrame:
     """Cut out of ``text``, all at once, what the automata find in it as it stands.
 
     A cut text is ``unsettled`` until every automaton has seen it again. A sole one does so at once.

@@ -83,6 +83,26 @@ def test_overlapping_items_are_cut_alike_by_one_automaton_or_several(spark, byte
     assert values(cleaned, "text") == ["Hi . Bye"] * 6 + ["a  b"] * 6 + ["c  d"]
 
 
+def test_items_are_neither_collected_nor_broadcast(spark, monkeypatch):
+    docs, benchmark = documents(spark, [(1, ITEM)]), table(spark, "benchmark", BENCHMARK)
+    collect, collected = type(docs).collect, []
+
+    def watched(frame):
+        collected.extend(rows := collect(frame))
+        return rows
+
+    monkeypatch.setattr(type(docs), "collect", watched)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("broadcast"))
+    assert values(find_contamination(docs, benchmark, bytes_per_automaton=50), "n_hit") == [12]
+    assert ITEM not in str(collected)
+
+
+def test_automata_come_through_spark_where_pyarrow_cannot_open_the_folder(spark, monkeypatch):
+    monkeypatch.setattr("creaseline.llm.stored_automata.is_reachable", lambda _: False)
+    docs, benchmark = documents(spark, [(1, ITEM)]), table(spark, "benchmark", BENCHMARK)
+    assert values(find_contamination(docs, benchmark), "n_hit") == [12]
+
+
 def test_empty_tables(spark):
     nothing, docs = table(spark, "benchmark", []), documents(spark, [(1, ITEM)])
     assert values(find_contamination(docs, nothing), "n_words", "n_hit") == [(12, 0)]
