@@ -32,6 +32,19 @@ def _arrays(columns: Iterable[Sequence], schema: pa.Schema) -> list[pa.Array]:
     return [pa.array(values, kind) for values, kind in zip(columns, schema.types, strict=True)]
 
 
+def map_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], returns: str
+) -> DataFrame:
+    """Turn each slice of rows into any number of batches, without a shuffle."""
+    ship_package(rows.sparkSession)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            yield from function(batch)
+
+    return rows.mapInArrow(apply, returns)
+
+
 def map_columns(
     rows: DataFrame,
     function: Callable[..., Iterable[Sequence]],
