@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from creaseline.errors import ConfigurationError, CreaselineError
 from creaseline.llm import pieces, token_counts
 from creaseline.llm.chat import rotate_perspectives
+from creaseline.llm.conversation_repair import repair_conversations
 from creaseline.llm.decontamination import Limits, remove_contamination
 from creaseline.llm.documents import kept_rows
 from creaseline.llm.exact_duplicates import DigestIndex
@@ -16,8 +17,10 @@ from creaseline.llm.html_extraction import extract_main_text
 from creaseline.llm.near_duplicates import near_duplicates
 from creaseline.llm.personal_data import fit_span_model, redact
 from creaseline.llm.quality import score_quality
+from creaseline.llm.resampling import resample
 from creaseline.llm.shard_files import write_shards
 from creaseline.llm.sharding import assign_shards
+from creaseline.llm.toxicity import fit_toxicity, score_toxicity
 from creaseline.runtime.filesystem import Folder
 from creaseline.runtime.session import build_session
 
@@ -29,6 +32,20 @@ def _filter(spark: SparkSession, args: argparse.Namespace) -> None:
     kept_rows(docs, scores).write.parquet(args.output)
 
 
+def _detoxify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the documents that are likely to be toxic."""
+    docs = spark.read.parquet(args.input)
+    model = fit_toxicity(docs, spark.read.parquet(args.labels))
+    kept_rows(docs, score_toxicity(docs, model, args.threshold)).write.parquet(args.output)
+
+
+def _resample(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Draw a share of the documents, favouring those that resemble the target texts."""
+    docs, target = spark.read.parquet(args.input), spark.read.parquet(args.target)
+    draw = resample(docs, target, percent=args.percent, seed=args.seed)
+    kept_rows(docs, draw).write.parquet(args.output)
+
+
 def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one document per text, and none whose text came with an earlier load."""
     # Checked first, or the index would hold texts that were never written out.
@@ -70,6 +87,11 @@ def _chat(spark: SparkSession, args: argparse.Namespace) -> None:
     rotate_perspectives(spark.read.parquet(args.input)).write.parquet(args.output)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make conversations alternate properly, with an audit of the edits."""
+    repair_conversations(spark.read.parquet(args.input)).drop("turns").write.parquet(args.output)
+
+
 def _truncate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut each text to its longest prefix that fits a budget of tokens."""
     counts = token_counts.prefix_counts(spark.read.parquet(args.input), args.tokenizer)
@@ -109,6 +131,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--labels", required=True, help="table of doc_id, quality")
     option("--host-column", required=True, help="column that names a document's site")
     option("--path-column", required=True, help="column that names its section of the site")
+    option = add("detoxify", _detoxify)
+    option("--labels", required=True, help="table of doc_id, toxic")
+    option("--threshold", type=float, default=0.5, help="chance from which a document goes")
+    option = add("resample", _resample)
+    option("--target", required=True, help="table with a text column")
+    option("--percent", type=int, default=25, help="share of the documents to draw")
+    option("--seed", type=int, default=7, help="another seed gives another draw")
     option = add("dedup", _dedup)
     option("--index", required=True, help="folder that remembers the texts of all loads")
     option("--compact", action="store_true", help="merge the index's files afterwards")
@@ -120,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     add("redact", _redact)
     add("extract", _extract, "page_id, url, html")
     add("chat", _chat, "conv_id, turn, role, text")
+    add("repair", _repair, "conv_id, turn, role, text")
     option = add("truncate", _truncate)
     option("--tokenizer", required=True, help="tokenizer.json of a byte-level BPE")
     option("--budget", required=True, type=int, help="most tokens per text")

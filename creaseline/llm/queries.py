@@ -16,8 +16,10 @@ from creaseline.llm.minmax_hash import MinMaxHasher
 from creaseline.llm.near_duplicates import near_duplicates
 from creaseline.llm.personal_data import find_personal_data
 from creaseline.llm.quality import score_quality
+from creaseline.llm.resampling import resample
 from creaseline.llm.sharding import assign_shards
 from creaseline.llm.span_labelers import BASE_KINDS
+from creaseline.llm.toxicity import fit_toxicity, score_toxicity
 from creaseline.runtime.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -25,6 +27,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 SHARDS = 16
 INDEX_LOADS = 2
+FOLDS = 5
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -123,3 +126,22 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation rendered from each participant's side, with its loss mask."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of one id in five are held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~is_held_out))).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "score",
+        F.expr("int(NOT kept) AS predicted"),
+        "log_ratio",
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter drawn."""
+    docs = read_table(spark, data_dir, "documents")
+    return resample(docs, read_table(spark, data_dir, "benchmark")).drop("kept", "row_key")
