@@ -49,45 +49,19 @@ def _ranked(rows: DataFrame) -> DataFrame:
     return placed.join(offsets, ["conversation", "range"]).select(*order, rank)
 
 
-def _outlines(ranked: DataFrame) -> DataFrame:
-    """Each conversation's ``last`` rank, and the ``start, end`` of its first system turns.
-
-    Those that nobody answers have no end, and are no prompt.
-    """
-    system, rank = F.col("turn.speaker") == SYSTEM, F.col("rank")
-    starts = ranked.groupBy("conversation").agg(F.min(F.when(system, rank)).alias("start"))
-    end = F.min(F.when(~system & (rank > F.col("start")), rank))
-    outlines = (
-        ranked.join(broadcast_if_small(materialize(starts, "starts")), "conversation")
-        .groupBy("conversation", "start")
-        .agg(end.alias("end"), F.max(rank).alias("last"))
-    )
-    return broadcast_if_small(materialize(outlines, "outlines"))
-
-
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """``conversation, part, turns, speaker``: every part, under the prompt, for every speaker."""
-
-    def part_of(rank: str) -> Column:
-        return F.expr(f"({rank}) div {turns_per_part}")
-
-    def parts_from(first: Column) -> Column:
-        return F.explode(F.sequence(first, part_of("last"))).alias("part")
-
-    ranked = _ranked(rows)
-    turns = ranked.join(_outlines(ranked), "conversation").withColumn("part", part_of("rank"))
-    prompts = turns.where(F.expr("rank >= start AND rank < end") & (turns.part < part_of("last")))
-    after_prompt = parts_from(F.greatest(turns.part + 1, part_of("end - 1")))
+    """``conversation, part, turns, speaker``: every part for every speaker."""
+    turns = _ranked(rows).withColumn("part", F.expr(f"rank div {turns_per_part}"))
+    numbers = turns.groupBy("conversation").agg(F.sequence(F.lit(0), F.max("part")).alias("parts"))
     speakers = (
-        turns.select("conversation", "last", "turn.speaker")
+        turns.select("conversation", "turn.speaker")
         .where(F.col("speaker") != SYSTEM)
         .distinct()
-        .select("conversation", parts_from(F.lit(0)), "speaker")
+        .join(numbers, "conversation")
+        .select("conversation", F.explode("parts").alias("part"), "speaker")
     )
     return (
-        turns.select("conversation", "part", "turn")
-        .union(prompts.select("conversation", after_prompt, "turn"))
-        .groupBy("conversation", "part")
+        turns.groupBy("conversation", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .join(speakers, ["conversation", "part"], "left")
     )
@@ -104,34 +78,27 @@ def _whole(rows: DataFrame) -> DataFrame:
     )
 
 
-def _dialogues(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    """``conv_id, part, overflow, speaker, turns``, with a bounded number of turns in order."""
-    name = F.regexp_replace(template.defused(F.trim("role")), r"\s+", "_")
-    rows = turns.select(
+def _as_rows(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """``conversation, turn``, as structs that join and sort as they should despite nulls."""
+    speaker = F.when(F.col("role").rlike(r"\S"), F.col("role")).otherwise(UNKNOWN_SPEAKER)
+    return turns.select(
         F.struct("conv_id").alias("conversation"),
         F.struct(
             F.isnull("turn").alias("unnumbered"),
             "turn",
-            F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
+            speaker.alias("speaker"),
             template.defused(F.coalesce("text", F.lit(""))).alias("text"),
         ).alias("turn"),
     )
-    # Repeated rows count here, but get no rank: a conversation is cut only for distinct turns.
-    sizes = rows.groupBy("conversation").count()
-    long = materialize(sizes.where(F.col("count") > turns_per_part).drop("count"), "long")
-    dialogues = _whole(rows.join(broadcast_if_small(long), "conversation", "left_anti"))
-    if not long.isEmpty():
-        to_cut = rows.join(broadcast_if_small(long), "conversation", "left_semi")
-        dialogues = dialogues.unionByName(_in_parts(to_cut, turns_per_part))
-    return dialogues.selectExpr("conversation.*", "part", "0L AS overflow", "speaker", "turns")
 
 
-def _message(turn: Column) -> Column:
+def _message(turn: Column, template: ChatTemplate) -> Column:
     """A turn as the row's ``speaker`` sees it."""
     own, system = turn.speaker.eqNullSafe(F.col("speaker")), turn.speaker == SYSTEM
+    name = F.regexp_replace(template.defused(F.trim(turn.speaker)), r"\s+", "_")
     return F.struct(
         F.when(own, "assistant").when(system, SYSTEM).otherwise("user").alias("role"),
-        F.when(~own & ~system, turn.speaker).alias("name"),
+        F.when(~own & ~system, name).alias("name"),
         turn.text.alias("content"),
         own.alias("train"),
     )
@@ -151,28 +118,7 @@ def _loss_spans(rendered: Column) -> Column:
     return F.aggregate(rendered, F.struct(F.lit(0).cast("bigint").alias("at"), none), step).spans
 
 
-def rotate_perspectives(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """Turn ``conv_id, turn, role, text`` into one example per conversation and participant.
-
-    Every role but ``system`` is a participant. In their example they are the assistant, and the
-    others are users under their own names. The result has ``conv_id, part, overflow, speaker``,
-    the ``messages`` (role, name, content, train), the rendered ``text``, and its ``loss_spans``:
-    the code points of the speaker's own texts with their end markers.
-
-    A conversation of up to ``turns_per_part`` turns stays whole as part 0, however it is numbered.
-    A longer one is cut, so that no task holds an unbounded one: each ``part`` has the next
-    ``turns_per_part`` turns in order, tied ones too, so ``overflow`` is always 0. The system
-    prompt, which is the first run of system turns, is repeated whole at the head of every later
-    part. Every participant gets every part, without spans where they are silent.
-
-    Tied turns go by speaker, then text, null numbers go last, and an exactly repeated row is
-    rendered once. A null or blank role is the speaker ``unknown``, a null text is empty, and long
-    texts stay whole. Null ids form one conversation. One with only system turns has a null
-    speaker and no spans. Other columns are ignored, and no rows give no rows.
-    """
-
+def _rendered(dialogues: DataFrame, template: ChatTemplate) -> DataFrame:
     def render(message: Column) -> Column:
         header = F.concat_ws(" name=", message.role, message["name"])
         return F.struct(
@@ -183,10 +129,52 @@ def rotate_perspectives(
 
     lines = F.transform("rendered", lambda part: F.concat(part.head, part.body, F.lit("\n")))
     return (
-        _dialogues(turns, template, turns_per_part)
-        .withColumn("messages", F.transform("turns", _message))
+        dialogues.withColumn("messages", F.transform("turns", lambda t: _message(t, template)))
         .withColumn("rendered", F.transform("messages", render))
         .withColumn("text", F.array_join(lines, ""))
         .withColumn("loss_spans", _loss_spans(F.col("rendered")))
-        .drop("turns", "rendered")
+    )
+
+
+def _with_offsets(parts: DataFrame) -> DataFrame:
+    """Add the length of the example's earlier parts. Only their lengths meet in one task."""
+    keyed = parts.withColumn("example", F.struct("conversation", "speaker"))
+    sizes = keyed.select("example", "part", F.length("text").alias("size"))
+    offset = F.sum("size").over(Window.partitionBy("example").orderBy("part")) - F.col("size")
+    return keyed.join(sizes.withColumn("offset", offset), ["example", "part"])
+
+
+def rotate_perspectives(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Turn ``conv_id, turn, role, text`` into one example per conversation and participant.
+
+    Every role but ``system`` is a participant. In their example they are the assistant, and the
+    others are users under their own names. The result has ``conv_id, part, offset, speaker``, the
+    ``messages`` (role, name, content, train), the rendered ``text``, and its ``loss_spans``: the
+    code points of the speaker's own texts with their end markers.
+
+    So that no task holds an unbounded conversation, an example is stored in parts of
+    ``turns_per_part`` turns. That changes nothing in it: the parts' messages, texts and spans, put
+    end to end, are those of the whole. Spans count from the start of the whole text, in which a
+    part begins at its ``offset``.
+
+    Roles compare exactly, so 'Ann Lee' and 'Ann_Lee' are two people, though white space in a name
+    is rendered as '_'. Tied turns go by role, then text, null numbers go last, and an exactly
+    repeated row is rendered once. A null or blank role is the speaker ``unknown``, a null text is
+    empty, and long texts stay whole. Null ids form one conversation. One with only system turns has
+    a null speaker and no spans. Other columns are ignored, and no rows give no rows.
+    """
+    rows = _as_rows(turns, template)
+    sizes = rows.groupBy("conversation").count()
+    long = materialize(sizes.where(F.col("count") > turns_per_part).drop("count"), "long")
+    whole = _whole(rows.join(broadcast_if_small(long), "conversation", "left_anti"))
+    examples = _rendered(whole, template).withColumn("offset", F.lit(0).cast("bigint"))
+    if not long.isEmpty():
+        to_cut = rows.join(broadcast_if_small(long), "conversation", "left_semi")
+        parts = _with_offsets(_rendered(_in_parts(to_cut, turns_per_part), template))
+        examples = examples.union(parts.select(*examples.columns))
+    return examples.selectExpr(
+        *("conversation.*", "part", "offset", "speaker", "messages", "text"),
+        "transform(loss_spans, s -> (s.start + offset AS start, s.end + offset AS end)) loss_spans",
     )

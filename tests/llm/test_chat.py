@@ -3,8 +3,11 @@
 All chat turns here are made up for the tests.
 """
 
+import re
 from collections import defaultdict
 
+import pytest
+
 from creaseline.llm import queries
 from creaseline.llm.chat import ChatTemplate, rotate_perspectives
 from creaseline.llm.corpus import read_table
@@ -19,7 +22,7 @@ def rotated(spark, turns, **options):
 
 
 def trained(row) -> list[str]:
-    return [row.text[start:end] for start, end in row.loss_spans]
+    return [row.text[start - row.offset : end - row.offset] for start, end in row.loss_spans]
 
 
 def test_three_parties_get_three_examples(spark):
@@ -81,35 +84,48 @@ def test_huge_conversations_are_split_without_losing_a_turn(spark):
     )
 
 
-def contents(examples) -> list[tuple]:
-    said = "array_join(messages.content, '')"
-    return values(examples.selectExpr("conv_id", "part", "speaker", said))
-
-
 def test_sparse_numbers_make_no_more_parts_than_dense_ones(spark):
     rows = sorted(rotated(spark, [(1, 512 * n, "al", str(n)) for n in range(513)]).collect())
     assert [(row.part, len(row.messages)) for row in rows] == [(0, 512), (1, 1)]
     assert [text for row in rows for text in trained(row)] == [f"{n}<e>" for n in range(513)]
 
 
-def test_every_part_has_the_system_prompt_and_every_participant(spark, settings):
+def plainly_rendered(turns: list[tuple]) -> dict:
+    """``messages, text, spans`` by conversation and speaker."""
+    dialogues, examples = defaultdict(set), {}
+    for conv_id, turn, role, text in turns:
+        role = role if (role or "").strip() else "unknown"
+        dialogues[conv_id].add((turn is None, turn or 0, role, text or ""))
+    for conv_id, dialogue in dialogues.items():
+        for speaker in {role for *_, role, _ in dialogue} - {"system"} or [None]:
+            messages, whole, spans = [], "", []
+            for *_, role, text in sorted(dialogue):
+                side = {speaker: "assistant", "system": "system"}.get(role, "user")
+                name = re.sub(r"\s+", "_", role.strip(" ")) if side == "user" else None
+                messages.append((side, name, text, role == speaker))
+                whole += f"<s>{side} name={name}\n" if name else f"<s>{side}\n"
+                spans += [(len(whole), len(f"{whole}{text}<e>"))] * (role == speaker)
+                whole += f"{text}<e>\n"
+            examples[conv_id, speaker] = [messages, whole, spans]
+    return examples
+
+
+@pytest.mark.parametrize("turns_per_part", [3, 512, 1000])
+def test_the_parts_put_together_are_the_plain_rendering(spark, settings, turns_per_part):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
-    turns = [(1, -9, "system", "S"), (1, 0, "system", "T"), (1, 5, "al", "a"), (1, 7, "bo", "b")]
+    roles = ["Ann Lee", "Ann_Lee", "bo"]
+    turns = [(0, n, roles[n % 3] if n else "system", f"🏏 {n}") for n in range(513)]
+    turns += [(1, -9, "system", "S"), (1, 0, "system", "T"), (1, 5, None, None), (1, 7, "bo", "b")]
     turns += [(1, 7, "bo", "c"), (1, 7, "bo", "c"), (1, 90, "system", "U"), (1, None, "bo", "d")]
-    turns += [(2, n, "system" if text == "S" else "al", text) for n, text in enumerate("aSbc")]
+    turns += [(None, n, "system" if text == "S" else "al", text) for n, text in enumerate("aSbc")]
     turns += [(3, n, "system", text) for n, text in enumerate("STUV")] + [(4, 0, "al", "a")] * 4
-    examples = rotated(spark, turns, turns_per_part=3)
-    parts = enumerate(["STa", "STbcU", "STd"])
-    assert contents(examples) == [
-        *((1, part, speaker, said) for part, said in parts for speaker in ("al", "bo")),
-        (2, 0, "al", "aSb"),
-        (2, 1, "al", "Sc"),
-        (3, 0, None, "STU"),
-        (3, 1, None, "V"),
-        (4, 0, "al", "a"),
-    ]
-    taught = [text for row in examples.where("conv_id = 1").collect() for text in trained(row)]
-    assert sorted(taught) == ["a<e>", "b<e>", "c<e>", "d<e>"]
+    joined = defaultdict(lambda: [[], "", []])
+    parts = rotated(spark, turns, turns_per_part=turns_per_part).collect()
+    for row in sorted(parts, key=lambda row: row.part):
+        so_far = joined[row.conv_id, row.speaker]
+        assert row.offset == len(so_far[1]) and len(row.messages) <= turns_per_part
+        so_far[:] = [a + b for a, b in zip(so_far, (row.messages, row.text, row.loss_spans))]
+    assert joined == plainly_rendered(turns)
 
 
 def test_the_query_trains_on_every_turn_of_the_sample_once(spark, sample_dir):
