@@ -2,7 +2,8 @@
 
 A page on its own is easily misread: a short article loses to a long thread of comments. But a
 host's pages share a few templates. So each page votes for the path of its best container, and is
-then read again at the paths that won on its host.
+then read again at the paths that won on its host. A list of links, or a block with a doubtful name,
+is part of the article unless most of the host's pages repeat it.
 """
 
 from pyspark.sql import DataFrame
@@ -17,46 +18,63 @@ from creaseline.runtime.sizing import is_small
 
 # Pages are large rows, so a busy host is salted sooner than other groups.
 PAGES_PER_SHARD = 5_000
+# Two pages that share something may well be copies of one article.
+MIN_REPEATS = 3
+
+
+def _ballot(html: str | None) -> tuple[str | None, list[str]]:
+    outline = PageOutline(html or "")
+    return outline.best_path(), outline.features()
 
 
 def host_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> DataFrame:
-    """``host, n_pages, paths``: the paths with enough of a host's votes, the most voted first.
+    """``host, n_pages, paths, repeated``: the paths with enough votes, and what most pages have.
 
-    A host has at most ``1 / min_share`` of them. Pages without a host or without prose don't vote.
+    A host has at most ``1 / min_share`` paths. Those that win on the greatest share of the pages
+    that have them come first. Pages without a host or without prose don't vote.
     """
     ballots = map_columns(
         pages.select(host_of("url").alias("host"), "html"),
-        row_by_row(lambda html: (PageOutline(html or "").best_path(),)),
+        row_by_row(_ballot),
         reads=["html"],
         keeps=["host"],
-        adds="path string",
+        adds="path string, features array<string>",
     )
-    tally = materialize(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")), "votes")
-    turnout = tally.groupBy("host").agg(
-        F.count("*").alias("n_paths"),
-        F.sum("votes").alias("n_pages"),
-        F.expr("sum(if(path IS NULL, 0, votes)) AS n_votes"),
+    tally = (
+        ballots.select("host", "path", F.explode("features").alias("feature"))
+        .groupBy("host", "feature")
+        .agg(F.count("*").alias("pages"), F.expr("count_if(feature = path) AS votes"))
     )
-    wins = F.expr("host != '' AND path IS NOT NULL") & (
-        F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("n_votes"))
+    tally = materialize(tally, "votes")
+    turnout = tally.groupBy("host").agg(
+        F.count("*").alias("n_features"),
+        F.max("pages").alias("n_pages"),
+        F.sum("votes").alias("n_votes"),
     )
-    winners = F.sort_array(F.collect_list(F.when(wins, F.struct(-F.col("votes"), "path"))))
+    has_host = F.col("host") != ""
+    wins = has_host & (F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("n_votes")))
+    winners = F.collect_list(F.when(wins, F.expr("(-votes / pages, -votes, feature)")))
+    is_repeated = has_host & F.expr(f"pages >= {MIN_REPEATS} AND 2 * pages > n_pages")
     return (
-        with_summary(tally, turnout, ["host"], size="n_paths", salt_by="path")
+        with_summary(tally, turnout, ["host"], size="n_features", salt_by="feature")
         .groupBy("host", "n_pages")
-        .agg(winners["path"].alias("paths"))
+        .agg(
+            F.sort_array(winners)["feature"].alias("paths"),
+            F.collect_list(F.when(is_repeated, F.col("feature"))).alias("repeated"),
+        )
     )
 
 
-def _extract(html: str | None, winners: list[str]) -> tuple[str, bool]:
-    outline = PageOutline(html or "")
+def _extract(html: str | None, winners: list[str], repeated: list[str]) -> tuple[str, bool]:
+    outline, usual = PageOutline(html or ""), set(repeated)
     own = outline.best_path()
     for path in winners:
         # Every page has a body, so having one doesn't show that the page is of that template.
-        text = outline.text_at(path) if path != "body" or path == own else None
-        if text is not None:
+        text = outline.text_at(path, usual) if path != "body" or path == own else None
+        # Nor does an empty container, if the page's prose lies where most pages have nothing.
+        if text or (text == "" and (own is None or own in usual)):
             return text, True
-    return outline.text_at(own) or "", False
+    return outline.text_at(own, usual) or "", False
 
 
 def extract_main_text(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> DataFrame:
@@ -82,7 +100,7 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.2, min_votes: int =
     extracted = map_columns(
         rows,
         row_by_row(_extract),
-        reads=["html", "paths"],
+        reads=["html", "paths", "repeated"],
         keeps=["page_id", "url"],
         adds="text string, by_consensus boolean",
     )

@@ -1,8 +1,14 @@
-"""One web page as its containers: their generalised paths, their scores and their text."""
+"""One web page as its containers: their generalised paths, their scores and their text.
+
+A name such as ``ad-slot`` says what an element is. One such as ``related-work`` only casts doubt:
+that lowers a container's score, and it takes the rest of the host to show that it is furniture.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 from xxhash import xxh3_64_hexdigest
@@ -19,17 +25,28 @@ UNREAD = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role that mark page furniture, and prefixes that make them a mere state.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies share sharing
-    sidebar social sponsor sponsored subscribe toolbar""".split()
+FURNITURE = frozenset("aside dialog footer header menu nav".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("div ol ul".split())
+# Words of a class, id or role: for text that isn't the author's, for other furniture, and for the
+# mere shape or place of a thing. The prefixes make a name the description of a state.
+FOREIGN_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement comment comments consent cookie cookies disqus
+    notice promo replies sponsor sponsored""".split()
+)
+FURNITURE_WORDS = FOREIGN_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs complementary contentinfo dialog footer masthead menu
+    modal nav navbar navigation newsletter pagination popup related share sharing sidebar social
+    subscribe toolbar""".split()
+)
+SHAPE_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container entry form icons
+    inline inner item items left link links list main outer page panel post posts reader right
+    section signup site slot stories thread top unit user widget wrap wrapper""".split()
 )
 STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
-# The share of a container's score that the container around it gets.
-INHERITED = 0.5
+# The share of a container's score that the container around it gets, and that a doubted one keeps.
+INHERITED, DOUBTED = 0.5, 0.2
 
 # A comment, an element whose content is no markup, a tag, or a declaration. Each may run to the
 # end of the page, so nothing is scanned twice; html.parser takes quadratic time on broken pages.
@@ -41,7 +58,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
+# Python refuses numbers of thousands of digits. Eight are already beyond every character.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -55,21 +73,54 @@ class Element:
     path: str
     start: int
     end: int | None = None
-    furniture: bool = False
     unread: bool = False
+    furniture: bool = False
+    in_story: bool = False
+    named_as: frozenset[str] = frozenset()
+    doubted: bool = False
+    # What the element is known by on other pages, if their repeating it would make it furniture.
+    mark: str | None = None
+    headline: "Element | None" = None
+    stories: int = 0
     links: int = 0
     prose: int = 0
+    all_prose: int = 0
     score: float = 0.0
 
+    def outwards(self) -> Iterator["Element"]:
+        """The element and all that it lies in, but the body."""
+        element = self
+        while element.parent:
+            yield element
+            element = element.parent
+
+
+@lru_cache(maxsize=4096)
+def _read_names(names: str) -> tuple[frozenset[str], bool]:
+    """The furniture words of the names that say nothing else, and whether any name has one."""
+    plain = [name for name in names.split() if not name.startswith(STATE_PREFIXES)]
+    words = [{part.lower() for part in _NAME_PART.findall(name)} - SHAPE_WORDS for name in plain]
+    definite = frozenset().union(*(parts for parts in words if parts <= FURNITURE_WORDS))
+    return definite, any(parts & FURNITURE_WORDS for parts in words)
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    return tag in FURNITURE or any(
-        part.lower() in FURNITURE_WORDS
-        for name in names
-        if not name.startswith(STATE_PREFIXES)
-        for part in _NAME_PART.findall(name)
-    )
+
+def _describe(element: Element, attributes: dict[str, str]) -> None:
+    tag, parent = element.tag, element.parent
+    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    element.unread = parent.unread or tag in UNREAD or bool(hidden)
+    element.in_story = parent.in_story or tag in ("article", "main")
+    element.furniture = tag in FURNITURE and not (tag == "header" and element.in_story)
+    # The id of a heading is made from its words, and an inline 'comment' is part of a program.
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    named_as, is_suggested = _read_names(" ".join(attributes.get(key, "") for key in keys))
+    element.named_as = named_as | ({tag} & {"form"}) if tag in BLOCKS else named_as - {"comment"}
+    element.doubted = parent.doubted or is_suggested or tag == "form"
+    if tag in BLOCKS and (element.named_as or _read_names(attributes.get("class", ""))[1]):
+        element.mark = _digest(f"{parent.path} {_path_step(tag, attributes)}")
+
+
+def _digest(text: str) -> str:
+    return xxh3_64_hexdigest(text.encode())
 
 
 def _path_step(tag: str, attributes: dict[str, str]) -> str:
@@ -122,11 +173,8 @@ class _TreeBuilder:
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(rest)}
         element = Element(tag, parent, parent.path, len(self.runs), links=tag == "a")
         if tag in CONTAINERS:
-            path = f"{parent.path}>{_path_step(tag, attributes)}"
-            element.path = xxh3_64_hexdigest(path.encode())
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        element.unread = parent.unread or tag in UNREAD or bool(hidden)
-        element.furniture = _is_furniture(tag, attributes)
+            element.path = _digest(f"{parent.path}>{_path_step(tag, attributes)}")
+        _describe(element, attributes)
         self.elements.append(element)
         self._stack.append(element)
         self._open[tag] += 1
@@ -144,7 +192,7 @@ class _TreeBuilder:
     def _text(self, source: str) -> None:
         element = self._stack[-1]
         if source and not element.unread:
-            data = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+            data = unescape(_LONG_REFERENCE.sub(r"&#\1", source))
             self.runs.append((element, data))
             if not self._open["a"]:
                 element.prose += len(data.strip(" \t\r\n|·•»>/"))
@@ -168,28 +216,54 @@ class PageOutline:
         builder = _TreeBuilder()
         builder.read(html)
         self._elements, self._runs = builder.elements, builder.runs
-        self._spare_wrappers()
+        self._survey()
+        self._judge_names()
         self._score()
+        self._containers = [
+            element
+            for element in self._elements
+            if (element.tag in CONTAINERS or not element.parent) and not element.furniture
+        ]
 
-    def _spare_wrappers(self) -> None:
-        """What wraps the main part, or a headline's article, is no furniture by any name."""
-        headlined, wrappers = set(), set()
+    def _survey(self) -> None:
+        """Find what each element holds, whatever it is called: prose, a headline, stories."""
         for element in reversed(self._elements):
-            if element.tag == "h1" or element in headlined:
-                headlined.add(element.parent)
-            story = element.tag == "article" and element in headlined and not element.furniture
-            wraps = element in wrappers and element.tag not in ("aside", "footer", "nav")
-            if element.tag == "main" or story or wraps:
+            element.all_prose += element.prose
+            if element.tag == "h1":
+                element.headline = element
+            is_article = element.tag == "article" and not element.named_as
+            element.stories += element.tag == "main" or (is_article and not element.doubted)
+            if element.tag == "header" and element.stories:
                 element.furniture = False
-                wrappers.add(element.parent)
+            if (parent := element.parent) and not element.furniture:
+                parent.all_prose += element.all_prose
+                parent.stories += element.stories
+                parent.headline = element.headline or parent.headline
+
+    def _judge_names(self) -> None:
+        """An element is what it is called, unless it seems to hold the page's main text."""
+        page = self._elements[0]
+        for element in self._elements[1:]:
+            if element.named_as and not element.furniture:
+                holds_most = 2 * element.all_prose > page.all_prose
+                has_rival = page.stories and not element.in_story
+                is_plausible = not has_rival and not element.named_as & FOREIGN_WORDS
+                is_main = element.stories or (holds_most and (element.headline or is_plausible))
+                element.furniture = not is_main
+            element.furniture |= element.parent.furniture
 
     def _score(self) -> None:
-        """Add up prose from the leaves, and take a list of nothing but links for a menu."""
+        """Add up prose from the leaves, and mark each list of nothing but links by its words."""
+        written = (e.start for e in self._elements if e.prose and not e.furniture)
+        first_prose = next(written, len(self._runs))
         for element in self._elements:
             element.score = element.prose
         for element in reversed(self._elements[1:]):
-            if element.links >= 3 and not element.prose and element.tag in ("div", "ol", "ul"):
-                element.furniture = True
+            is_list = element.tag in LISTS and element.links and not element.prose
+            if is_list and not (element.furniture or element.headline):
+                # Its links are used up, so that the lists around it don't read its words again.
+                element.mark, element.links = _digest(self._text(element)), 0
+                element.furniture = not element.in_story and element.start < first_prose
             if not element.furniture:
                 parent = element.parent
                 parent.links += element.links
@@ -198,25 +272,39 @@ class PageOutline:
         for element in self._elements[1:]:
             element.furniture |= element.parent.furniture
 
-    def _containers(self) -> list[Element]:
-        return [
-            element
-            for element in self._elements
-            if (element.tag in CONTAINERS or not element.parent) and not element.furniture
-        ]
+    def _text(self, element: Element, left_out: Collection[Element] = ()) -> str:
+        runs = self._runs[element.start : element.end]
+        return "".join(text for owner, text in runs if not (owner.furniture or owner in left_out))
 
     def best_path(self) -> str | None:
-        """The path of the best container, or of the article that it is in. None without prose."""
-        best = around = max(self._containers(), key=lambda element: element.score)
-        while around and around.tag != "article":
-            around = around.parent
-        return (around or best).path if best.score else None
-
-    def text_at(self, path: str | None) -> str | None:
-        """The text of all containers with a path, in page order. None if the page has none."""
-        found = [element for element in self._containers() if element.path == path]
-        texts = (
-            "".join(text for owner, text in self._runs[e.start : e.end] if not owner.furniture)
-            for e in found
-        )
-        return " ".join(" ".join(texts).split()) if found else None
+        """The path of the best container, or of the article that it is part of. None without prose.
+
+        Where there is no ``article``, that is the one around it that has the headline.
+        """
+        best = max(self._containers, key=lambda e: e.score * (DOUBTED if e.doubted else 1))
+        around = [element for element in best.outwards() if element.tag in CONTAINERS]
+        wholes = [element for element in around if element.tag == "article"]
+        for element in [element for element in around if element.headline][:1]:
+            if element.tag == "main" or element.headline.path == element.path:
+                wholes.append(element)
+        return [*wholes, best][0].path if best.score else None
+
+    def features(self) -> list[str]:
+        """The page's container paths, and the marks of what doesn't hold most of its prose."""
+        most = self._elements[0].all_prose / 2
+        marks = {e.mark for e in self._elements if e.mark and e.all_prose <= most}
+        return sorted(marks.union(element.path for element in self._containers))
+
+    def text_at(self, path: str | None, repeated: Collection[str] = ()) -> str | None:
+        """The text of all containers with a path, in page order. None if the page has none.
+
+        Whatever in them has one of the ``repeated`` marks is left out.
+        """
+        found = [element for element in self._containers if element.path == path]
+        inside, left_out = set(found), set()
+        for element in self._elements:
+            if element.parent in inside:
+                inside.add(element)
+                if element.parent in left_out or element.mark in repeated:
+                    left_out.add(element)
+        return " ".join(" ".join(self._text(e, left_out) for e in found).split()) if found else None

@@ -2,6 +2,8 @@
 
 import html
 import re
+from collections import Counter
+from itertools import count
 
 import pytest
 
@@ -12,6 +14,9 @@ from tests.builders import values
 from tests.llm.corpora import prose, table
 
 LINKS = "<a href=a>Home</a> | <a href=b>News</a> | <a href=c>Shop</a>"
+STORY = prose(2)
+DIVS = f"<div>A</div><div>{STORY}</div>"
+TALK = f"<div class=comments-area><article><p>{prose(3, 200)}</article></div>"
 
 
 @pytest.mark.parametrize(
@@ -31,8 +36,22 @@ LINKS = "<a href=a>Home</a> | <a href=b>News</a> | <a href=c>Shop</a>"
         (f"<nav>{LINKS}</nav><footer>f</footer>", ""),
         ("1 < 2<img alt='a>b'><svg/>!" + "<a " * 50_000, "1 < 2!"),
         (f"&#{'9' * 5000};" + "<!--x" * 50_000, "\N{REPLACEMENT CHARACTER}"),
+        (f"&#{'0' * 100}65;&#{'0' * 5000}66 &#000000000;", "AB \N{REPLACEMENT CHARACTER}"),
+        (f"<article class='post comments-open'><h1>T</h1><p>{STORY}</article>{TALK}", f"T {STORY}"),
+        (f"<article class=sponsored><h1>T</h1><p>{STORY}</article>", f"T {STORY}"),
+        (f"<div class=content-sidebar-wrap>{DIVS}<div class=sidebar>s</div></div>", f"A {STORY}"),
+        (f"<div class=sidebar-wrap>{DIVS}<div class=sidebar>s</div></div>", f"A {STORY}"),
+        (f"<form><nav>{LINKS}</nav>{DIVS}<div class=ad>b</div></form>", f"A {STORY}"),
+        (f"<header>Site</header><article><header><h1>T</h1></header><p>{STORY}", f"T {STORY}"),
+        (f"<article>{STORY}<section id=related-work>R</section>{TALK}", f"{STORY} R"),
+        ("<article><h2 id=social-security>S</h2><h2 id=cookies>C</h2>x", "S C x"),
+        ("<article><pre>x <span class=hljs-comment>#y</span><i class=comment>z", "x #yz"),
+        (f"<main><h1>T</h1><div class=i>I</div><div class=b>{STORY}</div>{TALK}", f"T I {STORY}"),
+        (f"<div><h1>T</h1><div class=i>I</div><div class=b>{STORY}</div></div>", f"T I {STORY}"),
+        (f"<article>See<ul>{'<li><a href=x>it</a>' * 3}</ul></article>", "See it it it"),
+        (f"<div class=ad>{STORY}</div><div class=sidebar>{STORY * 2}</div><article></article>", ""),
     ],
-    ids=range(14),
+    ids=count(),
 )
 def test_a_page_on_its_own(page, text):
     outline = PageOutline(page)
@@ -62,6 +81,46 @@ def test_the_hosts_vote_overrules_a_misleading_page(spark, monkeypatch, winners_
     ]
 
 
+def extracted(spark, pages: list[str]) -> list[str]:
+    rows = [(n, f"http://a.example/{n}", page) for n, page in enumerate(pages)]
+    found = html_extraction.extract_main_text(table(spark, "pages", rows))
+    return [text for _, text in values(found, "page_id", "text")]
+
+
+def test_each_of_a_hosts_templates_is_read_at_its_own_path(spark):
+    pages = [f"<div class=a>{prose(n)}</div>" for n in range(6)]
+    pages += [f"<div class=a>{'Ad' * (n % 2)}</div><div class=b>{prose(n)}" for n in range(6, 10)]
+    pages += [f"<div class=a></div><div class=c>{prose(10)}</div>"]
+    assert extracted(spark, pages) == [prose(n) for n in range(11)]
+
+
+def test_links_and_doubtful_blocks_go_only_if_the_host_repeats_them(spark):
+    def page(n: int, extra: str = "") -> str:
+        own = f"<ul>{f'<li><a href=x>source{n}</a>' * 3}</ul>"
+        usual = f"<div>{LINKS}</div><div class=acme-share-thing>Shared {n} times</div>"
+        return f"<article><div class=ad-free><p>{prose(n)}</div>{own}{extra}{usual}</article>"
+
+    pages = [page(0, "<section class=related-work>R</section>"), page(1), page(2), page(3)]
+    texts = [prose(n) + f" source{n}" * 3 for n in range(4)]
+    assert extracted(spark, pages) == [f"{texts[0]} R", *texts[1:]]
+
+
+def test_the_vote_is_that_of_a_plain_count(spark):
+    hosts = {
+        f"h{h}": [blog_page(n, prose(n, n % 7 + h), prose(n, 6)) for n in range(h * 3)]
+        for h in range(1, 7)
+    }
+    expected = {}
+    for host, pages in hosts.items():
+        votes = Counter(PageOutline(page).best_path() for page in pages)
+        enough = [path for path, n in votes.items() if n >= max(2, len(pages) / 5)]
+        expected[host] = sorted(enough, key=lambda path: (-votes[path], path))
+    rows = [(0, f"http://{host}/", page) for host, pages in hosts.items() for page in pages]
+    found = html_extraction.host_paths(table(spark, "pages", rows))
+    assert dict(values(found, "host", "paths")) == expected
+    assert {len(paths) for paths in expected.values()} == {1, 2}
+
+
 def test_odd_rows(spark):
     long_text, tie = prose(1, 100_000), "<div class=a>one</div><div><div class=b>two</div></div>"
     pages = [(1, None, None), (2, "", ""), (3, "u", "<p>🏏"), (3, "u", "<p>🏏"), (4, "v", tie)]
