@@ -77,14 +77,17 @@ def _with_candidates(rows: DataFrame, keeps: Sequence[str]) -> DataFrame:
 
 
 def _fit(proposed: DataFrame) -> dict[str, KindModel]:
-    """A kind has at most 3^4 patterns of votes times 2^4 of traits, whatever the corpus."""
+    """A kind has at most 3^4 patterns of votes times 2^7 of traits, whatever the corpus."""
     tally = proposed.select(F.inline("candidates")).groupBy("kind", "votes", "traits").count()
     by_kind = groupby(sorted(tally.collect()), lambda row: row.kind)
     return {kind: _fit_kind(list(patterns)) for kind, patterns in by_kind}
 
 
 def fit_span_model(docs: DataFrame) -> dict[str, KindModel]:
-    """Learn a model for each kind that has a candidate in ``docs``."""
+    """Learn a model for each kind that has a candidate in the column ``text``.
+
+    Null and empty texts teach nothing, and any other is read whole. No rows give an empty model.
+    """
     return _fit(_with_candidates(docs, keeps=[]))
 
 
@@ -135,7 +138,9 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
 def redact(docs: DataFrame, model: Mapping[str, KindModel], threshold: float = 0.6) -> DataFrame:
     """``doc_id, text`` with each span replaced by its kind, as in ``[EMAIL]``. Null stays null.
 
-    Overlapping spans become one mark. Of a kind that ``model`` lacks, only base spans go.
+    Overlapping spans become one mark. Of a kind that ``model`` lacks, only base spans go. Texts of
+    any length are read whole, repeated rows pass through, other columns are dropped, and no rows
+    give no rows.
     """
 
     def masked(text: str | None, spans: list[dict]) -> tuple:

@@ -6,6 +6,7 @@ can be trusted. All patterns take time linear in the text.
 
 import ipaddress
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -89,7 +90,8 @@ def _public_address(value: str) -> int:
 
 
 def _known_name(value: str) -> int:
-    words = value.lower().split()
+    letters = unicodedata.normalize("NFD", value.lower())
+    words = re.split("[ -]", "".join(sign for sign in letters if not unicodedata.combining(sign)))
     if IMPERSONAL_WORDS.intersection(words):
         return NO
     return YES if words[0] in GIVEN_NAMES else ABSTAIN
@@ -113,6 +115,15 @@ class Kind:
 _MAIL_CUES = "contact|correo|courriel|e-?mail|mailto|reach|write"
 _PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone"
 _HOST_CUES = "address|client|host|ip|login|server"
+_NAME_CUES = "dear|dr|frau|herr|madame|monsieur|mrs?|ms|name is|prof|señora?|signed"
+
+# A word of a name in any script that has capitals, such as García, McDonald, O'Neil or Jean-Luc.
+_CAPITAL, _SMALL = (
+    f"[{''.join(filter(has_case, map(chr, range(0x2000))))}]"
+    for has_case in (str.isupper, str.islower)
+)
+_NAME_WORD = f"{_CAPITAL}(?:['’]{_CAPITAL})?{_SMALL}++(?:-?{_CAPITAL}{_SMALL}++)?+"
+_NAME = f"{_NAME_WORD}(?: (?:(?:da|de|del|der|di|van|von) )?{_NAME_WORD}){{1,2}}"
 
 # The kinds whose well-formed matches always count. Where group 1 has an alternative beside it,
 # that skips a run in which no match can start, instead of trying again at each of its characters.
@@ -207,10 +218,10 @@ FURTHER_KINDS = (
     ),
     Kind(
         "name",
-        trigger="[A-Z]",
-        # A match takes up only its first letter, so "Dear Ann Lee" yields "Ann Lee" as well.
-        pattern=r"[A-Z](?=[a-z]++ [A-Z][a-z])(?<=(?=([A-Z][a-z]++ [A-Z][a-zß-ÿ]++)).)",
-        cues="dear|dr|frau|herr|madame|monsieur|mrs?|ms|name is|prof|señora?|signed",
+        trigger=_CAPITAL,
+        # A match takes up only its first letter, so "Ask Ann Lee" yields "Ann Lee" as well.
+        pattern=rf"{_CAPITAL}(?<=(?=({_NAME}))(?!(?i:{_NAME_CUES})\b).)",
+        cues=_NAME_CUES,
         format=_name_format,
         gazetteer=_known_name,
     ),
@@ -240,6 +251,9 @@ def _candidate(kind: Kind, text: str, start: int, end: int) -> Candidate:
         before.rstrip(" \"'").endswith((":", "=")),
         value.isalnum(),
         len(set(value)) > 5,
+        bool(announced) and not before[announced.end() :].strip(" .:"),
+        before.rstrip()[-1:] in ".!?",
+        text[end : end + 1] in ",;",
     )
     base = votes[0] == YES and kind in BASE_KINDS
     return Candidate(kind.name, start, end, base, votes, list(map(int, traits)))

@@ -72,6 +72,11 @@ def test_reliabilities_are_recovered_without_labels():
 def test_the_classifier_adds_announced_spans_and_spares_lookalikes(spark):
     expected = {
         "Dear Maria Quillon, hello": "Dear [NAME], hello",
+        "Dear José García": "Dear [NAME]",
+        "Herr Jürgen von Müller-Lüdenscheid kam": "Herr [NAME] kam",
+        "Dear John McDonald and Mr Sean O'Neil": "Dear [NAME] and Mr [NAME]",
+        "ayer vino María Ñúñez López": "ayer vino [NAME]",
+        "signed Ольга Петрова": "signed [NAME]",
         "under the General Public License": None,
         'token = "a1b2c3d4e5f6a7b8c9d0e1f2"': 'token = "[SECRET]"',
         "see commit a1b2c3d4e5f6a7b8c9d0e1f2": None,
@@ -98,8 +103,10 @@ def test_odd_rows(spark):
         *((1, []), (2, []), (3, [("email", 0, 5)]), (3, [("email", 0, 5)])),
         (None, [("ip", len(long_text) + 1, len(long_text) + 9)]),
     ]
-    redacted = personal_data.redact(documents(spark, rows[:3]), model={})
-    assert values(redacted) == [(1, None), (2, ""), (3, "[EMAIL]")]
+    redacted = values(personal_data.redact(documents(spark, rows), model={}))
+    assert redacted == [(1, None), (2, ""), *[(3, "[EMAIL]")] * 2, (None, f"{long_text} [IP]")]
+    nothing = documents(spark, [])
+    assert personal_data.redact(nothing, personal_data.fit_span_model(nothing)).isEmpty()
     assert personal_data.find_personal_data(documents(spark, [])).isEmpty()
 
 
