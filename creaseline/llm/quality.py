@@ -1,9 +1,9 @@
 """Document quality by hierarchical empirical Bayes.
 
-A classifier turns a text into a likelihood ratio. Its prior comes from the document's site: each
-path's share of good documents is drawn around its host's, and each host's around the corpus's. How
-tightly is estimated from the corpus itself. So a sparse site is shrunk to the level above it, and
-sites count only as far as they really differ.
+A classifier turns a text's statistics and spelling into a likelihood ratio. Its prior comes from the
+document's site: each path's share of good documents is drawn around its host's, and each host's
+around the corpus's. How tightly is estimated from the corpus itself. So a sparse site is shrunk to
+the level above it, and sites count only as far as they really differ.
 """
 
 import math
@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.batches import map_columns
+from creaseline.llm.batches import map_columns, row_by_row
 from creaseline.llm.documents import row_key, whole_text
 from creaseline.llm.logistic import fit_logistic
+from creaseline.llm.spelling import Spelling, fit_spelling
 from creaseline.llm.text_features import text_features
 from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.scratch import materialize
@@ -25,6 +26,8 @@ TRAINING_ROWS = 50_000
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 100_000.0
 # The share of good documents that is assumed when the labels teach nothing.
 UNTRAINED_RATE = 0.99
+# The share of bad documents that is taken to be gibberish in the shape of prose.
+GIBBERISH_RATE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -35,23 +38,30 @@ class Classifier:
     offset: float = 0.0
     good_rate: float = UNTRAINED_RATE
 
-    def evidence(self, features: Column) -> Column:
-        """The log likelihood ratio of an array of text features."""
+    def evidence(self, features: Column, gibberish: Column) -> Column:
+        """The log likelihood ratio of good against either kind of bad: as labelled, or gibberish."""
         terms = (weight * features[n] for n, weight in enumerate(self.weights))
-        return F.when(features.isNotNull(), sum(terms, F.lit(self.offset)))
+        shape = sum(terms, F.lit(self.offset))
+        if self.weights:
+            spelling = -gibberish - math.log(GIBBERISH_RATE)
+            shape = F.least(shape, spelling) - F.log1p(F.exp(-F.abs(shape - spelling)))
+        return F.when(features.isNotNull(), shape)
+
+
+def _drawn(rows: DataFrame, key: str, most: int) -> DataFrame:
+    lot = F.xxhash64(key)
+    # Thinned first, or every task would send its own first rows to the one that applies the limit.
+    return rows.where(F.pmod(lot, rows.count() or 1) < 2 * most).orderBy(lot).limit(most)
+
+
+def _learn_spelling(docs: DataFrame, verdicts: DataFrame, training_rows: int) -> Spelling:
+    good = _drawn(verdicts.where("label = 1").select("doc_id"), "doc_id", training_rows)
+    return fit_spelling(docs.select("doc_id", whole_text()).join(F.broadcast(good), "doc_id"))
 
 
 def _train(described: DataFrame, training_rows: int) -> Classifier:
     labelled = described.where("label IS NOT NULL AND features IS NOT NULL")
-    lot = F.xxhash64("row_key")
-    # Thinned first, or every task would send its own first rows to the one that applies the limit.
-    sample = (
-        labelled.where(F.pmod(lot, labelled.count() or 1) < 2 * training_rows)
-        .orderBy(lot)
-        .limit(training_rows)
-        .select("label", "features")
-        .toArrow()
-    )
+    sample = _drawn(labelled, "row_key", training_rows).select("label", "features").toArrow()
     labels = sample["label"].to_numpy()
     if len(set(labels)) < 2:
         return Classifier()
@@ -147,21 +157,22 @@ def score_quality(
         F.coalesce(column, F.lit("")).alias(name)
         for name, column in {"host": host, "path": path}.items()
     ]
+    verdicts = labels.groupBy("doc_id").agg(F.expr("double(min(quality) > 0) AS label"))
+    spelling = _learn_spelling(docs, verdicts, training_rows)
     described = map_columns(
         docs.select("doc_id", row_key(), *site, whole_text()),
-        lambda texts: [[text_features(text) for text in texts.to_pylist()]],
+        row_by_row(lambda text: (text_features(text), spelling.gibberish(text))),
         reads=["text"],
         keeps=["doc_id", "row_key", "host", "path"],
-        adds="features array<double>",
+        adds="features array<double>, gibberish double",
     )
-    verdicts = labels.groupBy("doc_id").agg(F.expr("double(min(quality) > 0) AS label"))
     described = materialize(described.join(verdicts, "doc_id", "left"), "features")
 
     classifier = _train(described, training_rows)
     alone = _updated(F.lit(classifier.good_rate), F.col("evidence"))
     taught = F.when(F.isnotnull("features") & bool(classifier.weights), F.col("label"))
-    judged = described.withColumn("evidence", classifier.evidence(F.col("features")))
-    judged = judged.withColumn("belief", F.coalesce(taught, alone))
+    evidence = classifier.evidence(F.col("features"), F.col("gibberish"))
+    judged = described.withColumn("evidence", evidence).withColumn("belief", F.coalesce(taught, alone))
     score = F.coalesce(_updated(F.col("path_prior"), F.col("evidence")), F.lit(0.0))
     return _with_site_priors(judged).select(
         "doc_id",

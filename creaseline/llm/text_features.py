@@ -1,6 +1,7 @@
-"""Statistics that tell prose from junk in any language that puts spaces between words."""
+"""Statistics that tell prose from junk in any language."""
 
 import math
+import re
 import sys
 import unicodedata
 from collections import Counter
@@ -15,6 +16,10 @@ _SPACE, _LETTER, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL = _CLASSES = range(6)
 VARIETY_WORDS = 100
 # The marks that ordinary sentences use.
 _SENTENCE_MARKS = ".,;:?'\"()-’“”«»。、，"
+# Thai, Lao, Burmese, Khmer, kana and Han are written without spaces. A few characters make a word.
+_UNSPACED_WORD = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]{1,5}[。、，]?"
+)
 
 
 class TextFeatures(NamedTuple):
@@ -50,8 +55,15 @@ def _character_classes() -> np.ndarray:
     return classes
 
 
+def letter_codes(text: str) -> np.ndarray:
+    """The code points in lower case, with a zero at both ends and for all that isn't a letter."""
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+    return np.where(_character_classes().take(codes) == _LETTER, codes, 0).astype(np.uint64)
+
+
 def text_features(text: str) -> TextFeatures | None:
     """The statistics of a whole text, or None if it has no words."""
+    text = text if text.isascii() else _UNSPACED_WORD.sub(r"\g<0> ", text)
     words = text.split()
     if not words:
         return None

@@ -1,5 +1,9 @@
 """The classifier must tell prose from junk, and sites must count as far as the data supports."""
 
+import math
+import random
+import re
+
 import pytest
 
 from creaseline.llm.corpus import read_table
@@ -26,6 +30,53 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
         assert sum(verdicts) >= least_share * len(verdicts) > 0
 
 
+def test_gibberish_in_the_shape_of_prose_goes_and_an_unknown_script_stays(spark, sample_dir):
+    labels, draw = read_table(spark, sample_dir, "labels"), random.Random(1)
+    docs = read_table(spark, sample_dir, "documents")
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("n_chars > 200")
+    # Good texts with their small letters deliberately replaced by consonants.
+    texts = [
+        re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), text)
+        for text in values(good, "text")[::12][:20]
+    ]
+    texts.append("今天早上我们在河边散步，看见几只白色的水鸟。天气很好，孩子们在草地上放风筝，老人坐在树下聊天。")
+    added = documents(spark, [(-n, text) for n, text in enumerate(texts, start=1)])
+    scores = score_quality(docs.union(added.select(*docs.columns)), labels, **SITE)
+    assert values(scores.where("doc_id < 0 AND kept"), "doc_id") == [-21]
+
+
+def test_posteriors_equal_a_plain_calculation(spark):
+    draw = random.Random(2)
+    rates = {(h, p): (h + draw.random() * 3) / 8 for h in range(6) for p in range(3)}
+    rows = [(*site, draw.random() < rates[site]) for site in draw.choices([*rates], k=900)]
+
+    def among(*site) -> list[bool]:
+        return [good for *place, good in rows if tuple(place[: len(site)]) == site]
+
+    def strength(sites) -> float:
+        excess = room = 0
+        for own, above in ((among(*site), among(*site[:-1])) for site in sites):
+            by_chance = rate * (1 - rate) * (1 - len(own) / len(above))
+            excess += len(own) * (sum(own) / len(own) - sum(above) / len(above)) ** 2 - by_chance
+            room += (len(own) - 1) * by_chance
+        return room / excess - 1
+
+    rate, expected = sum(among()) / len(rows), []
+    strengths = strength({site[:1] for site in rates}), strength(rates)
+    for *site, good in rows:
+        prior = rate
+        for depth, worth in enumerate(strengths, start=1):
+            peers = among(*site[:depth])
+            prior = (worth * prior + sum(peers) - good) / (worth + len(peers) - 1)
+        expected.append(prior)
+    docs = documents(spark, [(n, "same", str(p), str(h)) for n, (h, p, _) in enumerate(rows)])
+    labels = table(spark, "labels", [(n, int(row[2])) for n, row in enumerate(rows)])
+    found = values(score_quality(docs, labels, **SITE), "doc_id", "path_prior", "evidence", "score")
+    assert [row[1] for row in found] == pytest.approx(expected)
+    for _, prior, evidence, score in found:
+        assert score / (1 - score) == pytest.approx(prior / (1 - prior) * math.exp(evidence))
+
+
 def test_sites_decide_where_texts_cannot_and_sparse_ones_are_shrunk(spark):
     # Every text is the same, so only the labelled documents of each site say anything.
     sites = {(f"good{n}", path): [1] * 20 for n in range(4) for path in ("a", "b")}
