@@ -2,6 +2,7 @@
 
 The items are compiled into a suffix automaton, and every document's words stream through it where
 they lie. A benchmark too large for one automaton is divided into several, each of bounded size.
+The corpus is still read only once: a filter of all windows picks the few texts that must meet them.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII; A to Z count as
 lower case.
@@ -22,6 +23,7 @@ from creaseline.llm.documents import row_key, whole_text
 from creaseline.llm.spans import Span, merged, replaced
 from creaseline.llm.stored_automata import StoredAutomaton, compile_shares
 from creaseline.llm.suffix_automaton import Occurrence, SuffixAutomaton
+from creaseline.llm.window_screen import screened
 from creaseline.runtime.scratch import materialize
 
 # An automaton takes about a hundred times the memory of its items' text.
@@ -104,6 +106,11 @@ def _with_earlier(rows: DataFrame, automata: Sequence[StoredAutomaton]) -> DataF
     return rows.join(materialize(earlier, "hits"), "row_key", "left")
 
 
+def _suspects(rows: DataFrame) -> DataFrame:
+    """The screened rows that may match, gathered so that few tasks load each automaton."""
+    return materialize(rows.where("is_suspect").hint("rebalance"), "suspects")
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -121,8 +128,16 @@ def find_contamination(
     repeated rows pass through, other columns are ignored, and an empty benchmark hits nothing.
     """
     *others, last = _automata(benchmark, limits, bytes_per_automaton)
-    rows = _with_earlier(docs.select(row_key(), whole_text()), others)
-    return _scan(rows, last).select("row_key.doc_id", "*").drop("row_key")
+    rows = docs.select(row_key(), whole_text())
+    if others:
+        rows = screened(rows, benchmark, _words, limits.window)
+        rows = materialize(rows.withColumn("text", F.expr("if(is_suspect, text, '')")), "screened")
+        nothing = ("0L", "0L", "array()", "array()")
+        clear = rows.where("NOT is_suspect").selectExpr("row_key", "n_words", *nothing)
+        found = _scan(_with_earlier(_suspects(rows), others), last).union(clear)
+    else:
+        found = _scan(_with_earlier(rows, others), last)
+    return found.select("row_key.doc_id", "*").drop("row_key")
 
 
 def _cut(rows: DataFrame, automata: Sequence[StoredAutomaton]) -> DataFrame:
@@ -135,14 +150,14 @@ def _cut(rows: DataFrame, automata: Sequence[StoredAutomaton]) -> DataFrame:
 
     def clean(text: str | None, earlier: list[dict] | None) -> tuple:
         spans = [(span["start"], span["end"]) for hits in earlier or [] for span in hits["spans"]]
-        spans = merged(spans + _spans(last.value.occurrences(_words(text or ""))))
-        was_cut = bool(spans)
-        while spans:
-            words = [word.span() for word in _WORD.finditer(text)]
-            cuts = ((words[start][0], words[end - 1][1], "") for start, end in spans)
-            text = replaced(text, cuts)
-            spans = _spans(last.value.occurrences(_words(text))) if alone else []
-        return text, was_cut
+        words = _words(text or "")
+        spans = merged(spans + _spans(last.value.occurrences(words)))
+        if not spans:
+            return text, False
+        exposed = last.value.exposed(words, spans) if alone else ()
+        places = [word.span() for word in _WORD.finditer(text)]
+        cuts = ((places[start][0], places[end - 1][1], "") for start, end in [*spans, *exposed])
+        return replaced(text, cuts), True
 
     cleaned = map_columns(
         _with_earlier(rows.withColumn("row_key", F.sha2("text", 256)), others),
@@ -168,11 +183,16 @@ def remove_contamination(
     """
     automata = _automata(benchmark, limits, bytes_per_automaton)
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
-    rows = _cut(docs.select(rest, "text"), automata)
-    if len(automata) > 1:
+    rows = docs.select(rest, "text")
+    if len(automata) == 1:
+        rows = _cut(rows, automata)
+    else:
+        rows = materialize(screened(rows, benchmark, _words, limits.window), "screened")
+        steps = [rows.where("NOT is_suspect").selectExpr("row", "text", "false AS unsettled")]
         # A cut can expose an item of any share, so the texts that were cut meet them all again.
-        steps = [materialize(rows, "cleaned")]
-        while not (unsettled := steps[-1].where("unsettled")).isEmpty():
+        unsettled = _suspects(rows)
+        while not unsettled.isEmpty():
             steps.append(materialize(_cut(unsettled, automata), "cleaned"))
+            unsettled = steps[-1].where("unsettled")
         rows = reduce(DataFrame.union, steps).where("NOT unsettled")
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

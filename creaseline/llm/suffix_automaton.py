@@ -3,6 +3,8 @@
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+from creaseline.llm.spans import Span
+
 Word = bytes
 
 
@@ -32,6 +34,7 @@ class SuffixAutomaton:
                 state = self._extend(state, word)
         self._windows = self._mark_windows(items)
         self._narrowest = min((width for _, words, width in items if words), default=1)
+        self.widest = max((width for _, _, width in items), default=1)
 
     def _add_state(self, longest: int, arcs: dict[Word, int], link: int) -> int:
         self._arcs.append(arcs)
@@ -95,3 +98,30 @@ class SuffixAutomaton:
                     for width, item_ids in self._windows[state]:
                         if width <= matched:
                             yield Occurrence(end - width, end, item_ids, matched)
+
+    def exposed(self, words: Sequence[Word], cuts: Sequence[Span]) -> Iterator[Span]:
+        """The runs that match once ``cuts`` are gone, then once those are gone, and so on.
+
+        Only the words around each new seam are read again, so any nesting takes linear time.
+        """
+        before, after = {}, {}
+
+        def beside(place: int, skips: dict[int, int], step: int) -> Iterator[int]:
+            for _ in range(self.widest - 1):
+                if 0 <= place < len(words):
+                    yield place
+                    place = skips.get(place, place + step)
+
+        while cuts:
+            seams = [(before.get(start, start - 1), after.get(end - 1, end)) for start, end in cuts]
+            after.update(seams)
+            before.update((right, left) for left, right in seams)
+            matched, cuts = set(), []
+            for left, right in seams:
+                near = sorted([*beside(left, before, -1), *beside(right, after, 1)])
+                for window in self.occurrences(words[place] for place in near):
+                    matched.update(near[window.start : window.end])
+            for place in sorted(matched):
+                start = cuts.pop()[0] if before.get(place, place - 1) in matched else place
+                cuts.append((start, place + 1))
+            yield from cuts

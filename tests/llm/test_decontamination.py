@@ -1,10 +1,14 @@
 """The automaton must find exactly the windows that sliding over every position finds."""
 
+import pickle
 import random
+import re
 
 import pytest
 
 from creaseline.llm.decontamination import Limits, find_contamination, remove_contamination
+from creaseline.llm.key_filter import KeyFilter
+from creaseline.llm.spans import merged
 from creaseline.llm.suffix_automaton import SuffixAutomaton
 from tests.builders import values
 from tests.llm.corpora import documents, prose, table
@@ -92,9 +96,57 @@ def test_items_are_neither_collected_nor_broadcast(spark, monkeypatch):
         return rows
 
     monkeypatch.setattr(type(docs), "collect", watched)
-    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("broadcast"))
+    broadcast, sent = spark.sparkContext.broadcast, []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda v: sent.append(v) or broadcast(v))
     assert values(find_contamination(docs, benchmark, bytes_per_automaton=50), "n_hit") == [12]
     assert ITEM not in str(collected)
+    assert [type(value) for value in sent] == [KeyFilter] and b"eleven" not in pickle.dumps(sent)
+
+
+def plain_hits(text: str, items: list[tuple], width: int) -> list[tuple]:
+    """``start, end, item_id`` of each window, by trying every one at every word."""
+    words, hits = text.split(), []
+    for item_id, item in items:
+        size = min(width, len(own := item.split()))
+        windows = {tuple(own[n : n + size]) for n in range(len(own) - size + 1)}
+        hits += [(n, n + size, item_id) for n in range(len(words)) if (*words[n:][:size],) in windows]
+    return hits
+
+
+def plainly_cut(text: str, items: list[tuple], width: int) -> str:
+    while spans := merged(hit[:2] for hit in plain_hits(text, items, width)):
+        places = [word.span() for word in re.finditer(r"\S+", text)]
+        for start, end in reversed(spans):
+            text = text[: places[start][0]] + text[places[end - 1][1] :]
+    return text
+
+
+@pytest.mark.parametrize("bytes_per_automaton", [10_000, 30])
+def test_findings_and_cuts_equal_plain_ones_from_one_scan(spark, bytes_per_automaton):
+    draw, scanned = random.Random(4), spark.sparkContext.accumulator(0)
+    items = [(n, " ".join(draw.choices("abcde", k=2 + n % 5))) for n in range(7)]
+    texts = [" ".join(draw.choices("abcde", k=n % 40)) + " z" for n in range(200)]
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, enumerate(texts))
+    job = docs.mapInArrow(counting, docs.schema), table(spark, "benchmark", items), Limits(3)
+    found = values(find_contamination(*job, bytes_per_automaton), "doc_id", "n_hit", "item_ids")
+    assert found == [
+        (n, len({at for a, b, _ in hits for at in range(a, b)}), sorted({str(h[2]) for h in hits}))
+        for n, hits in enumerate(plain_hits(text, items, 3) for text in texts)
+    ]
+    cleaned = values(remove_contamination(*job, bytes_per_automaton), "doc_id", "text")
+    assert cleaned == list(enumerate(plainly_cut(text, items, 3) for text in texts))
+    assert scanned.value == 2 * len(texts)
+
+
+def test_a_megabyte_of_nested_matches_is_cut(spark):
+    docs = documents(spark, [(1, f"a {'red ' * 130_000}{'fox ' * 130_000}b")])
+    assert values(remove_contamination(docs, table(spark, "benchmark", BENCHMARK)), "text") == ["a  b"]
 
 
 def test_automata_come_through_spark_where_pyarrow_cannot_open_the_folder(spark, monkeypatch):
