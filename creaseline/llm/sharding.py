@@ -1,9 +1,10 @@
 """Shards of equal row counts that keep linked documents together. No Python runs on executors.
 
 This is balanced label propagation (Ugander and Backstrom, 2013). Linked documents start evenly
-spread. In each step they ask to move to the shard where most of their neighbours are, and those
-that gain most may go: as far as others leave that shard, or it has free room. Documents without
-links fill the room that is left, so the counts end at most one apart.
+spread, each beside those that have the same first neighbour. In each step they ask to move to the
+shard where most of their neighbours are, and those that gain most may go: as far as others leave
+that shard, or it has free room. Documents without links fill the room that is left, so the counts
+end at most one apart.
 
 Quotas are set from one count per pair of shards, which suits up to some hundreds of shards.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from creaseline.llm.documents import whole_text
 from creaseline.llm.numbering import numbered
+from creaseline.llm.ordering import ranked
 from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.scratch import materialize
 
@@ -43,18 +45,27 @@ def _links_between_copies(rows: DataFrame) -> DataFrame:
     return copies.selectExpr("doc_id AS a", "b")
 
 
-def _spread_evenly(rows: DataFrame, edges: DataFrame, shards: int, total: int) -> DataFrame:
-    """``doc_id, degree, shard`` for the linked ids that exactly one row has."""
+def _spread_evenly(rows: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
+    """``doc_id, degree, shard`` for the linked ids that exactly one row has.
+
+    They are lined up by their first neighbour and cut into equal runs, the longer ones first. In
+    full shards, a star that started scattered could never gather.
+    """
     nodes = (
-        rows.selectExpr("doc_id", "1 AS n_rows", "0 AS degree")
-        .union(edges.selectExpr("doc_id", "0", "1"))
+        rows.selectExpr("doc_id", "1 AS n_rows", "0 AS degree", "doc_id AS neighbour")
+        .union(edges.selectExpr("doc_id", "0", "1", "neighbour"))
         .groupBy("doc_id")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("degree").alias("degree"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("degree").alias("degree"),
+            F.xxhash64(F.min("neighbour")).alias("star"),
+        )
         .where("n_rows = 1 AND degree > 0")
     )
-    dealt = numbered(materialize(nodes, "linked"), shuffled_by=["doc_id"], at_most=total)
-    placed = dealt.selectExpr("doc_id", "degree", f"int(number % {shards}) AS shard")
-    return materialize(placed, "placed")
+    lined_up = ranked(nodes, ["star", "doc_id"])
+    size, longer = divmod(lined_up.count(), shards)
+    shard = f"greatest((rank - 1) div {size + 1}, (rank - 1 - {longer}) div {max(size, 1)})"
+    return materialize(lined_up.selectExpr("doc_id", "degree", f"int({shard}) AS shard"), "placed")
 
 
 def _with_wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
@@ -217,6 +228,6 @@ def assign_shards(
     links = _links_between_copies(rows) if links is None else links
     edges = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)")
     edges = materialize(edges.distinct(), "edges")
-    start = _spread_evenly(rows, edges, shards, total)
+    start = _spread_evenly(rows, edges, shards)
     placed, loads = _propagate(start, edges, capacities, max_steps)
     return _fill(rows.drop("digest"), placed, capacities, loads)

@@ -51,6 +51,24 @@ def test_a_group_larger_than_a_shard_gathers_and_the_result_ignores_partitioning
     assert sorted(assign_shards(docs.repartition(5), 4).collect()) == sorted(rows)
 
 
+def test_groups_that_exactly_fill_the_shards_stay_whole(spark):
+    rows = assign_shards(documents(spark, [(n, str(n % 160)) for n in range(3200)]), 16).collect()
+    assert_even_and_gapless(rows, 16)
+    assert len({(row.doc_id % 160, row.shard) for row in rows}) == 160
+
+
+def test_a_small_graph_gets_the_least_cut_of_all_even_splits(spark):
+    links = [(a, b) for a, b in combinations(range(12), 2) if a % 2 == b % 2 and b - a < 8]
+    links += [(0, 1), (0, 3), (4, 9)]
+    docs = documents(spark, [(n, str(n)) for n in range(12)])
+    rows = assign_shards(docs, 2, spark.createDataFrame(links, "a long, b long")).collect()
+
+    def cut(side) -> int:
+        return sum((a in side) != (b in side) for a, b in links)
+
+    assert cut({row.doc_id for row in rows if row.shard}) == min(map(cut, combinations(range(12), 6)))
+
+
 def test_quotas_never_overfill_a_shard():
     draw = random.Random(1)
     for _ in range(300):
