@@ -31,6 +31,28 @@ BLOCK_TEXT_BYTES = 3 * 1024 * 1024
 CROWD_BLOCKS = 8
 
 
+class _Overlaps:
+    """Counts the shingles that one text of a tile shares with many others, all at once.
+
+    Each text is a row of bits, one for each shingle that more than one text of the tile has.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        self._sizes = np.array(list(map(len, sets)))
+        _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        is_shared = times[shingle] > 1
+        cells, bits = np.divmod(np.cumsum(times > 1, dtype=np.uint64)[shingle[is_shared]], 64)
+        owners = np.repeat(np.arange(len(sets)), self._sizes)[is_shared]
+        self._rows = np.zeros((len(sets), cells.max(initial=0) + 1), np.uint64)
+        np.bitwise_or.at(self._rows, (owners, cells), np.uint64(1) << bits)
+
+    def reaching(self, percent: int, member: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that share ``percent`` of their union with the member."""
+        shared = np.bitwise_count(self._rows[others] & self._rows[member]).sum(axis=1, dtype=int)
+        union = self._sizes[member] + self._sizes[others] - shared
+        return others[100 * shared >= percent * union]
+
+
 @dataclass(frozen=True)
 class _Comparison:
     """The two pair tests, for sets that must share ``percent`` of their union."""
@@ -53,14 +75,25 @@ class _Comparison:
         return self._shortlist(signatures), lambda one, other: True
 
     def by_full_set(self, signatures: Sequence[bytes], texts: Sequence[str]) -> tuple:
+        """Once more pairs have failed than there are texts, the rest are sifted in bulk first."""
         shingles = cache(lambda member: self.hasher.shingles(texts[member]))
+        overlaps = cache(lambda: _Overlaps(list(map(self.hasher.shingle_hashes, texts))))
+        by_signature, failures = self._shortlist(signatures), 0
+
+        def shortlist(member: int, others: np.ndarray) -> np.ndarray:
+            close = by_signature(member, others)
+            is_crowd = failures > len(texts)
+            return overlaps().reaching(self.percent, member, close) if is_crowd else close
 
         def confirm(one: int, other: int) -> bool:
+            nonlocal failures
             left, right = shingles(int(one)), shingles(int(other))
             shared = len(left & right)
-            return 100 * shared >= self.percent * (len(left) + len(right) - shared)
+            is_link = 100 * shared >= self.percent * (len(left) + len(right) - shared)
+            failures += not is_link
+            return is_link
 
-        return self._shortlist(signatures), confirm
+        return shortlist, confirm
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:

@@ -46,6 +46,15 @@ def test_tight_loose_and_chained_families_match_brute_force(spark, width, block_
     assert values(found.drop("row_key")) == brute_force(texts, width)
 
 
+def test_a_templated_crowd_just_short_of_the_threshold_matches_brute_force(spark):
+    draw, template = random.Random(5), prose(9, 200)
+    edits = [draw.sample(range(200), 9 if n % 20 else 4) for n in range(600)]
+    texts = [edited(template, *places, mark=n) for n, places in enumerate(edits)]
+    found = near_duplicates(documents(spark, enumerate(texts)), MinMaxHasher(2), block_rows=256)
+    assert values(found.drop("row_key")) == (expected := brute_force(texts, 2))
+    assert 10 < sum(not kept for *_, kept in expected) < 590
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long_text = prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, " \t"), (4, "One"), (4, "One"), (None, "one\n"), (None, "two")]
