@@ -65,10 +65,9 @@ def _on_curves(profiles: DataFrame) -> DataFrame:
     return profiles.select("player_id", "profile").mapInArrow(locate, schema)
 
 
-def _closest_along_curves(located: DataFrame, wanted: int) -> DataFrame:
+def _closest_along_curves(located: DataFrame, wanted: int, reach: int) -> DataFrame:
     """For each row, the closest profiles among the rows just before and after it."""
     bands = len(SCORING_BANDS)
-    reach = max(CURVE_REACH, wanted)
     offsets = np.array([offset for offset in range(-reach, reach + 1) if offset])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,12 +93,15 @@ def _closest_along_curves(located: DataFrame, wanted: int) -> DataFrame:
 
 
 def similar_batters(
-    profiles: DataFrame, wanted: int = 5, rows_per_task: int = ROWS_PER_TASK
+    profiles: DataFrame,
+    wanted: int = 5,
+    rows_per_task: int = ROWS_PER_TASK,
+    reach: int = CURVE_REACH,
 ) -> DataFrame:
     """For each profile, the ``wanted`` nearest others found, with their true distances.
 
-    The search is approximate. Profiles are sorted along space-filling curves and compared with a
-    fixed number of neighbours on each, so the work is linear even if a third of them are equal.
+    The search is approximate. Profiles are sorted along space-filling curves and compared with
+    ``reach`` neighbours each way on each, so the work is linear even if a third of them are equal.
     What one curve's jumps or a task boundary separate, another curve keeps together.
     """
     tasks = math.ceil(profiles.count() * CURVES / rows_per_task) or 1
@@ -109,7 +111,7 @@ def similar_batters(
         .sortWithinPartitions("curve", "place", "player_id")
     )
     return (
-        _closest_along_curves(located, wanted)
+        _closest_along_curves(located, wanted, max(reach, wanted))
         .groupBy("player_id")
         .agg(F.expr("sort_array(collect_set((distance, similar_id))) AS found"))
         .selectExpr("player_id", f"posexplode(slice(found, 1, {wanted})) AS (index, other)")
