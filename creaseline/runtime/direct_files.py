@@ -1,8 +1,6 @@
-"""List, read and copy files in executor tasks, for what Spark's file sources can't do.
+"""What Spark's file sources can't do: read the files that they skip, and copy files as they are.
 
-Those skip names that start with ``_`` or ``.`` and files of zero bytes, fail on a colon, and hold
-the whole listing in one process. Here the tasks reach the store through pyarrow, which knows shared
-mounts, HDFS, S3, GCS and Azure.
+The tasks reach the store through pyarrow, which knows shared mounts, HDFS, S3, GCS and Azure.
 """
 
 import math
@@ -20,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.runtime.shipping import ship_package
 from creaseline.runtime.sizing import planned_bytes
 
-NAMES_PER_PAGE = 10_000
-FILES_PER_TASK = 2_000
+# Spark takes these names for hidden or unfinished files, and Hadoop fails on a colon.
+SKIPPED_NAMES = r"^[._]|:|\._COPYING_$"
 FILES_PER_BATCH = 100
 COPIED_BYTES_PER_TASK = 256 * 1024 * 1024
 
 _CONTENTS = pa.schema(
-    {"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "content": pa.binary()}
+    {"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "body": pa.binary()}
 )
 
 
@@ -47,52 +45,48 @@ def is_reachable(*folders: str) -> bool:
         return False
 
 
-def _file_names(folder: str) -> Iterator[str]:
+def _sizes(folder: str) -> Iterator[tuple[str, int]]:
     store, path = open_store(folder)
     if isinstance(store, LocalFileSystem):
-        with os.scandir(path) as entries:
-            names = (os.fsencode(entry.name) for entry in entries if not entry.is_dir())
-            yield from (name.decode(errors="replace") for name in names)
+        for entry in filter(os.DirEntry.is_file, os.scandir(path)):
+            yield os.fsencode(entry.name).decode(errors="replace"), entry.stat().st_size
     else:
-        yield from (i.base_name for i in store.get_file_info(FileSelector(path)) if i.is_file)
+        entries = store.get_file_info(FileSelector(path))
+        yield from ((entry.base_name, entry.size) for entry in entries if entry.is_file)
 
 
-def list_files(looks: DataFrame, folder: str) -> DataFrame:
-    """``folder, file_name`` of every file in a folder, once per row of ``looks``, in pages."""
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each file in a folder that is empty or has a name that Spark skips."""
 
-    def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in range(sum(batch.num_rows for batch in batches)):
-            for names in batched(_file_names(folder), NAMES_PER_PAGE):
-                yield pa.record_batch({"folder": [folder] * len(names), "file_name": names})
+    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        odd = (name for name, size in _sizes(folder) if not size or re.search(SKIPPED_NAMES, name))
+        return (pa.record_batch({"file_name": names}) for names in batched(odd, FILES_PER_BATCH))
 
-    ship_package(looks.sparkSession)
-    return looks.mapInArrow(pages, "folder string, file_name string")
+    ship_package(spark)
+    return spark.range(1, numPartitions=1).mapInArrow(look, "file_name string")
 
 
 def _read_one(store: FileSystem, folder: str, name: str) -> dict:
     info = store.get_file_info(f"{folder}/{name}")
     if not info.is_file:
-        return {"file_name": name, "content": b""}
+        return {"file_name": name, "body": b""}
     with store.open_input_stream(info.path, compression=None) as stream:
-        return {"file_name": name, "modified_at": info.mtime, "content": stream.read()}
+        return {"file_name": name, "modified_at": info.mtime, "body": stream.read()}
 
 
-def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        stores = {folder: open_store(folder) for folder in batch["folder"].unique().to_pylist()}
-        for rows in batched(batch.to_pylist(), FILES_PER_BATCH):
-            files = [_read_one(*stores[row["folder"]], row["file_name"]) for row in rows]
-            yield pa.RecordBatch.from_pylist(files, _CONTENTS)
+def read_files(names: DataFrame, folder: str) -> DataFrame:
+    """``file_name, modified_at, body`` of some files in a folder. One that has gone is empty."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = open_store(folder)
+        files = (_read_one(*place, n) for batch in batches for n in batch["file_name"].to_pylist())
+        for some in batched(files, FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), _CONTENTS)
 
-def read_files(listing: DataFrame) -> DataFrame:
-    """``file_name, modified_at, content`` for a stored listing. A file that has gone is empty."""
-    files, cores = listing.count(), listing.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(files / FILES_PER_TASK), min(cores, files // FILES_PER_BATCH), 1)
-    ship_package(listing.sparkSession)
-    return listing.repartition(tasks, "file_name").mapInArrow(
-        _read_batches, "file_name string, modified_at timestamp, content binary"
-    )
+    ship_package(names.sparkSession)
+    dealt = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "file_name")
+    files = dealt.mapInArrow(read, "file_name string, modified_at timestamp, body binary")
+    return files.withColumn("body", files.body.cast("string"))
 
 
 def copy_data_files(spark: SparkSession, sources: Mapping[str, Sequence[str]]) -> None:

@@ -5,18 +5,38 @@ a Parquet table, which is how an archive too large to list is kept. A path that
 ``.parquet`` is taken to be packed. Bodies stay text here, so that screening can quarantine a
 broken file as it came; it is screening that parses them with the declared document schema.
 
-Every file directly in a folder gives a row, whatever its name or size.
+Every file directly in a folder gives a row. Spark's file source reads them, on any Hadoop file
+system. It passes over empty files and some names, and only those take a side path.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from typing import NamedTuple
 
-from creaseline.errors import ConfigurationError, NoMatchFilesError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from creaseline.errors import NoMatchFilesError
 from creaseline.runtime import direct_files
 from creaseline.runtime.filesystem import Folder
 from creaseline.runtime.scratch import materialize
 from creaseline.runtime.sizing import spread
 from creaseline.sources import schemas
 
+logger = logging.getLogger(__name__)
+
+# Spark unpacks up to 4,096 rows of a row group at once, which is a lot of whole documents.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
+
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Landing(NamedTuple):
+    """The stream of arriving files, and the folder in which to look for those that it skips."""
+
+    files: DataFrame
+    side_folder: str | None = None
+
 
 def _is_packed(folder: Folder) -> bool:
     return folder.path.endswith(".parquet")
@@ -26,27 +46,41 @@ def _existing(spark: SparkSession, path: str) -> Folder:
     folder = Folder(spark, path)
     if not folder.exists():
         raise NoMatchFilesError(f"{path} does not exist.")
-    if not _is_packed(folder) and not direct_files.is_reachable(folder.address()):
-        raise ConfigurationError(f"{path} is no folder that pyarrow can open, and is not packed.")
     return folder
 
 
-def with_bodies(listing: DataFrame) -> DataFrame:
-    """Read the files of a stored listing of ``folder, file_name`` on the executors."""
-    files = direct_files.read_files(listing)
-    return files.selectExpr("file_name", "modified_at", "CAST(content AS string) AS body")
+def _load(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
+    if _is_packed(folder):
+        return reader.schema(schemas.MATCH_FILES).parquet(folder.path)
+    # Without the recursive lookup, a subfolder such as year=2020 would be taken for a partition.
+    files = reader.load(folder.path, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    steps, home = (F.split(at, "/+") for at in ("_metadata.file_path", F.lit(folder.address("x"))))
+    is_ordinary = ~F.element_at(steps, -1).rlike(direct_files.SKIPPED_NAMES)
+    return files.where((F.size(steps) == F.size(home)) & is_ordinary).select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
+def _side_folder(folder: Folder) -> str | None:
+    if _is_packed(folder):
+        return None
+    if not direct_files.is_reachable(folder.address()):
+        logger.warning("Hidden and empty files, and names with ':', are missed in %s", folder.path)
+        return None
+    return folder.address()
 
 
 def _open(spark: SparkSession, path: str, allow_empty: bool) -> DataFrame:
     folder = _existing(spark, path)
-    if _is_packed(folder):
-        rows = spark.read.schema(schemas.MATCH_FILES).parquet(folder.path)
-    else:
-        one_look = spark.range(1, numPartitions=1)
-        rows = materialize(direct_files.list_files(one_look, folder.address()), "listing")
-    if not allow_empty and rows.where("endswith(file_name, '.json')").isEmpty():
+    files = _load(spark.read, folder)
+    if side := _side_folder(folder):
+        skipped = materialize(direct_files.skipped_files(spark, side), "skipped")
+        files = files if skipped.isEmpty() else files.union(direct_files.read_files(skipped, side))
+    if not allow_empty and files.where("endswith(file_name, '.json')").isEmpty():
         raise NoMatchFilesError(f"{path} holds no .json match file.")
-    return spread(rows, "file_name") if _is_packed(folder) else with_bodies(rows)
+    return spread(files, "file_name") if _is_packed(folder) else files
 
 
 def scan_match_files(spark: SparkSession, path: str) -> DataFrame:
@@ -59,21 +93,28 @@ def open_match_files(spark: SparkSession, path: str) -> DataFrame:
     return _open(spark, path, allow_empty=False)
 
 
+def pack_match_files(files: DataFrame, path: str) -> None:
+    """Write files in their packed form, to a path that must be new and end in ``.parquet``."""
+    files.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+
+
 def follow_match_files(
     spark: SparkSession, path: str, files_per_batch: int | None = None
-) -> DataFrame:
+) -> Landing:
     """Follow a landing place, as the input of ``streaming.match_files.start``.
 
-    Packed parts are streamed once each, at most ``files_per_batch`` at a time. For loose files,
-    every batch is the folder's listing, and the job reads those that it has not seen; move a file
-    in only once it is complete.
+    Files, or packed parts, are streamed once each and at most ``files_per_batch`` at a time. Move
+    one in only once it is complete.
     """
     folder = _existing(spark, path)
-    if not _is_packed(folder):
-        looks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        return direct_files.list_files(looks.select("value"), folder.address())
     # By default a file stream drops files that are a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(schemas.MATCH_FILES).parquet(path)
+    files, side = _load(reader, folder), _side_folder(folder)
+    if not side:
+        return Landing(files)
+    # A skipped file starts no batch, so a second source that gives no rows starts one each trigger.
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    nothing = ticks.where("value < 0").select()
+    return Landing(files.unionByName(nothing, allowMissingColumns=True), side)

@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from creaseline.operators import flatten
 from creaseline.operators.batting import batter_scores
 from creaseline.plans.intake import QUARANTINE, Intake, screen_for_intake
+from creaseline.runtime import direct_files
 from creaseline.runtime.parallel import ActionPool
 from creaseline.runtime.sizing import spread
 from creaseline.sinks.upserts import Upsert
 from creaseline.sinks.warehouse import Release, Warehouse
-from creaseline.sources.match_files import with_bodies
+from creaseline.sources.match_files import Landing
 from creaseline.sources.policies import Policies
 from creaseline.streaming.upkeep import fold_into, keep_current
 
@@ -23,7 +24,7 @@ DELIVERIES = "deliveries"
 SEASON_TOTALS = "season_totals"
 # Each batch is staged here in place of the last, so that an endless stream piles up no scratch.
 LATEST_FILES = "latest_files"
-# The loose files that have been taken. It changes in the same release as the tables they feed.
+# The files taken by the side path. Spark's checkpoint remembers all the others.
 SEEN_FILES = "seen_files"
 
 _SCORED = ("runs", "balls", "sixes")
@@ -44,17 +45,20 @@ def _added_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("season", "player_id").agg(*sums)
 
 
-def _new_files(batch: DataFrame, release: Release) -> DataFrame | None:
-    """The files of a packed batch, or those of a listing that are new; None if there are none."""
-    if "body" in batch.columns:
+def _new_files(batch: DataFrame, side_folder: str | None, release: Release) -> DataFrame | None:
+    """A batch's files, and any new ones that Spark skips; None if there are none."""
+    if not side_folder:
         return spread(batch, "file_name")
-    if SEEN_FILES in release.published:
-        batch = batch.join(release.published[SEEN_FILES], "file_name", "left_anti")
-    return None if batch.isEmpty() else with_bodies(release.append(SEEN_FILES, batch))
+    skipped = direct_files.skipped_files(batch.sparkSession, side_folder)
+    if SEEN_FILES in release:
+        skipped = skipped.join(release[SEEN_FILES], "file_name", "left_anti")
+    if skipped.isEmpty():
+        return None if batch.isEmpty() else batch
+    return batch.union(direct_files.read_files(release.append(SEEN_FILES, skipped), side_folder))
 
 
 def start(
-    files: DataFrame,
+    landing: Landing,
     policies: Policies,
     warehouse: Warehouse,
     *,
@@ -64,7 +68,7 @@ def start(
     """Start or resume the ingest. A rejected file is quarantined and doesn't stop the stream."""
 
     def update(batch: DataFrame, release: Release) -> None:
-        arrivals = _new_files(batch, release)
+        arrivals = _new_files(batch, landing.side_folder, release)
         if arrivals is None:
             return
         intake = Intake(release.write(LATEST_FILES, screen_for_intake(arrivals, policies)))
@@ -76,4 +80,4 @@ def start(
             fold_into(batters, SEASON_TOTALS, totals, _added_up)
             quarantined.result()
 
-    return keep_current(files, warehouse, update, interval)
+    return keep_current(landing.files, warehouse, update, interval)

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.runtime.scratch import scratch_folder
-
-# Spark unpacks up to 4,096 rows of a row group at once, which is a lot of whole documents.
-ROW_GROUP_BYTES = 4 * 1024 * 1024
+from creaseline.sources.match_files import ROW_GROUP_BYTES
 
 
 def replay(
