@@ -79,18 +79,18 @@ class OwnEntries:
     Nothing else is ever removed: not the folder, and nothing that an earlier process left in it.
     """
 
-    _by_place: ClassVar[dict[tuple[str, str], set[str]]] = {}
+    _by_place: ClassVar[dict[tuple[str, str], dict[str, bool]]] = {}
 
     def __init__(self, folder: Folder, purpose: str):
         self._folder = folder
-        self._names = self._by_place.setdefault((folder.address(), purpose), set())
+        self._is_shared = self._by_place.setdefault((folder.address(), purpose), {})
 
-    def add(self, *names: str) -> None:
-        """Note entries that this process makes."""
-        self._names.update(names)
+    def add(self, *names: str, shared: bool = False) -> None:
+        """Note entries that this process makes. Others may write into a ``shared`` folder too."""
+        self._is_shared.update(dict.fromkeys(names, shared))
 
     def retire(self, keep: Collection[str]) -> None:
-        """Remove the noted entries, except those to ``keep``."""
-        for name in sorted(self._names.difference(keep)):
-            self._folder._fs.delete(self._folder._child(name), True)
-            self._names.discard(name)
+        """Remove the noted entries, except those to ``keep`` and shared ones that aren't empty."""
+        for name in sorted(self._is_shared.keys() - keep, reverse=True):
+            if not (self._is_shared.pop(name) and self._folder.find(f"{name}/*")):
+                self._folder._fs.delete(self._folder._child(name), True)

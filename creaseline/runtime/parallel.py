@@ -34,3 +34,8 @@ def for_each(
     with ActionPool(spark) as pool:
         running = {item: pool.submit(action, item) for item in items}
         return {item: future.result() for item, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run different actions at once, and return their results in order."""
+    return list(for_each(spark, lambda action: action(), actions).values())

@@ -1,11 +1,20 @@
-"""Count the rows of many written tables at once."""
+"""Count rows while they are written, and those of many written tables at once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that gives their number once they have been written.
+
+    Call this after any shuffle. Only in the writing stage does a task that runs twice count once.
+    """
+    seen = Observation()
+    return rows.observe(seen, F.expr("count(*) AS rows")), lambda: seen.get["rows"]
+
+
 def count_rows(
     reader: DataFrameReader, folders: Mapping[str, Sequence[str]], depth: int
 ) -> dict[str, int]:

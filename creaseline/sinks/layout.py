@@ -10,34 +10,49 @@ from pyspark.sql.types import StructType
 
 from creaseline.runtime.sizing import planned_bytes
 
-# On disk: the most that a bucket starts out with, and the least that is worth a bucket.
+# On disk: the size that a bucket should stay below, and the least that is worth a bucket.
 BUCKET_BYTES = 32 * 1024 * 1024
 SMALLEST_BUCKET_BYTES = 256 * 1024
-# A table is bucketed anew once its buckets have grown to this many times BUCKET_BYTES.
-OUTGROWN = 4
+# A release file names every bucket, so beyond this number the buckets grow instead.
+MOST_BUCKETS = 4096
+# Seasons share buckets only if they start this many years apart.
+YEARS = 32
 
 
 def buckets_for(stored: DataFrame) -> int:
     """A good number of buckets for stored rows. Their size grows with the root, up to a bound."""
     size = planned_bytes(stored)
-    return max(math.isqrt(size // SMALLEST_BUCKET_BYTES), math.ceil(size / BUCKET_BYTES), 1)
+    wanted = max(math.isqrt(size // SMALLEST_BUCKET_BYTES), math.ceil(size / BUCKET_BYTES), 1)
+    return min(wanted, MOST_BUCKETS)
 
 
 @dataclass(frozen=True)
 class Bucketing:
-    """Splits a table by a text id, so that a merge rewrites only the parts that it touches."""
+    """Splits a table by a text id, so that a merge rewrites only the parts that it touches.
+
+    With ``by_season``, the year of the ``season`` column comes first and the id only divides that.
+    """
 
     key: str
     count: int
+    by_season: bool = False
 
     def bucket(self) -> Column:
         """A row's bucket. Ids issued one after another, as in one day's matches, share one."""
-        stem = f"left({self.key}, len({self.key}) - 2)"
-        return F.expr(f"int(pmod(xxhash64({stem}), {self.count}))")
+        stem = F.expr(f"xxhash64(left({self.key}, len({self.key}) - 2))")
+        if not self.by_season:
+            return F.pmod(stem, self.count).cast("int")
+        year = F.expr(f"pmod(coalesce(try_cast(left(season, 4) AS int), 0), {YEARS})")
+        return (F.pmod(stem, math.ceil(self.count / YEARS)) * YEARS + year).cast("int")
 
     def touched_by(self, rows: DataFrame) -> set[int]:
-        """The buckets that these rows fall into: at most ``count`` numbers."""
-        return set(rows.agg(F.collect_set(self.bucket())).first()[0])
+        """The buckets that these rows fall into."""
+        return set(rows.agg(F.collect_set(self.bucket())).first()[0]) if self.count > 1 else {0}
+
+
+def bucketing_for(stored: DataFrame, key: str) -> Bucketing:
+    """Buckets by ``key`` that suit the size of stored rows."""
+    return Bucketing(key, buckets_for(stored))
 
 
 def copy_folder(copy: str) -> str:
@@ -52,14 +67,15 @@ def part_folder(part: int, copy: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's schema and bucketing, and for each of its parts the write that holds it."""
+    """A table's schema and bucketing, the write that holds each part, and its number of rows."""
 
     schema: StructType
     bucketing: Bucketing | None
     copies: dict[int, str]
+    rows: int
 
     def only(self, parts: Collection[int]) -> "Layout":
-        """The layout of some of the parts."""
+        """The layout for reading some of the parts."""
         return replace(self, copies={p: copy for p, copy in self.copies.items() if p in parts})
 
     def folders(self, table_folder: str) -> list[str]:
@@ -79,10 +95,12 @@ class Layout:
             "schema": self.schema.jsonValue(),
             "bucketing": self.bucketing and asdict(self.bucketing),
             "copies": sorted(self.copies.items()),
+            "rows": self.rows,
         }
 
     @classmethod
     def from_json(cls, saved: dict) -> "Layout":
         """The inverse of ``to_json``."""
         bucketing = saved["bucketing"] and Bucketing(**saved["bucketing"])
-        return cls(StructType.fromJson(saved["schema"]), bucketing, dict(saved["copies"]))
+        schema = StructType.fromJson(saved["schema"])
+        return cls(schema, bucketing, dict(saved["copies"]), saved["rows"])

@@ -4,74 +4,57 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from creaseline.runtime.sizing import broadcast_if_few, planned_bytes
-from creaseline.sinks import layout
+from creaseline.runtime.sizing import broadcast_if_few
 from creaseline.sinks.layout import Bucketing
-from creaseline.sinks.warehouse import Release
+from creaseline.sinks.warehouse import Release, Tables
 
 
 class Upsert:
     """A set of changed ids, such as the matches of one batch, within one release.
 
-    ``ids`` has one column, which the tables have too. A table that isn't published yet starts out
-    in ``buckets`` buckets, or as one part. Whenever its parts have outgrown their bound, it is
-    written anew with more buckets; so the cost of changing an id doesn't grow with the table.
+    The tables have the columns of ``ids`` too. A table that isn't published yet starts out in
+    ``buckets`` buckets, or in one.
     """
 
     def __init__(self, release: Release, ids: DataFrame, buckets: int | None = None):
-        self.release = release
-        self.buckets = buckets
-        self._ids = broadcast_if_few(ids.distinct())
-        (self._key,) = ids.columns
+        self.release, self.ids, self.buckets = release, ids, buckets
+        self._lookup = broadcast_if_few(ids.distinct())
         self._touched = cache(lambda bucketing: bucketing.touched_by(ids))
 
-    def among(self, rows: DataFrame, column: str | None = None) -> DataFrame:
-        """Those of the rows that have one of the ids, by default in the column of that name."""
-        column = column or self._key
-        return rows.join(self._ids.toDF(column), column, "left_semi").select(*rows.columns)
+    def among(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that have one of the ids."""
+        return rows.join(self._lookup, self.ids.columns, "left_semi").select(*rows.columns)
 
-    def apart_from(self, rows: DataFrame, column: str | None = None) -> DataFrame:
+    def apart_from(self, rows: DataFrame) -> DataFrame:
         """The rows that ``among`` leaves out."""
-        column = column or self._key
-        return rows.join(self._ids.toDF(column), column, "left_anti").select(*rows.columns)
+        return rows.join(self._lookup, self.ids.columns, "left_anti").select(*rows.columns)
 
     def old_rows(self, name: str, initial: DataFrame | None = None) -> DataFrame:
         """A table's rows for the ids before this release; ``initial`` if it had no such table."""
         published = self.release.published
-        return self.among(self._nearby(name)) if name in published or initial is None else initial
+        if name in published or initial is None:
+            return self.among(self._nearby(published, name))
+        return initial
+
+    def new_rows(self, name: str) -> DataFrame:
+        """A table's rows for the ids as the release has them so far."""
+        return self.among(self._nearby(self.release, name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of the old ones, and return them as read back.
 
         An id without new rows is deleted. The table keeps its own columns.
         """
-
-        def merged(old: DataFrame) -> DataFrame:
-            return self.apart_from(old).union(rows.selectExpr(*old.columns))
-
         release, published = self.release, self.release.published
         if name not in published:
-            written = release.write(name, rows, self.buckets and Bucketing(self._key, self.buckets))
-        elif finer := self._finer_bucketing(name):
-            written = release.write(name, merged(published[name]), finer)
-        elif bucketing := published.bucketing(name):
-            written = release.rewrite(name, merged(self._nearby(name)), self._touched(bucketing))
-        else:
-            written = release.write(name, merged(published[name]))
-        return self.among(written)
-
-    def _nearby(self, name: str) -> DataFrame:
-        published = self.release.published
+            bucketing = Bucketing(self.ids.columns[0], self.buckets or 1)
+            return self.among(release.write(name, rows, bucketing))
+        old = self._nearby(published, name)
+        merged = self.apart_from(old).union(rows.selectExpr(*old.columns))
         if bucketing := published.bucketing(name):
-            return published.buckets_of(name, self._touched(bucketing))
-        return published[name]
+            return self.among(release.rewrite(name, merged, self._touched(bucketing)))
+        return self.among(release.write(name, merged))
 
-    def _finer_bucketing(self, name: str) -> Bucketing | None:
-        """More buckets for a table whose parts have grown to several times their intended size."""
-        published = self.release.published
-        bucketing = published.bucketing(name)
-        touched, parts = (len(self._touched(bucketing)), bucketing.count) if bucketing else (1, 1)
-        if planned_bytes(self._nearby(name)) <= touched * layout.OUTGROWN * layout.BUCKET_BYTES:
-            return None
-        needed = layout.buckets_for(published[name])
-        return Bucketing(self._key, needed) if needed >= 2 * parts else None
+    def _nearby(self, tables: Tables, name: str) -> DataFrame:
+        bucketing = tables.bucketing(name)
+        return tables.buckets_of(name, self._touched(bucketing)) if bucketing else tables[name]

@@ -1,12 +1,12 @@
 """Named Parquet tables that are published together.
 
-A release has Spark write into folders whose names are never used again, and then adds a small
-numbered file to ``_releases`` that names the current folders. Until that file appears, readers see
-the release before. So a job that stops anywhere needs no clean-up, tables never mix two builds, and
-no reader ever meets rows that were not published.
+Spark writes into folders whose names are never used again, and then a small numbered file in
+``_releases`` points at them. Until that file appears, readers see the release before. So a job that
+stops anywhere needs no clean-up, and no reader ever meets rows that were not published. Each full
+build has a folder of its own above its tables, so no table's path holds rows of two builds.
 
-After each release, the folders that no recent release names are removed if this process wrote
-them. What an earlier process wrote is never removed; ``leftovers`` lists it for its owner.
+A process removes the superseded folders that it wrote itself, one release later. What an earlier
+process wrote is never removed; ``leftovers`` lists it for its owner.
 
 A warehouse has one writer at a time.
 """
@@ -22,49 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.errors import ConfigurationError
 from creaseline.runtime.filesystem import Folder, OwnEntries
 from creaseline.runtime.parallel import for_each
-from creaseline.runtime.sizing import planned_bytes
-from creaseline.sinks.counting import count_rows
-from creaseline.sinks.layout import Bucketing, Layout, copy_folder, part_folder
-
-DEFAULT_HISTORY = 2
-# Appended parts are folded this many at a time, unless together they are large enough already.
-FOLDED_PARTS = 8
-FOLDED_BYTES = 8 * 1024**3
+from creaseline.sinks.counting import count_rows, counted
+from creaseline.sinks.layout import Bucketing, Layout, buckets_for, copy_folder, part_folder
 
 
 def _release_file(number: int) -> str:
     return f"_releases/{number:010d}.json"
 
 
-class Warehouse(Mapping[str, DataFrame]):
-    """The tables under ``root`` by name, as of the latest release that this object has seen.
-
-    A writer keeps the files of ``history`` earlier releases for readers that are still at work. A
-    reader that falls further behind fails, and has to open the warehouse again.
-    """
+class Tables(Mapping[str, DataFrame]):
+    """The tables of one build by name, read from the folders that their layouts name."""
 
-    def __init__(self, spark: SparkSession, root: str, history: int = DEFAULT_HISTORY):
-        self.spark = spark
-        self.folder = Folder(spark, root)
-        self.root = self.folder.path
-        self.own = OwnEntries(self.folder, "warehouse")
-        self.layouts: dict[str, Layout] = {}
-        self._history = history
-        self._number = 0
-        self._last_batch = -1
-        self._views: set[str] = set()
-        self.refresh()
-
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """Open a warehouse that must already hold tables."""
-        warehouse = cls(spark, root)
-        if not warehouse:
-            raise ConfigurationError(f"No tables have been published in {root}.")
-        return warehouse
+    def __init__(self, spark: SparkSession, folder: Folder, build: str, layouts: Mapping):
+        self.spark, self.folder, self.build = spark, folder, build
+        self.layouts: Mapping[str, Layout] = layouts
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.layouts[name].read(self.spark, f"{self.root}/{name}")
+        return self._read(name, self.layouts[name])
 
     def __contains__(self, name: object) -> bool:
         return name in self.layouts
@@ -79,37 +53,74 @@ class Warehouse(Mapping[str, DataFrame]):
         """How the table is split, or None if it has no buckets or doesn't exist yet."""
         return self.layouts[name].bucketing if name in self else None
 
+    def bucketed_like(self, name: str, key: str, by_season: bool = False) -> Bucketing:
+        """Buckets by ``key`` for a table of about the size of this one."""
+        own = self.bucketing(name)
+        return Bucketing(key, max(own.count if own else 1, buckets_for(self[name])), by_season)
+
     def buckets_of(self, name: str, buckets: Collection[int]) -> DataFrame:
         """Read only some of a table's buckets."""
-        return self.layouts[name].only(buckets).read(self.spark, f"{self.root}/{name}")
+        return self._read(name, self.layouts[name].only(buckets))
+
+    def _read(self, name: str, layout: Layout) -> DataFrame:
+        return layout.read(self.spark, f"{self.folder.path}/{self.build}/{name}")
+
+
+class Warehouse(Tables):
+    """The tables under ``root``, as of the latest release that this object has seen.
+
+    A reader that falls more than one release behind a writer has to open the warehouse again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, Folder(spark, root), build="", layouts={})
+        self.root = self.folder.path
+        self.own = OwnEntries(self.folder, "warehouse")
+        self.seal: str | None = None
+        self._number = 0
+        self._last_batch = -1
+        self._views: set[str] = set()
+        self.refresh()
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Open a warehouse that must already hold tables."""
+        warehouse = cls(spark, root)
+        if not warehouse:
+            raise ConfigurationError(f"No tables have been published in {root}.")
+        return warehouse
 
     def folders(self, name: str) -> list[str]:
         """The full addresses of the folders that hold a table's Parquet files."""
-        return self.layouts[name].folders(self.folder.address(name))
+        return self.layouts[name].folders(self.folder.address(f"{self.build}/{name}"))
+
+    def recorded_counts(self) -> dict[str, int]:
+        """The number of rows in each table, as counted while it was written."""
+        return {name: self.layouts[name].rows for name in self}
 
     def row_counts(self) -> dict[str, int]:
-        """The number of rows in each published table."""
+        """The number of rows that can be read back from each table."""
         folders = {name: self.folders(name) for name in self}
         return count_rows(self.spark.read.format("parquet"), folders, depth=3)
 
+    def damaged(self) -> dict[str, tuple[int, int]]:
+        """The recorded and the present count of each table that has lost or gained rows."""
+        recorded, found = self.recorded_counts(), self.row_counts()
+        return {n: (recorded[n], found[n]) for n in self if recorded[n] != found[n]}
+
     def register(self, opened: Mapping[str, DataFrame] | None = None) -> None:
         """Make the tables queryable by name in ``spark.sql``, now and after each release.
 
         Tables that the caller has ``opened`` already are not listed again.
         """
-        for name in self._views - self.keys():
-            self.spark.catalog.dropTempView(name)
-        self._views = set(self)
-        tables = ChainMap(opened or {}, self)
-        for_each(self.spark, lambda name: tables[name].createOrReplaceTempView(name), self)
+        self._name(self.keys(), ChainMap(opened or {}, self))
 
     def refresh(self) -> None:
         """Catch up with the releases made since this object was opened."""
         latest = max(self.folder.find("_releases/*.json"), default=_release_file(0))
         number = int(latest.removeprefix("_releases/").removesuffix(".json"))
         if number > self._number:
-            self._last_batch, self.layouts = self._read_release(number)
-            self._number = number
+            self._adopt(number, self.folder.read_json(latest))
 
     def has_applied(self, batch: int) -> bool:
         """Whether a stream's batch is already in the tables."""
@@ -117,133 +128,149 @@ class Warehouse(Mapping[str, DataFrame]):
         return batch <= self._last_batch
 
     def leftovers(self) -> list[str]:
-        """The folders and release files that no recent release needs. Ask while no job writes."""
-        patterns = ("_releases/*.json", f"*/{copy_folder('*')}", f"*/{copy_folder('*')}/*=*")
+        """The folders and release files that the tables don't need. Ask while no job writes."""
+        copies = f"{self.build}/*/{copy_folder('*')}"
+        patterns = ("_releases/*.json", "build-*", copies, f"{copies}/*=*")
         unused = {name for pattern in patterns for name in self.folder.find(pattern)}
-        unused -= self._in_use(self._history)
+        unused -= self._entries()
         return sorted(f"{self.root}/{n}" for n in unused if n.rpartition("/")[0] not in unused)
 
+    def compact(self) -> None:
+        """Read every table and write it again: appended parts as one, buckets as many as fit."""
+
+        def rewrite(name: str) -> None:
+            if old := self.bucketing(name):
+                release.write(name, self[name], self.bucketed_like(name, old.key, old.by_season))
+            else:
+                release.write(name, self[name].hint("rebalance"))
+
+        self.refresh()
+        with self.release(keep_others=False, seal=self.seal) as release:
+            for_each(self.spark, rewrite, self)
+
     @contextmanager
-    def release(self, keep_others: bool = True, batch: int | None = None) -> Iterator["Release"]:
+    def release(
+        self, keep_others: bool = True, batch: int | None = None, seal: str | None = None
+    ) -> Iterator["Release"]:
         """Publish the tables written in the block all at once, or none if it raises.
 
-        Without ``keep_others`` they become the only tables, and no history is kept. A stream
-        passes its ``batch`` number, which is saved together with the tables.
+        Without ``keep_others`` they are a new build, and the only tables. A stream passes its
+        ``batch`` number, which is saved with them. A job can vouch for the tables with a ``seal``,
+        which the next release breaks.
         """
         self.refresh()
-        release = Release(self)
+        if keep_others and self.build:
+            release = Release(self, self.build, self.layouts)
+        else:
+            release = Release(self, f"build-{uuid.uuid4().hex}", {})
         yield release
-        if keep_others and not release.layouts:
+        if keep_others and not release.written:
             return
-        layouts = (self.layouts if keep_others else {}) | release.layouts
-        last_batch = self._last_batch if batch is None else batch
-        tables = {name: layout.to_json() for name, layout in layouts.items()}
-        record = _release_file(self._number + 1)
-        self.folder.add_json(record, {"last_batch": last_batch, "tables": tables})
-        self.own.add(record)
-        self._number, self.layouts, self._last_batch = self._number + 1, layouts, last_batch
+        still_read = self._entries() if keep_others else set()
+        saved = {
+            "build": release.build,
+            "last_batch": self._last_batch if batch is None else batch,
+            "seal": seal,
+            "tables": {name: layout.to_json() for name, layout in release.layouts.items()},
+        }
+        self.folder.add_json(_release_file(self._number + 1), saved)
+        self._adopt(self._number + 1, saved)
+        self.own.add(_release_file(self._number))
         if self._views:
-            self.register()
-        self.own.retire(self._in_use(self._history if keep_others else 0))
-
-    def _read_release(self, number: int) -> tuple[int, dict[str, Layout]]:
-        saved = self.folder.read_json(_release_file(number))
-        return saved["last_batch"], {n: Layout.from_json(t) for n, t in saved["tables"].items()}
-
-    def _in_use(self, history: int) -> set[str]:
-        """The entries that the current release and some before it consist of."""
-        names = set()
-        for number in range(max(self._number - history, 1), self._number + 1):
-            if self.folder.exists(_release_file(number)):
-                names.add(_release_file(number))
-                for table, layout in self._read_release(number)[1].items():
-                    names.update(layout.folders(table))
-                    names.update(f"{table}/{copy_folder(copy)}" for copy in layout.copies.values())
+            self._name(release.written, self)
+        self.own.retire(keep=still_read | self._entries())
+
+    def _adopt(self, number: int, saved: dict) -> None:
+        if "build" not in saved:
+            raise ConfigurationError(f"{self.root} has an older layout. Rebuild in a new folder.")
+        self._number, self._last_batch = number, saved["last_batch"]
+        self.build, self.seal = saved["build"], saved["seal"]
+        self.layouts = {name: Layout.from_json(table) for name, table in saved["tables"].items()}
+
+    def _name(self, names: Collection[str], tables: Mapping[str, DataFrame]) -> None:
+        for name in self._views - self.keys():
+            self.spark.catalog.dropTempView(name)
+        self._views = set(self)
+        for_each(self.spark, lambda name: tables[name].createOrReplaceTempView(name), names)
+
+    def _entries(self) -> set[str]:
+        """What the current release consists of."""
+        names = {_release_file(self._number), self.build}
+        for table, layout in self.layouts.items():
+            home = f"{self.build}/{table}"
+            parts = layout.folders(home)
+            names.update([home], parts, (part.rpartition("/")[0] for part in parts))
         return names
 
 
-class Release(Mapping[str, DataFrame]):
+class Release(Tables):
     """The tables as a warehouse's next release will have them. Each may be written once.
 
     Every method returns the rows that it wrote, read back from their new files. Until the release
     is complete, ``published`` goes on showing the tables as they were.
     """
 
-    def __init__(self, published: Warehouse):
+    def __init__(self, published: Warehouse, build: str, inherited: Mapping[str, Layout]):
         self.published = published
-        self.layouts: dict[str, Layout] = {}
-        self._tables = ChainMap(self.layouts, published.layouts)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self._tables[name])
-
-    def __contains__(self, name: object) -> bool:
-        return name in self._tables
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._tables))
-
-    def __len__(self) -> int:
-        return len(self._tables)
+        self.written: dict[str, Layout] = {}
+        layouts = ChainMap(self.written, inherited)
+        super().__init__(published.spark, published.folder, build, layouts)
+        if build != published.build:
+            published.own.add(build, shared=True)
 
     def write(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> DataFrame:
         """Create a table, or replace the whole of it."""
-        return self._record(name, self._store(name, rows, bucketing), kept={})
+        return self._record(name, self._store(name, rows, bucketing))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without buckets as a new part, creating the table if need be."""
-        if self.published.bucketing(name):
+        if self.bucketing(name):
             raise ValueError(f"{name} has buckets; rewrite them instead of appending.")
-        kept = self._folded(name) if name in self.published else {}
-        return self._record(name, self._store(name, rows, part=max(kept, default=-1) + 1), kept)
+        kept = self.layouts.get(name)
+        part = max(kept.copies) + 1 if kept else 0
+        return self._record(name, self._store(name, rows, part=part), kept)
 
     def rewrite(self, name: str, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
         """Make ``rows`` the whole content of these buckets of a published table."""
-        bucketing = self.published.bucketing(name)
-        if not bucketing:
+        if not self.bucketing(name):
             raise ValueError(f"{name} is not a table with buckets.")
-        written = self._store(name, rows, bucketing)
-        if written.copies.keys() - set(buckets):
+        old = self.layouts[name]
+        written = self._store(name, rows, old.bucketing)
+        if written.copies.keys() - buckets:
             raise ValueError(f"A row of {name} falls outside the buckets being rewritten.")
-        copies = self.published.layouts[name].copies
-        return self._record(name, written, {p: copies[p] for p in copies if p not in buckets})
+        kept = old.only(old.copies.keys() - buckets)
+        kept_rows = old.rows - self.buckets_of(name, buckets).count() if kept.copies else 0
+        return self._record(name, written, replace(kept, rows=kept_rows))
 
-    def _folded(self, name: str) -> dict[int, str]:
-        """An appended table's parts, after folding the latest ones as a counter carries digits.
-
-        That leaves a logarithmic number of parts, and rewrites a row logarithmically often.
-        """
-        layout = self.published.layouts[name]
-        last, span = max(layout.copies), 1
-        while (last + 1) % (span * FOLDED_PARTS) == 0:
-            span *= FOLDED_PARTS
-        latest = layout.only(range(last + 1 - span, last + 1))
-        if len(latest.copies) == 1 or planned_bytes(self._read(name, latest)) > FOLDED_BYTES:
-            return layout.copies
-        folded = self._store(name, self._read(name, latest).hint("rebalance"), part=last)
-        return layout.only(range(last + 1 - span)).copies | folded.copies
-
-    def _read(self, name: str, layout: Layout) -> DataFrame:
-        return layout.read(self.published.spark, f"{self.published.root}/{name}")
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute an intermediate result once. It is removed when the release is published."""
+        return self._read("staged", self._store("staged", rows))
 
-    def _record(self, name: str, written: Layout, kept: dict[int, str]) -> DataFrame:
-        if name in self.layouts:
+    def _record(self, name: str, written: Layout, kept: Layout | None = None) -> DataFrame:
+        if name in self.written:
             raise ValueError(f"{name} was already written in this release.")
-        self.layouts[name] = replace(written, copies=kept | written.copies)
+        copies, rows = (kept.copies, kept.rows) if kept else ({}, 0)
+        copies, rows = copies | written.copies, rows + written.rows
+        self.written[name] = replace(written, copies=copies, rows=rows)
         return self._read(name, written)
 
     def _store(
         self, name: str, rows: DataFrame, bucketing: Bucketing | None = None, part: int = 0
     ) -> Layout:
-        """Write rows to a new folder, as one part or as their buckets."""
-        root, copy = self.published.folder, uuid.uuid4().hex
-        home = f"{name}/{copy_folder(copy)}"
+        """Have Spark write rows to a new folder, as one part or partitioned by bucket."""
+        table, copy = f"{self.build}/{name}", uuid.uuid4().hex
+        home = f"{table}/{copy_folder(copy)}"
+        if not self.folder.exists(table):
+            self.published.own.add(table, shared=True)
         self.published.own.add(home)
-        if not bucketing:
-            rows.write.parquet(f"{root.path}/{name}/{part_folder(part, copy)}")
-            return Layout(rows.schema, None, {part: copy})
+        if not bucketing or bucketing.count == 1:
+            watched, count = counted(rows)
+            watched.write.parquet(f"{self.folder.path}/{table}/{part_folder(part, copy)}")
+            return Layout(rows.schema, bucketing, {part: copy}, count())
         dealt = rows.withColumn("table_part", bucketing.bucket()).hint("rebalance", "table_part")
-        dealt.write.parquet(f"{root.path}/{home}", partitionBy="table_part")
-        filled = root.find(f"{home}/table_part=*")
+        watched, count = counted(dealt)
+        watched.write.parquet(f"{self.folder.path}/{home}", partitionBy="table_part")
+        filled = self.folder.find(f"{home}/table_part=*")
         self.published.own.add(*filled)
-        return Layout(rows.schema, bucketing, {int(n.rpartition("=")[2]): copy for n in filled})
+        copies = {int(folder.rpartition("=")[2]): copy for folder in filled}
+        return Layout(rows.schema, bucketing, copies, count())

@@ -66,19 +66,19 @@ def test_a_rewrite_refuses_rows_of_other_buckets(spark, tmp_path):
     assert values(warehouse["t"]) == ["100", "200"]
 
 
-def test_appended_parts_can_be_compacted_by_writing_the_table_over_itself(spark, tmp_path):
+def test_appended_parts_can_be_compacted(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     for hundred in (1, 2, 3):
         with warehouse.release() as release:
             release.append("t", ids(spark, hundred))
-    with warehouse.release() as release:
-        release.write("t", warehouse["t"])
+    assert warehouse.recorded_counts() == {"t": 3}
+    warehouse.compact()
     assert values(warehouse["t"]) == ["100", "200", "300"]
     assert len(warehouse.layouts["t"].copies) == 1
 
 
 def test_a_reader_keeps_its_release_and_never_sees_a_failed_one(spark, tmp_path):
-    writer = Warehouse(spark, tmp_path, history=1)
+    writer = Warehouse(spark, tmp_path)
     for hundred in (1, 2):
         reader = Warehouse(spark, tmp_path)
         with writer.release() as release:
@@ -91,7 +91,7 @@ def test_a_reader_keeps_its_release_and_never_sees_a_failed_one(spark, tmp_path)
 
     with writer.release() as release:
         release.write("a", ids(spark, 4))
-    assert values(spark.read.parquet(f"{tmp_path}/a"), "id") == ["200", "400"]
+    assert values(spark.read.parquet(f"{tmp_path}/{writer.build}/a"), "id") == ["200", "400"]
 
 
 def test_what_another_process_wrote_is_listed_and_never_removed(
@@ -99,27 +99,42 @@ def test_what_another_process_wrote_is_listed_and_never_removed(
 ):
     for name in ("old", "new"):
         monkeypatch.setattr(OwnEntries, "_by_place", {})
-        warehouse = Warehouse(spark, tmp_path / "tables", history=0)
+        warehouse = Warehouse(spark, tmp_path / "tables")
         with warehouse.release(keep_others=False) as release:
             release.write(name, ids(spark, 1))
         exports.export_tables(warehouse, f"{tmp_path}/export")
-    (old_copy,) = tmp_path.glob("tables/old/*")
-    assert warehouse.leftovers() == [f"{tmp_path}/tables/_releases/{1:010}.json", str(old_copy)]
+    (old,) = tmp_path.glob("tables/build-*/old")
+    assert warehouse.leftovers() == [f"{tmp_path}/tables/_releases/{1:010}.json", str(old.parent)]
     assert "csv/old" in caplog.text and (tmp_path / "export/csv/old").exists()
     assert exports.count_export(spark, f"{tmp_path}/export", "parquet") == {"new": 1}
 
 
-def test_a_table_that_outgrows_its_parts_gets_more_buckets(spark, tmp_path, monkeypatch):
+def test_compaction_gives_a_table_that_has_grown_more_buckets(spark, tmp_path, monkeypatch):
     warehouse, changed = Warehouse(spark, tmp_path), ids(spark, 1)
     with warehouse.release() as release:
-        release.write("t", spark.range(20_000).selectExpr("string(id) AS id"))
+        release.write("t", spark.range(20_000).selectExpr("string(id) AS id"), Bucketing("id", 1))
     monkeypatch.setattr(layout, "BUCKET_BYTES", 10_000)
+    warehouse.compact()
     for _ in range(2):
         before = warehouse.layouts["t"].copies
         with warehouse.release() as release:
             Upsert(release, changed).replace("t", changed)
     assert len(before) > 4 and len(warehouse.layouts["t"].copies.items() - before.items()) == 1
-    assert warehouse.row_counts() == {"t": 20_000}
+    assert warehouse.row_counts() == warehouse.recorded_counts() == {"t": 20_000}
+
+
+def test_counts_are_taken_while_writing_and_show_a_lost_file(spark, tmp_path):
+    with Warehouse(spark, tmp_path).release() as release:
+        release.write("t", ids(spark, 1, 2, 3), BY_ID)
+        release.write("none", ids(spark).limit(0))
+        release.write("no_buckets", ids(spark), BY_ID)
+    warehouse = Warehouse(spark, tmp_path)
+    assert warehouse.damaged() == {}
+    (bucket,) = BY_ID.touched_by(ids(spark, 1))
+    for file in tmp_path.glob(f"*/t/*/table_part={bucket}/*.parquet"):
+        file.unlink()
+    assert warehouse.recorded_counts() == {"t": 3, "none": 0, "no_buckets": 0}
+    assert warehouse.damaged() == {"t": (3, 2)}
 
 
 def test_exports_keep_every_value_in_both_formats(spark, make, tmp_path):
