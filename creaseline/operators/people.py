@@ -1,5 +1,8 @@
 """Who is who: player ids, their spellings, and the register built from them."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,15 @@ _MENTIONS = joined(
     "filter(flatten(array_compact(wickets.fielders)).name, name -> name != '')",
 )
 
+# Where those mentions end up in the match tables.
+_PERSON_COLUMNS = {
+    "appearances": "player_id",
+    "matches": "player_of_match",
+    "deliveries": "batter_id, bowler_id, non_striker_id",
+    "dismissals": "player_out_id",
+    "fielding_events": "fielder_id",
+}
+
 # Every distinct spelling of a register row.
 _SPELLINGS = "array_distinct(array_compact(array_append(aliases, display_name)))"
 
@@ -57,27 +69,41 @@ def mentions_by_match(documents: DataFrame) -> DataFrame:
     )
 
 
+def people_in(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``match_id, player_id`` for every mention of a person in the match tables."""
+    mentions = [
+        tables[name].selectExpr("match_id", f"explode(array({columns})) AS player_id")
+        for name, columns in _PERSON_COLUMNS.items()
+    ]
+    return reduce(DataFrame.union, mentions).dropna()
+
+
+def _spellings(mentions: DataFrame) -> DataFrame:
+    return mentions.groupBy("player_id", "name").agg(
+        F.sum("mentions").alias("mentions"),
+        F.min("match_id").alias("first_match"),
+        F.max("match_date").alias("last_seen"),
+    )
+
+
 def player_spellings(documents: DataFrame) -> DataFrame:
     """How often each spelling of each player is used, its first match and its latest date."""
-    return (
-        mentions_by_match(documents)
-        .groupBy("player_id", "name")
-        .agg(
-            F.sum("mentions").alias("mentions"),
-            F.min("match_id").alias("first_match"),
-            F.max("match_date").alias("last_seen"),
-        )
-    )
+    return _spellings(mentions_by_match(documents))
 
 
 def players(documents: DataFrame) -> DataFrame:
+    """The register of everyone whom the documents mention."""
+    return register_from(mentions_by_match(documents))
+
+
+def register_from(mentions: DataFrame) -> DataFrame:
     """The player register: one display name per id, with the other spellings as sorted aliases.
 
     The most mentioned spelling is displayed. Ties go to the longest, then to the one used in the
     smallest match id, then to the smallest.
     """
     return (
-        player_spellings(documents)
+        _spellings(mentions)
         .groupBy("player_id")
         .agg(
             F.expr("min_by(name, (-mentions, -length(name), first_match, name)) AS display_name"),
@@ -131,14 +157,15 @@ def register_changes(register: DataFrame, arrivals: DataFrame) -> DataFrame:
     return with_tidy_aliases(changes).select(*register.columns, "action")
 
 
-def find_players(register: DataFrame, names: DataFrame) -> DataFrame:
-    """Look up every ``name`` by display name or alias. Namesakes give ``players_found`` above 1."""
+def find_players(register: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Look up every ``name`` by display name or alias, or else every spelling that there is.
+
+    Namesakes give ``players_found`` above 1.
+    """
     spelt = register.selectExpr(f"explode({_SPELLINGS}) AS name", "player_id", "display_name")
-    sought = (
-        spelt.groupBy("name")
-        .agg(F.count("*").alias("players_found"))
-        .join(names.select("name").distinct(), "name", "left_semi")
-    )
+    sought = spelt.groupBy("name").agg(F.count("*").alias("players_found"))
+    if names is not None:
+        sought = sought.join(names.select("name").distinct(), "name", "left_semi")
     found = with_summary(spelt, sought, ["name"], size="players_found", salt_by="player_id")
     return found.selectExpr(
         "name",
