@@ -9,6 +9,9 @@ from creaseline.functions.ratios import per_hundred, rounded
 from creaseline.functions.rules import INNINGS_KEY
 from creaseline.operators.careers import with_display_name, with_squad_matches
 
+# The figures that a career has and a season lacks.
+CAREER_ONLY = ("matches", "highest_not_out", "ducks")
+
 
 def batter_scores(deliveries: DataFrame, *split_by: Column | str) -> DataFrame:
     """Each striker's runs, balls faced and boundaries in each regular innings.
@@ -93,4 +96,4 @@ def batting_career(
 def batting_by_season(batting_innings: DataFrame, players: DataFrame) -> DataFrame:
     """Every registered player's batting record for each season label."""
     seasons = batting_totals(batting_innings, "season", "season_year")
-    return with_display_name(seasons.drop("matches", "highest_not_out", "ducks"), players)
+    return with_display_name(seasons.drop(*CAREER_ONLY), players)

@@ -9,6 +9,10 @@ from creaseline.functions.ratios import per_over, rounded
 from creaseline.functions.rules import INNINGS_KEY
 from creaseline.operators.careers import with_display_name, with_squad_matches
 
+# The figures that a career has and a season lacks.
+CAREER_ONLY = ("matches", "dots", "wides", "noballs")
+CAREER_ONLY += ("three_wkt_hauls", "four_wkt_hauls", "five_wkt_hauls")
+
 # Bounds are over.ball labels, so only their whole part names an over. NaN sorts above infinity.
 _POWERPLAY_PHASE = """CASE
     WHEN (abs(powerplay_from) < double('inf') AND abs(powerplay_to) < double('inf')) IS NOT TRUE
@@ -93,9 +97,8 @@ def bowling_career(
 
 def bowling_by_season(bowling_innings: DataFrame, players: DataFrame) -> DataFrame:
     """Every registered player's bowling record for each season label."""
-    hauls = ("three_wkt_hauls", "four_wkt_hauls", "five_wkt_hauls")
     seasons = bowling_totals(bowling_innings, "season", "season_year")
-    return with_display_name(seasons.drop("matches", "dots", "wides", "noballs", *hauls), players)
+    return with_display_name(seasons.drop(*CAREER_ONLY), players)
 
 
 def powerplay_bowling(

@@ -25,17 +25,18 @@ def with_squad_matches(careers: DataFrame, appearances_career: DataFrame) -> Dat
     )
 
 
-def appearances_career(appearances: DataFrame) -> DataFrame:
+def appearances_career(appearances: DataFrame, *split_by: str) -> DataFrame:
     """The number of different matches that each player was picked for."""
-    return appearances.groupBy("player_id").agg(
+    return appearances.groupBy("player_id", *split_by).agg(
         F.count_distinct("match_id").alias("matches_played")
     )
 
 
-def _fielding_totals(fielding_events: DataFrame) -> DataFrame:
+def fielding_totals(fielding_events: DataFrame, *split_by: str) -> DataFrame:
+    """Count a fielding record per player, or per player and ``split_by``."""
     return (
         rules.regular_play(fielding_events)
-        .groupBy(F.col("fielder_id").alias("player_id"))
+        .groupBy(F.col("fielder_id").alias("player_id"), *split_by)
         .agg(
             F.count_if(rules.is_catch()).alias("catches"),
             F.count_if(rules.is_stumping()).alias("stumpings"),
@@ -47,7 +48,7 @@ def _fielding_totals(fielding_events: DataFrame) -> DataFrame:
 
 def fielding_career(fielding_events: DataFrame, players: DataFrame) -> DataFrame:
     """Catches, stumpings and run-outs. Every fielder listed for a wicket gets full credit."""
-    return with_display_name(_fielding_totals(fielding_events), players)
+    return with_display_name(fielding_totals(fielding_events), players)
 
 
 def career_headlines(deliveries: DataFrame, dismissals: DataFrame, matches: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def player_profiles(
             F.sort_array(F.collect_set("team")).alias("teams"),
         ),
         career_headlines,
-        _fielding_totals(fielding_events).select("player_id", "catches"),
+        fielding_totals(fielding_events).select("player_id", "catches"),
         matches.groupBy(F.col("player_of_match").alias("player_id")).agg(
             F.count("*").alias("awards")
         ),

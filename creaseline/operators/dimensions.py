@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def seasons(matches: DataFrame) -> DataFrame:
-    """Each season label with its year and number of matches."""
-    return matches.groupBy("season", "season_year").agg(F.count("*").alias("num_matches"))
+def seasons(matches: DataFrame, times: str = "1") -> DataFrame:
+    """Each season label with its year and number of matches. A row stands for ``times`` matches."""
+    return matches.groupBy("season", "season_year").agg(F.expr(f"sum({times}) AS num_matches"))
 
 
 def teams(matches: DataFrame, team_policy: DataFrame) -> DataFrame:

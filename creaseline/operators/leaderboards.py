@@ -1,10 +1,13 @@
 """All-time leaderboards, and the leaders of each competition's season.
 
 Every board has a total order, so ties, also at the cut, come out the same in every run. Each task
-keeps only its own best rows, and only the rows that made the board are numbered.
+keeps only its own best rows, and only the rows that made the board are numbered. A board can
+``also`` show each row's ``standing``, a struct that sorts in that order.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions import rules
@@ -22,13 +25,17 @@ _HOLDER = ("position", "player_id", "display_name")
 _OCCASION = ("season", "match_date")
 
 
-def _board(rows: DataFrame, order: list[Column | str], size: int) -> DataFrame:
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(size).withColumn("position", position)
+def _board(rows: DataFrame, order: list[str], size: int) -> DataFrame:
+    """The rows with the most of the first column. Ties go to the least of the others."""
+    merit, *ties = order
+    keys = [F.desc(merit), *ties]
+    position = F.row_number().over(Window.orderBy(*keys)).cast("bigint")
+    standing = F.struct(F.negative(merit).alias("shortfall"), *ties)
+    return rows.orderBy(*keys).limit(size).withColumns({"position": position, "standing": standing})
 
 
 def _innings_board(
-    innings: DataFrame, players: DataFrame, order: list[Column | str], size: int
+    innings: DataFrame, players: DataFrame, order: list[str], size: int
 ) -> DataFrame:
     """The best innings of registered players, with names, without shuffling all by player.
 
@@ -48,57 +55,73 @@ def _with_date(board: DataFrame, matches: DataFrame, size: int) -> DataFrame:
     return dated.orderBy("position").limit(size)
 
 
-def most_runs(batting_career: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+def most_runs(
+    batting_career: DataFrame, size: int = BOARD_SIZE, also: Sequence[str] = ()
+) -> DataFrame:
     """The leading career run scorers."""
-    return _board(batting_career, [F.desc("runs"), "player_id"], size).select(
-        *_HOLDER, "matches", "innings", "runs", "average", "strike_rate", "hundreds", "fifties"
-    )
+    record = ("matches", "innings", "runs", "average", "strike_rate", "hundreds", "fifties")
+    return _board(batting_career, ["runs", "player_id"], size).select(*_HOLDER, *record, *also)
 
 
-def most_wickets(bowling_career: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+def most_wickets(
+    bowling_career: DataFrame, size: int = BOARD_SIZE, also: Sequence[str] = ()
+) -> DataFrame:
     """The leading career wicket takers."""
     best = bowling_figures("best_wickets", "best_runs").alias("best_figures")
-    return _board(bowling_career, [F.desc("wickets"), "player_id"], size).select(
-        *_HOLDER, "matches", "innings", "wickets", "average", "economy", best
+    return _board(bowling_career, ["wickets", "player_id"], size).select(
+        *_HOLDER, "matches", "innings", "wickets", "average", "economy", best, *also
     )
 
 
 def highest_scores(
-    batting_innings: DataFrame, players: DataFrame, matches: DataFrame, size: int = BOARD_SIZE
+    batting_innings: DataFrame,
+    players: DataFrame,
+    matches: DataFrame,
+    size: int = BOARD_SIZE,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """The highest individual innings; of equal scores the faster comes first."""
-    order = [F.desc("runs"), "balls", *INNINGS_KEY, "player_id", "team"]
+    order = ["runs", "balls", *INNINGS_KEY, "player_id", "team"]
     board = _innings_board(batting_innings, players, order, size)
     score = batting_score("runs", "is_out").alias("score")
     return _with_date(board, matches, size).select(
-        *_HOLDER, score, "balls", "fours", "sixes", *_OCCASION
+        *_HOLDER, score, "balls", "fours", "sixes", *_OCCASION, *also
     )
 
 
 def best_bowling(
-    bowling_innings: DataFrame, players: DataFrame, matches: DataFrame, size: int = BOARD_SIZE
+    bowling_innings: DataFrame,
+    players: DataFrame,
+    matches: DataFrame,
+    size: int = BOARD_SIZE,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """The best figures in an innings: most wickets, then fewest runs. It takes a wicket."""
-    order = [F.desc("wickets"), "runs", *INNINGS_KEY, "player_id"]
+    order = ["wickets", "runs", *INNINGS_KEY, "player_id"]
     board = _innings_board(bowling_innings.where("wickets > 0"), players, order, size)
     return _with_date(board, matches, size).select(
         *_HOLDER,
         bowling_figures("wickets", "runs").alias("figures"),
         F.col("legal_balls").alias("balls"),
         *_OCCASION,
+        *also,
     )
 
 
 def highest_totals(
-    innings: DataFrame, matches: DataFrame, teams: DataFrame, size: int = BOARD_SIZE
+    innings: DataFrame,
+    matches: DataFrame,
+    teams: DataFrame,
+    size: int = BOARD_SIZE,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """The highest team totals, under the current names of both franchises."""
     totals = rules.regular_play(innings).join(matches.select("match_id", *_OCCASION), "match_id")
     totals = with_franchise_name(totals, teams, "batting_team", "team")
     totals = with_franchise_name(totals, teams, "bowling_team", "opponent")
-    return _board(totals, [F.desc("total_runs"), *INNINGS_KEY], size).selectExpr(
-        "position", "team", "total_runs", "wickets", "legal_balls AS balls", "opponent", *_OCCASION
-    )
+    board = _board(totals, ["total_runs", *INNINGS_KEY, "batting_team"], size)
+    score = ("total_runs", "wickets", "legal_balls AS balls")
+    return board.selectExpr("position", "team", *score, "opponent", *_OCCASION, *also)
 
 
 def season_leaders(

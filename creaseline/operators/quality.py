@@ -1,9 +1,9 @@
 """The nine checks that every build must pass before it ships."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,14 @@ logger = logging.getLogger(__name__)
 
 # The base tables that the checks read.
 CHECKED_TABLES = ("matches", "innings", "deliveries", "players", "teams")
+# The checks that count faults, and so pass only at zero.
+FAULT_CHECKS = (
+    "orphan_deliveries",
+    "unresolved_batters",
+    "unresolved_teams",
+    "innings_totals",
+    "win_margins",
+)
 
 
 class Expectation(NamedTuple):
@@ -50,21 +58,16 @@ class Thresholds:
 
     def expectations(self) -> dict[str, Expectation]:
         """The nine checks in the order in which they are reported."""
-        no_faults = Expectation("exactly", 0)
         return {
             "matches_present": Expectation("above", self.matches_floor),
             "deliveries_present": Expectation("above", self.deliveries_floor),
-            "orphan_deliveries": no_faults,
-            "unresolved_batters": no_faults,
-            "unresolved_teams": no_faults,
-            "innings_totals": no_faults,
-            "win_margins": no_faults,
+            **dict.fromkeys(FAULT_CHECKS, Expectation("exactly", 0)),
             "franchise_count": Expectation("exactly", self.franchises),
             "franchise_merged": Expectation("above", self.rebranded_floor),
         }
 
 
-def _delivery_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _delivery_counts(tables: Mapping[str, DataFrame], *by: str) -> DataFrame:
     """Four checks from one scan of the deliveries, which are summed up before each join."""
     registered = tables["players"].selectExpr("player_id AS batter_id", "true AS is_registered")
     return (
@@ -80,19 +83,21 @@ def _delivery_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         .join(tables["innings"].select(*INNINGS_KEY, "total_runs"), list(INNINGS_KEY), "left")
         .join(tables["matches"].selectExpr("match_id", "true AS has_match"), "match_id", "left")
-        .selectExpr(
-            "sum(balls) AS deliveries_present",
-            "sum(if(has_match, 0, balls)) AS orphan_deliveries",
-            "sum(unresolved) AS unresolved_batters",
-            "count_if(total_runs != runs) AS innings_totals",
+        .groupBy(*by)
+        .agg(
+            F.expr("sum(balls) AS deliveries_present"),
+            F.expr("sum(if(has_match, 0, balls)) AS orphan_deliveries"),
+            F.expr("sum(unresolved) AS unresolved_batters"),
+            F.expr("count_if(total_runs != runs) AS innings_totals"),
         )
     )
 
 
-def _match_counts(tables: Mapping[str, DataFrame], rebranded_franchise: str) -> DataFrame:
+def _match_counts(tables: Mapping[str, DataFrame], rebranded_franchise: str, *by: str) -> DataFrame:
     return (
         checks.named_sides(tables["matches"])
         .join(tables["teams"], F.expr("team = franchise_id"), "left")
+        .groupBy(*by)
         .agg(
             F.expr("count_if(side = 1) AS matches_present"),
             F.expr("count_if(side = 1 AND franchise_id IS NULL) AS unresolved_teams"),
@@ -101,16 +106,56 @@ def _match_counts(tables: Mapping[str, DataFrame], rebranded_franchise: str) ->
     )
 
 
+def _counts(tables: Mapping[str, DataFrame], thresholds: Thresholds, *by: str) -> list[DataFrame]:
+    margins = checks.win_margins(tables["matches"], tables["innings"])
+    return [
+        _delivery_counts(tables, *by),
+        _match_counts(tables, thresholds.rebranded_franchise, *by),
+        margins.groupBy(*by).agg(F.expr("count(*) AS win_margins")),
+    ]
+
+
+def added_up(counts: Sequence[DataFrame], *by: str) -> DataFrame:
+    """Sum tables that have a column for each of some checks."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name not in by)
+    return rows.groupBy(*by).agg(*sums)
+
+
+def counts_by_match(tables: Mapping[str, DataFrame], thresholds: Thresholds) -> DataFrame:
+    """For each id among the matches or deliveries, what each check on matches counts."""
+    return added_up(_counts(tables, thresholds, "match_id"), "match_id")
+
+
+def unresolved_batters(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What that check counts for each ``player_id`` that the register lacks, in each match."""
+    return (
+        tables["deliveries"]
+        .groupBy(F.expr("batter_id AS player_id"), "match_id")
+        .agg(F.count("*").alias("unresolved_batters"))
+        .join(tables["players"], "player_id", "left_anti")
+    )
+
+
+def fault_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each match's faults in two ``counts_by_match``, as 'mended', 'new' or 'remaining'."""
+    old, new = (
+        counts.unpivot("match_id", list(FAULT_CHECKS), "check_name", name).where(f"{name} > 0")
+        for name, counts in (("faults_before", before), ("faults_after", after))
+    )
+    status = "if(faults_after = 0, 'mended', if(faults_before = 0, 'new', 'remaining'))"
+    both = old.join(new, ["match_id", "check_name"], "full").fillna(0)
+    return both.withColumn("status", F.expr(status))
+
+
 def quality_report(tables: Mapping[str, DataFrame], thresholds: Thresholds) -> DataFrame:
     """One row per check with its ``observed`` count and whether it ``passed``."""
-    counts = [
-        _delivery_counts(tables),
-        _match_counts(tables, thresholds.rebranded_franchise),
-        checks.win_margins(tables["matches"], tables["innings"]).selectExpr(
-            "count(*) AS win_margins"
-        ),
-        tables["teams"].selectExpr("count(*) AS franchise_count"),
-    ]
+    return report_from(_counts(tables, thresholds), tables["teams"], thresholds)
+
+
+def report_from(totals: Sequence[DataFrame], teams: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The report from single rows with the totals of the checks that concern matches."""
+    counts = [*totals, teams.selectExpr("count(*) AS franchise_count")]
     rows = [count.unpivot([], None, "check_name", "observed") for count in counts]
     verdicts = [
         F.when(F.col("check_name") == name, expectation.is_met_by(F.col("observed")))

@@ -23,20 +23,20 @@ def with_franchise_name(rows: DataFrame, teams: DataFrame, team: str, output: st
     return names.join(rows, team)
 
 
-def _tally(lost_if: str) -> list[Column]:
+def _tally(times: str, lost_if: str) -> list[Column]:
     return [
-        F.count("*").alias("matches"),
-        F.expr("count_if(victor = team) AS won"),
-        F.expr(f"count_if({lost_if}) AS lost"),
-        F.count_if(rules.is_no_result()).alias("no_result"),
+        F.expr(f"sum({times}) AS matches"),
+        F.expr(f"sum(if(victor = team, {times}, 0)) AS won"),
+        F.expr(f"sum(if({lost_if}, {times}, 0)) AS lost"),
+        F.sum(F.when(rules.is_no_result(), F.expr(times)).otherwise(0)).alias("no_result"),
     ]
 
 
-def team_records(matches: DataFrame, teams: DataFrame) -> DataFrame:
+def team_records(matches: DataFrame, teams: DataFrame, times: str = "1") -> DataFrame:
     """All-time results of every franchise that played, across its rebrands.
 
     A tie decided by a tie-break counts as tied and also as won or lost. Only no-results are left
-    out of the win percentage.
+    out of the win percentage. Here and below, a row stands for ``times`` matches.
     """
     records = (
         sides(matches.withColumn("season_year", season_year()))
@@ -44,28 +44,28 @@ def team_records(matches: DataFrame, teams: DataFrame) -> DataFrame:
         .agg(
             F.min("season_year").alias("first_season"),
             F.max("season_year").alias("last_season"),
-            *_tally(lost_if="victor != team"),
-            F.expr("count_if(result_type = 'tie') AS tied_on_field"),
+            *_tally(times, lost_if="victor != team"),
+            F.expr(f"sum(if(result_type = 'tie', {times}, 0)) AS tied_on_field"),
         )
         .withColumn("win_pct", rounded(per_hundred("won", F.expr("matches - no_result"))))
     )
     return with_franchise_name(records, teams, "franchise_id", "franchise_name")
 
 
-def head_to_head(matches: DataFrame, teams: DataFrame) -> DataFrame:
+def head_to_head(matches: DataFrame, teams: DataFrame, times: str = "1") -> DataFrame:
     """Results for every ordered pair of franchises that met, so each rivalry has two rows."""
     pairs = (
         sides(matches)
         .groupBy(F.expr("team AS team_id"), F.expr("opponent AS opponent_id"))
-        .agg(*_tally(lost_if="victor = opponent"))
+        .agg(*_tally(times, lost_if="victor = opponent"))
     )
     named = with_franchise_name(pairs, teams, "team_id", "team")
     named = with_franchise_name(named, teams, "opponent_id", "opponent")
     return named.select("team", "opponent", *pairs.columns)
 
 
-def venue_stats(matches: DataFrame, innings: DataFrame, venues: DataFrame) -> DataFrame:
-    """Matches hosted, mean first-innings total and highest total of each ground that saw play."""
+def hosted_totals(matches: DataFrame, innings: DataFrame) -> DataFrame:
+    """``venue_id, first_total, highest_total`` of each match, with nulls if it saw no play."""
     totals = (
         rules.regular_play(innings)
         .groupBy("match_id")
@@ -74,12 +74,17 @@ def venue_stats(matches: DataFrame, innings: DataFrame, venues: DataFrame) -> Da
             F.max("total_runs").alias("highest_total"),
         )
     )
+    return matches.join(totals, "match_id", "left").select("venue_id", *totals.columns[1:])
+
+
+def ground_records(hosted: DataFrame, venues: DataFrame, times: str = "1") -> DataFrame:
+    """``venue_stats`` from ``hosted_totals``."""
+    mean = F.expr(f"try_divide(sum(first_total * {times}), sum(nvl2(first_total, {times}, 0)))")
     grounds = (
-        matches.join(totals, "match_id", "left")
-        .groupBy("venue_id")
+        hosted.groupBy("venue_id")
         .agg(
-            F.count("*").alias("matches"),
-            rounded(F.avg("first_total"), places=1).alias("avg_first_innings"),
+            F.expr(f"sum({times}) AS matches"),
+            rounded(mean, places=1).alias("avg_first_innings"),
             F.max("highest_total").alias("highest_total"),
         )
         .where("highest_total IS NOT NULL")
@@ -87,6 +92,11 @@ def venue_stats(matches: DataFrame, innings: DataFrame, venues: DataFrame) -> Da
     return venues.select("venue_id", "venue_name", "city").join(grounds, "venue_id")
 
 
+def venue_stats(matches: DataFrame, innings: DataFrame, venues: DataFrame) -> DataFrame:
+    """Matches hosted, mean first-innings total and highest total of each ground that saw play."""
+    return ground_records(hosted_totals(matches, innings), venues)
+
+
 def venue_toss_effect(matches: DataFrame) -> DataFrame:
     """How often the toss winner took a decided match at each ground, by choice and in all."""
     return (

@@ -4,8 +4,8 @@ Each merge rewrites only the buckets that its files touch and is one release, so
 stops changes nothing, and one that is repeated gives the same rows again.
 """
 
-from collections import ChainMap
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from creaseline.errors import ConfigurationError
 from creaseline.operators import flatten, people
 from creaseline.operators.batting import batter_scores
-from creaseline.operators.quality import Thresholds, Validation, quality_report
+from creaseline.operators.quality import Thresholds, Validation
+from creaseline.plans.changes import Change
 from creaseline.plans.intake import QUARANTINE, Intake
-from creaseline.plans.rebuild import QUALITY_REPORT
-from creaseline.plans.recount import recount
-from creaseline.plans.tables import MATCH_TABLES, STAT_TABLES, UPDATE_KEYS
+from creaseline.plans.recount import changing, recount
+from creaseline.plans.tables import MATCH_TABLES, MENTIONS, UPDATE_KEYS
 from creaseline.runtime.parallel import for_each
-from creaseline.sinks.layout import Bucketing, buckets_for
+from creaseline.sinks.layout import Bucketing, bucketing_for, buckets_for
 from creaseline.sinks.upserts import Upsert
 from creaseline.sinks.warehouse import Release, Warehouse
 from creaseline.sources.policies import Policies
@@ -41,8 +41,7 @@ def _update_quarantine(intake: Intake, release: Release) -> None:
         release.write(QUARANTINE, intake.rejects)
 
 
-def _replace_matches(intake: Intake, release: Release) -> tuple[Upsert, dict[str, DataFrame]]:
-    """Return the changed matches, and their new rows in each match table."""
+def _replace_matches(intake: Intake, release: Release) -> Change:
     documents = intake.documents
     ids = documents.select("match_id")
     matches = Upsert(release, ids)
@@ -55,7 +54,17 @@ def _replace_matches(intake: Intake, release: Release) -> tuple[Upsert, dict[str
     replaced = old_ids.distinct().withColumn("action", F.lit("replaced"))
     changes = ids.join(replaced, "match_id", "left").fillna("inserted", ["action"])
     release.write(MATCH_CHANGES, changes)
-    return matches, arrived
+    change = Change(matches, arrived)
+    if MENTIONS in release:
+        _replace_mentions(change, release.stage(people.mentions_by_match(documents)))
+    return change
+
+
+def _replace_mentions(change: Change, mentions: DataFrame) -> None:
+    departed = people.people_in(change.departed())
+    named = change.touching(departed.select("player_id"), mentions.select("player_id"))
+    elsewhere = change.matches.apart_from(named.old_rows(MENTIONS))
+    named.replace(MENTIONS, elsewhere.unionByName(mentions))
 
 
 def _update_register(intake: Intake, release: Release) -> None:
@@ -88,29 +97,31 @@ def publish_batting_totals(deliveries: DataFrame, warehouse: Warehouse) -> None:
         release.write(BATTING_TOTALS, _career_totals(scores), Bucketing("player_id", buckets))
 
 
-def _refresh_batting_totals(intake: Intake, release: Release) -> None:
+def refresh_batting_totals(matches: Upsert, deliveries: DataFrame) -> None:
     """Recount only the batters of the changed matches, from their scores and not from deliveries.
 
     Adding a difference would not do: a correction can take away a batter's highest score.
     """
-    ids = intake.documents.select("match_id")
-    matches = Upsert(release, ids)
-    new_scores = _innings_scores(flatten.deliveries(intake.documents))
-    new_scores = matches.replace(BATTER_SCORES, new_scores)
+    release = matches.release
+    new_scores = matches.replace(BATTER_SCORES, _innings_scores(deliveries))
     affected = matches.old_rows(BATTER_SCORES).unionByName(new_scores)
     batters = Upsert(release, affected.select("player_id"))
-    unchanged = release.published[BATTER_SCORES].join(ids, "match_id", "left_anti")
+    unchanged = matches.apart_from(release.published[BATTER_SCORES])
     totals = _career_totals(unchanged.unionByName(new_scores))
     batters.replace(BATTING_TOTALS, batters.among(totals))
 
 
+def _update_batting_totals(intake: Intake, release: Release) -> None:
+    matches = Upsert(release, intake.documents.select("match_id"))
+    refresh_batting_totals(matches, flatten.deliveries(intake.documents))
+
+
 def adopt(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Publish copies of stored match tables or a register, in buckets and ready for merges."""
 
     def copy(name: str) -> None:
         rows = people.with_tidy_aliases(tables[name]) if name == "players" else tables[name]
-        buckets = buckets_for(tables[name])
-        release.write(name, rows, Bucketing(UPDATE_KEYS[name], buckets) if buckets > 1 else None)
+        release.write(name, rows, bucketing_for(tables[name], UPDATE_KEYS[name]))
 
     with warehouse.release() as release:
         for_each(warehouse.spark, copy, tables)
@@ -121,7 +132,7 @@ def _merge_into(release: Release, intake: Intake) -> dict:
     steps = {
         "matches": _replace_matches,
         "players": _update_register,
-        BATTING_TOTALS: _refresh_batting_totals,
+        BATTING_TOTALS: _update_batting_totals,
     }
     due = {table: step for table, step in steps.items() if table in release.published}
     if not due:
@@ -147,18 +158,16 @@ def merge(intake: Intake, warehouse: Warehouse) -> None:
 def merge_and_refresh(
     intake: Intake, warehouse: Warehouse, policies: Policies, thresholds: Thresholds
 ) -> Validation:
-    """Merge screened files, recount the statistics that they affect, and run the nine checks.
+    """Merge screened files, and bring the nine checks and any statistics up to date with them.
 
     Facts, statistics and the checks' report are one release, so they never disagree. A failed
-    check is reported and doesn't undo the merge.
+    check is reported and doesn't undo the merge. Only the first merge reads the whole archive.
     """
-    if missing := [n for n in (*MATCH_TABLES, "players", *STAT_TABLES) if n not in warehouse]:
+    if missing := [name for name in (*MATCH_TABLES, "players") if name not in warehouse]:
         raise ConfigurationError(f"{warehouse.root} lacks {', '.join(missing)}.")
-    with warehouse.release() as release:
-        matches, arrived = _merge_into(release, intake)["matches"]
-        recount(matches, arrived, release[PLAYER_CHANGES], policies)
-        report = quality_report(ChainMap(release, policies.as_tables()), thresholds)
-        validation = Validation.of(release.write(QUALITY_REPORT, report), thresholds)
-    warehouse.register()
+    with changing(warehouse, policies, thresholds) as release:
+        change = _merge_into(release, intake)["matches"]
+        newcomers = release[PLAYER_CHANGES].where("action = 'inserted'").select("player_id")
+        validation = recount(replace(change, renamed=newcomers), policies, thresholds)
     validation.log()
     return validation

@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.operators.quality import CHECKED_TABLES, Thresholds, Validation, quality_report
 from creaseline.plans.intake import QUARANTINE, take_in
-from creaseline.plans.tables import BASE_TABLES, STAT_TABLES, UPDATE_KEYS, Recipe, write_tables
+from creaseline.plans.tables import (
+    BASE_TABLES,
+    MENTIONS,
+    MENTIONS_TABLE,
+    STAT_TABLES,
+    UPDATE_KEYS,
+    Recipe,
+    write_tables,
+)
+from creaseline.sinks.database import buckets_for_database, new_edition
 from creaseline.sinks.exports import Export, export_tables
 from creaseline.sinks.layout import Bucketing
 from creaseline.sinks.warehouse import Warehouse
@@ -63,7 +72,7 @@ def load_base_tables(
 ) -> dict[str, int]:
     """Publish only the ten base tables from a folder of match files, and report their sizes."""
     load_tables(open_match_files(warehouse.spark, input_path), policies, warehouse, strict=strict)
-    sizes = warehouse.row_counts()
+    sizes = warehouse.recorded_counts()
     for name, rows in sizes.items():
         logger.info("%s has %d rows", name, rows)
     return sizes
@@ -76,6 +85,21 @@ def build_stat_tables(base: Mapping[str, DataFrame], warehouse: Warehouse) -> No
     warehouse.register()
 
 
+def build_database(
+    files: DataFrame, policies: Policies, database: str, path: str, buckets: int | None = None
+) -> None:
+    """Build the 26 tables from the accepted files straight into a database of Spark's catalog.
+
+    Each match table is shuffled once, into its buckets. The innings figures are then counted and
+    joined within those.
+    """
+    documents = take_in(files, policies).documents
+    given = {"documents": documents, **policies.as_tables()}
+    buckets = buckets or buckets_for_database(documents)
+    with new_edition(files.sparkSession, database, path, buckets) as edition:
+        write_tables(BASE_TABLES | STAT_TABLES, given, edition.write)
+
+
 def export_if_valid(validation: Validation, tables: Mapping[str, DataFrame], path: str) -> bool:
     """Report every check, export the tables only if all passed, and say whether they did.
 
@@ -105,12 +129,14 @@ def rebuild(
     *,
     strict: bool = False,
     buckets: int | None = None,
+    keep_mentions: bool = False,
 ) -> Rebuilt:
     """Build all 26 tables from a folder of match files, check them and export them.
 
     The tables and the checks' report go to ``<output_path>/warehouse`` whatever it says, so that
     a failure can be looked into. The tables go to ``<output_path>/export`` only if all nine pass;
-    from then on, each is exported as soon as it is built.
+    from then on, each is exported as soon as it is built. With ``keep_mentions``, the warehouse
+    also gets the table that withdrawing a match needs.
     """
 
     def check(*checked: DataFrame) -> DataFrame:
@@ -123,12 +149,13 @@ def rebuild(
             validation.log()
             if not validation.failed:
                 export.begin()
-        elif name != QUARANTINE:
+        elif name not in (QUARANTINE, MENTIONS):
             export.add(name, rows)
 
     files, validation = open_match_files(spark, input_path), None
     warehouse, export_path = Warehouse(spark, f"{output_path}/warehouse"), f"{output_path}/export"
     recipes = BASE_TABLES | {QUALITY_REPORT: Recipe(check, list(CHECKED_TABLES))} | STAT_TABLES
+    recipes |= MENTIONS_TABLE if keep_mentions else {}
     with Export(spark, export_path, source=warehouse) as export:
         load_tables(
             files, policies, warehouse, recipes, strict=strict, buckets=buckets, on_written=ship

@@ -1,92 +1,92 @@
-"""Bring the statistics up to date with a merge, recounting only the rows that it can affect."""
+"""Bring statistics and checks up to date with a change, at a cost that follows the change.
 
-from collections import ChainMap
-from collections.abc import Mapping, Sequence
-from functools import reduce
+That takes some more tables, the ledgers: check counts per match, tallies per player, counts of
+results, and the reserves of the leaderboards. They are counted in full once and then kept current.
+"""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+from dataclasses import replace
 
-from creaseline.plans.tables import DIMENSIONS, STAT_TABLES, UPDATE_KEYS, Recipe, write_tables
-from creaseline.runtime.parallel import for_each
-from creaseline.runtime.scratch import materialize
-from creaseline.sinks.upserts import Upsert
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from creaseline.errors import ConfigurationError
+from creaseline.operators.quality import Thresholds, Validation
+from creaseline.plans import boards, check_counts, player_records, team_records
+from creaseline.plans.changes import Change
+from creaseline.plans.rebuild import QUALITY_REPORT
+from creaseline.plans.tables import STAT_TABLES, UPDATE_KEYS, innings_figures
+from creaseline.runtime.parallel import for_each, side_by_side
+from creaseline.sinks.warehouse import Release, Warehouse
 from creaseline.sources.policies import Policies
 
-# For each kind of id, the columns in which a changed row makes that id's statistics stale.
-_MENTIONS = {
-    "player_id": {
-        "deliveries": ["batter_id", "bowler_id"],
-        "fielding_events": ["fielder_id"],
-        "appearances": ["player_id"],
-        "players": ["player_id"],
-    },
-    "franchise_id": {"matches": ["team1", "team2"]},
-    "venue_id": {"matches": ["venue_id"]},
-}
-# The columns of a recipe's first input that hold its table's key, where the name differs.
-_KEY_SOURCES = {
-    "fielding_career": ["fielder_id"],
-    "team_records": ["team1", "team2"],
-    "head_to_head": ["team1", "team2"],
-}
-
-
-def _stale_ids(changed: Mapping[str, DataFrame], key: str) -> DataFrame:
-    mentions = [
-        changed[table].selectExpr(f"explode(array({', '.join(columns)})) AS {key}")
-        for table, columns in _MENTIONS[key].items()
-    ]
-    return materialize(reduce(DataFrame.union, mentions).distinct(), "stale")
-
-
-def _narrowed(recipe: Recipe, stale: Upsert, columns: Sequence[str]) -> Recipe:
-    """The recipe for only the stale ids, from only the input rows that mention one."""
-
-    def build(rows: DataFrame, *others: DataFrame) -> DataFrame:
-        parts = []
-        for column in columns:
-            parts.append(stale.among(rows, column))
-            rows = stale.apart_from(rows, column)
-        return stale.among(recipe.build(reduce(DataFrame.union, parts), *others))
-
-    return recipe._replace(build=build)
-
-
-def recount(
-    matches: Upsert,
-    arrived: Mapping[str, DataFrame],
-    changed_players: DataFrame,
-    policies: Policies,
-) -> None:
-    """Add the derived tables to the release in which ``matches`` were merged.
-
-    ``arrived`` has the new rows of the six match tables. Innings figures are counted from those
-    alone. The records of every player, franchise and ground in the old or new rows are recounted,
-    not adjusted, since a correction can take a best away. Leaderboards are ranked again from the
-    refreshed records, and the small dimensions are derived again if the warehouse has them.
+
+def _seal(teams: DataFrame, thresholds: Thresholds) -> str:
+    """A digest of all that the ledgers depend on, apart from the tables."""
+    entry = F.xxhash64(F.to_json(F.struct("franchise_id", "franchise_name")))
+    return f"{teams.agg(F.bit_xor(entry)).first()[0]} {thresholds.rebranded_franchise}"
+
+
+def _has_statistics(release: Release) -> bool:
+    missing = [name for name in STAT_TABLES if name not in release]
+    if 0 < len(missing) < len(STAT_TABLES):
+        raise ConfigurationError(f"{release.published.root} lacks {', '.join(missing)}.")
+    return not missing
+
+
+def open_ledgers(warehouse: Warehouse, policies: Policies, thresholds: Thresholds) -> None:
+    """Get a warehouse ready for changes: bucket its large tables, and count the ledgers in full.
+
+    Nothing is done if they are current. They aren't once another job has written to the warehouse,
+    or the franchises or the rebranded one are different.
     """
-    release = matches.release
-    published = release.published
-    changed = {name: matches.old_rows(name).unionByName(rows) for name, rows in arrived.items()}
-    changed["players"] = changed_players
-    ids = for_each(published.spark, lambda key: _stale_ids(changed, key), _MENTIONS)
-    ids["team_id"] = ids["franchise_id"].toDF("team_id")
-    stale = {key: Upsert(release, rows) for key, rows in ids.items()} | {"match_id": matches}
-
-    recipes = {name: recipe for name, recipe in DIMENSIONS.items() if name in published}
-    for name, recipe in STAT_TABLES.items():
-        key = UPDATE_KEYS.get(name)
-        if key == "match_id":
-            recipe = recipe._replace(inputs=[f"arrived_{table}" for table in recipe.inputs])
-        elif key:
-            recipe = _narrowed(recipe, stale[key], _KEY_SOURCES.get(name, [key]))
-        recipes[name] = recipe
-
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        if name not in UPDATE_KEYS:
-            return release.write(name, rows)
-        stale[UPDATE_KEYS[name]].replace(name, rows)
-        return release[name]
-
-    new_rows = {f"arrived_{name}": rows for name, rows in arrived.items()}
-    write_tables(recipes, ChainMap(new_rows, release, policies.as_tables()), write)
+
+    def divide(name: str) -> None:
+        bucketing = warehouse.bucketed_like(name, UPDATE_KEYS[name])
+        if bucketing.count > 1:
+            release.write(name, warehouse[name], bucketing)
+
+    warehouse.refresh()
+    seal = _seal(policies.teams, thresholds)
+    if warehouse.seal == seal:
+        return
+    undivided = [n for n in UPDATE_KEYS if n in warehouse and not warehouse.bucketing(n)]
+    with warehouse.release(seal=seal) as release:
+        steps = [
+            lambda: for_each(warehouse.spark, divide, undivided),
+            lambda: check_counts.open_check_counts(release, policies.teams, thresholds),
+        ]
+        if _has_statistics(release):
+            steps += [
+                lambda: player_records.open_player_records(release),
+                lambda: team_records.open_team_records(release),
+                lambda: boards.open_boards(release, policies.teams),
+            ]
+        side_by_side(warehouse.spark, steps)
+
+
+def changing(
+    warehouse: Warehouse, policies: Policies, thresholds: Thresholds
+) -> AbstractContextManager[Release]:
+    """A release that starts from current ledgers. The block must end with ``recount``."""
+    open_ledgers(warehouse, policies, thresholds)
+    return warehouse.release(seal=warehouse.seal)
+
+
+def _recount_players(change: Change, teams: DataFrame) -> None:
+    spark, figures = change.release.spark, innings_figures(change.arrived)
+    written = for_each(spark, lambda name: change.matches.replace(name, figures[name]), figures)
+    change = replace(change, arrived={**change.arrived, **written})
+    boards.refresh_boards(change, player_records.refresh_player_records(change), teams)
+
+
+def recount(change: Change, policies: Policies, thresholds: Thresholds) -> Validation:
+    """Add the checks' report to the release of a change, and the statistics if it has any."""
+    steps = [lambda: check_counts.refresh_check_counts(change, policies.teams, thresholds)]
+    if _has_statistics(change.release):
+        steps += [
+            lambda: _recount_players(change, policies.teams),
+            lambda: team_records.refresh_team_records(change, policies),
+        ]
+    report, *_ = side_by_side(change.release.spark, steps)
+    return Validation.of(change.release.write(QUALITY_REPORT, report), thresholds)

@@ -74,10 +74,17 @@ STAT_TABLES = {
     "lb_highest_totals": Recipe(leaderboards.highest_totals, ["innings", "matches", "teams"]),
 }
 
+INNINGS_TABLES = ("batting_innings", "bowling_innings")
+LEADERBOARDS = {name: recipe for name, recipe in STAT_TABLES.items() if name.startswith("lb_")}
+
+# Each name's mentions in each match. With it, the register can be derived again without a match.
+MENTIONS = "name_mentions"
+MENTIONS_TABLE = {MENTIONS: Recipe(people.mentions_by_match, ["documents"], is_sparse=True)}
+
 # The id by which a merge replaces a table's rows. The other tables are small and are written anew.
 UPDATE_KEYS = {
     **dict.fromkeys([*MATCH_TABLES, "batting_innings", "bowling_innings"], "match_id"),
-    **dict.fromkeys(["players", "appearances_career", "fielding_career"], "player_id"),
+    **dict.fromkeys(["players", MENTIONS, "appearances_career", "fielding_career"], "player_id"),
     **dict.fromkeys(["batting_career", "batting_by_season"], "player_id"),
     **dict.fromkeys(["bowling_career", "bowling_by_season"], "player_id"),
     "team_records": "franchise_id",
@@ -86,6 +93,12 @@ UPDATE_KEYS = {
 }
 
 
+def innings_figures(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The batting and the bowling innings of the matches in some match tables."""
+    recipes = {name: STAT_TABLES[name] for name in INNINGS_TABLES}
+    return {name: r.build(*(tables[i] for i in r.inputs)) for name, r in recipes.items()}
+
+
 def write_tables(
     recipes: Mapping[str, Recipe],
     given: Mapping[str, DataFrame],
