@@ -4,7 +4,7 @@ A correction is a new event for the same ball with a greater ``event_id``; a rep
 id. All results depend only on which events were received, never on the order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions import rules
@@ -15,6 +15,9 @@ from creaseline.functions.rules import BALL_KEY, INNINGS_KEY
 LATE_AFTER_SECONDS = 600
 # A longer gap between two balls is a break in play.
 BREAK_AFTER_SECONDS = 600
+# The columns of a stored innings that a live one has too.
+INNINGS_COLUMNS = (*INNINGS_KEY, "is_super_over", "batting_team", "bowling_team")
+INNINGS_COLUMNS += ("total_runs", "wickets", "legal_balls")
 
 
 def as_events(feed: DataFrame) -> DataFrame:
@@ -31,6 +34,7 @@ def as_events(feed: DataFrame) -> DataFrame:
         "runs_total",
         "coalesce(extras.wides, 0) AS extra_wides",
         "coalesce(extras.noballs, 0) AS extra_noballs",
+        "wickets AS wicket_entries",
         "coalesce(array_size(wickets), 0L) AS wickets",
         "coalesce(array_size(credited), 0L) AS bowler_wickets",
         "bowled_at",
@@ -69,6 +73,33 @@ def current_balls(events: DataFrame) -> DataFrame:
     return _latest(events, "event_id", *details)
 
 
+def as_match_tables(events: DataFrame) -> dict[str, DataFrame]:
+    """The current regular balls as ``matches, innings, deliveries, dismissals``, for the records.
+
+    Null numbers count as 0. An innings belongs to the team of its last ball, which also stands in
+    for the opponent that the feed doesn't name. A live match has no season or date.
+    """
+    numbers = ["runs_batter", "runs_total", "extra_wides", "extra_noballs", "wickets"]
+    details = ("is_super_over", "batting_team", "batter_id", "bowler_id", "wicket_entries")
+    team = F.max_by("batting_team", "delivery_seq").over(Window.partitionBy(*INNINGS_KEY))
+    balls = rules.regular_play(_latest(events.repartition("match_id"), *details, *numbers))
+    balls = balls.fillna(0, numbers).withColumns({"batting_team": team, "bowling_team": team})
+    innings = balls.groupBy(*INNINGS_KEY, "is_super_over", "batting_team", "bowling_team").agg(
+        F.sum("runs_total").alias("total_runs"),
+        F.sum("wickets").alias("wickets"),
+        F.count_if(rules.is_legal_ball()).alias("legal_balls"),
+    )
+    entries = balls.select("*", F.inline("wicket_entries"))
+    credited = F.when(rules.credits_bowler(F.col("kind")), F.col("bowler_id"))
+    occasion = ("string(NULL) AS season", "string(NULL) AS match_date", "true AS is_live")
+    return {
+        "matches": events.select("match_id").distinct().selectExpr("*", *occasion),
+        "innings": innings,
+        "deliveries": balls,
+        "dismissals": entries.withColumn("bowler_id", credited),
+    }
+
+
 def scoreboard(events: DataFrame, teams: DataFrame) -> DataFrame:
     """Each innings' score, and how many balls before its latest one were never sent."""
     balls = _latest(events, "batting_team", "runs_total", "wickets", "extra_wides", "extra_noballs")

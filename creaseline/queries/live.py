@@ -9,12 +9,12 @@ from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.ball_feed import follow_ball_feed
 from creaseline.sources.dataset import Dataset
 from creaseline.sources.match_files import follow_match_files
-from creaseline.streaming import ball_feed, match_files
+from creaseline.streaming import ball_feed, leaderboards, match_files
 from creaseline.streaming.replay import replay
 
 
-def _replay_feed(data: Dataset, view: ball_feed.View) -> Warehouse:
-    warehouse = Warehouse(data.spark, scratch_folder(data.spark, "live"))
+def _replay_feed(data: Dataset, view: ball_feed.View, root: str | None = None) -> Warehouse:
+    warehouse = Warehouse(data.spark, root or scratch_folder(data.spark, "live"))
     archive = data.ball_feed
     buckets = buckets_for(archive)
 
@@ -52,6 +52,14 @@ def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_feed(Dataset(spark, data_dir), ball_feed.play_sessions)[ball_feed.PASSAGES]
 
 
+def stream_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five all-time leaderboards over the archive and the live balls, corrections included."""
+    data, root = Dataset(spark, data_dir), scratch_folder(spark, "live")
+    read = ("matches", "innings", "deliveries", "dismissals", "players", "teams")
+    leaderboards.publish_archive({n: getattr(data, n) for n in read}, Warehouse(spark, root))
+    return leaderboards.standings(_replay_feed(data, leaderboards.leaderboards(data.teams), root))
+
+
 def stream_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's season totals, kept current while the match files arrive."""
     data = Dataset(spark, data_dir)

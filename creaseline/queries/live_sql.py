@@ -1,7 +1,13 @@
 """The streams' final tables in DuckDB's SQL, computed from the whole input at once."""
 
 from creaseline.queries.ingest_sql import BASE_TABLE_CTES, BOWLER_KINDS
-from creaseline.queries.records_sql import tally, total, two_places
+from creaseline.queries.records_sql import (
+    BATTING_INNINGS,
+    BOWLING_INNINGS,
+    tally,
+    total,
+    two_places,
+)
 
 _BALLS = """(
     SELECT *, count(DISTINCT event_id) OVER ball AS versions FROM ball_feed
@@ -63,3 +69,75 @@ SELECT season, batter_id AS player_id, count(DISTINCT match_id) AS matches,
     {total("runs_batter")} AS runs, {total("balls_faced")} AS balls, {tally("is_six")} AS sixes
 FROM new_deliveries JOIN new_matches USING (match_id) WHERE NOT is_super_over GROUP BY ALL
 """
+
+
+def _places(board: str, place: str, source: str, order: str) -> str:
+    return f"""(SELECT '{board}', row_number() OVER (ORDER BY {order}) AS position, {place}
+        FROM {source} QUALIFY position <= 100)"""
+
+
+_BY_INNINGS = "match_id, innings_no, holder"
+_BOARDS = [
+    *(
+        _places(
+            f"lb_most_{figure}",
+            f"holder, sum({figure})::VARCHAR, NULL",
+            f"{innings} GROUP BY holder",
+            f"sum({figure}) DESC, holder",
+        )
+        for figure, innings in (("runs", "scores"), ("wickets", "spells"))
+    ),
+    _places(
+        "lb_highest_scores",
+        "holder, runs || if(is_out, '', '*'), match_id",
+        "scores",
+        f"runs DESC, balls, {_BY_INNINGS}",
+    ),
+    _places(
+        "lb_best_bowling",
+        "holder, wickets || '/' || runs, match_id",
+        "spells WHERE wickets > 0",
+        f"wickets DESC, runs, {_BY_INNINGS}",
+    ),
+    _places(
+        "lb_highest_totals",
+        "holder, runs::VARCHAR, match_id",
+        "totals",
+        f"runs DESC, {_BY_INNINGS}",
+    ),
+]
+
+STREAM_LEADERBOARDS = f"""
+WITH live AS MATERIALIZED (
+    FROM {_BALLS} ANTI JOIN stored_matches USING (match_id) WHERE is_super_over IS NOT TRUE),
+outs AS (
+    SELECT match_id, innings_no, w.player_out_id AS batter_id
+    FROM (SELECT *, unnest(wickets) AS w FROM live)
+    WHERE w.kind NOT IN ('retired hurt', 'retired not out')),
+scores AS (
+    FROM (
+        SELECT match_id, innings_no, player_id AS holder, runs, balls, is_out
+        FROM ({BATTING_INNINGS})
+        UNION ALL SELECT b.*, outs.match_id IS NOT NULL FROM (
+            SELECT match_id, innings_no, batter_id, {total("runs_batter")},
+                {tally("(extras.wides > 0) IS NOT TRUE")} FROM live GROUP BY ALL
+        ) b LEFT JOIN outs USING (match_id, innings_no, batter_id))
+    SEMI JOIN stored_players ON player_id = holder),
+spells AS (
+    FROM (
+        SELECT match_id, innings_no, player_id AS holder, runs, wickets FROM ({BOWLING_INNINGS})
+        UNION ALL SELECT match_id, innings_no, bowler_id,
+            {total("list_sum([runs_batter, extras.wides, extras.noballs])")},
+            {total(f"len(list_filter(wickets, lambda w: w.kind IN {BOWLER_KINDS}))")}
+        FROM live GROUP BY match_id, innings_no, bowler_id)
+    SEMI JOIN stored_players ON player_id = holder),
+totals AS (
+    FROM (
+        SELECT match_id, innings_no, batting_team AS holder, total_runs AS runs
+        FROM stored_innings SEMI JOIN stored_matches USING (match_id)
+        SEMI JOIN team_policy ON franchise_id = bowling_team WHERE NOT is_super_over
+        UNION ALL SELECT match_id, innings_no, last(batting_team ORDER BY delivery_seq),
+            {total("runs_total")} FROM live GROUP BY match_id, innings_no)
+    SEMI JOIN team_policy ON franchise_id = holder)
+FROM ({" UNION ALL ".join(_BOARDS)}) places(board, position, holder_id, figure, match_id)
+"""

@@ -10,7 +10,7 @@ from creaseline.plans.intake import QUARANTINE
 from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.ball_feed import follow_ball_feed
 from creaseline.sources.match_files import follow_match_files
-from creaseline.streaming import ball_feed, match_files
+from creaseline.streaming import ball_feed, leaderboards, match_files
 from creaseline.streaming.replay import replay
 from creaseline.streaming.upkeep import keep_current
 from tests.builders import NOON, ball, document, turn, values, write_files
@@ -100,12 +100,9 @@ def test_each_match_file_that_lands_counts_once_however_old_it_is(spark, make, t
     assert values(tables[QUARANTINE], "status", "body") == [("bad_json", "{")]
 
 
-def test_oddly_named_files_count_and_many_batches_leave_few_files(
-    spark, make, tmp_path, monkeypatch
-):
-    monkeypatch.setattr("creaseline.sinks.warehouse.FOLDED_PARTS", 2)
+def test_oddly_named_files_count_and_compaction_leaves_few_files(spark, make, tmp_path):
     landing, root = tmp_path / "files", tmp_path / "tables"
-    tables, names = Warehouse(spark, root, history=1), ["_a", ".a", "a:b", "c", "d"]
+    tables, names = Warehouse(spark, root), ["_a", ".a", "a:b", "c", "d"]
     write_files(landing, {"empty.json": ""})
     for name in names:
         folder = write_files(landing, {f"{name}.json": document(turn([ball(6)]))})
@@ -115,11 +112,46 @@ def test_oddly_named_files_count_and_many_batches_leave_few_files(
     assert values(tables[match_files.DELIVERIES], "match_id") == sorted(names)
     assert values(tables[match_files.SEASON_TOTALS]) == [("2019", "ana", 5, 30, 5, 5)]
     assert values(tables[QUARANTINE], "file_name", "status") == [("empty.json", "bad_json")]
-    assert len(tables.layouts[match_files.DELIVERIES].copies) == 2
-    assert len([*root.glob("_releases/0*")]) == len([*root.glob("latest_files/*")]) == 2
+    by_side_path = [".a.json", "_a.json", "a:b.json", "empty.json"]
+    assert values(tables[match_files.SEEN_FILES]) == by_side_path
+    assert len([*root.glob("_releases/0*")]) == len([*root.glob("*/latest_files/*")]) == 2
+    tables.compact()
+    assert len([*root.glob("*/deliveries/*/*/*.parquet")]) == 1 and tables.has_applied(4)
     assert tables.leftovers() == []
 
 
+def test_a_corrected_ball_gives_its_place_back(spark, make, tmp_path):
+    landing, root = str(tmp_path / "feed"), tmp_path / "tables"
+    batters = [f"p{number:03}" for number in range(101)]
+    archive = {name: make(name) for name in ("innings", "dismissals")} | {
+        "matches": make("matches", {}),
+        "deliveries": make.deliveries(*({"batter_id": b, "runs_batter": 3} for b in batters)),
+        "players": make.players(*batters, "new", "zed"),
+        "teams": make.policies.teams,
+    }
+
+    def after(*events: dict) -> dict:
+        make("ball_feed", *events).write.parquet(landing, mode="append")
+        tables, view = Warehouse(spark, root), leaderboards.leaderboards(archive["teams"])
+        leaderboards.publish_archive(archive, tables)
+        ball_feed.start(follow_ball_feed(spark, landing), tables, [view]).awaitTermination()
+        return {row[:2]: row[2:] for row in values(leaderboards.standings(tables))}
+
+    out = [{"kind": "caught", "player_out_id": "new"}]
+    live, stored = ({"match_id": match_id, "batter_id": "new"} for match_id in ("9", "1"))
+    places = after(event(1, 1, 0, 6, wickets=out, **live), event(2, 1, 0, 50, **stored))
+    assert places["lb_highest_scores", 1] == ("new", "6", "9")
+    assert places["lb_best_bowling", 1] == ("zed", "1/6", "9")
+    assert places["lb_most_runs", 100] == ("p098", "3", None)
+
+    forget_last_commit(root)
+    places = after(event(3, 1, 0, 1, **live))
+    assert places["lb_most_runs", 100] == ("p099", "3", None)
+    assert places["lb_highest_scores", 100] == ("p099", "3*", "1")
+    assert places["lb_highest_totals", 1] == ("owl", "1", "9")
+    assert ("lb_best_bowling", 1) not in places and not [*root.glob("*/staged/*")]
+
+
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, make, tmp_path):
     batches = []
 
