@@ -13,8 +13,8 @@ from creaseline.functions.labels import player_id
 
 MATCH_DATE = f"coalesce(get(info.dates, 0), '{rules.UNDATED}')"
 
-_ROLES = ("batter", "bowler", "non_striker")
-_EXTRAS = ("wides", "noballs", "byes", "legbyes", "penalty")
+ROLES = ("batter", "bowler", "non_striker")
+EXTRAS = ("wides", "noballs", "byes", "legbyes", "penalty")
 _INNINGS_COLUMNS = ("match_id", "innings_no", "is_super_over", "batting_team", "bowling_team")
 
 
@@ -130,7 +130,7 @@ def innings(documents: DataFrame) -> DataFrame:
 
 def _id_in_over(role: str) -> str:
     """An over's people rarely change, so search the registry only if its first ball lacks them."""
-    order = sorted(_ROLES, key=lambda other: other != role)
+    order = sorted(ROLES, key=lambda other: other != role)
     known = " ".join(f"WHEN opening.{other} THEN opening_{other}" for other in order)
     return f"CASE ball.{role} {known} ELSE {player_id(f'ball.{role}')} END"
 
@@ -150,16 +150,16 @@ def balls(documents: DataFrame, of_overs: str = "true") -> DataFrame:
         .selectExpr("*", "posexplode(overs) AS (over_index, entry)")
         .where(of_overs)
         .selectExpr("*", "get(entry.deliveries, 0) AS opening")
-        .selectExpr("*", *(f"{player_id(f'opening.{role}')} AS opening_{role}" for role in _ROLES))
+        .selectExpr("*", *(f"{player_id(f'opening.{role}')} AS opening_{role}" for role in ROLES))
         .selectExpr("*", "posexplode(entry.deliveries) AS (ball_index, ball)")
         .selectExpr(
             *_INNINGS_COLUMNS,
             "starts[over_index] + ball_index + 1 AS delivery_seq",
             "entry.over AS over_no",
             "ball_index + 1L AS ball_in_over",
-            *(f"{_id_in_over(role)} AS {role}_id" for role in _ROLES),
+            *(f"{_id_in_over(role)} AS {role}_id" for role in ROLES),
             *(f"ball.runs.{part} AS runs_{part}" for part in ("batter", "extras", "total")),
-            *(f"coalesce(ball.extras.{kind}, 0) AS extra_{kind}" for kind in _EXTRAS),
+            *(f"coalesce(ball.extras.{kind}, 0) AS extra_{kind}" for kind in EXTRAS),
             "ball.wickets",
             "registry",
         )

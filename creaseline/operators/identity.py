@@ -14,7 +14,7 @@ from creaseline.sources.policies import Policies
 SPELLINGS_IN_AN_ERROR = 20
 
 
-def _lookup(policy: DataFrame) -> DataFrame:
+def resolving_spellings(policy: DataFrame) -> DataFrame:
     """The spellings that exactly one policy row lists, each with that row as ``entry``."""
     attributes = [name for name in policy.columns if name != "name_variants"]
     return (
@@ -34,7 +34,8 @@ def with_policy_entry(rows: DataFrame, name: Column, policy: DataFrame, output:
     A spelling has at most one lookup row, so a faulty policy can't multiply rows. A policy of the
     usual size is broadcast, so that the heavy documents are not shuffled by a popular name.
     """
-    lookup = F.broadcast(_lookup(policy)) if is_small(policy) else _lookup(policy)
+    lookup = resolving_spellings(policy)
+    lookup = F.broadcast(lookup) if is_small(policy) else lookup
     return rows.join(lookup, name == F.col("spelling"), "left").selectExpr(
         "* EXCEPT (spelling, entry, claims)", f"entry AS {output}"
     )
@@ -72,8 +73,10 @@ def unknown_identities(documents: DataFrame, policies: Policies, strict: bool =
         .groupBy("entity", "raw_name")
         .agg(F.count("*").alias("n"), F.min("match_id").alias("first_match"))
     )
-    teams = _lookup(policies.teams).selectExpr("'team' AS entity", "spelling AS raw_name")
-    venues = _lookup(policies.venues).selectExpr("'venue' AS entity", "spelling AS raw_name")
+    teams, venues = (
+        resolving_spellings(policy).selectExpr(f"'{entity}' AS entity", "spelling AS raw_name")
+        for entity, policy in (("team", policies.teams), ("venue", policies.venues))
+    )
     unknown = used.join(teams.unionByName(venues), ["entity", "raw_name"], "left_anti")
     if strict:
         commonest = unknown.orderBy(F.desc("n"), "entity", "raw_name").take(SPELLINGS_IN_AN_ERROR)

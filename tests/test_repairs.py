@@ -1,8 +1,12 @@
 """Jobs that set aside, restate or compare stored matches: what they must leave written."""
 
+import json
+
 from creaseline.operators.quality import Thresholds
+from creaseline.plans.intake import take_in
 from creaseline.plans.preview import preview_corrections
 from creaseline.plans.restatement import restate_identities
+from creaseline.plans.restoration import restore_match_files
 from creaseline.plans.tables import MATCH_TABLES
 from creaseline.plans.triage import quarantine_broken_matches
 from creaseline.sinks.exports import count_export
@@ -72,3 +76,36 @@ def test_the_change_log_has_each_surplus_copy_with_its_values(spark, make, tmp_p
     changes = values(log["deliveries_changes"], "match_id", "runs_batter", "change")
     assert changes == [("1", 0, "removed"), ("1", 4, "added")]
     assert values(log["appearances_changes"], "player_id", "change") == [("ana", "removed")] * 2
+
+
+def test_whatever_came_from_a_file_can_be_restored(spark, awkward_dir, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    documents = take_in(data.match_files, data.policies).documents
+    tables = {
+        name: recipe.build(documents).select(*getattr(data, name).columns)
+        for name, recipe in MATCH_TABLES.items()
+    }
+    done = restore_match_files(tables | {"players": data.players}, data.policies, str(tmp_path))
+    assert values(done.unrestored) == []
+    files = spark.read.parquet(done.files_path)
+    assert values(files, "file_name") == values(documents, "file_name")
+
+
+def test_restoring_tells_namesakes_apart_and_gives_reasons(spark, make, tmp_path):
+    names = {"ana": "Al", "bo": "Al", "zed": "Al #1"}
+    tables = stored(
+        spark,
+        tmp_path,
+        matches=[{"player_of_match": "w"}, {"match_id": "2"}, {"match_id": "3", "team1_name": "?"}],
+        innings=[{"legal_balls": 1}, {"match_id": "2", "legal_balls": 1}],
+        deliveries=[{}, {"match_id": "2", "delivery_seq": 2}],
+        players=[{"player_id": player, "display_name": name} for player, name in names.items()],
+    )
+    done = restore_match_files(tables, make.policies, str(tmp_path / "out"))
+    assert values(done.unrestored) == [
+        ("2", "no document gives its rows in deliveries"),
+        ("3", "unknown team: ?"),
+    ]
+    (body,) = values(spark.read.parquet(done.files_path), "body")
+    registry = json.loads(body)["info"]["registry"]["people"]
+    assert registry.items() > {("Al #1", "zed"), ("Al #2", "bo"), ("Player #3", "w")}
