@@ -11,6 +11,7 @@ from creaseline.operators import (
     screening,
     suggestions,
 )
+from creaseline.operators.field_profile import profile_fields
 from creaseline.plans.intake import QUARANTINE, screen_only
 from creaseline.runtime.scratch import materialize, scratch_folder
 from creaseline.sinks.warehouse import Warehouse
@@ -86,6 +87,11 @@ def link_fallback_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.link_fallback_players(Dataset(spark, data_dir).players)
 
 
+def profile_match_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type that the match files hold, and whether the schema declares it."""
+    return profile_fields(Dataset(spark, data_dir).match_files)
+
+
 def find_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whom readers' claims name, by display name or alias."""
     data = Dataset(spark, data_dir)

@@ -310,3 +310,40 @@ SELECT name, player_id, display_name,
 FROM (SELECT DISTINCT * FROM {_STORED_SPELLINGS})
 WHERE name IN (SELECT holder FROM record_claims)
 """
+
+# The paths of the document layout, as one pattern.
+_LAYOUT = r"""
+    \$ (\.info (\.( venue | season | gender | (teams|dates|player_of_match) (\[\])?
+        | registry (\.people (\.\*)?)? | players (\.\* (\[\])?)? | toss (\.(winner|decision))?
+        | outcome (\.(winner | result | method | eliminator | by (\.(runs|wickets))?))?
+        | event (\.(name|match_number|stage))? ))?
+    | \.innings (\[\] (\.( team | super_over | target (\.(runs|overs))?
+        | powerplays (\[\] (\.(from|to|type))?)?
+        | overs (\[\] (\.( over | deliveries (\[\] (\.( batter | bowler | non_striker
+            | runs (\.(batter|extras|total))? | extras (\.(wides|noballs|byes|legbyes|penalty))?
+            | wickets (\[\] (\.(kind | player_out | fielders (\[\] (\.name)?)?))?)?
+        ))?)? ))?)? ))?)? )"""
+
+PROFILE_MATCH_FIELDS = f"""
+WITH RECURSIVE nodes AS (
+    SELECT file_name, modified_at, {{'path': '$', 'value': TRY_CAST(body AS JSON)}} AS node
+    FROM match_files WHERE file_name LIKE '%.json' AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
+    UNION ALL
+    SELECT file_name, modified_at, unnest(CASE json_type(node.value)
+        WHEN 'ARRAY' THEN list_transform(from_json(node.value, '["JSON"]'),
+            lambda v: {{'path': node.path || '[]', 'value': v}})
+        WHEN 'OBJECT' THEN list_transform(
+            map_entries(from_json(node.value, '"MAP(VARCHAR, JSON)"')),
+            lambda e: {{'path': node.path || '.'
+                || if(node.path IN ('$.info.players', '$.info.registry.people'), '*', e.key),
+                'value': e.value}}) END)
+    FROM nodes)
+SELECT node.path AS path,
+    CASE coalesce(json_type(node.value), 'NULL')
+        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+    count(*) AS occurrences, count(DISTINCT file_name) AS files, min(modified_at) AS first_seen,
+    max(modified_at) AS last_seen, min(file_name) AS example_file,
+    regexp_full_match(node.path, '{"".join(_LAYOUT.split())}') AS declared
+FROM nodes WHERE node.path <> '$' GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ import pytest
 
 from creaseline.errors import NoMatchFilesError, RejectedFilesError, UnknownIdentityError
 from creaseline.operators import identity, parsing, screening, suggestions
+from creaseline.operators.field_profile import profile_fields
 from creaseline.plans.intake import take_in
 from creaseline.sources.match_files import open_match_files
 from creaseline.sources.policies import Policies
@@ -125,7 +126,9 @@ def test_a_folder_is_read_with_ids_from_the_file_names(spark, tmp_path):
     names = [".a.json", "1.json", "2 (1).json", "3+b.v2.json", "4%20é.json", "_a.json", "a:b.json"]
     write_files(tmp_path, dict.fromkeys(names, GOOD) | {"notes.txt": "hi", "empty.json": ""})
     write_files(tmp_path / "older", {"9.json": GOOD})
+    write_files(tmp_path / "year=2019", {"8.json": GOOD})
     files = open_match_files(spark, str(tmp_path))
+    assert "binaryFile" in files._jdf.queryExecution().executedPlan().toString()
     assert values(parsing.parse_files(files), "match_id", "status") == [
         *((name.removesuffix(".json"), "readable") for name in names),
         ("empty", "bad_json"),
@@ -133,6 +136,32 @@ def test_a_folder_is_read_with_ids_from_the_file_names(spark, tmp_path):
     ]
 
 
+def test_a_folder_that_only_hadoop_can_open_is_read(spark, tmp_path, caplog):
+    folder = write_files(tmp_path / "with space", {"1.json": GOOD})
+    mount = "fs.viewfs.mounttable.league.link./mounted"
+    spark._jsc.hadoopConfiguration().set(mount, f"file://{tmp_path}")
+    for path in (folder, "viewfs://league/mounted/with space"):
+        assert values(open_match_files(spark, path), "file_name") == ["1.json"]
+    assert caplog.text.count("Hidden and empty files") == 1
+
+
+def test_the_field_profile_follows_any_json_and_skips_what_is_none(make):
+    odd = r'{"a": 1, "a": [[], [null, 1e999]], "\u00e9": {}, "info": {"players": {"X": [true]}}}'
+    bodies = {"2.json": odd, "1.json": '{"a": []}', "3.json": '{"b": NaN}', "4.txt": '{"c": 1}'}
+    profile = profile_fields(make.files(bodies | {"5.json": '[{"d": 1}]'}))
+    assert values(profile.drop("first_seen", "last_seen")) == [
+        ("$.a", "array", 2, 2, "1.json", False),
+        ("$.a[]", "array", 2, 1, "2.json", False),
+        ("$.a[][]", "null", 1, 1, "2.json", False),
+        ("$.a[][]", "number", 1, 1, "2.json", False),
+        ("$.info", "object", 1, 1, "2.json", True),
+        ("$.info.players", "object", 1, 1, "2.json", True),
+        ("$.info.players.*", "array", 1, 1, "2.json", True),
+        ("$.info.players.*[]", "boolean", 1, 1, "2.json", True),
+        ("$.é", "object", 1, 1, "2.json", False),
+    ]
+
+
 def test_a_folder_without_match_files_is_refused(spark, tmp_path):
     for bodies in ({}, {"notes.txt": "hi"}):
         with pytest.raises(NoMatchFilesError):
