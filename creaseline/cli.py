@@ -7,13 +7,14 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.errors import CreaselineError
+from creaseline.errors import CreaselineError, QualityError
 from creaseline.operators.quality import Thresholds, Validation, validate
-from creaseline.plans import merges, rebuild
+from creaseline.plans import merges, rebuild, restoration, withdrawal
 from creaseline.plans.intake import take_in
-from creaseline.plans.tables import BASE_TABLES, STAT_TABLES
+from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, STAT_TABLES
 from creaseline.queries.catalogue import all_queries
 from creaseline.runtime.session import build_session
+from creaseline.sinks import database, name_index, season_export
 from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.match_files import open_match_files
 from creaseline.sources.policies import read_policies
@@ -24,10 +25,15 @@ def _thresholds(args: argparse.Namespace) -> Thresholds:
 
 
 def _print_sizes(warehouse: Warehouse) -> None:
-    for name, rows in sorted(warehouse.row_counts().items()):
+    for name, rows in warehouse.recorded_counts().items():
         print(f"{rows:>15,}  {name}")
 
 
+def _served(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The tables that are meant for readers, without the ledgers and the quarantine."""
+    return {name: warehouse[name] for name in BASE_TABLES | STAT_TABLES if name in warehouse}
+
+
 def _report(validation: Validation) -> None:
     validation.raise_on_failure()
     print(validation)
@@ -51,6 +57,7 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output,
         strict=args.strict,
         buckets=args.buckets,
+        keep_mentions=args.keep_mentions,
     )
     _print_sizes(built.warehouse)
     _report(built.validation)
@@ -66,26 +73,76 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     _report(validation)
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take matches out, recount what they affect, and check the result."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    policies = read_policies(spark, args.teams, args.venues)
+    ids = spark.createDataFrame(zip(args.match_id), "match_id string")
+    validation = withdrawal.withdraw_matches(ids, warehouse, policies, _thresholds(args))
+    _print_sizes(warehouse)
+    _report(validation)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a warehouse again, in as many files and buckets as suit its present size."""
+    Warehouse.open(spark, args.warehouse).compact()
+
+
 def _leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
     """List what earlier runs left in a warehouse that its current tables don't need."""
-    for path in Warehouse(spark, args.warehouse, history=0).leftovers():
+    for path in Warehouse(spark, args.warehouse).leftovers():
         print(path)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the nine data-quality checks on a warehouse."""
-    _report(validate(Warehouse.open(spark, args.warehouse), _thresholds(args)))
+    """Check that no table of a warehouse has lost rows, and run the nine data-quality checks."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    if damaged := warehouse.damaged().items():
+        lines = (f"{name} has {now} rows of {written} written." for name, (written, now) in damaged)
+        raise QualityError("\n".join(lines))
+    _report(validate(warehouse, _thresholds(args)))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a warehouse's tables as Parquet and CSV if all checks pass."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    tables = {name: warehouse[name] for name in BASE_TABLES | STAT_TABLES if name in warehouse}
     validation = validate(warehouse, _thresholds(args))
-    rebuild.export_if_valid(validation, tables, args.output)
+    rebuild.export_if_valid(validation, _served(warehouse), args.output)
     _report(validation)
 
 
+def _export_seasons(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the six match tables as Parquet, divided by season."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    tables = {name: warehouse[name] for name in MATCH_TABLES}
+    season_export.export_by_season(tables, tables["matches"], args.output)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the tables into a database of Spark's catalog, bucketed by match."""
+    tables = _served(Warehouse.open(spark, args.warehouse))
+    database.publish_database(tables, args.database, args.output)
+    listed = database.manifest(spark, args.database).drop("column_names", "column_types")
+    listed.orderBy("table_name").show(len(tables), truncate=False)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn the matches back into match files, and show those that can't be."""
+    policies = read_policies(spark, args.teams, args.venues)
+    tables = Warehouse.open(spark, args.warehouse)
+    restoration.restore_match_files(tables, policies, args.output).unrestored.show(truncate=False)
+
+
+def _index_names(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write an index of all players' names and aliases, for the command find."""
+    name_index.write_name_index(Warehouse.open(spark, args.warehouse)["players"], args.output)
+
+
+def _find(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Look up players by exact name or alias."""
+    _deliver(name_index.look_up(spark, args.index, args.name), args)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL statement on a warehouse's tables."""
     Warehouse.open(spark, args.warehouse).register()
@@ -98,10 +155,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    files = argparse.ArgumentParser(add_help=False)
+    policies = argparse.ArgumentParser(add_help=False)
+    policies.add_argument("--teams", required=True, help="team policy, as .json or Parquet")
+    policies.add_argument("--venues", required=True, help="venue policy, as .json or Parquet")
+
+    files = argparse.ArgumentParser(add_help=False, parents=[policies])
     files.add_argument("--matches", required=True, help="folder of match files, or packed .parquet")
-    files.add_argument("--teams", required=True, help="team policy, as .json or Parquet")
-    files.add_argument("--venues", required=True, help="venue policy, as .json or Parquet")
     files.add_argument("--strict", action="store_true", help="stop if any file is rejected")
 
     checks = argparse.ArgumentParser(add_help=False)
@@ -131,13 +190,23 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("rebuild", _rebuild, files, checks, output).add_argument(
-        "--buckets", type=int, help="split tables so that later merges rewrite only parts of them"
-    )
+    option = add("rebuild", _rebuild, files, checks, output).add_argument
+    option("--buckets", type=int, help="split tables now instead of at the first merge")
+    option("--keep-mentions", action="store_true", help="keep what the command withdraw needs")
     add("merge", _merge, files, warehouse, checks)
+    add("withdraw", _withdraw, policies, warehouse, checks).add_argument("match_id", nargs="+")
+    add("compact", _compact, warehouse)
     add("leftovers", _leftovers, warehouse)
     add("validate", _validate, warehouse, checks)
     add("export", _export, warehouse, checks, output)
+    add("export-seasons", _export_seasons, warehouse, output)
+    option = add("publish", _publish, warehouse, output).add_argument
+    option("--database", required=True, help="name of the database")
+    add("restore", _restore, warehouse, policies, output)
+    add("index-names", _index_names, warehouse, output)
+    option = add("find", _find, result).add_argument
+    option("name", nargs="+")
+    option("--index", required=True, help="the output of index-names")
     add("sql", _sql, warehouse, result).add_argument("statement")
     query = add("query", _query, result)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

@@ -1,5 +1,6 @@
 """Queries that run a whole batch job in a scratch folder and report on what it wrote."""
 
+import uuid
 from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
@@ -7,15 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.operators import differences, inventory, quality
-from creaseline.plans import merges, preview, rebuild, restatement, triage
+from creaseline.operators import differences, inventory, quality, screening
+from creaseline.plans import merges, preview, rebuild, restatement, restoration, triage, withdrawal
+from creaseline.plans.check_counts import MATCH_CHECKS
 from creaseline.plans.intake import take_in
+from creaseline.plans.recount import open_ledgers
 from creaseline.plans.restart_drill import rehearse_restart
-from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, STAT_TABLES
+from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, MENTIONS_TABLE, STAT_TABLES
+from creaseline.queries.records import lb_most_runs
 from creaseline.queries.validation import LEAGUE
 from creaseline.runtime.parallel import for_each
 from creaseline.runtime.scratch import scratch_folder
-from creaseline.sinks import exports
+from creaseline.sinks import database, exports, name_index, season_export
 from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.dataset import STORED_NAMES, Dataset
 
@@ -42,6 +46,14 @@ def _with_stored_names(report: DataFrame) -> DataFrame:
     return report.replace(STORED_NAMES, subset=["table_name"])
 
 
+def _movements(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    summaries = [
+        differences.change_summary(rows, after[name]).selectExpr(f"'{name}' AS table_name", "*")
+        for name, rows in before.items()
+    ]
+    return reduce(DataFrame.union, summaries)
+
+
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild, check and export all 26 tables; count each as built and as read back.
 
@@ -57,7 +69,7 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         return exports.count_export(spark, path, file_format) if path else {}
 
     counters = {
-        "row_count": built.warehouse.row_counts,
+        "row_count": built.warehouse.recorded_counts,
         "parquet_rows": partial(exported, "parquet"),
         "csv_rows": partial(exported, "csv"),
     }
@@ -160,13 +172,96 @@ def merge_and_refresh_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, policies = _new_warehouse(spark), data.policies
     merges.adopt({name: getattr(data, name) for name in STORED_NAMES}, warehouse)
     rebuild.build_stat_tables({**policies.as_tables(), **warehouse}, warehouse)
+    open_ledgers(warehouse, policies, LEAGUE)
     before = {name: warehouse[name] for name in STAT_TABLES}
     merges.merge_and_refresh(take_in(data.match_files, policies), warehouse, policies, LEAGUE)
-    summaries = [
-        differences.change_summary(rows, warehouse[name]).selectExpr(f"'{name}' AS table_name", "*")
-        for name, rows in before.items()
+    return _movements(before, warehouse)
+
+
+def refresh_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish check counts per match, merge the files, and show the faults mended, left or new."""
+    data = Dataset(spark, data_dir)
+    warehouse, policies = _new_warehouse(spark), data.policies
+    merges.adopt({name: getattr(data, name) for name in STORED_NAMES}, warehouse)
+    open_ledgers(warehouse, policies, LEAGUE)
+    before = warehouse[MATCH_CHECKS]
+    merges.merge_and_refresh(take_in(data.match_files, policies), warehouse, policies, LEAGUE)
+    return (
+        quality.fault_changes(before, warehouse[MATCH_CHECKS])
+        .join(warehouse[merges.MATCH_CHANGES], "match_id", "left")
+        .selectExpr("* EXCEPT (action)", "action IS NOT NULL AS has_file")
+    )
+
+
+def withdraw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the 26 tables, withdraw the surplus copies of matches, and show how each moved."""
+    data, names = Dataset(spark, data_dir), BASE_TABLES | STAT_TABLES
+    files, policies, thresholds = data.match_files, data.policies, LEAGUE.without_floors()
+    warehouse = _new_warehouse(spark)
+    rebuild.load_tables(files, policies, warehouse, names | MENTIONS_TABLE)
+    open_ledgers(warehouse, policies, thresholds)
+    before = {name: warehouse[name] for name in names}
+    copies = screening.duplicate_files(screening.accepted(screening.screen_files(files, policies)))
+    surplus = copies.where("match_id != keep_match_id")
+    withdrawal.withdraw_matches(surplus, warehouse, policies, thresholds)
+    return _movements(before, warehouse)
+
+
+def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the 26 tables as a database of the catalog, and list what a new session finds there."""
+    data, name = Dataset(spark, data_dir), f"cricket_{uuid.uuid4().hex}"
+    rebuild.build_database(data.match_files, data.policies, name, scratch_folder(spark, "database"))
+    return database.manifest(spark, name)
+
+
+def export_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored match tables divided by season, and sum up each portion as read back."""
+    data, path = Dataset(spark, data_dir), scratch_folder(spark, "export")
+    tables = {STORED_NAMES[name]: getattr(data, name) for name in MATCH_TABLES}
+    season_export.export_by_season(tables, data.matches, path)
+    export = season_export.SeasonExport(spark, path)
+    rows = [
+        export.whole(name).selectExpr(
+            f"'{name}' AS table_name",
+            "portion",
+            "match_id",
+            f"{differences.row_total(table, 'bigint')} AS total",
+        )
+        for name, table in tables.items()
     ]
-    return reduce(DataFrame.union, summaries)
+    return (
+        reduce(DataFrame.union, rows)
+        .groupBy("table_name", "portion")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("match_id").alias("matches"),
+            F.sum("total").alias("bigint_sum"),
+        )
+        .join(export.portions, "portion")
+        .select("table_name", "season", "orphans", "row_count", "matches", "bigint_sum")
+    )
+
+
+def restore_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a file for each stored match that one can give exactly, and count what it holds."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "restored")
+    documents = restoration.restore_match_files(data.base_tables(), data.policies, output).documents
+    flattened = {name: recipe.build(documents) for name, recipe in MATCH_TABLES.items()}
+    contents = inventory.contents_by_match(flattened, runs="total")
+    return contents.join(data.matches.select("match_id"), "match_id", "right").selectExpr(
+        "match_id",
+        "match_rows IS NOT NULL AS restored",
+        "* EXCEPT (match_id, match_rows, total_runs)",
+        "total_runs AS runs",
+    )
+
+
+def look_up_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the register by name, and look up who bears each name on the board of most runs."""
+    path = f"{scratch_folder(spark, 'names')}/index"
+    name_index.write_name_index(Dataset(spark, data_dir).players, path)
+    names = {row.display_name for row in lb_most_runs(spark, data_dir).collect()}
+    return name_index.look_up(spark, path, names)
 
 
 def diff_corrected_matches(spark: SparkSession, data_dir: str) -> DataFrame:

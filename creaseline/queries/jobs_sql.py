@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping
 
 from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, STAT_TABLES
-from creaseline.queries import records_sql, validation_sql
+from creaseline.queries import ingest_sql, records_sql, validation_sql
 from creaseline.queries.ingest_sql import BASE_TABLE_CTES, LINK_FALLBACK_PLAYERS
 from creaseline.queries.records_sql import FACED, tally, total
 from creaseline.queries.validation_sql import QUALITY_REPORT_WITHOUT_FLOORS
@@ -166,27 +166,155 @@ def _merged(name: str) -> str:
     return f"{kept} UNION ALL {_in_files(name)}"
 
 
-def _movement(table: str) -> str:
-    def control_total(kind: str) -> str:
-        return f"""(SELECT coalesce(sum(cell), 0)::{kind} FROM (UNPIVOT (
-            SELECT if(typeof(COLUMNS(*)) = '{kind}', TRY_CAST(COLUMNS(*) AS {kind}), NULL)
-            FROM later) ON COLUMNS(*) INTO NAME heading VALUE cell))"""
+def _control_total(kind: str, rows: str) -> str:
+    return f"""(SELECT coalesce(sum(cell), 0)::{kind} FROM (UNPIVOT (
+        SELECT if(typeof(COLUMNS(*)) = '{kind}', TRY_CAST(COLUMNS(*) AS {kind}), NULL)
+        FROM {rows}) ON COLUMNS(*) INTO NAME heading VALUE cell))"""
 
-    statement = getattr(records_sql, table.upper())
-    shadows = ", ".join(f"{old} AS (FROM merged_{name})" for name, old in STORED_NAMES.items())
+
+def _movement(table: str, earlier: str, later: str) -> str:
     return f"""(
-    WITH earlier AS ({statement}), later AS (WITH {shadows} FROM ({statement}))
+    WITH earlier AS ({earlier}), later AS ({later})
     SELECT '{table}' AS table_name, (SELECT count(*) FROM earlier) AS rows_before,
         (SELECT count(*) FROM later) AS rows_after,
         (SELECT count(*) FROM (FROM earlier EXCEPT ALL FROM later)) AS rows_removed,
         (SELECT count(*) FROM (FROM later EXCEPT ALL FROM earlier)) AS rows_added,
-        {control_total("BIGINT")} AS bigint_sum, {control_total("DOUBLE")} AS double_sum)"""
+        {_control_total("BIGINT", "later")} AS bigint_sum,
+        {_control_total("DOUBLE", "later")} AS double_sum)"""
+
+
+def _over(prefix: str, statement: str) -> str:
+    """A statement about the stored tables, applied to the tables with this prefix instead."""
+    shadows = ", ".join(f"{old} AS (FROM {prefix}_{name})" for name, old in STORED_NAMES.items())
+    return f"WITH {shadows} FROM ({statement})"
 
 
+_STATISTICS = {name: getattr(records_sql, name.upper()) for name in STAT_TABLES}
+_MERGED = ", ".join(f"merged_{name} AS MATERIALIZED ({_merged(name)})" for name in STORED_NAMES)
+
 MERGE_AND_REFRESH_STATS = f"""
+WITH {BASE_TABLE_CTES}, {_MERGED}
+{" UNION ALL ".join(_movement(n, sql, _over("merged", sql)) for n, sql in _STATISTICS.items())}
+"""
+
+_FAULTS = f"""
+SELECT match_id, check_name, count(*) AS faults FROM (
+    SELECT match_id, 'innings_totals' AS check_name FROM ({validation_sql.CHECK_INNINGS_TOTALS})
+    UNION ALL SELECT match_id, 'orphan_deliveries'
+    FROM stored_deliveries ANTI JOIN stored_matches USING (match_id)
+    UNION ALL SELECT match_id, 'unresolved_batters'
+    FROM stored_deliveries ANTI JOIN stored_players ON batter_id = player_id
+    UNION ALL SELECT match_id, 'unresolved_teams'
+    FROM stored_matches ANTI JOIN team_policy ON team1 = franchise_id
+    UNION ALL SELECT match_id, 'win_margins' FROM ({validation_sql.CHECK_WIN_MARGINS}))
+GROUP BY ALL"""
+
+REFRESH_CHECK_COUNTS = f"""
+WITH {BASE_TABLE_CTES}, {_MERGED}
+SELECT match_id, check_name, coalesce(b.faults, 0) AS faults_before,
+    coalesce(a.faults, 0) AS faults_after,
+    CASE WHEN a.faults IS NULL THEN 'mended' WHEN b.faults IS NULL THEN 'new'
+        ELSE 'remaining' END AS status,
+    match_id IN (SELECT match_id FROM accepted) AS has_file
+FROM ({_FAULTS}) b FULL JOIN ({_over("merged", _FAULTS)}) a USING (match_id, check_name)
+"""
+
+
+def _rebuilt(name: str, prefix: str) -> str:
+    return _over(prefix, _STATISTICS[name]) if name in STAT_TABLES else f"FROM {prefix}_{name}"
+
+
+_WITHDRAWALS = " UNION ALL ".join(
+    _movement(name, _rebuilt(name, "whole"), _rebuilt(name, "new"))
+    for name in BASE_TABLES | STAT_TABLES
+)
+
+WITHDRAW_MATCHES = f"""
+WITH {BASE_TABLE_CTES},
+{", ".join(f"whole_{name} AS MATERIALIZED (FROM new_{name})" for name in BASE_TABLES)},
+remaining_files AS MATERIALIZED (
+    FROM match_files ANTI JOIN ({ingest_sql.DUPLICATE_MATCH_FILES})
+    ON file_name = match_id || '.json' AND match_id <> keep_match_id)
+FROM (WITH match_files AS (FROM remaining_files), {BASE_TABLE_CTES} {_WITHDRAWALS})
+"""
+
+
+def _listing(name: str) -> str:
+    return f"""(
+    WITH listed AS ({_rebuilt(name, "new")}), size AS (SELECT count(*) FROM listed)
+    SELECT '{name}' AS table_name, list(column_name) AS column_names,
+        list(CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'VARCHAR[]' THEN 'array<string>'
+            ELSE lower(column_type) END) AS column_types,
+        (FROM size) AS recorded_rows, (FROM size) AS queried_rows
+    FROM (DESCRIBE FROM listed))"""
+
+
+TABLE_MANIFEST = f"""
+WITH {BASE_TABLE_CTES} {" UNION ALL ".join(map(_listing, BASE_TABLES | STAT_TABLES))}
+"""
+
+
+def _portions(name: str) -> str:
+    numbers = re.findall(r"(\w+) bigint", getattr(schemas, name.upper()))
+    return f"""
+    SELECT '{STORED_NAMES[name]}' AS table_name, coalesce(m.season, '*') AS season,
+        m.season IS NULL AS orphans, count(*) AS row_count, count(DISTINCT t.match_id) AS matches,
+        {" + ".join(["0::BIGINT", *(total(f"t.{column}") for column in numbers)])} AS bigint_sum
+    FROM {STORED_NAMES[name]} t LEFT JOIN stored_matches m USING (match_id) GROUP BY m.season"""
+
+
+EXPORT_BY_SEASON = " UNION ALL ".join(map(_portions, MATCH_TABLES))
+
+LOOK_UP_TOP_SCORERS = f"""
+WITH record_claims AS (SELECT display_name AS holder FROM ({records_sql.LB_MOST_RUNS}))
+FROM ({ingest_sql.FIND_PLAYERS})
+"""
+
+
+def _held(measure: str, name: str) -> str:
+    rows = f"FROM {STORED_NAMES[name]} t WHERE t.match_id = m.match_id"
+    return f"if(restored, (SELECT {measure} {rows}), NULL)"
+
+
+_SAME_INNINGS = "match_id, innings_no, is_super_over, batting_team, bowling_team"
+
+# Instead of writing documents, this lists everything that flattening one can never give.
+RESTORE_MATCH_FILES = f"""
 WITH {BASE_TABLE_CTES},
-{", ".join(f"merged_{name} AS MATERIALIZED ({_merged(name)})" for name in STORED_NAMES)}
-{" UNION ALL ".join(map(_movement, STAT_TABLES))}
+impossible AS (
+    SELECT match_id FROM stored_matches
+    WHERE (team1_name, team1) NOT IN (SELECT (raw_name, franchise_id) FROM team_of)
+        OR (team2_name, team2) NOT IN (SELECT (raw_name, franchise_id) FROM team_of)
+        OR venue_id NOT IN (SELECT venue_id FROM venue_of)
+        OR {ingest_sql.season_year("season")} IS NULL OR toss_winner NOT IN (team1, team2)
+        OR winner NOT IN (team1, team2) OR eliminator_winner NOT IN (team1, team2)
+    UNION SELECT match_id FROM stored_innings i JOIN stored_matches USING (match_id)
+    QUALIFY innings_no <> row_number() OVER (PARTITION BY match_id ORDER BY innings_no)
+        OR list_sort([batting_team, bowling_team]) <> list_sort([team1, team2])
+        OR NOT (isfinite(target_overs) AND isfinite(powerplay_from) AND isfinite(powerplay_to))
+    UNION SELECT match_id FROM stored_innings i
+    WHERE [total_runs, legal_balls] <> (
+            SELECT [{total("runs_total")}, {tally(records_sql.LEGAL)}] FROM stored_deliveries d
+            WHERE d.match_id = i.match_id AND d.innings_no = i.innings_no)
+        OR wickets <> (SELECT count(*) FROM stored_dismissals w
+            WHERE w.match_id = i.match_id AND w.innings_no = i.innings_no)
+    UNION SELECT match_id FROM stored_deliveries ANTI JOIN stored_innings USING ({_SAME_INNINGS})
+    UNION SELECT match_id FROM stored_deliveries
+    WINDOW balls AS (PARTITION BY match_id, innings_no ORDER BY delivery_seq)
+    QUALIFY delivery_seq <> row_number() OVER balls OR (ball_in_over = 1 OR (
+        ball_in_over = lag(ball_in_over) OVER balls + 1 AND over_no = lag(over_no) OVER balls
+    )) IS NOT TRUE
+    UNION SELECT match_id FROM stored_dismissals w
+    LEFT JOIN stored_deliveries d USING ({_SAME_INNINGS}, delivery_seq, over_no)
+    WHERE d.bowler_id IS NULL
+        OR w.bowler_id IS DISTINCT FROM if(kind IN {ingest_sql.BOWLER_KINDS}, d.bowler_id, NULL)
+    UNION SELECT match_id FROM (SELECT *, fielding_team AS bowling_team FROM stored_fielding)
+    ANTI JOIN stored_dismissals USING (match_id, innings_no, is_super_over, bowling_team, kind)
+    UNION SELECT match_id FROM stored_appearances a JOIN stored_matches m USING (match_id)
+    WHERE team NOT IN (team1, team2) OR a.season <> m.season)
+SELECT *, {", ".join(f"{_held('count(*)', name)} AS {name}" for name in _FACTS)},
+    {_held(total("runs_total"), "deliveries")} AS runs
+FROM (SELECT match_id, match_id NOT IN (FROM impossible) AS restored FROM stored_matches) m
 """
 
 

@@ -1,6 +1,9 @@
 """Rebuilds and merges from real files to published tables, also through the command line."""
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +17,7 @@ from creaseline.sinks import exports
 from creaseline.sinks.warehouse import Release, Warehouse
 from tests.builders import TEAMS, VENUES, ball, document, turn, values, wicket, write_files
 
+PROJECT = Path(__file__).parents[1]
 FIRST = document(
     turn([ball(6), ball(0, wicket("caught", "Yan"))]), players={"Owls": ["Ana", "Bo"]}
 )
@@ -45,7 +49,7 @@ def test_the_commands_from_rebuild_to_export(spark, tmp_path, capsys):
     status, printed = run(*build, "--strict")
     assert status == 1 and "900.json: bad_json" in printed and not (tmp_path / "out").exists()
 
-    status, printed = run(*build)
+    status, printed = run(*build, "--keep-mentions")
     assert status == 0 and printed.count("PASS") == 9
     sizes = exports.count_export(spark, str(export), "csv")
     assert sizes.keys() == (BASE_TABLES | STAT_TABLES).keys() and sizes["deliveries"] == 2
@@ -61,6 +65,23 @@ def test_the_commands_from_rebuild_to_export(spark, tmp_path, capsys):
     assert run("validate", *warehouse, *checks)[0] == 0
     assert run("validate", "--warehouse", tmp_path / "nowhere", *checks)[0] == 1
 
+    assert run("withdraw", "100", *policies, *warehouse, *checks)[0] == 0
+    assert run("compact", *warehouse)[0] == 0
+    assert run("publish", *warehouse, "--database", "served", "--output", tmp_path / "db")[0] == 0
+    assert values(spark.newSession().sql("SELECT display_name FROM served.lb_most_runs")) == ["Bo"]
+    assert run("export-seasons", *warehouse, "--output", tmp_path / "seasons")[0] == 0
+    assert len([*tmp_path.glob("seasons/*/*/portion=2019")]) == 3
+    assert run("index-names", *warehouse, "--output", tmp_path / "names")[0] == 0
+    assert "|zed " in run("find", "Zed", "--index", tmp_path / "names")[1]
+    assert run("restore", *warehouse, *policies, "--output", tmp_path / "files")[0] == 0
+    restored = spark.read.parquet(f"{tmp_path}/files/match_files.parquet")
+    assert values(restored, "file_name") == ["200.json"]
+
+    for file in tmp_path.glob("out/warehouse/*/batting_career/*/*/*.parquet"):
+        file.unlink()
+    status, printed = run("validate", *warehouse, *checks)
+    assert status == 1 and "batting_career has 0 rows of 1" in printed
+
 
 @pytest.mark.parametrize("stop_after", ["deliveries", "venues"])
 def test_a_restarted_rebuild_equals_an_undisturbed_one(spark, make, tmp_path, stop_after):
@@ -140,8 +161,26 @@ def test_a_second_rebuild_leaves_no_row_of_the_first(spark, make, tmp_path):
     for folder, name in [("first", "100.json"), ("second", "_2:00.json")]:
         files = write_files(tmp_path / folder, {name: FIRST})
         rebuild(spark, files, make.policies, Thresholds(3, "owl"), str(tmp_path / "out"))
-    for table in ("warehouse/deliveries", "export/parquet/deliveries"):
-        assert values(spark.read.parquet(f"{tmp_path}/out/{table}"), "match_id") == ["_2:00"] * 2
+    for table in ("warehouse/*/deliveries", "export/parquet/deliveries"):
+        (path,) = tmp_path.glob(f"out/{table}")
+        assert values(spark.read.parquet(str(path)), "match_id") == ["_2:00"] * 2
+
+
+def test_builds_of_two_processes_never_share_a_tables_path(spark, make, tmp_path):
+    earlier_process = f"""
+from creaseline.runtime.session import build_session
+from creaseline.sinks.warehouse import Warehouse
+spark = build_session("local[1]", {{"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"}})
+with Warehouse(spark, {str(tmp_path)!r}).release(keep_others=False) as release:
+    release.write("matches", spark.sql("SELECT '100' AS match_id"))
+"""
+    subprocess.run([sys.executable, "-c", earlier_process], cwd=PROJECT, check=True, timeout=300)
+    warehouse = Warehouse(spark, tmp_path)
+    earlier = f"{tmp_path}/{warehouse.build}"
+    load_tables(make.files({"200.json": SECOND}), make.policies, warehouse)
+    found = [spark.read.parquet(str(path)) for path in tmp_path.rglob("matches")]
+    assert sorted(values(rows, "match_id") for rows in found) == [["100"], ["200"]]
+    assert earlier in warehouse.leftovers()
 
 
 def test_refreshed_statistics_equal_a_rebuild_and_come_with_their_facts(
