@@ -15,11 +15,11 @@ SLICE_BYTES = 5 * 1024 * 1024
 SLICE_ROWS = 10_000
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+        if batch.num_rows > 1 and batch.nbytes > size:
             half = batch.num_rows // 2
-            yield from _slices([batch.slice(0, half), batch.slice(half)])
+            yield from _slices([batch.slice(0, half), batch.slice(half)], size)
         elif batch.num_rows:
             yield batch
 
@@ -33,13 +33,16 @@ def _arrays(columns: Iterable[Sequence], schema: pa.Schema) -> list[pa.Array]:
 
 
 def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], returns: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each slice of rows into any number of batches, without a shuffle."""
     ship_package(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, slice_bytes):
             yield from function(batch)
 
     return rows.mapInArrow(apply, returns)
@@ -52,6 +55,7 @@ def map_columns(
     reads: Sequence[str],
     keeps: Sequence[str],
     adds: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Call ``function`` with the ``reads`` columns of each slice of rows, without a shuffle.
 
@@ -62,7 +66,7 @@ def map_columns(
     added_arrow = to_arrow_schema(added)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, slice_bytes):
             results = _arrays(function(*batch.select(reads).columns), added_arrow)
             yield pa.record_batch(batch.select(keeps).columns + results, [*keeps, *added.names])
 

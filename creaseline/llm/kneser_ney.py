@@ -28,13 +28,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creaseline.llm.batches import map_slices
-from creaseline.llm.word_ids import ID_BITS, NO_WORD, pair_keys, split_words
+from creaseline.llm.word_ids import BATCH_BYTES, ID_BITS, NO_WORD, pair_keys, split_words
 from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.scratch import materialize
 
 CLASSES = ("toxic", "ordinary")
 # Runs of three words travel in parcels, one per lot, and a lot is the work of one counting task.
-TEXT_BYTES_PER_LOT = 4 * 1024 * 1024
+TEXT_BYTES_PER_LOT = 2 * 1024 * 1024
 
 _PARCEL = ("context", "word", "before", "new_pair", "new_word")
 
@@ -94,7 +94,7 @@ def _is_first(text_no: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _parcels(batch: pa.RecordBatch, lots: int) -> Iterator[pa.RecordBatch]:
     """The different runs of three words, with the texts that have the last two or one first there.
 
-    As lists, they take less than half the room in a shuffle that rows would.
+    As sorted lists, they take less than half the room in a shuffle that rows would.
     """
     words = split_words(batch["text"])
     context = words.back(1)
@@ -113,7 +113,8 @@ def _parcels(batch: pa.RecordBatch, lots: int) -> Iterator[pa.RecordBatch]:
     names = runs.column_names
     runs = runs.group_by(names[:5], use_threads=False).aggregate([(n, "sum") for n in names[5:]])
     kinds = dict.fromkeys(names, pa.int32()) | {"is_toxic": pa.bool_()}
-    runs = runs.rename_columns(names).cast(pa.schema(kinds)).sort_by("context")
+    runs = runs.rename_columns(names).cast(pa.schema(kinds))
+    runs = runs.sort_by([(name, "ascending") for name in ("new_pair", "new_word", "context")])
     parcels = runs.group_by(names[:2], use_threads=False).aggregate([(n, "list") for n in _PARCEL])
     yield from parcels.rename_columns(names).to_batches()
 
@@ -133,9 +134,9 @@ def pair_counts(examples: DataFrame, lots: int) -> DataFrame:
     ``_texts`` have the pair, and ``_firsts`` have the word for the first time in it. A common pair
     leaves each batch only once for each different word before it.
     """
-    lists = ", ".join(f"{name} array<int>" for name in _PARCEL)
+    returns = ", ".join(["lot int", "is_toxic boolean", *(f"{n} array<int>" for n in _PARCEL)])
     return (
-        map_slices(examples, partial(_parcels, lots=lots), f"lot int, is_toxic boolean, {lists}")
+        map_slices(examples, partial(_parcels, lots=lots), returns, BATCH_BYTES)
         .repartition(lots, "lot")
         .select("lot", "is_toxic", F.inline_outer(F.arrays_zip(*_PARCEL)))
         .groupBy("lot", "context", "word", "before", "is_toxic")

@@ -1,7 +1,7 @@
 """Add up, for each text, the weights of its words and word pairs from a table of any size.
 
 The most frequent keys are broadcast and looked up while the texts are read. Any others are rare, so
-they are joined without a hot key, and a bitmap lets only their likely occurrences into that join.
+they are joined without a hot key, and a filter lets only their likely occurrences into that join.
 """
 
 import numpy as np
@@ -12,28 +12,12 @@ from pyspark.sql import functions as F
 
 from creaseline.llm.batches import map_columns
 from creaseline.llm.bracketing import mark_highest
-from creaseline.llm.word_ids import NO_WORD, pair_keys, split_words
+from creaseline.llm.key_filter import KeyFilter
+from creaseline.llm.word_ids import BATCH_BYTES, NO_WORD, pair_keys, split_words
 from creaseline.runtime.scratch import materialize
 
-# Each of these makes at most 16 MB. The bitmap's size is a prime, so that all bits of a key count.
+# About 16 MB.
 BROADCAST_KEYS = 1_000_000
-BITMAP_BITS = 134_217_689
-
-
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    slots = keys.selectExpr(f"key % {BITMAP_BITS} AS slot")
-    cells = slots.groupBy(F.expr("slot div 64")).agg(F.expr("bit_or(1L << int(slot % 64))"))
-    places, values = (column.to_numpy() for column in cells.toArrow().columns)
-    bitmap = np.zeros(BITMAP_BITS // 64 + 1, np.int64)
-    bitmap[places] = values
-    return bitmap
-
-
-def _may_hold(bitmap: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
-    if bitmap is None:
-        return np.zeros(len(keys), bool)
-    cells, bits = np.divmod(keys % BITMAP_BITS, 64)
-    return (bitmap[cells] >> bits) & 1 == 1
 
 
 def sum_weights(
@@ -48,23 +32,29 @@ def sum_weights(
     has_rare = not rare.isEmpty()
     # A key that the index lacks gets the place -1, where the added zero is.
     lookup = pd.Index(common["key"].to_numpy()), np.append(common["weight"].to_numpy(), 0.0)
-    lookup += (_bitmap(rare) if has_rare else None,)
+    lookup += (KeyFilter.of(rare) if has_rare else None,)
     shared = texts.sparkSession.sparkContext.broadcast(lookup)
 
     def add_up(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        index, values, bitmap = shared.value
+        index, values, rare_keys = shared.value
         words = split_words(batch)
         keys = np.column_stack([pair_keys(one, words.ids) for one in (NO_WORD, words.back(1))])
         keys, text_no = keys.ravel(), words.text_no.repeat(2)
         totals = np.bincount(text_no, values[index.get_indexer(keys)])
-        is_open = _may_hold(bitmap, keys)
-        starts = np.searchsorted(text_no[is_open], np.arange(len(batch) + 1))
-        open_keys = pa.ListArray.from_arrays(starts, keys[is_open])
+        unsure = rare_keys.passing(keys) if rare_keys else []
+        starts = np.searchsorted(text_no[unsure], np.arange(len(batch) + 1))
+        open_keys = pa.ListArray.from_arrays(starts, keys[unsure])
         return np.bincount(words.text_no) - 1, totals, open_keys
 
     others = texts.drop("text").columns
-    adds = "n_words bigint, total double, open_keys array<bigint>"
-    sums = map_columns(texts, add_up, reads=["text"], keeps=others, adds=adds)
+    sums = map_columns(
+        texts,
+        add_up,
+        reads=["text"],
+        keeps=others,
+        adds="n_words bigint, total double, open_keys array<bigint>",
+        slice_bytes=BATCH_BYTES,
+    )
     if not has_rare:
         return sums.drop("open_keys")
     sums = materialize(sums.withColumn("row_no", F.monotonically_increasing_id()), "sums")

@@ -10,6 +10,8 @@ from xxhash import xxh3_64_intdigest
 # The id that closes each text and so also opens the next, and one that no word has.
 BOUNDARY, NO_WORD = 0, 1
 ID_BITS = 31
+# The arrays made from a batch take some fifty times the room of its texts.
+BATCH_BYTES = 2 * 1024 * 1024
 
 _SEPARATORS = r"[^\pL\pM\pN ]+"
 # Scripts that are written without spaces. Each of their characters counts as a word.
