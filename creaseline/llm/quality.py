@@ -1,7 +1,7 @@
 """Document quality by hierarchical empirical Bayes.
 
-A classifier turns a text's statistics and spelling into a likelihood ratio. Its prior comes from the
-document's site: each path's share of good documents is drawn around its host's, and each host's
+A classifier turns a text's statistics and spelling into a likelihood ratio. Its prior comes from
+the document's site: each path's share of good documents is drawn around its host's, and each host's
 around the corpus's. How tightly is estimated from the corpus itself. So a sparse site is shrunk to
 the level above it, and sites count only as far as they really differ.
 """
@@ -39,7 +39,7 @@ class Classifier:
     good_rate: float = UNTRAINED_RATE
 
     def evidence(self, features: Column, gibberish: Column) -> Column:
-        """The log likelihood ratio of good against either kind of bad: as labelled, or gibberish."""
+        """The log likelihood ratio of good against bad, whether as labelled or as gibberish."""
         terms = (weight * features[n] for n, weight in enumerate(self.weights))
         shape = sum(terms, F.lit(self.offset))
         if self.weights:
@@ -172,7 +172,8 @@ def score_quality(
     alone = _updated(F.lit(classifier.good_rate), F.col("evidence"))
     taught = F.when(F.isnotnull("features") & bool(classifier.weights), F.col("label"))
     evidence = classifier.evidence(F.col("features"), F.col("gibberish"))
-    judged = described.withColumn("evidence", evidence).withColumn("belief", F.coalesce(taught, alone))
+    judged = described.withColumn("evidence", evidence)
+    judged = judged.withColumn("belief", F.coalesce(taught, alone))
     score = F.coalesce(_updated(F.col("path_prior"), F.col("evidence")), F.lit(0.0))
     return _with_site_priors(judged).select(
         "doc_id",

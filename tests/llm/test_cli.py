@@ -76,3 +76,13 @@ def test_examples_and_shards_are_written(run, stored):
     assert values(run("chat", turns), "speaker") == ["al", "bo"]
     shards = run("shard", stored(enumerate("abc")), "--shards", "2")
     assert values(shards, "shard", "slot") == [(0, 0), (0, 1), (1, 0)]
+
+
+def test_toxic_documents_go_a_share_is_drawn_and_conversations_are_repaired(run, stored):
+    docs = [(n, prose(n, 30) + " grobnak" * (n < 30)) for n in range(200)]
+    labels = stored([(n, 1, int(n < 30)) for n in range(5, 195)], "labels")
+    assert values(run("detoxify", stored(docs), "--labels", labels), "doc_id") == [*range(30, 200)]
+    drawn = run("resample", stored(docs), "--target", stored(docs[:9]), "--percent", "5")
+    assert drawn.count() == 10
+    turns = stored([(1, 0, "user", "Hi."), (1, 1, "user", "Hello.")], "conversations")
+    assert values(run("repair", turns), "audit") == ["KR"]

@@ -109,7 +109,8 @@ def plain_hits(text: str, items: list[tuple], width: int) -> list[tuple]:
     for item_id, item in items:
         size = min(width, len(own := item.split()))
         windows = {tuple(own[n : n + size]) for n in range(len(own) - size + 1)}
-        hits += [(n, n + size, item_id) for n in range(len(words)) if (*words[n:][:size],) in windows]
+        starts = [n for n in range(len(words)) if tuple(words[n : n + size]) in windows]
+        hits += [(start, start + size, item_id) for start in starts]
     return hits
 
 
@@ -146,7 +147,8 @@ def test_findings_and_cuts_equal_plain_ones_from_one_scan(spark, bytes_per_autom
 
 def test_a_megabyte_of_nested_matches_is_cut(spark):
     docs = documents(spark, [(1, f"a {'red ' * 130_000}{'fox ' * 130_000}b")])
-    assert values(remove_contamination(docs, table(spark, "benchmark", BENCHMARK)), "text") == ["a  b"]
+    cleaned = remove_contamination(docs, table(spark, "benchmark", BENCHMARK))
+    assert values(cleaned, "text") == ["a  b"]
 
 
 def test_automata_come_through_spark_where_pyarrow_cannot_open_the_folder(spark, monkeypatch):

@@ -66,7 +66,8 @@ def test_a_small_graph_gets_the_least_cut_of_all_even_splits(spark):
     def cut(side) -> int:
         return sum((a in side) != (b in side) for a, b in links)
 
-    assert cut({row.doc_id for row in rows if row.shard}) == min(map(cut, combinations(range(12), 6)))
+    least = min(map(cut, combinations(range(12), 6)))
+    assert cut({row.doc_id for row in rows if row.shard}) == least
 
 
 def test_quotas_never_overfill_a_shard():
