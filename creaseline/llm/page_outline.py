@@ -47,6 +47,8 @@ SHAPE_WORDS = frozenset(
 STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 # The share of a container's score that the container around it gets, and that a doubted one keeps.
 INHERITED, DOUBTED = 0.5, 0.2
+# A block is recognised by this many pieces of text, so that nested blocks take linear time.
+MARKED_RUNS = 32
 
 # A comment, an element whose content is no markup, a tag, or a declaration. Each may run to the
 # end of the page, so nothing is scanned twice; html.parser takes quadratic time on broken pages.
@@ -77,6 +79,7 @@ class Element:
     furniture: bool = False
     in_story: bool = False
     named_as: frozenset[str] = frozenset()
+    classed_as: frozenset[str] = frozenset()
     doubted: bool = False
     # What the element is known by on other pages, if their repeating it would make it furniture.
     mark: str | None = None
@@ -96,12 +99,12 @@ class Element:
 
 
 @lru_cache(maxsize=4096)
-def _read_names(names: str) -> tuple[frozenset[str], bool]:
-    """The furniture words of the names that say nothing else, and whether any name has one."""
+def _read_names(names: str) -> tuple[frozenset[str], frozenset[str]]:
+    """The furniture words of the names that say nothing else, and those of all names."""
     plain = [name for name in names.split() if not name.startswith(STATE_PREFIXES)]
     words = [{part.lower() for part in _NAME_PART.findall(name)} - SHAPE_WORDS for name in plain]
     definite = frozenset().union(*(parts for parts in words if parts <= FURNITURE_WORDS))
-    return definite, any(parts & FURNITURE_WORDS for parts in words)
+    return definite, FURNITURE_WORDS & set().union(*words)
 
 
 def _describe(element: Element, attributes: dict[str, str]) -> None:
@@ -112,11 +115,11 @@ def _describe(element: Element, attributes: dict[str, str]) -> None:
     element.furniture = tag in FURNITURE and not (tag == "header" and element.in_story)
     # The id of a heading is made from its words, and an inline 'comment' is part of a program.
     keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    named_as, is_suggested = _read_names(" ".join(attributes.get(key, "") for key in keys))
+    named_as, hints = _read_names(" ".join(attributes.get(key, "") for key in keys))
     element.named_as = named_as | ({tag} & {"form"}) if tag in BLOCKS else named_as - {"comment"}
-    element.doubted = parent.doubted or is_suggested or tag == "form"
-    if tag in BLOCKS and (element.named_as or _read_names(attributes.get("class", ""))[1]):
-        element.mark = _digest(f"{parent.path} {_path_step(tag, attributes)}")
+    element.doubted = parent.doubted or bool(hints) or tag == "form"
+    if tag in BLOCKS and hints:
+        element.classed_as = _read_names(attributes.get("class", ""))[1]
 
 
 def _digest(text: str) -> str:
@@ -216,7 +219,7 @@ class PageOutline:
         builder = _TreeBuilder()
         builder.read(html)
         self._elements, self._runs = builder.elements, builder.runs
-        self._survey()
+        self._take_stock()
         self._judge_names()
         self._score()
         self._containers = [
@@ -225,7 +228,7 @@ class PageOutline:
             if (element.tag in CONTAINERS or not element.parent) and not element.furniture
         ]
 
-    def _survey(self) -> None:
+    def _take_stock(self) -> None:
         """Find what each element holds, whatever it is called: prose, a headline, stories."""
         for element in reversed(self._elements):
             element.all_prose += element.prose
@@ -253,7 +256,7 @@ class PageOutline:
             element.furniture |= element.parent.furniture
 
     def _score(self) -> None:
-        """Add up prose from the leaves, and mark each list of nothing but links by its words."""
+        """Add up prose from the leaves, and mark lists of mere links and doubtful blocks."""
         written = (e.start for e in self._elements if e.prose and not e.furniture)
         first_prose = next(written, len(self._runs))
         for element in self._elements:
@@ -264,6 +267,8 @@ class PageOutline:
                 # Its links are used up, so that the lists around it don't read its words again.
                 element.mark, element.links = _digest(self._text(element)), 0
                 element.furniture = not element.in_story and element.start < first_prose
+            if element.classed_as and not element.furniture:
+                element.mark = self._doubtful_mark(element)
             if not element.furniture:
                 parent = element.parent
                 parent.links += element.links
@@ -272,6 +277,14 @@ class PageOutline:
         for element in self._elements[1:]:
             element.furniture |= element.parent.furniture
 
+    def _doubtful_mark(self, element: Element) -> str:
+        """Adverts, comments and links vary from page to page. Other furniture repeats its words."""
+        wording = ""
+        if element.prose and not element.classed_as & FOREIGN_WORDS:
+            end = min(element.end or len(self._runs), element.start + MARKED_RUNS)
+            wording = re.sub(r"[\d\s]", "", "".join(t for _, t in self._runs[element.start : end]))
+        return _digest(f"{element.path} {element.tag} {sorted(element.classed_as)} {wording}")
+
     def _text(self, element: Element, left_out: Collection[Element] = ()) -> str:
         runs = self._runs[element.start : element.end]
         return "".join(text for owner, text in runs if not (owner.furniture or owner in left_out))
@@ -291,8 +304,10 @@ class PageOutline:
 
     def features(self) -> list[str]:
         """The page's container paths, and the marks of what doesn't hold most of its prose."""
-        most = self._elements[0].all_prose / 2
-        marks = {e.mark for e in self._elements if e.mark and e.all_prose <= most}
+        held = Counter()
+        for element in self._elements:
+            held[element.mark] += element.prose
+        marks = {mark for mark in held if mark and 2 * held[mark] <= self._elements[0].prose}
         return sorted(marks.union(element.path for element in self._containers))
 
     def text_at(self, path: str | None, repeated: Collection[str] = ()) -> str | None:

@@ -95,14 +95,18 @@ def test_each_of_a_hosts_templates_is_read_at_its_own_path(spark):
 
 
 def test_links_and_doubtful_blocks_go_only_if_the_host_repeats_them(spark):
-    def page(n: int, extra: str = "") -> str:
+    def page(n: int) -> str:
+        story = "".join(f"<p class=ad-free>{prose(seed)}</p>" for seed in (n, n + 1, n + 2))
         own = f"<ul>{f'<li><a href=x>source{n}</a>' * 3}</ul>"
+        own += f"<section class=related-work>{prose(n, 9)}</section>"
         usual = f"<div>{LINKS}</div><div class=acme-share-thing>Shared {n} times</div>"
-        return f"<article><div class=ad-free><p>{prose(n)}</div>{own}{extra}{usual}</article>"
+        usual += f"<div class=acme-comments>{prose(n, 20)}</div>"
+        return f"<article>{story}{own}{usual}</article>"
 
-    pages = [page(0, "<section class=related-work>R</section>"), page(1), page(2), page(3)]
-    texts = [prose(n) + f" source{n}" * 3 for n in range(4)]
-    assert extracted(spark, pages) == [f"{texts[0]} R", *texts[1:]]
+    assert extracted(spark, [*map(page, range(4))]) == [
+        " ".join([*map(prose, (n, n + 1, n + 2)), *[f"source{n}"] * 3, prose(n, 9)])
+        for n in range(4)
+    ]
 
 
 def test_the_vote_is_that_of_a_plain_count(spark):
