@@ -211,7 +211,8 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """Turn ``doc_id, piece_ids`` into ``doc_id, text``, one row per input row.
 
     Control ids spell nothing, and each byte that is no part of a character becomes U+FFFD. A null
-    or empty list gives the empty text; a list with a null or foreign id gives null.
+    or empty list gives the empty text; a list with a null or foreign id gives null. Lists of any
+    length are decoded whole, other columns are ignored, and no rows give no rows.
     """
     compiled = encoded.sparkSession.sparkContext.broadcast(PieceTransducer(model_path))
     return map_columns(
