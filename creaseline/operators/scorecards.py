@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creaseline.functions import ball_sets, rules
+from creaseline.functions.labels import batting_score, bowling_figures
 from creaseline.functions.ratios import per_over
 from creaseline.functions.rules import BALL_KEY, BALLS_PER_OVER, INNINGS_KEY
 from creaseline.runtime.scratch import materialize
@@ -236,3 +237,30 @@ def wickets_in_a_row(deliveries: DataFrame, dismissals: DataFrame) -> DataFrame:
         .withColumn("is_hat_trick", F.col("wickets") >= HAT_TRICK)
         .drop("run")
     )
+
+
+def headlines(
+    innings: DataFrame, batting_innings: DataFrame, bowling_innings: DataFrame
+) -> DataFrame:
+    """Each regular innings in one line: its total, its top scorer and its best bowler, if known.
+
+    Of equal scores the faster counts, and of equal hauls the cheaper; then the smaller id.
+    """
+    top = batting_innings.groupBy(*INNINGS_KEY).agg(
+        F.expr("min((-runs AS shortfall, balls, player_id, runs, is_out)) AS top")
+    )
+    best = bowling_innings.groupBy(*INNINGS_KEY).agg(
+        F.expr("min((-wickets AS shortfall, runs, player_id, wickets)) AS best")
+    )
+    return (
+        rules.regular_play(innings)
+        .join(top, list(INNINGS_KEY), "left")
+        .join(best, list(INNINGS_KEY), "left")
+        .select(
+            *(*INNINGS_KEY, "batting_team", "total_runs", "wickets"),
+            F.col("top.player_id").alias("top_scorer"),
+            F.when(F.isnotnull("top"), batting_score("top.runs", "top.is_out")).alias("top_score"),
+            F.col("best.player_id").alias("best_bowler"),
+            F.nullif(bowling_figures("best.wickets", "best.runs"), F.lit("")).alias("best_figures"),
+        )
+    )

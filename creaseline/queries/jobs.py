@@ -8,13 +8,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.operators import differences, inventory, quality, screening
+from creaseline.operators import differences, inventory, quality, scorecards, screening
 from creaseline.plans import merges, preview, rebuild, restatement, restoration, triage, withdrawal
 from creaseline.plans.check_counts import MATCH_CHECKS
 from creaseline.plans.intake import take_in
 from creaseline.plans.recount import open_ledgers
 from creaseline.plans.restart_drill import rehearse_restart
-from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, MENTIONS_TABLE, STAT_TABLES
+from creaseline.plans.tables import (
+    BASE_TABLES,
+    MATCH_TABLES,
+    MENTIONS_TABLE,
+    STAT_TABLES,
+    innings_figures,
+)
 from creaseline.queries.records import lb_most_runs
 from creaseline.queries.validation import LEAGUE
 from creaseline.runtime.parallel import for_each
@@ -214,6 +220,25 @@ def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.manifest(spark, name)
 
 
+def innings_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish stored tables bucketed by match, and there sum up every innings without a shuffle."""
+    data, name = Dataset(spark, data_dir), f"cricket_{uuid.uuid4().hex}"
+    stored = {n: getattr(data, n) for n in ("matches", "innings", "deliveries", "dismissals")}
+    database.publish_database(stored, name, scratch_folder(spark, "database"))
+    tables = database.open_database(spark, name)
+    return scorecards.headlines(tables["innings"], **innings_figures(tables))
+
+
+def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the files into the stored tables; hold the counts taken while writing to the files."""
+    data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
+    merges.adopt({name: getattr(data, name) for name in STORED_NAMES}, warehouse)
+    counts = {"rows_before": warehouse.recorded_counts()}
+    merges.merge(take_in(data.match_files, data.policies), warehouse)
+    counts |= {"recorded_rows": warehouse.recorded_counts(), "read_rows": warehouse.row_counts()}
+    return _size_report(spark, STORED_NAMES, **counts)
+
+
 def export_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored match tables divided by season, and sum up each portion as read back."""
     data, path = Dataset(spark, data_dir), scratch_folder(spark, "export")

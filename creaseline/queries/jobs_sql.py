@@ -253,6 +253,29 @@ TABLE_MANIFEST = f"""
 WITH {BASE_TABLE_CTES} {" UNION ALL ".join(map(_listing, BASE_TABLES | STAT_TABLES))}
 """
 
+INNINGS_HEADLINES = f"""
+SELECT match_id, innings_no, batting_team, total_runs, wickets, top_scorer, top_score, best_bowler,
+    best_figures
+FROM stored_innings LEFT JOIN (
+    SELECT DISTINCT ON (match_id, innings_no) match_id, innings_no, player_id AS top_scorer,
+        runs || if(is_out, '', '*') AS top_score
+    FROM ({records_sql.BATTING_INNINGS}) ORDER BY runs DESC, balls, player_id
+) USING (match_id, innings_no) LEFT JOIN (
+    SELECT DISTINCT ON (match_id, innings_no) match_id, innings_no, player_id AS best_bowler,
+        wickets || '/' || runs AS best_figures
+    FROM ({records_sql.BOWLING_INNINGS}) ORDER BY wickets DESC, runs, player_id
+) USING (match_id, innings_no)
+WHERE NOT is_super_over
+"""
+
+AUDIT_ROW_COUNTS = f"""
+WITH {BASE_TABLE_CTES}, {_MERGED}
+SELECT table_name, b.row_count AS rows_before, a.row_count AS recorded_rows,
+    a.row_count AS read_rows
+FROM ({_sizes(STORED_NAMES)}) b
+JOIN ({_sizes({name: f"merged_{name}" for name in STORED_NAMES})}) a USING (table_name)
+"""
+
 
 def _portions(name: str) -> str:
     numbers = re.findall(r"(\w+) bigint", getattr(schemas, name.upper()))

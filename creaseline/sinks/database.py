@@ -9,12 +9,12 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creaseline.errors import ConfigurationError
-from creaseline.operators.inventory import row_counts
 from creaseline.runtime.filesystem import Folder, OwnEntries
 from creaseline.runtime.parallel import for_each
 from creaseline.runtime.sizing import BYTES_WORTH_A_TASK, planned_bytes
@@ -61,6 +61,12 @@ def colocating_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def open_database(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """A database's tables by name, ready for the library's operators to join without a shuffle."""
+    session = colocating_session(spark)
+    return {name: session.table(f"{database}.{name}") for name in table_names(session, database)}
+
+
 def buckets_for_database(largest: DataFrame) -> int:
     """Enough buckets for the largest stored table to keep every core busy, and none too large."""
     spark, size = largest.sparkSession, planned_bytes(largest)
@@ -139,17 +145,19 @@ def publish_database(tables: Mapping[str, DataFrame], database: str, path: str)
 def manifest(spark: SparkSession, database: str) -> DataFrame:
     """Each table that a new session finds in a database: its columns, recorded and queried rows."""
     session = spark.newSession()
-    tables = {name: session.table(f"{database}.{name}") for name in table_names(session, database)}
-    described = [
-        (name, *zip(*rows.dtypes), _recorded_rows(session, f"{database}.{name}"))
-        for name, rows in tables.items()
-    ]
-    texts = pa.list_(pa.string())
-    fields = {"table_name": pa.string(), "column_names": texts, "column_types": texts}
-    entry = pa.struct(fields | {"recorded_rows": pa.int64()})
-    listed = session.createDataFrame(pa.Table.from_struct_array(pa.array(described, entry)))
-    queried = row_counts(tables).withColumnRenamed("row_count", "queried_rows")
-    return listed.join(queried, "table_name")
+
+    def entry(name: str) -> DataFrame:
+        rows = session.table(f"{database}.{name}")
+        recorded = _recorded_rows(session, f"{database}.{name}")
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(rows.columns).alias("column_names"),
+            F.lit([kind for _, kind in rows.dtypes]).alias("column_types"),
+            F.lit(recorded).cast("bigint").alias("recorded_rows"),
+            F.count("*").alias("queried_rows"),
+        )
+
+    return reduce(DataFrame.union, for_each(spark, entry, table_names(session, database)).values())
 
 
 def damaged_tables(spark: SparkSession, database: str) -> DataFrame:
