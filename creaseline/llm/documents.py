@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.runtime.scratch import materialize
+from creaseline.runtime.sizing import broadcast_if_few
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -20,10 +23,16 @@ def row_key() -> Column:
 
 
 def kept_rows(docs: DataFrame, decisions: DataFrame, *, once: bool = False) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``row_key`` a decision has ``kept``.
+    """The rows of ``docs``, with all their columns, less those that ``decisions`` hasn't ``kept``.
 
-    With ``once``, only one of the rows that share a key stays.
+    There must be one decision per row, with its ``row_key``. With ``once``, only one of the rows
+    that share a key stays. The texts are not shuffled as long as the keys that go can be broadcast.
     """
-    keys = decisions.where("kept").select("row_key")
-    rows = docs.select(row_key(), F.struct("*").alias("row")).join(keys, "row_key", "left_semi")
-    return (rows.dropDuplicates(["row_key"]) if once else rows).select("row.*")
+    keys = decisions.groupBy("row_key").agg(F.expr("bool_or(kept) AS kept"), F.expr("count(*) n"))
+    exceptions = materialize(keys.where(f"kept IS NOT TRUE OR ({once} AND n > 1)"), "dropped")
+    rows = docs.select(row_key(), F.struct("*").alias("row"))
+    staying = rows.join(broadcast_if_few(exceptions.select("row_key")), "row_key", "left_anti")
+    if not (repeated := exceptions.where("kept").select("row_key")).isEmpty():
+        copies = rows.join(broadcast_if_few(repeated), "row_key", "left_semi")
+        staying = staying.union(copies.dropDuplicates(["row_key"]))
+    return staying.select("row.*")

@@ -1,12 +1,13 @@
 """The digest index must remember texts across loads, sessions and repeats."""
 
 import hashlib
+import random
 import re
 from pathlib import Path
 
 import pytest
 
-from creaseline.llm.documents import kept_rows
+from creaseline.llm.documents import kept_rows, row_key
 from creaseline.llm.exact_duplicates import DigestIndex
 from creaseline.runtime.filesystem import Folder
 from tests.builders import values
@@ -70,12 +71,24 @@ def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     assert "Bucketed: true" in plan[-1] and "Exchange" not in "".join(plan[-3:])
 
 
-def test_applying_the_decisions_shuffles_the_texts_once(spark, tmp_path, settings):
+def test_decisions_equal_those_of_comparing_every_pair(spark, tmp_path):
+    draw = random.Random(6)
+    texts = [None, "", " ", "a", "A", "a ", "\xe9", "e\u0301", *map(str, range(60))]
+    rows = [(doc_id, draw.choice(texts)) for doc_id in draw.sample(range(-500, 500), 200)]
+    expected = []
+    for doc_id, text in sorted(rows):
+        copies = [other for other, its_text in rows if (its_text or "") == (text or "")]
+        expected.append((doc_id, max(copies), len(copies), doc_id == max(copies)))
+    with DigestIndex(spark, str(tmp_path), buckets=3) as index:
+        assert values(index.deduplicate(documents(spark, rows), loads=3), *DECISION) == expected
+
+
+def test_applying_the_decisions_shuffles_no_text(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     docs = documents(spark, [(1, "a"), (2, "a")])
-    kept = kept_rows(docs, DigestIndex(spark, str(tmp_path)).deduplicate(docs), once=True)
-    plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan.partition("LeftSemi")[0], plan
+    kept = kept_rows(docs, docs.select(row_key(), (docs.doc_id == 2).alias("kept")), once=True)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert values(kept, "doc_id") == [2]
 
 
 @pytest.mark.parametrize("loads", [1, 3])
