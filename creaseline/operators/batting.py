@@ -35,22 +35,26 @@ def batting_innings(deliveries: DataFrame, dismissals: DataFrame, matches: DataF
     """One row per batter and regular innings of a known match, with whether it ended out.
 
     Someone run out before facing a ball has no row. A batter with several dismissal entries in
-    one innings has a row for each. The outs ride on their match's row, so the scores join once.
+    one innings has a row for each.
     """
     seasons = matches.select("match_id", "season", season_year().alias("season_year"))
     outs = (
         rules.regular_play(dismissals)
         .where(rules.is_out())
-        .groupBy("match_id")
-        .agg(F.expr("collect_list((innings_no, player_out_id)) AS outs"))
+        .selectExpr("match_id", "innings_no AS out_innings", "player_out_id")
     )
-    own_outs = "filter(outs, o -> o.innings_no = innings_no AND o.player_out_id = player_id)"
+    # With only the match as an equality, both joins share one shuffle of the scores.
+    is_own = """scores.match_id = outs.match_id
+        AND innings_no BETWEEN out_innings AND out_innings
+        AND player_id BETWEEN player_out_id AND player_out_id"""
     return (
         batter_scores(deliveries, "batting_team")
-        .join(seasons.join(outs, "match_id", "left"), "match_id")
-        .selectExpr("*", f"explode_outer({own_outs}) AS dismissal")
+        .join(seasons, "match_id")
+        .alias("scores")
+        .join(outs.alias("outs"), F.expr(is_own), "left")
         .selectExpr(
-            *INNINGS_KEY,
+            "scores.match_id",
+            "innings_no",
             "player_id",
             "batting_team AS team",
             "season",
@@ -59,7 +63,7 @@ def batting_innings(deliveries: DataFrame, dismissals: DataFrame, matches: DataF
             "balls",
             "fours",
             "sixes",
-            "dismissal IS NOT NULL AS is_out",
+            "player_out_id IS NOT NULL AS is_out",
         )
     )
 
