@@ -31,6 +31,7 @@ from creaseline.llm.batches import map_slices
 from creaseline.llm.word_ids import BATCH_BYTES, ID_BITS, NO_WORD, pair_keys, split_words
 from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.scratch import materialize
+from creaseline.runtime.sizing import broadcast_if_few
 
 CLASSES = ("toxic", "ordinary")
 # Runs of three words travel in parcels, one per lot, and a lot is the work of one counting task.
@@ -201,7 +202,8 @@ def fit_contrast(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> Con
 
     telling = _telling(pairs, words, texts, smoothing)
     opened = telling.groupBy("context").agg(*_sums("_kept"), F.count("*").alias("pairs"))
-    contexts = pairs.groupBy("context").agg(*_sums("")).join(opened, "context")
+    contexts = pairs.join(broadcast_if_few(opened.select("context")), "context", "left_semi")
+    contexts = contexts.groupBy("context").agg(*_sums("")).join(opened, "context")
     contexts = materialize(contexts, "contexts")
     spare = contexts.selectExpr("context", "pairs", *(f"{c} - {c}_kept {c}_given" for c in CLASSES))
     telling = with_summary(telling, spare, ["context"], size="pairs", salt_by="word")
