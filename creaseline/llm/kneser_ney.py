@@ -188,7 +188,8 @@ def fit_contrast(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> Con
     texts = examples.agg(*_by_class(F.lit(1)), F.sum(F.octet_length("text")).alias("size")).first()
     if not (texts.toxic and texts.ordinary):
         return Contrast(0.0, spark.createDataFrame([], "key long, weight double, frequency long"))
-    pairs = materialize(pair_counts(examples, texts.size // TEXT_BYTES_PER_LOT + 1), "pairs")
+    pairs = pair_counts(examples, lots=texts.size // TEXT_BYTES_PER_LOT + 1)
+    pairs = materialize(pairs, "pairs", compression="zstd")
 
     words = materialize(_word_counts(pairs), "words")
     totals = words.agg(*_sums("")).first()

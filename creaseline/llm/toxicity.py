@@ -78,7 +78,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     alike = texts.join(broadcast_if_few(known), "doc_id").groupBy(F.xxhash64("text"), "is_toxic")
     firsts = alike.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "is_toxic").distinct()
     firsts = broadcast_if_few(materialize(firsts, "labels"))
-    return materialize(texts.join(firsts, "doc_id").drop("doc_id"), "examples")
+    return materialize(texts.join(firsts, "doc_id").drop("doc_id"), "examples", compression="zstd")
 
 
 def fit_toxicity(
