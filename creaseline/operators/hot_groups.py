@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.runtime.sizing import is_small
+
 ROWS_PER_SHARD = 500_000
 
 
@@ -36,3 +38,32 @@ def with_summary(
         .join(copies, [*keys, "salt"])
         .drop("shards", "salt")
     )
+
+
+def look_up(
+    rows: DataFrame,
+    entries: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    salt_by: str,
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """A left, semi or anti join to a table of ``entries``, such as the register, of any size.
+
+    A small table is left for Spark to broadcast. Otherwise the keys are counted first, and those
+    with more rows than a shard are salted, also if they are null or have no entry. ``counted_in``
+    can name a table with the same keys that is cheaper to read than ``rows``.
+    """
+    if is_small(entries):
+        return rows.join(entries, key, how)
+    keys = (rows if counted_in is None else counted_in).groupBy(F.col(key).alias("hot_key"))
+    hot = keys.agg(F.expr(f"ceil(count(*) / {ROWS_PER_SHARD}) AS shards")).where("shards > 1")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        sized = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("hot_key")), "left")
+        return sized.withColumn("salt", F.expr(salt)).drop("hot_key", "shards")
+
+    dealt = salted(rows, f"pmod(xxhash64({salt_by}), coalesce(shards, 1))")
+    copies = salted(entries, "explode(sequence(0L, coalesce(shards, 1) - 1))")
+    return dealt.join(copies, [key, "salt"], how).drop("salt")

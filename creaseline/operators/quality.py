@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creaseline.errors import QualityError
 from creaseline.functions.rules import INNINGS_KEY
 from creaseline.operators import checks
+from creaseline.operators.hot_groups import look_up
 
 logger = logging.getLogger(__name__)
 
@@ -70,11 +71,10 @@ class Thresholds:
 def _delivery_counts(tables: Mapping[str, DataFrame], *by: str) -> DataFrame:
     """Four checks from one scan of the deliveries, which are summed up before each join."""
     registered = tables["players"].selectExpr("player_id AS batter_id", "true AS is_registered")
+    batters = tables["deliveries"].groupBy(*INNINGS_KEY, "batter_id")
+    batters = batters.agg(F.count("*").alias("balls"), F.sum("runs_total").alias("runs"))
     return (
-        tables["deliveries"]
-        .groupBy(*INNINGS_KEY, "batter_id")
-        .agg(F.count("*").alias("balls"), F.sum("runs_total").alias("runs"))
-        .join(registered, "batter_id", "left")
+        look_up(batters, registered, "batter_id", salt_by="match_id")
         .groupBy(*INNINGS_KEY)
         .agg(
             F.sum("balls").alias("balls"),
@@ -129,12 +129,10 @@ def counts_by_match(tables: Mapping[str, DataFrame], thresholds: Thresholds) ->
 
 def unresolved_batters(tables: Mapping[str, DataFrame]) -> DataFrame:
     """What that check counts for each ``player_id`` that the register lacks, in each match."""
-    return (
-        tables["deliveries"]
-        .groupBy(F.expr("batter_id AS player_id"), "match_id")
-        .agg(F.count("*").alias("unresolved_batters"))
-        .join(tables["players"], "player_id", "left_anti")
-    )
+    batters = tables["deliveries"].groupBy(F.expr("batter_id AS player_id"), "match_id")
+    batters = batters.agg(F.count("*").alias("unresolved_batters"))
+    registered = tables["players"].select("player_id")
+    return look_up(batters, registered, "player_id", "left_anti", salt_by="match_id")
 
 
 def fault_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -167,11 +165,10 @@ def report_from(totals: Sequence[DataFrame], teams: DataFrame, thresholds: Thres
 def broken_matches(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``match_id, failed_checks`` of each match with a row that one of the checks counts."""
     matches, innings, deliveries = tables["matches"], tables["innings"], tables["deliveries"]
-    batters = deliveries.selectExpr("match_id", "batter_id AS player_id").distinct()
     offenders = {
         "innings_totals": checks.innings_totals(innings, deliveries),
         "orphan_deliveries": checks.orphan_deliveries(deliveries, matches),
-        "unresolved_batters": batters.join(tables["players"], "player_id", "left_anti"),
+        "unresolved_batters": unresolved_batters(tables),
         "unresolved_teams": checks.team_refs(matches, tables["teams"]).where("side = 1"),
         "win_margins": checks.win_margins(matches, innings),
     }

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators import people
+from creaseline.operators.hot_groups import look_up
 from creaseline.operators.identity import with_policy_entry
 from creaseline.plans.tables import MATCH_TABLES
 from creaseline.runtime.parallel import for_each
@@ -47,7 +48,8 @@ def _with_new_ids(rows: DataFrame, sides: DataFrame, links: DataFrame) -> DataFr
     for name in _id_columns(rows):
         if name in PLAYER_COLUMNS:
             lookup = broadcast_if_small(links.toDF(name, f"linked_{name}"))
-            restated, new = restated.join(lookup, name, "left"), f"linked_{name}"
+            restated = look_up(restated, lookup, name, salt_by="match_id", counted_in=rows)
+            new = f"linked_{name}"
         elif name == "team2":
             new = "now2"
         else:

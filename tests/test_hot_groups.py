@@ -1,9 +1,15 @@
 """Salting must spread a hot group over tasks and change no row."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from creaseline.operators.hot_groups import with_summary
+from creaseline.operators import hot_groups, quality
+from creaseline.operators.hot_groups import look_up, with_summary
+from creaseline.queries import jobs, jobs_sql
+from creaseline.queries.validation import LEAGUE
+from creaseline.sources.dataset import Dataset
 from tests.builders import values
+from tests.duck import assert_same_rows, run_sql
 
 
 def test_a_hot_group_is_spread_and_every_row_gets_its_summary_once(spark, settings):
@@ -15,3 +21,35 @@ def test_a_hot_group_is_spread_and_every_row_gets_its_summary_once(spark, settin
     found = values(joined.withColumn("task", F.spark_partition_id()), "id", "members", "task")
     assert [row[:2] for row in found] == [(n, 300 if n < 300 else 1) for n in range(900)]
     assert len({task for *_, task in found[:300]}) > 1
+
+
+def as_in_a_huge_archive(monkeypatch, rows_per_shard: int) -> None:
+    monkeypatch.setattr("creaseline.runtime.sizing.BROADCAST_BYTES", 0)
+    monkeypatch.setattr(hot_groups, "ROWS_PER_SHARD", rows_per_shard)
+
+
+@pytest.mark.parametrize(("how", "spread"), [("left", {0, 1, None}), ("left_anti", {1, None})])
+def test_known_unknown_and_null_hot_keys_are_spread(spark, settings, monkeypatch, how, spread):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    as_in_a_huge_archive(monkeypatch, rows_per_shard=20)
+    rows = spark.range(1000).selectExpr("if(id < 900, nullif(id % 3, 2), id) AS key", "id")
+    entries = spark.range(0, 2000, 2).selectExpr("id AS key", "-id AS entry")
+    joined = look_up(rows, entries, "key", how, salt_by="id")
+    found = values(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == values(rows.join(entries, "key", how))
+    tasks = {key: {row[-1] for row in found if row[0] == key} for key, *_ in found}
+    assert {key for key, used in tasks.items() if len(used) > 1} == spread
+
+
+def test_salting_players_changes_no_check_and_no_restated_id(spark, awkward_dir, monkeypatch):
+    def checked() -> list:
+        counts = quality.counts_by_match(tables, LEAGUE), quality.unresolved_batters(tables)
+        return [values(rows) for rows in counts]
+
+    tables = Dataset(spark, awkward_dir).base_tables()
+    usual = checked()
+    as_in_a_huge_archive(monkeypatch, rows_per_shard=1)
+    assert checked() == usual and all(usual)
+    restated = jobs.restate_identities(spark, awkward_dir).toArrow()
+    assert_same_rows(restated, run_sql(awkward_dir, jobs_sql.RESTATE_IDENTITIES))
