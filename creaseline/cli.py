@@ -7,7 +7,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.errors import CreaselineError, QualityError
+from creaseline.errors import ConfigurationError, CreaselineError, QualityError
 from creaseline.operators.quality import Thresholds, Validation, validate
 from creaseline.plans import merges, rebuild, restoration, withdrawal
 from creaseline.plans.intake import take_in
@@ -118,6 +118,19 @@ def _export_seasons(spark: SparkSession, args: argparse.Namespace) -> None:
     season_export.export_by_season(tables, tables["matches"], args.output)
 
 
+def _refresh_seasons(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write again the exported seasons of some matches, by default those of the latest merge."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    if args.match_id:
+        ids = spark.createDataFrame(zip(args.match_id), "match_id string")
+    elif merges.MATCH_CHANGES in warehouse:
+        ids = warehouse[merges.MATCH_CHANGES]
+    else:
+        raise ConfigurationError(f"Nothing was merged into {warehouse.root}. Name the matches.")
+    tables = {name: warehouse.near(name, ids) for name in MATCH_TABLES}
+    print(*season_export.refresh_seasons(tables, ids, args.output), sep="\n")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the tables into a database of Spark's catalog, bucketed by match."""
     tables = _served(Warehouse.open(spark, args.warehouse))
@@ -200,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate, warehouse, checks)
     add("export", _export, warehouse, checks, output)
     add("export-seasons", _export_seasons, warehouse, output)
+    add("refresh-seasons", _refresh_seasons, warehouse, output).add_argument("match_id", nargs="*")
     option = add("publish", _publish, warehouse, output).add_argument
     option("--database", required=True, help="name of the database")
     add("restore", _restore, warehouse, policies, output)

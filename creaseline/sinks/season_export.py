@@ -2,22 +2,27 @@
 
 A label such as '2007/08' can't name a folder, and a store may not tell '2007 ' from '2007'. So the
 folders are named by a ``portion``, and the small table ``portions`` holds each one's exact label.
+
+No file is ever changed. A refresh writes the seasons that it touches to a new folder, and the index
+then sends readers there for those seasons.
 """
 
 import uuid
 from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creaseline.errors import IncompleteExportError
+from creaseline.errors import ConfigurationError, IncompleteExportError
 from creaseline.functions.labels import season_year
 from creaseline.runtime.filesystem import Folder, OwnEntries
 from creaseline.runtime.parallel import for_each
-from creaseline.runtime.sizing import broadcast_if_small
+from creaseline.runtime.scratch import materialize
+from creaseline.runtime.sizing import broadcast_if_few, broadcast_if_small
 
-# Names the folder and the table schemas of the latest export that was finished.
+# Has the schemas and the folder of the latest whole export, and those of seasons revised since.
 INDEX_FILE = "by_season.json"
 PORTIONS = "portions"
 # The portion, and the label shown, of the rows whose match is not stored.
@@ -30,31 +35,87 @@ def _portion(label: Column) -> Column:
     return F.nvl2(season_year(label), plain, digest)
 
 
-def export_by_season(tables: Mapping[str, DataFrame], matches: DataFrame, path: str) -> None:
-    """Write tables that have a ``match_id``, unchanged, divided by their match's season.
+def _placed(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows, each with the ``portion`` of its match."""
+    places = matches.select("match_id", _portion(F.col("season")).alias("portion"))
+    placed = rows.join(broadcast_if_small(places), "match_id", "left")
+    return placed.fillna(ORPHANS, ["portion"]).select(*rows.columns, "portion")
 
-    The files go to a new folder, ``<path>/export-<id>/<table>/portion=<season>``, which replaces
-    the export before once it is complete. That one is removed only if this process wrote it.
-    """
-    spark, folder = matches.sparkSession, Folder(matches.sparkSession, path)
-    home, own = f"export-{uuid.uuid4().hex}", OwnEntries(folder, "seasons")
-    own.add(home)
-    portion = _portion(F.col("season")).alias("portion")
-    places = broadcast_if_small(matches.select("match_id", portion))
+
+def _write(folder: Folder, placed: Mapping[str, DataFrame], seasons: DataFrame) -> str:
+    """Write placed tables and the labels of all ``seasons`` to a new folder. Returns its name."""
+    spark, home = seasons.sparkSession, f"export-{uuid.uuid4().hex}"
+    OwnEntries(folder, "seasons").add(home)
 
     def write(name: str) -> None:
-        placed = tables[name].join(places, "match_id", "left").fillna(ORPHANS, ["portion"])
-        placed = placed.select(*tables[name].columns, "portion").hint("rebalance", "portion")
-        placed.write.parquet(f"{folder.path}/{home}/{name}", partitionBy="portion")
+        rows = placed[name].hint("rebalance", "portion")
+        rows.write.parquet(f"{folder.path}/{home}/{name}", partitionBy="portion")
 
-    for_each(spark, write, tables)
-    labels = matches.select("season").distinct().select("season", portion)
+    for_each(spark, write, placed)
+    labels = seasons.select("season").distinct().withColumn("portion", _portion(F.col("season")))
     labels = labels.union(spark.range(1).select(F.lit(NO_SEASON), F.lit(ORPHANS)))
     details = {"season_year": season_year(), "orphans": F.col("portion") == ORPHANS}
     labels.withColumns(details).write.parquet(f"{folder.path}/{home}/{PORTIONS}")
+    return home
+
+
+def _publish(folder: Folder, index: dict) -> None:
+    folder.write_json(INDEX_FILE, index)
+    needed = [index["folder"], index["labels"], *index["revised"].values()]
+    OwnEntries(folder, "seasons").retire(keep=needed)
+
+
+def export_by_season(tables: Mapping[str, DataFrame], matches: DataFrame, path: str) -> None:
+    """Write tables that have a ``match_id``, unchanged, divided by their match's season.
+
+    The files go to a new folder, ``<path>/export-<id>/<table>/portion=<season>``, which replaces
+    the export before once it is complete. That one is removed only if this process wrote it.
+    """
+    folder = Folder(matches.sparkSession, path)
+    home = _write(folder, {name: _placed(rows, matches) for name, rows in tables.items()}, matches)
     schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-    folder.write_json(INDEX_FILE, {"folder": home, "tables": schemas})
-    own.retire(keep=[home])
+    _publish(folder, {"folder": home, "labels": home, "revised": {}, "tables": schemas})
+
+
+def refresh_seasons(tables: Mapping[str, DataFrame], match_ids: DataFrame, path: str) -> list[str]:
+    """Bring an export up to date with new, corrected or withdrawn matches.
+
+    ``tables`` are the exported ones, ``matches`` among them, and need hold only the present rows of
+    ``match_ids``. Only the portions that those were or are in are written again, and their names
+    are returned. Of the others, just the match ids are read. A refresh that stops changes nothing,
+    and one that is repeated gives the same rows. The export keeps its own columns.
+    """
+    spark = match_ids.sparkSession
+    export, folder = SeasonExport(spark, path), Folder(spark, path)
+    if "matches" not in tables or set(tables) != set(export.tables):
+        raise ConfigurationError(f"A refresh needs matches and all tables of {folder.path}.")
+    ids = broadcast_if_few(materialize(match_ids.select("match_id").distinct(), "changed"))
+
+    def among(rows: DataFrame) -> DataFrame:
+        return rows.join(ids, "match_id", "left_semi")
+
+    def fetch(name: str) -> DataFrame:
+        return materialize(_placed(among(tables[name]), matches), "arrived")
+
+    def revised(name: str) -> DataFrame:
+        old = export.whole(name).where(F.col("portion").isin(touched))
+        kept = old.join(ids, "match_id", "left_anti").select(*old.columns)
+        return kept.union(arrived[name].select(*old.columns))
+
+    matches = materialize(among(tables["matches"]).select("match_id", "season"), "arrived")
+    arrived = for_each(spark, fetch, tables)
+    # A match's old rows lie in the portion of its row in matches, or else among the orphans.
+    orphans = [export.whole(name).where(F.col("portion") == ORPHANS) for name in tables]
+    moved = [*arrived.values(), *map(among, [export.whole("matches"), *orphans])]
+    portions = reduce(DataFrame.union, (rows.select("portion") for rows in moved)).distinct()
+    touched = sorted(row.portion for row in portions.collect())
+    if touched:
+        placed = {name: revised(name) for name in tables}
+        others = export.portions.where(~F.col("portion").isin(ORPHANS, *touched)).select("season")
+        home = _write(folder, placed, others.union(placed["matches"].select("season")))
+        homes = export.revised | dict.fromkeys(touched, home)
+        _publish(folder, export.index | {"labels": home, "revised": homes})
+    return touched
 
 
 class SeasonExport:
@@ -64,15 +125,24 @@ class SeasonExport:
         folder = Folder(spark, path)
         if not folder.exists(INDEX_FILE):
             raise IncompleteExportError(f"{folder.path} holds no finished export by season.")
-        index = folder.read_json(INDEX_FILE)
-        self._spark, self._home = spark, f"{folder.path}/{index['folder']}"
-        self._schemas = index["tables"]
-        self.portions = spark.read.parquet(f"{self._home}/{PORTIONS}")
+        self._spark, self._path, self.index = spark, folder.path, folder.read_json(INDEX_FILE)
+        self.tables: list[str] = list(self.index["tables"])
+        self.revised: dict[str, str] = self.index.get("revised", {})
+        labels = self.index.get("labels", self.index["folder"])
+        self.portions = spark.read.parquet(f"{self._path}/{labels}/{PORTIONS}")
 
     def whole(self, table: str) -> DataFrame:
         """All rows of a table, each with its ``portion``."""
-        schema = StructType.fromJson(self._schemas[table]).add("portion", "string")
-        return self._spark.read.schema(schema).parquet(f"{self._home}/{table}")
+        schema = StructType.fromJson(self.index["tables"][table]).add("portion", "string")
+
+        def read(home: str) -> DataFrame:
+            return self._spark.read.schema(schema).parquet(f"{self._path}/{home}/{table}")
+
+        rows = read(self.index["folder"]).where(~F.col("portion").isin(list(self.revised)))
+        for home in sorted(set(self.revised.values())):
+            held = [portion for portion, place in self.revised.items() if place == home]
+            rows = rows.union(read(home).where(F.col("portion").isin(held)))
+        return rows
 
     def of_seasons(self, table: str, labels: Collection[str]) -> DataFrame:
         """A table's rows in the seasons with exactly these labels. No other file is opened."""

@@ -62,6 +62,11 @@ class Tables(Mapping[str, DataFrame]):
         """Read only some of a table's buckets."""
         return self._read(name, self.layouts[name].only(buckets))
 
+    def near(self, name: str, ids: DataFrame) -> DataFrame:
+        """Read only the buckets of a table that can hold these ids, or all of it if it has none."""
+        bucketing = self.bucketing(name)
+        return self.buckets_of(name, bucketing.touched_by(ids)) if bucketing else self[name]
+
     def _read(self, name: str, layout: Layout) -> DataFrame:
         return layout.read(self.spark, f"{self.folder.path}/{self.build}/{name}")
 

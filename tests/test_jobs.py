@@ -14,6 +14,7 @@ from creaseline.plans.intake import QUARANTINE
 from creaseline.plans.rebuild import QUALITY_REPORT, load_tables, rebuild
 from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, STAT_TABLES
 from creaseline.sinks import exports
+from creaseline.sinks.season_export import SeasonExport
 from creaseline.sinks.warehouse import Release, Warehouse
 from tests.builders import TEAMS, VENUES, ball, document, turn, values, wicket, write_files
 
@@ -54,7 +55,12 @@ def test_the_commands_from_rebuild_to_export(spark, tmp_path, capsys):
     sizes = exports.count_export(spark, str(export), "csv")
     assert sizes.keys() == (BASE_TABLES | STAT_TABLES).keys() and sizes["deliveries"] == 2
 
+    by_season = [*warehouse, "--output", tmp_path / "current"]
+    assert run("export-seasons", *by_season)[0] == 0 and run("refresh-seasons", *by_season)[0] == 1
     assert run("merge", "--matches", second, *policies, *warehouse, *checks)[0] == 0
+    assert run("refresh-seasons", *by_season)[0] == 0
+    exported = SeasonExport(spark, f"{tmp_path}/current").whole("matches")
+    assert values(exported, "match_id") == ["100", "200"]
     _, printed = run("sql", "SELECT concat(display_name, '=', runs) FROM lb_most_runs", *warehouse)
     assert "Ana=6" in printed and "Bo=4" in printed
 
