@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.errors import ConfigurationError
@@ -20,7 +20,7 @@ from creaseline.plans.intake import QUARANTINE, Intake
 from creaseline.plans.recount import changing, recount
 from creaseline.plans.tables import MATCH_TABLES, MENTIONS, UPDATE_KEYS
 from creaseline.runtime.parallel import for_each
-from creaseline.sinks.layout import Bucketing, bucketing_for, buckets_for
+from creaseline.sinks.layout import Bucketing, bucketing_for, buckets_for, id_stem
 from creaseline.sinks.upserts import Upsert
 from creaseline.sinks.warehouse import Release, Warehouse
 from creaseline.sources.policies import Policies
@@ -28,9 +28,10 @@ from creaseline.sources.policies import Policies
 # What the latest merge did to each match and to each player that it touched.
 MATCH_CHANGES = "match_changes"
 PLAYER_CHANGES = "player_changes"
-# Career totals, and the scores per innings from which any batter's totals can be recounted.
-BATTING_TOTALS = "batting_totals"
+# Scores per innings, each batter's subtotals over the matches of one id stem, and career totals.
 BATTER_SCORES = "batter_scores"
+BATTER_SUBTOTALS = "batter_subtotals"
+BATTING_TOTALS = "batting_totals"
 
 
 def _update_quarantine(intake: Intake, release: Release) -> None:
@@ -78,8 +79,12 @@ def _innings_scores(deliveries: DataFrame) -> DataFrame:
     return batter_scores(deliveries).drop("fours", "sixes")
 
 
-def _career_totals(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("player_id").agg(
+def _subtotal_key() -> list[Column]:
+    return [F.col("player_id"), id_stem("match_id").alias("stem")]
+
+
+def _subtotals(scores: DataFrame) -> DataFrame:
+    return scores.groupBy(*_subtotal_key()).agg(
         F.count("*").alias("innings"),
         F.sum("runs").alias("runs"),
         F.sum("balls").alias("balls"),
@@ -87,28 +92,37 @@ def _career_totals(scores: DataFrame) -> DataFrame:
     )
 
 
+def _career_totals(subtotals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("innings", "runs", "balls"))
+    return subtotals.groupBy("player_id").agg(*sums, F.max("highest_score").alias("highest_score"))
+
+
 def publish_batting_totals(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Count every batter's career totals in full. Merges keep them current from then on."""
     buckets = buckets_for(deliveries.select("match_id", "batter_id"))
+    by_match, by_player = Bucketing("match_id", buckets), Bucketing("player_id", buckets)
     with warehouse.release() as release:
-        scores = release.write(
-            BATTER_SCORES, _innings_scores(deliveries), Bucketing("match_id", buckets)
-        )
-        release.write(BATTING_TOTALS, _career_totals(scores), Bucketing("player_id", buckets))
+        scores = release.write(BATTER_SCORES, _innings_scores(deliveries), by_match)
+        subtotals = release.write(BATTER_SUBTOTALS, _subtotals(scores), by_player)
+        release.write(BATTING_TOTALS, _career_totals(subtotals), by_player)
 
 
 def refresh_batting_totals(matches: Upsert, deliveries: DataFrame) -> None:
-    """Recount only the batters of the changed matches, from their scores and not from deliveries.
+    """Recount the batters of the changed matches, reading only the scores in those buckets.
 
-    Adding a difference would not do: a correction can take away a batter's highest score.
+    Adding a difference would not do: a correction can take away a batter's highest score. So each
+    affected subtotal is added up again from its scores, and then the career from its subtotals.
     """
     release = matches.release
+    if BATTER_SUBTOTALS not in release:
+        raise ConfigurationError(f"Publish the batting totals of {release.published.root} again.")
     new_scores = matches.replace(BATTER_SCORES, _innings_scores(deliveries))
-    affected = matches.old_rows(BATTER_SCORES).unionByName(new_scores)
-    batters = Upsert(release, affected.select("player_id"))
-    unchanged = matches.apart_from(release.published[BATTER_SCORES])
-    totals = _career_totals(unchanged.unionByName(new_scores))
-    batters.replace(BATTING_TOTALS, batters.among(totals))
+    changed = matches.old_rows(BATTER_SCORES).unionByName(new_scores).select(*_subtotal_key())
+    affected = Upsert(release, release.stage(changed.distinct()))
+    subtotals = _subtotals(release.near(BATTER_SCORES, matches.ids))
+    affected.replace(BATTER_SUBTOTALS, affected.among(subtotals))
+    batters = Upsert(release, affected.ids.select("player_id"))
+    batters.replace(BATTING_TOTALS, _career_totals(batters.new_rows(BATTER_SUBTOTALS)))
 
 
 def _update_batting_totals(intake: Intake, release: Release) -> None:

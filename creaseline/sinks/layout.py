@@ -26,6 +26,11 @@ def buckets_for(stored: DataFrame) -> int:
     return min(wanted, MOST_BUCKETS)
 
 
+def id_stem(key: str) -> Column:
+    """An id without its last two characters. Ids with one stem always share a bucket."""
+    return F.expr(f"left({key}, len({key}) - 2)")
+
+
 @dataclass(frozen=True)
 class Bucketing:
     """Splits a table by a text id, so that a merge rewrites only the parts that it touches.
@@ -39,7 +44,7 @@ class Bucketing:
 
     def bucket(self) -> Column:
         """A row's bucket. Ids issued one after another, as in one day's matches, share one."""
-        stem = F.expr(f"xxhash64(left({self.key}, len({self.key}) - 2))")
+        stem = F.xxhash64(id_stem(self.key))
         if not self.by_season:
             return F.pmod(stem, self.count).cast("int")
         year = F.expr(f"pmod(coalesce(try_cast(left(season, 4) AS int), 0), {YEARS})")
