@@ -6,18 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from creaseline.operators import reserves
+from creaseline.operators import movements, reserves
 from creaseline.operators.leaderboards import BOARD_SIZE
 from creaseline.plans.changes import Change
 from creaseline.plans.player_records import matches_of
 from creaseline.plans.tables import INNINGS_TABLES, LEADERBOARDS, UPDATE_KEYS
 from creaseline.runtime.parallel import for_each
 from creaseline.sinks.upserts import Upsert
-from creaseline.sinks.warehouse import Release
+from creaseline.sinks.warehouse import Release, Tables
 
 logger = logging.getLogger(__name__)
 
 RESERVE_DEPTH = 4 * BOARD_SIZE
+# What the latest merge or withdrawal did to the boards.
+BOARD_MOVEMENTS = "board_movements"
 
 
 def reserve_of(board: str) -> str:
@@ -25,6 +27,11 @@ def reserve_of(board: str) -> str:
     return f"{board}_reserve"
 
 
+def places(tables: Tables) -> DataFrame:
+    """Every place on the five boards. Only their reserves say which innings holds it."""
+    return movements.places({board: tables[reserve_of(board)] for board in LEADERBOARDS})
+
+
 def _leaders(board: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     build, inputs, _ = LEADERBOARDS[board]
     return build(*(tables[name] for name in inputs), size=RESERVE_DEPTH, also=["standing"])
@@ -74,3 +81,8 @@ def refresh_boards(change: Change, players: Upsert, teams: DataFrame) -> None:
         _publish(board, reserve, release)
 
     for_each(release.spark, refresh, LEADERBOARDS)
+
+
+def record_movements(release: Release) -> None:
+    """Publish, together with refreshed boards, who entered, left, rose or fell on each."""
+    release.write(BOARD_MOVEMENTS, movements.movements(places(release.published), places(release)))

@@ -78,6 +78,7 @@ def _recount_players(change: Change, teams: DataFrame) -> None:
     written = for_each(spark, lambda name: change.matches.replace(name, figures[name]), figures)
     change = replace(change, arrived={**change.arrived, **written})
     boards.refresh_boards(change, player_records.refresh_player_records(change), teams)
+    boards.record_movements(change.release)
 
 
 def recount(change: Change, policies: Policies, thresholds: Thresholds) -> Validation:

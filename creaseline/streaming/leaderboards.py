@@ -5,13 +5,10 @@ serve a merge serve here too: a corrected ball is taken back, and whoever it dis
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creaseline.operators import live, tallies
-from creaseline.operators.leaderboards import BOARD_SIZE
 from creaseline.plans import boards, player_records
 from creaseline.plans.changes import Change
 from creaseline.plans.tables import INNINGS_TABLES, UPDATE_KEYS, innings_figures
@@ -22,15 +19,6 @@ from creaseline.sinks.warehouse import Warehouse
 from creaseline.streaming.ball_feed import View
 from creaseline.streaming.upkeep import Folded
 
-# For each board: who holds a place, with what figure, and in which match.
-_PLACES = {
-    "lb_most_runs": ("player_id", "runs", "NULL"),
-    "lb_most_wickets": ("player_id", "wickets", "NULL"),
-    "lb_highest_scores": ("player_id", "score", "standing.match_id"),
-    "lb_best_bowling": ("player_id", "figures", "standing.match_id"),
-    "lb_highest_totals": ("standing.batting_team", "total_runs", "standing.match_id"),
-}
-
 
 def publish_archive(archive: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Publish the boards from stored tables, unless the warehouse has them from an earlier start.
@@ -82,14 +70,4 @@ def leaderboards(teams: DataFrame) -> View:
 
 def standings(warehouse: Warehouse) -> DataFrame:
     """``board, position, holder_id, figure, match_id`` of every place on the five boards."""
-    places = [
-        warehouse[boards.reserve_of(board)].selectExpr(
-            f"'{board}' AS board",
-            "position",
-            f"{holder} AS holder_id",
-            f"string({figure}) AS figure",
-            f"string({match}) AS match_id",
-        )
-        for board, (holder, figure, match) in _PLACES.items()
-    ]
-    return reduce(DataFrame.union, places).where(F.col("position") <= BOARD_SIZE)
+    return boards.places(warehouse).drop("innings_no")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from creaseline.errors import ConfigurationError
-from creaseline.operators import reserves, tallies
+from creaseline.operators import movements, reserves, tallies
 from creaseline.operators.quality import Thresholds, counts_by_match, validate
 from creaseline.plans import boards, merges, recount, withdrawal
 from creaseline.plans.check_counts import MATCH_CHECKS, UNRESOLVED_BATTERS
@@ -84,6 +84,41 @@ def test_a_reserve_is_always_the_true_top_until_it_is_spent(spark):
     assert 0 < rescans < 6
 
 
+def test_each_kind_of_movement_is_named_and_repeated_entries_pair_off(spark):
+    def places(*held: str):
+        rows = [("runs", n, *entry.split(), None, None) for n, entry in enumerate(held, start=1)]
+        entry = "holder_id string, figure string, match_id string, innings_no bigint"
+        return spark.createDataFrame(rows, f"board string, position bigint, {entry}")
+
+    before = places("ana 90", "bo 80", "cy 70", "di 60", "ed 50", "ed 40")
+    after = places("ana 95", "bo 80", "di 75", "cy 70", "ed 50", "flo 45")
+    assert values(movements.movements(before, after).drop("board", "match_id", "innings_no")) == [
+        ("ana", 1, 1, "90", "95", "restated"),
+        ("cy", 3, 4, "70", "70", "fell"),
+        ("di", 4, 3, "60", "75", "rose"),
+        ("ed", 6, None, "40", None, "left"),
+        ("flo", None, 6, None, "45", "entered"),
+    ]
+    assert movements.movements(before, before).isEmpty()
+
+
+def test_batting_totals_lose_a_best_without_opening_other_scores(spark, make, tmp_path, opened):
+    scores = {"100": 30, "101": 90, "102": 7, "200": 40, "300": 5}
+    balls = [{"match_id": match_id, "runs_batter": runs} for match_id, runs in scores.items()]
+    balls.append({"match_id": "101", "delivery_seq": 2, "batter_id": "cy"})
+    data = Dataset(spark, write_folder(tmp_path, {"stored_deliveries": balls}))
+    warehouse = Warehouse(spark, tmp_path / "tables")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("creaseline.sinks.layout.BUCKET_BYTES", 1)
+        merges.publish_batting_totals(data.deliveries, warehouse)
+
+    opened.clear()
+    correction = document(turn([ball(1), ball(2, batter="Bo")]))
+    merges.merge(make.intake({"101.json": correction}), warehouse)
+    assert found_in(opened[merges.BATTER_SCORES], "match_id") == {"100", "101", "102"}
+    assert values(warehouse[merges.BATTING_TOTALS]) == [("ana", 5, 83, 5, 40), ("bo", 1, 2, 1, 2)]
+
+
 def test_tallies_add_up_to_the_records_that_are_counted_directly(spark, awkward_dir):
     tables = Dataset(spark, awkward_dir).base_tables()
     tables |= innings_figures(tables)
@@ -117,6 +152,9 @@ def test_a_correction_opens_only_its_own_match_and_season(spark, make, tmp_path,
     assert "spent" not in caplog.text
     assert contents(merged, EVERYTHING) == contents(rebuilt, EVERYTHING)
     assert values(merged["lb_highest_scores"].where("position = 1"), "score") == ["64"]
+    moved = merged[boards.BOARD_MOVEMENTS].where("board = 'lb_highest_scores'")
+    top = moved.where("position_before <= 2").select("match_id", "position_after", "movement")
+    assert values(top) == [("1400", 1, "rose"), ("1500", None, "left")]
     assert merged.damaged() == {} and checked == validate(rebuilt, OWLS)
 
 
