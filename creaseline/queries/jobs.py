@@ -5,11 +5,12 @@ from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.operators import differences, inventory, quality, scorecards, screening
 from creaseline.plans import merges, preview, rebuild, restatement, restoration, triage, withdrawal
+from creaseline.plans.boards import BOARD_MOVEMENTS
 from creaseline.plans.check_counts import MATCH_CHECKS
 from creaseline.plans.intake import take_in
 from creaseline.plans.recount import open_ledgers
@@ -172,18 +173,32 @@ def refresh_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[merges.BATTING_TOTALS].join(before, "player_id", "left")
 
 
-def merge_and_refresh_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored tables and statistics, merge the files, and show how each table moved."""
-    data = Dataset(spark, data_dir)
+def _with_statistics(spark: SparkSession, data: Dataset) -> Warehouse:
+    """The stored tables and their statistics, published and ready for a merge."""
     warehouse, policies = _new_warehouse(spark), data.policies
     merges.adopt({name: getattr(data, name) for name in STORED_NAMES}, warehouse)
     rebuild.build_stat_tables({**policies.as_tables(), **warehouse}, warehouse)
     open_ledgers(warehouse, policies, LEAGUE)
+    return warehouse
+
+
+def merge_and_refresh_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored tables and statistics, merge the files, and show how each table moved."""
+    data = Dataset(spark, data_dir)
+    warehouse, policies = _with_statistics(spark, data), data.policies
     before = {name: warehouse[name] for name in STAT_TABLES}
     merges.merge_and_refresh(take_in(data.match_files, policies), warehouse, policies, LEAGUE)
     return _movements(before, warehouse)
 
 
+def leaderboard_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the files into the stored tables, and list who entered, left or moved on each board."""
+    data = Dataset(spark, data_dir)
+    warehouse, policies = _with_statistics(spark, data), data.policies
+    merges.merge_and_refresh(take_in(data.match_files, policies), warehouse, policies, LEAGUE)
+    return warehouse[BOARD_MOVEMENTS]
+
+
 def refresh_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish check counts per match, merge the files, and show the faults mended, left or new."""
     data = Dataset(spark, data_dir)
@@ -239,14 +254,11 @@ def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _size_report(spark, STORED_NAMES, **counts)
 
 
-def export_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored match tables divided by season, and sum up each portion as read back."""
-    data, path = Dataset(spark, data_dir), scratch_folder(spark, "export")
-    tables = {STORED_NAMES[name]: getattr(data, name) for name in MATCH_TABLES}
-    season_export.export_by_season(tables, data.matches, path)
-    export = season_export.SeasonExport(spark, path)
+def _portion_report(export: season_export.SeasonExport, *also: Column) -> DataFrame:
+    """The rows, matches and control total of each table in each portion, as read back."""
+    tables = {name: export.whole(name) for name in export.tables}
     rows = [
-        export.whole(name).selectExpr(
+        table.selectExpr(
             f"'{name}' AS table_name",
             "portion",
             "match_id",
@@ -263,10 +275,32 @@ def export_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("total").alias("bigint_sum"),
         )
         .join(export.portions, "portion")
-        .select("table_name", "season", "orphans", "row_count", "matches", "bigint_sum")
+        .select("table_name", "season", "orphans", "row_count", "matches", "bigint_sum", *also)
     )
 
 
+def export_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored match tables divided by season, and sum up each portion as read back."""
+    data, path = Dataset(spark, data_dir), scratch_folder(spark, "export")
+    tables = {STORED_NAMES[name]: getattr(data, name) for name in MATCH_TABLES}
+    season_export.export_by_season(tables, data.matches, path)
+    return _portion_report(season_export.SeasonExport(spark, path))
+
+
+def refresh_season_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored tables by season, then write again only the seasons that the files touch.
+
+    Sums up each portion as read back afterwards, and says whether it was ``rewritten``.
+    """
+    data, path = Dataset(spark, data_dir), scratch_folder(spark, "export")
+    season_export.export_by_season({n: getattr(data, n) for n in MATCH_TABLES}, data.matches, path)
+    documents = take_in(data.match_files, data.policies).documents
+    arrived = {name: recipe.build(documents) for name, recipe in MATCH_TABLES.items()}
+    touched = season_export.refresh_seasons(arrived, documents, path)
+    rewritten = F.col("portion").isin(touched).alias("rewritten")
+    return _with_stored_names(_portion_report(season_export.SeasonExport(spark, path), rewritten))
+
+
 def restore_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a file for each stored match that one can give exactly, and count what it holds."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "restored")

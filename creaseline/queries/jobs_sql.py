@@ -197,6 +197,23 @@ WITH {BASE_TABLE_CTES}, {_MERGED}
 {" UNION ALL ".join(_movement(n, sql, _over("merged", sql)) for n, sql in _STATISTICS.items())}
 """
 
+_ENTRIES = f"""
+SELECT position, figure, struct_pack(board, holder_id, match_id, innings_no, copy := row_number()
+    OVER (PARTITION BY board, holder_id, match_id, innings_no ORDER BY position)) AS entry
+FROM ({records_sql.BOARD_PLACES})"""
+
+LEADERBOARD_MOVEMENTS = f"""
+WITH {BASE_TABLE_CTES}, {_MERGED},
+old_places AS MATERIALIZED ({_ENTRIES}), new_places AS MATERIALIZED ({_over("merged", _ENTRIES)})
+SELECT * EXCLUDE (copy) FROM (
+    SELECT unnest(coalesce(b.entry, a.entry)), b.position AS position_before,
+        a.position AS position_after, b.figure AS figure_before, a.figure AS figure_after,
+        CASE sign(a.position - b.position) WHEN -1 THEN 'rose' WHEN 0 THEN 'restated'
+            WHEN 1 THEN 'fell' ELSE if(a.position IS NULL, 'left', 'entered') END AS movement
+    FROM old_places b FULL JOIN new_places a ON a.entry IS NOT DISTINCT FROM b.entry)
+WHERE movement <> 'restated' OR figure_before <> figure_after
+"""
+
 _FAULTS = f"""
 SELECT match_id, check_name, count(*) AS faults FROM (
     SELECT match_id, 'innings_totals' AS check_name FROM ({validation_sql.CHECK_INNINGS_TOTALS})
@@ -288,6 +305,18 @@ def _portions(name: str) -> str:
 
 EXPORT_BY_SEASON = " UNION ALL ".join(map(_portions, MATCH_TABLES))
 
+_FILED_PORTIONS = f"""
+SELECT (coalesce(season, '*'), season IS NULL)
+FROM ({_match_rows({name: STORED_NAMES[name] for name in MATCH_TABLES})})
+SEMI JOIN accepted USING (match_id) LEFT JOIN stored_matches USING (match_id)"""
+
+REFRESH_SEASON_EXPORT = f"""
+WITH {BASE_TABLE_CTES}, {_MERGED},
+touched AS ({_FILED_PORTIONS} UNION SELECT (season, false) FROM new_matches)
+SELECT *, (season, orphans) IN (FROM touched) AS rewritten
+FROM ({_over("merged", EXPORT_BY_SEASON)})
+"""
+
 LOOK_UP_TOP_SCORERS = f"""
 WITH record_claims AS (SELECT display_name AS holder FROM ({records_sql.LB_MOST_RUNS}))
 FROM ({ingest_sql.FIND_PLAYERS})

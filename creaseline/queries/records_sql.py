@@ -203,45 +203,74 @@ FROM (
         GROUP BY event_name, season, team_id) t)
 """
 
+_WITH_NAME_AND_DATE = """JOIN stored_players USING (player_id)
+    JOIN stored_matches USING (match_id, season)"""
+_SCORE = "format(if(is_out, '{}', '{}*'), runs)"
+_FIGURES = "format('{}/{}', wickets, runs)"
+
+# What each board ranks, and in which order.
+_RANKINGS = {
+    "lb_most_runs": (f"({BATTING_CAREER})", "runs DESC, player_id"),
+    "lb_most_wickets": (f"({BOWLING_CAREER})", "wickets DESC, player_id"),
+    "lb_highest_scores": (
+        f"({BATTING_INNINGS}) {_WITH_NAME_AND_DATE}",
+        "runs DESC, balls, match_id, innings_no, player_id, team",
+    ),
+    "lb_best_bowling": (
+        f"({BOWLING_INNINGS}) {_WITH_NAME_AND_DATE} WHERE wickets > 0",
+        "wickets DESC, runs, match_id, innings_no, player_id",
+    ),
+    "lb_highest_totals": (
+        """stored_innings JOIN stored_matches USING (match_id)
+        JOIN team_policy us ON us.franchise_id = batting_team
+        JOIN team_policy them ON them.franchise_id = bowling_team WHERE NOT is_super_over""",
+        "total_runs DESC, match_id, innings_no",
+    ),
+}
+
 LB_MOST_RUNS = _top_hundred(
     "player_id, display_name, matches, innings, runs, average, strike_rate, hundreds, fifties",
-    f"({BATTING_CAREER})",
-    "runs DESC, player_id",
+    *_RANKINGS["lb_most_runs"],
 )
 
 LB_MOST_WICKETS = _top_hundred(
     """player_id, display_name, matches, innings, wickets, average, economy,
     format('{}/{}', best_wickets, best_runs) AS best_figures""",
-    f"({BOWLING_CAREER})",
-    "wickets DESC, player_id",
+    *_RANKINGS["lb_most_wickets"],
 )
 
-_WITH_NAME_AND_DATE = """JOIN stored_players USING (player_id)
-    JOIN stored_matches USING (match_id, season)"""
-
 LB_HIGHEST_SCORES = _top_hundred(
-    """player_id, display_name, format(if(is_out, '{}', '{}*'), runs) AS score, balls, fours, sixes,
-    season, match_date""",
-    f"({BATTING_INNINGS}) {_WITH_NAME_AND_DATE}",
-    "runs DESC, balls, match_id, innings_no, player_id, team",
+    f"player_id, display_name, {_SCORE} AS score, balls, fours, sixes, season, match_date",
+    *_RANKINGS["lb_highest_scores"],
 )
 
 LB_BEST_BOWLING = _top_hundred(
-    """player_id, display_name, format('{}/{}', wickets, runs) AS figures, legal_balls AS balls,
-    season, match_date""",
-    f"({BOWLING_INNINGS}) {_WITH_NAME_AND_DATE} WHERE wickets > 0",
-    "wickets DESC, runs, match_id, innings_no, player_id",
+    f"player_id, display_name, {_FIGURES} AS figures, legal_balls AS balls, season, match_date",
+    *_RANKINGS["lb_best_bowling"],
 )
 
 LB_HIGHEST_TOTALS = _top_hundred(
     """us.franchise_name AS team, total_runs, wickets, legal_balls AS balls,
     them.franchise_name AS opponent, season, match_date""",
-    """stored_innings JOIN stored_matches USING (match_id)
-    JOIN team_policy us ON us.franchise_id = batting_team
-    JOIN team_policy them ON them.franchise_id = bowling_team WHERE NOT is_super_over""",
-    "total_runs DESC, match_id, innings_no",
+    *_RANKINGS["lb_highest_totals"],
 )
 
+
+def _places(board: str, holder: str, figure: str, innings: str = "match_id, innings_no") -> str:
+    columns = f"'{board}' AS board, {holder} AS holder_id, {figure}::VARCHAR AS figure, {innings}"
+    return f"({_top_hundred(columns, *_RANKINGS[board])})"
+
+
+_NO_INNINGS = "NULL::VARCHAR AS match_id, NULL::BIGINT AS innings_no"
+
+BOARD_PLACES = f"""
+{_places("lb_most_runs", "player_id", "runs", _NO_INNINGS)}
+UNION ALL {_places("lb_most_wickets", "player_id", "wickets", _NO_INNINGS)}
+UNION ALL {_places("lb_highest_scores", "player_id", _SCORE)}
+UNION ALL {_places("lb_best_bowling", "player_id", _FIGURES)}
+UNION ALL {_places("lb_highest_totals", "batting_team", "total_runs")}
+"""
+
 SEASON_LEADERS = f"""
 SELECT event_name, season, category, player_id, display_name, {total("amount")} AS total,
     rank() OVER (PARTITION BY event_name, season, category ORDER BY sum(amount) DESC) AS place
