@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from creaseline.errors import ConfigurationError, CreaselineError
 from creaseline.llm import pieces, token_counts
 from creaseline.llm.chat import rotate_perspectives
-from creaseline.llm.conversation_repair import repair_conversations
+from creaseline.llm.conversation_repair import repair_conversations, repaired_turns
 from creaseline.llm.decontamination import Limits, remove_contamination
 from creaseline.llm.documents import kept_rows
 from creaseline.llm.exact_duplicates import DigestIndex
@@ -21,6 +21,7 @@ from creaseline.llm.resampling import resample
 from creaseline.llm.shard_files import write_shards
 from creaseline.llm.sharding import assign_shards
 from creaseline.llm.toxicity import fit_toxicity, score_toxicity
+from creaseline.llm.toxicity_files import load_model, save_model
 from creaseline.runtime.filesystem import Folder
 from creaseline.runtime.session import build_session
 
@@ -32,10 +33,19 @@ def _filter(spark: SparkSession, args: argparse.Namespace) -> None:
     kept_rows(docs, scores).write.parquet(args.output)
 
 
+def _learn_toxicity(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a toxicity model on labelled documents, and save it for the command detoxify."""
+    docs, labels = spark.read.parquet(args.input), spark.read.parquet(args.labels)
+    save_model(fit_toxicity(docs, labels), args.output)
+
+
 def _detoxify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the documents that are likely to be toxic."""
     docs = spark.read.parquet(args.input)
-    model = fit_toxicity(docs, spark.read.parquet(args.labels))
+    if args.model:
+        model = load_model(spark, args.model)
+    else:
+        model = fit_toxicity(docs, spark.read.parquet(args.labels))
     kept_rows(docs, score_toxicity(docs, model, args.threshold)).write.parquet(args.output)
 
 
@@ -89,7 +99,8 @@ def _chat(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make conversations alternate properly, with an audit of the edits."""
-    repair_conversations(spark.read.parquet(args.input)).drop("turns").write.parquet(args.output)
+    repaired = repair_conversations(spark.read.parquet(args.input)).drop("turns")
+    (repaired_turns(repaired) if args.as_turns else repaired).write.parquet(args.output)
 
 
 def _truncate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,8 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--labels", required=True, help="table of doc_id, quality")
     option("--host-column", required=True, help="column that names a document's site")
     option("--path-column", required=True, help="column that names its section of the site")
-    option = add("detoxify", _detoxify)
+    option = add("learn-toxicity", _learn_toxicity)
     option("--labels", required=True, help="table of doc_id, toxic")
+    option = add("detoxify", _detoxify)
+    either = commands.choices["detoxify"].add_mutually_exclusive_group(required=True).add_argument
+    either("--labels", help="table of doc_id, toxic for some of these documents")
+    either("--model", help="the output of learn-toxicity")
     option("--threshold", type=float, default=0.5, help="chance from which a document goes")
     option = add("resample", _resample)
     option("--target", required=True, help="table with a text column")
@@ -149,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     add("redact", _redact)
     add("extract", _extract, "page_id, url, html")
     add("chat", _chat, "conv_id, turn, role, text")
-    add("repair", _repair, "conv_id, turn, role, text")
+    option = add("repair", _repair, "conv_id, turn, role, text")
+    option("--as-turns", action="store_true", help="write rows like the input's, without the audit")
     option = add("truncate", _truncate)
     option("--tokenizer", required=True, help="tokenizer.json of a byte-level BPE")
     option("--budget", required=True, type=int, help="most tokens per text")

@@ -201,6 +201,22 @@ def repair_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     return _repaired(whole, is_cut=False).union(_repaired(parts, is_cut=True))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The messages of ``repair_conversations`` as rows of ``conv_id, turn, role, text`` again.
+
+    Turns are numbered from 0 without gaps, also across parts, and no task numbers a whole long
+    conversation. One of which nothing is left has no rows.
+    """
+    turns = repaired.selectExpr(
+        "struct(conv_id) AS conversation", "is_cut", "part", "posexplode(messages) AS (turn, said)"
+    )
+    cut = ranked(materialize(turns.where("is_cut"), "turns"), ["conversation", "part", "turn"])
+    starts = cut.groupBy("conversation").agg(F.expr("min(rank) AS first"), F.expr("count(*) AS n"))
+    cut = with_summary(cut, starts, ["conversation"], size="n", salt_by="rank")
+    cut = cut.withColumn("turn", F.expr("rank - first")).select(*turns.columns)
+    return turns.where("NOT is_cut").union(cut).select("conversation.conv_id", "turn", "said.*")
+
+
 def _summary(parts: Iterator[tuple]) -> tuple:
     """Fold a conversation's parts as they pass, keeping none of their texts."""
     counts, audits, digest = Counter(), [], hashlib.sha256()

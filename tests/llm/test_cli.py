@@ -86,3 +86,18 @@ def test_toxic_documents_go_a_share_is_drawn_and_conversations_are_repaired(run,
     assert drawn.count() == 10
     turns = stored([(1, 0, "user", "Hi."), (1, 1, "user", "Hello.")], "conversations")
     assert values(run("repair", turns), "audit") == ["KR"]
+
+
+def test_a_saved_toxicity_model_filters_another_corpus(run, stored, tmp_path):
+    docs = stored([(n, prose(n, 30) + " grobnak" * (n < 30)) for n in range(200)])
+    labels, model = stored([(n, 1, int(n < 30)) for n in range(200)], "labels"), f"{tmp_path}/model"
+    assert main(["learn-toxicity", docs, model, "--labels", labels]) == 0
+    others = stored([(1, prose(900, 30)), (2, f"Grobnak! {prose(901, 30)}"), (3, None)])
+    assert values(run("detoxify", others, "--model", model), "doc_id") == [1, 3]
+
+
+def test_repaired_conversations_can_be_rendered_as_chat(run, stored):
+    turns = stored([(1, 3, "user", "Hi."), (1, 9, "user", "Hello.")], "conversations")
+    repaired = run("repair", turns, "--as-turns")
+    assert values(repaired) == [(1, 0, "user", "Hi."), (1, 1, "assistant", "Hello.")]
+    assert values(run("chat", f"{turns}.out"), "speaker") == ["assistant", "user"]

@@ -6,7 +6,8 @@ from itertools import product
 import pytest
 
 from creaseline.llm import conversation_repair, role_grammar
-from creaseline.llm.conversation_repair import repair_conversations, repair_report
+from creaseline.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
+from tests.builders import values
 from tests.llm import plain_repair
 from tests.llm.corpora import table
 
@@ -78,3 +79,17 @@ def test_any_cut_gives_the_repair_of_the_whole(spark, monkeypatch, turns_per_par
 
 def test_no_turns_give_no_rows(spark):
     assert repair_report(repair_conversations(conversations(spark, {}))).collect() == []
+
+
+def test_repaired_turns_are_numbered_alike_however_conversations_are_cut(spark):
+    by_id = {1: jumble(1, 40), None: jumble(2, 25), 3: jumble(3, 5), 4: [(0, "user", None)]}
+    given = conversations(spark, by_id)
+    uncut = repair_conversations(given)
+    expected = [
+        (conv_id, turn, *message)
+        for conv_id, messages in values(uncut, "conv_id", "messages")
+        for turn, message in enumerate(messages)
+    ]
+    assert {row[0] for row in expected} == {1, None, 3}
+    for repaired in (uncut, repair_conversations(given, turns_per_part=7)):
+        assert values(repaired_turns(repaired)) == expected

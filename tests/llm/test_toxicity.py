@@ -9,9 +9,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from creaseline.errors import ConfigurationError
 from creaseline.llm import kneser_ney
 from creaseline.llm.queries import toxicity_scores
 from creaseline.llm.toxicity import fit_toxicity, score_toxicity
+from creaseline.llm.toxicity_files import load_model, save_model
 from creaseline.llm.weight_sums import sum_weights
 from tests.llm.corpora import documents, prose, table
 
@@ -137,6 +139,16 @@ def test_weights_that_are_not_broadcast_are_joined_with_the_same_result(spark, m
         assert found == pytest.approx(expected)
 
 
+def test_a_saved_model_gives_the_same_scores_and_is_not_written_over(spark, model, tmp_path):
+    with pytest.raises(ConfigurationError):
+        load_model(spark, str(tmp_path))
+    save_model(model, str(tmp_path))
+    with pytest.raises(ConfigurationError):
+        save_model(model, str(tmp_path))
+    texts = [remark(5000, "grobnak"), remark(5001, "soggy turnip"), prose(5002), None]
+    assert scores(spark, load_model(spark, str(tmp_path)), texts) == scores(spark, model, texts)
+
+
 def test_copies_and_one_long_text_make_no_harmless_word_toxic(spark):
     crowd = [(remark(7000, "grobnak", "teapot lid"), 1)] * 800
     rant = [(remark(7001, "grobnak", *["saucer"] * 200, length=2000), 1)]
