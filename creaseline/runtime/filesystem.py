@@ -85,6 +85,9 @@ class OwnEntries:
         self._folder = folder
         self._is_shared = self._by_place.setdefault((folder.address(), purpose), {})
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._is_shared
+
     def add(self, *names: str, shared: bool = False) -> None:
         """Note entries that this process makes. Others may write into a ``shared`` folder too."""
         self._is_shared.update(dict.fromkeys(names, shared))

@@ -2,6 +2,9 @@
 
 The CSV has a header and doubles its quotes. A null is an empty field, an empty string is ``""``
 and a list is JSON text, so every value can be read back exactly.
+
+Nothing that another process wrote is written over. Where it has taken those folders, the export
+goes into a new ``edition-<n>/`` beside them, and ``index.json`` then names that as the current one.
 """
 
 import logging
@@ -9,7 +12,6 @@ import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from creaseline.sinks.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv")
-# Lists an export's formats and table schemas. It is blank while the export is being written.
+# Lists an export's edition, formats and table schemas. It is blank while those are being replaced.
 INDEX_FILE = "index.json"
 
 _CSV_DIALECT = {
@@ -44,13 +46,13 @@ def _nested_columns(schema: StructType) -> dict[str, DataType]:
 
 
 def _write_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path)
 
 
 def _write_csv(rows: DataFrame, path: str) -> None:
     as_text = {name: F.to_json(name) for name in _nested_columns(rows.schema)}
     flat = spread(rows, rows.columns[0]).withColumns(as_text)
-    flat.write.csv(path, mode="overwrite", **_CSV_DIALECT)
+    flat.write.csv(path, **_CSV_DIALECT)
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -74,13 +76,41 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 _WRITERS = {"parquet": _write_parquet, "csv": _write_csv}
 _READERS = {"parquet": _read_parquet, "csv": _read_csv}
+_BLANK_INDEX = {"edition": None, "formats": [], "tables": {}}
+
+
+def _index(folder: Folder) -> dict:
+    return _BLANK_INDEX | (folder.read_json(INDEX_FILE) if folder.exists(INDEX_FILE) else {})
+
+
+def _entry(edition: str | None, file_format: str, name: str) -> str:
+    return "/".join(filter(None, (edition, file_format, name)))
+
+
+def _plain_entries(folder: Folder) -> set[str]:
+    return {entry for file_format in FORMATS for entry in folder.find(f"{file_format}/*")}
+
+
+def _editions(folder: Folder) -> dict[str, int]:
+    numbers = {name: name.removeprefix("edition-") for name in folder.find("edition-*")}
+    return {name: int(number) for name, number in numbers.items() if number.isdecimal()}
+
+
+def _current_entries(index: dict) -> set[str]:
+    edition = index["edition"]
+    tables = {_entry(edition, form, name) for form in index["formats"] for name in index["tables"]}
+    return tables | {edition} if edition else tables
+
+
+def _unused(folder: Folder, index: dict) -> list[str]:
+    return sorted({*_plain_entries(folder), *_editions(folder)} - _current_entries(index))
 
 
 class Export:
     """An export that is given its tables as they become ready, and writes none before ``begin``.
 
     If the tables are those of a ``source`` warehouse, their finished Parquet files are copied
-    without decoding them wherever the export has no folder for the table yet.
+    without decoding them.
     """
 
     def __init__(
@@ -91,6 +121,7 @@ class Export:
         source: Warehouse | None = None,
     ):
         self._folder, self._formats, self._source = Folder(spark, path), formats, source
+        self._edition: str | None = None
         self._own = OwnEntries(self._folder, "export")
         self._pool, self._lock = ActionPool(spark), threading.Lock()
         self._tables: dict[str, DataFrame] = {}
@@ -106,9 +137,9 @@ class Export:
                 self._start(name)
 
     def begin(self) -> None:
-        """Withdraw the export that was there, and start writing."""
+        """Withdraw this process's earlier export, or go beside another's, and start writing."""
         with self._lock:
-            self._folder.write_json(INDEX_FILE, {"formats": [], "tables": {}})
+            self._make_room()
             if self._source is not None:
                 folders = self._source.folder.address(), self._folder.address()
                 self._source = self._source if direct_files.is_reachable(*folders) else None
@@ -116,9 +147,23 @@ class Export:
             for name in self._tables:
                 self._start(name)
 
+    def _make_room(self) -> None:
+        if all(entry in self._own for entry in _plain_entries(self._folder)):
+            self._folder.write_json(INDEX_FILE, _BLANK_INDEX)
+            self._own.retire(keep=[])
+        else:
+            self._edition = f"edition-{max(_editions(self._folder).values(), default=1) + 1}"
+            self._own.add(self._edition)
+
+    def _claim(self, name: str, file_format: str) -> str:
+        entry = _entry(self._edition, file_format, name)
+        if self._folder.exists(entry):
+            raise FileExistsError(f"{self._folder.path}/{entry}")
+        self._own.add(entry)
+        return entry
+
     def _can_copy(self, name: str) -> bool:
-        has_files = self._source is not None and planned_bytes(self._tables[name]) > 0
-        return has_files and not self._folder.exists(f"parquet/{name}")
+        return self._source is not None and planned_bytes(self._tables[name]) > 0
 
     def _start(self, name: str) -> None:
         for file_format in self._formats:
@@ -128,13 +173,12 @@ class Export:
                 self._writes.append(self._pool.submit(self._write, name, file_format))
 
     def _write(self, name: str, file_format: str) -> None:
-        _WRITERS[file_format](self._tables[name], f"{self._folder.path}/{file_format}/{name}")
-        self._own.add(f"{file_format}/{name}")
+        path = f"{self._folder.path}/{self._claim(name, file_format)}"
+        _WRITERS[file_format](self._tables[name], path)
 
     def _copy(self) -> None:
-        entries = {f"parquet/{name}": self._source.folders(name) for name in self._to_copy}
+        entries = {self._claim(n, "parquet"): self._source.folders(n) for n in self._to_copy}
         targets = {self._folder.subfolder(entry): folders for entry, folders in entries.items()}
-        self._own.add(*entries)
         direct_files.copy_data_files(self._source.spark, targets)
 
     def _finish(self) -> None:
@@ -143,12 +187,12 @@ class Export:
         for write in self._writes:
             write.result()
         schemas = {name: rows.schema.jsonValue() for name, rows in self._tables.items()}
-        self._folder.write_json(INDEX_FILE, {"formats": list(self._formats), "tables": schemas})
-        current = set(map("/".join, product(self._formats, self._tables)))
-        self._own.retire(keep=current)
-        present = {entry for name in FORMATS for entry in self._folder.find(f"{name}/*")}
-        if foreign := sorted(present - current):
-            logger.warning("%s also holds an earlier run's %s", self._folder.path, foreign)
+        index = {"edition": self._edition, "formats": list(self._formats), "tables": schemas}
+        self._folder.write_json(INDEX_FILE, index)
+        self._own.retire(keep=_current_entries(index))
+        if foreign := _unused(self._folder, index):
+            place = f"{self._folder.path}/{self._edition or ''}"
+            logger.warning("The export is in %s. An earlier run left %s", place, foreign)
 
     def __enter__(self) -> "Export":
         return self
@@ -166,8 +210,8 @@ def export_tables(
 ) -> None:
     """Write every table in every format, replacing the export that was there.
 
-    A table that only the earlier export had is removed if this process wrote it. Otherwise it is
-    left out of the index and named in a warning.
+    The earlier export is removed if this process wrote it. Otherwise it stays the current one until
+    the new edition is complete, and is then named in a warning and by ``leftovers``.
     """
     source = tables if isinstance(tables, Warehouse) else None
     with Export(next(iter(tables.values())).sparkSession, path, formats, source) as export:
@@ -176,27 +220,35 @@ def export_tables(
             export.add(name, rows)
 
 
-def _finished_schemas(folder: Folder, file_format: str) -> dict[str, StructType]:
-    index = folder.read_json(INDEX_FILE) if folder.exists(INDEX_FILE) else {"formats": []}
+def _finished(folder: Folder, file_format: str) -> dict[str, tuple[str, StructType]]:
+    index = _index(folder)
     if file_format not in index["formats"]:
         raise IncompleteExportError(f"{folder.path} holds no finished {file_format} export.")
-    return {name: StructType.fromJson(schema) for name, schema in index["tables"].items()}
+    home = f"{folder.path}/{_entry(index['edition'], file_format, '')}"
+    return {n: (f"{home}/{n}", StructType.fromJson(kind)) for n, kind in index["tables"].items()}
+
+
+def table_folders(spark: SparkSession, path: str, file_format: str) -> dict[str, str]:
+    """Where each table of a finished export is, for other tools to read."""
+    return {name: at for name, (at, _) in _finished(Folder(spark, path), file_format).items()}
+
+
+def leftovers(spark: SparkSession, path: str) -> list[str]:
+    """The folders of earlier exports, which the current one doesn't need. Ask while none runs."""
+    folder = Folder(spark, path)
+    return [f"{folder.path}/{entry}" for entry in _unused(folder, _index(folder))]
 
 
 def read_export(spark: SparkSession, path: str, file_format: str) -> dict[str, DataFrame]:
     """Read one format of a finished export back, with the types that the tables had."""
-    folder = Folder(spark, path)
-    return {
-        name: _READERS[file_format](spark, f"{folder.path}/{file_format}/{name}", schema)
-        for name, schema in _finished_schemas(folder, file_format).items()
-    }
+    tables = _finished(Folder(spark, path), file_format)
+    return {name: _READERS[file_format](spark, *table) for name, table in tables.items()}
 
 
 def count_export(spark: SparkSession, path: str, file_format: str) -> dict[str, int]:
     """The number of data rows that can be read back from each table of a finished export."""
-    folder = Folder(spark, path)
-    names = _finished_schemas(folder, file_format)
+    folders = table_folders(spark, path, file_format)
     reader = spark.read.format(file_format)
     if file_format == "csv":
         reader = reader.options(multiLine=True, **_CSV_DIALECT)
-    return count_rows(reader, {n: [f"{folder.path}/{file_format}/{n}"] for n in names}, depth=1)
+    return count_rows(reader, {name: [at] for name, at in folders.items()}, depth=1)

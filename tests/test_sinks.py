@@ -171,3 +171,26 @@ def test_an_export_replaces_the_earlier_one_and_a_broken_one_is_not_read(spark,
         exports.export_tables({"t": failing}, str(tmp_path))
     with pytest.raises(IncompleteExportError):
         exports.read_export(spark, str(tmp_path), "csv")
+
+
+def test_an_export_never_writes_over_the_files_of_another_process(spark, tmp_path, monkeypatch):
+    def exported() -> list:
+        return [values(exports.read_export(spark, path, form)["t"]) for form in exports.FORMATS]
+
+    path = str(tmp_path)
+    exports.export_tables({"t": ids(spark, 1)}, path)
+    theirs = {file: file.read_bytes() for file in tmp_path.glob("*/t/*")}
+    monkeypatch.setattr(OwnEntries, "_by_place", {})
+
+    failing = spark.range(1).selectExpr("string(raise_error('disk full')) AS id")
+    with pytest.raises(Exception, match="disk full"):
+        exports.export_tables({"t": failing}, path)
+    assert exported() == [["100"]] * 2
+
+    for hundred in (2, 3):
+        exports.export_tables({"t": ids(spark, hundred)}, path)
+        assert exported() == [[f"{hundred}00"]] * 2
+    (edition,) = tmp_path.glob("edition-*")
+    assert exports.table_folders(spark, path, "csv") == {"t": f"{edition}/csv/t"}
+    assert exports.leftovers(spark, path) == [f"{path}/csv/t", f"{path}/parquet/t"]
+    assert theirs == {file: file.read_bytes() for file in tmp_path.glob("*/t/*")} != {}
