@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.errors import ConfigurationError, CreaselineError, QualityError
 from creaseline.operators.quality import Thresholds, Validation, validate
-from creaseline.plans import merges, rebuild, restoration, withdrawal
+from creaseline.plans import merges, rebuild, restoration, season_rebuild, withdrawal
 from creaseline.plans.intake import take_in
 from creaseline.plans.tables import BASE_TABLES, MATCH_TABLES, STAT_TABLES
 from creaseline.queries.catalogue import all_queries
 from creaseline.runtime.session import build_session
-from creaseline.sinks import database, name_index, season_export
+from creaseline.sinks import database, exports, name_index, season_export
 from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.match_files import open_match_files
 from creaseline.sources.policies import read_policies
@@ -29,6 +29,12 @@ def _print_sizes(warehouse: Warehouse) -> None:
         print(f"{rows:>15,}  {name}")
 
 
+def _print_export(spark: SparkSession, path: str) -> None:
+    for file_format in exports.FORMATS:
+        folder = min(exports.table_folders(spark, path, file_format).values())
+        print(f"Exported to {folder.rpartition('/')[0]}")
+
+
 def _served(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The tables that are meant for readers, without the ledgers and the quarantine."""
     return {name: warehouse[name] for name in BASE_TABLES | STAT_TABLES if name in warehouse}
@@ -61,6 +67,7 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     _print_sizes(built.warehouse)
     _report(built.validation)
+    _print_export(spark, built.export_path)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,14 +90,31 @@ def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     _report(validation)
 
 
+def _rebuild_seasons(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make some seasons hold exactly their files, recount what changes, and check the result."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    policies = read_policies(spark, args.teams, args.venues)
+    intake = take_in(open_match_files(spark, args.matches), policies, args.strict)
+    seasons = spark.createDataFrame(zip(args.season), "season string")
+    if args.dry_run:
+        changes = season_rebuild.season_changes(intake.documents, seasons, warehouse["matches"])
+        _deliver(changes.orderBy(changes.action.desc(), "match_id"), args)
+        return
+    thresholds = _thresholds(args)
+    validation = season_rebuild.rebuild_seasons(intake, seasons, warehouse, policies, thresholds)
+    _print_sizes(warehouse)
+    _report(validation)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a warehouse again, in as many files and buckets as suit its present size."""
     Warehouse.open(spark, args.warehouse).compact()
 
 
 def _leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List what earlier runs left in a warehouse that its current tables don't need."""
-    for path in Warehouse(spark, args.warehouse).leftovers():
+    """List what earlier runs left in a warehouse or export that the current tables don't need."""
+    exported = exports.leftovers(spark, args.export) if args.export else []
+    for path in Warehouse(spark, args.warehouse).leftovers() + exported:
         print(path)
 
 
@@ -109,6 +133,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     validation = validate(warehouse, _thresholds(args))
     rebuild.export_if_valid(validation, _served(warehouse), args.output)
     _report(validation)
+    _print_export(spark, args.output)
 
 
 def _export_seasons(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -205,11 +230,14 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add("rebuild", _rebuild, files, checks, output).add_argument
     option("--buckets", type=int, help="split tables now instead of at the first merge")
-    option("--keep-mentions", action="store_true", help="keep what the command withdraw needs")
+    option("--keep-mentions", action="store_true", help="for withdraw and rebuild-seasons")
     add("merge", _merge, files, warehouse, checks)
     add("withdraw", _withdraw, policies, warehouse, checks).add_argument("match_id", nargs="+")
+    option = add("rebuild-seasons", _rebuild_seasons, files, warehouse, checks, result).add_argument
+    option("season", nargs="+", help="exact label, such as 2007/08")
+    option("--dry-run", action="store_true", help="only show what would happen to each match")
     add("compact", _compact, warehouse)
-    add("leftovers", _leftovers, warehouse)
+    add("leftovers", _leftovers, warehouse).add_argument("--export", help="an export's folder")
     add("validate", _validate, warehouse, checks)
     add("export", _export, warehouse, checks, output)
     add("export-seasons", _export_seasons, warehouse, output)

@@ -34,7 +34,7 @@ BATTER_SUBTOTALS = "batter_subtotals"
 BATTING_TOTALS = "batting_totals"
 
 
-def _update_quarantine(intake: Intake, release: Release) -> None:
+def update_quarantine(intake: Intake, release: Release) -> None:
     """Add the new rejects. A file that came again takes the place of its earlier entry."""
     if QUARANTINE in release.published:
         Upsert(release, intake.screened.select("file_name")).replace(QUARANTINE, intake.rejects)
@@ -151,7 +151,7 @@ def _merge_into(release: Release, intake: Intake) -> dict:
     due = {table: step for table, step in steps.items() if table in release.published}
     if not due:
         raise ConfigurationError(f"{release.published.root} holds no tables to merge into.")
-    due[QUARANTINE] = _update_quarantine
+    due[QUARANTINE] = update_quarantine
     return for_each(release.published.spark, lambda table: due[table](intake, release), due)
 
 

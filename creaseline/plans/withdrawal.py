@@ -16,13 +16,24 @@ from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.policies import Policies
 
 
-def _reregister(change: Change) -> DataFrame:
-    """Derive the matches' people from their other mentions. Returns who is renamed or gone."""
-    named = change.touching(people.people_in(change.departed()).select("player_id"))
-    remaining = named.replace(MENTIONS, change.matches.apart_from(named.old_rows(MENTIONS)))
-    register = named.replace("players", people.register_from(remaining))
-    renamed = named.old_rows("players").join(register, ["player_id", "display_name"], "left_anti")
-    return change.release.stage(renamed.select("player_id"))
+def require_mentions(warehouse: Warehouse) -> None:
+    """Refuse a warehouse whose register can't be derived again."""
+    if MENTIONS not in warehouse:
+        raise ConfigurationError(f"{warehouse.root} was not rebuilt with its mentions kept.")
+
+
+def reregister(change: Change, mentions: DataFrame | None = None) -> DataFrame:
+    """Derive the matches' people again, with any new ``mentions`` in the place of the old ones.
+
+    Returns the ids of those who are new, renamed or gone.
+    """
+    arriving = None if mentions is None else mentions.select("player_id")
+    named = change.touching(people.people_in(change.departed()).select("player_id"), arriving)
+    elsewhere = change.matches.apart_from(named.old_rows(MENTIONS))
+    current = elsewhere if mentions is None else elsewhere.unionByName(mentions)
+    register = named.replace("players", people.register_from(named.replace(MENTIONS, current)))
+    names = named.old_rows("players").unionByName(register).groupBy("player_id", "display_name")
+    return change.release.stage(names.count().where("count = 1").select("player_id").distinct())
 
 
 def withdraw_matches(
@@ -34,8 +45,7 @@ def withdraw_matches(
     spellings, and players, grounds and seasons without a match disappear. It is one release, so a
     withdrawal that stops changes nothing. Ids that aren't there are ignored.
     """
-    if MENTIONS not in warehouse:
-        raise ConfigurationError(f"{warehouse.root} was not rebuilt with its mentions kept.")
+    require_mentions(warehouse)
     ids = materialize(match_ids.select("match_id").dropna(), "withdrawn")
     with changing(warehouse, policies, thresholds) as release:
         matches = Upsert(release, ids)
@@ -46,7 +56,7 @@ def withdraw_matches(
         nothing = for_each(warehouse.spark, remove, MATCH_TABLES)
         if BATTING_TOTALS in release:
             refresh_batting_totals(matches, nothing["deliveries"])
-        change = Change(matches, nothing, _reregister(Change(matches, nothing)))
+        change = Change(matches, nothing, reregister(Change(matches, nothing)))
         validation = recount(change, policies, thresholds)
     warehouse.register()
     validation.log()

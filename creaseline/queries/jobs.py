@@ -15,6 +15,7 @@ from creaseline.plans.check_counts import MATCH_CHECKS
 from creaseline.plans.intake import take_in
 from creaseline.plans.recount import open_ledgers
 from creaseline.plans.restart_drill import rehearse_restart
+from creaseline.plans.season_rebuild import rebuild_seasons
 from creaseline.plans.tables import (
     BASE_TABLES,
     MATCH_TABLES,
@@ -30,7 +31,7 @@ from creaseline.sinks import database, exports, name_index, season_export
 from creaseline.sinks.warehouse import Warehouse
 from creaseline.sources.dataset import STORED_NAMES, Dataset
 
-# The restart drill first publishes the files that were modified before this moment.
+# The drills first publish the files that were modified before this moment.
 DRILL_CUT_OFF = "2020-01-01 00:00:00Z"
 
 
@@ -228,6 +229,20 @@ def withdraw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _movements(before, warehouse)
 
 
+def rebuild_late_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the 26 tables as of 2020, rebuild the seasons with later files, show what moved."""
+    data, names = Dataset(spark, data_dir), BASE_TABLES | STAT_TABLES
+    files, policies, thresholds = data.match_files, data.policies, LEAGUE.without_floors()
+    is_late = F.expr(f"modified_at >= TIMESTAMP '{DRILL_CUT_OFF}'")
+    warehouse = _new_warehouse(spark)
+    rebuild.load_tables(files.where(~is_late), policies, warehouse, names | MENTIONS_TABLE)
+    open_ledgers(warehouse, policies, thresholds)
+    before, intake = {name: warehouse[name] for name in names}, take_in(files, policies)
+    seasons = screening.accepted(intake.screened.where(is_late)).select("info.season")
+    rebuild_seasons(intake, seasons, warehouse, policies, thresholds)
+    return _movements(before, warehouse)
+
+
 def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the 26 tables as a database of the catalog, and list what a new session finds there."""
     data, name = Dataset(spark, data_dir), f"cricket_{uuid.uuid4().hex}"

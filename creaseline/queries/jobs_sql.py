@@ -86,8 +86,10 @@ SELECT *, (FROM failed) AS failed_checks, if((FROM failed) = '', row_count, NULL
 FROM ({_sizes({table: table for table in STORED_NAMES.values()})})
 """
 
+_EARLIER_FILES = "FROM match_files WHERE modified_at < TIMESTAMPTZ '2020-01-01 00:00:00+00'"
+
 REBUILD_AFTER_STOP = f"""
-WITH earlier_files AS (FROM match_files WHERE modified_at < TIMESTAMPTZ '2020-01-01 00:00:00+00')
+WITH earlier_files AS ({_EARLIER_FILES})
 SELECT table_name, before.row_count AS rows_before, after.row_count AS rows_after
 FROM (WITH match_files AS (FROM earlier_files), {BASE_TABLE_CTES} {_BASE_SIZES}) AS before
 JOIN (WITH {BASE_TABLE_CTES} {_BASE_SIZES}) AS after USING (table_name)
@@ -241,18 +243,25 @@ def _rebuilt(name: str, prefix: str) -> str:
     return _over(prefix, _STATISTICS[name]) if name in STAT_TABLES else f"FROM {prefix}_{name}"
 
 
-_WITHDRAWALS = " UNION ALL ".join(
-    _movement(name, _rebuilt(name, "whole"), _rebuilt(name, "new"))
+_FIRST_BUILD = ", ".join(f"built_{name} AS MATERIALIZED (FROM new_{name})" for name in BASE_TABLES)
+_SINCE_FIRST_BUILD = " UNION ALL ".join(
+    _movement(name, _rebuilt(name, "built"), _rebuilt(name, "new"))
     for name in BASE_TABLES | STAT_TABLES
 )
 
 WITHDRAW_MATCHES = f"""
-WITH {BASE_TABLE_CTES},
-{", ".join(f"whole_{name} AS MATERIALIZED (FROM new_{name})" for name in BASE_TABLES)},
+WITH {BASE_TABLE_CTES}, {_FIRST_BUILD},
 remaining_files AS MATERIALIZED (
     FROM match_files ANTI JOIN ({ingest_sql.DUPLICATE_MATCH_FILES})
     ON file_name = match_id || '.json' AND match_id <> keep_match_id)
-FROM (WITH match_files AS (FROM remaining_files), {BASE_TABLE_CTES} {_WITHDRAWALS})
+FROM (WITH match_files AS (FROM remaining_files), {BASE_TABLE_CTES} {_SINCE_FIRST_BUILD})
+"""
+
+REBUILD_LATE_SEASONS = f"""
+WITH all_files AS (FROM match_files), earlier_files AS ({_EARLIER_FILES})
+FROM (
+    WITH match_files AS (FROM earlier_files), {BASE_TABLE_CTES}, {_FIRST_BUILD}
+    FROM (WITH match_files AS (FROM all_files), {BASE_TABLE_CTES} {_SINCE_FIRST_BUILD}))
 """
 
 
