@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from creaseline.llm.batches import map_partitions
+from creaseline.operators.hot_groups import look_up
 from creaseline.runtime.scratch import materialize
 
 LINKS_PER_TASK = 500_000
@@ -34,9 +35,12 @@ def _local_roots(links: Iterable[tuple[int, int]], draw: int) -> Iterator[tuple[
 
 
 def relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components, where they have one."""
+    """Replace the nodes in a column by their components, where they have one.
+
+    A value that very many rows have, such as a huge component, is spread by their column ``node``.
+    """
     return (
-        rows.join(components.toDF(column, "relabelled"), column, "left")
+        look_up(rows, components.toDF(column, "relabelled"), column, salt_by="node")
         .withColumn(column, F.coalesce("relabelled", column))
         .select(*rows.columns)
     )

@@ -24,6 +24,7 @@ from creaseline.llm.spans import Span, merged, replaced
 from creaseline.llm.stored_automata import StoredAutomaton, compile_shares
 from creaseline.llm.suffix_automaton import Occurrence, SuffixAutomaton
 from creaseline.llm.window_screen import screened
+from creaseline.operators.hot_groups import look_up
 from creaseline.runtime.scratch import materialize
 
 # An automaton takes about a hundred times the memory of its items' text.
@@ -94,7 +95,9 @@ def _scan(rows: DataFrame, automaton: StoredAutomaton) -> DataFrame:
     )
 
 
-def _with_earlier(rows: DataFrame, automata: Sequence[StoredAutomaton]) -> DataFrame:
+def _with_earlier(
+    rows: DataFrame, automata: Sequence[StoredAutomaton], salt_by: str = "row_key"
+) -> DataFrame:
     """Add ``earlier``: what these automata, in one pass each, find in the text of a ``row_key``."""
     unmatched = rows.withColumn("earlier", F.lit(None).cast("array<int>"))
     if not automata:
@@ -102,8 +105,7 @@ def _with_earlier(rows: DataFrame, automata: Sequence[StoredAutomaton]) -> DataF
     hits = [materialize(_scan(unmatched, each).where("n_hit > 0"), "hits") for each in automata]
     gathered = F.collect_set(F.struct("longest_match", "item_ids", "spans")).alias("earlier")
     earlier = reduce(DataFrame.union, hits).groupBy("row_key").agg(gathered)
-    # Stored first, since Spark doesn't split a hot key in a join with a fresh aggregate.
-    return rows.join(materialize(earlier, "hits"), "row_key", "left")
+    return look_up(rows, materialize(earlier, "hits"), "row_key", salt_by=salt_by)
 
 
 def _suspects(rows: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def _cut(rows: DataFrame, automata: Sequence[StoredAutomaton]) -> DataFrame:
         return replaced(text, cuts), True
 
     cleaned = map_columns(
-        _with_earlier(rows.withColumn("row_key", F.sha2("text", 256)), others),
+        _with_earlier(rows.withColumn("row_key", F.sha2("text", 256)), others, "to_json(row)"),
         row_by_row(clean),
         reads=["text", "earlier"],
         keeps=["row"],

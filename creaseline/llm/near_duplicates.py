@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.llm.batches import map_columns, row_by_row
@@ -22,7 +22,7 @@ from creaseline.llm.minmax_hash import MinMaxHasher
 from creaseline.llm.prefix_filter import rare_shingle_groups
 from creaseline.operators.hot_groups import with_summary
 from creaseline.runtime.scratch import materialize
-from creaseline.runtime.sizing import broadcast_if_few, broadcast_if_small
+from creaseline.runtime.sizing import BROADCAST_IDS, broadcast_if_small
 
 # What one block of a bucket or cluster holds. A task works on two blocks at most.
 BLOCK_ROWS = 1024
@@ -118,6 +118,15 @@ def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.dropDuplicates(["row_key"]).drop("row_key")
 
 
+def _members(keys: DataFrame, sizes: DataFrame, is_wanted: Column) -> DataFrame:
+    """The keys of the buckets whose ``count`` is wanted. A shuffle salts the huge buckets."""
+    wanted = sizes.where(is_wanted).select("group")
+    if wanted.count() <= BROADCAST_IDS:
+        return keys.join(F.broadcast(wanted), "group", "left_semi")
+    sized = with_summary(keys, sizes, ["group"], size="count", salt_by="node")
+    return sized.where(is_wanted).select(*keys.columns)
+
+
 def _buckets(docs: DataFrame, nodes: DataFrame, comparison: _Comparison, crowd: int) -> DataFrame:
     """``group, node, signature`` for the buckets with more than one node.
 
@@ -126,10 +135,10 @@ def _buckets(docs: DataFrame, nodes: DataFrame, comparison: _Comparison, crowd:
     """
     keys = nodes.select(F.explode("bands").alias("group"), "node")
     sizes = materialize(keys.groupBy("group").count().where("count > 1"), "buckets")
-    crowded, roomy = (sizes.where(f"count {test} {crowd}").drop("count") for test in (">", "<="))
-    members = keys.join(broadcast_if_few(roomy), "group", "left_semi")
-    if not crowded.isEmpty():
-        in_crowds = keys.join(broadcast_if_few(crowded), "group", "left_semi")
+    is_crowded = F.col("count") > crowd
+    members = _members(keys, sizes, ~is_crowded)
+    if not sizes.where(is_crowded).isEmpty():
+        in_crowds = _members(keys, sizes, is_crowded)
         wanted = nodes.join(in_crowds, "node", "left_semi").select("node", "row_key")
         texts = _with_texts(wanted, docs)
         members = members.union(rare_shingle_groups(texts, comparison.hasher, comparison.percent))
