@@ -20,8 +20,10 @@ from creaseline.llm.quality import score_quality
 from creaseline.llm.resampling import resample
 from creaseline.llm.shard_files import write_shards
 from creaseline.llm.sharding import assign_shards
+from creaseline.llm.target_fit import divergences
 from creaseline.llm.toxicity import fit_toxicity, score_toxicity
 from creaseline.llm.toxicity_files import load_model, save_model
+from creaseline.llm.toxicity_thresholds import threshold_for, threshold_report
 from creaseline.runtime.filesystem import Folder
 from creaseline.runtime.session import build_session
 
@@ -39,6 +41,13 @@ def _learn_toxicity(spark: SparkSession, args: argparse.Namespace) -> None:
     save_model(fit_toxicity(docs, labels), args.output)
 
 
+def _rate_toxicity(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what a saved toxicity model would drop at each threshold, and suggest one."""
+    scores = score_toxicity(spark.read.parquet(args.input), load_model(spark, args.model))
+    threshold_report(scores, spark.read.parquet(args.labels)).write.parquet(args.output)
+    print(f"Suggested threshold: {threshold_for(spark.read.parquet(args.output), args.precision)}")
+
+
 def _detoxify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the documents that are likely to be toxic."""
     docs = spark.read.parquet(args.input)
@@ -54,6 +63,9 @@ def _resample(spark: SparkSession, args: argparse.Namespace) -> None:
     docs, target = spark.read.parquet(args.input), spark.read.parquet(args.target)
     draw = resample(docs, target, percent=args.percent, seed=args.seed)
     kept_rows(docs, draw).write.parquet(args.output)
+    if args.measure:
+        before, after = divergences(target, docs, spark.read.parquet(args.output))
+        print(f"Divergence from the target: {before:.4f} nats before, {after:.4f} in the draw")
 
 
 def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,6 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--path-column", required=True, help="column that names its section of the site")
     option = add("learn-toxicity", _learn_toxicity)
     option("--labels", required=True, help="table of doc_id, toxic")
+    option = add("rate-toxicity", _rate_toxicity)
+    option("--model", required=True, help="the output of learn-toxicity")
+    option("--labels", required=True, help="table of doc_id, toxic that the model hasn't learnt")
+    option("--precision", type=float, default=0.95, help="least share of toxic among the dropped")
     option = add("detoxify", _detoxify)
     either = commands.choices["detoxify"].add_mutually_exclusive_group(required=True).add_argument
     either("--labels", help="table of doc_id, toxic for some of these documents")
@@ -153,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--target", required=True, help="table with a text column")
     option("--percent", type=int, default=25, help="share of the documents to draw")
     option("--seed", type=int, default=7, help="another seed gives another draw")
+    option("--measure", action="store_true", help="print how much closer to the target it is")
     option = add("dedup", _dedup)
     option("--index", required=True, help="folder that remembers the texts of all loads")
     option("--compact", action="store_true", help="merge the index's files afterwards")

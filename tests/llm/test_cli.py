@@ -101,3 +101,16 @@ def test_repaired_conversations_can_be_rendered_as_chat(run, stored):
     repaired = run("repair", turns, "--as-turns")
     assert values(repaired) == [(1, 0, "user", "Hi."), (1, 1, "assistant", "Hello.")]
     assert values(run("chat", f"{turns}.out"), "speaker") == ["assistant", "user"]
+
+
+def test_thresholds_are_rated_and_a_draw_is_measured(run, stored, tmp_path, capsys):
+    rows = [(n, prose(n, 30) + " grobnak" * (n < 30)) for n in range(200)]
+    docs, labels = stored(rows), [(n, 1, int(n < 30)) for n in range(200)]
+    model, learnt = str(tmp_path / "model"), stored(labels[5:190], "labels")
+    assert main(["learn-toxicity", docs, model, "--labels", learnt]) == 0
+    held_out = stored(labels[:5] + labels[190:], "labels")
+    rated = run("rate-toxicity", docs, "--model", model, "--labels", held_out)
+    assert values(rated.where("threshold = 0.5")) == [(0.5, 30, 5, 0, 1.0, 1.0)]
+    assert run("resample", stored(rows), "--target", docs, "--measure").count() == 50
+    printed = capsys.readouterr().out
+    assert "Suggested threshold: 0." in printed and "0.0000 nats before" in printed

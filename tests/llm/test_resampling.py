@@ -13,6 +13,7 @@ from creaseline.llm import bracketing
 from creaseline.llm.documents import kept_rows
 from creaseline.llm.queries import importance_sample
 from creaseline.llm.resampling import HashedNgrams, resample
+from creaseline.llm.target_fit import divergences
 from tests.llm.corpora import documents, prose, table
 
 
@@ -65,6 +66,20 @@ def test_texts_like_the_target_are_favoured(spark):
     assert len(drawn) == 20 and sum(doc_id < 20 for doc_id in drawn) >= 10
 
 
+def test_divergences_are_those_of_plain_counts(spark):
+    def shares(texts: list) -> list[float]:
+        counts = Counter(b for text in texts for b in buckets(text)[1])
+        total = counts.total() + 10_000
+        return [(counts[b] + 1) / total for b in range(10_000)]
+
+    target = [prose(1, 5000), None, ""]
+    corpora = [target, [prose(2, 50_000), "École", "École", None], []]
+    found = divergences(*(documents(spark, enumerate(texts)) for texts in [target, *corpora]))
+    pairs = (zip(shares(target), shares(corpus)) for corpus in corpora)
+    assert found == pytest.approx([sum(p * math.log(p / q) for p, q in each) for each in pairs])
+    assert found[0] == 0 < min(found[1:])
+
+
 def test_no_documents_give_no_rows(spark):
     assert resample(documents(spark, []), table(spark, "benchmark", [])).collect() == []
 
