@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from creaseline.operators import nesting
+from creaseline.operators import differences, nesting
 from creaseline.sources.dataset import Dataset
+from tests.builders import values
 
 
 @pytest.fixture
@@ -27,3 +28,12 @@ def test_balls_are_nested_in_the_task_that_first_gets_their_match(spark, awkward
     files = nesting.match_files(data.base_tables(), data.venues)
     keys = {keys for keys, _ in shuffles(files)}
     assert "match_id" in keys and not [key for key in keys if "innings" in key]
+
+
+def test_match_tables_are_compared_exactly_after_one_shuffle_by_match(spark, as_if_large):
+    schema = "match_id string, runs bigint"
+    before = spark.createDataFrame([("1", 4), ("1", 4), ("2", None), (None, 1)], schema)
+    after = spark.createDataFrame([("1", 4), ("2", None), (None, 1), ("2", 6), ("3", 4)], schema)
+    summary = differences.change_summary(before, after)
+    assert [keys for keys, _ in shuffles(summary)] == ["match_id"]
+    assert values(summary) == [(4, 5, 1, 2, 15, 0.0)]
