@@ -30,6 +30,8 @@ logger = logging.getLogger(__name__)
 FORMATS = ("parquet", "csv")
 # Lists an export's edition, formats and table schemas. It is blank while those are being replaced.
 INDEX_FILE = "index.json"
+# A value may hold a line break, so a CSV file can't be split and one task reads the whole of it.
+CSV_ROWS_PER_FILE = 250_000
 
 _CSV_DIALECT = {
     "header": True,
@@ -52,7 +54,7 @@ def _write_parquet(rows: DataFrame, path: str) -> None:
 def _write_csv(rows: DataFrame, path: str) -> None:
     as_text = {name: F.to_json(name) for name in _nested_columns(rows.schema)}
     flat = spread(rows, rows.columns[0]).withColumns(as_text)
-    flat.write.csv(path, **_CSV_DIALECT)
+    flat.write.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path, **_CSV_DIALECT)
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from creaseline.operators import differences, nesting
+from creaseline.sinks import exports
 from creaseline.sources.dataset import Dataset
 from tests.builders import values
 
@@ -37,3 +38,13 @@ def test_match_tables_are_compared_exactly_after_one_shuffle_by_match(spark, as_
     summary = differences.change_summary(before, after)
     assert [keys for keys, _ in shuffles(summary)] == ["match_id"]
     assert values(summary) == [(4, 5, 1, 2, 15, 0.0)]
+
+
+def test_a_long_table_is_exported_as_several_whole_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "CSV_ROWS_PER_FILE", 4)
+    rows = spark.range(10, numPartitions=1).selectExpr("id", "concat('a\\nb', id) AS text")
+    exports.export_tables({"t": rows}, str(tmp_path), ["csv"])
+    files = [file.read_text() for file in (tmp_path / "csv" / "t").glob("*.csv")]
+    assert sorted(text.count("a\nb") for text in files) == [2, 4, 4]
+    assert all(text.startswith("id,text\n") for text in files)
+    assert values(exports.read_export(spark, str(tmp_path), "csv")["t"]) == values(rows)
