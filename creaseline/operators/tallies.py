@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from creaseline.functions.labels import season_year
 from creaseline.functions.ratios import per_hundred, per_over, rounded
 from creaseline.operators import batting, bowling, careers
+from creaseline.runtime.sizing import tasks_for
+
+# A tally shrinks to a few bytes in a shuffle, but takes about a kilobyte while it is added up.
+TALLIES_PER_TASK = 50_000
 
 # Each part with the table that it is counted from.
 PARTS = {
@@ -62,14 +66,17 @@ def by_match(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Squads and fielding also count where the match is unknown; their season is then empty.
     """
+    given = {source: tables[source] for source, _ in PARTS.values() if source in tables}
+    tasks = {source: tasks_for(rows, TALLIES_PER_TASK) for source, rows in given.items()}
     parts = [
-        count(tables[source], "match_id").selectExpr(
+        count(given[source].repartition(tasks[source], "match_id"), "match_id").selectExpr(
             "player_id", "match_id", f"struct(* EXCEPT (player_id, match_id)) AS {part}"
         )
         for part, (source, count) in PARTS.items()
-        if source in tables
+        if source in given
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    stacked = stacked.repartition(max(tasks.values()), "match_id")
     seasons = tables["matches"].select("match_id", "season")
     return combined(stacked, "match_id").join(seasons, "match_id", "left").fillna("", ["season"])
 

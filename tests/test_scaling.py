@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from creaseline.operators import differences, nesting
+from creaseline.operators import differences, nesting, tallies
 from creaseline.sinks import exports
 from creaseline.sources.dataset import Dataset
 from tests.builders import values
@@ -48,3 +48,12 @@ def test_a_long_table_is_exported_as_several_whole_csv_files(spark, tmp_path, mo
     assert sorted(text.count("a\nb") for text in files) == [2, 4, 4]
     assert all(text.startswith("id,text\n") for text in files)
     assert values(exports.read_export(spark, str(tmp_path), "csv")["t"]) == values(rows)
+
+
+@pytest.mark.parametrize("matches", [40, 80])
+def test_more_matches_are_tallied_in_more_tasks(make, as_if_large, monkeypatch, matches):
+    monkeypatch.setattr(tallies, "TALLIES_PER_TASK", 10)
+    ids = [{"match_id": str(number)} for number in range(matches)]
+    tallied = tallies.by_match({name: make(name, *ids) for name in ("matches", "appearances")})
+    assert set(shuffles(tallied)) == {("match_id", matches // 10)}
+    assert values(tallied, "squads.matches_played") == [1] * matches
