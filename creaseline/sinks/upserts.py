@@ -50,10 +50,11 @@ class Upsert:
             bucketing = Bucketing(self.ids.columns[0], self.buckets or 1)
             return self.among(release.write(name, rows, bucketing))
         old = self._nearby(published, name)
-        merged = self.apart_from(old).union(rows.selectExpr(*old.columns))
+        rows = rows.selectExpr(*old.columns)
         if bucketing := published.bucketing(name):
-            return self.among(release.rewrite(name, merged, self._touched(bucketing)))
-        return self.among(release.write(name, merged))
+            touched = self._touched(bucketing)
+            return self.among(release.rewrite(name, rows, touched, staying=self.apart_from))
+        return self.among(release.write(name, self.apart_from(old).union(rows)))
 
     def _nearby(self, tables: Tables, name: str) -> DataFrame:
         bucketing = tables.bucketing(name)

@@ -11,9 +11,10 @@ process wrote is never removed; ``leftovers`` lists it for its owner.
 A warehouse has one writer at a time.
 """
 
+import math
 import uuid
 from collections import ChainMap
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -22,8 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.errors import ConfigurationError
 from creaseline.runtime.filesystem import Folder, OwnEntries
 from creaseline.runtime.parallel import for_each
+from creaseline.runtime.sizing import planned_bytes
 from creaseline.sinks.counting import count_rows, counted
-from creaseline.sinks.layout import Bucketing, Layout, buckets_for, copy_folder, part_folder
+from creaseline.sinks.layout import (
+    BUCKET_BYTES,
+    Bucketing,
+    Layout,
+    buckets_for,
+    copy_folder,
+    part_folder,
+)
+
+# From this many rows in a bucket, a job of its own costs less than shuffling and sorting them.
+ROWS_WORTH_A_JOB = 250_000
 
 
 def _release_file(number: int) -> str:
@@ -235,12 +247,24 @@ class Release(Tables):
         part = max(kept.copies) + 1 if kept else 0
         return self._record(name, self._store(name, rows, part=part), kept)
 
-    def rewrite(self, name: str, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
-        """Make ``rows`` the whole content of these buckets of a published table."""
+    def rewrite(
+        self,
+        name: str,
+        rows: DataFrame,
+        buckets: Collection[int],
+        staying: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Make ``rows`` the content of these buckets of a published table.
+
+        Of their old rows, only those remain that the filter ``staying`` lets through.
+        """
         if not self.bucketing(name):
             raise ValueError(f"{name} is not a table with buckets.")
         old = self.layouts[name]
-        written = self._store(name, rows, old.bucketing)
+        if staying:
+            written = self._store_beside(name, rows, buckets, staying)
+        else:
+            written = self._store(name, rows, old.bucketing)
         if written.copies.keys() - buckets:
             raise ValueError(f"A row of {name} falls outside the buckets being rewritten.")
         kept = old.only(old.copies.keys() - buckets)
@@ -259,11 +283,44 @@ class Release(Tables):
         self.written[name] = replace(written, copies=copies, rows=rows)
         return self._read(name, written)
 
+    def _store_beside(
+        self,
+        name: str,
+        rows: DataFrame,
+        buckets: Collection[int],
+        staying: Callable[[DataFrame], DataFrame],
+    ) -> Layout:
+        """Write new rows and those that stay. A large bucket's own rows are not shuffled again."""
+        old, present = self.layouts[name], self.buckets_of(name, buckets)
+        is_large = 1 < old.bucketing.count <= old.rows // ROWS_WORTH_A_JOB
+        if not is_large or rows.dtypes != present.dtypes:
+            return self._store(name, staying(present).union(rows), old.bucketing)
+
+        def carry_over(bucket: int) -> int:
+            own = self.buckets_of(name, [bucket])
+            files = max(math.ceil(planned_bytes(own) / BUCKET_BYTES), 1)
+            watched, count = counted(staying(own).coalesce(files))
+            part = f"{self.build}/{name}/{part_folder(bucket, copy)}"
+            self.published.own.add(part)
+            watched.write.parquet(f"{self.folder.path}/{part}", mode="append")
+            return count()
+
+        copy = uuid.uuid4().hex
+        new = self._store(name, rows, old.bucketing, copy=copy)
+        carried = for_each(self.spark, carry_over, old.only(buckets).copies)
+        copies = new.copies | dict.fromkeys(carried, copy)
+        return Layout(present.schema, old.bucketing, copies, new.rows + sum(carried.values()))
+
     def _store(
-        self, name: str, rows: DataFrame, bucketing: Bucketing | None = None, part: int = 0
+        self,
+        name: str,
+        rows: DataFrame,
+        bucketing: Bucketing | None = None,
+        part: int = 0,
+        copy: str | None = None,
     ) -> Layout:
         """Have Spark write rows to a new folder, as one part or partitioned by bucket."""
-        table, copy = f"{self.build}/{name}", uuid.uuid4().hex
+        table, copy = f"{self.build}/{name}", copy or uuid.uuid4().hex
         home = f"{table}/{copy_folder(copy)}"
         if not self.folder.exists(table):
             self.published.own.add(table, shared=True)

@@ -6,6 +6,9 @@ import pytest
 
 from creaseline.operators import differences, nesting, tallies
 from creaseline.sinks import exports
+from creaseline.sinks.layout import Bucketing
+from creaseline.sinks.upserts import Upsert
+from creaseline.sinks.warehouse import Release, Warehouse
 from creaseline.sources.dataset import Dataset
 from tests.builders import values
 
@@ -57,3 +60,30 @@ def test_more_matches_are_tallied_in_more_tasks(make, as_if_large, monkeypatch,
     tallied = tallies.by_match({name: make(name, *ids) for name in ("matches", "appearances")})
     assert set(shuffles(tallied)) == {("match_id", matches // 10)}
     assert values(tallied, "squads.matches_played") == [1] * matches
+
+
+@pytest.mark.parametrize("arriving", [[], [("100", 7), ("900", 8)]])
+def test_only_new_rows_are_dealt_to_large_buckets(spark, tmp_path, monkeypatch, arriving):
+    monkeypatch.setattr("creaseline.sinks.warehouse.ROWS_WORTH_A_JOB", 1)
+    schema, staying = "id string, runs bigint", [("101", 2)] * 8 + [("300", None), (None, 5)]
+    warehouse = Warehouse(spark, tmp_path)
+    with warehouse.release() as release:
+        rows = spark.createDataFrame([("100", 1), ("200", 3), *staying], schema)
+        release.write("t", rows, Bucketing("id", 8))
+    dealt, store = [], Release._store
+
+    def noting(release, name, rows, *args, **kwargs):
+        dealt.append(values(rows))
+        return store(release, name, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Release, "_store", noting)
+    ids = spark.sql("VALUES ('100'), ('200'), ('900') AS t(id)")
+    new_rows = spark.createDataFrame(arriving, schema).limit(len(arriving))
+    expected = values(spark.createDataFrame(staying + arriving, schema))
+    for _ in range(3):
+        with warehouse.release() as release:
+            assert values(Upsert(release, ids).replace("t", new_rows)) == arriving
+        assert values(Warehouse(spark, tmp_path)["t"]) == expected
+        assert warehouse.recorded_counts() == {"t": len(expected)}
+    assert dealt == [arriving] * 3
+    assert len(list(tmp_path.glob("build-*/t/table_copy=*"))) <= 3
