@@ -9,6 +9,10 @@ from creaseline.functions import rules
 from creaseline.functions.ratios import per_hundred, per_over
 from creaseline.functions.rules import BALL_KEY, INNINGS_KEY
 from creaseline.operators.batting import batter_scores
+from creaseline.runtime.sizing import tasks_for
+
+# The deliveries whose scores one task copies for all five splits.
+BALLS_PER_TASK = 500_000
 
 ALL_VALUES = "*"
 # What each dimension of the cube adds to ``rolled_up`` where it is summed over.
@@ -54,12 +58,13 @@ def batting_splits(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Each batter's record by opponent, ground, innings, phase and result.
 
     One shuffle by match serves both the join and the count of innings, so the fivefold copy of
-    the scores is summed up again before it crosses the network.
+    the scores is summed up again before it crosses the network. That copy is held in memory, so the
+    number of tasks grows with the deliveries.
     """
     split = ["player_id", "split", "split_value"]
     return (
         batter_scores(deliveries, "batting_team", "bowling_team", rules.phase().alias("phase"))
-        .repartition("match_id")
+        .repartition(tasks_for(deliveries, BALLS_PER_TASK), "match_id")
         .join(matches.select("match_id", "venue_id", rules.victor().alias("victor")), "match_id")
         .selectExpr(*INNINGS_KEY, "player_id", "runs", "balls", _SPLITS)
         .groupBy(*INNINGS_KEY, *split)

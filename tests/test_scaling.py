@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from creaseline.operators import differences, nesting, tallies
+from creaseline.operators import breakdowns, differences, nesting, tallies
 from creaseline.sinks import exports
 from creaseline.sinks.layout import Bucketing
 from creaseline.sinks.upserts import Upsert
@@ -87,3 +87,12 @@ def test_only_new_rows_are_dealt_to_large_buckets(spark, tmp_path, monkeypatch,
         assert warehouse.recorded_counts() == {"t": len(expected)}
     assert dealt == [arriving] * 3
     assert len(list(tmp_path.glob("build-*/t/table_copy=*"))) <= 3
+
+
+@pytest.mark.parametrize("balls", [40, 80])
+def test_more_balls_are_split_in_more_tasks(make, as_if_large, monkeypatch, balls):
+    monkeypatch.setattr(breakdowns, "BALLS_PER_TASK", 10)
+    deliveries = make.deliveries(*[{"runs_batter": 1}] * balls)
+    splits = breakdowns.batting_splits(deliveries, make("matches", {}))
+    assert ("match_id", balls // 10) in shuffles(splits)
+    assert values(splits, "innings", "runs") == [(1, balls)] * 5
