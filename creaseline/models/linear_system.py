@@ -1,6 +1,6 @@
 """Solve a large sparse linear system that is held in two DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,9 +13,15 @@ STEPS_PER_CYCLE = 8
 MOST_CYCLES = 200
 LINKS_PER_SHARD = 200_000
 
-# The moves that a cycle can add to the values, and what each takes off the residual, ``step0``.
-_MOVES = [*(f"step{n}" for n in range(STEPS_PER_CYCLE)), "last_move"]
-_EFFECTS = [*(f"(step{n} - step{n + 1})" for n in range(STEPS_PER_CYCLE)), "last_effect"]
+
+def _moves(stride: int) -> dict[str, str]:
+    """The moves that a cycle can add to the values, each with what it takes off ``step0``."""
+    steps = [f"step{n}" for n in range(STEPS_PER_CYCLE + 1)]
+    moves = {
+        f"({' + '.join(steps[n : n + stride])})": f"({steps[n]} - {steps[n + stride]})"
+        for n in range(0, STEPS_PER_CYCLE, stride)
+    }
+    return moves | {"last_move": "last_effect"}
 
 
 def _start(nodes: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -31,22 +37,29 @@ def _start(nodes: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
-def _routes(state: DataFrame, links: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The links with those of hubs salted, and a loop at every node to carry its own columns."""
-    salted = links.join(hubs, F.expr("source = hub"), "left").selectExpr(
-        "source", "pmod(hash(target), coalesce(shards, 1)) AS shard", "target", "weight"
+def _routes(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The links of each source as one list, or as one for each shard of a hub."""
+    return (
+        links.join(hubs, F.expr("source = hub"), "left")
+        .groupBy("source", F.expr("pmod(hash(target), coalesce(shards, 1)) AS shard"))
+        .agg(F.expr("collect_list((target, double(weight) AS weight)) AS links"))
     )
-    return salted.union(state.selectExpr("node", "0", "node", "NULL"))
 
 
 def _with_next_step(state: DataFrame, routes: DataFrame, number: int) -> DataFrame:
-    """Pass the latest correction along the routes. The state is used once, so plans stay linear."""
+    """Pass the latest correction along the routes, unless it is 0.
+
+    A loop at every node carries its own columns. So the state is used once, and plans stay linear.
+    """
     own = {name: f"max(if(weight IS NULL, {name}, NULL))" for name in state.columns[1:]}
     own[f"step{number}"] = f"coalesce(sum(weight * step{number - 1}), 0) / {own['diagonal']}"
     fields = ", ".join(f"{value} AS {name}" for name, value in own.items())
+    loop = "array((node AS target, double(NULL) AS weight))"
+    sent = f"if(step{number - 1} != 0 AND links IS NOT NULL, concat({loop}, links), {loop})"
     return (
         state.selectExpr("*", "explode(sequence(0, shards - 1)) AS copy")
-        .join(routes, F.expr("node = source AND copy = shard"))
+        .join(routes, F.expr("node = source AND copy = shard"), "left")
+        .selectExpr(*state.columns, f"inline({sent})")
         .groupBy("target")
         .agg(F.expr(f"({fields}) AS state"))
         .selectExpr("target AS node", "state.*")
@@ -61,34 +74,39 @@ def _inner_products(state: DataFrame, columns: Sequence[str]) -> np.ndarray:
     return products
 
 
-def _best_mix(state: DataFrame) -> np.ndarray:
+def _best_mix(state: DataFrame, stride: int) -> np.ndarray:
     """How much of each move to make so that the least residual is left."""
-    products = _inner_products(state, ["step0", *_EFFECTS])
+    products = _inner_products(state, ["step0", *_moves(stride).values()])
     residual, aim, normal = products[0, 0], products[0, 1:], products[1:, 1:]
     scale = np.sqrt(np.where(normal.diagonal() > 0, normal.diagonal(), 1))
     mix = np.linalg.lstsq(normal / np.outer(scale, scale), aim / scale, rcond=1e-13)[0] / scale
     # A restarted minimal-residual method can stall. Plain Jacobi steps are slower but can't.
     has_stalled = mix @ aim < 0.01 * residual
-    return np.append(np.ones(STEPS_PER_CYCLE), 0) if has_stalled else mix
+    return np.append(np.ones(len(mix) - 1), 0) if has_stalled else mix
 
 
-def _advanced(state: DataFrame, mix: np.ndarray) -> DataFrame:
-    def mixed(terms: Sequence[str]) -> str:
+def _advanced(state: DataFrame, mix: np.ndarray, stride: int) -> DataFrame:
+    def mixed(terms: Iterable[str]) -> str:
         return " + ".join(f"{share!r}D * {term}" for share, term in zip(mix.tolist(), terms))
 
+    moves = _moves(stride)
     return state.selectExpr(
         "node",
         "shards",
         "diagonal",
-        f"value + {mixed(_MOVES)} AS value",
-        f"{mixed(_MOVES)} AS last_move",
-        f"{mixed(_EFFECTS)} AS last_effect",
-        f"step0 - ({mixed(_EFFECTS)}) AS step0",
+        f"value + {mixed(moves)} AS value",
+        f"{mixed(moves)} AS last_move",
+        f"{mixed(moves.values())} AS last_effect",
+        f"step0 - ({mixed(moves.values())}) AS step0",
     )
 
 
 def solve(
-    nodes: DataFrame, links: DataFrame, tolerance: float, shard_size: int = LINKS_PER_SHARD
+    nodes: DataFrame,
+    links: DataFrame,
+    tolerance: float,
+    shard_size: int = LINKS_PER_SHARD,
+    two_sided: bool = False,
 ) -> DataFrame:
     """Find each ``node``'s ``value`` such that, to within ``tolerance`` in every equation::
 
@@ -101,14 +119,19 @@ def solve(
     It then applies the mix of them, and of the previous cycle's move, that leaves the least
     residual. This is LGMRES (Baker, Jessup and Manteuffel, 2005). Only a few dozen inner products
     leave the executors.
+
+    A system is ``two_sided`` if every link joins two sides, on one of which all constants are 0.
+    Steps are then mixed in pairs, there and back. That keeps the one side's equations solved, so
+    each step uses only half of the links.
     """
+    stride = 2 if two_sided else 1
     hubs = (
         links.groupBy(F.col("source").alias("hub"))
         .agg(F.expr(f"int(ceil(count(*) / {shard_size})) AS shards"))
         .where("shards > 1")
     )
     state = _start(nodes, hubs)
-    routes = materialize(_routes(state, links, hubs), "routes")
+    routes = materialize(_routes(links, hubs), "routes")
     saved = RollingTable(nodes.sparkSession, "solver")
     for _ in range(MOST_CYCLES):
         worst = state.selectExpr("max(abs(diagonal * step0))").first()[0]
@@ -117,5 +140,5 @@ def solve(
         for number in range(1, STEPS_PER_CYCLE + 1):
             state = _with_next_step(state, routes, number)
         state = saved.advance(state)
-        state = _advanced(state, _best_mix(state))
+        state = _advanced(state, _best_mix(state, stride), stride)
     raise ConvergenceError(f"An equation is still off by {worst:g} after {MOST_CYCLES} cycles.")

@@ -24,6 +24,9 @@ def adjusted_ratings(deliveries: DataFrame, prior_balls: float = PRIOR_BALLS) ->
     This is a ridge regression of the runs off each ball on one effect per batter and one per
     bowler. Its normal equations need only the balls and runs of each pair that met. Their diagonal
     exceeds the rest of each row by ``prior_balls``, which turns a residual into an error bound.
+
+    Batters start from their effect against average bowling, which leaves a residual only with the
+    bowlers. Players are numbered, since every step of the solver shuffles their keys.
     """
     pairs = (
         rules.regular_play(deliveries)
@@ -33,28 +36,46 @@ def adjusted_ratings(deliveries: DataFrame, prior_balls: float = PRIOR_BALLS) ->
     )
     pairs = materialize(pairs, "matchups")
     mean = pairs.selectExpr("sum(runs) / sum(balls)").first()[0] or 0.0
-    meetings = pairs.selectExpr(
-        """stack(2, 'batter:' || batter_id, 'bowler:' || bowler_id,
-                    'bowler:' || bowler_id, 'batter:' || batter_id) AS (node, opponent)""",
-        "balls",
-        "runs",
+    players = (
+        pairs.selectExpr(
+            "stack(2, batter_id, 'batter', bowler_id, 'bowler') AS (player_id, role)",
+            "balls",
+            "runs",
+        )
+        .where("player_id IS NOT NULL")
+        .groupBy("player_id", "role")
+        .agg(*(F.sum(name).alias(name) for name in ("balls", "runs")))
+        .withColumn("diagonal", F.col("balls") + prior_balls)
+        .withColumn("surplus", F.col("runs") - F.col("balls") * mean)
+        .withColumn("start", F.expr("if(role = 'batter', surplus / diagonal, 0)"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    players = materialize(players, "rated")
+    batters, bowlers = (
+        players.where(F.col("role") == role).selectExpr(
+            f"player_id AS {role}_id", f"node AS {role}", f"start AS {role}_start"
+        )
+        for role in ("batter", "bowler")
+    )
+    meetings = pairs.join(batters, "batter_id").join(bowlers, "bowler_id")
+    meetings = materialize(meetings.select("batter", "bowler", "balls", "batter_start"), "meetings")
+    explained = meetings.groupBy(F.col("bowler").alias("node")).agg(
+        F.expr("sum(balls * batter_start) AS explained")
+    )
+    nodes = players.join(explained, "node", "left").selectExpr(
+        "node", "diagonal", "if(role = 'batter', 0, surplus - zeroifnull(explained)) AS constant"
     )
-    totals = meetings.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("balls", "runs")))
     effects = linear_system.solve(
-        nodes=totals.select(
-            "node",
-            (F.col("balls") + prior_balls).alias("diagonal"),
-            (F.col("runs") - F.col("balls") * mean).alias("constant"),
+        nodes=materialize(nodes, "equations"),
+        links=meetings.selectExpr(
+            "stack(2, batter, bowler, bowler, batter) AS (source, target)", "-balls AS weight"
         ),
-        links=meetings.selectExpr("opponent AS source", "node AS target", "-balls AS weight"),
         tolerance=EFFECT_TOLERANCE * prior_balls,
+        two_sided=True,
     )
-    return totals.join(effects, "node").select(
-        F.expr("substring(node, instr(node, ':') + 1) AS player_id"),
-        F.expr("substring_index(node, ':', 1) AS role"),
-        "balls",
-        ((F.col("value") + mean) * 100).alias("adjusted_rate"),
-    )
+    rate = (F.col("start") + F.col("value") + mean) * 100
+    rated = players.join(effects, "node")
+    return rated.select("player_id", "role", "balls", rate.alias("adjusted_rate"))
 
 
 def dismissal_rank(dismissals: DataFrame, damping: float = DAMPING) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import re
 
+import numpy as np
 import pytest
 
+from creaseline.models import linear_system
 from creaseline.operators import breakdowns, differences, nesting, tallies
 from creaseline.sinks import exports
 from creaseline.sinks.layout import Bucketing
@@ -89,6 +91,28 @@ def test_only_new_rows_are_dealt_to_large_buckets(spark, tmp_path, monkeypatch,
     assert len(list(tmp_path.glob("build-*/t/table_copy=*"))) <= 3
 
 
+def test_a_two_sided_system_is_solved_with_one_side_at_rest(spark, monkeypatch):
+    weights = {(a, b): -1.0 - a * b % 3 for a in range(6) for b in range(6, 12) if (a + b) % 4}
+    weights |= {(b, a): weight for (a, b), weight in weights.items()}
+    constants, matrix = [0.0] * 6 + [3.0, -1.0, 4.0, -1.0, 5.0, -9.0], 20 * np.eye(12)
+    for pair, weight in weights.items():
+        matrix[pair] = -weight
+    equations = [(node, 20.0, constant) for node, constant in enumerate(constants)]
+    nodes = spark.createDataFrame(equations, ["node", "diagonal", "constant"])
+    links = [(*pair, weight) for pair, weight in weights.items()]
+    links = spark.createDataFrame(links, ["source", "target", "weight"])
+    best_mix, restless = linear_system._best_mix, []
+
+    def noting(state, stride):
+        restless.append(state.where("if(node < 6, step0, step1) != 0").count())
+        return best_mix(state, stride)
+
+    monkeypatch.setattr(linear_system, "_best_mix", noting)
+    found = dict(values(linear_system.solve(nodes, links, tolerance=1e-9, two_sided=True)))
+    assert list(found.values()) == pytest.approx(np.linalg.solve(matrix, constants))
+    assert set(restless) == {0}
+
+
 @pytest.mark.parametrize("balls", [40, 80])
 def test_more_balls_are_split_in_more_tasks(make, as_if_large, monkeypatch, balls):
     monkeypatch.setattr(breakdowns, "BALLS_PER_TASK", 10)
