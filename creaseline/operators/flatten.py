@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions import rules
-from creaseline.functions.documents import all_wickets
 from creaseline.functions.labels import player_id
 
 MATCH_DATE = f"coalesce(get(info.dates, 0), '{rules.UNDATED}')"
@@ -73,14 +72,52 @@ def appearances(documents: DataFrame) -> DataFrame:
     )
 
 
-def innings_context(documents: DataFrame) -> DataFrame:
-    """One row per innings with its sides, target and powerplay, its overs still nested.
+def _summary(unpacked: Column) -> Column:
+    entry, balls, over_nos = unpacked["entry"], unpacked["balls"], unpacked["over_nos"]
+
+    def is_legal(extras: Column) -> Column:
+        return rules.is_legal_ball(extras["wides"], extras["noballs"])
+
+    def fall(index: Column) -> Column:
+        return F.struct(
+            (index + 1).cast("bigint").alias("delivery_seq"),
+            F.get(over_nos, index).alias("over_no"),
+            *(F.get(balls, index)[name].alias(name) for name in ("bowler", "wickets")),
+        )
+
+    fell = F.transform(balls["wickets"], lambda wickets, index: F.when(wickets.isNotNull(), index))
+    return F.struct(
+        *(entry[name].alias(name) for name in ("team", "super_over", "target", "powerplays")),
+        F.array_remove(balls["runs"]["total"], 0).alias("scores"),
+        F.size(F.filter(balls["extras"], is_legal)).cast("bigint").alias("legal_balls"),
+        F.transform(F.array_compact(fell), fall).alias("falls"),
+    )
+
+
+def with_summaries(documents: DataFrame) -> DataFrame:
+    """Add ``summaries`` if they are missing: per innings, all but the deliveries themselves.
+
+    Stored beside the documents, they spare the smaller tables from unpacking every ball again.
+    """
+    if "summaries" in documents.columns:
+        return documents
+    unpacked = """transform(innings, entry -> named_struct(
+        'entry', entry,
+        'balls', coalesce(flatten(entry.overs.deliveries), array()),
+        'over_nos', flatten(transform(entry.overs, o -> array_repeat(o.over, size(o.deliveries))))
+    ))"""
+    return documents.withColumn("summaries", F.transform(F.expr(unpacked), _summary))
+
+
+def innings_context(documents: DataFrame, entries: str = "innings") -> DataFrame:
+    """One row per innings with its sides, target and powerplay, and its item of ``entries``.
 
     Any ``super_over`` value, even false, marks a super over. The powerplay is the first mandatory
     one, else the first listed; its bounds are over.ball labels and are copied as they stand.
     """
     return (
-        documents.selectExpr("*", "posexplode(innings) AS (index, entry)")
+        documents.selectExpr("*", f"posexplode_outer({entries}) AS (index, entry)")
+        .where("index IS NOT NULL")
         .selectExpr(
             "*",
             """coalesce(
@@ -98,7 +135,7 @@ def innings_context(documents: DataFrame) -> DataFrame:
             "entry.target.overs AS target_overs",
             "powerplay.from AS powerplay_from",
             "powerplay.to AS powerplay_to",
-            "entry.overs",
+            "entry AS item",
             "info.registry.people AS registry",
         )
     )
@@ -106,25 +143,16 @@ def innings_context(documents: DataFrame) -> DataFrame:
 
 def innings(documents: DataFrame) -> DataFrame:
     """One row per innings with its totals, which are 0 if no ball was bowled."""
-
-    def is_legal(extras: Column) -> Column:
-        return rules.is_legal_ball(extras["wides"], extras["noballs"])
-
-    return (
-        innings_context(documents)
-        .selectExpr("*", "coalesce(flatten(overs.deliveries), array()) AS balls")
-        .withColumn("legal", F.filter("balls.extras", is_legal))
-        .selectExpr(
-            *_INNINGS_COLUMNS,
-            "batting_team_name",
-            "aggregate(balls.runs.total, 0L, (so_far, runs) -> so_far + runs) AS total_runs",
-            f"bigint(size({all_wickets('balls')})) AS wickets",
-            "bigint(size(legal)) AS legal_balls",
-            "target_runs",
-            "target_overs",
-            "powerplay_from",
-            "powerplay_to",
-        )
+    return innings_context(with_summaries(documents), "summaries").selectExpr(
+        *_INNINGS_COLUMNS,
+        "batting_team_name",
+        "aggregate(item.scores, 0L, (so_far, runs) -> so_far + runs) AS total_runs",
+        "bigint(size(flatten(item.falls.wickets))) AS wickets",
+        "item.legal_balls",
+        "target_runs",
+        "target_overs",
+        "powerplay_from",
+        "powerplay_to",
     )
 
 
@@ -135,20 +163,17 @@ def _id_in_over(role: str) -> str:
     return f"CASE ball.{role} {known} ELSE {player_id(f'ball.{role}')} END"
 
 
-def balls(documents: DataFrame, of_overs: str = "true") -> DataFrame:
-    """One numbered row per delivery as it was recorded, its wicket entries still nested.
-
-    ``of_overs`` is a condition on an over, ``entry``. Other overs are counted but not unpacked.
-    """
+def balls(documents: DataFrame) -> DataFrame:
+    """One numbered row per delivery as it was recorded, its wicket entries still nested."""
     return (
         innings_context(documents)
+        .selectExpr(*_INNINGS_COLUMNS, "registry", "item.overs")
         .selectExpr(
             "*",
             """aggregate(overs, array(0L), (starts, o) ->
                 array_append(starts, element_at(starts, -1) + size(o.deliveries))) AS starts""",
         )
         .selectExpr("*", "posexplode(overs) AS (over_index, entry)")
-        .where(of_overs)
         .selectExpr("*", "get(entry.deliveries, 0) AS opening")
         .selectExpr("*", *(f"{player_id(f'opening.{role}')} AS opening_{role}" for role in ROLES))
         .selectExpr("*", "posexplode(entry.deliveries) AS (ball_index, ball)")
@@ -188,8 +213,11 @@ def deliveries(documents: DataFrame) -> DataFrame:
 
 
 def _wicket_entries(documents: DataFrame) -> DataFrame:
-    has_wicket = "exists(entry.deliveries, ball -> ball.wickets IS NOT NULL)"
-    return balls(documents, has_wicket).selectExpr("*", "inline(wickets)")
+    return (
+        innings_context(with_summaries(documents), "summaries")
+        .selectExpr(*_INNINGS_COLUMNS, "registry", "inline(item.falls)")
+        .selectExpr("*", f"{player_id('bowler')} AS bowler_id", "inline(wickets)")
+    )
 
 
 def dismissals(documents: DataFrame) -> DataFrame:

@@ -34,29 +34,42 @@ _PERSON_COLUMNS = {
 _SPELLINGS = "array_distinct(array_compact(array_append(aliases, display_name)))"
 
 
+def with_name_counts(documents: DataFrame) -> DataFrame:
+    """Add ``name_counts`` if they are missing: each name in a match with its number of mentions.
+
+    Nothing is shuffled: in a match's sorted names, a name's run reaches to the next one's start.
+    """
+    if "name_counts" in documents.columns:
+        return documents
+    starts = "transform(names, (name, n) -> if(name <=> get(names, n - 1), NULL, n))"
+    counts = """transform(starts, (first, n) -> (
+        names[first] AS name,
+        bigint(coalesce(get(starts, n + 1), size(names)) - first) AS mentions))"""
+    return (
+        documents.selectExpr("*", f"{all_balls('innings')} AS balls")
+        .selectExpr("*", f"{all_wickets('balls')} AS wickets")
+        .selectExpr("*", f"sort_array({_MENTIONS}) AS names")
+        .selectExpr("*", f"array_compact({starts}) AS starts")
+        .select(*documents.columns, F.expr(counts).alias("name_counts"))
+    )
+
+
 def mentions_by_match(documents: DataFrame) -> DataFrame:
     """One row per match and name used in it, with the name's player id and number of mentions.
 
     A mention is a squad entry, the first player of the match, one of a delivery's three people, a
     player out or a named fielder. Umpires are in the registry but are never mentioned.
-
-    Nothing is shuffled: in a match's sorted names, a name's run reaches to the next one's start.
     """
-    ends = "slice(array_append(starts, size(names) + 1), 2, size(starts))"
-    run_lengths = f"zip_with(starts, {ends}, (first, next) -> next - first)"
     # A plain inline would have Spark build the list of names again just to test that it has any.
     return (
-        documents.selectExpr("*", f"{all_balls('innings')} AS balls")
-        .selectExpr("*", f"{all_wickets('balls')} AS wickets")
+        with_name_counts(documents)
         .selectExpr(
             "match_id",
             f"{MATCH_DATE} AS match_date",
             "info.registry.people AS registry",
-            f"sort_array({_MENTIONS}) AS names",
+            "name_counts",
         )
-        .selectExpr("*", "array_distinct(names) AS spellings")
-        .selectExpr("*", "transform(spellings, name -> array_position(names, name)) AS starts")
-        .selectExpr("*", f"inline_outer(arrays_zip(spellings, {run_lengths})) AS (name, mentions)")
+        .selectExpr("*", "inline_outer(name_counts)")
         .where("name IS NOT NULL")
         .selectExpr(
             "match_id",

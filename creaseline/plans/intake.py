@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.errors import RejectedFilesError
-from creaseline.operators import screening
+from creaseline.operators import flatten, people, screening
 from creaseline.runtime.scratch import materialize
 from creaseline.sources.policies import Policies
 
@@ -53,9 +53,12 @@ def _stage(screened: DataFrame, strict: bool) -> DataFrame:
 def take_in(files: DataFrame, policies: Policies, strict: bool = False) -> Intake:
     """Screen the files and stage them, with their documents, in the shared folder.
 
-    With ``strict``, a rejected ``.json`` file raises an error that names it and the cause.
+    With ``strict``, a rejected ``.json`` file raises an error that names it and the cause. The
+    innings are summed up and the names counted in the same pass, so that of all the tables only
+    the deliveries have to read the balls back.
     """
-    return Intake(_stage(screen_for_intake(files, policies), strict))
+    screened = screen_for_intake(files, policies)
+    return Intake(_stage(flatten.with_summaries(people.with_name_counts(screened)), strict))
 
 
 def screen_only(files: DataFrame, policies: Policies, strict: bool = False) -> DataFrame:

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from creaseline.models import linear_system
-from creaseline.operators import breakdowns, differences, nesting, tallies
+from creaseline.operators import breakdowns, differences, nesting, people, tallies
+from creaseline.plans.tables import MATCH_TABLES
 from creaseline.sinks import exports
 from creaseline.sinks.layout import Bucketing
 from creaseline.sinks.upserts import Upsert
 from creaseline.sinks.warehouse import Release, Warehouse
 from creaseline.sources.dataset import Dataset
-from tests.builders import values
+from tests.builders import ball, document, turn, values, wicket
 
 
 @pytest.fixture
@@ -113,6 +114,18 @@ def test_a_two_sided_system_is_solved_with_one_side_at_rest(spark, monkeypatch):
     assert set(restless) == {0}
 
 
+def test_the_smaller_tables_are_built_without_the_staged_balls(make):
+    over = [ball(4), ball(0, wicket("caught", "Yan")), ball(1)]
+    documents = make.intake({"1.json": document(turn(over))}).documents.drop("innings")
+    innings, dismissals, fielding = (
+        MATCH_TABLES[name].build(documents) for name in ("innings", "dismissals", "fielding_events")
+    )
+    assert values(innings, "total_runs", "wickets", "legal_balls") == [(5, 1, 3)]
+    assert values(dismissals, "delivery_seq", "kind") == [(2, "caught")]
+    assert values(fielding, "is_catch") == [True]
+    assert values(people.mentions_by_match(documents).where("name = 'Yan'"), "mentions") == [1]
+
+
 @pytest.mark.parametrize("balls", [40, 80])
 def test_more_balls_are_split_in_more_tasks(make, as_if_large, monkeypatch, balls):
     monkeypatch.setattr(breakdowns, "BALLS_PER_TASK", 10)
