@@ -18,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 # The base tables that the checks read.
 CHECKED_TABLES = ("matches", "innings", "deliveries", "players", "teams")
+# A stored ``batter_counts`` of the deliveries. Among the tables, it is read in their place.
+BATTER_COUNTS = "batter_counts"
 # The checks that count faults, and so pass only at zero.
 FAULT_CHECKS = (
     "orphan_deliveries",
@@ -68,13 +70,21 @@ class Thresholds:
         }
 
 
+def batter_counts(deliveries: DataFrame) -> DataFrame:
+    """All that the checks need of the deliveries: each striker's balls and runs in each innings."""
+    batters = deliveries.groupBy(*INNINGS_KEY, "batter_id")
+    return batters.agg(F.count("*").alias("balls"), F.sum("runs_total").alias("runs"))
+
+
+def _batters(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return tables[BATTER_COUNTS] if BATTER_COUNTS in tables else batter_counts(tables["deliveries"])
+
+
 def _delivery_counts(tables: Mapping[str, DataFrame], *by: str) -> DataFrame:
     """Four checks from one scan of the deliveries, which are summed up before each join."""
     registered = tables["players"].selectExpr("player_id AS batter_id", "true AS is_registered")
-    batters = tables["deliveries"].groupBy(*INNINGS_KEY, "batter_id")
-    batters = batters.agg(F.count("*").alias("balls"), F.sum("runs_total").alias("runs"))
     return (
-        look_up(batters, registered, "batter_id", salt_by="match_id")
+        look_up(_batters(tables), registered, "batter_id", salt_by="match_id")
         .groupBy(*INNINGS_KEY)
         .agg(
             F.sum("balls").alias("balls"),
@@ -129,8 +139,12 @@ def counts_by_match(tables: Mapping[str, DataFrame], thresholds: Thresholds) ->
 
 def unresolved_batters(tables: Mapping[str, DataFrame]) -> DataFrame:
     """What that check counts for each ``player_id`` that the register lacks, in each match."""
-    batters = tables["deliveries"].groupBy(F.expr("batter_id AS player_id"), "match_id")
-    batters = batters.agg(F.count("*").alias("unresolved_batters"))
+    if BATTER_COUNTS in tables:
+        rows, balls = tables[BATTER_COUNTS], F.sum("balls")
+    else:
+        rows, balls = tables["deliveries"], F.count("*")
+    batters = rows.groupBy(F.expr("batter_id AS player_id"), "match_id")
+    batters = batters.agg(balls.alias("unresolved_batters"))
     registered = tables["players"].select("player_id")
     return look_up(batters, registered, "player_id", "left_anti", salt_by="match_id")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators import quality
-from creaseline.operators.quality import Thresholds, added_up
+from creaseline.operators.quality import BATTER_COUNTS, Thresholds, added_up
 from creaseline.plans.changes import Change
 from creaseline.runtime.parallel import ActionPool
 from creaseline.sinks.upserts import Upsert
@@ -21,6 +21,7 @@ def open_check_counts(release: Release, teams: DataFrame, thresholds: Thresholds
     """Check every published match in full."""
     published = release.published
     tables = {name: published[name] for name in quality.CHECKED_TABLES if name != "teams"}
+    tables[BATTER_COUNTS] = release.stage(quality.batter_counts(tables["deliveries"]))
     counts = quality.counts_by_match(tables | {"teams": teams}, thresholds)
     waiting = quality.unresolved_batters(tables), published.bucketed_like("players", "player_id")
     with ActionPool(published.spark) as pool:
@@ -36,10 +37,13 @@ def refresh_check_counts(change: Change, teams: DataFrame, thresholds: Threshold
     The changed matches are checked anew. Any other can only be mended, by a batter's registration.
     """
     release, matches = change.release, change.matches
-    deliveries = matches.old_rows("deliveries"), change.arrived["deliveries"]
-    strikers = (rows.selectExpr("batter_id AS player_id") for rows in deliveries)
-    batters = change.touching(*strikers, change.renamed)
+    arrived = release.stage(quality.batter_counts(change.arrived["deliveries"]))
+    # Of the matches' former strikers, only the unresolved ones have anything to take back.
+    departed = matches.among(release.published[UNRESOLVED_BATTERS]).select("player_id")
+    strikers = arrived.selectExpr("batter_id AS player_id")
+    batters = change.touching(departed, strikers, change.renamed)
     tables = {**change.arrived, "players": batters.new_rows("players"), "teams": teams}
+    tables[BATTER_COUNTS] = arrived
 
     waiting = matches.apart_from(batters.old_rows(UNRESOLVED_BATTERS))
     still_waiting = waiting.join(tables["players"], "player_id", "left_anti")

@@ -42,15 +42,22 @@ def update_quarantine(intake: Intake, release: Release) -> None:
         release.write(QUARANTINE, intake.rejects)
 
 
+def replace_match_rows(matches: Upsert, documents: DataFrame) -> dict[str, DataFrame]:
+    """Put the rows of staged documents in the place of the matches', and return them by table."""
+
+    def replace_in(name: str) -> DataFrame:
+        recipe = MATCH_TABLES[name]
+        source = None if recipe.is_sparse else documents
+        return matches.replace(name, recipe.build(documents), source)
+
+    return for_each(documents.sparkSession, replace_in, MATCH_TABLES)
+
+
 def _replace_matches(intake: Intake, release: Release) -> Change:
     documents = intake.documents
     ids = documents.select("match_id")
     matches = Upsert(release, ids)
-    arrived = for_each(
-        ids.sparkSession,
-        lambda name: matches.replace(name, MATCH_TABLES[name].build(documents)),
-        MATCH_TABLES,
-    )
+    arrived = replace_match_rows(matches, documents)
     old_ids = reduce(DataFrame.union, (matches.old_rows(n).select("match_id") for n in arrived))
     replaced = old_ids.distinct().withColumn("action", F.lit("replaced"))
     changes = ids.join(replaced, "match_id", "left").fillna("inserted", ["action"])
@@ -135,7 +142,7 @@ def adopt(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
 
     def copy(name: str) -> None:
         rows = people.with_tidy_aliases(tables[name]) if name == "players" else tables[name]
-        release.write(name, rows, bucketing_for(tables[name], UPDATE_KEYS[name]))
+        release.write(name, rows, bucketing_for(tables[name], UPDATE_KEYS[name]), tables[name])
 
     with warehouse.release() as release:
         for_each(warehouse.spark, copy, tables)

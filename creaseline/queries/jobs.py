@@ -25,7 +25,7 @@ from creaseline.plans.tables import (
 )
 from creaseline.queries.records import lb_most_runs
 from creaseline.queries.validation import LEAGUE
-from creaseline.runtime.parallel import for_each
+from creaseline.runtime.parallel import ActionPool, for_each
 from creaseline.runtime.scratch import scratch_folder
 from creaseline.sinks import database, exports, name_index, season_export
 from creaseline.sinks.warehouse import Warehouse
@@ -204,10 +204,12 @@ def refresh_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish check counts per match, merge the files, and show the faults mended, left or new."""
     data = Dataset(spark, data_dir)
     warehouse, policies = _new_warehouse(spark), data.policies
-    merges.adopt({name: getattr(data, name) for name in STORED_NAMES}, warehouse)
-    open_ledgers(warehouse, policies, LEAGUE)
+    with ActionPool(spark) as pool:
+        intake = pool.submit(take_in, data.match_files, policies)
+        merges.adopt({name: getattr(data, name) for name in STORED_NAMES}, warehouse)
+        open_ledgers(warehouse, policies, LEAGUE)
     before = warehouse[MATCH_CHECKS]
-    merges.merge_and_refresh(take_in(data.match_files, policies), warehouse, policies, LEAGUE)
+    merges.merge_and_refresh(intake.result(), warehouse, policies, LEAGUE)
     return (
         quality.fault_changes(before, warehouse[MATCH_CHECKS])
         .join(warehouse[merges.MATCH_CHANGES], "match_id", "left")

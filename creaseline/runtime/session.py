@@ -3,9 +3,10 @@
 Every job also runs in a session made elsewhere; these settings change speed, not results.
 """
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,3 +55,16 @@ def build_session(
     if context.master.startswith("local") and not spark.conf.get(partitions, None):
         spark.conf.set(partitions, context.defaultParallelism)
     return spark
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same rows in a copy of their session, so that no other job meets these settings."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    for name, value in [*spark.conf.getAll.items() - copy.conf.getAll.items(), *settings.items()]:
+        copy.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

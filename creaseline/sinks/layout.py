@@ -15,6 +15,8 @@ BUCKET_BYTES = 32 * 1024 * 1024
 SMALLEST_BUCKET_BYTES = 256 * 1024
 # A release file names every bucket, so beyond this number the buckets grow instead.
 MOST_BUCKETS = 4096
+# An open Parquet file takes a few megabytes of a task's memory, besides its compressed rows.
+MOST_OPEN_FILES = 96
 # Seasons share buckets only if they start this many years apart.
 YEARS = 32
 
@@ -54,6 +56,13 @@ class Bucketing:
         """The buckets that these rows fall into."""
         return set(rows.agg(F.collect_set(self.bucket())).first()[0]) if self.count > 1 else {0}
 
+    def can_be_filled_from(self, source: DataFrame) -> bool:
+        """Whether each task that scans ``source`` can write a worthwhile file into every bucket."""
+        if self.count > MOST_OPEN_FILES or not source.inputFiles():
+            return False
+        files_per_bucket = planned_bytes(source) // (self.count * SMALLEST_BUCKET_BYTES)
+        return files_per_bucket > 0 and source.rdd.getNumPartitions() <= files_per_bucket
+
 
 def bucketing_for(stored: DataFrame, key: str) -> Bucketing:
     """Buckets by ``key`` that suit the size of stored rows."""

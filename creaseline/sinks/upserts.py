@@ -1,6 +1,6 @@
 """Replace all rows of some ids in published tables, reading only the buckets that can hold them."""
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -40,10 +40,11 @@ class Upsert:
         """A table's rows for the ids as the release has them so far."""
         return self.among(self._nearby(self.release, name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in the place of the old ones, and return them as read back.
 
-        An id without new rows is deleted. The table keeps its own columns.
+        An id without new rows is deleted. The table keeps its own columns. For ``source``, see
+        ``Release``.
         """
         release, published = self.release, self.release.published
         if name not in published:
@@ -52,10 +53,17 @@ class Upsert:
         old = self._nearby(published, name)
         rows = rows.selectExpr(*old.columns)
         if bucketing := published.bucketing(name):
-            touched = self._touched(bucketing)
-            return self.among(release.rewrite(name, rows, touched, staying=self.apart_from))
+            touched, staying = self._touched(bucketing), partial(self._staying, bucketing)
+            return self.among(release.rewrite(name, rows, touched, staying, source))
         return self.among(release.write(name, self.apart_from(old).union(rows)))
 
+    def _staying(self, bucketing: Bucketing, rows: DataFrame, bucket: int | None) -> DataFrame:
+        """Like ``apart_from``, but the job for one bucket is sent only that bucket's ids."""
+        if bucket is None:
+            return self.apart_from(rows)
+        own = self._lookup.where(bucketing.bucket() == bucket)
+        return rows.join(own, self.ids.columns, "left_anti").select(*rows.columns)
+
     def _nearby(self, tables: Tables, name: str) -> DataFrame:
         bucketing = tables.bucketing(name)
         return tables.buckets_of(name, self._touched(bucketing)) if bucketing else tables[name]

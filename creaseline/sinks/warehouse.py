@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.errors import ConfigurationError
 from creaseline.runtime.filesystem import Folder, OwnEntries
 from creaseline.runtime.parallel import for_each
+from creaseline.runtime.session import with_settings
 from creaseline.runtime.sizing import planned_bytes
 from creaseline.sinks.counting import count_rows, counted
 from creaseline.sinks.layout import (
     BUCKET_BYTES,
+    MOST_OPEN_FILES,
     Bucketing,
     Layout,
     buckets_for,
@@ -37,6 +39,13 @@ from creaseline.sinks.layout import (
 # From this many rows in a bucket, a job of its own costs less than shuffling and sorting them.
 ROWS_WORTH_A_JOB = 250_000
 
+_ALL_BUCKETS_AT_ONCE = {
+    # Spark starts to sort as soon as it reaches this number of open files.
+    "spark.sql.maxConcurrentOutputFileWriters": MOST_OPEN_FILES + 1,
+    # Each open file holds one row group in memory.
+    "parquet.block.size": 4 * 1024 * 1024,
+}
+
 
 def _release_file(number: int) -> str:
     return f"_releases/{number:010d}.json"
@@ -225,6 +234,9 @@ class Release(Tables):
 
     Every method returns the rows that it wrote, read back from their new files. Until the release
     is complete, ``published`` goes on showing the tables as they were.
+
+    Rows are shuffled to their buckets. That can be spared where a caller names their ``source``: a
+    scan of about their size, from which they follow without a shuffle.
     """
 
     def __init__(self, published: Warehouse, build: str, inherited: Mapping[str, Layout]):
@@ -235,9 +247,15 @@ class Release(Tables):
         if build != published.build:
             published.own.add(build, shared=True)
 
-    def write(self, name: str, rows: DataFrame, bucketing: Bucketing | None = None) -> DataFrame:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        bucketing: Bucketing | None = None,
+        source: DataFrame | None = None,
+    ) -> DataFrame:
         """Create a table, or replace the whole of it."""
-        return self._record(name, self._store(name, rows, bucketing))
+        return self._read(name, self._record(name, self._store(name, rows, bucketing, source)))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without buckets as a new part, creating the table if need be."""
@@ -245,77 +263,89 @@ class Release(Tables):
             raise ValueError(f"{name} has buckets; rewrite them instead of appending.")
         kept = self.layouts.get(name)
         part = max(kept.copies) + 1 if kept else 0
-        return self._record(name, self._store(name, rows, part=part), kept)
+        return self._read(name, self._record(name, self._store(name, rows, part=part), kept))
 
     def rewrite(
         self,
         name: str,
         rows: DataFrame,
         buckets: Collection[int],
-        staying: Callable[[DataFrame], DataFrame] | None = None,
+        staying: Callable[[DataFrame, int | None], DataFrame] | None = None,
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Make ``rows`` the content of these buckets of a published table.
 
-        Of their old rows, only those remain that the filter ``staying`` lets through.
+        Of their old rows, only those remain that the filter ``staying`` lets through. It is told
+        their bucket if they are all of one. Rows that remain need not be among those returned.
         """
         if not self.bucketing(name):
             raise ValueError(f"{name} is not a table with buckets.")
-        old = self.layouts[name]
+        old, arrived = self.layouts[name], None
         if staying:
-            written = self._store_beside(name, rows, buckets, staying)
+            written, arrived = self._store_beside(name, rows, buckets, staying, source)
         else:
-            written = self._store(name, rows, old.bucketing)
+            written = self._store(name, rows, old.bucketing, source)
         if written.copies.keys() - buckets:
             raise ValueError(f"A row of {name} falls outside the buckets being rewritten.")
         kept = old.only(old.copies.keys() - buckets)
         kept_rows = old.rows - self.buckets_of(name, buckets).count() if kept.copies else 0
-        return self._record(name, written, replace(kept, rows=kept_rows))
+        self._record(name, written, replace(kept, rows=kept_rows))
+        return self._read(name, written) if arrived is None else arrived
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once. It is removed when the release is published."""
         return self._read("staged", self._store("staged", rows))
 
-    def _record(self, name: str, written: Layout, kept: Layout | None = None) -> DataFrame:
+    def _record(self, name: str, written: Layout, kept: Layout | None = None) -> Layout:
         if name in self.written:
             raise ValueError(f"{name} was already written in this release.")
         copies, rows = (kept.copies, kept.rows) if kept else ({}, 0)
         copies, rows = copies | written.copies, rows + written.rows
         self.written[name] = replace(written, copies=copies, rows=rows)
-        return self._read(name, written)
+        return written
 
     def _store_beside(
         self,
         name: str,
         rows: DataFrame,
         buckets: Collection[int],
-        staying: Callable[[DataFrame], DataFrame],
-    ) -> Layout:
-        """Write new rows and those that stay. A large bucket's own rows are not shuffled again."""
+        staying: Callable[[DataFrame, int | None], DataFrame],
+        source: DataFrame | None,
+    ) -> tuple[Layout, DataFrame]:
+        """Write new rows and those that stay, and open the files that hold the new ones.
+
+        A large bucket's own rows are not shuffled again, and get files of their own.
+        """
         old, present = self.layouts[name], self.buckets_of(name, buckets)
         is_large = 1 < old.bucketing.count <= old.rows // ROWS_WORTH_A_JOB
         if not is_large or rows.dtypes != present.dtypes:
-            return self._store(name, staying(present).union(rows), old.bucketing)
+            both = self._store(name, staying(present, None).union(rows), old.bucketing)
+            return both, self._read(name, both)
 
         def carry_over(bucket: int) -> int:
             own = self.buckets_of(name, [bucket])
             files = max(math.ceil(planned_bytes(own) / BUCKET_BYTES), 1)
-            watched, count = counted(staying(own).coalesce(files))
+            watched, count = counted(staying(own, bucket).coalesce(files))
             part = f"{self.build}/{name}/{part_folder(bucket, copy)}"
             self.published.own.add(part)
             watched.write.parquet(f"{self.folder.path}/{part}", mode="append")
             return count()
 
         copy = uuid.uuid4().hex
-        new = self._store(name, rows, old.bucketing, copy=copy)
+        new = self._store(name, rows, old.bucketing, source, copy=copy)
+        # Spark lists a folder when it is opened, so this won't read the files that are added next.
+        arrived = self._read(name, new)
         carried = for_each(self.spark, carry_over, old.only(buckets).copies)
         copies = new.copies | dict.fromkeys(carried, copy)
-        return Layout(present.schema, old.bucketing, copies, new.rows + sum(carried.values()))
+        total = new.rows + sum(carried.values())
+        return Layout(present.schema, old.bucketing, copies, total), arrived
 
     def _store(
         self,
         name: str,
         rows: DataFrame,
         bucketing: Bucketing | None = None,
+        source: DataFrame | None = None,
         part: int = 0,
         copy: str | None = None,
     ) -> Layout:
@@ -329,7 +359,11 @@ class Release(Tables):
             watched, count = counted(rows)
             watched.write.parquet(f"{self.folder.path}/{table}/{part_folder(part, copy)}")
             return Layout(rows.schema, bucketing, {part: copy}, count())
-        dealt = rows.withColumn("table_part", bucketing.bucket()).hint("rebalance", "table_part")
+        dealt = rows.withColumn("table_part", bucketing.bucket())
+        if source is not None and bucketing.can_be_filled_from(source):
+            dealt = with_settings(dealt, _ALL_BUCKETS_AT_ONCE)
+        else:
+            dealt = dealt.hint("rebalance", "table_part")
         watched, count = counted(dealt)
         watched.write.parquet(f"{self.folder.path}/{home}", partitionBy="table_part")
         filled = self.folder.find(f"{home}/table_part=*")
