@@ -77,8 +77,11 @@ def by_match(tables: Mapping[str, DataFrame]) -> DataFrame:
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     stacked = stacked.repartition(max(tasks.values()), "match_id")
+    # A player has each part at most once in a match, so there is nothing to add up.
+    records = (F.first(p, ignorenulls=True).alias(p) for p in PARTS if p in stacked.columns)
+    tallies = stacked.groupBy("player_id", "match_id").agg(*records)
     seasons = tables["matches"].select("match_id", "season")
-    return combined(stacked, "match_id").join(seasons, "match_id", "left").fillna("", ["season"])
+    return tallies.join(seasons, "match_id", "left").fillna("", ["season"])
 
 
 def _part(tallies: DataFrame, part: str, *first: Column | str) -> DataFrame:

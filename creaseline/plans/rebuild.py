@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.operators.quality import CHECKED_TABLES, Thresholds, Validation, quality_report
-from creaseline.plans.intake import QUARANTINE, take_in
+from creaseline.plans.intake import QUARANTINE, Intake, refuse_rejects, take_in
 from creaseline.plans.tables import (
     BASE_TABLES,
     MENTIONS,
@@ -35,30 +35,35 @@ def _log_progress(table: str, rows: DataFrame) -> None:
 
 
 def load_tables(
-    files: DataFrame,
+    files: DataFrame | Intake,
     policies: Policies,
     warehouse: Warehouse,
     recipes: Mapping[str, Recipe] = BASE_TABLES,
     *,
     strict: bool = False,
-    buckets: int | None = None,
+    buckets: int | Mapping[str, int] | None = None,
     on_written: Callable[[str, DataFrame], None] = _log_progress,
 ) -> dict[str, DataFrame]:
     """Replace the warehouse's tables with those built from the files, and register them for SQL.
 
     Rejected files go to the quarantine table; with ``strict`` they stop the load instead. Give
-    ``buckets`` to pay now for the shuffle with which the first merge would bucket a large table.
-    A load that stops leaves the earlier tables in place.
+    ``buckets``, for all tables or by name, to spare the first merge from writing a large table
+    again in buckets. Files that were taken in already are not parsed again. A load that stops
+    leaves the earlier tables in place.
     """
-    intake = take_in(files, policies, strict)
+    intake = files if isinstance(files, Intake) else take_in(files, policies)
+    if strict:
+        refuse_rejects(intake.screened)
     given = {"documents": intake.documents, "rejects": intake.rejects, **policies.as_tables()}
-    bucketing = {name: Bucketing(key, buckets) for name, key in UPDATE_KEYS.items() if buckets}
+    counts = buckets if isinstance(buckets, Mapping) else dict.fromkeys(UPDATE_KEYS, buckets)
+    bucketing = {name: Bucketing(UPDATE_KEYS[name], n) for name, n in counts.items() if n}
     quarantine = {QUARANTINE: Recipe(lambda rejects: rejects, ["rejects"], is_sparse=True)}
 
     with warehouse.release(keep_others=False) as release:
 
         def write(name: str, rows: DataFrame) -> DataFrame:
-            written = release.write(name, rows, bucketing.get(name))
+            source = intake.documents if name == "deliveries" else None
+            written = release.write(name, rows, bucketing.get(name), source)
             on_written(name, written)
             return written
 

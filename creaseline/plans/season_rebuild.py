@@ -11,12 +11,11 @@ from creaseline.plans.merges import (
     BATTING_TOTALS,
     MATCH_CHANGES,
     refresh_batting_totals,
+    replace_match_rows,
     update_quarantine,
 )
 from creaseline.plans.recount import changing, recount
-from creaseline.plans.tables import MATCH_TABLES
 from creaseline.plans.withdrawal import require_mentions, reregister
-from creaseline.runtime.parallel import for_each
 from creaseline.runtime.scratch import materialize
 from creaseline.runtime.sizing import broadcast_if_few
 from creaseline.sinks.upserts import Upsert
@@ -76,11 +75,7 @@ def rebuild_seasons(
         changes = season_changes(intake.documents, seasons, warehouse["matches"])
         matches = Upsert(release, release.write(MATCH_CHANGES, changes).select("match_id"))
         documents = matches.among(intake.documents)
-
-        def replace(name: str) -> DataFrame:
-            return matches.replace(name, MATCH_TABLES[name].build(documents))
-
-        arrived = for_each(warehouse.spark, replace, MATCH_TABLES)
+        arrived = replace_match_rows(matches, documents)
         update_quarantine(intake, release)
         if BATTING_TOTALS in release:
             refresh_batting_totals(matches, arrived["deliveries"])
