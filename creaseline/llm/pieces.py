@@ -33,6 +33,8 @@ from creaseline.llm.word_memo import WordMemo
 FALLBACK_PENALTY = 10.0
 # What a user-defined piece earns for each byte after its first.
 USER_PIECE_REWARD = 0.1
+# Texts are encoded so many bytes at a time, since the arrays made per word and piece are larger.
+ENCODING_BYTES = 2 * 1024 * 1024
 
 _Piece = ModelProto.SentencePiece
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -204,6 +206,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
         reads=["text"],
         keeps=["doc_id"],
         adds="n_pieces bigint, piece_ids array<int>, lossless boolean",
+        slice_bytes=ENCODING_BYTES,
     )
 
 
