@@ -61,13 +61,15 @@ def combined(tallies: DataFrame, *split_by: str) -> DataFrame:
     return tallies.groupBy("player_id", *split_by).agg(*parts)
 
 
-def by_match(tables: Mapping[str, DataFrame]) -> DataFrame:
+def by_match(tables: Mapping[str, DataFrame], sizes: Mapping[str, int] | None = None) -> DataFrame:
     """A tally per player and match, with the parts whose tables are given, and the ``season``.
 
-    Squads and fielding also count where the match is unknown; their season is then empty.
+    Squads and fielding also count where the match is unknown; their season is then empty. Tables
+    whose ``sizes`` in rows are given need not be read to count them.
     """
     given = {source: tables[source] for source, _ in PARTS.values() if source in tables}
-    tasks = {source: tasks_for(rows, TALLIES_PER_TASK) for source, rows in given.items()}
+    sizes = sizes or {}
+    tasks = {name: tasks_for(given[name], TALLIES_PER_TASK, sizes.get(name)) for name in given}
     parts = [
         count(given[source].repartition(tasks[source], "match_id"), "match_id").selectExpr(
             "player_id", "match_id", f"struct(* EXCEPT (player_id, match_id)) AS {part}"

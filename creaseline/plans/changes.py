@@ -34,4 +34,4 @@ class Change:
     def touching(self, *ids: DataFrame | None) -> Upsert:
         """Other ids that the change affects, worked out once."""
         together = reduce(DataFrame.union, (some for some in ids if some is not None))
-        return Upsert(self.release, self.release.stage(together.distinct()))
+        return Upsert.staged(self.release, together)

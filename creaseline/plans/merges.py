@@ -16,6 +16,7 @@ from creaseline.operators import flatten, people
 from creaseline.operators.batting import batter_scores
 from creaseline.operators.quality import Thresholds, Validation
 from creaseline.plans.changes import Change
+from creaseline.plans.check_counts import MATCH_CHECKS
 from creaseline.plans.intake import QUARANTINE, Intake
 from creaseline.plans.recount import changing, recount
 from creaseline.plans.tables import MATCH_TABLES, MENTIONS, UPDATE_KEYS
@@ -53,13 +54,22 @@ def replace_match_rows(matches: Upsert, documents: DataFrame) -> dict[str, DataF
     return for_each(documents.sparkSession, replace_in, MATCH_TABLES)
 
 
+def _stored_ids(matches: Upsert) -> DataFrame:
+    """Those of the ids that had a row in any match table."""
+    tables = list(MATCH_TABLES)
+    # Under a seal the check counts are current, so they list every id with a match or a delivery.
+    if matches.release.published.seal:
+        tables = [MATCH_CHECKS, *(name for name in tables if name not in ("matches", "deliveries"))]
+    ids = (matches.old_rows(name).select("match_id") for name in tables)
+    return reduce(DataFrame.union, ids).distinct()
+
+
 def _replace_matches(intake: Intake, release: Release) -> Change:
     documents = intake.documents
     ids = documents.select("match_id")
-    matches = Upsert(release, ids)
+    matches = Upsert.staged(release, ids)
     arrived = replace_match_rows(matches, documents)
-    old_ids = reduce(DataFrame.union, (matches.old_rows(n).select("match_id") for n in arrived))
-    replaced = old_ids.distinct().withColumn("action", F.lit("replaced"))
+    replaced = _stored_ids(matches).withColumn("action", F.lit("replaced"))
     changes = ids.join(replaced, "match_id", "left").fillna("inserted", ["action"])
     release.write(MATCH_CHANGES, changes)
     change = Change(matches, arrived)

@@ -21,7 +21,8 @@ PLAYER_SEASONS = "player_seasons"
 def open_player_records(release: Release) -> DataFrame:
     """Tally all of the release's innings, fielding and squads, and return the season tallies."""
     by_season = release.bucketed_like("batting_innings", "player_id", by_season=True)
-    matches = release.write(PLAYER_MATCHES, tallies.by_match(release), by_season)
+    counted = tallies.by_match(release, release.recorded_counts())
+    matches = release.write(PLAYER_MATCHES, counted, by_season)
     by_player = release.bucketed_like("batting_innings", "player_id")
     return release.write(PLAYER_SEASONS, tallies.combined(matches, "season"), by_player)
 
@@ -33,13 +34,19 @@ def matches_of(player_ids: DataFrame, change: Change) -> DataFrame:
     return seasons.old_rows(PLAYER_MATCHES).select("match_id")
 
 
+def _departed_tallies(change: Change) -> DataFrame:
+    """The tallies that the changed matches had, looked up in the seasons that they were in."""
+    published = change.release.published
+    buckets = published.bucketing(PLAYER_MATCHES).holding_seasons(change.departed()["matches"])
+    return change.matches.among(published.buckets_of(PLAYER_MATCHES, buckets))
+
+
 def refresh_player_records(change: Change) -> Upsert:
     """Recount the published records of everyone whom a change affects, and return their ids."""
     release, key = change.release, ["player_id", "season"]
     arrived = release.stage(tallies.by_match(change.arrived))
-    seasons = change.touching(arrived.select(key), tallies.by_match(change.departed()).select(key))
-    other_matches = change.matches.apart_from(seasons.old_rows(PLAYER_MATCHES))
-    matches = seasons.replace(PLAYER_MATCHES, other_matches.unionByName(arrived))
+    seasons = change.touching(arrived.select(key), _departed_tallies(change).select(key))
+    matches = change.matches.replace_within(seasons, PLAYER_MATCHES, arrived)
 
     players = change.touching(seasons.ids.select("player_id"), change.renamed)
     other_seasons = seasons.apart_from(players.old_rows(PLAYER_SEASONS))

@@ -16,11 +16,18 @@ class Upsert:
     ``buckets`` buckets, or in one.
     """
 
-    def __init__(self, release: Release, ids: DataFrame, buckets: int | None = None):
+    def __init__(
+        self, release: Release, ids: DataFrame, buckets: int | None = None, distinct: bool = False
+    ):
         self.release, self.ids, self.buckets = release, ids, buckets
-        self._lookup = broadcast_if_few(ids.distinct())
+        self._lookup = broadcast_if_few(ids if distinct else ids.distinct())
         self._touched = cache(lambda bucketing: bucketing.touched_by(ids))
 
+    @classmethod
+    def staged(cls, release: Release, ids: DataFrame, buckets: int | None = None) -> "Upsert":
+        """For ids that many joins use: they are worked out, and rid of repeats, only once."""
+        return cls(release, release.stage(ids.distinct()), buckets, distinct=True)
+
     def among(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that have one of the ids."""
         return rows.join(self._lookup, self.ids.columns, "left_semi").select(*rows.columns)
@@ -57,6 +64,20 @@ class Upsert:
             return self.among(release.rewrite(name, rows, touched, staying, source))
         return self.among(release.write(name, self.apart_from(old).union(rows)))
 
+    def replace_within(self, groups: "Upsert", name: str, rows: DataFrame) -> DataFrame:
+        """Like ``replace``, in a table that is divided by the ids of ``groups`` instead.
+
+        Every row that comes or goes must be in one of those groups. Returns all of their rows.
+        """
+        release, old = self.release, groups._nearby(self.release.published, name)
+        rows = rows.selectExpr(*old.columns)
+        if bucketing := release.published.bucketing(name):
+            touched = groups._touched(bucketing)
+            release.rewrite(name, rows, touched, lambda present, _: self.apart_from(present))
+        else:
+            release.write(name, self.apart_from(old).union(rows))
+        return groups.new_rows(name)
+
     def _staying(self, bucketing: Bucketing, rows: DataFrame, bucket: int | None) -> DataFrame:
         """Like ``apart_from``, but the job for one bucket is sent only that bucket's ids."""
         if bucket is None:

@@ -2,10 +2,13 @@
 
 import pytest
 
-from creaseline.operators import quality
+from creaseline.operators import differences, quality, tallies
 from creaseline.operators.quality import Thresholds
 from creaseline.plans import merges, recount
+from creaseline.plans.changes import Change
 from creaseline.plans.check_counts import MATCH_CHECKS, UNRESOLVED_BATTERS
+from creaseline.plans.player_records import PLAYER_MATCHES
+from creaseline.plans.rebuild import build_stat_tables
 from creaseline.runtime import session
 from creaseline.sinks import warehouse as sink
 from creaseline.sinks.layout import Bucketing
@@ -101,3 +104,53 @@ def test_all_checks_share_one_scan_of_the_deliveries(spark, make, tmp_path, writ
     assert values(warehouse[UNRESOLVED_BATTERS]) == [("ghost", "200", 3), ("ghost", "300", 1)]
     assert values(warehouse[MATCH_CHECKS]) == values(quality.counts_by_match(in_full, OWLS))
     assert validation == quality.validate(in_full, OWLS)
+
+
+def test_a_merge_looks_up_what_its_matches_held_in_the_ledgers(spark, make, tmp_path, written):
+    squads = [("100", "cy"), ("100", "cy"), ("200", "cy"), ("200", None), ("400", "di")]
+    tables = {
+        "stored_matches": [
+            {"match_id": "100", "season": "2019"},
+            {"match_id": "200", "season": None},
+            {"match_id": "600", "season": "2018"},
+        ],
+        "stored_deliveries": [{"match_id": match_id} for match_id in ("100", "300", "600")],
+        "stored_appearances": [{"match_id": m, "player_id": player} for m, player in squads],
+        "stored_players": [{"player_id": "ana"}],
+    }
+    data = Dataset(spark, write_folder(tmp_path, tables))
+    warehouse = Warehouse(spark, tmp_path / "tables")
+    merges.adopt({name: getattr(data, name) for name in STORED_NAMES}, warehouse)
+    build_stat_tables({**make.policies.as_tables(), **warehouse}, warehouse)
+    recount.open_ledgers(warehouse, make.policies, OWLS)
+    with warehouse.release(seal=warehouse.seal) as release:
+        release.write(PLAYER_MATCHES, warehouse[PLAYER_MATCHES], Bucketing("player_id", 70, True))
+    old_files = {n: set(warehouse[n].inputFiles()) for n in ("deliveries", "batting_innings")}
+
+    written.clear()
+    intake = make.intake({f"{n}00.json": document(turn([ball(4)])) for n in range(1, 6)})
+    merges.merge_and_refresh(intake, warehouse, make.policies, OWLS)
+    for name, files in old_files.items():
+        assert sum(not files.isdisjoint(rows.inputFiles()) for rows in written) == 1, name
+    assert values(warehouse[merges.MATCH_CHANGES], "action") == ["inserted"] + ["replaced"] * 4
+    assert values(warehouse[PLAYER_MATCHES]) == values(tallies.by_match(warehouse))
+    assert warehouse["appearances_career"].where("player_id IN ('cy', 'di')").isEmpty()
+    assert warehouse.damaged() == {}
+
+
+def test_affected_ids_are_not_shuffled_again_for_each_join(spark, tmp_path):
+    rows = spark.sql("VALUES ('1'), ('1'), ('2'), (NULL) AS t(id)")
+    with Warehouse(spark, tmp_path).release() as release:
+        ids = Change(Upsert(release, rows), {}).touching(rows.where("id IS DISTINCT FROM '2'"))
+        assert "Aggregate" not in ids.among(rows)._jdf.queryExecution().executedPlan().toString()
+        assert (values(ids.among(rows)), values(ids.apart_from(rows))) == (["1", "1"], ["2", None])
+
+
+@pytest.mark.parametrize("worth_digests", [0, 100])
+def test_tables_of_known_sizes_are_compared_without_counting(spark, monkeypatch, worth_digests):
+    before = spark.sql("VALUES ('1', 1L), ('1', 1L), (NULL, 2L), ('2', NULL) AS t(match_id, runs)")
+    after = spark.sql("VALUES ('1', 1L), (NULL, 3L), ('2', NULL) AS t(match_id, runs)")
+    monkeypatch.setattr(differences, "ROWS_WORTH_DIGESTS", worth_digests)
+    monkeypatch.setattr("creaseline.runtime.sizing.is_small", lambda rows: len(rows.columns) == 1)
+    monkeypatch.setattr(type(before), "count", lambda _: pytest.fail("A table was counted."))
+    assert values(differences.change_summary(before, after, (4, 3))) == [(4, 3, 2, 1, 4, 0.0)]
