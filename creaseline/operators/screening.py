@@ -65,6 +65,13 @@ def rejected(screened: DataFrame) -> DataFrame:
     )
 
 
+def with_body_digests(files: DataFrame) -> DataFrame:
+    """Add ``body_digest`` if it is missing. It lets copies be compared without their bodies."""
+    if "body_digest" in files.columns:
+        return files
+    return files.withColumn("body_digest", F.sha2("body", 256))
+
+
 def duplicate_files(documents: DataFrame) -> DataFrame:
     """Accepted files that hold the same match as another file, and which of them to keep.
 
@@ -72,10 +79,11 @@ def duplicate_files(documents: DataFrame) -> DataFrame:
     without dates matches no other. The earliest file is kept. Bodies are compared by SHA-256, so
     only a short digest is shuffled.
     """
-    fixtures = documents.where("get(info.dates, 0) IS NOT NULL").selectExpr(
+    dated = with_body_digests(documents).where("get(info.dates, 0) IS NOT NULL")
+    fixtures = dated.selectExpr(
         "match_id",
         "modified_at",
-        "sha2(body, 256) AS digest",
+        "body_digest AS digest",
         """struct(
             get(info.dates, 0) AS first_date, venue.venue_id, least(team1, team2) AS one_side,
             greatest(team1, team2) AS other_side, info.event.name, info.event.match_number

@@ -29,9 +29,9 @@ def reregister(change: Change, mentions: DataFrame | None = None) -> DataFrame:
     """
     arriving = None if mentions is None else mentions.select("player_id")
     named = change.touching(people.people_in(change.departed()).select("player_id"), arriving)
-    elsewhere = change.matches.apart_from(named.old_rows(MENTIONS))
-    current = elsewhere if mentions is None else elsewhere.unionByName(mentions)
-    register = named.replace("players", people.register_from(named.replace(MENTIONS, current)))
+    mentions = named.old_rows(MENTIONS).limit(0) if mentions is None else mentions
+    current = change.matches.replace_within(named, MENTIONS, mentions)
+    register = named.replace("players", people.register_from(current))
     names = named.old_rows("players").unionByName(register).groupBy("player_id", "display_name")
     return change.release.stage(names.count().where("count = 1").select("player_id").distinct())
 
@@ -46,9 +46,9 @@ def withdraw_matches(
     withdrawal that stops changes nothing. Ids that aren't there are ignored.
     """
     require_mentions(warehouse)
-    ids = materialize(match_ids.select("match_id").dropna(), "withdrawn")
+    ids = materialize(match_ids.select("match_id").dropna().distinct(), "withdrawn")
     with changing(warehouse, policies, thresholds) as release:
-        matches = Upsert(release, ids)
+        matches = Upsert(release, ids, distinct=True)
 
         def remove(name: str) -> DataFrame:
             return matches.replace(name, matches.old_rows(name).limit(0)).limit(0)

@@ -225,12 +225,12 @@ def withdraw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 26 tables, withdraw the surplus copies of matches, and show how each moved."""
     data, names = Dataset(spark, data_dir), BASE_TABLES | STAT_TABLES
     files, policies, thresholds = data.match_files, data.policies, LEAGUE.without_floors()
-    warehouse = _new_warehouse(spark)
-    rebuild.load_tables(files, policies, warehouse, names | MENTIONS_TABLE)
+    warehouse, intake = _new_warehouse(spark), take_in(screening.with_body_digests(files), policies)
+    buckets = {"deliveries": buckets_for(intake.screened)}
+    rebuild.load_tables(intake, policies, warehouse, names | MENTIONS_TABLE, buckets=buckets)
     open_ledgers(warehouse, policies, thresholds)
     before, sizes = {name: warehouse[name] for name in names}, warehouse.recorded_counts()
-    copies = screening.duplicate_files(screening.accepted(screening.screen_files(files, policies)))
-    surplus = copies.where("match_id != keep_match_id")
+    surplus = screening.duplicate_files(intake.documents).where("match_id != keep_match_id")
     withdrawal.withdraw_matches(surplus, warehouse, policies, thresholds)
     return _movements(before, sizes, warehouse)
 
