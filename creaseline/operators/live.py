stream_leaderboards: work out each batch's balls and innings once

Symptom: Each batch derived its current balls again for every table, and then found its own few innings by scanning the archive's innings tables over and over.
Evidence: At sf0.01 the events were scanned 28 times and the batting and bowling innings 17 times each, for 266,000 of the 660,759 rows read.
Fix: Stage a batch's match ids, balls and innings once, and count the tallies and rank the boards from those rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2293 -> 1882 s, shuffle 5.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 4.00 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 321 -> 222 MB; at 6 GB of input CPU 7947 -> 5877 s, shuffle 32.59 -> 26.08 GB, spill 0.00 -> 0.00 GB, read 70.75 -> 23.99 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2482 -> 1622 s, shuffle 5.78 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 321 -> 222 MB.

@@ -4,6 +4,8 @@ A correction is a new event for the same ball with a greater ``event_id``; a rep
 id. All results depend only on which events were received, never on the order.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,30 +75,37 @@ def current_balls(events: DataFrame) -> DataFrame:
     return _latest(events, "event_id", *details)
 
 
-def as_match_tables(events: DataFrame) -> dict[str, DataFrame]:
+def as_match_tables(
+    events: DataFrame, stage: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> dict[str, DataFrame]:
     """The current regular balls as ``matches, innings, deliveries, dismissals``, for the records.
 
     Null numbers count as 0. An innings belongs to the team of its last ball, which also stands in
     for the opponent that the feed doesn't name. A live match has no season or date.
+
+    A caller who uses several of the tables can ``stage`` the steps that they share.
     """
     numbers = ["runs_batter", "runs_total", "extra_wides", "extra_noballs", "wickets"]
     details = ("is_super_over", "batting_team", "batter_id", "bowler_id", "wicket_entries")
-    team = F.max_by("batting_team", "delivery_seq").over(Window.partitionBy(*INNINGS_KEY))
-    balls = rules.regular_play(_latest(events.repartition("match_id"), *details, *numbers))
-    balls = balls.fillna(0, numbers).withColumns({"batting_team": team, "bowling_team": team})
-    innings = balls.groupBy(*INNINGS_KEY, "is_super_over", "batting_team", "bowling_team").agg(
+    # Super overs are carried along apart, so that a match with nothing else is still listed.
+    key = (*INNINGS_KEY, "is_super_over")
+    team = F.max_by("batting_team", "delivery_seq").over(Window.partitionBy(*key))
+    balls = _latest(events.repartition("match_id"), *details, *numbers).fillna(0, numbers)
+    balls = stage(balls.withColumns({"batting_team": team, "bowling_team": team}))
+    innings = balls.groupBy(*key, "batting_team", "bowling_team").agg(
         F.sum("runs_total").alias("total_runs"),
         F.sum("wickets").alias("wickets"),
         F.count_if(rules.is_legal_ball()).alias("legal_balls"),
     )
-    entries = balls.select("*", F.inline("wicket_entries"))
+    innings, deliveries = stage(innings), rules.regular_play(balls)
+    entries = deliveries.select("*", F.inline("wicket_entries"))
     credited = F.when(rules.credits_bowler(F.col("kind")), F.col("bowler_id"))
     occasion = ("string(NULL) AS season", "string(NULL) AS match_date", "true AS is_live")
     return {
-        "matches": events.select("match_id").distinct().selectExpr("*", *occasion),
-        "innings": innings,
-        "deliveries": balls,
-        "dismissals": entries.withColumn("bowler_id", credited),
+        "matches": stage(innings.select("match_id").distinct().selectExpr("*", *occasion)),
+        "innings": rules.regular_play(innings),
+        "deliveries": deliveries,
+        "dismissals": stage(entries.withColumn("bowler_id", credited)),
     }
 
 

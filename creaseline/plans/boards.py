@@ -60,9 +60,10 @@ def refresh_boards(change: Change, players: Upsert, teams: DataFrame) -> None:
     Whoever is registered or renamed may have older innings, so their matches are ranked again too.
     """
     release, matches = change.release, change.matches
+    tables = {name: change.arrived[name] for name in ("matches", "innings", *INNINGS_TABLES)}
     if change.renamed is not None:
         matches = change.touching(matches.ids, matches_of(change.renamed, change))
-    tables = {name: matches.new_rows(name) for name in ("matches", "innings", *INNINGS_TABLES)}
+        tables = {name: matches.new_rows(name) for name in tables}
     named = change.touching(*(tables[name].select("player_id") for name in INNINGS_TABLES))
     tables |= {name: players.new_rows(name) for name in ("batting_career", "bowling_career")}
     tables |= {"players": named.new_rows("players"), "teams": teams}

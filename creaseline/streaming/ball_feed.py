@@ -88,7 +88,7 @@ def start(
     views = list(views)
 
     def update(batch: DataFrame, release: Release) -> None:
-        matches = Upsert(release, batch.select("match_id"), buckets)
+        matches = Upsert.staged(release, batch.select("match_id"), buckets)
         events = fold_into(matches, EVENTS, live.as_events(batch), live.without_repeats)
         for_each(warehouse.spark, lambda view: view(events), views)
 

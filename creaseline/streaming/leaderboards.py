@@ -55,13 +55,15 @@ def leaderboards(teams: DataFrame) -> View:
     """View: the boards of ``publish_archive``. Live balls of a stored match count for nothing."""
 
     def update(events: Folded) -> None:
+        release, spark = events.upsert.release, events.upsert.release.spark
         stored = events.upsert.old_rows("matches").where("NOT is_live")
-        ids = events.upsert.ids.distinct().join(stored, "match_id", "left_anti")
-        matches = Upsert(events.upsert.release, events.upsert.release.stage(ids))
-        played = live.as_match_tables(matches.among(events.after))
-        tables = {n: rows.dropna(subset="player_id") for n, rows in innings_figures(played).items()}
-        tables |= {name: played[name] for name in ("matches", "innings")}
-        arrived = for_each(matches.release.spark, lambda n: matches.replace(n, tables[n]), tables)
+        matches = Upsert.staged(release, events.upsert.ids.join(stored, "match_id", "left_anti"))
+        played = live.as_match_tables(matches.among(events.after), release.stage)
+        # The batch's own rows are kept apart, since in their tables they lie among the archive's.
+        figures = {n: t.dropna(subset="player_id") for n, t in innings_figures(played).items()}
+        arrived = for_each(spark, lambda name: release.stage(figures[name]), figures)
+        arrived |= {name: played[name] for name in ("matches", "innings")}
+        for_each(spark, lambda name: matches.replace(name, arrived[name]), arrived)
         change = Change(matches, arrived)
         boards.refresh_boards(change, player_records.refresh_player_records(change), teams)
 
